@@ -1,0 +1,135 @@
+"""Synthetic markets, for testing agents beyond what was recorded. Each row of a table seeds one path."""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from quotelab.functions.clock import MILLISECOND, MINUTE
+from quotelab.functions.draws import Draws
+from quotelab.functions.stats import so_far, trailing
+from quotelab.operators.bars import each_bin
+from quotelab.operators.replay import RETURNS, TRADE_BOOK_COLUMNS, TRADE_BOOK_DEPTH_PAD, imbalance
+from quotelab.operators.series import POSITION, Series, running_sum
+
+# The spread keeps 90 % of its value from tick to tick and never falls below 0.001.
+SPREAD_MEMORY = 0.9
+LEAST_SPREAD = 0.001
+LONGEST_EPISODE = 6000
+
+# Synthetic sessions: a cycle of 1000 bins in the returns, spreads that follow the deviation of the last 100
+# returns, half a trade per bin, and log-normal depth.
+CYCLE_BINS = 1000
+CYCLE_AMPLITUDE = 0.0001
+SPREAD_RETURNS = 100
+SPREAD_RESPONSE = 10
+TRADES_PER_BIN = 0.5
+LOG_DEPTH = 5.0
+YEARLY_SCALE = math.sqrt(365 * 24)
+
+
+@dataclass(frozen=True)
+class RandomWalk:
+    """Geometric Brownian midprices. Each episode draws its own volatility and mean spread from the ranges."""
+
+    drift: float = 0.0
+    volatility_range: tuple[float, float] = (0.2, 0.3)
+    spread_range: tuple[float, float] = (0.01, 0.02)
+    spread_vol: float = 0.005
+    order_rate: float = 8.0
+    mean_size: float = 100.0
+    dt: float = 0.001
+
+
+def random_walk_ticks(
+    episodes: DataFrame, keys: Sequence[str], walk: RandomWalk = RandomWalk(), length: int = 1000, seed: int = 42
+) -> DataFrame:
+    """`length` ticks for each row of `episodes`, which holds `keys`, `episode` and `initial_price`."""
+    if not 0 < length <= LONGEST_EPISODE:
+        raise ValueError(f"episodes must have 1 to {LONGEST_EPISODE} ticks, not {length}")
+    episode = [*keys, "episode"]
+    once, draws = Draws(seed, *episode), Draws(seed, *episode, "t")
+    ticks = episodes.select(
+        *episode,
+        "initial_price",
+        once.uniform("sigma", *walk.volatility_range).alias("sigma"),
+        once.uniform("spread", *walk.spread_range).alias("mean_spread"),
+    ).selectExpr("*", f"explode(sequence(0, {length - 1})) AS t")
+
+    window = so_far(Window.partitionBy(*episode).orderBy("t"))
+    sigma, mean_spread = F.col("sigma"), F.col("mean_spread")
+    log_move = (walk.drift - sigma * sigma / 2) * walk.dt + sigma * math.sqrt(walk.dt) * draws.normal("mid")
+    pull = (1 - SPREAD_MEMORY) * (mean_spread + walk.spread_vol * sigma)
+    spread = _floored_recursion(mean_spread, pull + walk.spread_vol * walk.dt * draws.normal("spread"), window)
+    return ticks.select(
+        *episode,
+        "t",
+        (F.col("initial_price") * F.exp(F.sum(log_move).over(window))).alias("midprice"),
+        spread.alias("spread"),
+        draws.exponential("bid_size", walk.mean_size).alias("bid_size"),
+        draws.exponential("ask_size", walk.mean_size).alias("ask_size"),
+        draws.poisson("trades", F.lit(walk.order_rate * walk.dt)).alias("num_trades"),
+    )
+
+
+def _floored_recursion(start: Column, inflow: Column, window: WindowSpec) -> Column:
+    """`s[t] = max(SPREAD_MEMORY * s[t - 1] + inflow[t], LEAST_SPREAD)` as running aggregates.
+
+    With the decay divided out, the recursion is a running sum plus the most that the floor ever had to add.
+    The divisor leaves the range of a double after about `LONGEST_EPISODE` ticks.
+    """
+    decay = F.pow(F.lit(SPREAD_MEMORY), F.col("t") + 1)
+    inflows = F.sum(inflow / decay).over(window)
+    lift = F.greatest(start, F.max(LEAST_SPREAD / decay - inflows).over(window))
+    return F.greatest(decay * (inflows + lift), F.lit(LEAST_SPREAD))
+
+
+def synthetic_replay(
+    sessions: DataFrame,
+    keys: Sequence[str],
+    bin_us: int = 100 * MILLISECOND,
+    hourly_volatility: float = 0.02,
+    spread_bps: float = 5.0,
+    seed: int = 42,
+) -> DataFrame:
+    """A trade-and-book replay table for each row of `keys`, `first_us`, `last_us` and `initial_price`."""
+    draws = Draws(seed, *keys, "at")
+    cycle = CYCLE_AMPLITUDE * F.sin(2 * math.pi * F.expr("at - first_us") / (bin_us * CYCLE_BINS))
+    shock = hourly_volatility * math.sqrt(bin_us / (60 * MINUTE)) * draws.normal("move")
+    bins = each_bin(sessions, "first_us", "last_us", bin_us).select(
+        *keys, "at", "initial_price", (shock + cycle).alias("move")
+    )
+
+    def deviations(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        return rows.withColumn("ret", F.expr(f"if({POSITION} = 0, 0D, move)")).withColumns(
+            {
+                "unrest": F.stddev_samp("move").over(trailing(window, SPREAD_RETURNS)),
+                "volatility": YEARLY_SCALE * F.stddev_samp("ret").over(trailing(window, RETURNS)),
+            }
+        )
+
+    paths = Series(keys, ["at"]).rolling(bins, SPREAD_RETURNS - 1, deviations, level=running_sum("move"))
+    drawn = paths.fillna({"unrest": 0.0, "volatility": hourly_volatility}).withColumns(
+        {
+            "spread": F.expr(f"initial_price * {spread_bps / 10000:e} * (1 + {SPREAD_RESPONSE} * unrest)"),
+            "bid_size": F.exp(LOG_DEPTH + draws.normal("bid_size")),
+            "ask_size": F.exp(LOG_DEPTH + draws.normal("ask_size")),
+            "trades": draws.poisson("trades", F.lit(TRADES_PER_BIN)),
+            "trade_size": draws.exponential("amount", 1.0),
+        }
+    )
+    return (
+        drawn.selectExpr(
+            "*",
+            "timestamp_micros(at) AS ts",
+            "initial_price * exp(level) AS midprice",
+            "midprice - spread / 2 AS best_bid",
+            "midprice + spread / 2 AS best_ask",
+            "trades * trade_size AS amount",
+            "amount * midprice AS notional",
+        )
+        .withColumn("imbalance", imbalance(TRADE_BOOK_DEPTH_PAD))
+        .selectExpr(*keys, *TRADE_BOOK_COLUMNS)
+    )

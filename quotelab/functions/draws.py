@@ -40,8 +40,9 @@ class Draws:
             further = search(count, log_mass, state["left"] - F.exp(log_mass))
             return F.when(state["left"] < 0, state).otherwise(further)
 
-        # Beyond this count, the remaining mass is below the resolution of a draw.
-        counts = F.sequence(F.lit(1), (mean + 9 * F.sqrt(mean) + 12).cast("int"))
+        # By Bernstein's inequality, this draw can't stand for a higher count.
+        rarity = self.exponential(tag, 1.0)
+        counts = F.sequence(F.lit(1), (mean + F.sqrt(2 * mean * rarity) + rarity / 3 + 1).cast("int"))
         start = search(F.lit(0), -mean, self.unit(tag) - F.exp(-mean))
         return F.aggregate(counts, start, step)["count"]
 

@@ -48,6 +48,8 @@ class TieredFill:
         return where(distance == 0, touch, behind)
 
 
+MODEL_KINDS = {"exponential": ExponentialFill, "linear": LinearFill, "tiered": TieredFill}
+
 STANDARD_MODELS: dict[str, FillModel] = {
     "exponential": ExponentialFill(),
     "touch": ExponentialFill(at_touch=AT_TOUCH),

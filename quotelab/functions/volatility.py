@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from quotelab.functions.stats import EPSILON, trailing
@@ -16,6 +16,7 @@ FIRST_TICK_VOLATILITY = 0.01
 # A volatility is compared with the last 100, once there are more than 10.
 Z_WINDOW = 100
 Z_WARM_VALUES = 10
+Z_STRETCH = 10
 
 
 def simple_return(name: str, window: WindowSpec) -> Column:
@@ -33,9 +34,31 @@ def warm_volatility(log_returns: str, prices: Column, window: WindowSpec) -> Col
     return F.when(prices >= WARM_PRICES, ANNUALISER * price_deviation(log_returns, window)).otherwise(0.0)
 
 
-def z_score(name: str, values_seen: Column, window: WindowSpec) -> Column:
-    """How unusual a value is among the latest ones; 0 while they are too few or all equal."""
-    frame = trailing(window, Z_WINDOW)
-    deviation = F.stddev_pop(name).over(frame)
-    score = (F.col(name) - F.avg(name).over(frame)) / (deviation + EPSILON)
-    return F.when((values_seen > Z_WARM_VALUES) & (deviation > 0), score).otherwise(0.0)
+def with_z_score(rows: DataFrame, name: str, window: WindowSpec) -> DataFrame:
+    """Add `window_size`, `window_mean` and `vol_z`: how unusual a non-null value is among the latest ones.
+
+    The score is 0 while they are too few or all equal. Spark aggregates a sliding frame anew for every row,
+    so the long frame is pooled from short stretches. Their means are taken relative to the row's own value,
+    which keeps the variance of equal values at exactly 0.
+    """
+    frame, starts = trailing(window, Z_STRETCH), range(0, Z_WINDOW, Z_STRETCH)
+    moments = {"n": F.count(name), "mean": F.avg(name), "var": F.var_pop(name)}
+    # The average of equal values can be off by a rounding error; the value itself can't.
+    stretch = F.expr(f"struct(_n AS n, if(_var = 0, {name}, _mean) AS mean, _var AS var)")
+
+    def pooled(term: str) -> str:
+        return " + ".join(f"coalesce({term.replace('@', f'_stretch_{start}')}, 0)" for start in starts)
+
+    return (
+        rows.withColumns({f"_{part}": moment.over(frame) for part, moment in moments.items()})
+        .withColumn("_stretch_0", stretch)
+        .withColumns({f"_stretch_{start}": F.lag("_stretch_0", start).over(window) for start in starts[1:]})
+        .selectExpr("*", f"{pooled('@.n')} AS _size", f"({pooled(f'@.n * (@.mean - {name})')}) / _size AS _gap")
+        .selectExpr("*", f"sqrt(({pooled(f'@.n * (@.var + pow(@.mean - {name} - _gap, 2))')}) / _size) AS _std")
+        .selectExpr(
+            *rows.columns,
+            "int(_size) AS window_size",
+            f"{name} + _gap AS window_mean",
+            f"if(_size > {Z_WARM_VALUES} AND _std > 0, (0 - _gap) / (_std + {EPSILON:e}), 0D) AS vol_z",
+        )
+    )

@@ -8,23 +8,21 @@ from pyspark.sql import functions as F
 from quotelab.functions.observations import FEATURE_SETS, FEATURES
 from quotelab.functions.quotes import Action, State
 from quotelab.functions.rewards import AdaptiveReward
-from quotelab.functions.volatility import z_score
+from quotelab.functions.volatility import with_z_score
 from quotelab.learning.network import Network, NetworkAgent
 from quotelab.learning.scoring import with_scores
-from quotelab.operators.backtest import backtest
+from quotelab.operators.backtest import OBSERVED, backtest
 from quotelab.operators.evaluation import OUTCOME_INPUTS, episode_outcomes
-from quotelab.operators.rollouts import Advantage, with_advantages
+from quotelab.operators.rollouts import BUFFER_SIZE, Advantage, with_advantages
 from quotelab.settings import MarketSettings
 
-SEEN = ["mid", "spread", "mid_return", "vol", "diff_vol"]
 GOLDEN_RATIO = 0.6180339887498949
 
 
 def by_policy(values: Mapping[int, float]) -> Column:
     """A constant per policy as a column."""
-    return F.create_map(*[F.lit(item) for key, value in values.items() for item in (str(key), float(value))])[
-        F.col("agent")
-    ]
+    entries = ", ".join(f"'{key}', double('{value}')" for key, value in values.items())
+    return F.expr(f"CAST(map({entries}) AS map<string, double>)[agent]")
 
 
 def explore(
@@ -41,30 +39,32 @@ def explore(
     The reward's parameters may be columns, such as `by_policy` gives. `draw` seeds the market's draws.
     """
     agents = {str(key): NetworkAgent(net, market, seeds[key] * GOLDEN_RATIO % 1) for key, net in networks.items()}
-    columns = [*Action._fields, *SEEN, "inventory_before", "pnl_change", *OUTCOME_INPUTS]
+    columns = [*Action._fields, *OBSERVED, "inventory_before", "pnl_change", *OUTCOME_INPUTS]
     trace = backtest(episodes, keys, agents, market, columns, draw)
     state = State(
-        **{name: F.col(name) for name in SEEN},
+        **{name: F.col(name) for name in OBSERVED},
         inventory=F.col("inventory_before"),
         elapsed=F.col("t") / market.episode_length,
         pnl=F.expr("pnl - pnl_change"),
     )
     episode = ["agent", *keys, "episode"]
+    window = Window.partitionBy(*episode).orderBy("t")
     return (
-        trace.withColumn("vol_z", z_score("vol", F.col("t") + 1, Window.partitionBy(*episode).orderBy("t")))
+        with_z_score(trace.withColumn("done", F.lead("t").over(window).isNull()), "vol", window)
         .withColumn("reward", reward(*map(F.col, ("pnl_change", "inventory", "pnl", "vol_z"))))
         .select(
             *episode,
             "t",
             F.array(*FEATURE_SETS[market.feature_set](state)).alias("obs"),
             F.array(*Action._fields).alias("actions"),
+            "done",
             *OUTCOME_INPUTS,
         )
     )
 
 
 def summary(explored: DataFrame) -> DataFrame:
-    """Per network, its steps and episodes, its mean reward per step and the statistics of its observations."""
+    """Per network, its steps and episodes, the mean and size of its rewards, and the statistics of its observations."""
 
     def per_feature(aggregate: str) -> Column:
         return F.array(*[F.expr(f"{aggregate}(obs[{i}])") for i in range(FEATURES)])
@@ -73,32 +73,40 @@ def summary(explored: DataFrame) -> DataFrame:
         F.expr("count(*) AS steps"),
         F.expr("count_if(t = 0) AS episodes"),
         F.expr("avg(reward) AS reward"),
+        F.expr("sqrt(avg(reward * reward)) AS reward_size"),
         per_feature("avg").alias("obs_mean"),
         per_feature("var_pop").alias("obs_var"),
     )
 
 
-def training_buffer(
+def training_buffers(
     explored: DataFrame,
     keys: Sequence[str],
     networks: Mapping[int, Network],
     estimator: Advantage,
-    reward_scale: float,
+    reward_scales: Mapping[int, float],
+    episode_length: int,
 ) -> DataFrame:
-    """Explored steps with their probabilities, advantages and value targets. Each episode is one buffer."""
-    episode = ["agent", *keys, "episode"]
-    scored = with_scores(explored.withColumn("policy_id", F.expr("bigint(agent)")), networks).selectExpr(
-        *episode,
-        "t",
+    """Explored steps with their probabilities, advantages and value targets.
+
+    Consecutive episodes share a buffer. Standardising advantages within single episodes would hide which of
+    the episodes went well.
+    """
+    episodes_per_buffer = max(2, BUFFER_SIZE // episode_length)
+    scaled = {"policy_id": F.expr("bigint(agent)"), "reward": F.col("reward") * by_policy(reward_scales)}
+    scored = with_scores(explored.withColumns(scaled), networks).selectExpr(
         "policy_id",
+        *keys,
+        f"episode div {episodes_per_buffer} AS rollout",
+        f"episode * {episode_length} + t AS t",
         "obs",
         "actions",
-        f"reward * {reward_scale:e} AS reward",
-        "stopped AS done",
+        "reward",
+        "done",
         "state_value AS value_est",
         "log_prob AS old_log_prob",
     )
-    return with_advantages(scored, episode, estimator)
+    return with_advantages(scored, ["policy_id", *keys, "rollout"], estimator)
 
 
 def evaluate(

@@ -140,7 +140,7 @@ class NetworkAgent:
 
 def read_checkpoints(spark: SparkSession, path: str) -> DataFrame:
     """The checkpoints in the output folder of a training job, or in plain Parquet files."""
-    return read_dataset(spark, path, "checkpoints", POLICY_CHECKPOINTS)
+    return read_dataset(spark, path, "checkpoints", schema=POLICY_CHECKPOINTS)
 
 
 def checkpoint_table(spark: SparkSession, networks: Mapping[int, Network]) -> DataFrame:

@@ -35,12 +35,13 @@ RUNS = """
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """Attributes:
-    updates: how often every episode is traded and learned from.
-    reward_scale: brings value targets near the size of the network's outputs.
-    evaluate_every: updates between evaluations, after which the best network so far is kept.
-    patience: evaluations in a row without a better Sharpe ratio that end a run.
-    max_kl: divergence within one update that ends a run.
+    """How long and how fast networks learn, and when they stop.
+
+    Attributes:
+        updates: how often every episode is traded and learned from.
+        evaluate_every: updates between evaluations, after which the best network so far is kept.
+        patience: evaluations in a row without a better Sharpe ratio that end a run.
+        max_kl: divergence within one update that ends a run.
     """
 
     market: MarketSettings = REALISTIC
@@ -52,7 +53,6 @@ class TrainingSettings:
     entropy_weight: Decay = Decay(0.01, 0.01)
     objective: Objective = Objective()
     advantage: Advantage = Advantage()
-    reward_scale: float = 0.01
     evaluate_every: int | None = None
     patience: int | None = None
     max_kl: float | None = None
@@ -77,10 +77,20 @@ class Run:
     best_update: int | None = None
     best_sharpe: float | None = None
     stale_evaluations: int = 0
+    reward_scale: float | None = None
 
     def fail(self, reason: str) -> None:
         self.status, self.error_text = "failed", reason
 
+    def scale_for(self, reward_size: float, advantage: Advantage) -> float:
+        """The factor that brings value targets to about 1, fixed by the first rewards of the run.
+
+        Larger targets would let the value loss take over the layers that it shares with the policy.
+        """
+        if self.reward_scale is None:
+            self.reward_scale = max(1 - advantage.discount * advantage.smoothing, 0.001) / (reward_size or 1.0)
+        return self.reward_scale
+
     def record_evaluation(self, sharpe: float, patience: int | None) -> None:
         if self.best_sharpe is None or sharpe > self.best_sharpe:
             self.best_sharpe, self.best_update, self.stale_evaluations = sharpe, self.updates, 0
@@ -148,8 +158,14 @@ def _update(
         outcomes = episode_outcomes(explored, keys)
         lines = outcomes.selectExpr("bigint(agent) AS policy_id", f"{number} AS update", "* EXCEPT (agent)")
         draft.append("episode_log", lines, "csv")
-        buffer = experience.training_buffer(explored, keys, networks, settings.advantage, settings.reward_scale)
-        trained = one_pass(buffer, networks, optimiser, seed=number)
+        scales = {key: runs[key].scale_for(row.reward_size, settings.advantage) for key, row in collected.items()}
+        buffers = experience.training_buffers(
+            explored, keys, networks, settings.advantage, scales, settings.market.episode_length
+        )
+        if settings.market.normalise:
+            # The weights are trained on inputs as the next update will see them.
+            networks = {key: networks[key].having_seen(r.steps, r.obs_mean, r.obs_var) for key, r in collected.items()}
+        trained = one_pass(buffers, networks, optimiser, seed=number)
 
     updated, log = {}, {}
     for key, run in runs.items():
@@ -157,7 +173,6 @@ def _update(
             run.fail("there are no episodes to trade")
             continue
         (network, progress), seen = trained[key], collected[key]
-        network = network.having_seen(seen.steps, seen.obs_mean, seen.obs_var)
         if not (network.is_finite() and all(map(math.isfinite, (seen.reward, *progress)))):
             run.fail("the reward or the loss is not finite")
             continue

@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. They know nothing of paths or files."""
+"""Transformations from DataFrames to DataFrames. Reading inputs and writing outputs is left to the jobs."""

@@ -5,6 +5,7 @@ to tasks and makes all random draws; a task then advances hundreds of episodes a
 array operation per step.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -20,14 +21,21 @@ from quotelab.functions.quotes import SIDES, Action, Agent, State
 from quotelab.functions.volatility import ANNUALISER, PRICE_WINDOW, WARM_PRICES
 from quotelab.settings import MarketSettings
 
-# What a trace can hold. `mid` to `inventory_before` are as the agent saw them; the others follow the step.
-# The falls are measured from the highest value so far in the episode.
+Arrays = dict[str, np.ndarray]
+
+OBSERVED = ("mid", "spread", "mid_return", "vol", "diff_vol")
+NOISE = tuple(f"{name}_noise" for name in Action._fields)
+
+# What a trace can hold. The observed columns and `inventory_before` are as the agent saw them; the others
+# follow the step. `qty` is the size of the action that reached the market. The falls are measured from the
+# highest value so far in the episode.
 STEP_TYPES = {
     **dict.fromkeys(Action._fields, IntegerType()),
-    **dict.fromkeys(("mid", "spread", "mid_return", "vol", "diff_vol", "inventory_before"), DoubleType()),
+    **dict.fromkeys((*OBSERVED, "inventory_before"), DoubleType()),
     **dict.fromkeys(("filled_bid", "filled_ask", "stopped"), BooleanType()),
     **dict.fromkeys(("exec_bid", "exec_ask", "inventory", "cash", "pnl", "pnl_change"), DoubleType()),
-    **dict.fromkeys(("reward", "inventory_fall", "pnl_fall"), DoubleType()),
+    **dict.fromkeys(("qty", "reward", "inventory_fall", "pnl_fall"), DoubleType()),
+    **dict.fromkeys(("mid_after", "spread_after", "vol_after"), DoubleType()),
 }
 
 # Steps of all agents that a task works on at once. This bounds its memory at about 200 MB.
@@ -78,7 +86,7 @@ def backtest(
     if settings.slippage:
         drawn |= {f"{side}_slip": draws.normal(side) for side in SIDES}
     if any(getattr(agent, "uses_noise", False) for agent in agents.values()):
-        drawn |= {f"{name}_noise": draws.unit(name) for name in Action._fields}
+        drawn |= {column: draws.unit(name) for column, name in zip(NOISE, Action._fields)}
     inputs = ["midprice", "spread", *drawn]
     arrow_types = {name: to_arrow_type(STEP_TYPES[name]) for name in columns}
     at_once = max(1, STEPS_IN_MEMORY // (max(1, len(agents)) * settings.episode_length))
@@ -89,11 +97,13 @@ def backtest(
             market = {name: table[name].to_numpy()[row_of] for name in inputs}
             with np.errstate(divide="ignore", invalid="ignore"):
                 trace, live = _advance(market, has_successor, list(agents.values()), settings)
+            trace = {column: _derive(column, trace, settings) for column in columns}
             for index, name in enumerate(agents):
                 lane, t = np.nonzero(live[:, index].T)
+                cells = np.ravel_multi_index((t, index, lane), live.shape)
                 steps = table.select(step).take(row_of[t, lane]).add_column(0, "agent", pa.repeat(name, len(t)))
                 for column, arrow_type in arrow_types.items():
-                    values = pa.array(trace[column][t, index, lane], from_pandas=True)
+                    values = pa.array(trace[column].take(cells), from_pandas=True)
                     steps = steps.append_column(column, values.cast(arrow_type))
                 yield from steps.to_batches()
 
@@ -129,53 +139,62 @@ def _layout(t: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _advance(
-    market: Mapping[str, np.ndarray], has_successor: np.ndarray, agents: list[Agent], settings: MarketSettings
-) -> tuple[dict[str, np.ndarray], np.ndarray]:
+    market: Arrays, has_successor: np.ndarray, agents: list[Agent], settings: MarketSettings
+) -> tuple[Arrays, np.ndarray]:
     """Run all episodes in step. Returns the trace and which steps took place, by tick, agent and episode."""
     shape = (len(has_successor), len(agents), has_successor.shape[1])
-    trace = {name: np.zeros(shape) for name in STEP_TYPES}
+    trace = defaultdict(lambda: np.zeros(shape))
+    trace["mid"][:] = market["midprice"][:, None]
+    trace["spread"] = np.broadcast_to(market["spread"][:, None], shape)
     live = np.zeros(shape, bool)
-    mids, log_returns = trace["mid"], np.zeros(shape)
-    mids[:], trace["spread"][:] = market["midprice"][:, None], market["spread"][:, None]
     inventory, cash, pnl = np.zeros((3, *shape[1:]))
     trading = np.ones(shape[1:], bool)
 
     for t in range(shape[0]):
+        _observe(t, trace, settings)
         live[t] = trading = trading & has_successor[t]
         if not trading.any():
             break
-        if t > 0:
-            growth = mids[t] / mids[t - 1]
-            trace["mid_return"][t], log_returns[t] = growth - 1, np.where(growth > 0, np.log(growth), 0.0)
-            oldest = max(0, t + 1 - PRICE_WINDOW)
-            if t + 1 >= WARM_PRICES:
-                trace["vol"][t] = ANNUALISER * log_returns[oldest + 1 : t + 1].std(axis=0)
-            if settings.feature_set == "market":
-                trace["diff_vol"][t] = np.diff(mids[oldest : t + 1], axis=0).std(axis=0)
-
-        spread, elapsed = market["spread"][t], t / settings.episode_length
-        seen = [trace[name][t] for name in ("mid_return", "vol", "diff_vol")]
-        noise = Action(*(market[f"{name}_noise"][t] for name in Action._fields)) if "bid_off_noise" in market else None
+        noise = [market[name][t] for name in NOISE if name in market]
         for i, agent in enumerate(agents):
-            state = State(mids[t, i], spread, inventory[i], elapsed, pnl[i], *(values[i] for values in seen), noise)
-            trace["bid_off"][t, i], trace["ask_off"][t, i], trace["size_idx"][t, i] = agent(state)
+            (lanes,) = trading[i].nonzero()
+            if len(lanes):
+                state = State(
+                    **{name: trace[name][t, i][lanes] for name in OBSERVED},
+                    inventory=inventory[i][lanes],
+                    pnl=pnl[i][lanes],
+                    elapsed=t / settings.episode_length,
+                    noise=Action(*(draws[lanes] for draws in noise)) if noise else None,
+                )
+                for name, picked in zip(Action._fields, agent(state)):
+                    trace[name][t, i][lanes] = picked
 
         if t > settings.latency:
             bought, paid, shift = _execute(t, trace, market, settings)
             inventory, cash = inventory + bought, cash - paid
-            mids[t + 1] += shift
-        pnl = cash + inventory * mids[t + 1]
-        stopped = settings.limits.breached(inventory, pnl)
-        trace["inventory"][t], trace["cash"][t], trace["pnl"][t], trace["stopped"][t] = inventory, cash, pnl, stopped
+            trace["mid"][t + 1] += shift
+        trace["inventory"][t], trace["cash"][t] = inventory, cash
+        trace["pnl"][t] = pnl = cash + inventory * trace["mid"][t + 1]
+        trace["stopped"][t] = stopped = settings.limits.breached(inventory, pnl)
         trading = trading & ~stopped
 
-    _add_derived(trace, settings)
     return trace, live
 
 
-def _execute(
-    t: int, trace: dict[str, np.ndarray], market: Mapping[str, np.ndarray], settings: MarketSettings
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _observe(t: int, trace: Arrays, settings: MarketSettings) -> None:
+    """Record the return and the volatility at `t`, which depend on how earlier fills shifted the midprice."""
+    if t == 0:
+        return
+    mids, oldest = trace["mid"], max(0, t + 1 - PRICE_WINDOW)
+    growth = mids[t] / mids[t - 1]
+    trace["mid_return"][t], trace["log_return"][t] = growth - 1, np.log(np.where(growth > 0, growth, 1.0))
+    if t + 1 >= WARM_PRICES:
+        trace["vol"][t] = ANNUALISER * trace["log_return"][oldest + 1 : t + 1].std(axis=0)
+    if settings.feature_set == "market":
+        trace["diff_vol"][t] = np.diff(mids[oldest : t + 1], axis=0).std(axis=0)
+
+
+def _execute(t: int, trace: Arrays, market: Arrays, settings: MarketSettings) -> tuple[np.ndarray, ...]:
     """Record the fills of the action that reaches the market at `t`.
 
     Returns the quantity bought, the cash paid, and the shift of the next midprice, which follows the ask if
@@ -192,18 +211,27 @@ def _execute(
             price -= sign * settings.slippage * vol * market[f"{side}_slip"][t]
         if settings.adverse_shift:
             shift = np.where(filled, -sign * settings.adverse_shift * quotes.proximity(distance), shift)
-        trace[f"filled_{side}"][t], trace[f"exec_{side}"][t] = filled, price
+        trace[f"filled_{side}"][t], trace[f"{side}_price"][t] = filled, price
         traded = quantity * filled
         bought, paid = bought + sign * traded, paid + (sign + settings.fee_rate) * traded * price
     return bought, paid, shift
 
 
-def _add_derived(trace: dict[str, np.ndarray], settings: MarketSettings) -> None:
-    """Fill in the columns that no later step depends on."""
-    trace["inventory_before"][1:] = trace["inventory"][:-1]
-    trace["pnl_change"] = np.diff(trace["pnl"], axis=0, prepend=0.0)
-    trace["reward"] = trace["pnl_change"] - settings.lambda_inv * trace["inventory"] ** 2
-    for name in ("inventory", "pnl"):
-        trace[f"{name}_fall"] = np.maximum.accumulate(trace[name]) - trace[name]
-    for side in SIDES:
-        trace[f"exec_{side}"][trace[f"filled_{side}"] == 0] = np.nan
+def _derive(column: str, trace: Arrays, settings: MarketSettings) -> np.ndarray:
+    """A column of the trace. Those that no later step depends on are only worked out when asked for."""
+    match column.split("_"):
+        case ["exec", side]:
+            return np.where(trace[f"filled_{side}"], trace[f"{side}_price"], np.nan)
+        case ["qty"]:
+            return quotes.quantity(np.roll(trace["size_idx"], settings.latency + 1, axis=0))
+        case ["reward"]:
+            return _derive("pnl_change", trace, settings) - settings.lambda_inv * trace["inventory"] ** 2
+        case [name, "change"]:
+            return np.diff(trace[name], axis=0, prepend=0.0)
+        case [name, "before"]:
+            return np.insert(trace[name][:-1], 0, 0.0, axis=0)
+        case [name, "after"]:
+            return np.roll(trace[name], -1, axis=0)
+        case [name, "fall"]:
+            return np.maximum.accumulate(trace[name]) - trace[name]
+    return trace[column]

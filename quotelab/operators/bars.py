@@ -34,10 +34,21 @@ def trade_bars(trades: DataFrame, bin_us: int, keys: Sequence[str] = tuple(SESSI
     )
 
 
-def merge_trade_bars(bars: DataFrame) -> DataFrame:
-    """Combine bars of the same bin that were built from different trades."""
-    sums = [F.sum(name).alias(name) for name in TRADED]
-    return bars.groupBy(*SESSION, "bin").agg(*sums, F.max("last_trade").alias("last_trade"))
+def add_to_stored_bars(new: DataFrame, stored: DataFrame) -> DataFrame:
+    """Bars of new trades, each combined with the highest `version` of the stored bar of its bin, if any."""
+
+    def of_new(name: str) -> str:
+        return f"max({name}) FILTER (WHERE version IS NULL)"
+
+    return (
+        new.unionByName(stored, allowMissingColumns=True)
+        .groupBy(*SESSION, "bin")
+        .agg(
+            *[F.expr(f"{of_new(name)} + coalesce(max_by({name}, version), 0) AS {name}") for name in TRADED],
+            F.max("last_trade").alias("last_trade"),
+        )
+        .where("trade_count IS NOT NULL")
+    )
 
 
 def timeline(traded: DataFrame, quoted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, WindowSpec]:

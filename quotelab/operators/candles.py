@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from quotelab.functions.clock import DAY, MINUTE
@@ -92,8 +92,8 @@ def expand_to_ticks(featured: DataFrame, seed: int = 42) -> DataFrame:
     ticks = featured.withColumn("ticks", F.expr(f"greatest(1, floor(volume / {VOLUME_PER_TICK}))")).selectExpr(
         "*", "trade_count / ticks AS trade_rate", "explode(sequence(0, ticks - 1)) AS tick_no"
     )
-    draws = Draws(seed, *KEY, "tick_no")
-    quoted = ticks.withColumns(
+    draws = Draws(seed, "tick_key")
+    quoted = ticks.withColumn("tick_key", F.xxhash64(*KEY, "tick_no")).withColumns(
         {
             "ts": F.expr(f"timestamp_micros(unix_micros(open_ts) + tick_no * {MINUTE} div ticks)"),
             "midprice": F.col("midprice") + 0.1 * F.abs("spread") * draws.normal("midprice"),
@@ -103,8 +103,8 @@ def expand_to_ticks(featured: DataFrame, seed: int = 42) -> DataFrame:
         }
     )
 
-    def trade(midprice, index):
-        own = Draws(seed, *KEY, "tick_no", index)
+    def trade(midprice: Column, index: Column) -> Column:
+        own = Draws(seed, "tick_key", index)
         price = midprice + F.abs("spread") * own.uniform("price", -0.5, 0.5)
         return F.struct(own.uniform("size", 1, 10).alias("size"), price.alias("price"))
 

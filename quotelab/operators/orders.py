@@ -13,6 +13,7 @@ from quotelab.functions.variants import variants
 from quotelab.operators.feeds import TICKS, priced_ticks
 from quotelab.operators.joins import asof_join
 from quotelab.operators.series import Series, latest, running_sum, upcoming
+from quotelab.session import materialize
 
 POSITION_KEY = ["run_id", "symbol"]
 FEE_RATE = 0.0001
@@ -130,7 +131,8 @@ def position_ledger(orders: DataFrame, ticks: DataFrame, fee_rate: float = FEE_R
     """Every fill with the position after it, marked at the latest midprice, or at its own price without one."""
     matched = asof_join(fills(orders, "ts", fee_rate), priced_ticks(ticks), ["symbol"], "ts", "tick_id", "tick")
     marked = matched.withColumn("mark", F.expr("coalesce(tick.midprice, fill_price)")).drop("tick")
-    return book_positions(marked).selectExpr(
+    # Booking reads its input twice, and there are far fewer fills than ticks.
+    return book_positions(materialize(marked, "marked-fills")).selectExpr(
         "order_id",
         *POSITION_KEY,
         "ts",

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quotelab.functions.clock import MILLISECOND, SECOND, bin_start, next_bin_start
-from quotelab.functions.stats import last_known, so_far, total, trailing
+from quotelab.functions.stats import last_known, so_far, trailing
 from quotelab.functions.values import basis_points, list_length, nan_to_null
 from quotelab.functions.volatility import simple_return
 from quotelab.operators import bars
@@ -22,6 +22,8 @@ QUOTE_SCALE = math.sqrt(252)
 TRADE_BOOK_DEPTH_PAD = 1e-8
 QUOTE_DEPTH_PAD = 1e-6
 
+STEPS_PER_SLICE = 86_400
+STORED_ORDER = ["exchange", "session_date", "symbol"]
 TRADE_BOOK_COLUMNS = """
     ts midprice spread best_bid best_ask bid_size ask_size trades amount notional ret volatility imbalance
 """.split()
@@ -48,9 +50,12 @@ def trade_book_replay(
     A bin holds the book that stood at its start and the trades inside it. The bins are those that either
     feed spans; where the trades begin after the book has ended, the time between has none. `also_by` names
     further columns of both inputs that keep rows apart.
+
+    Empty bins are filled in after the last shuffle, and the result comes out sorted in `STORED_ORDER`.
     """
-    keys = [*also_by, *SESSION]
+    keys = [*also_by, *STORED_ORDER]
     rows, window = bars.timeline(bars.trade_bars(trades, bin_us, keys), _book_bins(books, bin_us, keys), keys)
+    rows = rows.repartitionByRange(*keys)
     session = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     # A snapshot inside the book's last bin would take effect only after the book has ended.
     rows = rows.withColumn("book_end", F.max("own_bin").over(session)).where(
@@ -72,7 +77,7 @@ def trade_book_replay(
         dense.withColumn("ret", simple_return("midprice", in_time))
         .withColumn("volatility", TRADE_BOOK_SCALE * F.stddev_samp("ret").over(trailing(in_time, RETURNS)))
         .withColumn("imbalance", imbalance(TRADE_BOOK_DEPTH_PAD))
-        .selectExpr(*keys, *TRADE_BOOK_COLUMNS)
+        .selectExpr(*also_by, *SESSION, *TRADE_BOOK_COLUMNS)
     )
 
 
@@ -88,8 +93,8 @@ def _book_bins(books: DataFrame, bin_us: int, keys: Sequence[str]) -> DataFrame:
 
 
 def quote_replay(ticks: DataFrame, step_us: int = SECOND, tick_size: float = 0.01) -> DataFrame:
-    """The rows of `quote_steps`, numbered per symbol by `step`."""
-    numbered = Series(["symbol"], ["ts"], 60 * step_us).number(_complete_steps(ticks, step_us), "step")
+    """The rows of `quote_steps`, numbered per symbol by `step`. Long stretches of a symbol stay together."""
+    numbered = Series(["symbol"], ["ts"], STEPS_PER_SLICE * step_us).number(_complete_steps(ticks, step_us), "step")
     return _on_tick_grid(numbered, tick_size).selectExpr("symbol", "ts", "step", *QUOTE_FEATURES)
 
 

@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 from quotelab.functions.rewards import AdaptiveReward, BaseReward
 from quotelab.functions.stats import change, sharpe, so_far
 from quotelab.functions.variants import grid, variants
-from quotelab.functions.volatility import Z_WINDOW, z_score
+from quotelab.functions.volatility import Z_WINDOW, with_z_score
 from quotelab.operators.experiments import SWEEP_LIMITS, SWEEP_PENALTIES
 from quotelab.operators.joins import lookup
 from quotelab.operators.runs import EPISODE, RUN_STEPS, STEP, TRADED_QTY, with_run, within_episode
-from quotelab.operators.series import POSITION
 
 
 def base_rewards(steps: DataFrame, reward: BaseReward = BaseReward()) -> DataFrame:
@@ -43,12 +42,8 @@ def _with_reward_inputs(steps: DataFrame) -> DataFrame:
 
     def inputs(rows: DataFrame, window: WindowSpec) -> DataFrame:
         continues = F.lag("episode").over(window) == F.col("episode")
-        return rows.withColumns(
-            {
-                "pnl_change": F.when(continues, change("cum_pnl", window)).otherwise(F.col("cum_pnl")),
-                "vol_z": z_score("vol", F.col(POSITION) + 1, window),
-            }
-        )
+        pnl_change = F.when(continues, change("cum_pnl", window)).otherwise(F.col("cum_pnl"))
+        return with_z_score(rows.withColumn("pnl_change", pnl_change), "vol", window)
 
     return RUN_STEPS.rolling(steps.select(*STEP, "vol", "inventory", "cum_pnl"), Z_WINDOW - 1, inputs)
 

@@ -28,7 +28,7 @@ def observation_vectors(steps: DataFrame) -> DataFrame:
     window = within_episode()
     moves = (
         steps.withColumns({"previous": F.lag("mid").over(window), "prices": F.row_number().over(window)})
-        .withColumn("growth", F.expr("CASE WHEN mid > 0 AND previous > 0 THEN mid / previous WHEN prices > 1 THEN 1D END"))
+        .withColumn("growth", F.expr("if(mid > 0 AND previous > 0, mid / previous, nvl2(previous, 1D, NULL))"))
         .selectExpr("*", "ln(growth) AS log_return", "mid - previous AS difference")
     )
     estimates = {

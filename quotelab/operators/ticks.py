@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quotelab.functions import volatility
 from quotelab.functions.clock import utc_date
-from quotelab.functions.stats import total, trailing
+from quotelab.functions.stats import total
 from quotelab.functions.values import basis_points, is_positive, list_length, nan_to_null
 from quotelab.operators.distributions import approximate_quantiles
 from quotelab.operators.feeds import SESSION, TICKS, two_sided_books, with_session_date
@@ -50,14 +50,7 @@ def volatility_z_scores(ticks: DataFrame) -> DataFrame:
     """How unusual the vendor's volatility on each tick is against the symbol's latest values."""
 
     def scores(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        seen = F.col(POSITION) + 1
-        return rows.withColumns(
-            {
-                "window_size": F.least(seen, F.lit(volatility.Z_WINDOW)).cast("int"),
-                "window_mean": F.avg("volatility").over(trailing(window, volatility.Z_WINDOW)),
-                "vol_z": volatility.z_score("volatility", seen, window),
-            }
-        )
+        return volatility.with_z_score(rows, "volatility", window)
 
     known = ticks.select("tick_id", "symbol", "ts", "volatility").dropna(subset="volatility").distinct()
     return TICKS.rolling(known, volatility.Z_WINDOW - 1, scores).drop(POSITION)

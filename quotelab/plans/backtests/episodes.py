@@ -7,9 +7,15 @@ from quotelab.functions.clock import MILLISECOND, bin_start
 from quotelab.functions.values import is_positive
 from quotelab.operators import episodes, synthetic
 from quotelab.operators.feeds import SESSION, with_session_date
+from quotelab.settings import MarketSettings
 from quotelab.sources.tables import read_table, read_ticks, table_path
 
 
+def read_episodes(spark: SparkSession, ticks: str, settings: MarketSettings, seed: int = 42) -> DataFrame:
+    """The episodes of a back-test on quote ticks, or on the output of a replay, candle or tick job."""
+    return episodes.feed_episodes(read_ticks(spark, ticks), settings, seed)
+
+
 def replay_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's ticks after the warm-up, cut into consecutive episodes."""
     return episodes.quote_episodes_with_depth(read_ticks(spark, table_path(data_dir, "quote_ticks")))
@@ -22,9 +28,7 @@ def sampled_episode_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def synthetic_episode_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """A random-walk episode for every recorded one, starting from its first price."""
-    recorded = episodes.quote_episodes(read_table(spark, data_dir, "quote_ticks"))
-    starts = recorded.where("t = 0").withColumnRenamed("midprice", "initial_price")
-    return synthetic.random_walk_ticks(starts, ["symbol"])
+    return episodes.synthetic_episodes(read_table(spark, data_dir, "quote_ticks"))
 
 
 def synthetic_replay_table(spark: SparkSession, data_dir: str, bin_ms: int = 100) -> DataFrame:

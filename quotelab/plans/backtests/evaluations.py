@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.errors import PythonException
@@ -13,18 +14,18 @@ from quotelab.learning import experience
 from quotelab.learning.network import Network, NetworkAgent, for_each_team, read_checkpoints
 from quotelab.operators import evaluation
 from quotelab.operators.backtest import backtest, baselines
-from quotelab.operators.episodes import candle_episodes, sampled_episodes, session_episodes
+from quotelab.operators.episodes import session_episodes
 from quotelab.operators.feeds import SESSION
 from quotelab.operators.performance import Targets
-from quotelab.plans.backtests.episodes import synthetic_episode_ticks
-from quotelab.plans.backtests.traces import RULE_AGENTS, recorded_episodes
-from quotelab.plans.market.candles import kline_tick_expansion
+from quotelab.plans.backtests.episodes import read_episodes
+from quotelab.plans.backtests.traces import RULE_AGENTS
+from quotelab.plans.market.candles import build_candle_ticks
 from quotelab.plans.market.replay import build_trade_book_replay
 from quotelab.session import materialize, scratch_path
 from quotelab.settings import HARSH, REALISTIC, REPLAY, SESSIONS, MarketSettings
 from quotelab.sources.files import append_csv
 from quotelab.sources.store import Store, publish
-from quotelab.sources.tables import read_table, table_path, table_paths
+from quotelab.sources.tables import table_path, table_paths
 
 log = logging.getLogger(__name__)
 
@@ -84,7 +85,7 @@ def compare_with_baselines(
     agents = {"PPO": NetworkAgent(Network.from_row(row), settings) for row in newest}
     agents |= baselines(REPLAY_BASELINES, settings)
 
-    episodes = recorded_episodes(spark, ticks, settings)
+    episodes = read_episodes(spark, ticks, settings, seed)
     outcomes, errors = despite_failures(agents, lambda some: _outcomes(episodes, ["symbol"], some, settings, seed))
     with Store(spark, output).commit() as draft:
         draft.replace("comparison", evaluation.compare_by_symbol(outcomes, list(agents)), "json")
@@ -97,7 +98,7 @@ def compare_baselines(
 ) -> DataFrame:
     """Compare the four baselines over all symbols and write the `comparison` as JSON."""
     agents = baselines(REALISTIC_BASELINES, settings)
-    outcomes = _outcomes(recorded_episodes(spark, ticks, settings), ["symbol"], agents, settings, seed)
+    outcomes = _outcomes(read_episodes(spark, ticks, settings, seed), ["symbol"], agents, settings, seed)
     return publish(evaluation.compare_overall(outcomes, REALISTIC_BASELINES), output, "comparison", "json")
 
 
@@ -111,7 +112,7 @@ def evaluate_checkpoints(
     seed: int = 42,
 ) -> DataFrame:
     """Test every saved network on every symbol against the targets, and append the rows to a CSV summary."""
-    episodes = recorded_episodes(spark, ticks, settings)
+    episodes = read_episodes(spark, ticks, settings, seed)
     outcomes = for_each_team(
         read_checkpoints(spark, checkpoints),
         lambda team: experience.evaluate(episodes, ["symbol"], team, settings, seed),
@@ -122,6 +123,19 @@ def evaluate_checkpoints(
     return rows
 
 
+def backtest_totals(
+    spark: SparkSession,
+    ticks: str,
+    agents: Sequence[str] = RULE_AGENTS,
+    settings: MarketSettings = REPLAY,
+    seed: int = 42,
+) -> DataFrame:
+    """Back-test rule-based agents and return their steps, fills, risk stops and PnL per symbol."""
+    traders = baselines(agents, settings)
+    outcomes = _outcomes(read_episodes(spark, ticks, settings, seed), ["symbol"], traders, settings, seed)
+    return evaluation.totals(outcomes, "symbol")
+
+
 def backtest_raw_feed(
     spark: SparkSession,
     trades: str,
@@ -171,20 +185,18 @@ def raw_feed_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest_raw_feed(spark, *inputs, scratch_path(spark, "raw-feed-backtest"))
 
 
-def _rule_agent_totals(episodes: DataFrame, settings: MarketSettings) -> DataFrame:
-    return evaluation.totals(_outcomes(episodes, ["symbol"], baselines(RULE_AGENTS, settings), settings), "symbol")
-
-
 def synthetic_feed_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rule-based agents' results per symbol on random walks from the recorded prices."""
-    return _rule_agent_totals(synthetic_episode_ticks(spark, data_dir), REALISTIC)
+    return backtest_totals(spark, table_path(data_dir, "quote_ticks"), settings=replace(REALISTIC, feed="synthetic"))
 
 
 def sampled_window_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rule-based agents' results per symbol on rescaled random windows, to show how robust they are."""
-    return _rule_agent_totals(sampled_episodes(read_table(spark, data_dir, "quote_ticks")), REPLAY)
+    return backtest_totals(spark, table_path(data_dir, "quote_ticks"), settings=replace(REPLAY, feed="sampled"))
 
 
 def candle_feed_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rule-based agents' results per symbol on ticks drawn from candles."""
-    return _rule_agent_totals(candle_episodes(kline_tick_expansion(spark, data_dir)), REPLAY)
+    ticks = scratch_path(spark, "candle-ticks")
+    build_candle_ticks(spark, table_path(data_dir, "kline_bars"), ticks)
+    return backtest_totals(spark, ticks)

@@ -7,24 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from quotelab.functions.quotes import Action
 from quotelab.learning.experience import trace_networks
 from quotelab.learning.network import for_each_team, read_checkpoints
+from quotelab.operators import step_log
 from quotelab.operators.backtest import backtest, baselines
-from quotelab.operators.episodes import quote_episodes
+from quotelab.plans.backtests.episodes import read_episodes
 from quotelab.session import scratch_path
-from quotelab.settings import PLAIN, REALISTIC, REPLAY, MarketSettings
-from quotelab.sources import schemas
+from quotelab.settings import PLAIN, REALISTIC, REPLAY, MarketSettings, as_text
 from quotelab.sources.store import Store
-from quotelab.sources.tables import table_path, table_paths
+from quotelab.sources.tables import read_table, table_path, table_paths
 
 RULE_AGENTS = ("FIXED", "INV", "AS")
 FILL_TRACE = (*Action._fields, "filled_bid", "filled_ask", "inventory", "cash", "pnl", "reward", "stopped")
 PRICE_TRACE = (*Action._fields, "mid", "vol", "exec_bid", "exec_ask", "inventory", "cash", "pnl", "stopped")
 
 
-def recorded_episodes(spark: SparkSession, ticks: str, settings: MarketSettings) -> DataFrame:
-    source = spark.read.schema(schemas.QUOTE_TICKS).parquet(ticks)
-    return quote_episodes(source, settings.episode_length, settings.warmup)
-
-
 def _store_trace(trace: DataFrame, output: str, agent: str) -> DataFrame:
     with Store(trace.sparkSession, output).commit() as draft:
         draft.upsert("trace", trace, [agent], "csv", partition_by=[agent])
@@ -42,7 +37,7 @@ def backtest_baselines(
 ) -> DataFrame:
     """Back-test rule-based agents on all recorded ticks and write their `trace` as CSV, a folder per agent."""
     traders = baselines(agents, settings)
-    trace = backtest(recorded_episodes(spark, ticks, settings), ["symbol"], traders, settings, columns, seed)
+    trace = backtest(read_episodes(spark, ticks, settings, seed), ["symbol"], traders, settings, columns, seed)
     return _store_trace(trace, output, "agent")
 
 
@@ -56,7 +51,7 @@ def backtest_policies(
     columns: Sequence[str] = FILL_TRACE,
 ) -> DataFrame:
     """Back-test saved networks on all recorded ticks and write their `trace` as CSV, a folder per network."""
-    episodes = recorded_episodes(spark, ticks, settings)
+    episodes = read_episodes(spark, ticks, settings, seed)
     trace = for_each_team(
         read_checkpoints(spark, checkpoints),
         lambda team: trace_networks(episodes, ["symbol"], team, settings, columns, seed),
@@ -64,6 +59,27 @@ def backtest_policies(
     return _store_trace(trace.selectExpr("bigint(agent) AS policy_id", "* EXCEPT (agent)"), output, "policy_id")
 
 
+def log_backtest(
+    spark: SparkSession,
+    ticks: str,
+    output: str,
+    agents: Sequence[str] = RULE_AGENTS,
+    settings: MarketSettings = REALISTIC,
+    seed: int = 42,
+) -> DataFrame:
+    """Back-test rule-based agents into a new data folder, on which all queries over logged steps then run.
+
+    Each agent and symbol is one run of `strategy_runs`, with its steps in `step_traces`.
+    """
+    traders = baselines(agents, settings)
+    trace = backtest(read_episodes(spark, ticks, settings, seed), ["symbol"], traders, settings, step_log.INPUTS, seed)
+    steps = table_path(output, "step_traces")
+    step_log.as_logged_steps(trace, settings.episode_length, seed).write.parquet(steps)
+    runs = step_log.as_runs(spark.read.parquet(steps), seed, as_text(settings))
+    runs.write.parquet(table_path(output, "strategy_runs"))
+    return read_table(spark, output, "step_traces")
+
+
 def baseline_backtest_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rule-based agents step by step, with latency, fees and risk stops."""
     return backtest_baselines(spark, table_path(data_dir, "quote_ticks"), scratch_path(spark, "baseline-trace"))
@@ -85,3 +101,8 @@ def policy_backtest_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved network step by step, its own fills feeding back."""
     inputs = table_paths(data_dir, "quote_ticks", "policy_checkpoints")
     return backtest_policies(spark, *inputs, scratch_path(spark, "policy-trace"))
+
+
+def backtest_step_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The realistic back-test of the rule-based agents in the form of logged steps, ready for every report."""
+    return log_backtest(spark, table_path(data_dir, "quote_ticks"), scratch_path(spark, "backtest-log"))

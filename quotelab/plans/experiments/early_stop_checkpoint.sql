@@ -16,5 +16,5 @@ SELECT
     count(*) FILTER (NOT used) AS evaluations_skipped,
     max(timesteps) FILTER (used AND improves) AS best_timesteps,
     arg_max(eval_sharpe, timesteps) FILTER (used AND improves) AS best_sharpe,
-    nullif(arg_max_null(eval_pnl, timesteps) FILTER (used AND improves), 'NaN') AS best_pnl
+    arg_max_null(if(isnan(eval_pnl), NULL, eval_pnl), timesteps) FILTER (used AND improves) AS best_pnl
 FROM cut GROUP BY ALL

@@ -1,7 +1,7 @@
 WITH updates AS (
     SELECT
-        run_id, timesteps, nullif(kl_div, 'NaN') AS kl_div,
-        coalesce(nullif(kl_div, 'NaN') > 0.02, false) AS stopped,
+        run_id, timesteps, if(isnan(kl_div), NULL, kl_div) AS kl_div,
+        coalesce(if(isnan(kl_div), NULL, kl_div) > 0.02, false) AS stopped,
         timesteps / CASE WHEN planned_steps > 0 THEN planned_steps ELSE 500000 END AS progress
     FROM training_logs LEFT JOIN strategy_runs USING (run_id)
 )

@@ -1,7 +1,7 @@
 -- Each quote tick once, with its number of trades and NaN read as null.
 SELECT DISTINCT
     tick_id, symbol, ts, received_at, trades, coalesce(len(trades), 0) AS num_trades,
-    nullif(midprice, 'NaN') AS midprice, nullif(spread, 'NaN') AS spread,
-    nullif(bid_size, 'NaN') AS bid_size, nullif(ask_size, 'NaN') AS ask_size,
-    nullif(volume, 'NaN') AS volume, nullif(volatility, 'NaN') AS volatility
+    if(isnan(midprice), NULL, midprice) AS midprice, if(isnan(spread), NULL, spread) AS spread,
+    if(isnan(bid_size), NULL, bid_size) AS bid_size, if(isnan(ask_size), NULL, ask_size) AS ask_size,
+    if(isnan(volume), NULL, volume) AS volume, if(isnan(volatility), NULL, volatility) AS volatility
 FROM quote_ticks

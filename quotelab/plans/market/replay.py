@@ -1,5 +1,6 @@
 """Building the replay tables that back-tests run on, and profiling them."""
 
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +12,36 @@ from quotelab.operators.feeds import SESSION
 from quotelab.session import scratch_path
 from quotelab.sources import files, schemas
 from quotelab.sources.reporting import reported
-from quotelab.sources.store import Store
+from quotelab.sources.store import Draft, Store
 from quotelab.sources.tables import read_tables, table_path, table_paths
 
 
+def store_sessions(
+    draft: Draft, rows: DataFrame, folder_per_symbol: bool = False, keys_from: str | None = None
+) -> None:
+    """Write trade-and-book rows to the dataset `replay`, in place of the stored rows of their sessions.
+
+    There is a folder per exchange and day, whose files are sorted by symbol. Reading one session therefore
+    skips all other folders and row groups, and thinly traded symbols don't each make a tiny file.
+    """
+    folders = replay.STORED_ORDER if folder_per_symbol else replay.STORED_ORDER[:-1]
+    draft.upsert("replay", rows, SESSION, partition_by=folders, keys_from=keys_from)
+
+
+def read_session(spark: SparkSession, output: str, exchange: str, symbol: str, day: date) -> DataFrame:
+    """The stored replay rows of one exchange, symbol and UTC day."""
+    wanted = (F.col("exchange") == exchange) & (F.col("symbol") == symbol) & (F.col("session_date") == day)
+    return Store(spark, output).read("replay").where(wanted)
+
+
 def build_trade_book_replay(
-    spark: SparkSession, trades: str, books: str, output: str, bin_ms: int = 100, file_format: str = "parquet"
+    spark: SparkSession,
+    trades: str,
+    books: str,
+    output: str,
+    bin_ms: int = 100,
+    file_format: str = "parquet",
+    folder_per_symbol: bool = False,
 ) -> DataFrame:
     """Turn trades and snapshots into the dataset `replay`, replacing the sessions that they yield."""
     rows = replay.trade_book_replay(
@@ -25,7 +50,7 @@ def build_trade_book_replay(
         bin_ms * MILLISECOND,
     )
     with Store(spark, output).commit() as draft, reported(rows, replay.profile(), draft) as observed:
-        draft.upsert("replay", observed, SESSION, partition_by=SESSION)
+        store_sessions(draft, observed, folder_per_symbol)
     return draft.read("replay")
 
 
@@ -34,7 +59,7 @@ def build_quote_replay(
 ) -> DataFrame:
     """Turn quote ticks into the dataset `replay`, replacing the symbols that they yield."""
     source = spark.read.schema(schemas.QUOTE_TICKS).parquet(ticks)
-    rows = replay.quote_replay(source, step_ms * MILLISECOND, tick_size).hint("rebalance", "symbol")
+    rows = replay.quote_replay(source, step_ms * MILLISECOND, tick_size)
     figures = replay.profile(volatility="vol_rolling")
     with Store(spark, output).commit() as draft, reported(rows, figures, draft) as observed:
         draft.upsert("replay", observed, ["symbol"], partition_by=["symbol"])

@@ -10,7 +10,8 @@ from quotelab.functions.clock import DAY, MILLISECOND
 from quotelab.operators import catalog
 from quotelab.operators.feeds import SESSION, with_session_date
 from quotelab.operators.joins import lookup
-from quotelab.operators.replay import profile, trade_book_replay
+from quotelab.operators.replay import STORED_ORDER, profile, trade_book_replay
+from quotelab.plans.market.replay import store_sessions
 from quotelab.session import materialize, scratch_path
 from quotelab.sources import schemas
 from quotelab.sources.downloads import DownloadFolder
@@ -29,6 +30,7 @@ def convert_sessions(
     exchange: str | None = None,
     symbol: str | None = None,
     files: str | None = None,
+    folder_per_symbol: bool = False,
 ) -> DataFrame:
     """Convert every paired session of a download folder in one job, and report on each trade file.
 
@@ -42,16 +44,16 @@ def convert_sessions(
     sound = pairs.where("status = 'paired' AND error IS NULL")
 
     def of_pairs(rows: DataFrame, file_id: str, row_id: str) -> DataFrame:
-        wanted = sound.select(F.col(file_id).alias("file_id"), F.struct("trade_file_id", *SESSION).alias("pair"))
+        wanted = sound.select(F.col(file_id).alias("file_id"), F.struct(*STORED_ORDER, "trade_file_id").alias("pair"))
         return lookup(rows, wanted, ["file_id"], spread_by=[row_id])
 
     trades = of_pairs(folder.trades(), "trade_file_id", "trade_id")
     books = of_pairs(folder.books(), "book_file_id", "snapshot_id")
     rows = trade_book_replay(trades, books, bin_ms * MILLISECOND, also_by=["pair"])
-    rows = rows.drop(*SESSION).selectExpr("pair.*", "* EXCEPT (pair)")
+    rows = rows.drop(*SESSION).selectExpr("pair.*", "* EXCEPT (pair)").sortWithinPartitions(*STORED_ORDER, "ts")
 
     with Store(spark, output).commit() as draft:
-        draft.upsert("replay", rows, SESSION, partition_by=SESSION, keys_from="sessions")
+        store_sessions(draft, rows, folder_per_symbol, keys_from="sessions")
         figures = draft.written("replay").groupBy("trade_file_id").agg(*profile())
         report = pairs.join(figures, "trade_file_id", "left").selectExpr(
             "trade_file_id",
@@ -80,6 +82,7 @@ def refresh_replay(
     output: str,
     landed_before: datetime | None = None,
     bin_ms: int = 100,
+    folder_per_symbol: bool = False,
 ) -> DataFrame:
     """Take the files that no earlier load has taken, and rebuild just the sessions that they touch.
 
@@ -94,8 +97,8 @@ def refresh_replay(
         listed = spark.read.schema(schemas.LANDED_FILES).parquet(files)
         landed = listed.where(F.col("landed_at") < landed_before).select("file_id")
         feeds = {name: lookup(rows, landed, ["file_id"], ["ts_us"], "left_semi") for name, rows in feeds.items()}
-    trade_files, book_files = (rows.select(F.lit(name).alias("feed"), "file_id", *SESSION) for name, rows in feeds.items())
-    new = trade_files.union(book_files).distinct()
+    sources = [rows.select(F.lit(name).alias("feed"), "file_id", *SESSION) for name, rows in feeds.items()]
+    new = DataFrame.union(*sources).distinct()
 
     with Store(spark, output).commit() as draft:
         first_load = "files" not in draft
@@ -110,7 +113,7 @@ def refresh_replay(
                 for name, rows in feeds.items()
             }
         rows = trade_book_replay(feeds["trades"], feeds["book"], bin_ms * MILLISECOND)
-        draft.upsert("replay", rows, SESSION, partition_by=SESSION, keys_from="sessions")
+        store_sessions(draft, rows, folder_per_symbol, keys_from="sessions")
         figures = (
             draft.written("replay")
             .groupBy(*SESSION)

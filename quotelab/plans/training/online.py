@@ -13,7 +13,7 @@ from quotelab.learning.training import Run, TrainingSettings, train
 from quotelab.operators import experiments
 from quotelab.operators.evaluation import network_figures
 from quotelab.operators.stopping import ENTROPY_WEIGHT, LEARNING_RATE
-from quotelab.plans.backtests.traces import recorded_episodes
+from quotelab.plans.backtests.episodes import read_episodes
 from quotelab.session import materialize, scratch_path, small_table
 from quotelab.settings import as_text
 from quotelab.sources.store import Store, publish
@@ -30,8 +30,8 @@ def _train_and_evaluate(
 
     Besides what training writes, the output gets a snapshot of the `settings` and the `results` per run.
     """
-    episodes = recorded_episodes(spark, ticks, settings.market).drop("tick_id", "ts")
-    episodes = materialize(episodes, "training-episodes")
+    market = settings.market
+    episodes = materialize(read_episodes(spark, ticks, market), "training-episodes")
     store = Store(spark, output)
     ended = train(episodes, ["symbol"], runs, settings, store)
 
@@ -39,7 +39,7 @@ def _train_and_evaluate(
     if "best" in store:
         best = store.read("best")
         kept = kept.join(best, "policy_id", "left_anti").unionByName(best)
-    outcomes = for_each_team(kept, lambda team: experience.evaluate(episodes, ["symbol"], team, settings.market, "final"))
+    outcomes = for_each_team(kept, lambda team: experience.evaluate(episodes, ["symbol"], team, market, "final"))
     figures = network_figures(outcomes).selectExpr("bigint(agent) AS policy_id", "* EXCEPT (agent)")
     text = as_text(settings)
     config_hash = hashlib.md5(text.encode(), usedforsecurity=False).hexdigest()[:8]

@@ -25,12 +25,21 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Training updates and micro-batches repeat their plans, and so reuse the generated code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
+# On one machine the application's JVM also runs the tasks, so it is tuned for throughput.
+LOCAL_DEFAULTS = {
+    "spark.driver.extraJavaOptions": "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages",
 }
 
 
 def get_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session tuned for the library. Every job also gives the same results on any other."""
-    builder = SparkSession.builder.appName("quotelab").config(map={**SESSION_DEFAULTS, **(conf or {})})
+    local = LOCAL_DEFAULTS if master and master.startswith("local") else {}
+    builder = SparkSession.builder.appName("quotelab").config(map={**SESSION_DEFAULTS, **local, **(conf or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

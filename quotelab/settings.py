@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pathlib import Path
 from typing import Any, TypeVar
 
-from quotelab.functions.fills import AT_TOUCH, ExponentialFill, FillModel, TieredFill
+from quotelab.functions.fills import AT_TOUCH, MODEL_KINDS, ExponentialFill, FillModel, TieredFill
 from quotelab.functions.observations import FEATURE_SETS
 from quotelab.functions.rewards import RiskLimits
 
@@ -19,6 +19,8 @@ class MarketSettings:
     """How episodes are cut, how quotes fill, when trading stops, and what agents get to see.
 
     Attributes:
+        feed: `recorded` (consecutive episodes), `sampled` (rescaled random windows) or `synthetic` (random walks
+            from the recorded prices).
         latency: ticks between the step after an action and its execution.
         fee_rate: share of a fill's value that is paid from cash.
         slippage: standard deviation of the fill price per unit of volatility.
@@ -29,6 +31,7 @@ class MarketSettings:
         sizing_inventory: the inventory that the baselines regard as full when they choose a size.
     """
 
+    feed: str = "recorded"
     episode_length: int = 1000
     warmup: int = 100
     latency: int = 1
@@ -90,17 +93,21 @@ PRESETS = {"replay": REPLAY, "sessions": SESSIONS, "plain": PLAIN, "realistic":
 def adjusted(settings: Settings, changes: Mapping[str, Any]) -> Settings:
     """Settings with some values changed. Nested mappings change nested settings; unknown names are an error.
 
-    For market settings, `preset` names the market to start from.
+    In market settings, `preset` names the market to start from. In a fill model, `kind` names the model.
     """
     changes = dict(changes)
     if isinstance(settings, MarketSettings) and "preset" in changes:
         settings = PRESETS[changes.pop("preset")]
+    if type(settings) in MODEL_KINDS.values() and "kind" in changes:
+        settings = MODEL_KINDS[changes.pop("kind")]()
     unknown = changes.keys() - {field.name for field in dataclasses.fields(settings)}
     if unknown:
         raise ValueError(f"{type(settings).__name__} has no settings {sorted(unknown)}")
     for name, value in changes.items():
         if isinstance(value, Mapping):
             changes[name] = adjusted(getattr(settings, name), value)
+        elif isinstance(value, list):
+            changes[name] = tuple(value)
     return dataclasses.replace(settings, **changes)
 
 
@@ -120,5 +127,11 @@ def load(defaults: Settings, *paths: str) -> Settings:
 
 
 def as_text(settings: Any) -> str:
-    """The settings as JSON that `load` reads back."""
-    return json.dumps(dataclasses.asdict(settings), indent=2, sort_keys=True, default=repr)
+    """The settings as JSON that `load` reads back. A fill model of the caller's own appears by name only."""
+
+    def section(value: Any) -> dict[str, Any] | str:
+        if not dataclasses.is_dataclass(value):
+            return getattr(value, "__qualname__", type(value).__qualname__)
+        return {"kind": kind for kind, model in MODEL_KINDS.items() if type(value) is model} | vars(value)
+
+    return json.dumps(settings, indent=2, sort_keys=True, default=section)

@@ -8,8 +8,7 @@ from dataclasses import dataclass
 
 import pandas as pd
 import pyarrow as pa
-import pyarrow.csv
-import pyarrow.fs
+from pyarrow import csv, fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -23,12 +22,12 @@ BOOK_FOLDERS = "book_snapshot_[^/]*"
 ALL_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv.gz"}
 
 
-def arrow_location(path: str) -> tuple[pa.fs.FileSystem, str]:
+def arrow_location(path: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system and path for a path as Spark writes it."""
     scheme, authority, rest = re.fullmatch(r"(?:(\w+):)?(//[^/]*)?(.*)", path, re.DOTALL).groups()
     if scheme in (None, "file"):
-        return pa.fs.LocalFileSystem(), rest
-    system, base = pa.fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{authority or '//'}/")
+        return fs.LocalFileSystem(), rest
+    system, base = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{authority or '//'}/")
     return system, base.rstrip("/") + rest
 
 
@@ -37,11 +36,11 @@ def _read_error(path: str, schema: pa.Schema) -> str | None:
     system, location = arrow_location(path)
     with system.open_input_stream(location, compression="gzip") as stream:
         try:
-            batches = pa.csv.open_csv(
+            batches = csv.open_csv(
                 stream,
-                pa.csv.ReadOptions(use_threads=False),
-                pa.csv.ParseOptions(newlines_in_values=True),
-                pa.csv.ConvertOptions(column_types=schema),
+                csv.ReadOptions(use_threads=False),
+                csv.ParseOptions(newlines_in_values=True),
+                csv.ConvertOptions(column_types=schema),
             )
             if batches.schema.names != schema.names:
                 return f"expected the columns {schema.names}"

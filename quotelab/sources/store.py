@@ -113,6 +113,8 @@ class Store:
         """Write several datasets as one version, which becomes visible when the block ends without error."""
         draft = Draft(self)
         yield draft
+        if Store(self.spark, self._folder.root).version != self.version:
+            raise OSError(f"another job has written to {self._folder.root} in the meantime")
         self._folder.publish(f"{MANIFESTS}/{draft.version:012d}.json", json.dumps(draft._manifest))
         self._manifest = draft._manifest
 
@@ -182,11 +184,12 @@ def publish(
     return draft.read(name)
 
 
-def read_dataset(spark: SparkSession, path: str, name: str, schema: str | None = None) -> DataFrame:
-    """A dataset of a job's output folder or, if the path isn't one, the plain Parquet files there."""
+def read_dataset(spark: SparkSession, path: str, *names: str, schema: str | None = None) -> DataFrame:
+    """The first of the named datasets that an output folder has, or else the plain Parquet files at the path."""
     store = Store(spark, path)
-    if name in store:
-        return store.read(name)
+    for name in names:
+        if name in store:
+            return store.read(name)
     return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 
 

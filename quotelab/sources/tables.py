@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from quotelab.sources import schemas
+from quotelab.sources.store import read_dataset
 
-REQUIRED_TICK_COLUMNS = ("tick_id", "symbol", "ts", "midprice", "spread")
+REQUIRED_TICK_COLUMNS = ("symbol", "ts", "midprice", "spread")
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -25,10 +26,18 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def read_ticks(spark: SparkSession, path: str) -> DataFrame:
-    """Quote ticks in their declared types. Optional columns that the files lack stay absent, not null."""
-    present = set(spark.read.parquet(path).columns)
-    missing = [name for name in REQUIRED_TICK_COLUMNS if name not in present]
-    if missing:
+    """Quote ticks in their declared types, from Parquet files or from a job's dataset `ticks` or `replay`.
+
+    Optional columns that the source lacks stay absent, not null. Replay rows need no `tick_id`, as their times
+    differ; if they have an exchange, their symbol becomes `EXCHANGE:SYMBOL`.
+    """
+    rows = read_dataset(spark, path, "ticks", "replay")
+    if missing := [name for name in REQUIRED_TICK_COLUMNS if name not in rows.columns]:
         raise ValueError(f"{path} lacks the tick columns {missing}")
-    declared = [field for field in StructType.fromDDL(schemas.QUOTE_TICKS) if field.name in present]
-    return spark.read.schema(StructType(declared)).parquet(path)
+    present = {"tick_id": "0"} | {name: name for name in rows.columns if name != "trades"}
+    if dict(rows.dtypes).get("trades", "").startswith("array"):
+        present["trades"] = "trades"
+    if "exchange" in present:
+        present["symbol"] = "exchange || ':' || symbol"
+    fields = [field for field in StructType.fromDDL(schemas.QUOTE_TICKS) if field.name in present]
+    return rows.selectExpr(*[f"CAST({present[f.name]} AS {f.dataType.simpleString()}) AS {f.name}" for f in fields])

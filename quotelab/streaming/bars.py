@@ -12,7 +12,7 @@ from quotelab.operators.feeds import SESSION, with_top_of_book
 from quotelab.sources import schemas
 from quotelab.sources.store import Draft, Store
 from quotelab.streaming.ordering import HELD, LATE, Horizon, as_feed, in_event_order
-from quotelab.streaming.runner import LATE_AFTER_SECONDS, Pace, commit_batches, without_copies
+from quotelab.streaming.runner import LATE_AFTER_SECONDS, Pace, commit_batches, computed_once, without_copies
 
 QUOTED = ["midprice", "spread", "bid_size", "ask_size"]
 
@@ -27,7 +27,7 @@ def stream_quote_bars(
     """
     ticks = pace.read(spark, source, schemas.QUOTE_TICKS)
     is_late = F.expr(f"unix_micros(received_at) - unix_micros(ts) > {late_after * SECOND}")
-    newest = [F.expr(f"max(if({name} IS NULL, NULL, struct(ts, tick_id, {name} AS value))) AS {name}") for name in QUOTED]
+    newest = [F.expr(f"max(nvl2({name}, struct(ts, tick_id, {name} AS value), NULL)) AS {name}") for name in QUOTED]
     parts = (
         ticks.where(~is_late)
         .select(
@@ -72,18 +72,18 @@ def stored_quote_bars(spark: SparkSession, output: str) -> DataFrame:
 
 def stream_trade_bars(spark: SparkSession, source: str, output: str, pace: Pace = Pace()) -> StreamingQuery:
     """Keep one-second trade `bars` up to date. A late trade corrects its stored bar, however old that is."""
-    key = [*SESSION, "bin"]
 
     def merge(trades: DataFrame, draft: Draft) -> None:
         changed = bars.trade_bars(trades, SECOND)
         if "bars" in draft:
             earliest = trades.agg(bin_start(F.min("ts_us"), SECOND)).first()[0]
-            stored = draft.read("bars").where(F.col("bin") >= earliest).join(changed, key, "left_semi")
-            changed = bars.merge_trade_bars(changed.unionByName(stored))
-        draft.upsert("bars", changed, key)
+            stored = draft.history("bars").where(F.col("bin") >= earliest)
+            changed = bars.add_to_stored_bars(changed, stored)
+        draft.upsert("bars", changed, [*SESSION, "bin"])
 
-    trades = pace.read(spark, source, schemas.TRADE_PRINTS).withColumn("arrival", F.timestamp_micros("received_us"))
-    return commit_batches(without_copies(trades.drop("file_id", "side"), "trade_id", "arrival"), output, merge, pace)
+    trades = pace.read(spark, source, schemas.TRADE_PRINTS).drop("file_id", "side")
+    once = without_copies(trades.withColumn("arrival", F.timestamp_micros("received_us")), "trade_id", "arrival")
+    return commit_batches(once, output, computed_once(merge), pace)
 
 
 def stored_trade_bars(spark: SparkSession, output: str) -> DataFrame:

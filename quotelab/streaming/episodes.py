@@ -14,7 +14,7 @@ from quotelab.operators.runs import CLOSES_EPISODE, EPISODE, STEP
 from quotelab.operators.series import POSITION, Series
 from quotelab.sources import schemas
 from quotelab.sources.store import Draft
-from quotelab.streaming.runner import Pace, commit_batches
+from quotelab.streaming.runner import Pace, commit_batches, computed_once
 
 RUN_EPISODES = Series(["run_id"], ["episode"], slice_width=65_536)
 
@@ -46,7 +46,7 @@ def stream_episode_log(spark: SparkSession, steps: str, output: str, pace: Pace
         .groupBy(*EPISODE)
         .applyInPandasWithState(_follow_episode, line, OPEN_EPISODE, "append", GroupStateTimeout.NoTimeout)
     )
-    return commit_batches(closed, output, _append_lines, pace)
+    return commit_batches(closed, output, computed_once(_append_lines), pace)
 
 
 def _follow_episode(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quotelab.functions.clock import SECOND
 from quotelab.sources.store import Draft
+from quotelab.streaming.runner import Step
 
 HELD = "held"
 LATE = "late"
@@ -35,7 +36,7 @@ def as_feed(rows: DataFrame, feed: str, id_column: str) -> DataFrame:
 
 def in_event_order(
     feeds: Sequence[str], late_after_seconds: int, settle: Callable[[DataFrame, Horizon, Draft], None]
-) -> Callable[[DataFrame, Draft], None]:
+) -> Step:
     """A micro-batch step that sets late rows aside and passes the others to `settle` with the held ones.
 
     `settle` writes its results and replaces the dataset `held`. Its rows may contain copies.

@@ -12,7 +12,7 @@ from quotelab.settings import REPLAY
 from quotelab.sources import schemas
 from quotelab.sources.store import Draft
 from quotelab.streaming.ordering import HELD, Horizon, as_feed, in_event_order, last_ticks
-from quotelab.streaming.runner import LATE_AFTER_SECONDS, Pace, commit_batches, without_copies
+from quotelab.streaming.runner import LATE_AFTER_SECONDS, Pace, commit_batches, computed_once, without_copies
 
 STATUS = ["order_id", "symbol", "status", "exec_tick_id", "exec_ts", "quote_price"]
 
@@ -73,4 +73,4 @@ def stream_position_alerts(
             draft.replace("positions", booked.groupBy(*POSITION_KEY).agg(last.alias("last")).select("last.*"))
 
     filled = pace.read(spark, orders, schemas.ORDER_EVENTS).where("filled")
-    return commit_batches(without_copies(filled, "order_id", "received_at"), output, book, pace)
+    return commit_batches(without_copies(filled, "order_id", "received_at"), output, computed_once(book), pace)

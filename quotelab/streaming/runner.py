@@ -9,6 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from quotelab.session import cached
 from quotelab.sources.store import Draft, Store
 
+Step = Callable[[DataFrame, Draft], None]
+
 # A row that is received later than this after its own time is late.
 LATE_AFTER_SECONDS = 60
 
@@ -40,9 +42,7 @@ def without_copies(stream: DataFrame, id_column: str, arrival: str) -> DataFrame
     return stream.withWatermark(arrival, COPY_MEMORY).dropDuplicates([id_column, arrival])
 
 
-def commit_batches(
-    stream: DataFrame, output: str, step: Callable[[DataFrame, Draft], None], pace: Pace, mode: str = "append"
-) -> StreamingQuery:
+def commit_batches(stream: DataFrame, output: str, step: Step, pace: Pace, mode: str = "append") -> StreamingQuery:
     """Start a query in which `step` writes each micro-batch as one version of the output folder.
 
     The version records its batch number, so a batch that Spark runs again after a stop isn't written twice.
@@ -50,11 +50,36 @@ def commit_batches(
 
     def commit(batch: DataFrame, number: int) -> None:
         store = Store(batch.sparkSession, output)
-        # Counting runs every partition, which stateful operators need even for a batch that is skipped.
-        with cached(batch):
-            if batch.count() and number > store.notes.get("batch", -1):
-                with store.commit() as draft:
-                    step(batch, draft)
-                    draft.notes["batch"] = number
+        if number <= store.notes.get("batch", -1):
+            # Stateful operators still have to run, to rebuild the state of this batch.
+            batch.write.format("noop").mode("append").save()
+            return
+        with store.commit() as draft:
+            step(batch, draft)
+            draft.notes["batch"] = number
 
     return pace.write(stream, f"{output}/_checkpoint").outputMode(mode).foreachBatch(commit).start()
+
+
+def computed_once(step: Step) -> Step:
+    """For a step that reads the output of a stateful operator more than once.
+
+    It also spares the step the empty batches that only move a watermark.
+    """
+
+    def cached_step(batch: DataFrame, draft: Draft) -> None:
+        with cached(batch):
+            if batch.count() or "batch" not in draft.notes:
+                step(batch, draft)
+
+    return cached_step
+
+
+def wait_for(*queries: StreamingQuery) -> None:
+    """Wait until all the queries have ended. If one fails, stop the others and raise its error."""
+    try:
+        while not all([query.awaitTermination(1) for query in queries]):
+            pass
+    finally:
+        for query in queries:
+            query.stop()

@@ -4,6 +4,7 @@ import math
 from collections.abc import Iterable, Sequence
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -16,10 +17,17 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
     for name in schemas.TABLES:
-        connection.read_parquet(table_path(data_dir, name)).create_view(name)
+        # Parquet statistics leave NaN out, and DuckDB would otherwise conclude that there is none.
+        scan = f"read_parquet('{table_path(data_dir, name)}', can_have_nan = true)"
+        connection.execute(f"CREATE VIEW {name} AS FROM {scan}")
     return connection
 
 
+def checkpoints_of(data_dir: str) -> dict[int, dict[str, np.ndarray]]:
+    rows = duck(data_dir).sql("FROM policy_checkpoints").to_arrow_table().to_pylist()
+    return {row["policy_id"]: {name: np.array(value) for name, value in row.items()} for row in rows}
+
+
 def tuples(rows: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
     if isinstance(rows, DataFrame):
         rows = rows.toArrow()

@@ -15,8 +15,6 @@ def spark():
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "Asia/Kolkata",
         "spark.driver.memory": "4g",
-        # Many short jobs run faster without the optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = get_session("local[4]", conf)
     session.sparkContext.setLogLevel("OFF")

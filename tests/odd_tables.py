@@ -174,7 +174,8 @@ class OddTables:
         def entry() -> dict | None:
             param = self.random.choice(("a", "a.x", "a.y", "A.x", "b.c.d", "", ".", None))
             setting = self.mostly(str(self.random.random()), None)
-            return self.mostly(dict(layer=self.mostly(self.random.randint(-1, 1), None), param=param, setting=setting), None)
+            layer = self.mostly(self.random.randint(-1, 1), None)
+            return self.mostly(dict(layer=layer, param=param, setting=setting), None)
 
         return [
             dict(

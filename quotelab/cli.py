@@ -78,6 +78,7 @@ JOBS: list[Callable] = [
     results.report_episode_logs,
     results.publish_manifests,
     records.flatten_reports,
+    records.flatten_report_files,
     online.train_policy,
     online.train_seeds,
     online.train_risk_grid,

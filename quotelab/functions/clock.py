@@ -10,7 +10,7 @@ DAY = 1_440 * MINUTE
 
 
 def floor_div(value: Column, width: int) -> Column:
-    """Whole-number division that rounds down, also below zero."""
+    """The floor of the quotient, also below zero."""
     return F.call_function("div", value - F.pmod(value, F.lit(width)), F.lit(width))
 
 

@@ -2,6 +2,7 @@
 
 import math
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
@@ -41,24 +42,37 @@ def with_z_score(rows: DataFrame, name: str, window: WindowSpec) -> DataFrame:
     so the long frame is pooled from short stretches. Their means are taken relative to the row's own value,
     which keeps the variance of equal values at exactly 0.
     """
-    frame, starts = trailing(window, Z_STRETCH), range(0, Z_WINDOW, Z_STRETCH)
-    moments = {"n": F.count(name), "mean": F.avg(name), "var": F.var_pop(name)}
+    frame = trailing(window, Z_STRETCH)
+    moments = {"_n": F.count(name), "_mean": F.avg(name), "_var": F.var_pop(name)}
     # The average of equal values can be off by a rounding error; the value itself can't.
-    stretch = F.expr(f"struct(_n AS n, if(_var = 0, {name}, _mean) AS mean, _var AS var)")
+    own = f"struct(_n AS n, if(_var = 0, {name}, _mean) AS mean, _var AS var) AS _own"
+    earlier = {f"_back{lag}": F.lag("_own", lag).over(window) for lag in range(Z_STRETCH, Z_WINDOW, Z_STRETCH)}
 
     def pooled(term: str) -> str:
-        return " + ".join(f"coalesce({term.replace('@', f'_stretch_{start}')}, 0)" for start in starts)
+        terms = [term.format(stretch=stretch, value=name) for stretch in ("_own", *earlier)]
+        return " + ".join(f"coalesce({term}, 0)" for term in terms)
 
+    size = pooled("{stretch}.n")
+    gaps = pooled("{stretch}.n * ({value} - {stretch}.mean)")
+    squares = pooled("{stretch}.n * ({stretch}.var + pow({value} - {stretch}.mean - _gap, 2))")
     return (
-        rows.withColumns({f"_{part}": moment.over(frame) for part, moment in moments.items()})
-        .withColumn("_stretch_0", stretch)
-        .withColumns({f"_stretch_{start}": F.lag("_stretch_0", start).over(window) for start in starts[1:]})
-        .selectExpr("*", f"{pooled('@.n')} AS _size", f"({pooled(f'@.n * (@.mean - {name})')}) / _size AS _gap")
-        .selectExpr("*", f"sqrt(({pooled(f'@.n * (@.var + pow(@.mean - {name} - _gap, 2))')}) / _size) AS _std")
+        rows.withColumns({column: moment.over(frame) for column, moment in moments.items()})
+        .selectExpr("*", own)
+        .withColumns(earlier)
+        .selectExpr("*", f"{size} AS _size", f"({gaps}) / _size AS _gap", f"sqrt(({squares}) / _size) AS _std")
         .selectExpr(
             *rows.columns,
             "int(_size) AS window_size",
-            f"{name} + _gap AS window_mean",
-            f"if(_size > {Z_WARM_VALUES} AND _std > 0, (0 - _gap) / (_std + {EPSILON:e}), 0D) AS vol_z",
+            f"{name} - _gap AS window_mean",
+            f"if(_size > {Z_WARM_VALUES} AND _std > 0, _gap / (_std + {EPSILON:e}), 0D) AS vol_z",
         )
     )
+
+
+def z_scores(values: np.ndarray) -> np.ndarray:
+    """The `vol_z` of `with_z_score` along the first axis of an array."""
+    sums = np.stack([np.ones_like(values), values, values * values]).cumsum(axis=1)
+    sums[:, Z_WINDOW:] = sums[:, Z_WINDOW:] - sums[:, :-Z_WINDOW]
+    size, mean, mean_square = sums[0], sums[1] / sums[0], sums[2] / sums[0]
+    deviation = np.sqrt(np.maximum(mean_square - mean * mean, 0.0))
+    return np.where(size > Z_WARM_VALUES, (values - mean) / (deviation + EPSILON), 0.0)

@@ -2,13 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelab.functions.observations import FEATURE_SETS, FEATURES
 from quotelab.functions.quotes import Action, State
 from quotelab.functions.rewards import AdaptiveReward
-from quotelab.functions.volatility import with_z_score
 from quotelab.learning.network import Network, NetworkAgent
 from quotelab.learning.scoring import with_scores
 from quotelab.operators.backtest import OBSERVED, backtest
@@ -39,7 +38,7 @@ def explore(
     The reward's parameters may be columns, such as `by_policy` gives. `draw` seeds the market's draws.
     """
     agents = {str(key): NetworkAgent(net, market, seeds[key] * GOLDEN_RATIO % 1) for key, net in networks.items()}
-    columns = [*Action._fields, *OBSERVED, "inventory_before", "pnl_change", *OUTCOME_INPUTS]
+    columns = [*Action._fields, *OBSERVED, "inventory_before", "pnl_change", "vol_z", "done", *OUTCOME_INPUTS]
     trace = backtest(episodes, keys, agents, market, columns, draw)
     state = State(
         **{name: F.col(name) for name in OBSERVED},
@@ -47,19 +46,15 @@ def explore(
         elapsed=F.col("t") / market.episode_length,
         pnl=F.expr("pnl - pnl_change"),
     )
-    episode = ["agent", *keys, "episode"]
-    window = Window.partitionBy(*episode).orderBy("t")
-    return (
-        with_z_score(trace.withColumn("done", F.lead("t").over(window).isNull()), "vol", window)
-        .withColumn("reward", reward(*map(F.col, ("pnl_change", "inventory", "pnl", "vol_z"))))
-        .select(
-            *episode,
-            "t",
-            F.array(*FEATURE_SETS[market.feature_set](state)).alias("obs"),
-            F.array(*Action._fields).alias("actions"),
-            "done",
-            *OUTCOME_INPUTS,
-        )
+    return trace.withColumn("reward", reward(*map(F.col, ("pnl_change", "inventory", "pnl", "vol_z")))).select(
+        "agent",
+        *keys,
+        "episode",
+        "t",
+        F.array(*FEATURE_SETS[market.feature_set](state)).alias("obs"),
+        F.array(*Action._fields).alias("actions"),
+        "done",
+        *OUTCOME_INPUTS,
     )
 
 

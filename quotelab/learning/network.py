@@ -22,6 +22,8 @@ WEIGHTS = ("w1", "b1", "w2", "b2", "w3", "b3")
 # The outputs: scores of ten bid offsets, ten ask offsets and five sizes, then the value of the state.
 HEADS = (slice(0, 10), slice(10, 20), slice(20, 25))
 VALUE = 25
+HEAD_STARTS = np.array([head.start for head in HEADS])
+HEAD_SIZES = np.array([head.stop - head.start for head in HEADS])
 
 # At most this many networks, of about 160 KB each, travel to the tasks together.
 TEAM_SIZE = 32
@@ -35,15 +37,20 @@ def activations(weights: Sequence[np.ndarray], inputs: np.ndarray) -> tuple[np.n
     return first, second, second @ w3.T + b3
 
 
+def per_head(reduction: np.ufunc, values: np.ndarray) -> np.ndarray:
+    """A reduction over the choices of each head, repeated for every choice."""
+    return reduction.reduceat(values, HEAD_STARTS, axis=1).repeat(HEAD_SIZES, axis=1)
+
+
 def log_chances(outputs: np.ndarray) -> np.ndarray:
     """The log probability of every choice within its head."""
-    shifted = [outputs[:, head] - outputs[:, head].max(axis=1, keepdims=True) for head in HEADS]
-    return np.hstack([scores - np.log(np.exp(scores).sum(axis=1, keepdims=True)) for scores in shifted])
+    scores = outputs[:, :VALUE] - per_head(np.maximum, outputs[:, :VALUE])
+    return scores - np.log(per_head(np.add, np.exp(scores)))
 
 
 def chosen_outputs(actions: np.ndarray) -> np.ndarray:
     """The output that stands for each part of each action."""
-    return actions + np.array([head.start for head in HEADS])
+    return actions + HEAD_STARTS
 
 
 def preferred_action(outputs: np.ndarray) -> Action:

@@ -8,13 +8,13 @@ import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from quotelab.functions.rewards import AdaptiveReward
 from quotelab.learning import experience
 from quotelab.learning.network import TEAM_SIZE, Network, checkpoint_table
 from quotelab.learning.scoring import Objective
-from quotelab.learning.updates import Optimiser, one_pass
+from quotelab.learning.updates import Optimiser, Progress, one_pass
 from quotelab.operators.evaluation import episode_outcomes, network_figures
 from quotelab.operators.rollouts import Advantage
 from quotelab.operators.stopping import Decay
@@ -113,7 +113,7 @@ def train(
         done = min(runs[key].updates for key in waiting)
         team = [key for key in waiting if runs[key].updates == done][:TEAM_SIZE]
         with store.commit() as draft:
-            _update(episodes, keys, {key: runs[key] for key in team}, done + 1, settings, draft)
+            _update(episodes, keys, {key: runs[key] for key in team}, settings, draft)
             draft.notes["runs"] = [asdict(run) for run in runs.values()]
     return small_table(store.spark, [{"policy_id": key, **asdict(run)} for key, run in runs.items()], RUNS)
 
@@ -137,37 +137,15 @@ def _current_networks(runs: dict[int, Run], settings: TrainingSettings, store: S
 
 
 def _update(
-    episodes: DataFrame,
-    keys: Sequence[str],
-    runs: dict[int, Run],
-    number: int,
-    settings: TrainingSettings,
-    draft: Draft,
+    episodes: DataFrame, keys: Sequence[str], runs: dict[int, Run], settings: TrainingSettings, draft: Draft
 ) -> None:
-    """Collect experience, learn from it, apply the stop rules, and write the results to the draft."""
-    networks = _current_networks(runs, settings, draft)
+    """Take runs that have come equally far one update further, and write the results to the draft."""
+    number = 1 + next(iter(runs.values())).updates
+    collected, trained = _trade_and_learn(episodes, keys, runs, number, settings, draft)
     optimiser = settings.optimiser(number - 1)
-    reward = AdaptiveReward(
-        experience.by_policy({key: run.lambda_inv for key, run in runs.items()}),
-        experience.by_policy({key: run.soft_limit for key, run in runs.items()}),
-    )
-    seeds = {key: run.seed for key, run in runs.items()}
-    explored = experience.explore(episodes, keys, networks, seeds, reward, settings.market, f"update-{number}")
-    with cached(explored):
-        collected = {row.policy_id: row for row in experience.summary(explored).collect()}
-        outcomes = episode_outcomes(explored, keys)
-        lines = outcomes.selectExpr("bigint(agent) AS policy_id", f"{number} AS update", "* EXCEPT (agent)")
-        draft.append("episode_log", lines, "csv")
-        scales = {key: runs[key].scale_for(row.reward_size, settings.advantage) for key, row in collected.items()}
-        buffers = experience.training_buffers(
-            explored, keys, networks, settings.advantage, scales, settings.market.episode_length
-        )
-        if settings.market.normalise:
-            # The weights are trained on inputs as the next update will see them.
-            networks = {key: networks[key].having_seen(r.steps, r.obs_mean, r.obs_var) for key, r in collected.items()}
-        trained = one_pass(buffers, networks, optimiser, seed=number)
+    rates = {"learning_rate": optimiser.learning_rate, "entropy_coef": optimiser.objective.entropy_weight}
 
-    updated, log = {}, {}
+    networks, log = {}, {}
     for key, run in runs.items():
         if key not in trained:
             run.fail("there are no episodes to trade")
@@ -176,17 +154,46 @@ def _update(
         if not (network.is_finite() and all(map(math.isfinite, (seen.reward, *progress)))):
             run.fail("the reward or the loss is not finite")
             continue
-        run.updates, run.timesteps, updated[key] = number, run.timesteps + seen.steps, network
+        run.updates, run.timesteps, networks[key] = number, run.timesteps + seen.steps, network
         if settings.max_kl is not None and progress.kl_div > settings.max_kl:
             run.status = "diverged"
-        log[key] = {**seen.asDict(), **progress._asdict(), "update": number, "timesteps": run.timesteps}
-        log[key].update(learning_rate=optimiser.learning_rate, entropy_coef=optimiser.objective.entropy_weight)
+        log[key] = {"update": number, "timesteps": run.timesteps, **seen.asDict(), **progress._asdict(), **rates}
 
     if settings.evaluate_every and number % settings.evaluate_every == 0:
-        for row in network_figures(experience.evaluate(episodes, keys, updated, settings.market)).collect():
+        for row in network_figures(experience.evaluate(episodes, keys, networks, settings.market)).collect():
             runs[int(row.agent)].record_evaluation(row.sharpe, settings.patience)
             log[int(row.agent)].update(eval_sharpe=row.sharpe, eval_pnl=row.pnl)
-        best = {key: network for key, network in updated.items() if runs[key].best_update == number}
-        draft.upsert("best", checkpoint_table(draft.spark, best), ["policy_id"])
-    draft.upsert("checkpoints", checkpoint_table(draft.spark, updated), ["policy_id"])
+        best = {key: network for key, network in networks.items() if runs[key].best_update == number}
+        if best:
+            draft.upsert("best", checkpoint_table(draft.spark, best), ["policy_id"])
+    draft.upsert("checkpoints", checkpoint_table(draft.spark, networks), ["policy_id"])
     draft.append("training_log", small_table(draft.spark, log.values(), TRAINING_LOG), "csv")
+
+
+def _trade_and_learn(
+    episodes: DataFrame,
+    keys: Sequence[str],
+    runs: dict[int, Run],
+    number: int,
+    settings: TrainingSettings,
+    draft: Draft,
+) -> tuple[dict[int, Row], dict[int, tuple[Network, Progress]]]:
+    """Trade and log all episodes, and learn from them. Returns each run's summary and its trained network."""
+    market, networks = settings.market, _current_networks(runs, settings, draft)
+    reward = AdaptiveReward(
+        experience.by_policy({key: run.lambda_inv for key, run in runs.items()}),
+        experience.by_policy({key: run.soft_limit for key, run in runs.items()}),
+    )
+    seeds = {key: run.seed for key, run in runs.items()}
+    with cached(experience.explore(episodes, keys, networks, seeds, reward, market, f"update-{number}")) as explored:
+        collected = {row.policy_id: row for row in experience.summary(explored).collect()}
+        line = ["bigint(agent) AS policy_id", f"{number} AS update", "* EXCEPT (agent)"]
+        draft.append("episode_log", episode_outcomes(explored, keys).selectExpr(*line), "csv")
+
+        estimator = settings.advantage
+        scales = {key: runs[key].scale_for(seen.reward_size, estimator) for key, seen in collected.items()}
+        buffers = experience.training_buffers(explored, keys, networks, estimator, scales, market.episode_length)
+        if market.normalise:
+            # The weights are trained on inputs as the next update will see them.
+            networks = {key: networks[key].having_seen(r.steps, r.obs_mean, r.obs_var) for key, r in collected.items()}
+        return collected, one_pass(buffers, networks, settings.optimiser(number - 1), seed=number)

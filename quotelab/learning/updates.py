@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from quotelab.functions.observations import FEATURES
 from quotelab.functions.stats import EPSILON
-from quotelab.learning.network import HEADS, VALUE, Network, activations, chosen_outputs, log_chances, matrix
+from quotelab.learning.network import HEADS, VALUE, Network, activations, chosen_outputs, log_chances, matrix, per_head
 from quotelab.learning.scoring import Objective, losses, with_scores
 
 STEP_COLUMNS = ["policy_id", "obs", "actions", "old_log_prob", "std_advantage", "value_target"]
@@ -23,10 +23,13 @@ STEP_COLUMNS = ["policy_id", "obs", "actions", "old_log_prob", "std_advantage",
 # The decay of Adam's first and second moment.
 MOMENTUM, RESCALING = 0.9, 0.999
 
+# Keeps the gradient of an action that was logged as next to impossible within single precision.
+MAX_LOG_RATIO = 20
+
 
 @dataclass(frozen=True)
 class Optimiser:
-    """Adam on shuffled mini-batches with a clipped gradient. `epochs` counts the rounds within one pass."""
+    """Adam on shuffled mini-batches with a clipped gradient. One pass learns from each step `epochs` times."""
 
     objective: Objective = Objective()
     learning_rate: float = 0.0003
@@ -58,16 +61,14 @@ def gradient(weights: Sequence[np.ndarray], batch: Batch, objective: Objective)
     logs = log_chances(outputs)
     chances, rows = np.exp(logs), np.arange(len(logs))[:, None]
     log_ratio = logs[rows, batch.chosen].sum(axis=1) - batch.old_log_prob
-    ratio = np.exp(log_ratio)
+    ratio = np.exp(np.minimum(log_ratio, MAX_LOG_RATIO))
     gain = ratio * batch.advantage
     clipped_gain = ratio.clip(1 - objective.clip, 1 + objective.clip) * batch.advantage
     error, surprise = outputs[:, VALUE] - batch.value_target, -chances * logs
 
     pull = np.where(gain <= clipped_gain, gain, 0)[:, None]
     slope = np.empty_like(outputs)
-    for head in HEADS:
-        entropy_slope = surprise[:, head] - chances[:, head] * surprise[:, head].sum(axis=1, keepdims=True)
-        slope[:, head] = pull * chances[:, head] - objective.entropy_weight * entropy_slope
+    slope[:, :VALUE] = pull * chances - objective.entropy_weight * (surprise - chances * per_head(np.add, surprise))
     slope[rows, batch.chosen] -= pull
     slope[:, VALUE] = 2 * objective.value_weight * error
     slope /= len(slope)

@@ -18,7 +18,7 @@ from pyspark.sql.types import BooleanType, DoubleType, IntegerType, StringType,
 from quotelab.functions import quotes, strategies
 from quotelab.functions.draws import PortableDraws
 from quotelab.functions.quotes import SIDES, Action, Agent, State
-from quotelab.functions.volatility import ANNUALISER, PRICE_WINDOW, WARM_PRICES
+from quotelab.functions.volatility import ANNUALISER, PRICE_WINDOW, WARM_PRICES, z_scores
 from quotelab.settings import MarketSettings
 
 Arrays = dict[str, np.ndarray]
@@ -28,14 +28,14 @@ NOISE = tuple(f"{name}_noise" for name in Action._fields)
 
 # What a trace can hold. The observed columns and `inventory_before` are as the agent saw them; the others
 # follow the step. `qty` is the size of the action that reached the market. The falls are measured from the
-# highest value so far in the episode.
+# highest value so far in the episode, and `done` marks its last step.
 STEP_TYPES = {
     **dict.fromkeys(Action._fields, IntegerType()),
     **dict.fromkeys((*OBSERVED, "inventory_before"), DoubleType()),
-    **dict.fromkeys(("filled_bid", "filled_ask", "stopped"), BooleanType()),
+    **dict.fromkeys(("filled_bid", "filled_ask", "stopped", "done"), BooleanType()),
     **dict.fromkeys(("exec_bid", "exec_ask", "inventory", "cash", "pnl", "pnl_change"), DoubleType()),
     **dict.fromkeys(("qty", "reward", "inventory_fall", "pnl_fall"), DoubleType()),
-    **dict.fromkeys(("mid_after", "spread_after", "vol_after"), DoubleType()),
+    **dict.fromkeys(("mid_after", "spread_after", "vol_after", "vol_z"), DoubleType()),
 }
 
 # Steps of all agents that a task works on at once. This bounds its memory at about 200 MB.
@@ -178,6 +178,7 @@ def _advance(
         trace["stopped"][t] = stopped = settings.limits.breached(inventory, pnl)
         trading = trading & ~stopped
 
+    trace["done"] = ~np.roll(live, -1, axis=0)
     return trace, live
 
 
@@ -226,6 +227,8 @@ def _derive(column: str, trace: Arrays, settings: MarketSettings) -> np.ndarray:
             return quotes.quantity(np.roll(trace["size_idx"], settings.latency + 1, axis=0))
         case ["reward"]:
             return _derive("pnl_change", trace, settings) - settings.lambda_inv * trace["inventory"] ** 2
+        case ["vol", "z"]:
+            return z_scores(_derive("vol_after", trace, settings))
         case [name, "change"]:
             return np.diff(trace[name], axis=0, prepend=0.0)
         case [name, "before"]:

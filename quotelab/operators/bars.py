@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from quotelab.functions.clock import SECOND, bin_start, next_bin_start
 from quotelab.functions.stats import last_known, so_far, total
 from quotelab.functions.values import nan_to_null
-from quotelab.operators.feeds import SESSION, with_session_date, with_top_of_book
+from quotelab.operators.feeds import SESSION, TOP_OF_BOOK, with_session_date, with_top_of_book
 
-TOP_OF_BOOK = ["best_bid", "bid_size", "best_ask", "ask_size"]
 TRADED = ["trade_count", "amount", "notional"]
 LONGEST_SEQUENCE = 65_536
 

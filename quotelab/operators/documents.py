@@ -25,8 +25,8 @@ def effective_settings(runs: DataFrame) -> DataFrame:
     )
 
 
-def parse_reports(runs: DataFrame) -> DataFrame:
-    """Each run's document as its `report_kind` and its numeric metrics per agent.
+def parse_reports(documents: DataFrame, key: str) -> DataFrame:
+    """Each `report_json` as its `report_kind` and its numeric metrics per agent.
 
     The kind is `comparison`, `evaluation`, `other` or `invalid`. Spark's own JSON readers either reject
     repeated names or can't tell a number from a string holding one, so this uses Python's.
@@ -36,14 +36,14 @@ def parse_reports(runs: DataFrame) -> DataFrame:
     def parse(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(map(_read_report, texts), columns=["report_kind", "metrics"])
 
-    parsed = runs.where("report_json IS NOT NULL").select("run_id", parse("report_json").alias("report"))
-    return parsed.select("run_id", "report.*")
+    parsed = documents.where("report_json IS NOT NULL").select(key, parse("report_json").alias("report"))
+    return parsed.select(key, "report.*")
 
 
-def report_metrics(parsed: DataFrame) -> DataFrame:
-    """One row per run, agent and metric."""
-    flat = parsed.select("run_id", "report_kind", F.inline("metrics"))
-    return flat.select("run_id", "agent_name", "metric", "report_kind", "metric_value")
+def report_metrics(parsed: DataFrame, key: str) -> DataFrame:
+    """One row per document, agent and metric."""
+    flat = parsed.select(key, "report_kind", F.inline("metrics"))
+    return flat.select(key, "agent_name", "metric", "report_kind", "metric_value")
 
 
 def _not_json(token: str) -> None:

@@ -15,6 +15,7 @@ from quotelab.functions.values import is_positive, nan_to_null
 from quotelab.operators.series import Series
 
 SESSION = ["exchange", "symbol", "session_date"]
+TOP_OF_BOOK = ["best_bid", "bid_size", "best_ask", "ask_size"]
 TICKS = Series(["symbol"], ["ts", "tick_id"])
 
 
@@ -27,11 +28,19 @@ def with_defaults(rows: DataFrame, defaults: Mapping[str, Column]) -> DataFrame:
     return rows.withColumns({name: value for name, value in defaults.items() if name not in rows.columns})
 
 
+def _is_malformed(id_column: str) -> Column:
+    """Whether a row lacks what identifies it, as rows from damaged CSV lines do."""
+    return F.expr(" OR ".join(f"{name} IS NULL" for name in (id_column, *SESSION)))
+
+
 def validated_trades(trades: DataFrame) -> DataFrame:
     """One typed row per trade, with its notional value and a `status` that says whether it is usable."""
     side = F.lower(F.trim("side"))
     status = (
-        F.when(~is_positive("price"), "bad_price").when(~is_positive("amount"), "bad_amount").otherwise("ok")
+        F.when(_is_malformed("trade_id"), "malformed")
+        .when(~is_positive("price"), "bad_price")
+        .when(~is_positive("amount"), "bad_amount")
+        .otherwise("ok")
     )
     return (
         with_session_date(trades)
@@ -79,13 +88,12 @@ def with_top_of_book(books: DataFrame) -> DataFrame:
 
 
 def book_tops(books: DataFrame) -> DataFrame:
-    """One row per snapshot with its best prices and sizes and the depth of both ladders."""
+    """One row per snapshot with its best prices and sizes, the depth of both ladders and a `status`."""
     depths = {"bid_levels": ladders.level_count("bids"), "ask_levels": ladders.level_count("asks")}
     tops = with_top_of_book(with_session_date(books).withColumns(depths))
     ts = F.timestamp_micros("ts_us").alias("ts")
-    return tops.select(
-        "snapshot_id", *SESSION, ts, "best_bid", "bid_size", "best_ask", "ask_size", *depths
-    ).distinct()
+    status = F.when(_is_malformed("snapshot_id"), "malformed").otherwise("ok")
+    return tops.select("snapshot_id", *SESSION, ts, *TOP_OF_BOOK, *depths).distinct().withColumn("status", status)
 
 
 def two_sided_books(books: DataFrame) -> DataFrame:

@@ -178,12 +178,13 @@ def equity_curves(steps: DataFrame, runs: DataFrame) -> DataFrame:
 def compare_agents(steps: DataFrame, runs: DataFrame) -> DataFrame:
     """The agents of an experiment side by side at every step, with the network's lead over the best baseline.
 
-    Where an agent was run more than once, only its latest run counts.
+    Where an agent was run more than once, only its latest run with steps counts.
     """
     agents = ("PPO", *BASELINES)
     counted = (
         runs.withColumn("agent", F.upper("agent"))
         .where(F.col("agent").isin(*agents))
+        .join(steps.select("run_id").distinct(), "run_id", "left_semi")
         .groupBy("experiment_id", "trial", "agent")
         .agg(F.expr("max(struct(started_at, run_id)).run_id AS run_id"))
     )

@@ -24,7 +24,7 @@ def feed_quality(trades: DataFrame, books: DataFrame, late_after_us: int = MINUT
     distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
     keys = ["feed", *SESSION]
-    in_slice = Window.partitionBy(*keys, SLICE).orderBy("ts_us")
+    in_slice = Window.partitionBy(SLICE, *keys).orderBy("ts_us")
     counts = {
         "raw_rows": "sum(copies)",
         "repeated_rows": "sum(copies - 1)",

@@ -11,7 +11,7 @@ from quotelab.functions.stats import last_known, so_far, trailing
 from quotelab.functions.values import basis_points, list_length, nan_to_null
 from quotelab.functions.volatility import simple_return
 from quotelab.operators import bars
-from quotelab.operators.feeds import SESSION, TICKS, with_session_date, with_top_of_book
+from quotelab.operators.feeds import SESSION, TICKS, TOP_OF_BOOK, with_session_date, with_top_of_book
 from quotelab.operators.series import POSITION, Series, latest
 
 # Volatility is the sample deviation of the last 20 returns. The two tables scale it differently, and add
@@ -65,7 +65,7 @@ def trade_book_replay(
     until = F.when(F.count("trade_count").over(so_far(window)) == 0, F.least(before_next, "book_end")).otherwise(
         F.coalesce(before_next, F.greatest("bin", "book_end"))
     )
-    spans = rows.withColumns({**bars.carried_forward(bars.TOP_OF_BOOK, window), "until": until})
+    spans = rows.withColumns({**bars.carried_forward(TOP_OF_BOOK, window), "until": until})
     dense = bars.fill_empty_bins(spans.dropna(subset=["best_bid", "best_ask"]), bin_us).selectExpr(
         "*",
         "(best_bid + best_ask) / 2 AS midprice",
@@ -83,7 +83,7 @@ def trade_book_replay(
 
 def _book_bins(books: DataFrame, bin_us: int, keys: Sequence[str]) -> DataFrame:
     """The last snapshot before each bin start, whole, and the bin that it was taken in."""
-    top = f"max(struct(ts_us, snapshot_id, {', '.join(bars.TOP_OF_BOOK)})) AS top"
+    top = f"max(struct(ts_us, snapshot_id, {', '.join(TOP_OF_BOOK)})) AS top"
     return (
         with_top_of_book(with_session_date(books))
         .groupBy(*keys, next_bin_start(F.col("ts_us"), bin_us).alias("bin"))
@@ -108,7 +108,7 @@ def quote_steps(ticks: DataFrame, step_us: int = SECOND, tick_size: float = 0.01
 
 
 def _complete_steps(ticks: DataFrame, step_us: int) -> DataFrame:
-    levels = ["midprice", *bars.TOP_OF_BOOK, "volatility", "ret", "vol_rolling", "imbalance"]
+    levels = ["midprice", *TOP_OF_BOOK, "volatility", "ret", "vol_rolling", "imbalance"]
     return (
         _tick_features(ticks)
         .groupBy("symbol", F.timestamp_micros(bin_start(F.unix_micros("ts"), step_us)).alias("ts"))

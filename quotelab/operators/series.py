@@ -77,13 +77,14 @@ class Series:
         values = {name: F.expr(r.value) if isinstance(r.value, str) else r.value for name, r in running.items()}
         rows = self.sliced(rows).withColumns(values)
         order = f"struct({', '.join(self.order)})"
-        summaries = rows.groupBy(*self.keys, SLICE).agg(
+        summaries = rows.groupBy(SLICE, *self.keys).agg(
             *[F.expr(f"{r.summary.format(value=name, order=order)} AS {name}") for name, r in running.items()]
         )
         carried = [_over(name, r, self.keys, [], [SLICE], own_row=False) for name, r in running.items()]
         seeds = summaries.selectExpr(*self.keys, SLICE, *carried, "true AS _seed")
+        # Spark sorts fastest when the first key already tells most rows apart, so the slice leads.
         folded = [
-            _over(name, r, [*self.keys, SLICE], ["_seed DESC"], self.order, r.own_row)
+            _over(name, r, [SLICE, *self.keys], ["_seed DESC"], self.order, r.own_row)
             for name, r in running.items()
         ]
         others = [name for name in rows.columns if name not in running and name != SLICE]

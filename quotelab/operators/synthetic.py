@@ -7,10 +7,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quotelab.functions.clock import MILLISECOND, MINUTE
+from quotelab.functions.clock import MILLISECOND, MINUTE, bin_start
 from quotelab.functions.draws import Draws
 from quotelab.functions.stats import so_far, trailing
+from quotelab.functions.values import is_positive
 from quotelab.operators.bars import each_bin
+from quotelab.operators.feeds import SESSION, with_session_date
 from quotelab.operators.replay import RETURNS, TRADE_BOOK_COLUMNS, TRADE_BOOK_DEPTH_PAD, imbalance
 from quotelab.operators.series import POSITION, Series, running_sum
 
@@ -86,6 +88,19 @@ def _floored_recursion(start: Column, inflow: Column, window: WindowSpec) -> Col
     return F.greatest(decay * (inflows + lift), F.lit(LEAST_SPREAD))
 
 
+def session_outlines(trades: DataFrame, bin_us: int = 100 * MILLISECOND) -> DataFrame:
+    """The first bin, last bin and opening price of each traded session, as `synthetic_replay` takes them."""
+    return (
+        with_session_date(trades.where(is_positive("price")))
+        .groupBy(*SESSION)
+        .agg(
+            bin_start(F.min("ts_us"), bin_us).alias("first_us"),
+            bin_start(F.max("ts_us"), bin_us).alias("last_us"),
+            F.expr("min_by(price, struct(ts_us, trade_id)) AS initial_price"),
+        )
+    )
+
+
 def synthetic_replay(
     sessions: DataFrame,
     keys: Sequence[str],
@@ -113,7 +128,7 @@ def synthetic_replay(
     paths = Series(keys, ["at"]).rolling(bins, SPREAD_RETURNS - 1, deviations, level=running_sum("move"))
     drawn = paths.fillna({"unrest": 0.0, "volatility": hourly_volatility}).withColumns(
         {
-            "spread": F.expr(f"initial_price * {spread_bps / 10000:e} * (1 + {SPREAD_RESPONSE} * unrest)"),
+            "spread": spread_bps / 10000 * F.expr(f"initial_price * (1 + {SPREAD_RESPONSE} * unrest)"),
             "bid_size": F.exp(LOG_DEPTH + draws.normal("bid_size")),
             "ask_size": F.exp(LOG_DEPTH + draws.normal("ask_size")),
             "trades": draws.poisson("trades", F.lit(TRADES_PER_BIN)),

@@ -1,12 +1,9 @@
 """The episodes that agents trade: recorded, sampled or synthetic."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from quotelab.functions.clock import MILLISECOND, bin_start
-from quotelab.functions.values import is_positive
 from quotelab.operators import episodes, synthetic
-from quotelab.operators.feeds import SESSION, with_session_date
+from quotelab.operators.feeds import SESSION
 from quotelab.settings import MarketSettings
 from quotelab.sources.tables import read_table, read_ticks, table_path
 
@@ -31,16 +28,7 @@ def synthetic_episode_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return episodes.synthetic_episodes(read_table(spark, data_dir, "quote_ticks"))
 
 
-def synthetic_replay_table(spark: SparkSession, data_dir: str, bin_ms: int = 100) -> DataFrame:
+def synthetic_replay_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """A synthetic replay table with the hours and the opening price of every traded session."""
-    width = bin_ms * MILLISECOND
-    sessions = (
-        with_session_date(read_table(spark, data_dir, "trade_prints").where(is_positive("price")))
-        .groupBy(*SESSION)
-        .agg(
-            bin_start(F.min("ts_us"), width).alias("first_us"),
-            bin_start(F.max("ts_us"), width).alias("last_us"),
-            F.expr("min_by(price, struct(ts_us, trade_id)) AS initial_price"),
-        )
-    )
-    return synthetic.synthetic_replay(sessions, SESSION, width).drop("session_date")
+    sessions = synthetic.session_outlines(read_table(spark, data_dir, "trade_prints"))
+    return synthetic.synthetic_replay(sessions, SESSION).drop("session_date")

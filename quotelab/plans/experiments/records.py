@@ -15,18 +15,28 @@ from quotelab.sources.tables import read_table, read_tables, table_path
 log = logging.getLogger(__name__)
 
 
+def _flatten(texts: DataFrame, key: str, output: str) -> DataFrame:
+    parsed = documents.parse_reports(texts, key)
+    counts = [F.expr("count(*) AS documents"), F.expr("count_if(report_kind = 'invalid') AS invalid")]
+    with Store(texts.sparkSession, output).commit() as draft, reported(parsed, counts, draft) as observed:
+        draft.replace("reports", observed)
+    if invalid := draft.notes["report"].get("invalid"):
+        log.warning("%d evaluation documents are not valid JSON; they are listed in %s", invalid, output)
+    return documents.report_metrics(draft.read("reports"), key)
+
+
 def flatten_reports(spark: SparkSession, runs: str, output: str) -> DataFrame:
     """Parse the runs' evaluation documents into `reports` and return their metrics.
 
     Documents that aren't JSON stay in that dataset with the kind `invalid`, and are counted in a warning.
     """
-    parsed = documents.parse_reports(spark.read.schema(schemas.STRATEGY_RUNS).parquet(runs))
-    counts = [F.expr("count(*) AS documents"), F.expr("count_if(report_kind = 'invalid') AS invalid")]
-    with Store(spark, output).commit() as draft, reported(parsed, counts, draft) as observed:
-        draft.replace("reports", observed)
-    if invalid := draft.notes["report"].get("invalid"):
-        log.warning("%d evaluation documents are not valid JSON; their runs are listed in %s", invalid, output)
-    return documents.report_metrics(draft.read("reports"))
+    return _flatten(spark.read.schema(schemas.STRATEGY_RUNS).parquet(runs), "run_id", output)
+
+
+def flatten_report_files(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Parse a folder of evaluation documents, one per JSON file, into `reports` and return their metrics."""
+    texts = spark.read.text(source, wholetext=True, pathGlobFilter="*.json")
+    return _flatten(texts.selectExpr("_metadata.file_name AS file_name", "value AS report_json"), "file_name", output)
 
 
 def evaluation_report_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

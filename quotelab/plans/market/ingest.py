@@ -16,9 +16,8 @@ def ingest_trades(spark: SparkSession, source: str, output: str) -> DataFrame:
 
 
 def ingest_books(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Load CSV order-book snapshots into `book_tops`. A rerun adds only new snapshots."""
+    """Load CSV snapshots into `book_tops`, and malformed lines into `quarantine`. A rerun adds only new ones."""
     raw = files.reader(spark, "csv", schemas.BOOK_SNAPSHOTS).load(source)
     with Store(spark, output).commit() as draft:
-        new = intake.not_yet_stored(feeds.book_tops(raw), draft, ["book_tops"], "snapshot_id")
-        draft.append("book_tops", new.hint("rebalance", "session_date"), partition_by=["session_date"])
-    return draft.read("book_tops")
+        intake.load_validated(feeds.book_tops(raw), draft, "book_tops", "snapshot_id")
+    return draft.read("book_tops").drop("status")

@@ -59,7 +59,7 @@ def build_quote_replay(
 ) -> DataFrame:
     """Turn quote ticks into the dataset `replay`, replacing the symbols that they yield."""
     source = spark.read.schema(schemas.QUOTE_TICKS).parquet(ticks)
-    rows = replay.quote_replay(source, step_ms * MILLISECOND, tick_size)
+    rows = replay.quote_replay(source, step_ms * MILLISECOND, tick_size).sortWithinPartitions("symbol", "ts")
     figures = replay.profile(volatility="vol_rolling")
     with Store(spark, output).commit() as draft, reported(rows, figures, draft) as observed:
         draft.upsert("replay", observed, ["symbol"], partition_by=["symbol"])

@@ -1,6 +1,6 @@
 WITH counted AS (
     SELECT run_id, experiment_id, trial, upper(agent) AS name FROM strategy_runs
-    WHERE name IN ('PPO', 'AS', 'FIXED', 'INV', 'RANDOM')
+    WHERE name IN ('PPO', 'AS', 'FIXED', 'INV', 'RANDOM') AND run_id IN (SELECT run_id FROM step_traces)
     WINDOW attempts AS (PARTITION BY experiment_id, trial, name ORDER BY started_at DESC, run_id DESC)
     QUALIFY row_number() OVER attempts = 1
 )

@@ -19,6 +19,7 @@ from quotelab.sources import files, schemas
 DATA_FILE = r"/([^/]+/[^/]+/[^/]+/[^/]+\d\.csv\.gz)(?:/part-[^/]+)?$"
 TRADE_FOLDER = "trades"
 BOOK_FOLDERS = "book_snapshot_[^/]*"
+LONGEST_LINE = 8 * 2**20
 ALL_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv.gz"}
 
 
@@ -38,7 +39,7 @@ def _read_error(path: str, schema: pa.Schema) -> str | None:
         try:
             batches = csv.open_csv(
                 stream,
-                csv.ReadOptions(use_threads=False),
+                csv.ReadOptions(use_threads=False, block_size=LONGEST_LINE),
                 csv.ParseOptions(newlines_in_values=True),
                 csv.ConvertOptions(column_types=schema),
             )

@@ -44,7 +44,7 @@ def read_numeric_logs(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read CSV logs of numbers whose files differ in which columns they have, and in their order.
 
     Spark's CSV source maps columns by position. Here each line is matched with the header of its own file
-    instead, so columns go by name and those a file lacks are null.
+    instead, so columns go by name and those a file lacks are null. Every file must have the schema's first.
     """
     fields = StructType.fromDDL(schema)
     lines = (
@@ -52,7 +52,7 @@ def read_numeric_logs(spark: SparkSession, path: str, schema: str) -> DataFrame:
         .where("trim(value) != ''")
         .select(F.col("_metadata.file_path").alias("file"), "value")
     )
-    is_header = F.col("value").rlike(rf"^\W*({'|'.join(fields.names)})\b|,\W*{fields.names[0]}\b")
+    is_header = F.col("value").contains(fields.names[0])
     names = F.split(F.regexp_replace("value", r"[^\w,]", ""), ",")
     headers = lines.where(is_header).select("file", names.alias("names")).dropDuplicates(["file"])
     cells = lookup(lines.where(~is_header), headers, ["file"], spread_by=["value"]).select(

@@ -9,23 +9,20 @@ from quotelab.sources.store import Draft, Store
 QUARANTINE = "quarantine"
 
 
-def not_yet_stored(rows: DataFrame, store: Store, datasets: list[str], id_column: str) -> DataFrame:
-    """The rows whose id is in none of the datasets. Copies share their day, so only those days are read."""
-    existing = [name for name in datasets if name in store]
-    if existing:
-        days = rows.agg(F.collect_set("session_date")).first()[0]
-        for name in existing:
-            stored = store.read(name).where(F.col("session_date").isin(days)).select(id_column)
-            rows = rows.join(stored, id_column, "left_anti")
-    return rows
-
-
 def load_validated(rows: DataFrame, draft: Draft, table: str, id_column: str) -> None:
-    """Append new rows with status `ok` to the table, and the other new rows to the quarantine."""
-    new = not_yet_stored(rows, draft, [table, QUARANTINE], id_column).hint("rebalance", "session_date")
-    with cached(new):
-        draft.append(table, new.where("status = 'ok'"), partition_by=["session_date"])
-        draft.append(QUARANTINE, new.where("status != 'ok'"))
+    """Of distinct rows, append the new ones with status `ok` to the table and the other new ones to the quarantine.
+
+    Copies share their day, so only the stored days that the rows touch are read.
+    """
+    with cached(rows):
+        accepted, refused = rows.where("status = 'ok'"), rows.where("status != 'ok'")
+        if table in draft:
+            days = accepted.agg(F.collect_set("session_date")).first()[0]
+            stored = draft.read(table).where(F.col("session_date").isin(days)).select(id_column)
+            accepted = accepted.join(stored, id_column, "left_anti").select(*rows.columns)
+            refused = refused.subtract(draft.read(QUARANTINE))
+        draft.append(table, accepted.hint("rebalance", "session_date"), partition_by=["session_date"])
+        draft.append(QUARANTINE, refused)
 
 
 def read_validated(store: Store, table: str) -> DataFrame:

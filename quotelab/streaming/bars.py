@@ -48,10 +48,10 @@ def stream_quote_bars(
         rows = changed.selectExpr("* EXCEPT (window)", "unix_micros(window.start) AS part")
         draft.upsert("bars", rows, ["symbol", "bin", "part"])
 
-    late = without_copies(ticks.where(is_late), "tick_id", "received_at")
+    late = without_copies(ticks.where(is_late), "tick_id", "received_at").writeStream.format("parquet")
     return [
         commit_batches(parts, output, store, pace, mode="update"),
-        pace.write(late, f"{output}/_late_checkpoint").format("parquet").start(f"{output}/{LATE}"),
+        pace.start(spark, late.option("path", f"{output}/{LATE}"), f"{output}/_late_checkpoint"),
     ]
 
 

@@ -11,6 +11,8 @@ from quotelab.sources.store import Draft, Store
 
 Step = Callable[[DataFrame, Draft], None]
 
+PARTITIONS = "spark.sql.shuffle.partitions"
+
 # A row that is received later than this after its own time is late.
 LATE_AFTER_SECONDS = 60
 
@@ -21,20 +23,32 @@ COPY_MEMORY = "1 hour"
 
 @dataclass(frozen=True)
 class Pace:
-    """How many files a micro-batch takes from each source, and how often to look for more.
-
-    Without an `interval`, such as "10 seconds", the job stops once it has read the files that are there.
+    """How a stream takes in its files.
+
+    Attributes:
+        files_per_batch: the most files that a micro-batch takes from each source.
+        interval: how often to look for more, such as "10 seconds". Without one, the job stops once it has read
+            the files that are there.
+        partitions: shuffle partitions of the stream, if not the session's. Each keeps its own state files, and
+            their number is fixed at the first start.
     """
 
     files_per_batch: int = 1000
     interval: str | None = None
+    partitions: int | None = None
 
     def read(self, spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.readStream.schema(schema).option("maxFilesPerTrigger", self.files_per_batch).parquet(path)
 
-    def write(self, stream: DataFrame, checkpoint: str) -> DataStreamWriter:
+    def start(self, spark: SparkSession, sink: DataStreamWriter, checkpoint: str) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
+        # A query copies the session's settings when it starts.
+        usual = spark.conf.get(PARTITIONS)
+        spark.conf.set(PARTITIONS, self.partitions or usual)
+        try:
+            return sink.trigger(**trigger).start(checkpointLocation=checkpoint)
+        finally:
+            spark.conf.set(PARTITIONS, usual)
 
 
 def without_copies(stream: DataFrame, id_column: str, arrival: str) -> DataFrame:
@@ -58,7 +72,8 @@ def commit_batches(stream: DataFrame, output: str, step: Step, pace: Pace, mode:
             step(batch, draft)
             draft.notes["batch"] = number
 
-    return pace.write(stream, f"{output}/_checkpoint").outputMode(mode).foreachBatch(commit).start()
+    sink = stream.writeStream.outputMode(mode).foreachBatch(commit)
+    return pace.start(stream.sparkSession, sink, f"{output}/_checkpoint")
 
 
 def computed_once(step: Step) -> Step:

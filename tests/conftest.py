@@ -10,13 +10,13 @@ from tests.odd_tables import OddTables, write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    """A local session in a time zone with a half-hour offset, so that any dependence on the zone shows."""
+    """A local session that retries tasks once, in a time zone whose half-hour offset shows any dependence on it."""
     conf = {
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "Asia/Kolkata",
         "spark.driver.memory": "4g",
     }
-    session = get_session("local[4]", conf)
+    session = get_session("local[4,2]", conf)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -7,10 +7,12 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 
 from quotelab import settings
 from quotelab.functions.quotes import Action
+from quotelab.functions.strategies import RandomQuotes
 from quotelab.operators import backtest, episodes, open_loop
 from quotelab.plans.backtests import evaluations, traces
 from quotelab.plans.index import QUERIES
@@ -241,6 +243,20 @@ def test_episodes_are_never_cut_between_batches(limit):
     assert all(table["t"][0].as_py() == 0 and table["t"].to_pylist().count(0) <= limit for table in tables)
 
 
+def test_a_retried_task_gives_the_same_trace(short_episodes):
+    def lost_at_first(state):
+        if TaskContext.get().attemptNumber() == 0 and state.elapsed > 0:
+            raise ConnectionError
+        return RandomQuotes()(state)
+
+    lost_at_first.uses_noise = True
+    steady, retried = (
+        backtest.backtest(short_episodes, ["run_id"], {"random": agent}, settings.REALISTIC, traces.PRICE_TRACE)
+        for agent in (RandomQuotes(), lost_at_first)
+    )
+    assert_same_rows(retried, steady)
+
+
 def test_gaps_in_an_episode_are_an_error(short_episodes):
     agents = backtest.baselines(["fixed"], settings.PLAIN)
     with pytest.raises(PythonException, match="without gaps"):

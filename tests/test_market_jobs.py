@@ -33,13 +33,16 @@ def land_day(root: Path, symbol: str, dataset: str, *millis: int) -> Path:
 
 def test_trade_ingest_quarantines_and_adds_only_new_trades(spark, tmp_path):
     source, output = tmp_path / "in", str(tmp_path / "out")
-    land(source / "a.csv.gz", TRADE_HEADER, "1,1,x,A,5,6, Buy ,2,3", "1,1,x,A,5,6, Buy ,2,3", "2,1,x,A,5,6,,NaN,3")
+    # The garbled line is made up for this test.
+    lines = ["1,1,x,A,5,6, Buy ,2,3", "1,1,x,A,5,6, Buy ,2,3", "2,1,x,A,5,6,,NaN,3", "?,1,x,A,noon,6,buy,2,3"]
+    land(source / "a.csv.gz", TRADE_HEADER, *lines)
     ingest.ingest_trades(spark, str(source), output)
     land(source / "b.csv.gz", TRADE_HEADER, "3,2,x,A,7,8,sell,2,0", "4,2,x,A,7,8,sell,2,1")
     ingest.ingest_trades(spark, str(source), output)
     store = Store(spark, output)
     assert_same_rows(store.read("trades").select("trade_id", "side", "notional"), [(1, "buy", 6.0), (4, "sell", 2.0)])
-    assert_same_rows(store.read("quarantine").select("trade_id", "status"), [(2, "bad_price"), (3, "bad_amount")])
+    refused = [(2, "bad_price"), (3, "bad_amount"), (None, "malformed")]
+    assert_same_rows(store.read("quarantine").select("trade_id", "status"), refused)
 
 
 def test_book_ingest_keeps_snapshots_with_unreadable_ladders(spark, tmp_path):

@@ -83,6 +83,13 @@ def test_evaluation_documents_are_flattened_and_invalid_ones_reported(spark, tab
     assert "3 evaluation documents are not valid JSON" in caplog.text
 
 
+def test_evaluation_files_are_flattened_by_name(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "one.json").write_text(json.dumps({"results": {"A": {"pnl": 2}}}, indent=2))
+    metrics = records.flatten_report_files(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert_same_rows(metrics, [("one.json", "A", "pnl", "comparison", 2.0)])
+
+
 def test_command_line_passes_lists_and_dates(spark, odd_dir, capsys):
     days = ["--first-day", "2030-01-01", "--last-day", "2030-01-01"]
     cli.main(["plan-backfill", "--files", table_path(odd_dir, "landed_files"), "--datasets", "a", "b", *days])

@@ -3,12 +3,13 @@
 import random
 import statistics
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from quotelab.functions.stats import trailing
-from quotelab.functions.volatility import with_z_score
+from quotelab.functions.volatility import with_z_score, z_scores
 from quotelab.operators import joins, series
 from quotelab.operators.series import Series, latest, running_max, running_sum, upcoming
 from tests.comparison import assert_same_rows
@@ -97,3 +98,10 @@ def test_z_score_is_exactly_zero_again_once_an_outlier_has_left_the_window(spark
     assert scores[:15] == [0] * 15 and scores[114] < 0 and scores[115:136] == [0] * 21
     last = values[-100:]
     assert scores[-1] == pytest.approx((0.1 - statistics.fmean(last)) / (statistics.pstdev(last) + 1e-8))
+
+
+def test_z_scores_agree_as_columns_and_as_arrays(spark):
+    values = np.concatenate([np.zeros(14), np.random.default_rng(0).random(200), np.full(110, 0.3)])
+    rows = spark.createDataFrame(list(enumerate(values.tolist())), "t int, vol double")
+    scored = with_z_score(rows, "vol", Window.orderBy("t")).select("t", "vol_z")
+    assert_same_rows(scored, enumerate(z_scores(values)), tolerance=1e-5)

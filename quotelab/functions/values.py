@@ -34,3 +34,15 @@ def list_length(name: str) -> Column:
 
 def basis_points(difference: Column, price: Column) -> Column:
     return F.try_divide(10000 * difference, price)
+
+
+def two_decimals(name: str) -> Column:
+    """A number as text with two decimals, as C and Python print it; `n/a` for null.
+
+    Java would print 2.675 as 2.68, although that double lies just below it. Multiplying by 64, 32 and 4 is
+    exact, so their sum shows on which side of an apparent tie the value really is.
+    """
+    cents = F.col(name) * 100
+    error = F.expr(f"{name} * 64 - {name} * 100 + {name} * 32 + {name} * 4")
+    nearest = F.rint(F.when(F.abs(cents % 1) == 0.5, cents + F.signum(error) / 2).otherwise(cents))
+    return F.when(F.isnull(name), "n/a").otherwise(F.format_string("%.2f", nearest / 100))

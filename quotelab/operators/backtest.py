@@ -19,6 +19,7 @@ from quotelab.functions import quotes, strategies
 from quotelab.functions.draws import PortableDraws
 from quotelab.functions.quotes import SIDES, Action, Agent, State
 from quotelab.functions.volatility import ANNUALISER, PRICE_WINDOW, WARM_PRICES, z_scores
+from quotelab.session import fan_out
 from quotelab.settings import MarketSettings
 
 Arrays = dict[str, np.ndarray]
@@ -107,7 +108,7 @@ def backtest(
                     steps = steps.append_column(column, values.cast(arrow_type))
                 yield from steps.to_batches()
 
-    ticks = episodes.select(*step, "midprice", "spread").repartition(*keys, "episode").sortWithinPartitions(*step)
+    ticks = fan_out(episodes.select(*step, "midprice", "spread"), *keys, "episode").sortWithinPartitions(*step)
     fields = [StructField("agent", StringType()), *[ticks.schema[name] for name in step]]
     schema = StructType([*fields, *[StructField(name, STEP_TYPES[name]) for name in columns]])
     return ticks.withColumns(drawn).mapInArrow(trade, schema)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelab.functions.stats import sharpe, total
-from quotelab.functions.values import nan_to_null
+from quotelab.functions.values import nan_to_null, two_decimals
 from quotelab.functions.variants import grid, variants
 from quotelab.operators.runs import EPISODE, with_run
 
@@ -115,14 +115,10 @@ def across_seeds(results: DataFrame, *keys: str) -> DataFrame:
             F.expr("avg(value) AS mean_value"),
             F.expr("stddev_samp(value) AS std_value"),
         )
-        .withColumn("summary", F.concat_ws(" ± ", _two_decimals("mean_value"), _two_decimals("std_value")))
+        .withColumn("summary", F.concat_ws(" ± ", two_decimals("mean_value"), two_decimals("std_value")))
     )
 
 
-def _two_decimals(name: str) -> Column:
-    return F.when(F.isnull(name), "n/a").otherwise(F.format_string("%.2f", name))
-
-
 def run_manifests(runs: DataFrame, logs: DataFrame) -> DataFrame:
     """Each logged run's mean metrics, with its settings text and a short hash of it."""
     means = [F.avg(name).alias(f"mean_{name}") for name in ("pnl", "sharpe", "fill_rate", "inv_var", "max_dd")]

@@ -54,9 +54,11 @@ def transitions(steps: DataFrame, buffer_size: int = BUFFER_SIZE, time_limit_end
     state = State(
         before["mid"], before["spread"], before["inventory"], F.col("t") / EPISODE_LENGTH, before["cum_pnl"]
     )
+    window = within_episode()
+    previous = {"previous_t": F.lag("t"), "before": F.lag(F.struct("mid", "spread", "inventory", "cum_pnl"))}
     rows = (
-        steps.withColumn("before", F.lag(F.struct("t", "mid", "spread", "inventory", "cum_pnl")).over(within_episode()))
-        .where("reward IS NOT NULL AND before.t = t - 1")
+        steps.withColumns({name: value.over(window) for name, value in previous.items()})
+        .where("reward IS NOT NULL AND previous_t = t - 1")
         .select(
             *STEP,
             F.array(*observations.replay(state)).alias("obs"),

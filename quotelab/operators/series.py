@@ -88,8 +88,10 @@ class Series:
             for name, r in running.items()
         ]
         others = [name for name in rows.columns if name not in running and name != SLICE]
+        # With fresh columns on top, Spark optimises both uses of the input alike and shares their shuffles.
         return (
-            rows.unionByName(seeds, allowMissingColumns=True)
+            rows.toDF(*rows.columns)
+            .unionByName(seeds, allowMissingColumns=True)
             .selectExpr(*others, *folded, "_seed")
             .where("_seed IS NULL")
             .drop("_seed")

@@ -15,6 +15,7 @@ from quotelab.operators.bars import each_bin
 from quotelab.operators.feeds import SESSION, with_session_date
 from quotelab.operators.replay import RETURNS, TRADE_BOOK_COLUMNS, TRADE_BOOK_DEPTH_PAD, imbalance
 from quotelab.operators.series import POSITION, Series, running_sum
+from quotelab.session import fan_out
 
 # The spread keeps 90 % of its value from tick to tick and never falls below 0.001.
 SPREAD_MEMORY = 0.9
@@ -53,7 +54,7 @@ def random_walk_ticks(
         raise ValueError(f"episodes must have 1 to {LONGEST_EPISODE} ticks, not {length}")
     episode = [*keys, "episode"]
     once, draws = Draws(seed, *episode), Draws(seed, *episode, "t")
-    ticks = episodes.select(
+    ticks = fan_out(episodes, *episode).select(
         *episode,
         "initial_price",
         once.uniform("sigma", *walk.volatility_range).alias("sigma"),
@@ -113,7 +114,7 @@ def synthetic_replay(
     draws = Draws(seed, *keys, "at")
     cycle = CYCLE_AMPLITUDE * F.sin(2 * math.pi * F.expr("at - first_us") / (bin_us * CYCLE_BINS))
     shock = hourly_volatility * math.sqrt(bin_us / (60 * MINUTE)) * draws.normal("move")
-    bins = each_bin(sessions, "first_us", "last_us", bin_us).select(
+    bins = each_bin(fan_out(sessions, *keys), "first_us", "last_us", bin_us).select(
         *keys, "at", "initial_price", (shock + cycle).alias("move")
     )
 

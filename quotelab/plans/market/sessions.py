@@ -39,16 +39,17 @@ def convert_sessions(
     session that it reports on.
     """
     folder = DownloadFolder(spark, source, files, exchange, symbol)
-    checked = materialize(folder.files().join(folder.damaged(), "file_path", "left"), "checked-files")
-    pairs = materialize(catalog.pair_checked_sessions(checked), "session-pairs")
+    damaged = materialize(folder.damaged(), "damaged-files")
+    unreadable = [row.file_path for row in damaged.select("file_path").collect()]
+    pairs = materialize(catalog.pair_checked_sessions(folder.files().join(damaged, "file_path", "left")), "pairs")
     sound = pairs.where("status = 'paired' AND error IS NULL")
 
     def of_pairs(rows: DataFrame, file_id: str, row_id: str) -> DataFrame:
         wanted = sound.select(F.col(file_id).alias("file_id"), F.struct(*STORED_ORDER, "trade_file_id").alias("pair"))
         return lookup(rows, wanted, ["file_id"], spread_by=[row_id])
 
-    trades = of_pairs(folder.trades(), "trade_file_id", "trade_id")
-    books = of_pairs(folder.books(), "book_file_id", "snapshot_id")
+    trades = of_pairs(folder.trades(unreadable), "trade_file_id", "trade_id")
+    books = of_pairs(folder.books(unreadable), "book_file_id", "snapshot_id")
     rows = trade_book_replay(trades, books, bin_ms * MILLISECOND, also_by=["pair"])
     rows = rows.drop(*SESSION).selectExpr("pair.*", "* EXCEPT (pair)").sortWithinPartitions(*STORED_ORDER, "ts")
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quotelab.operators import behaviour, performance
 from quotelab.operators.performance import Targets
 from quotelab.operators.runs import STEP
-from quotelab.session import materialize, scratch_path
+from quotelab.session import fan_out, materialize, scratch_path
 from quotelab.sources import files, schemas
 from quotelab.sources.store import Store
 from quotelab.sources.tables import read_table, read_tables, table_path, table_paths
@@ -15,12 +15,10 @@ def publish_runs(spark: SparkSession, steps: str, output: str) -> DataFrame:
     """Write each run's `metrics` as JSON and its `trace` as CSV, a folder per run. A rerun replaces a run."""
     trace = spark.read.schema(schemas.STEP_TRACES).parquet(steps)
     metrics = materialize(performance.run_metrics(trace), "run-metrics")
-    # The metrics are few bytes but many files, so they are spread over the cores by hand.
-    spread = metrics.repartition(spark.sparkContext.defaultParallelism, "run_id")
     ordered = trace.hint("rebalance", "run_id").sortWithinPartitions(*STEP)
     with Store(spark, output).commit() as draft:
         draft.upsert("trace", ordered, ["run_id"], "csv", partition_by=["run_id"], keys_from="metrics")
-        draft.upsert("metrics", spread, ["run_id"], "json", partition_by=["run_id"])
+        draft.upsert("metrics", fan_out(metrics, "run_id"), ["run_id"], "json", partition_by=["run_id"])
     return metrics
 
 

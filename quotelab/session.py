@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -38,16 +39,20 @@ LOCAL_DEFAULTS = {
 
 def get_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session tuned for the library. Every job also gives the same results on any other."""
-    local = LOCAL_DEFAULTS if master and master.startswith("local") else {}
+    local = LOCAL_DEFAULTS if master and _is_single_machine(master) else {}
     builder = SparkSession.builder.appName("quotelab").config(map={**SESSION_DEFAULTS, **local, **(conf or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def _is_single_machine(master: str) -> bool:
+    return master.startswith("local")
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path in the folder that all executors share."""
     root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not _is_single_machine(spark.sparkContext.master):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
         root = _single_machine_folder()
     return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
@@ -68,6 +73,18 @@ def materialize(rows: DataFrame, label: str, *partition_by: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows that stand for far more work than their bytes suggest.
+
+    Adaptive execution goes by bytes, and would leave them to a few tasks.
+    """
+    spark = rows.sparkSession
+    tasks = spark.sparkContext.defaultParallelism
+    if not _is_single_machine(spark.sparkContext.master):
+        tasks = max(tasks, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+    return rows.repartition(tasks, *keys)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows that several actions read. They keep their lineage, so lost blocks are recomputed."""

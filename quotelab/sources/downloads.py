@@ -4,6 +4,7 @@ A large day may be a folder of gzip parts under that name, which lets many tasks
 """
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pandas as pd
@@ -75,11 +76,13 @@ class DownloadFolder:
             .agg(F.sum("length").alias("size_bytes"), F.max("modificationTime").alias("landed_at"))
         )
 
-    def trades(self) -> DataFrame:
-        return self._rows(schemas.TRADE_PRINTS, TRADE_FOLDER)
+    def trades(self, skip: Sequence[str] = ()) -> DataFrame:
+        """The rows of the trade files, without opening those whose `file_path` is in `skip`."""
+        return self._rows(schemas.TRADE_PRINTS, TRADE_FOLDER, skip)
 
-    def books(self) -> DataFrame:
-        return self._rows(schemas.BOOK_SNAPSHOTS, BOOK_FOLDERS)
+    def books(self, skip: Sequence[str] = ()) -> DataFrame:
+        """The rows of the book files, without opening those whose `file_path` is in `skip`."""
+        return self._rows(schemas.BOOK_SNAPSHOTS, BOOK_FOLDERS, skip)
 
     def damaged(self) -> DataFrame:
         """`file_path` and `error` of the files that are cut off, not gzip, or not of the declared schema.
@@ -115,16 +118,16 @@ class DownloadFolder:
                 listed = listed.where(_folder_name(depth) == name)
         return listed
 
-    def _rows(self, schema: str, dataset: str) -> DataFrame:
-        uri = F.col("_metadata.file_path")
-        rows = files.reader(self.spark, "csv", schema).load(
-            self._branch, **ALL_FILES, ignoreCorruptFiles=True, enforceSchema=True
+    def _rows(self, schema: str, dataset: str, skip: Sequence[str]) -> DataFrame:
+        rows = files.reader(self.spark, "csv", schema).load(self._branch, **ALL_FILES)
+        path = F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")
+        # Spark applies conditions on the path to its list of files, before it opens any.
+        read = self._wanted(rows.withColumn("file_path", _data_file(path))).where(
+            _folder_name(3).rlike(f"^{dataset}$") & ~F.col("file_path").isin(list(skip))
         )
-        rows = rows.where(uri.rlike(rf"/{dataset}/[^/]+\d\.csv\.gz(/part-[^/]+)?$"))
-        if self.catalog:
-            return rows
-        path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-        return rows.withColumn("file_id", F.xxhash64(_data_file(path)))
+        if not self.catalog:
+            read = read.withColumn("file_id", F.xxhash64("file_path"))
+        return read.drop("file_path")
 
 
 def _data_file(path: Column) -> Column:

@@ -6,13 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from quotelab.session import cached
+from quotelab.session import SHUFFLE_PARTITIONS, cached
 from quotelab.sources.store import Draft, Store
 
 Step = Callable[[DataFrame, Draft], None]
 
-PARTITIONS = "spark.sql.shuffle.partitions"
-
 # A row that is received later than this after its own time is late.
 LATE_AFTER_SECONDS = 60
 
@@ -43,12 +41,12 @@ class Pace:
     def start(self, spark: SparkSession, sink: DataStreamWriter, checkpoint: str) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         # A query copies the session's settings when it starts.
-        usual = spark.conf.get(PARTITIONS)
-        spark.conf.set(PARTITIONS, self.partitions or usual)
+        usual = spark.conf.get(SHUFFLE_PARTITIONS)
+        spark.conf.set(SHUFFLE_PARTITIONS, self.partitions or usual)
         try:
             return sink.trigger(**trigger).start(checkpointLocation=checkpoint)
         finally:
-            spark.conf.set(PARTITIONS, usual)
+            spark.conf.set(SHUFFLE_PARTITIONS, usual)
 
 
 def without_copies(stream: DataFrame, id_column: str, arrival: str) -> DataFrame:

@@ -13,6 +13,7 @@ from quotelab.functions.draws import Draws, PortableDraws
 from quotelab.functions.fills import STANDARD_MODELS
 from quotelab.functions.quotes import State
 from quotelab.functions.rewards import AdaptiveReward, BaseReward, RiskLimits
+from quotelab.functions.values import two_decimals
 from quotelab.operators.replay import round_to_tick
 from tests.step_by_step import draw
 
@@ -50,6 +51,11 @@ def test_prices_round_half_to_even(spark):
     assert [row[0] for row in prices.select(round_to_tick("price", 1.0)).collect()] == [0, 2, 2]
 
 
+def test_two_decimals_print_as_in_python(spark):
+    numbers = spark.range(-3000, 3000).selectExpr("id / 1000 AS x")
+    assert all(text == f"{x:.2f}" for x, text in numbers.select("x", two_decimals("x")).collect())
+
+
 def test_portable_draws_are_the_md5_of_their_key(spark):
     row = spark.createDataFrame([("é", 3)], "symbol string, t int")
     assert row.select(PortableDraws(42, "symbol", "t").unit("bid")).first()[0] == draw("é", 3, "bid")

@@ -38,6 +38,14 @@ def test_only_slice_summaries_meet_in_a_window_over_a_whole_key(plan, name):
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|SinglePartition", text)
 
 
+@pytest.mark.parametrize("name", ["replay_episodes", "fill_rate_by_distance", "tick_realized_volatility"])
+def test_ticks_are_scanned_and_made_distinct_only_once(spark, sample_dir, capsys, name):
+    rows = QUERIES[name](spark, sample_dir)
+    rows.collect()
+    rows.explain()
+    assert capsys.readouterr().out.split("Initial Plan")[0].count("FileScan") == 1
+
+
 def test_scans_read_only_the_rows_and_columns_they_need(plan):
     text = plan("tick_realized_volatility")
     assert set(re.findall(r"ReadSchema: (.*)", text)) == {

@@ -12,13 +12,16 @@ QUARANTINE = "quarantine"
 def load_validated(rows: DataFrame, draft: Draft, table: str, id_column: str) -> None:
     """Of distinct rows, append the new ones with status `ok` to the table and the other new ones to the quarantine.
 
-    Copies share their day, so only the stored days that the rows touch are read.
+    Copies share their time, so only the days and the time span that the rows touch are read of the table.
     """
     with cached(rows):
         accepted, refused = rows.where("status = 'ok'"), rows.where("status != 'ok'")
         if table in draft:
-            days = accepted.agg(F.collect_set("session_date")).first()[0]
-            stored = draft.read(table).where(F.col("session_date").isin(days)).select(id_column)
+            days, first, last = accepted.selectExpr(
+                "collect_set(session_date)", "min(unix_micros(ts))", "max(unix_micros(ts))"
+            ).first()
+            in_span = F.col("ts").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
+            stored = draft.read(table).where(F.col("session_date").isin(days) & in_span).select(id_column)
             accepted = accepted.join(stored, id_column, "left_anti").select(*rows.columns)
             refused = refused.subtract(draft.read(QUARANTINE))
         draft.append(table, accepted.hint("rebalance", "session_date"), partition_by=["session_date"])

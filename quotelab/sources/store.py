@@ -9,6 +9,7 @@ import copy
 import json
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,136 +17,109 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from quotelab.sources import files
+from quotelab.sources.folders import Folder
 
-MANIFESTS = "_manifests"
+MANIFESTS = "_manifests/*.json"
+MANIFEST = "_manifests/{:012d}.json"
+CLAIM = "_manifests/{:012d}.started"
 
 
-class _Folder:
-    """The few file operations that manifests need, on any file system that Spark can reach."""
+@dataclass
+class Dataset:
+    """What a manifest says of one dataset."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.root = str(root).rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._system = self._path("").getFileSystem(spark._jsc.hadoopConfiguration())
-
-    def _path(self, name: str):
-        return self._hadoop_path(f"{self.root}/{name}")
-
-    def exists(self, name: str) -> bool:
-        return self._system.exists(self._path(name))
-
-    def read_last(self, pattern: str) -> str | None:
-        """The text of the matching file whose name sorts last."""
-        matches = self._system.globStatus(self._path(pattern))
-        if not matches:
-            return None
-        stream = self._system.open(matches[len(matches) - 1].getPath())
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def publish(self, name: str, text: str) -> None:
-        """Make a file appear whole or not at all."""
-        unfinished = self._path(f"{name}.tmp")
-        stream = self._system.create(unfinished)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        if self.exists(name) or not self._system.rename(unfinished, self._path(name)):
-            raise OSError(f"could not publish {self.root}/{name}; is another job writing there?")
+    file_format: str
+    schema: dict
+    partition_by: list[str]
+    versions: list[int]
+    key: Sequence[str] = ()
+    keys_from: str | None = None
 
 
 class Store:
-    """The datasets of an output folder as of its last finished run."""
+    """The datasets of an output folder as of its last finished run.
+
+    `notes` holds small values that a job keeps from run to run, such as how far a stream has come.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self._folder = _Folder(spark, root)
-        text = self._folder.read_last(f"{MANIFESTS}/*.json")
-        self._manifest = json.loads(text) if text else {"version": 0, "datasets": {}, "notes": {}}
+        self.spark, self.folder = spark, Folder(spark, root)
+        manifest = json.loads(self.folder.read_last(MANIFESTS) or "{}")
+        self.version: int = manifest.get("version", 0)
+        self.notes: dict[str, Any] = manifest.get("notes", {})
+        self.datasets = {name: Dataset(**fields) for name, fields in manifest.get("datasets", {}).items()}
 
     def __contains__(self, name: str) -> bool:
-        return name in self._manifest["datasets"]
-
-    @property
-    def version(self) -> int:
-        return self._manifest["version"]
-
-    @property
-    def notes(self) -> dict[str, Any]:
-        """Small values that a job keeps from run to run, such as how far a stream has come."""
-        return self._manifest["notes"]
+        return name in self.datasets
+
+    def read(self, name: str, after: int = 0) -> DataFrame:
+        """The current rows of a dataset, or those of them that were written after a version."""
+        rows, dataset = self.history(name, after), self.datasets[name]
+        if dataset.key and len(dataset.versions) > 1:
+            listed = self.history(dataset.keys_from, after) if dataset.keys_from else rows
+            newest = listed.groupBy(*dataset.key).agg(F.max("version").alias("version"))
+            rows = rows.join(newest, [*dataset.key, "version"], "left_semi").selectExpr(*rows.columns)
+        return rows.drop("version")
 
-    def paths(self, name: str) -> list[str]:
-        """The folders that hold a dataset, oldest first."""
+    def history(self, name: str, after: int = 0) -> DataFrame:
+        """The same with replaced rows included, and with the `version` that wrote each row."""
         if name not in self:
-            raise KeyError(f"{self._folder.root} has no dataset {name!r}")
-        return [self._path(name, version) for version in self._manifest["datasets"][name]["versions"]]
-
-    def history(self, name: str) -> DataFrame:
-        """The rows of all versions, replaced ones included, with the `version` that wrote them."""
-        return self._load(name, self.paths(name))
-
-    def _load(self, name: str, paths: list[str]) -> DataFrame:
-        dataset = self._manifest["datasets"][name]
-        schema = StructType.fromJson(dataset["schema"]).add("version", "long")
-        rows = files.reader(self.spark, dataset["format"], schema).load(
-            paths, basePath=f"{self._folder.root}/{name}"
-        )
+            raise KeyError(f"{self.folder.root} has no dataset {name!r}, only {list(self.datasets)}")
+        dataset = self.datasets[name]
+        schema = StructType.fromJson(dataset.schema).add("version", "long")
+        paths = [self._path(name, version) for version in dataset.versions if version > after]
+        rows = files.reader(self.spark, dataset.file_format, schema).load(paths, basePath=f"{self.folder.root}/{name}")
         # Spark files an empty text under the folder name that it also uses for null.
-        texts = [column for column in dataset["partition_by"] if schema[column].dataType == StringType()]
+        texts = [column for column in dataset.partition_by if schema[column].dataType == StringType()]
         return (rows.fillna("", texts) if texts else rows).selectExpr(*schema.names)
 
-    def read(self, name: str) -> DataFrame:
-        """The current rows of a dataset."""
-        rows = self.history(name)
-        dataset = self._manifest["datasets"][name]
-        if dataset["key"] and len(dataset["versions"]) > 1:
-            listed = self.history(dataset["keys_from"]) if dataset["keys_from"] else rows
-            newest = listed.groupBy(*dataset["key"]).agg(F.max("version").alias("version"))
-            rows = rows.join(newest, [*dataset["key"], "version"], "left_semi").selectExpr(*rows.columns)
-        return rows.drop("version")
-
     @contextmanager
     def commit(self) -> Iterator["Draft"]:
         """Write several datasets as one version, which becomes visible when the block ends without error."""
-        draft = Draft(self)
+        draft = Draft(self, version=max(self._later_claims(), default=self.version) + 1)
+        self.folder.publish(CLAIM.format(draft.version), "")
         yield draft
-        if Store(self.spark, self._folder.root).version != self.version:
-            raise OSError(f"another job has written to {self._folder.root} in the meantime")
-        self._folder.publish(f"{MANIFESTS}/{draft.version:012d}.json", json.dumps(draft._manifest))
-        self._manifest = draft._manifest
+        if any(self.folder.exists(MANIFEST.format(version)) for version in self._later_claims()):
+            raise OSError(f"another job has written to {self.folder.root} in the meantime")
+        manifest = {"version": draft.version, "notes": draft.notes, "datasets": draft.datasets}
+        self.folder.publish(MANIFEST.format(draft.version), json.dumps(manifest, default=vars))
+        self.version, self.notes, self.datasets = draft.version, draft.notes, draft.datasets
+
+    def _later_claims(self) -> Iterator[int]:
+        """The versions after this one that some run has started, whether or not it finished."""
+        version = self.version + 1
+        while self.folder.exists(CLAIM.format(version)):
+            yield version
+            version += 1
 
     def _path(self, name: str, version: int) -> str:
-        return f"{self._folder.root}/{name}/version={version}"
+        return f"{self.folder.root}/{name}/version={version}"
 
 
 class Draft(Store):
     """The next version of a store. It reads its own writes; nobody else does until it is published."""
 
-    def __init__(self, store: Store):
-        self.spark = store.spark
-        self._folder = store._folder
-        self._manifest = copy.deepcopy(store._manifest)
-        version = store.version + 1
-        while self._folder.exists(f"{MANIFESTS}/{version:012d}.started"):
-            version += 1
-        self._folder.publish(f"{MANIFESTS}/{version:012d}.started", "")
-        self._manifest["version"] = version
+    def __init__(self, store: Store, version: int):
+        self.spark, self.folder, self.version = store.spark, store.folder, version
+        self.notes, self.datasets = copy.deepcopy(store.notes), copy.deepcopy(store.datasets)
 
-    def replace(
+    def append(
         self, name: str, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = ()
     ) -> None:
-        """The rows become the whole dataset."""
-        self._write(name, rows, file_format, partition_by)["versions"] = [self.version]
+        """The rows join those already stored."""
+        dataset = self.datasets.setdefault(name, Dataset(file_format, {}, list(partition_by), []))
+        if (dataset.file_format, dataset.partition_by) != (file_format, list(partition_by)):
+            raise ValueError(f"{name} is stored as {dataset.file_format} in folders by {dataset.partition_by}")
+        files.writer(rows, file_format).partitionBy(*partition_by).save(self._path(name, self.version))
+        dataset.schema = rows.schema.jsonValue()
+        dataset.versions.append(self.version)
 
-    def append(
+    def replace(
         self, name: str, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = ()
     ) -> None:
-        """The rows join those already stored."""
-        self._write(name, rows, file_format, partition_by)
+        """The rows become the whole dataset."""
+        self.datasets.pop(name, None)
+        self.append(name, rows, file_format, partition_by)
 
     def upsert(
         self,
@@ -161,26 +135,20 @@ class Draft(Store):
         `keys_from` names another dataset of the same version that lists the replaced keys. With it, a key
         can be replaced by no rows at all.
         """
-        self._write(name, rows, file_format, partition_by).update(key=list(key), keys_from=keys_from)
+        if name in self and self.datasets[name].keys_from != keys_from:
+            raise ValueError(f"{name} in {self.folder.root} was written by another kind of job")
+        self.append(name, rows, file_format, partition_by)
+        self.datasets[name].key, self.datasets[name].keys_from = list(key), keys_from
 
     def written(self, name: str) -> DataFrame:
         """The rows that this version has written to a dataset."""
-        return self._load(name, [self._path(name, self.version)]).drop("version")
-
-    def _write(self, name: str, rows: DataFrame, file_format: str, partition_by: Sequence[str]) -> dict:
-        files.writer(rows, file_format).partitionBy(*partition_by).save(self._path(name, self.version))
-        dataset = self._manifest["datasets"].setdefault(name, {"versions": [], "key": [], "keys_from": None})
-        dataset.update(format=file_format, partition_by=list(partition_by), schema=rows.schema.jsonValue())
-        dataset["versions"].append(self.version)
-        return dataset
+        return self.history(name, after=self.version - 1).drop("version")
 
 
-def publish(
-    rows: DataFrame, output: str, name: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
-) -> DataFrame:
+def publish(rows: DataFrame, output: str, name: str, file_format: str = "parquet") -> DataFrame:
     """Replace one dataset of an output folder and return the stored rows."""
     with Store(rows.sparkSession, output).commit() as draft:
-        draft.replace(name, rows, file_format, partition_by)
+        draft.replace(name, rows, file_format)
     return draft.read(name)
 
 
@@ -193,10 +161,20 @@ def read_dataset(spark: SparkSession, path: str, *names: str, schema: str | None
     return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 
 
-def compact(spark: SparkSession, output: str) -> None:
-    """Rewrite the current rows of an output folder as one version, after which older folders are unused."""
-    store = Store(spark, output)
+def merge_versions(store: Store, after: int = 0) -> None:
+    """Rewrite what the versions after a given one hold as a single version, leaving out replaced rows."""
     with store.commit() as draft:
-        for name, dataset in store._manifest["datasets"].items():
-            rows = store.read(name).hint("rebalance", *dataset["partition_by"])
-            draft.replace(name, rows, dataset["format"], dataset["partition_by"])
+        for name, dataset in draft.datasets.items():
+            older = [version for version in dataset.versions if version <= after]
+            if len(dataset.versions) - len(older) > 1:
+                dataset.versions = older
+                rows = store.read(name, after).hint("rebalance", *dataset.partition_by)
+                order = list(dict.fromkeys([*dataset.partition_by, *dataset.key]))
+                rows = rows.sortWithinPartitions(*order) if order else rows
+                draft.append(name, rows, dataset.file_format, dataset.partition_by)
+        draft.notes["merged"] = draft.version
+
+
+def compact(spark: SparkSession, output: str) -> None:
+    """Rewrite each dataset of an output folder as one version, after which its older folders are unused."""
+    merge_versions(Store(spark, output))

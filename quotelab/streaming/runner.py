@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from quotelab.session import SHUFFLE_PARTITIONS, cached
-from quotelab.sources.store import Draft, Store
+from quotelab.sources.store import Draft, Store, merge_versions
 
 Step = Callable[[DataFrame, Draft], None]
 
@@ -29,11 +29,13 @@ class Pace:
             the files that are there.
         partitions: shuffle partitions of the stream, if not the session's. Each keeps its own state files, and
             their number is fixed at the first start.
+        merge_every: after this many micro-batches, their small files are rewritten as one version.
     """
 
     files_per_batch: int = 1000
     interval: str | None = None
     partitions: int | None = None
+    merge_every: int = 256
 
     def read(self, spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.readStream.schema(schema).option("maxFilesPerTrigger", self.files_per_batch).parquet(path)
@@ -59,9 +61,10 @@ def commit_batches(stream: DataFrame, output: str, step: Step, pace: Pace, mode:
 
     The version records its batch number, so a batch that Spark runs again after a stop isn't written twice.
     """
+    store = Store(stream.sparkSession, output)
 
     def commit(batch: DataFrame, number: int) -> None:
-        store = Store(batch.sparkSession, output)
+        store.spark = batch.sparkSession
         if number <= store.notes.get("batch", -1):
             # Stateful operators still have to run, to rebuild the state of this batch.
             batch.write.format("noop").mode("append").save()
@@ -69,6 +72,8 @@ def commit_batches(stream: DataFrame, output: str, step: Step, pace: Pace, mode:
         with store.commit() as draft:
             step(batch, draft)
             draft.notes["batch"] = number
+        if (number + 1) % pace.merge_every == 0:
+            merge_versions(store, after=store.notes.get("merged", 0))
 
     sink = stream.writeStream.outputMode(mode).foreachBatch(commit)
     return pace.start(stream.sparkSession, sink, f"{output}/_checkpoint")

@@ -7,7 +7,7 @@ import pytest
 
 from quotelab import session
 from quotelab.sources import files
-from quotelab.sources.store import Store, compact, publish
+from quotelab.sources.store import Store, compact, merge_versions, publish
 from tests.comparison import assert_same_rows
 
 
@@ -24,7 +24,7 @@ def test_append_replace_and_upsert_before_and_after_compaction(spark, tmp_path,
             draft.upsert("table", rows, ["key"], "csv", partition_by=["key"])
     for versions in (2, 1):
         store = Store(spark, tmp_path)
-        assert len(store.paths("table")) == versions
+        assert len(store.datasets["table"].versions) == versions
         assert store.read("log").count() == 5
         assert_same_rows(store.read("snapshot"), [("a", 4), ("007", 5)])
         assert_same_rows(store.read("table"), [("", 3), ("a", 4), ("007", 5)])
@@ -50,6 +50,22 @@ def test_the_later_of_two_concurrent_runs_is_refused(spark, tmp_path, pairs):
     assert_same_rows(Store(spark, tmp_path).read("table"), [("quick", 1)])
 
 
+def test_merging_recent_versions_leaves_older_ones_in_place(spark, tmp_path, pairs):
+    store = Store(spark, tmp_path)
+    for rows in (pairs(("a", 1), ("b", 1)), pairs(("b", 2), ("c", 2)), pairs(("c", 3))):
+        with store.commit() as draft:
+            draft.upsert("table", rows, ["key"])
+    merge_versions(store, after=1)
+    assert store.datasets["table"].versions == [1, 4]
+    assert_same_rows(store.read("table"), [("a", 1), ("b", 2), ("c", 3)])
+
+
+def test_a_dataset_keeps_its_layout(spark, tmp_path, pairs):
+    publish(pairs(("a", 1)), tmp_path, "table")
+    with pytest.raises(ValueError, match="stored as parquet"), Store(spark, tmp_path).commit() as draft:
+        draft.append("table", pairs(("b", 2)), partition_by=["key"])
+
+
 def test_a_key_can_be_replaced_by_no_rows(spark, tmp_path, pairs):
     store = Store(spark, tmp_path)
     for listed, rows in ((pairs(("a", 0), ("b", 0)), pairs(("a", 1), ("b", 2))), (pairs(("a", 0)), pairs())):

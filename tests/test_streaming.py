@@ -1,4 +1,4 @@
-"""Each stream is stopped, loses its last checkpoint commit, and is restarted; it must equal the batch result."""
+"""Each stream crashes between storing a batch and checkpointing it; after a restart nothing is lost or doubled."""
 
 import os
 from pathlib import Path
@@ -14,7 +14,7 @@ from quotelab.operators.feeds import priced_ticks, tradable_ticks, validated_tic
 from quotelab.operators.orders import execute_after_latency
 from quotelab.operators.ticks import realized_volatility
 from quotelab.plans.statements import statement
-from quotelab.sources import store
+from quotelab.sources.folders import Folder
 from quotelab.sources.store import Store
 from quotelab.sources.tables import read_table
 from quotelab.streaming import bars, episodes, orders, ticks
@@ -42,9 +42,9 @@ def run_with_a_crash(spark, tmp_path, monkeypatch):
         pq.write_table(arrow_table(name, rows), path)
         os.utime(path, (number, number))
 
-    def run(job, **sources: list[list[dict]]) -> str:
+    def run(job, pace: Pace = Pace(files_per_batch=1), **sources: list[list[dict]]) -> str:
         def drain() -> None:
-            started = job(spark, *[str(tmp_path / name) for name in sources], str(tmp_path / "out"), Pace(1))
+            started = job(spark, *[str(tmp_path / name) for name in sources], str(tmp_path / "out"), pace)
             wait_for(*(started if isinstance(started, list) else [started]))
 
         def publish_and_crash(folder, name: str, text: str) -> None:
@@ -52,11 +52,11 @@ def run_with_a_crash(spark, tmp_path, monkeypatch):
             if name.endswith(".json"):
                 raise ConnectionError("lost after writing")
 
-        publish = store._Folder.publish
+        publish = Folder.publish
         for name, files in sources.items():
             deliver(name, 0, files[0])
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost after writing"):
-            patch.setattr(store._Folder, "publish", publish_and_crash)
+            patch.setattr(Folder, "publish", publish_and_crash)
             drain()
         for name, files in sources.items():
             for number, rows in enumerate(files[1:], 1):
@@ -94,7 +94,8 @@ def test_quote_bars_set_late_ticks_aside(spark, odd_dir, odd_rows, run_with_a_cr
 
 
 def test_late_trades_correct_their_bars(spark, odd_dir, odd_rows, run_with_a_crash):
-    output = run_with_a_crash(bars.stream_trade_bars, trade_prints=in_arrival_order(odd_rows["trade_prints"]))
+    merging = Pace(files_per_batch=1, partitions=2, merge_every=2)
+    output = run_with_a_crash(bars.stream_trade_bars, merging, trade_prints=in_arrival_order(odd_rows["trade_prints"]))
     figures = ["trade_count", "last_price", "amount", "notional"]
     sql = f"SELECT exchange, symbol, start_us, {', '.join(figures)} FROM ({statement('second_trade_bars')})"
     stored = bars.stored_trade_bars(spark, output).select("exchange", "symbol", F.unix_micros("ts"), *figures)

@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 # Added to a standard deviation or variance before dividing by it.
 EPSILON = 1e-8
 
+# Sums and means are ranked to this many decimals, so that the order of summing can't break a tie.
+RANK_DECIMALS = 9
+
 
 def sharpe(name: str) -> Column:
     """Mean over population standard deviation, not annualised; 0 unless at least two values differ."""

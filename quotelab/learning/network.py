@@ -25,6 +25,9 @@ VALUE = 25
 HEAD_STARTS = np.array([head.start for head in HEADS])
 HEAD_SIZES = np.array([head.stop - head.start for head in HEADS])
 
+# A matrix product can give equal units scores that differ in the last bit, depending on the size of the batch.
+SCORE_TIE = 1e-12
+
 # At most this many networks, of about 160 KB each, travel to the tasks together.
 TEAM_SIZE = 32
 
@@ -54,7 +57,10 @@ def chosen_outputs(actions: np.ndarray) -> np.ndarray:
 
 
 def preferred_action(outputs: np.ndarray) -> Action:
-    return Action(*(outputs[:, head].argmax(axis=1) for head in HEADS))
+    """The best choice of each head; of tied choices, the first."""
+    scores = outputs[:, :VALUE]
+    is_best = scores >= per_head(np.maximum, scores) - SCORE_TIE
+    return Action(*(is_best[:, head].argmax(axis=1) for head in HEADS))
 
 
 def matrix(lists: pa.Array, width: int) -> np.ndarray:
@@ -146,8 +152,8 @@ class NetworkAgent:
 
 
 def read_checkpoints(spark: SparkSession, path: str) -> DataFrame:
-    """The checkpoints in the output folder of a training job, or in plain Parquet files."""
-    return read_dataset(spark, path, "checkpoints", schema=POLICY_CHECKPOINTS)
+    """The best or else the latest checkpoints in a training job's output folder, or those in Parquet files."""
+    return read_dataset(spark, path, "best", "checkpoints", schema=POLICY_CHECKPOINTS)
 
 
 def checkpoint_table(spark: SparkSession, networks: Mapping[int, Network]) -> DataFrame:

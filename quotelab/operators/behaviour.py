@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelab.functions.quotes import SIDES
+from quotelab.functions.stats import weighted_mean
 from quotelab.functions.variants import variants
 from quotelab.operators.distributions import density_histogram
-from quotelab.operators.runs import STEP, with_run
+from quotelab.operators.runs import STEP, run_columns
 
 
 def fill_events(steps: DataFrame) -> DataFrame:
@@ -31,20 +32,28 @@ def fill_events(steps: DataFrame) -> DataFrame:
 
 def quote_gaps(steps: DataFrame, runs: DataFrame) -> DataFrame:
     """Each agent's quotes against the market's best prices, per symbol, and where its latest run ended."""
-    last_step = "max(struct(started_at, run_id, episode, t, inventory, cum_pnl))"
+    means = {
+        "mean_bid": "bid_quote",
+        "mean_ask": "ask_quote",
+        "agent_spread": "ask_quote - bid_quote",
+        "market_spread": "spread",
+        "bid_gap": "bid_quote - (mid - spread / 2)",
+        "ask_gap": "ask_quote - (mid + spread / 2)",
+    }
+    per_run = steps.groupBy("run_id").agg(
+        F.expr("count(*) AS steps"),
+        *[F.expr(f"avg({value}) AS {name}") for name, value in means.items()],
+        F.expr("max(struct(episode, t, inventory, cum_pnl)) AS last_step"),
+    )
+    last_step = F.expr("max_by(last_step, struct(started_at, run_id))")
     return (
-        with_run(steps, runs, "agent", "symbol", "started_at")
+        per_run.join(run_columns(runs, "agent", "symbol", "started_at"), "run_id")
         .groupBy("agent", "symbol")
         .agg(
-            F.expr("count(*) AS steps"),
-            F.expr("avg(bid_quote) AS mean_bid"),
-            F.expr("avg(ask_quote) AS mean_ask"),
-            F.expr("avg(ask_quote - bid_quote) AS agent_spread"),
-            F.expr("avg(spread) AS market_spread"),
-            F.expr("avg(bid_quote - (mid - spread / 2)) AS bid_gap"),
-            F.expr("avg(ask_quote - (mid + spread / 2)) AS ask_gap"),
-            F.expr(f"{last_step}.inventory AS final_inventory"),
-            F.expr(f"{last_step}.cum_pnl AS final_pnl"),
+            F.sum("steps").alias("steps"),
+            *[weighted_mean(name, "steps").alias(name) for name in means],
+            last_step["inventory"].alias("final_inventory"),
+            last_step["cum_pnl"].alias("final_pnl"),
         )
     )
 
@@ -52,5 +61,6 @@ def quote_gaps(steps: DataFrame, runs: DataFrame) -> DataFrame:
 def offset_histograms(steps: DataFrame, runs: DataFrame, bins: int = 20) -> DataFrame:
     """Density histograms of the bid and of the ask offsets that each agent picked."""
     sides = variants({"side": side, "offset": F.col(f"{side}_off")} for side in SIDES)
-    offsets = with_run(steps, runs, "agent").select("agent", sides)
-    return density_histogram(offsets, ["agent", "side"], "offset", bins, count_as="steps").drop("upper_edge")
+    counts = steps.select("run_id", sides).groupBy("run_id", "side", "offset").agg(F.count("*").alias("steps"))
+    by_agent = counts.join(run_columns(runs, "agent"), "run_id")
+    return density_histogram(by_agent, ["agent", "side"], "offset", "steps", bins).drop("upper_edge")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quotelab.functions.variants import variants
 from quotelab.operators.joins import lookup
+from quotelab.session import materialize
 
 # The inverse of the rank error of a quantile.
 QUANTILE_ACCURACY = 10_000
@@ -24,12 +25,14 @@ def approximate_quantiles(
     return sketched.select(*keys, count_as, each).select(*keys, "level", count_as, value)
 
 
-def density_histogram(rows: DataFrame, keys: Sequence[str], value: str, bins: int, count_as: str) -> DataFrame:
+def density_histogram(rows: DataFrame, keys: Sequence[str], value: str, count: str, bins: int) -> DataFrame:
     """Equal-width bins from each group's least value to its greatest, empty bins included.
 
-    Only the last bin includes its upper edge. A group of equal values gets a range of 1 around them.
+    Each row stands for `count` occurrences of its value. Only the last bin includes its upper edge. A group of
+    equal values gets a range of 1 around them.
     """
-    counts = rows.groupBy(*keys, F.col(value).cast("double").alias("x")).agg(F.count("*").alias("n"))
+    counts = rows.groupBy(*keys, F.col(value).cast("double").alias("x")).agg(F.sum(count).alias("n"))
+    counts = materialize(counts, "value-counts")
     margin = "if(min(x) = max(x), 0.5D, 0D)"
     ranges = counts.groupBy(*keys).agg(F.expr(f"min(x) - {margin} AS lo"), F.expr(f"max(x) + {margin} AS hi"))
     filled = (
@@ -44,6 +47,6 @@ def density_histogram(rows: DataFrame, keys: Sequence[str], value: str, bins: in
         "bin",
         "lo + bin * width AS lower_edge",
         "lower_edge + width AS upper_edge",
-        f"coalesce(counts[bin], 0) AS {count_as}",
-        f"{count_as} / (size * width) AS density",
+        f"coalesce(counts[bin], 0) AS {count}",
+        f"{count} / (size * width) AS density",
     )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quotelab.functions.stats import pooled_variance, share, sharpe
+from quotelab.functions.stats import RANK_DECIMALS, pooled_variance, share, sharpe
 
 # The trace columns that `episode_outcomes` needs.
 OUTCOME_INPUTS = ["filled_bid", "filled_ask", "inventory", "pnl", "reward", "stopped", "inventory_fall", "pnl_fall"]
@@ -31,7 +31,7 @@ def episode_outcomes(trace: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _is_best(measure: str, window: WindowSpec, preference: Sequence[str], tie: float = 0.0) -> Column:
+def _is_best(measure: str, window: WindowSpec, preference: Sequence[str], tie: float = 10**-RANK_DECIMALS) -> Column:
     """True for the one agent that is highest in a measure; among ties, for the first in `preference`."""
     leads = F.col(measure) >= F.max(measure).over(window) - tie
     place = F.array_position(F.lit(list(preference)), F.col("agent"))

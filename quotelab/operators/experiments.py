@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelab.functions.stats import sharpe, total
+from quotelab.functions.stats import RANK_DECIMALS, sharpe, total
 from quotelab.functions.values import nan_to_null, two_decimals
 from quotelab.functions.variants import grid, variants
 from quotelab.operators.runs import EPISODE, with_run
@@ -75,7 +75,7 @@ def sweep_results(
 def best_points(results: DataFrame) -> DataFrame:
     """Among each sweep's profitable points, the one with the highest PnL and the one with the best Sharpe."""
     winner = F.struct("run_id", *GRID_POINT, "pnl", "sharpe")
-    criteria = variants({"criterion": name, "score": F.col(name)} for name in ("pnl", "sharpe"))
+    criteria = variants({"criterion": name, "score": F.round(name, RANK_DECIMALS)} for name in ("pnl", "sharpe"))
     return (
         results.where("pnl > 0")
         .select("*", criteria)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quotelab.operators.series import Series, latest, upcoming
 
 BROADCAST_BYTES = 32 * 2**20
-SALTS = 32
+SALTS = 16
 
 
 def lookup(

@@ -5,10 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelab.functions.stats import drawdown, pooled_variance, share, sharpe, total, weighted_mean
+from quotelab.functions.stats import RANK_DECIMALS, drawdown, pooled_variance, share, sharpe, total, weighted_mean
 from quotelab.operators.joins import lookup
 from quotelab.operators.risk import max_run_drawdown
-from quotelab.operators.runs import CLOSES_EPISODE, EPISODE, HAS_FILL, TRADED_QTY, with_run, within_episode
+from quotelab.operators.runs import CLOSES_EPISODE, EPISODE, HAS_FILL, TRADED_QTY, run_columns, with_run, within_episode
 
 BASELINES = ("AS", "FIXED", "INV", "RANDOM")
 
@@ -82,7 +82,7 @@ def leaderboard(steps: DataFrame, runs: DataFrame) -> DataFrame:
         )
     )
     # The ranking sees one row per kind of agent.
-    place = "row_number() OVER (ORDER BY mean_pnl DESC, agent) AS place"
+    place = f"row_number() OVER (ORDER BY round(mean_pnl, {RANK_DECIMALS}) DESC, agent) AS place"
     return agents.selectExpr("agent", place, "* EXCEPT (agent)")
 
 
@@ -165,12 +165,14 @@ def fee_ledger(steps: DataFrame, fee_rate: float = 0.0002) -> DataFrame:
 def equity_curves(steps: DataFrame, runs: DataFrame) -> DataFrame:
     """Mean PnL and inventory at each step, per agent and seed, over the episodes that reached that step."""
     return (
-        with_run(steps, runs, "agent", "trial")
+        steps.groupBy("run_id", "t")
+        .agg(F.expr("count(*) AS episodes"), F.expr("avg(cum_pnl) AS pnl"), F.expr("avg(inventory) AS inventory"))
+        .join(run_columns(runs, "agent", "trial"), "run_id")
         .groupBy("agent", "trial", "t")
         .agg(
-            F.expr("count(*) AS episodes"),
-            F.expr("avg(cum_pnl) AS mean_pnl"),
-            F.expr("avg(inventory) AS mean_inventory"),
+            F.sum("episodes").alias("episodes"),
+            weighted_mean("pnl", "episodes").alias("mean_pnl"),
+            weighted_mean("inventory", "episodes").alias("mean_inventory"),
         )
     )
 

@@ -21,7 +21,14 @@ def within_episode() -> WindowSpec:
     return Window.partitionBy(*EPISODE).orderBy("t")
 
 
+def run_columns(runs: DataFrame, *names: str) -> DataFrame:
+    """`run_id` and the named columns, the agent in upper case.
+
+    Where a report can reduce each run to a few rows first, it joins these directly: no run dominates then.
+    """
+    return runs.selectExpr("run_id", *["upper(agent) AS agent" if name == "agent" else name for name in names])
+
+
 def with_run(rows: DataFrame, runs: DataFrame, *names: str) -> DataFrame:
-    """Add columns of the run to steps or episodes, the agent in upper case. Rows of unknown runs are dropped."""
-    columns = ["upper(agent) AS agent" if name == "agent" else name for name in names]
-    return lookup(rows, runs.selectExpr("run_id", *columns), ["run_id"], spread_by=["episode"])
+    """Add columns of the run to steps or episodes, however many a run has. Rows of unknown runs are dropped."""
+    return lookup(rows, run_columns(runs, *names), ["run_id"], spread_by=["episode"])

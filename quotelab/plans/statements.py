@@ -7,7 +7,10 @@ FOLDER = Path(__file__).parent
 
 
 def statement(name: str, *also_in: Path) -> str:
-    """The text of `NAME.sql`. Each `{{other}}` in it stands for that other statement as a subquery."""
+    """The text of `NAME.sql`, from this package or the other folders given.
+
+    Each `{{other}}` in it stands for that other statement as a subquery.
+    """
     (path,) = [path for folder in (FOLDER, *also_in) for path in folder.rglob(f"{name}.sql")]
     text = path.read_text("utf-8").strip()
     return re.sub(r"\{\{(\w+)\}\}", lambda match: f"(\n{statement(match[1], *also_in)}\n)", text)

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from quotelab.session import get_session, small_table
+from quotelab.session import JVM_OPTIONS, LOCAL_JVM, get_session, small_table
 from quotelab.sources import schemas
 from tests.odd_tables import OddTables, write_tables
 
@@ -15,6 +15,8 @@ def spark():
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "Asia/Kolkata",
         "spark.driver.memory": "4g",
+        # Jobs on small tables end before the optimising compiler has paid for itself.
+        JVM_OPTIONS: f"{LOCAL_JVM} -Xms2g -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = get_session("local[4,2]", conf)
     session.sparkContext.setLogLevel("OFF")

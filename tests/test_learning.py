@@ -70,6 +70,14 @@ def test_scores_and_losses_with_any_number_of_teams(spark, data_dir, monkeypatch
     assert_same_rows(buffers.policy_loss_by_rollout(spark, data_dir), expected)
 
 
+@pytest.mark.parametrize("rows", [1, 2, 3, 7, 33])
+def test_equal_units_tie_in_batches_of_any_size(rows):
+    *hidden, w3, b3 = Network.untrained(1).weights
+    alike = Network.untrained(1).with_weights([*hidden, np.tile(w3[0], (len(w3), 1)), 0 * b3])
+    for seed in range(20):
+        assert not np.any(network.preferred_action(alike.outputs(np.random.default_rng(seed).normal(size=(rows, 5)))))
+
+
 def test_gradient_matches_finite_differences(odd_dir):
     steps = [step | {"policy_id": 1, "value_target": step["value_target"] / 500} for step in prepared_steps(odd_dir)]
     weights = [3 * values for values in Network.untrained(0, hidden=3).weights]

@@ -17,7 +17,6 @@ FIRST_TICK_VOLATILITY = 0.01
 # A volatility is compared with the last 100, once there are more than 10.
 Z_WINDOW = 100
 Z_WARM_VALUES = 10
-Z_STRETCH = 10
 
 
 def simple_return(name: str, window: WindowSpec) -> Column:
@@ -35,40 +34,52 @@ def warm_volatility(log_returns: str, prices: Column, window: WindowSpec) -> Col
     return F.when(prices >= WARM_PRICES, ANNUALISER * price_deviation(log_returns, window)).otherwise(0.0)
 
 
-def with_z_score(rows: DataFrame, name: str, window: WindowSpec) -> DataFrame:
-    """Add `window_size`, `window_mean` and `vol_z`: how unusual a non-null value is among the latest ones.
+def with_moments(rows: DataFrame, name: str, window: WindowSpec, length: int) -> DataFrame:
+    """Add `window_size`, `window_mean` and `window_std` (population) of a non-null column over the last rows.
 
-    The score is 0 while they are too few or all equal. Spark aggregates a sliding frame anew for every row,
-    so the long frame is pooled from short stretches. Their means are taken relative to the row's own value,
-    which keeps the variance of equal values at exactly 0.
+    Spark aggregates a sliding frame anew for every row, so a long frame is pooled from short stretches. Their
+    means are taken relative to the row's own value, which keeps the deviation of equal values at exactly 0.
     """
-    frame = trailing(window, Z_STRETCH)
+    stretch = max(size for size in range(1, math.isqrt(length) + 1) if length % size == 0)
     moments = {"_n": F.count(name), "_mean": F.avg(name), "_var": F.var_pop(name)}
-    # The average of equal values can be off by a rounding error; the value itself can't.
-    own = f"struct(_n AS n, if(_var = 0, {name}, _mean) AS mean, _var AS var) AS _own"
-    earlier = {f"_back{lag}": F.lag("_own", lag).over(window) for lag in range(Z_STRETCH, Z_WINDOW, Z_STRETCH)}
+    # The average of equal values can be off in the last bit; the value itself can't.
+    own = f"struct(double(_n) AS n, nvl(if(_var = 0, {name}, _mean), 0D) AS mean, nvl(_var, 0D) AS var) AS _own"
+    # Without nulls the generated method stays small enough for the JVM to compile.
+    empty = F.expr("struct(0D AS n, 0D AS mean, 0D AS var)")
+    lags = range(stretch, length, stretch)
+    earlier = {f"_back{lag}": F.coalesce(F.lag("_own", lag).over(window), empty) for lag in lags}
 
     def pooled(term: str) -> str:
-        terms = [term.format(stretch=stretch, value=name) for stretch in ("_own", *earlier)]
-        return " + ".join(f"coalesce({term}, 0)" for term in terms)
+        return " + ".join(term.format(s=column, value=f"nvl({name}, 0D)") for column in ("_own", *earlier))
 
-    size = pooled("{stretch}.n")
-    gaps = pooled("{stretch}.n * ({value} - {stretch}.mean)")
-    squares = pooled("{stretch}.n * ({stretch}.var + pow({value} - {stretch}.mean - _gap, 2))")
+    size = pooled("{s}.n")
+    gaps = pooled("{s}.n * ({s}.mean - {value})")
+    squares = pooled("{s}.n * ({s}.var + ({s}.mean - _centre) * ({s}.mean - _centre))")
     return (
-        rows.withColumns({column: moment.over(frame) for column, moment in moments.items()})
+        rows.withColumns({column: moment.over(trailing(window, stretch)) for column, moment in moments.items()})
         .selectExpr("*", own)
         .withColumns(earlier)
-        .selectExpr("*", f"{size} AS _size", f"({gaps}) / _size AS _gap", f"sqrt(({squares}) / _size) AS _std")
+        .selectExpr("*", f"{size} AS _size", f"nvl({name} + ({gaps}) / _size, 0D) AS _centre")
         .selectExpr(
             *rows.columns,
             "int(_size) AS window_size",
-            f"{name} - _gap AS window_mean",
-            f"if(_size > {Z_WARM_VALUES} AND _std > 0, _gap / (_std + {EPSILON:e}), 0D) AS vol_z",
+            "_centre AS window_mean",
+            f"sqrt(({squares}) / _size) AS window_std",
         )
     )
 
 
+def with_z_score(rows: DataFrame, name: str, window: WindowSpec) -> DataFrame:
+    """Add `vol_z`, how unusual a value is among the latest ones, with `window_size` and `window_mean`.
+
+    The score is 0 while they are too few or all equal.
+    """
+    score = (F.col(name) - F.col("window_mean")) / (F.col("window_std") + EPSILON)
+    varied = F.expr(f"window_size > {Z_WARM_VALUES} AND window_std > 0")
+    moments = with_moments(rows, name, window, Z_WINDOW)
+    return moments.withColumn("vol_z", F.when(varied, score).otherwise(0.0)).drop("window_std")
+
+
 def z_scores(values: np.ndarray) -> np.ndarray:
     """The `vol_z` of `with_z_score` along the first axis of an array."""
     sums = np.stack([np.ones_like(values), values, values * values]).cumsum(axis=1)

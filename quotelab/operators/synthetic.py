@@ -11,6 +11,7 @@ from quotelab.functions.clock import MILLISECOND, MINUTE, bin_start
 from quotelab.functions.draws import Draws
 from quotelab.functions.stats import so_far, trailing
 from quotelab.functions.values import is_positive
+from quotelab.functions.volatility import with_moments
 from quotelab.operators.bars import each_bin
 from quotelab.operators.feeds import SESSION, with_session_date
 from quotelab.operators.replay import RETURNS, TRADE_BOOK_COLUMNS, TRADE_BOOK_DEPTH_PAD, imbalance
@@ -31,6 +32,7 @@ SPREAD_RESPONSE = 10
 TRADES_PER_BIN = 0.5
 LOG_DEPTH = 5.0
 YEARLY_SCALE = math.sqrt(365 * 24)
+PIECE_BINS = 8192
 
 
 @dataclass(frozen=True)
@@ -73,7 +75,7 @@ def random_walk_ticks(
         spread.alias("spread"),
         draws.exponential("bid_size", walk.mean_size).alias("bid_size"),
         draws.exponential("ask_size", walk.mean_size).alias("ask_size"),
-        draws.poisson("trades", F.lit(walk.order_rate * walk.dt)).alias("num_trades"),
+        draws.poisson("trades", walk.order_rate * walk.dt).alias("num_trades"),
     )
 
 
@@ -114,25 +116,27 @@ def synthetic_replay(
     draws = Draws(seed, *keys, "at")
     cycle = CYCLE_AMPLITUDE * F.sin(2 * math.pi * F.expr("at - first_us") / (bin_us * CYCLE_BINS))
     shock = hourly_volatility * math.sqrt(bin_us / (60 * MINUTE)) * draws.normal("move")
-    bins = each_bin(fan_out(sessions, *keys), "first_us", "last_us", bin_us).select(
-        *keys, "at", "initial_price", (shock + cycle).alias("move")
-    )
+    # Long sessions are generated in pieces, side by side.
+    piece = PIECE_BINS * bin_us
+    pieces = sessions.selectExpr("*", f"explode(sequence(first_us, last_us, {piece}L)) AS piece")
+    bins = each_bin(fan_out(pieces, *keys, "piece"), "piece", f"least(last_us, piece + {piece - 1}L)", bin_us)
+    moves = bins.select(*keys, "at", "initial_price", (shock + cycle).alias("move"))
 
     def deviations(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        return rows.withColumn("ret", F.expr(f"if({POSITION} = 0, 0D, move)")).withColumns(
-            {
-                "unrest": F.stddev_samp("move").over(trailing(window, SPREAD_RETURNS)),
-                "volatility": YEARLY_SCALE * F.stddev_samp("ret").over(trailing(window, RETURNS)),
-            }
+        return (
+            with_moments(rows, "move", window, SPREAD_RETURNS)
+            .withColumn("unrest", F.expr("window_std * sqrt(try_divide(window_size, window_size - 1))"))
+            .withColumn("ret", F.expr(f"if({POSITION} = 0, 0D, move)"))
+            .withColumn("volatility", YEARLY_SCALE * F.stddev_samp("ret").over(trailing(window, RETURNS)))
         )
 
-    paths = Series(keys, ["at"]).rolling(bins, SPREAD_RETURNS - 1, deviations, level=running_sum("move"))
+    paths = Series(keys, ["at"]).rolling(moves, SPREAD_RETURNS - 1, deviations, level=running_sum("move"))
     drawn = paths.fillna({"unrest": 0.0, "volatility": hourly_volatility}).withColumns(
         {
             "spread": spread_bps / 10000 * F.expr(f"initial_price * (1 + {SPREAD_RESPONSE} * unrest)"),
             "bid_size": F.exp(LOG_DEPTH + draws.normal("bid_size")),
             "ask_size": F.exp(LOG_DEPTH + draws.normal("ask_size")),
-            "trades": draws.poisson("trades", F.lit(TRADES_PER_BIN)),
+            "trades": draws.poisson("trades", TRADES_PER_BIN),
             "trade_size": draws.exponential("amount", 1.0),
         }
     )

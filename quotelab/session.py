@@ -32,13 +32,12 @@ SESSION_DEFAULTS = {
 }
 
 # On one machine the application's JVM also runs the tasks, so it is tuned for throughput.
-JVM_OPTIONS = "spark.driver.extraJavaOptions"
 LOCAL_JVM = "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages"
 
 
 def get_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session tuned for the library. Every job also gives the same results on any other."""
-    local = {JVM_OPTIONS: LOCAL_JVM} if master and _is_single_machine(master) else {}
+    local = {"spark.driver.extraJavaOptions": LOCAL_JVM} if master and _is_single_machine(master) else {}
     builder = SparkSession.builder.appName("quotelab").config(map={**SESSION_DEFAULTS, **local, **(conf or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 

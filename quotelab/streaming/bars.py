@@ -132,9 +132,9 @@ def stream_replay_bars(
             .groupBy("exchange", "symbol", F.isnull("best_bid"), F.isnull("best_ask"))
             .agg(F.max_by(F.struct(*rows.columns), F.struct("ts_us", "snapshot_id")).alias("snapshot"))
         )
-        draft.replace(HELD, rows.where(still_open).union(standing.select("snapshot.*")))
+        draft.replace(HELD, rows.where(still_open).distinct().union(standing.select("snapshot.*")))
 
     trade_feed = as_feed(pace.read(spark, trades, schemas.TRADE_PRINTS), "trades", "trade_id")
     book_feed = as_feed(with_top_of_book(pace.read(spark, books, schemas.BOOK_SNAPSHOTS)), "book", "snapshot_id")
     both = trade_feed.unionByName(book_feed, allowMissingColumns=True)
-    return commit_batches(both, output, in_event_order(["trades", "book"], late_after, settle), pace)
+    return commit_batches(both, output, computed_once(in_event_order(["trades", "book"], late_after, settle)), pace)

@@ -80,7 +80,7 @@ def commit_batches(stream: DataFrame, output: str, step: Step, pace: Pace, mode:
 
 
 def computed_once(step: Step) -> Step:
-    """For a step that reads the output of a stateful operator more than once.
+    """For a step that reads its batch more than once, where that would repeat stateful or costly work.
 
     It also spares the step the empty batches that only move a watermark.
     """

@@ -64,7 +64,9 @@ def test_portable_draws_are_the_md5_of_their_key(spark):
 @pytest.mark.parametrize("mean", [0.0, 0.02, 3.0, 900.0])
 def test_poisson_draws_invert_the_distribution(spark, mean):
     draws = Draws(1, "id")
-    units, counts = zip(*spark.range(1500).select(draws.unit("n"), draws.poisson("n", F.lit(mean))).collect())
+    drawn = spark.range(1500).select(draws.unit("n"), draws.poisson("n", F.lit(mean)), draws.poisson("n", mean))
+    units, counts, with_known_mean = zip(*drawn.collect())
+    assert with_known_mean == counts
     masses = [math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) for k in range(1500)] if mean else [1.0]
     assert list(counts) == np.searchsorted(np.cumsum(masses), units, side="right").tolist()
 

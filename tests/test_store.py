@@ -2,6 +2,8 @@
 
 import math
 from datetime import UTC, datetime
+from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -98,7 +100,17 @@ def test_logs_are_matched_by_column_name(spark, tmp_path):
     assert_same_rows(logs, [(1, 0, math.nan), (1, 1, None), (2, None, -25.0)])
 
 
-def test_scratch_data_goes_to_the_sessions_checkpoint_folder(spark):
-    folder = spark.conf.get(session.CHECKPOINT_DIR, None)
-    first, second = session.scratch_path(spark, "x"), session.scratch_path(spark, "x")
-    assert first != second and first.startswith(folder or "/")
+def stand_in_session(master: str, **conf: str) -> SimpleNamespace:
+    return SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+
+
+def test_scratch_data_goes_to_the_sessions_checkpoint_folder():
+    cluster = stand_in_session("yarn", **{session.CHECKPOINT_DIR: "hdfs:///shared/"})
+    first, second = session.scratch_path(cluster, "x"), session.scratch_path(cluster, "x")
+    assert first != second and first.startswith("hdfs:///shared/x-")
+
+
+def test_only_a_single_machine_may_do_without_a_checkpoint_folder():
+    assert Path(session.scratch_path(stand_in_session("local[2]"), "x")).parent.is_dir()
+    with pytest.raises(RuntimeError, match=session.CHECKPOINT_DIR):
+        session.scratch_path(stand_in_session("yarn"), "x")

@@ -2,22 +2,39 @@
 
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelab.llm import mixing, quality, sharding
+from quotelab.llm import language, mixing, quality, sharding, simhash, substrings
+from quotelab.llm.pieces.encoding import sample_segmentations
+from quotelab.llm.pieces.vocabulary import Vocabulary
+from quotelab.llm.pii.detection import find_personal_data
+from quotelab.llm.pii.labels import bootstrap_labels
+from quotelab.llm.pii.patterns import KINDS
+from quotelab.llm.pii.training import fit_tagger
 from quotelab.llm.tables import read_documents
 
 SQL_FOLDER = Path(__file__).parent
 SHARDS = 16
 
 
+def sampled_segmentations(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Three different SentencePiece segmentations of each document, with their inclusion scores."""
+    return sample_segmentations(read_documents(spark, data_dir), Vocabulary.load(model_path))
+
+
 def domain_mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's rate and copies in a mixture that evens out the languages, as predicted from the texts."""
     docs = read_documents(spark, data_dir)
     return mixing.mixing_rates(docs, mixing.fit_domains(docs, "lang"))
 
 
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to passages of 20 words or more that occur earlier, and a digest of the rest."""
+    cleaned = substrings.remove_repeats(read_documents(spark, data_dir))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measurements, failure bits and verdict under the standard policy."""
     verdicts = quality.apply_policy(quality.write_ledger(read_documents(spark, data_dir)))
@@ -25,6 +42,18 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select(*leading, *[name for name in verdicts.columns if name not in leading])
 
 
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language. A quarter of the ids is `held_out`; null ids are neither that nor learned."""
+    docs = read_documents(spark, data_dir).withColumn("held_out", F.expr("crc32(CAST(doc_id AS string)) % 4 = 2"))
+    predicted = language.identify_languages(docs, language.fit_languages(docs.where("NOT held_out")))
+    return predicted.select("doc_id", F.coalesce("held_out", F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint, and the smallest id linked to it in steps of at most three bits."""
+    return simhash.near_duplicate_groups(read_documents(spark, data_dir))
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in 16 contiguous shards. They are balanced by bytes, so there is no `grown_shard`."""
     return sharding.assign_shards(read_documents(spark, data_dir), SHARDS).select(
@@ -37,3 +66,21 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(None).cast("int").alias("grown_shard"),
         "byte_offset",
     )
+
+
+def _listed(spans: Column) -> Column:
+    return F.concat_ws(",", F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the counts and a digest of what the patterns match, and all spans as `kind:start:end`."""
+    docs = read_documents(spark, data_dir)
+    found = find_personal_data(docs, fit_tagger(bootstrap_labels(docs)))
+    matched = F.filter("spans", lambda span: span["by_pattern"])
+    counts = {f"n_{kind}": F.size(matched) - F.size(F.array_remove(matched["kind"], kind)) for kind in KINDS}
+    return found.select(
+        "doc_id",
+        *[count.cast("bigint").alias(name) for name, count in counts.items()],
+        F.sha2(_listed(matched), 256).alias("base_sha256"),
+        _listed(F.col("spans")).alias("spans"),
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from quotelab import settings
-from quotelab.plans.backtests import evaluations, traces
+from quotelab.plans.backtests import evaluations, scenarios, traces
 from quotelab.plans.experiments import records, results
 from quotelab.plans.fills import calibration
 from quotelab.plans.index import QUERIES
@@ -52,11 +52,13 @@ def _show_or_write(rows: DataFrame, output: str | None, file_format: str) -> Dat
 JOBS: list[Callable] = [
     ingest.ingest_trades,
     ingest.ingest_books,
+    ingest.import_vendor_files,
     replay.build_trade_book_replay,
     replay.build_quote_replay,
     sessions.convert_sessions,
     sessions.refresh_replay,
     sessions.plan_backfill,
+    candles.ingest_responses,
     candles.merge_candles,
     candles.build_candle_features,
     candles.build_candle_ticks,
@@ -70,18 +72,23 @@ JOBS: list[Callable] = [
     evaluations.compare_with_baselines,
     evaluations.compare_baselines,
     evaluations.evaluate_checkpoints,
+    scenarios.backtest_fitted_models,
+    scenarios.break_down_rewards,
     performance.publish_runs,
     performance.check_targets,
     performance.summarise_trace_files,
+    performance.report_equity_curves,
     results.report_sweeps,
     results.report_seeds,
     results.report_episode_logs,
+    results.import_episode_logs,
     results.publish_manifests,
     records.flatten_reports,
     records.flatten_report_files,
     online.train_policy,
     online.train_seeds,
     online.train_risk_grid,
+    online.train_symbols,
     offline.update_policies,
     offline.fit_critic,
     ticks.stream_ticks,
@@ -146,5 +153,3 @@ def main(arguments: Sequence[str] | None = None) -> None:
             rows.show(truncate=40)
         case StreamingQuery() as stream:
             wait_for(stream)
-        case [*streams]:
-            wait_for(*streams)

@@ -3,7 +3,6 @@
 Unlike `rand()`, they come out the same however the rows are ordered or split, and when a task is retried.
 """
 
-import itertools
 import math
 
 from pyspark.sql import Column
@@ -32,14 +31,6 @@ class Draws:
 
     def poisson(self, tag: str, mean: Column | float) -> Column:
         """Poisson by inversion. Masses are kept as logarithms, so that large means don't underflow."""
-        if not isinstance(mean, Column) and mean <= 1:
-            # The distribution is known in advance, and ends within the resolution of a draw.
-            masses = [mean**count / math.factorial(count) * math.exp(-mean) for count in range(19)]
-            unit, bounds = self.unit(tag), list(itertools.accumulate(masses))
-            drawn = F.when(unit < bounds[0], 0)
-            for count, bound in enumerate(bounds[1:], 1):
-                drawn = drawn.when(unit < bound, count)
-            return drawn.otherwise(len(bounds))
         mean = F.lit(mean)
 
         def search(count: Column, log_mass: Column, left: Column) -> Column:

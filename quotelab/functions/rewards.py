@@ -1,7 +1,9 @@
 """Risk limits and the rewards that agents are trained and scored with."""
 
 import math
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from quotelab.functions.elementwise import Values, absolute, at_least, where
 
@@ -44,10 +46,56 @@ class RiskPenalty:
         )
 
 
+class Outcome(NamedTuple):
+    """What a step led to. Its fills are valued at the midprice after it, and `spread_captured` is their edge over it."""
+
+    pnl_change: Values
+    inventory: Values
+    pnl: Values = 0.0
+    vol_z: Values = 0.0
+    traded_value: Values = 0.0
+    spread_captured: Values = 0.0
+
+
+class Terms(NamedTuple):
+    """The three charges and the bonus that turn a step's change in PnL into its reward."""
+
+    inventory_penalty: Values
+    risk_penalty: Values = 0.0
+    fees: Values = 0.0
+    spread_bonus: Values = 0.0
+
+
+class Reward(ABC):
+    """A reward is a dataclass of its settings that gives the terms of a step from the `inputs` of its outcome."""
+
+    inputs = Outcome._fields
+
+    @abstractmethod
+    def terms(self, step: Outcome) -> Terms: ...
+
+    def __call__(self, *figures: Values, **named: Values) -> Values:
+        step = Outcome(*figures, **named)
+        terms = self.terms(step)
+        return step.pnl_change - terms.inventory_penalty - terms.risk_penalty + (terms.spread_bonus - terms.fees)
+
+
 @dataclass(frozen=True)
-class BaseReward:
+class ReplayReward(Reward):
+    """The change in PnL, less a quadratic inventory penalty."""
+
+    inputs = ("pnl_change", "inventory")
+    lambda_inv: float = 0.001
+
+    def terms(self, step: Outcome) -> Terms:
+        return Terms(self.lambda_inv * (step.inventory * step.inventory))
+
+
+@dataclass(frozen=True)
+class BaseReward(Reward):
     """The change in PnL, less a quadratic inventory penalty, fees and the risk penalty."""
 
+    inputs = ("pnl_change", "inventory", "pnl", "traded_value")
     lambda_inv: float = 0.001
     fee_rate: float = 0.0002
     risk_penalty: RiskPenalty = RiskPenalty(inventory_charge=100.0, loss_charge=500.0, kill_charge=1000.0)
@@ -60,10 +108,17 @@ class BaseReward:
         beyond = absolute(inventory) > self.risk_penalty.max_inventory
         return where(beyond, self.risk_penalty.inventory_charge, self.inventory_penalty(inventory))
 
+    def terms(self, step: Outcome) -> Terms:
+        penalties = self.inventory_penalty(step.inventory), self.risk_penalty(step.inventory, step.pnl)
+        return Terms(*penalties, self.fee_rate * step.traded_value)
+
 
 @dataclass(frozen=True)
-class AdaptiveReward:
-    """Penalises inventory more when volatility is unusually high, and steeply beyond a soft limit."""
+class AdaptiveReward(Reward):
+    """Penalises inventory more when volatility is unusually high, and steeply beyond a soft limit.
+
+    It may also charge a fee, and pay `spread_weight` times the captured spread as a bonus.
+    """
 
     lambda_inv: Values = 0.0025
     soft_limit: Values = 30
@@ -71,11 +126,17 @@ class AdaptiveReward:
     excess_square_weight: float = 3.0
     excess_weight: float = 0.5
     risk_penalty: RiskPenalty = RiskPenalty(inventory_charge=200.0, loss_charge=1000.0, kill_charge=2000.0)
+    fee_rate: float = 0.0
+    spread_weight: float = 0.0
 
     def inventory_penalty(self, inventory: Values, vol_z: Values) -> Values:
         excess = at_least(absolute(inventory) - self.soft_limit, 0.0)
         holding = (1 + self.vol_sensitivity * vol_z) * inventory * inventory
         return self.lambda_inv * (holding + excess * (self.excess_square_weight * excess + self.excess_weight))
 
-    def __call__(self, pnl_change: Values, inventory: Values, pnl: Values, vol_z: Values) -> Values:
-        return pnl_change - self.inventory_penalty(inventory, vol_z) - self.risk_penalty(inventory, pnl)
+    def terms(self, step: Outcome) -> Terms:
+        penalties = self.inventory_penalty(step.inventory, step.vol_z), self.risk_penalty(step.inventory, step.pnl)
+        return Terms(*penalties, self.fee_rate * step.traded_value, self.spread_weight * step.spread_captured)
+
+
+REWARD_KINDS = {"replay": ReplayReward, "base": BaseReward, "adaptive": AdaptiveReward}

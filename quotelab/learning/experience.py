@@ -1,107 +1,30 @@
-"""Collecting experience: networks trade all episodes, and their steps become a training buffer."""
+"""Back-testing networks, and what they observed at each step."""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from quotelab.functions.observations import FEATURE_SETS, FEATURES
-from quotelab.functions.quotes import Action, State
-from quotelab.functions.rewards import AdaptiveReward
+from quotelab.functions.elementwise import Values
+from quotelab.functions.observations import FEATURE_SETS
+from quotelab.functions.quotes import State
 from quotelab.learning.network import Network, NetworkAgent
-from quotelab.learning.scoring import with_scores
 from quotelab.operators.backtest import OBSERVED, backtest
 from quotelab.operators.evaluation import OUTCOME_INPUTS, episode_outcomes
-from quotelab.operators.rollouts import BUFFER_SIZE, Advantage, with_advantages
 from quotelab.settings import MarketSettings
 
-GOLDEN_RATIO = 0.6180339887498949
+# The trace columns that `observations` needs, besides `t`.
+OBSERVATION_INPUTS = (*OBSERVED, "inventory_before", "pnl", "pnl_change")
 
 
-def by_policy(values: Mapping[int, float]) -> Column:
-    """A constant per policy as a column."""
-    entries = ", ".join(f"'{key}', double('{value}')" for key, value in values.items())
-    return F.expr(f"CAST(map({entries}) AS map<string, double>)[agent]")
-
-
-def explore(
-    episodes: DataFrame,
-    keys: Sequence[str],
-    networks: Mapping[int, Network],
-    seeds: Mapping[int, int],
-    reward: AdaptiveReward,
-    market: MarketSettings,
-    draw: str,
-) -> DataFrame:
-    """Let each network trade every episode with sampled actions, and reward its steps.
-
-    The reward's parameters may be columns, such as `by_policy` gives. `draw` seeds the market's draws.
-    """
-    agents = {str(key): NetworkAgent(net, market, seeds[key] * GOLDEN_RATIO % 1) for key, net in networks.items()}
-    columns = [*Action._fields, *OBSERVED, "inventory_before", "pnl_change", "vol_z", "done", *OUTCOME_INPUTS]
-    trace = backtest(episodes, keys, agents, market, columns, draw)
+def observations(steps: Mapping[str, Values], market: MarketSettings) -> tuple[Values, ...]:
+    """The features of the states in which the actions of a trace were picked."""
     state = State(
-        **{name: F.col(name) for name in OBSERVED},
-        inventory=F.col("inventory_before"),
-        elapsed=F.col("t") / market.episode_length,
-        pnl=F.expr("pnl - pnl_change"),
-    )
-    return trace.withColumn("reward", reward(*map(F.col, ("pnl_change", "inventory", "pnl", "vol_z")))).select(
-        "agent",
-        *keys,
-        "episode",
-        "t",
-        F.array(*FEATURE_SETS[market.feature_set](state)).alias("obs"),
-        F.array(*Action._fields).alias("actions"),
-        "done",
-        *OUTCOME_INPUTS,
-    )
-
-
-def summary(explored: DataFrame) -> DataFrame:
-    """Per network, its steps and episodes, the mean and size of its rewards, and the statistics of its observations."""
-
-    def per_feature(aggregate: str) -> Column:
-        return F.array(*[F.expr(f"{aggregate}(obs[{i}])") for i in range(FEATURES)])
-
-    return explored.groupBy(F.expr("bigint(agent) AS policy_id")).agg(
-        F.expr("count(*) AS steps"),
-        F.expr("count_if(t = 0) AS episodes"),
-        F.expr("avg(reward) AS reward"),
-        F.expr("sqrt(avg(reward * reward)) AS reward_size"),
-        per_feature("avg").alias("obs_mean"),
-        per_feature("var_pop").alias("obs_var"),
-    )
-
-
-def training_buffers(
-    explored: DataFrame,
-    keys: Sequence[str],
-    networks: Mapping[int, Network],
-    estimator: Advantage,
-    reward_scales: Mapping[int, float],
-    episode_length: int,
-) -> DataFrame:
-    """Explored steps with their probabilities, advantages and value targets.
-
-    Consecutive episodes share a buffer. Standardising advantages within single episodes would hide which of
-    the episodes went well.
-    """
-    episodes_per_buffer = max(2, BUFFER_SIZE // episode_length)
-    scaled = {"policy_id": F.expr("bigint(agent)"), "reward": F.col("reward") * by_policy(reward_scales)}
-    scored = with_scores(explored.withColumns(scaled), networks).selectExpr(
-        "policy_id",
-        *keys,
-        f"episode div {episodes_per_buffer} AS rollout",
-        f"episode * {episode_length} + t AS t",
-        "obs",
-        "actions",
-        "reward",
-        "done",
-        "state_value AS value_est",
-        "log_prob AS old_log_prob",
+        **{name: steps[name] for name in OBSERVED},
+        inventory=steps["inventory_before"],
+        elapsed=steps["t"] / market.episode_length,
+        pnl=steps["pnl"] - steps["pnl_change"],
     )
-    return with_advantages(scored, ["policy_id", *keys, "rollout"], estimator)
+    return FEATURE_SETS[market.feature_set](state)
 
 
 def evaluate(

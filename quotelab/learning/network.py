@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from quotelab.functions.observations import FEATURE_SETS, FEATURES
 from quotelab.functions.quotes import Action, State
 from quotelab.functions.stats import EPSILON
-from quotelab.session import materialize, small_table
+from quotelab.session import materialize
 from quotelab.settings import MarketSettings
 from quotelab.sources.schemas import POLICY_CHECKPOINTS
 from quotelab.sources.store import read_dataset
@@ -125,19 +125,11 @@ def _as_stored(values: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class NetworkAgent:
-    """A network as a trading agent. It takes its preferred action, unless it explores.
-
-    An exploring agent samples from its heads. It shifts the shared draws by `exploration_shift`, so that
-    agents trained side by side don't explore alike.
-    """
+    """A network as a trading agent. It takes its preferred action, or samples from its heads if it `uses_noise`."""
 
     network: Network
     settings: MarketSettings
-    exploration_shift: float | None = None
-
-    @property
-    def uses_noise(self) -> bool:
-        return self.exploration_shift is not None
+    uses_noise: bool = False
 
     def __call__(self, state: State) -> Action:
         obs = np.empty((len(state.mid), FEATURES))
@@ -147,7 +139,7 @@ class NetworkAgent:
         if not self.uses_noise:
             return preferred_action(outputs)
         chances = np.exp(log_chances(outputs))
-        draws = [(draw[:, None] + self.exploration_shift) % 1 for draw in state.noise]
+        draws = [draw[:, None] for draw in state.noise]
         return Action(*((chances[:, head].cumsum(1)[:, :-1] <= draw).sum(1) for head, draw in zip(HEADS, draws)))
 
 
@@ -156,20 +148,16 @@ def read_checkpoints(spark: SparkSession, path: str) -> DataFrame:
     return read_dataset(spark, path, "best", "checkpoints", schema=POLICY_CHECKPOINTS)
 
 
-def checkpoint_table(spark: SparkSession, networks: Mapping[int, Network]) -> DataFrame:
-    """Networks by policy id as rows of a checkpoint table."""
-    rows = [{"policy_id": policy_id, **network.to_row()} for policy_id, network in networks.items()]
-    return small_table(spark, rows, POLICY_CHECKPOINTS)
-
-
-def for_each_team(checkpoints: DataFrame, work: Callable[[dict[int, Network]], DataFrame]) -> DataFrame:
+def for_each_team(
+    checkpoints: DataFrame, work: Callable[[dict], DataFrame], load: Callable[[Row], object] = Network.from_row
+) -> DataFrame:
     """Apply `work` to the networks of a checkpoint table, at most `TEAM_SIZE` at a time, and join the results.
 
     With more than one team, each result is written out before the next team is loaded.
     """
 
-    def team(rows: Sequence[Row]) -> dict[int, Network]:
-        return {row["policy_id"]: Network.from_row(row) for row in rows}
+    def team(rows: Sequence[Row]) -> dict:
+        return {row["policy_id"]: load(row) for row in rows}
 
     first = checkpoints.take(TEAM_SIZE + 1)
     if len(first) <= TEAM_SIZE:

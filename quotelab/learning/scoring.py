@@ -1,11 +1,11 @@
 """Scoring stored steps with their networks, and the loss of proximal policy optimisation over them."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelab.functions.observations import FEATURES
@@ -68,7 +68,7 @@ def with_old_log_prob(steps: DataFrame) -> DataFrame:
     return steps.withColumn("old_log_prob", F.expr(parts)).drop("log_probs")
 
 
-def losses(scored: DataFrame, *keys: str, objective: Objective = Objective()) -> DataFrame:
+def losses(scored: DataFrame, *keys: str, objective: Objective = Objective(), also: Sequence[Column] = ()) -> DataFrame:
     """The parts of the loss and the divergence from the logged policy, over each group of scored steps."""
     ratio, advantage = F.expr("exp(log_prob - old_log_prob)"), F.col("std_advantage")
     clipped = F.least(F.greatest(ratio, F.lit(1 - objective.clip)), F.lit(1 + objective.clip))
@@ -81,4 +81,5 @@ def losses(scored: DataFrame, *keys: str, objective: Objective = Objective()) ->
         entropy.alias("mean_entropy"),
         (actor + objective.value_weight * value - objective.entropy_weight * entropy).alias("total_loss"),
         F.expr("avg(old_log_prob - log_prob) AS kl_div"),
+        *also,
     )

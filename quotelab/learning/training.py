@@ -1,31 +1,44 @@
 """The training loop of proximal policy optimisation, for many runs side by side.
 
-In each update, all runs trade all episodes in one Spark job and learn from those steps in another. Every
-update is committed with its checkpoints and logs, so training resumes where it stopped.
+The episodes are dealt into shards by a hash. In each round, every worker of a run takes the next shard and makes a
+fixed number of updates on it, and Spark averages the workers' weights and Adam moments. Workers are numbered by the
+data, so the result doesn't depend on the cluster. Every round is committed, and training resumes where it stopped.
 """
 
+import itertools
 import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from quotelab.functions.rewards import AdaptiveReward
 from quotelab.learning import experience
-from quotelab.learning.network import TEAM_SIZE, Network, checkpoint_table
+from quotelab.learning.network import TEAM_SIZE, Network
+from quotelab.learning.practice import (
+    EPISODE_LINE,
+    UPDATE_LINE,
+    Practice,
+    Trainee,
+    one_update,
+    pack_episodes,
+    unpack_episodes,
+)
 from quotelab.learning.scoring import Objective
-from quotelab.learning.updates import Optimiser, Progress, one_pass
-from quotelab.operators.evaluation import episode_outcomes, network_figures
-from quotelab.operators.rollouts import Advantage
+from quotelab.learning.updates import Learner, Optimiser, Progress, Rota, averaged, learner_table
+from quotelab.operators.evaluation import network_figures
+from quotelab.operators.series import POSITION, Series
 from quotelab.operators.stopping import Decay
-from quotelab.session import cached, small_table
-from quotelab.settings import REALISTIC, MarketSettings
+from quotelab.session import arrow_schema, fan_out, materialize, small_table
 from quotelab.sources.store import Draft, Store
 
-TRAINING_LOG = """
-    policy_id bigint, update int, timesteps bigint, episodes bigint, reward double, policy_loss double,
-    value_loss double, entropy double, kl_div double, learning_rate double, entropy_coef double,
-    eval_sharpe double, eval_pnl double
+HASH_ORDER = Series(["corpus"], ["draw", "symbol", "episode"], slice_width=2**52)
+
+TRAINING_LOG = f"policy_id bigint, {UPDATE_LINE}, eval_sharpe double, eval_pnl double"
+WORK = f"""
+    policy_id bigint, worker int, weight double, state array<double>, reward_scale double, diverged boolean,
+    updates array<struct<{UPDATE_LINE}>>, episodes array<struct<{EPISODE_LINE}>>
 """
 RUNS = """
     policy_id bigint, seed int, lambda_inv double, soft_limit int, status string, error_text string,
@@ -34,42 +47,50 @@ RUNS = """
 
 
 @dataclass(frozen=True)
-class TrainingSettings:
+class TrainingSettings(Practice):
     """How long and how fast networks learn, and when they stop.
 
     Attributes:
-        updates: how often every episode is traded and learned from.
-        evaluate_every: updates between evaluations, after which the best network so far is kept.
+        timesteps: the steps that each worker collects at least. Training goes on until every episode has been used.
+        sync_every: the updates in a round, after which the workers are averaged.
+        workers: how many train a run side by side; by default the square root of the number of shards.
+        hold_out_every: one episode in so many is kept for evaluations.
+        evaluate_every: rounds between evaluations, after which the best network so far is kept.
         patience: evaluations in a row without a better Sharpe ratio that end a run.
         max_kl: divergence within one update that ends a run.
     """
 
-    market: MarketSettings = REALISTIC
-    updates: int = 4
+    timesteps: int = 65_536
+    sync_every: int = 4
+    workers: int | None = None
+    hold_out_every: int = 5
     epochs: int = 4
-    batch_size: int = 256
+    batch_size: int = 64
     hidden: int = 128
     learning_rate: Decay = Decay(0.0003, 0.0003)
     entropy_weight: Decay = Decay(0.01, 0.01)
     objective: Objective = Objective()
-    advantage: Advantage = Advantage()
     evaluate_every: int | None = None
     patience: int | None = None
     max_kl: float | None = None
 
-    def optimiser(self, updates_done: int) -> Optimiser:
-        progress = updates_done / self.updates
+    def optimiser(self, updates_done: int, updates: int) -> Optimiser:
+        """The first of the updates uses the start of each decay, and the last one its end."""
+        progress = updates_done / max(updates - 1, 1)
         objective = replace(self.objective, entropy_weight=self.entropy_weight.at(progress))
         return Optimiser(objective, self.learning_rate.at(progress), self.epochs, self.batch_size)
 
 
 @dataclass
 class Run:
-    """One network to train and how far it has come. A run goes on while its status is `ok`."""
+    """One network to train and how far it has come. A run goes on while its status is `ok`.
+
+    `lambda_inv` and `soft_limit`, where given, replace those of the settings' reward.
+    """
 
     seed: int
-    lambda_inv: float = AdaptiveReward.lambda_inv
-    soft_limit: int = AdaptiveReward.soft_limit
+    lambda_inv: float | None = None
+    soft_limit: int | None = None
     status: str = "ok"
     error_text: str | None = None
     updates: int = 0
@@ -82,14 +103,9 @@ class Run:
     def fail(self, reason: str) -> None:
         self.status, self.error_text = "failed", reason
 
-    def scale_for(self, reward_size: float, advantage: Advantage) -> float:
-        """The factor that brings value targets to about 1, fixed by the first rewards of the run.
-
-        Larger targets would let the value loss take over the layers that it shares with the policy.
-        """
-        if self.reward_scale is None:
-            self.reward_scale = max(1 - advantage.discount * advantage.smoothing, 0.001) / (reward_size or 1.0)
-        return self.reward_scale
+    def adjust(self, settings: TrainingSettings) -> TrainingSettings:
+        own = {name: value for name in ("lambda_inv", "soft_limit") if (value := getattr(self, name)) is not None}
+        return replace(settings, reward=replace(settings.reward, **own))
 
     def record_evaluation(self, sharpe: float, patience: int | None) -> None:
         if self.best_sharpe is None or sharpe > self.best_sharpe:
@@ -100,21 +116,54 @@ class Run:
             self.status = "stagnated"
 
 
-def train(
-    episodes: DataFrame, keys: Sequence[str], planned: Sequence[Run], settings: TrainingSettings, store: Store
-) -> DataFrame:
+@dataclass(frozen=True)
+class Syllabus:
+    """The packed training episodes by `turn` and `worker`, the ticks of the held-out ones, and the updates to make."""
+
+    shards: DataFrame
+    held_out: DataFrame
+    turns: int
+    updates: int
+
+    @classmethod
+    def of(cls, ticks: DataFrame, settings: TrainingSettings) -> "Syllabus":
+        """Deal out the episodes that have a step. A single one has to serve for evaluations too."""
+        packed = pack_episodes(ticks).where("ticks > 1").selectExpr("*", "0 AS corpus", "xxhash64(symbol, episode) AS draw")
+        packed = materialize(HASH_ORDER.number(materialize(packed, "episodes")).drop("corpus", "draw"), "dealt-episodes")
+        count, every = packed.count(), settings.hold_out_every
+        training = count - math.ceil(count / every) if count > 1 else count
+        shard_episodes = settings.sync_every * max(1, settings.buffer_size // settings.market.episode_length)
+        rota = Rota.of(math.ceil(training / shard_episodes), settings.workers)
+        rank = F.expr(f"{POSITION} - {POSITION} div {every} - 1")
+        shards = packed.where(f"{POSITION} % {every} != 0 OR {count} = 1").withColumns(rota.places(rank))
+        held_out = packed.where(f"{POSITION} % {every} = 0").selectExpr(
+            "symbol", "episode", "posexplode(arrays_zip(midprice, spread)) AS (t, tick)"
+        )
+        rounds = max(rota.turns, math.ceil(settings.timesteps / (settings.sync_every * settings.buffer_size)))
+        shards = materialize(shards.hint("rebalance", "turn"), "shards", "turn")
+        return cls(shards, held_out.select("symbol", "episode", "t", "tick.*"), rota.turns, rounds * settings.sync_every)
+
+
+def train(syllabus: Syllabus, planned: Sequence[Run], settings: TrainingSettings, store: Store) -> DataFrame:
     """Train or resume the runs, whose policy ids count from 1, and return how each of them ended.
 
-    The store gets `checkpoints` (the latest networks), `best` (the best evaluated ones), `episode_log` and
-    `training_log`. A run that fails doesn't affect the others.
+    The store gets `checkpoints` (the latest networks with their optimiser state; its history has those of every round,
+    by `timesteps`), `best` (the best evaluated ones), `episode_log` and `training_log`. A run that fails doesn't affect
+    the others.
     """
     runs = dict(enumerate(_resumed(planned, store), 1))
-    while waiting := [key for key, run in runs.items() if run.status == "ok" and run.updates < settings.updates]:
-        done = min(runs[key].updates for key in waiting)
-        team = [key for key in waiting if runs[key].updates == done][:TEAM_SIZE]
-        with store.commit() as draft:
-            _update(episodes, keys, {key: runs[key] for key in team}, settings, draft)
-            draft.notes["runs"] = [asdict(run) for run in runs.values()]
+
+    def unfinished(keys: Sequence[int]) -> dict[int, Run]:
+        return {key: runs[key] for key in keys if runs[key].status == "ok" and runs[key].updates < syllabus.updates}
+
+    while waiting := unfinished(list(runs)):
+        done = min(run.updates for run in waiting.values())
+        team = list(itertools.islice((key for key, run in waiting.items() if run.updates == done), TEAM_SIZE))
+        learners = _current_learners(unfinished(team), settings, store)
+        while members := unfinished(team):
+            with store.commit() as draft:
+                learners = _round(syllabus, members, learners, settings, draft)
+                draft.notes["runs"] = [asdict(run) for run in runs.values()]
     return small_table(store.spark, [{"policy_id": key, **asdict(run)} for key, run in runs.items()], RUNS)
 
 
@@ -127,73 +176,87 @@ def _resumed(planned: Sequence[Run], store: Store) -> list[Run]:
     return stored
 
 
-def _current_networks(runs: dict[int, Run], settings: TrainingSettings, store: Store) -> dict[int, Network]:
-    networks = {key: Network.untrained(run.seed, settings.hidden) for key, run in runs.items()}
+def _current_learners(runs: dict[int, Run], settings: TrainingSettings, store: Store) -> dict[int, Learner]:
+    learners = {key: Learner.fresh(Network.untrained(run.seed, settings.hidden)) for key, run in runs.items()}
     if "checkpoints" in store:
-        saved = store.read("checkpoints")
-        for row in saved.where(saved["policy_id"].isin(list(runs))).collect():
-            networks[row["policy_id"]] = Network.from_row(row)
-    return networks
-
-
-def _update(
-    episodes: DataFrame, keys: Sequence[str], runs: dict[int, Run], settings: TrainingSettings, draft: Draft
-) -> None:
-    """Take runs that have come equally far one update further, and write the results to the draft."""
-    number = 1 + next(iter(runs.values())).updates
-    collected, trained = _trade_and_learn(episodes, keys, runs, number, settings, draft)
-    optimiser = settings.optimiser(number - 1)
-    rates = {"learning_rate": optimiser.learning_rate, "entropy_coef": optimiser.objective.entropy_weight}
-
-    networks, log = {}, {}
+        for row in store.read("checkpoints").where(F.col("policy_id").isin(list(runs))).collect():
+            learners[row["policy_id"]] = Learner.from_row(row)
+    return learners
+
+
+def _work(
+    syllabus: Syllabus, turn: int, runs: dict[int, Run], learners: dict[int, Learner], settings: TrainingSettings
+) -> DataFrame:
+    """One row per run and worker, after the round's updates on its shard. A worker that diverges stops there."""
+    schema, planned = arrow_schema(WORK), syllabus.updates
+
+    def practise(group: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
+        (key, worker), episodes = (part.as_py() for part in group), unpack_episodes(shard.sort_by(POSITION))
+        run = runs[key]
+        trainee, lines, finished, diverged = Trainee(learners[key], run.reward_scale, run.updates), [], [], False
+        while len(lines) < settings.sync_every and not diverged and trainee.learner.network.is_finite():
+            trainee, line, episode_lines = one_update(
+                trainee,
+                lambda position: episodes[position % len(episodes)],
+                run.adjust(settings),
+                settings.optimiser(trainee.updates, planned),
+                seed=[run.seed, worker],
+            )
+            lines, finished = [*lines, line], finished + episode_lines
+            diverged = settings.max_kl is not None and line["kl_div"] > settings.max_kl
+        row = key, worker, 1.0, trainee.learner.state(), trainee.reward_scale, diverged, lines, finished
+        return pa.table([[value] for value in row], schema=schema)
+
+    shards = syllabus.shards.where(F.col("turn") == turn).withColumn("policy_id", F.explode(F.lit(list(runs))))
+    work = fan_out(shards, "policy_id", "worker").groupBy("policy_id", "worker").applyInArrow(practise, WORK)
+    return materialize(work, "training-round")
+
+
+def _update_lines(work: DataFrame) -> list[dict]:
+    """Each run's updates in order, averaged over its workers."""
+    averages = ["reward", *Progress._fields, "learning_rate", "entropy_coef"]
+    lines = work.select("policy_id", "worker", "reward_scale", "diverged", F.inline("updates"))
+    summary = lines.groupBy("policy_id", "update").agg(
+        F.expr("count(*) AS buffers"),
+        F.expr("sum(episodes) AS episodes"),
+        F.expr("min_by(reward_scale, worker) AS reward_scale"),
+        F.expr("max(diverged) AS diverged"),
+        *[F.avg(name).alias(name) for name in averages],
+    )
+    return [row.asDict() for row in sorted(summary.collect())]
+
+
+def _round(
+    syllabus: Syllabus, runs: dict[int, Run], learners: dict[int, Learner], settings: TrainingSettings, draft: Draft
+) -> dict[int, Learner]:
+    """Take runs that have come equally far one round further, write the results, and return their new learners."""
+    number = next(iter(runs.values())).updates // settings.sync_every
+    work = _work(syllabus, number % syllabus.turns, runs, learners, settings)
+    draft.append("episode_log", work.select("policy_id", F.inline("episodes")), "csv")
+    lines, learners, log = _update_lines(work), averaged(work, learners), {}
     for key, run in runs.items():
-        if key not in trained:
+        own = [line for line in lines if line["policy_id"] == key]
+        if not own:
             run.fail("there are no episodes to trade")
-            continue
-        (network, progress), seen = trained[key], collected[key]
-        if not (network.is_finite() and all(map(math.isfinite, (seen.reward, *progress)))):
+        elif not learners[key].network.is_finite():
             run.fail("the reward or the loss is not finite")
-            continue
-        run.updates, run.timesteps, networks[key] = number, run.timesteps + seen.steps, network
-        if settings.max_kl is not None and progress.kl_div > settings.max_kl:
-            run.status = "diverged"
-        log[key] = {"update": number, "timesteps": run.timesteps, **seen.asDict(), **progress._asdict(), **rates}
-
-    if settings.evaluate_every and number % settings.evaluate_every == 0:
-        for row in network_figures(experience.evaluate(episodes, keys, networks, settings.market)).collect():
+        else:
+            log[key], run.updates, run.reward_scale = own, own[-1]["update"], own[0]["reward_scale"]
+            run.status = "diverged" if own[0]["diverged"] else "ok"
+            for line in own:
+                line["timesteps"] = run.timesteps = run.timesteps + line["buffers"] * settings.buffer_size
+
+    def save(name: str, keys: Sequence[int]) -> None:
+        rows = [(learners[key], {"policy_id": key, "timesteps": runs[key].timesteps}) for key in keys]
+        draft.upsert(name, learner_table(draft.spark, rows, "timesteps bigint"), ["policy_id"])
+
+    if settings.evaluate_every and (number + 1) % settings.evaluate_every == 0:
+        networks = {key: learners[key].network for key in log}
+        for row in network_figures(experience.evaluate(syllabus.held_out, ["symbol"], networks, settings.market)).collect():
             runs[int(row.agent)].record_evaluation(row.sharpe, settings.patience)
-            log[int(row.agent)].update(eval_sharpe=row.sharpe, eval_pnl=row.pnl)
-        best = {key: network for key, network in networks.items() if runs[key].best_update == number}
-        if best:
-            draft.upsert("best", checkpoint_table(draft.spark, best), ["policy_id"])
-    draft.upsert("checkpoints", checkpoint_table(draft.spark, networks), ["policy_id"])
-    draft.append("training_log", small_table(draft.spark, log.values(), TRAINING_LOG), "csv")
-
-
-def _trade_and_learn(
-    episodes: DataFrame,
-    keys: Sequence[str],
-    runs: dict[int, Run],
-    number: int,
-    settings: TrainingSettings,
-    draft: Draft,
-) -> tuple[dict[int, Row], dict[int, tuple[Network, Progress]]]:
-    """Trade and log all episodes, and learn from them. Returns each run's summary and its trained network."""
-    market, networks = settings.market, _current_networks(runs, settings, draft)
-    reward = AdaptiveReward(
-        experience.by_policy({key: run.lambda_inv for key, run in runs.items()}),
-        experience.by_policy({key: run.soft_limit for key, run in runs.items()}),
-    )
-    seeds = {key: run.seed for key, run in runs.items()}
-    with cached(experience.explore(episodes, keys, networks, seeds, reward, market, f"update-{number}")) as explored:
-        collected = {row.policy_id: row for row in experience.summary(explored).collect()}
-        line = ["bigint(agent) AS policy_id", f"{number} AS update", "* EXCEPT (agent)"]
-        draft.append("episode_log", episode_outcomes(explored, keys).selectExpr(*line), "csv")
-
-        estimator = settings.advantage
-        scales = {key: runs[key].scale_for(seen.reward_size, estimator) for key, seen in collected.items()}
-        buffers = experience.training_buffers(explored, keys, networks, estimator, scales, market.episode_length)
-        if market.normalise:
-            # The weights are trained on inputs as the next update will see them.
-            networks = {key: networks[key].having_seen(r.steps, r.obs_mean, r.obs_var) for key, r in collected.items()}
-        return collected, one_pass(buffers, networks, settings.optimiser(number - 1), seed=number)
+            log[int(row.agent)][-1].update(eval_sharpe=row.sharpe, eval_pnl=row.pnl)
+        if best := [key for key in log if runs[key].best_update == runs[key].updates]:
+            save("best", best)
+    save("checkpoints", list(log))
+    draft.append("training_log", small_table(draft.spark, itertools.chain(*log.values()), TRAINING_LOG), "csv")
+    return learners

@@ -1,23 +1,35 @@
 """Data-parallel policy updates.
 
-In one pass, every task improves its own copy of each network on the steps it holds, and Spark averages the
-copies by their number of steps (Zinkevich et al., Parallelized stochastic gradient descent, 2010). Only the
-averaged weights come back to the application; the steps never do.
+Training data is dealt into shards of a fixed size. In each turn, a few workers improve their own copies of a network on
+one shard each, and Spark averages the copies (Stich, Local SGD converges fast and communicates little, 2019). Shards and
+workers follow from the data alone, so any cluster learns the same weights. Only the averages come back to the
+application; the steps never do.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+import itertools
+import logging
+import math
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from quotelab.functions.observations import FEATURES
 from quotelab.functions.stats import EPSILON
 from quotelab.learning.network import HEADS, VALUE, Network, activations, chosen_outputs, log_chances, matrix, per_head
 from quotelab.learning.scoring import Objective, losses, with_scores
+from quotelab.session import fan_out, materialize, small_table
+from quotelab.sources.schemas import POLICY_CHECKPOINTS
 
+log = logging.getLogger(__name__)
+
+LEARNER = f"{POLICY_CHECKPOINTS}, optimizer_steps bigint, mean_slope array<float>, mean_square array<float>"
+SHARD_STEPS = 16_384
+NUMBERS_PER_PIECE = 8192
 STEP_COLUMNS = ["policy_id", "obs", "actions", "old_log_prob", "std_advantage", "value_target"]
 
 # The decay of Adam's first and second moment.
@@ -47,12 +59,13 @@ class Batch(NamedTuple):
 
 
 class Progress(NamedTuple):
-    """Means over the mini-batches of the last epoch."""
+    """Means over the mini-batches of the last epoch. `capped_share` is that of the steps beyond `MAX_LOG_RATIO`."""
 
     policy_loss: float
     value_loss: float
     entropy: float
     kl_div: float
+    capped_share: float
 
 
 def gradient(weights: Sequence[np.ndarray], batch: Batch, objective: Objective) -> tuple[np.ndarray, Progress]:
@@ -78,9 +91,8 @@ def gradient(weights: Sequence[np.ndarray], batch: Batch, objective: Objective)
         parts = [(slope.T @ layer_input).ravel(), slope.sum(axis=0), *parts]
         if layer_weights is not None:
             slope = slope @ layer_weights * (1 - layer_input**2)
-    progress = Progress(
-        -np.minimum(gain, clipped_gain).mean(), (error**2).mean(), surprise.sum(axis=1).mean(), -log_ratio.mean()
-    )
+    figures = -np.minimum(gain, clipped_gain), error**2, surprise.sum(axis=1), -log_ratio, log_ratio > MAX_LOG_RATIO
+    progress = Progress(*(values.mean() for values in figures))
     return np.concatenate(parts), progress
 
 
@@ -90,84 +102,137 @@ def _shaped_like(vector: np.ndarray, weights: Sequence[np.ndarray]) -> list[np.n
     return [piece.reshape(values.shape) for piece, values in zip(pieces, weights)]
 
 
-class _LocalCopy:
-    """One task's copy of a network while it trains, in single precision."""
-
-    def __init__(self, network: Network, optimiser: Optimiser, seed: int):
-        self.optimiser, self.random = optimiser, np.random.default_rng(seed)
-        self.vector = np.concatenate([values.ravel() for values in network.weights], dtype=np.float32)
-        self.weights = _shaped_like(self.vector, network.weights)
-        self.mean_slope, self.mean_square = np.zeros_like(self.vector), np.zeros_like(self.vector)
-        self.moves = self.steps = 0
-        self.progress = np.zeros(len(Progress._fields))
-
-    def train(self, steps: Batch) -> None:
-        count = len(steps.inputs)
-        for _ in range(self.optimiser.epochs):
-            seen = np.zeros_like(self.progress)
-            for picks in np.array_split(self.random.permutation(count), -(-count // self.optimiser.batch_size)):
-                batch = Batch(*(column[picks] for column in steps))
-                slope, progress = gradient(self.weights, batch, self.optimiser.objective)
-                self._move(slope)
+@dataclass(frozen=True, eq=False)
+class Learner:
+    """A network with the state of its optimiser: Adam's two moments in single precision, and the steps it has taken."""
+
+    network: Network
+    mean_slope: np.ndarray
+    mean_square: np.ndarray
+    optimizer_steps: int = 0
+
+    @classmethod
+    def fresh(cls, network: Network) -> "Learner":
+        return cls(network, *np.zeros((2, sum(values.size for values in network.weights)), np.float32))
+
+    @classmethod
+    def from_row(cls, row: Row | Mapping) -> "Learner":
+        """From a checkpoint with or without optimiser state."""
+        if "mean_slope" not in row:
+            return cls.fresh(Network.from_row(row))
+        moments = np.array([row["mean_slope"], row["mean_square"]], np.float32)
+        return cls(Network.from_row(row), *moments, row["optimizer_steps"])
+
+    def to_row(self) -> dict:
+        return {**vars(self), **self.network.to_row()}
+
+    def after(self, steps: Batch, optimiser: Optimiser, random: np.random.Generator) -> tuple["Learner", Progress]:
+        """Learn from the steps, in single precision."""
+        steps = Batch(*(column.astype(np.float32) if column.dtype.kind == "f" else column for column in steps))
+        vector = np.concatenate(self.network.weights, axis=None, dtype=np.float32)
+        weights, count, moves = _shaped_like(vector, self.network.weights), len(steps.inputs), self.optimizer_steps
+        mean_slope, mean_square = self.mean_slope.copy(), self.mean_square.copy()
+        for _ in range(optimiser.epochs):
+            seen = np.zeros(len(Progress._fields))
+            for picks in np.array_split(random.permutation(count), -(-count // optimiser.batch_size)):
+                slope, progress = gradient(weights, Batch(*(column[picks] for column in steps)), optimiser.objective)
+                slope *= min(1.0, optimiser.max_grad_norm / (float(np.linalg.norm(slope)) + EPSILON))
+                moves += 1
+                mean_slope += (1 - MOMENTUM) * (slope - mean_slope)
+                mean_square += (1 - RESCALING) * (slope * slope - mean_square)
+                rate = optimiser.learning_rate * (1 - RESCALING**moves) ** 0.5 / (1 - MOMENTUM**moves)
+                vector -= rate * mean_slope / (np.sqrt(mean_square) + EPSILON)
                 seen += len(picks) * np.array(progress)
-        self.steps += count
-        self.progress += seen
-
-    def _move(self, slope: np.ndarray) -> None:
-        slope *= min(1.0, self.optimiser.max_grad_norm / (float(np.linalg.norm(slope)) + EPSILON))
-        self.moves += 1
-        self.mean_slope += (1 - MOMENTUM) * (slope - self.mean_slope)
-        self.mean_square += (1 - RESCALING) * (slope * slope - self.mean_square)
-        rate = self.optimiser.learning_rate * (1 - RESCALING**self.moves) ** 0.5 / (1 - MOMENTUM**self.moves)
-        self.vector -= rate * self.mean_slope / (np.sqrt(self.mean_square) + EPSILON)
-
-    def sums(self) -> np.ndarray:
-        """The number of steps, then progress and weights, each weighted by that number."""
-        return np.concatenate([[self.steps], self.progress, self.steps * self.vector.astype(np.float64)])
-
-
-def one_pass(
-    steps: DataFrame, networks: Mapping[int, Network], optimiser: Optimiser, seed: int = 0
-) -> dict[int, tuple[Network, Progress]]:
-    """Train each network on all the steps of its `policy_id`. Networks without steps are left out."""
-
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        copies = {policy_id: _LocalCopy(network, optimiser, seed) for policy_id, network in networks.items()}
-        for batch in batches:
-            owners, obs = batch["policy_id"].to_numpy(), matrix(batch["obs"], FEATURES)
-            chosen = chosen_outputs(matrix(batch["actions"], len(HEADS)))
-            targets = [batch[name].to_numpy(zero_copy_only=False).astype(np.float32) for name in STEP_COLUMNS[3:]]
-            for policy_id in np.unique(owners):
-                own = owners == policy_id
-                inputs = networks[policy_id].normalise(obs[own]).astype(np.float32)
-                copies[policy_id].train(Batch(inputs, chosen[own], *(column[own] for column in targets)))
-        for policy_id, copy in copies.items():
-            if copy.steps:
-                sums = copy.sums()
-                columns = [pa.repeat(policy_id, len(sums)), np.arange(len(sums), dtype=np.int32), sums]
-                yield pa.record_batch(columns, ["policy_id", "slot", "value"])
-
-    totals = (
-        steps.where(steps["policy_id"].isin(list(networks)))
-        .select(*STEP_COLUMNS)
-        .mapInArrow(train, "policy_id bigint, slot int, value double")
-        .groupBy("policy_id", "slot")
-        .sum("value")
-        .toArrow()
-        .sort_by("slot")
+        trained = Learner(self.network.with_weights(weights), mean_slope, mean_square, moves)
+        return trained, Progress(*(seen / count).tolist())
+
+    def _parts(self) -> list[np.ndarray]:
+        network = self.network
+        counts = np.array([self.optimizer_steps, network.obs_count])
+        return [counts, network.obs_mean, network.obs_var, self.mean_slope, self.mean_square, *network.weights]
+
+    def state(self) -> np.ndarray:
+        """Everything as one vector, for averaging."""
+        return np.concatenate(self._parts(), axis=None, dtype=np.float64)
+
+    def moved_to(self, mean_state: np.ndarray, copies: int) -> "Learner":
+        """The learner with the mean state of its trained copies, whose normaliser has seen what they all saw."""
+        (moves, seen), *parts = _shaped_like(mean_state, self._parts())
+        obs_mean, obs_var, mean_slope, mean_square, *weights = (part.astype(np.float32) for part in parts)
+        obs_count = self.network.obs_count + round(copies * (seen - self.network.obs_count))
+        network = Network((), obs_count, obs_mean.astype(float), obs_var.astype(float)).with_weights(weights)
+        return Learner(network, mean_slope, mean_square, round(moves))
+
+
+def learner_table(spark: SparkSession, learners: Iterable[tuple[Learner, Mapping]], also: str) -> DataFrame:
+    """A checkpoint table of learners, each with its `policy_id` and the further columns declared in `also`."""
+    return small_table(spark, [{**learner.to_row(), **fields} for learner, fields in learners], f"{LEARNER}, {also}")
+
+
+class Rota(NamedTuple):
+    """Shards laid out as successive turns of simultaneous workers."""
+
+    turns: int
+    workers: int
+
+    @classmethod
+    def of(cls, shards: int, workers: int | None = None) -> "Rota":
+        """By default both grow with the square root of the shards: more data means more updates, and steadier ones."""
+        workers = max(1, min(workers or math.isqrt(shards), shards))
+        return cls(max(1, math.ceil(shards / workers)), workers)
+
+    def places(self, number: Column) -> dict[str, Column]:
+        """The `turn` and `worker` of rows that are dealt out by a number."""
+        place = F.pmod(number, F.lit(self.turns * self.workers))
+        return {"turn": F.floor(place / self.workers).cast("int"), "worker": (place % self.workers).cast("int")}
+
+
+def averaged(copies: DataFrame, learners: Mapping[int, Learner]) -> dict[int, Learner]:
+    """Each `policy_id`'s learner moved to the mean `state` of its workers, by their `weight`.
+
+    States are averaged piece by piece, always in the order of the workers.
+    """
+
+    def mean(pieces: pa.Table) -> pa.Table:
+        pieces = pieces.sort_by("worker")
+        values = pieces["piece"].combine_chunks().flatten().to_numpy().reshape(len(pieces), -1)
+        piece = np.average(values, axis=0, weights=pieces["weight"].to_numpy())
+        place = {name: pieces[name][:1] for name in ("policy_id", "start")}
+        return pa.table({**place, "copies": [len(pieces)], "piece": [piece]})
+
+    cut = copies.selectExpr("*", f"explode(sequence(1, size(state), {NUMBERS_PER_PIECE})) AS start").selectExpr(
+        "policy_id", "start", "worker", "weight", f"slice(state, start, {NUMBERS_PER_PIECE}) AS piece"
     )
-    owners, values = totals["policy_id"].to_numpy(), totals["sum(value)"].to_numpy()
-    trained = {}
-    for policy_id in np.unique(owners).tolist():
-        count, progress, vector = np.split(values[owners == policy_id], [1, 1 + len(Progress._fields)])
-        network = networks[policy_id]
-        averaged = network.with_weights(_shaped_like(vector / count, network.weights))
-        trained[policy_id] = averaged, Progress(*(progress / count).tolist())
-    return trained
+    schema = "policy_id bigint, start int, copies bigint, piece array<double>"
+    means, moved = cut.groupBy("policy_id", "start").applyInArrow(mean, schema).toArrow().sort_by("start"), {}
+    for key in means["policy_id"].unique().to_pylist():
+        own = means.filter(means["policy_id"].to_numpy() == key)
+        moved[key] = learners[key].moved_to(own["piece"].combine_chunks().flatten().to_numpy(), own["copies"][0].as_py())
+    return moved
+
+
+def _one_turn(
+    shards: DataFrame, learners: Mapping[int, Learner], optimiser: Optimiser, seed: Sequence[int]
+) -> dict[int, Learner]:
+    """Train each learner on its shards side by side. Learners without one are left out."""
+
+    def train(shard: pa.Table) -> pa.Table:
+        (steps,) = shard.sort_by("draw").combine_chunks().to_batches()
+        learner, worker = learners[steps["policy_id"][0].as_py()], steps["worker"][0].as_py()
+        inputs = learner.network.normalise(matrix(steps["obs"], FEATURES))
+        targets = [steps[name].to_numpy() for name in STEP_COLUMNS[3:]]
+        batch = Batch(inputs, chosen_outputs(matrix(steps["actions"], len(HEADS))), *targets)
+        trained, _ = learner.after(batch, optimiser, np.random.default_rng([*seed, worker]))
+        owner = {name: steps[name][:1] for name in ("policy_id", "worker")}
+        return pa.table({**owner, "weight": [float(len(steps))], "state": [trained.state()]})
+
+    own = fan_out(shards.where(F.col("policy_id").isin(list(learners))), "policy_id", "worker")
+    schema = "policy_id bigint, worker int, weight double, state array<double>"
+    return averaged(own.groupBy("policy_id", "worker").applyInArrow(train, schema), learners)
 
 
 class Improvement(NamedTuple):
-    network: Network
+    learner: Learner
     steps: int
     loss_before: float
     loss_after: float
@@ -175,33 +240,44 @@ class Improvement(NamedTuple):
 
 def improve(
     steps: DataFrame,
-    networks: Mapping[int, Network],
+    learners: Mapping[int, Learner],
     optimiser: Optimiser = Optimiser(),
     passes: int = 4,
     attempts: int = 6,
 ) -> dict[int, Improvement]:
-    """Train each network for several passes over its stored steps, and measure its loss before and after.
+    """Train each learner for several passes over its stored steps, and measure its loss before and after.
 
-    A network whose loss didn't fall starts over at a lower learning rate. If that never helps, it keeps its
-    weights. Networks without steps are left out.
+    One whose loss didn't fall starts over at a lower learning rate; it is an error if that never helps. Learners
+    without steps are left out. Steps so unlikely under the logged policy that their gradient is capped are reported.
     """
 
-    def measure(candidates: Mapping[int, Network]) -> list:
-        return losses(with_scores(steps, candidates), "policy_id", objective=optimiser.objective).collect()
+    def measure(candidates: Mapping[int, Learner]) -> dict[int, Row]:
+        scored = with_scores(steps, {key: learner.network for key, learner in candidates.items()})
+        capped = F.expr(f"count_if(log_prob - old_log_prob > {MAX_LOG_RATIO}) AS capped")
+        rows = losses(scored, "policy_id", objective=optimiser.objective, also=[capped]).collect()
+        for row in rows:
+            if row.capped:
+                log.warning("the probability ratio of %d steps of policy %d is capped", row.capped, row.policy_id)
+        return {row.policy_id: row for row in rows}
+
+    before, results = measure(learners), {}
+    if not before:
+        return results
+    rotas = {key: Rota.of(math.ceil(row.steps / SHARD_STEPS)) for key, row in before.items()}
+    places = {key: rota.places(F.col("draw")) for key, rota in rotas.items()}
+    dealt = steps.where(F.col("policy_id").isin(list(before))).withColumn("draw", F.xxhash64(*STEP_COLUMNS))
+    for name in ("turn", "worker"):
+        dealt = dealt.withColumn(name, F.coalesce(*[F.when(F.col("policy_id") == key, own[name]) for key, own in places.items()]))
+    shards = materialize(dealt.hint("rebalance", "turn"), "shards", "turn")
 
-    results = {
-        row.policy_id: Improvement(networks[row.policy_id], row.steps, row.total_loss, row.total_loss)
-        for row in measure(networks)
-    }
     for attempt in range(attempts):
-        training = {key: result.network for key, result in results.items() if result.network is networks[key]}
-        if not training:
-            break
+        training = {key: learners[key] for key in before if key not in results}
         careful = replace(optimiser, learning_rate=optimiser.learning_rate / 4**attempt)
-        for number in range(passes):
-            training = {key: network for key, (network, _) in one_pass(steps, training, careful, number).items()}
-        for row in measure(training):
-            result = results[row.policy_id]
-            if row.total_loss < result.loss_before:
-                results[row.policy_id] = result._replace(network=training[row.policy_id], loss_after=row.total_loss)
-    return results
+        for number, turn in itertools.product(range(passes), range(max(rotas[key].turns for key in training))):
+            training |= _one_turn(shards.where(F.col("turn") == turn), training, careful, [number, turn])
+        for key, row in measure(training).items():
+            if row.total_loss < before[key].total_loss:
+                results[key] = Improvement(training[key], row.steps, before[key].total_loss, row.total_loss)
+        if len(results) == len(before):
+            return results
+    raise ArithmeticError(f"no learning rate lowered the loss of the policies {sorted(before.keys() - results.keys())}")

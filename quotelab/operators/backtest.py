@@ -7,36 +7,45 @@ array operation per step.
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import BooleanType, DoubleType, IntegerType, StringType, StructField, StructType
 
 from quotelab.functions import quotes, strategies
 from quotelab.functions.draws import PortableDraws
 from quotelab.functions.quotes import SIDES, Action, Agent, State
-from quotelab.functions.volatility import ANNUALISER, PRICE_WINDOW, WARM_PRICES, z_scores
-from quotelab.session import fan_out
+from quotelab.functions.rewards import Outcome
+from quotelab.functions.volatility import ANNUALISER, PRICE_WINDOW, WARM_PRICES, Z_WINDOW, with_z_score
+from quotelab.operators.batches import whole_groups
+from quotelab.operators.runs import RUN_STEPS
+from quotelab.session import fan_out, materialize
 from quotelab.settings import MarketSettings
 
 Arrays = dict[str, np.ndarray]
 
 OBSERVED = ("mid", "spread", "mid_return", "vol", "diff_vol")
 NOISE = tuple(f"{name}_noise" for name in Action._fields)
+FILL_DRAWS = tuple(f"{side}_draw" for side in SIDES)
+SLIP_DRAWS = tuple(f"{side}_slip" for side in SIDES)
+
+# The trace columns from which any reward can be worked out.
+STEP_OUTCOME = tuple("vol_after" if name == "vol_z" else name for name in Outcome._fields)
 
 # What a trace can hold. The observed columns and `inventory_before` are as the agent saw them; the others
 # follow the step. `qty` is the size of the action that reached the market. The falls are measured from the
-# highest value so far in the episode, and `done` marks its last step.
+# highest value so far in the episode, and `done` marks its last step. `vol_z` can be asked for as well.
 STEP_TYPES = {
     **dict.fromkeys(Action._fields, IntegerType()),
     **dict.fromkeys((*OBSERVED, "inventory_before"), DoubleType()),
     **dict.fromkeys(("filled_bid", "filled_ask", "stopped", "done"), BooleanType()),
     **dict.fromkeys(("exec_bid", "exec_ask", "inventory", "cash", "pnl", "pnl_change"), DoubleType()),
     **dict.fromkeys(("qty", "reward", "inventory_fall", "pnl_fall"), DoubleType()),
-    **dict.fromkeys(("mid_after", "spread_after", "vol_after", "vol_z"), DoubleType()),
+    **dict.fromkeys(("mid_after", "spread_after", "vol_after", "traded_value", "spread_captured"), DoubleType()),
 }
 
 # Steps of all agents that a task works on at once. This bounds its memory at about 200 MB.
@@ -74,59 +83,74 @@ def backtest(
     settings: MarketSettings,
     columns: Sequence[str],
     seed: int | str = 42,
+    scenario: Sequence[str] = (),
+    fill_parameters: Sequence[str] = (),
 ) -> DataFrame:
     """Let every agent trade every episode, and return one row per agent and step with the given columns.
 
     `episodes` holds `keys`, `episode`, `t` (from 0, without gaps), `midprice` and `spread`. Every tick with a
     successor is a step, up to and including the first one beyond a risk limit. All agents meet the same
     draws. An agent with a true `uses_noise` attribute also gets draws of its own in the state.
+
+    The `scenario` columns tell apart copies of an episode, which meet the same draws too. The columns named by
+    `fill_parameters` replace the fill model's settings of those names.
     """
-    step = [*keys, "episode", "t"]
-    draws = PortableDraws(seed, *step)
-    drawn = {f"{side}_draw": draws.unit(side) for side in SIDES}
+    run = ["agent", *keys, *scenario]
+    if "vol_z" in columns or ("reward" in columns and "vol_z" in settings.reward.inputs):
+        # The window of that score reaches back into earlier episodes, which other tasks trade.
+        local = [name for name in dict.fromkeys([*columns, *STEP_OUTCOME]) if name not in ("vol_z", "reward")]
+        trace = materialize(backtest(episodes, keys, agents, settings, local, seed, scenario, fill_parameters), "trace")
+        series = replace(RUN_STEPS, keys=run)
+        scored = series.rolling(trace, Z_WINDOW - 1, lambda rows, window: with_z_score(rows, "vol_after", window))
+        return scored.withColumn("reward", settings.reward(*map(F.col, Outcome._fields))).select(*run, "episode", "t", *columns)
+
+    step = [*run[1:], "episode", "t"]
+    draws = PortableDraws(seed, *keys, "episode", "t")
+    drawn = {column: draws.unit(side) for column, side in zip(FILL_DRAWS, SIDES)}
     if settings.slippage:
-        drawn |= {f"{side}_slip": draws.normal(side) for side in SIDES}
+        drawn |= {column: draws.normal(side) for column, side in zip(SLIP_DRAWS, SIDES)}
     if any(getattr(agent, "uses_noise", False) for agent in agents.values()):
         drawn |= {column: draws.unit(name) for column, name in zip(NOISE, Action._fields)}
-    inputs = ["midprice", "spread", *drawn]
+    given = ["midprice", "spread", *fill_parameters]
+    inputs = ["t", *given, *drawn]
     arrow_types = {name: to_arrow_type(STEP_TYPES[name]) for name in columns}
     at_once = max(1, STEPS_IN_MEMORY // (max(1, len(agents)) * settings.episode_length))
 
     def trade(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_episodes(batches, at_once):
-            row_of, has_successor = _layout(table["t"].to_numpy())
-            market = {name: table[name].to_numpy()[row_of] for name in inputs}
-            with np.errstate(divide="ignore", invalid="ignore"):
-                trace, live = _advance(market, has_successor, list(agents.values()), settings)
-            trace = {column: _derive(column, trace, settings) for column in columns}
-            for index, name in enumerate(agents):
-                lane, t = np.nonzero(live[:, index].T)
-                cells = np.ravel_multi_index((t, index, lane), live.shape)
-                steps = table.select(step).take(row_of[t, lane]).add_column(0, "agent", pa.repeat(name, len(t)))
+        for table in whole_groups(batches, "t", at_once):
+            ticks = {name: table[name].to_numpy() for name in inputs}
+            traces = trade_episodes(ticks, list(agents.values()), settings, list(arrow_types), fill_parameters)
+            for name, (rows, trace) in zip(agents, traces):
+                steps = table.select(step).take(rows).add_column(0, "agent", pa.repeat(name, len(rows)))
                 for column, arrow_type in arrow_types.items():
-                    values = pa.array(trace[column].take(cells), from_pandas=True)
-                    steps = steps.append_column(column, values.cast(arrow_type))
+                    steps = steps.append_column(column, pa.array(trace[column], from_pandas=True).cast(arrow_type))
                 yield from steps.to_batches()
 
-    ticks = fan_out(episodes.select(*step, "midprice", "spread"), *keys, "episode").sortWithinPartitions(*step)
+    ticks = fan_out(episodes.select(*step, *given), *step[:-1]).sortWithinPartitions(*step)
     fields = [StructField("agent", StringType()), *[ticks.schema[name] for name in step]]
     schema = StructType([*fields, *[StructField(name, STEP_TYPES[name]) for name in columns]])
     return ticks.withColumns(drawn).mapInArrow(trade, schema)
 
 
-def _whole_episodes(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Table]:
-    """Regroup sorted ticks into tables of at most `limit` episodes, none of them cut."""
-    held, starts, rows = [], np.empty(0, int), 0
-    for batch in batches:
-        held.append(batch)
-        starts = np.append(starts, rows + np.flatnonzero(batch["t"].to_numpy() == 0))
-        rows += len(batch)
-        while len(starts) > limit:
-            table, cut = pa.Table.from_batches(held), starts[limit]
-            yield table.slice(0, cut)
-            held, starts, rows = table.slice(cut).to_batches(), starts[limit:] - cut, rows - cut
-    if rows:
-        yield pa.Table.from_batches(held)
+def trade_episodes(
+    ticks: Arrays,
+    agents: Sequence[Agent],
+    settings: MarketSettings,
+    columns: Sequence[str],
+    fill_parameters: Sequence[str] = (),
+) -> Iterator[tuple[np.ndarray, Arrays]]:
+    """Trade whole episodes with their draws. Gives for each agent the ticks that were steps, and their trace."""
+    row_of, has_successor = _layout(ticks["t"])
+    market = {name: values[row_of] for name, values in ticks.items() if name != "t"}
+    if by_episode := {name: market[name][0] for name in fill_parameters}:
+        settings = replace(settings, fill_model=replace(settings.fill_model, **by_episode))
+    with np.errstate(divide="ignore", invalid="ignore"):
+        trace, live = _advance(market, has_successor, agents, settings)
+    trace = {column: _derive(column, trace, settings) for column in columns}
+    for index in range(len(agents)):
+        lane, t = np.nonzero(live[:, index].T)
+        cells = np.ravel_multi_index((t, index, lane), live.shape)
+        yield row_of[t, lane], {column: values.take(cells) for column, values in trace.items()}
 
 
 def _layout(t: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -140,7 +164,7 @@ def _layout(t: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _advance(
-    market: Arrays, has_successor: np.ndarray, agents: list[Agent], settings: MarketSettings
+    market: Arrays, has_successor: np.ndarray, agents: Sequence[Agent], settings: MarketSettings
 ) -> tuple[Arrays, np.ndarray]:
     """Run all episodes in step. Returns the trace and which steps took place, by tick, agent and episode."""
     shape = (len(has_successor), len(agents), has_successor.shape[1])
@@ -227,9 +251,14 @@ def _derive(column: str, trace: Arrays, settings: MarketSettings) -> np.ndarray:
         case ["qty"]:
             return quotes.quantity(np.roll(trace["size_idx"], settings.latency + 1, axis=0))
         case ["reward"]:
-            return _derive("pnl_change", trace, settings) - settings.lambda_inv * trace["inventory"] ** 2
-        case ["vol", "z"]:
-            return z_scores(_derive("vol_after", trace, settings))
+            return settings.reward(**{name: _derive(name, trace, settings) for name in settings.reward.inputs})
+        case ["traded", "value"]:
+            traded = _derive("qty", trace, settings) * (trace["filled_bid"] + trace["filled_ask"])
+            return traded * _derive("mid_after", trace, settings)
+        case ["spread", "captured"]:
+            mid = _derive("mid_after", trace, settings)
+            edges = [trace[f"filled_{side}"] * sign * (mid - trace[f"{side}_price"]) for side, sign in SIDES.items()]
+            return _derive("qty", trace, settings) * sum(edges)
         case [name, "change"]:
             return np.diff(trace[name], axis=0, prepend=0.0)
         case [name, "before"]:

@@ -13,6 +13,7 @@ from quotelab.functions.clock import SECOND, bin_start, next_bin_start
 from quotelab.functions.stats import last_known, so_far, total
 from quotelab.functions.values import nan_to_null
 from quotelab.operators.feeds import SESSION, TOP_OF_BOOK, with_session_date, with_top_of_book
+from quotelab.operators.joins import lookup
 
 TRADED = ["trade_count", "amount", "notional"]
 LONGEST_SEQUENCE = 65_536
@@ -33,20 +34,24 @@ def trade_bars(trades: DataFrame, bin_us: int, keys: Sequence[str] = tuple(SESSI
     )
 
 
-def add_to_stored_bars(new: DataFrame, stored: DataFrame) -> DataFrame:
-    """Bars of new trades, each combined with the highest `version` of the stored bar of its bin, if any."""
+def add_to_stored_bars(new: DataFrame, stored: DataFrame, keys: Sequence[str], summed: Sequence[str]) -> DataFrame:
+    """Bars of new rows, each combined with the highest `version` of the stored bar of its key, if any.
+
+    The columns that aren't `summed` take the greater value. Stored bars of other keys aren't shuffled.
+    """
 
     def of_new(name: str) -> str:
         return f"max({name}) FILTER (WHERE version IS NULL)"
 
+    touched = lookup(stored, new.select(*keys), keys, ["version"], "left_semi")
     return (
-        new.unionByName(stored, allowMissingColumns=True)
-        .groupBy(*SESSION, "bin")
+        new.unionByName(touched, allowMissingColumns=True)
+        .groupBy(*keys)
         .agg(
-            *[F.expr(f"{of_new(name)} + coalesce(max_by({name}, version), 0) AS {name}") for name in TRADED],
-            F.max("last_trade").alias("last_trade"),
+            *[F.expr(f"{of_new(name)} + coalesce(max_by({name}, version), 0) AS {name}") for name in summed],
+            *[F.max(name).alias(name) for name in new.columns if name not in (*keys, *summed)],
         )
-        .where("trade_count IS NOT NULL")
+        .select(*new.columns)
     )
 
 

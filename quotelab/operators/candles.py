@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from quotelab.functions.clock import DAY, MINUTE
+from quotelab.functions.documents import parsed_json
 from quotelab.functions.draws import Draws
 from quotelab.functions.stats import trailing
 from quotelab.functions.values import plain_count, plain_decimal
 from quotelab.operators.series import Series
+from quotelab.session import fan_out
 
 KEY = ["symbol", "open_ts"]
 CANDLES = Series(["symbol"], ["open_ts"], slice_width=DAY)
@@ -19,27 +21,44 @@ DELIVERED_FIELDS = """
     open_ms open_px high_px low_px close_px volume close_ms quote_volume trade_count taker_buy_base
     taker_buy_quote unused
 """.split()
-NUMBERS = [name for name in DELIVERED_FIELDS if name not in ("open_ms", "close_ms", "unused")]
+TIMES = ["open_ms", "close_ms"]
+NUMBERS = [name for name in DELIVERED_FIELDS if name not in (*TIMES, "unused")]
 
 # Volatility is taken over 20 log returns and scaled to a day; a candle becomes one tick per 100 of volume.
 RETURNS = 20
 DAILY_SCALE = math.sqrt(1_440)
 VOLUME_PER_TICK = 100
+TICKS_PER_PIECE = 65_536
 
 
-def unpack_responses(responses: DataFrame, body: str = "body") -> DataFrame:
-    """One row per candle of stored exchange responses, each a JSON array of twelve-field arrays."""
-    candles = responses.withColumn("fields", F.explode(F.from_json(body, "array<array<string>>")))
-    named = {name: F.get("fields", index) for index, name in enumerate(DELIVERED_FIELDS)}
-    times = {name: named[name].try_cast("long") for name in ("open_ms", "close_ms")}
-    return candles.withColumns({**named, **times}).drop(body, "fields")
+def parse_responses(responses: DataFrame) -> DataFrame:
+    """Replace each `body` by its `candles`, or by null unless it is a JSON array of twelve-field arrays.
 
+    Fields become texts, whether their numbers were quoted or bare. Both times of a candle must be whole numbers.
+    """
 
-def decode(fetched: DataFrame) -> DataFrame:
+    def is_candle(fields: Column) -> Column:
+        times = [F.get(fields, DELIVERED_FIELDS.index(name)).try_cast("bigint") for name in TIMES]
+        return times[0].isNotNull() & times[1].isNotNull() & (F.size(fields) == len(DELIVERED_FIELDS))
+
+    parsed = responses.withColumn("candles", F.try_variant_get(parsed_json("body"), "$", "array<array<string>>"))
+    return parsed.withColumn("candles", F.when(F.forall("candles", is_candle), F.col("candles"))).drop("body")
+
+
+def unpack_responses(parsed: DataFrame) -> DataFrame:
+    """One fetched candle per row. Its `bar_id` is its position in the response, so that later ones win ties."""
+    next_start = F.expr("bigint(try_element_at(candles, -1)[0]) + 1 AS next_start_ms")
+    candles = parsed.select("*", next_start).select("*", F.posexplode("candles").alias("bar_id", "fields"))
+    named = {name: F.col("fields")[index] for index, name in enumerate(DELIVERED_FIELDS)}
+    whole = {name: named.get(name, F.col(name)).cast("bigint") for name in (*TIMES, "bar_id")}
+    return candles.withColumns(named | whole).drop("candles", "fields")
+
+
+def decode(fetched: DataFrame, *also: str) -> DataFrame:
     """Typed candles. Text that isn't a plain number becomes null."""
     numbers = [(plain_count if name == "trade_count" else plain_decimal)(name).alias(name) for name in NUMBERS]
     times = [F.timestamp_millis("open_ms").alias("open_ts"), F.timestamp_millis("close_ms").alias("close_ts")]
-    return fetched.select("symbol", *times, "fetched_at", "bar_id", *numbers)
+    return fetched.select("symbol", *times, "fetched_at", "bar_id", *numbers, *also)
 
 
 def newest(candles: DataFrame) -> DataFrame:
@@ -88,10 +107,15 @@ def features(candles: DataFrame) -> DataFrame:
 
 
 def expand_to_ticks(featured: DataFrame, seed: int = 42) -> DataFrame:
-    """Spread each candle over evenly spaced ticks with drawn prices, sizes and trades."""
-    ticks = featured.withColumn("ticks", F.expr(f"greatest(1, floor(volume / {VOLUME_PER_TICK}))")).selectExpr(
-        "*", "trade_count / ticks AS trade_rate", "explode(sequence(0, ticks - 1)) AS tick_no"
+    """Spread each candle over evenly spaced ticks with drawn prices, sizes and trades.
+
+    A candle of any volume is expanded in pieces of bounded length, which are dealt out to the tasks.
+    """
+    pieces = featured.withColumn("ticks", F.expr(f"greatest(1, floor(volume / {VOLUME_PER_TICK}))")).selectExpr(
+        "*", "trade_count / ticks AS trade_rate", f"explode(sequence(0, ticks - 1, {TICKS_PER_PIECE})) AS piece"
     )
+    numbers = f"explode(sequence(piece, least(piece + {TICKS_PER_PIECE}, ticks) - 1)) AS tick_no"
+    ticks = fan_out(pieces, *KEY, "piece").selectExpr("*", numbers)
     draws = Draws(seed, "tick_key")
     quoted = ticks.withColumn("tick_key", F.xxhash64(*KEY, "tick_no")).withColumns(
         {

@@ -1,12 +1,12 @@
 """The settings and evaluation documents that are stored with each run."""
 
-import json
-
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-REPORT = "report_kind string, metrics array<struct<agent_name: string, metric: string, metric_value: double>>"
+from quotelab.functions.documents import has_type, parsed_json
+
+# With this setting, the last of a JSON object's repeated names counts. Without it the document is invalid.
+ALLOW_REPEATED_NAMES = "spark.sql.variant.allowDuplicateKeys"
 
 
 def effective_settings(runs: DataFrame) -> DataFrame:
@@ -28,49 +28,35 @@ def effective_settings(runs: DataFrame) -> DataFrame:
 def parse_reports(documents: DataFrame, key: str) -> DataFrame:
     """Each `report_json` as its `report_kind` and its numeric metrics per agent.
 
-    The kind is `comparison`, `evaluation`, `other` or `invalid`. Spark's own JSON readers either reject
-    repeated names or can't tell a number from a string holding one, so this uses Python's.
+    The kind is `comparison`, `evaluation`, `other` or `invalid`.
     """
+    results, name, metrics = (
+        F.variant_get("document", f"$.{member}", "variant") for member in ("results", "agent_name", "metrics")
+    )
+    is_comparison, is_evaluation = has_type(results, "OBJECT"), has_type(name, "STRING") & has_type(metrics, "OBJECT")
+    kind = F.when(F.isnull("document"), "invalid").when(is_comparison, "comparison").when(is_evaluation, "evaluation")
+    only_agent = F.array(F.struct(name.cast("string").alias("key"), metrics.alias("value")))
+    agents = F.when(is_comparison, _members(results, "OBJECT")).when(is_evaluation, only_agent).otherwise(F.array())
+    parsed = documents.where("report_json IS NOT NULL").select(key, parsed_json("report_json").alias("document"))
+    return parsed.select(
+        key, kind.otherwise("other").alias("report_kind"), F.flatten(F.transform(agents, _numbers)).alias("metrics")
+    )
+
+
+def _members(value: Column, *types: str) -> Column:
+    """The `key` and `value` of those members of a JSON object that have one of the types."""
+    return F.filter(F.map_entries(value.cast("map<string, variant>")), lambda member: has_type(member["value"], *types))
+
 
-    @F.pandas_udf(REPORT)
-    def parse(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(_read_report, texts), columns=["report_kind", "metrics"])
+def _numbers(agent: Column) -> Column:
+    def entry(metric: Column) -> Column:
+        value = metric["value"].cast("double").alias("metric_value")
+        return F.struct(agent["key"].alias("agent_name"), metric["key"].alias("metric"), value)
 
-    parsed = documents.where("report_json IS NOT NULL").select(key, parse("report_json").alias("report"))
-    return parsed.select(key, "report.*")
+    return F.transform(_members(agent["value"], "BIGINT", "DECIMAL", "DOUBLE"), entry)
 
 
 def report_metrics(parsed: DataFrame, key: str) -> DataFrame:
     """One row per document, agent and metric."""
     flat = parsed.select(key, "report_kind", F.inline("metrics"))
     return flat.select(key, "agent_name", "metric", "report_kind", "metric_value")
-
-
-def _not_json(token: str) -> None:
-    raise ValueError(f"{token} is not a JSON value")
-
-
-def _read_report(text: str) -> tuple[str, list[dict]]:
-    try:
-        document = json.loads(text, parse_int=float, parse_constant=_not_json)
-    except (ValueError, RecursionError):
-        return "invalid", []
-    match document:
-        case {"results": dict(agents)}:
-            kind = "comparison"
-        case {"agent_name": str(name), "metrics": dict(metrics)}:
-            kind, agents = "evaluation", {name: metrics}
-        case _:
-            return "other", []
-    return kind, [
-        {"agent_name": _storable(name), "metric": _storable(metric), "metric_value": value}
-        for name, metrics in agents.items()
-        if isinstance(metrics, dict)
-        for metric, value in metrics.items()
-        if isinstance(value, float)
-    ]
-
-
-def _storable(name: str) -> str:
-    """JSON can escape half of a surrogate pair, which UTF-8 can't hold."""
-    return name.encode(errors="replace").decode()

@@ -7,7 +7,6 @@ from quotelab.functions.draws import Draws
 from quotelab.functions.values import is_positive, list_length, nan_to_null
 from quotelab.operators.feeds import SESSION, TICKS, tradable_ticks, with_defaults
 from quotelab.operators.series import POSITION, Series
-from quotelab.operators.synthetic import random_walk_ticks
 from quotelab.settings import MarketSettings
 
 DEFAULT_SIZE = 100.0
@@ -97,12 +96,6 @@ def sampled_episodes(
     )
 
 
-def synthetic_episodes(ticks: DataFrame, length: int = 1000, warmup: int = 100, seed: int = 42) -> DataFrame:
-    """A random walk in place of every recorded episode, starting from its first price."""
-    starts = quote_episodes(ticks, length, warmup).where("t = 0").withColumnRenamed("midprice", "initial_price")
-    return random_walk_ticks(starts, ["symbol"], length=length, seed=seed)
-
-
 def feed_episodes(ticks: DataFrame, settings: MarketSettings, seed: int = 42) -> DataFrame:
     """Each symbol's episodes in the feed that the settings name, with just what a back-test needs."""
     cut = {"length": settings.episode_length, "warmup": settings.warmup}
@@ -111,8 +104,6 @@ def feed_episodes(ticks: DataFrame, settings: MarketSettings, seed: int = 42) ->
             episodes = quote_episodes(ticks, **cut)
         case "sampled":
             episodes = sampled_episodes(ticks, **cut, seed=seed)
-        case "synthetic":
-            episodes = synthetic_episodes(ticks, **cut, seed=seed)
         case unknown:
-            raise ValueError(f"unknown feed {unknown!r}; choose recorded, sampled or synthetic")
+            raise ValueError(f"unknown feed {unknown!r}; choose recorded or sampled")
     return episodes.select("symbol", "episode", "t", "midprice", "spread")

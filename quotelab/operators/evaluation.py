@@ -1,11 +1,13 @@
 """Reducing back-test traces to results per episode, and comparing agents by them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from quotelab.functions.rewards import Outcome, Reward, Terms
 from quotelab.functions.stats import RANK_DECIMALS, pooled_variance, share, sharpe
+from quotelab.functions.variants import variants
 
 # The trace columns that `episode_outcomes` needs.
 OUTCOME_INPUTS = ["filled_bid", "filled_ask", "inventory", "pnl", "reward", "stopped", "inventory_fall", "pnl_fall"]
@@ -89,3 +91,16 @@ def totals(outcomes: DataFrame, *keys: str) -> DataFrame:
         F.expr("sum(pnl) AS total_pnl"),
         F.expr("min(pnl) AS worst_pnl"),
     )
+
+
+def reward_breakdown(trace: DataFrame, keys: Sequence[str], rewards: Mapping[str, Reward]) -> DataFrame:
+    """For each episode and named reward, the sums of its terms. Only the sums are multiplied by the rewards."""
+    step = Outcome(*map(F.col, Outcome._fields))
+    sums = variants(
+        {"reward_model": name, **{term: F.sum(F.lit(value)) for term, value in reward.terms(step)._asdict().items()}}
+        for name, reward in rewards.items()
+    )
+    episode = [*keys, "agent", "episode"]
+    episodes = trace.groupBy(*episode).agg(F.expr("count(*) AS steps"), F.expr("max_by(pnl, t) AS episode_pnl"), sums)
+    total = "episode_pnl + spread_bonus - inventory_penalty - risk_penalty - fees AS total_reward"
+    return episodes.selectExpr(*episode, "reward_model", "steps", "episode_pnl", *Terms._fields, total)

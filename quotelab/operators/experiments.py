@@ -133,21 +133,23 @@ def run_manifests(runs: DataFrame, logs: DataFrame) -> DataFrame:
     )
 
 
+def log_summary(run: str) -> list[Column]:
+    """Aggregates over distinct log lines, whose runs the named column tells apart."""
+    return [
+        F.count_distinct(run).alias("runs"),
+        F.expr("count(*) AS total_episodes"),
+        total("episode_length").alias("total_steps"),
+        F.expr("avg(pnl) AS mean_pnl"),
+        F.expr("stddev_samp(pnl) AS std_pnl"),
+        F.expr("avg(sharpe) AS mean_sharpe"),
+        F.expr("avg(fill_rate) AS mean_fill_rate"),
+        F.expr("avg(max_dd) AS mean_max_dd"),
+        F.expr("max(pnl) AS best_pnl"),
+        F.expr("min(pnl) AS worst_pnl"),
+    ]
+
+
 def log_report(logs: DataFrame, runs: DataFrame) -> DataFrame:
     """One summary of all episode log lines per experiment."""
-    return (
-        with_run(log_lines(logs, "episode_length"), runs, "experiment_id")
-        .groupBy("experiment_id")
-        .agg(
-            F.expr("count(DISTINCT run_id) AS runs"),
-            F.expr("count(*) AS total_episodes"),
-            total("episode_length").alias("total_steps"),
-            F.expr("avg(pnl) AS mean_pnl"),
-            F.expr("stddev_samp(pnl) AS std_pnl"),
-            F.expr("avg(sharpe) AS mean_sharpe"),
-            F.expr("avg(fill_rate) AS mean_fill_rate"),
-            F.expr("avg(max_dd) AS mean_max_dd"),
-            F.expr("max(pnl) AS best_pnl"),
-            F.expr("min(pnl) AS worst_pnl"),
-        )
-    )
+    lines = with_run(log_lines(logs, "episode_length"), runs, "experiment_id")
+    return lines.groupBy("experiment_id").agg(*log_summary("run_id"))

@@ -33,9 +33,13 @@ def _is_malformed(id_column: str) -> Column:
     return F.expr(" OR ".join(f"{name} IS NULL" for name in (id_column, *SESSION)))
 
 
+def _taker_side() -> Column:
+    side = F.lower(F.trim("side"))
+    return F.when(side.isin("buy", "sell"), side).otherwise("unknown").alias("side")
+
+
 def validated_trades(trades: DataFrame) -> DataFrame:
     """One typed row per trade, with its notional value and a `status` that says whether it is usable."""
-    side = F.lower(F.trim("side"))
     status = (
         F.when(_is_malformed("trade_id"), "malformed")
         .when(~is_positive("price"), "bad_price")
@@ -50,7 +54,7 @@ def validated_trades(trades: DataFrame) -> DataFrame:
             "symbol",
             F.timestamp_micros("ts_us").alias("ts"),
             "session_date",
-            F.when(side.isin("buy", "sell"), side).otherwise("unknown").alias("side"),
+            _taker_side(),
             *nan_to_null("price", "amount"),
         )
         .distinct()
@@ -96,6 +100,14 @@ def book_tops(books: DataFrame) -> DataFrame:
     return tops.select("snapshot_id", *SESSION, ts, *TOP_OF_BOOK, *depths).distinct().withColumn("status", status)
 
 
+def vendor_lines(trades: DataFrame, books: DataFrame) -> DataFrame:
+    """The lines of both feeds in one typed table, by `file_id` and `line_no`. The other feed's columns are null."""
+    line = ["file_id", "line_no", "exchange", "symbol", F.timestamp_micros("ts_us").alias("ts")]
+    traded = trades.select(F.lit("trades").alias("feed"), *line, _taker_side(), *nan_to_null("price", "amount"))
+    quoted = with_top_of_book(books).select(F.lit("book").alias("feed"), *line, *TOP_OF_BOOK)
+    return traded.unionByName(quoted, allowMissingColumns=True)
+
+
 def two_sided_books(books: DataFrame) -> DataFrame:
     """Per session and instant, the last snapshot that has both a best bid and a best ask."""
     book = "if(best_bid IS NULL OR best_ask IS NULL, NULL, struct(snapshot_id, best_bid, best_ask))"

@@ -9,6 +9,7 @@ from quotelab.functions.stats import RANK_DECIMALS, drawdown, pooled_variance, s
 from quotelab.operators.joins import lookup
 from quotelab.operators.risk import max_run_drawdown
 from quotelab.operators.runs import CLOSES_EPISODE, EPISODE, HAS_FILL, TRADED_QTY, run_columns, with_run, within_episode
+from quotelab.session import materialize
 
 BASELINES = ("AS", "FIXED", "INV", "RANDOM")
 
@@ -196,7 +197,7 @@ def compare_agents(steps: DataFrame, runs: DataFrame) -> DataFrame:
 
     best_baseline = F.greatest(*[f"{agent.lower()}_pnl" for agent in BASELINES])
     return (
-        lookup(steps, counted, ["run_id"], spread_by=["episode"])
+        lookup(steps, materialize(counted, "compared-runs"), ["run_id"], spread_by=["episode"])
         .groupBy("experiment_id", "trial", "episode", "t")
         .agg(
             *[of(agent, "cum_pnl", "pnl") for agent in agents],

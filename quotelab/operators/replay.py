@@ -6,13 +6,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quotelab.functions.clock import MILLISECOND, SECOND, bin_start, next_bin_start
+from quotelab.functions.clock import DAY, MILLISECOND, SECOND, bin_start, next_bin_start
 from quotelab.functions.stats import last_known, so_far, trailing
 from quotelab.functions.values import basis_points, list_length, nan_to_null
 from quotelab.functions.volatility import simple_return
 from quotelab.operators import bars
 from quotelab.operators.feeds import SESSION, TICKS, TOP_OF_BOOK, with_session_date, with_top_of_book
-from quotelab.operators.series import POSITION, Series, latest
+from quotelab.operators.joins import lookup
+from quotelab.operators.series import POSITION, Series, latest, running_max, running_sum, upcoming
+from quotelab.session import fan_out, materialize
 
 # Volatility is the sample deviation of the last 20 returns. The two tables scale it differently, and add
 # different amounts to the depth before dividing by it.
@@ -22,6 +24,10 @@ QUOTE_SCALE = math.sqrt(252)
 TRADE_BOOK_DEPTH_PAD = 1e-8
 QUOTE_DEPTH_PAD = 1e-6
 
+# A snapshot inside the book's last bin would take effect only after the book has ended.
+TAKES_EFFECT = "trade_count IS NOT NULL OR bin <= book_end"
+
+BINS_PER_TASK = 1_000_000
 STEPS_PER_SLICE = 86_400
 STORED_ORDER = ["exchange", "session_date", "symbol"]
 TRADE_BOOK_COLUMNS = """
@@ -51,33 +57,68 @@ def trade_book_replay(
     feed spans; where the trades begin after the book has ended, the time between has none. `also_by` names
     further columns of both inputs that keep rows apart.
 
-    Empty bins are filled in after the last shuffle, and the result comes out sorted in `STORED_ORDER`.
+    Empty bins are filled in after the last shuffle, and each partition comes out sorted in `STORED_ORDER`. A task
+    handles at most `BINS_PER_TASK` bins of a session together, so the days of finer bins are cut into blocks.
     """
     keys = [*also_by, *STORED_ORDER]
     rows, window = bars.timeline(bars.trade_bars(trades, bin_us, keys), _book_bins(books, bin_us, keys), keys)
-    rows = rows.repartitionByRange(*keys)
-    session = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    # A snapshot inside the book's last bin would take effect only after the book has ended.
-    rows = rows.withColumn("book_end", F.max("own_bin").over(session)).where(
-        "trade_count IS NOT NULL OR bin <= book_end"
-    )
-    before_next = F.lead("bin").over(window) - bin_us
-    until = F.when(F.count("trade_count").over(so_far(window)) == 0, F.least(before_next, "book_end")).otherwise(
-        F.coalesce(before_next, F.greatest("bin", "book_end"))
-    )
-    spans = rows.withColumns({**bars.carried_forward(TOP_OF_BOOK, window), "until": until})
-    dense = bars.fill_empty_bins(spans.dropna(subset=["best_bid", "best_ask"]), bin_us).selectExpr(
-        "*",
-        "(best_bid + best_ask) / 2 AS midprice",
-        "best_ask - best_bid AS spread",
-        "int(amount > 0) AS trades",
+    if DAY <= BINS_PER_TASK * bin_us:
+        dense = _bin_features(_session_spans(rows, window, keys, bin_us), keys, bin_us)
+    else:
+        blocks = _in_blocks(_sliced_spans(rows, keys, bin_us), keys, bin_us)
+        dense = _bin_features(blocks, [*keys, "block"], bin_us).where("unix_micros(ts) >= own_from")
+    return dense.selectExpr(*also_by, *SESSION, *TRADE_BOOK_COLUMNS)
+
+
+def _spans(rows: DataFrame, bin_us: int) -> DataFrame:
+    """Give each row the last bin that it stands for, and keep those with both sides of the book."""
+    before_next = F.col("next_bin") - bin_us
+    until = F.when(F.col("traded"), F.coalesce(before_next, F.greatest("bin", "book_end"))).otherwise(
+        F.least(before_next, "book_end")
     )
+    return rows.withColumn("until", until).dropna(subset=["best_bid", "best_ask"])
+
+
+def _session_spans(rows: DataFrame, window: WindowSpec, keys: Sequence[str], bin_us: int) -> DataFrame:
+    session = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = rows.repartitionByRange(*keys).withColumn("book_end", F.max("own_bin").over(session)).where(TAKES_EFFECT)
+    around = {"next_bin": F.lead("bin").over(window), "traded": F.count("trade_count").over(so_far(window)) > 0}
+    rows = rows.withColumns({**bars.carried_forward(TOP_OF_BOOK, window), **around})
+    return _spans(rows, bin_us)
+
+
+def _sliced_spans(rows: DataFrame, keys: Sequence[str], bin_us: int) -> DataFrame:
+    """The same spans without a window over a session, each with the number of its session's `bins_before`."""
+    series = Series(keys, ["bin", "is_trade"], BINS_PER_TASK * bin_us)
+    rows = materialize(rows.withColumn("is_trade", F.isnotnull("trade_count")), "bins")
+    rows = lookup(rows, rows.groupBy(*keys).agg(F.max("own_bin").alias("book_end")), keys, ["bin"]).where(TAKES_EFFECT)
+    carried = {name: latest(name) for name in TOP_OF_BOOK}
+    rows = series.scan(rows, **carried, next_bin=upcoming("bin", own_row=False), traded=running_max("is_trade"))
+    spans = _spans(rows, bin_us).where("until >= bin")
+    spans = materialize(spans.withColumn("bins", F.expr(f"(until - bin) div {bin_us} + 1")), "spans")
+    return series.scan(spans, bins_before=running_sum("bins", own_row=False)).fillna(0, ["bins_before"])
+
+
+def _in_blocks(spans: DataFrame, keys: Sequence[str], bin_us: int) -> DataFrame:
+    """Cut spans into blocks of equally many bins. Those before `own_from` only serve the block's first returns."""
+    last = f"bins_before + bins - 1 + {RETURNS}"
+    blocks = spans.selectExpr(
+        "*", f"explode(sequence(bins_before div {BINS_PER_TASK}, ({last}) div {BINS_PER_TASK})) AS block"
+    ).withColumn("own_from", F.expr(f"bin + (block * {BINS_PER_TASK} - bins_before) * {bin_us}"))
+    first = F.expr(f"greatest(bin, own_from - {RETURNS * bin_us})")
+    cut = {name: F.when(first == F.col("bin"), F.col(name)) for name in bars.TRADED}
+    cut |= {"bin": first, "until": F.expr(f"least(until, own_from + {(BINS_PER_TASK - 1) * bin_us})")}
+    return fan_out(blocks.withColumns(cut), *keys, "block")
+
+
+def _bin_features(spans: DataFrame, keys: Sequence[str], bin_us: int) -> DataFrame:
     in_time = Window.partitionBy(*keys).orderBy("ts")
     return (
-        dense.withColumn("ret", simple_return("midprice", in_time))
+        bars.fill_empty_bins(spans, bin_us)
+        .selectExpr("*", "(best_bid + best_ask) / 2 AS midprice", "best_ask - best_bid AS spread")
+        .withColumn("ret", simple_return("midprice", in_time))
         .withColumn("volatility", TRADE_BOOK_SCALE * F.stddev_samp("ret").over(trailing(in_time, RETURNS)))
-        .withColumn("imbalance", imbalance(TRADE_BOOK_DEPTH_PAD))
-        .selectExpr(*also_by, *SESSION, *TRADE_BOOK_COLUMNS)
+        .withColumns({"trades": F.expr("int(amount > 0)"), "imbalance": imbalance(TRADE_BOOK_DEPTH_PAD)})
     )
 
 

@@ -1,11 +1,11 @@
 """Training buffers: observations, transitions, advantages, normalisation and mini-batches."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -14,6 +14,7 @@ from quotelab.functions.observations import FEATURE_SETS, FEATURES
 from quotelab.functions.quotes import Action, State
 from quotelab.functions.stats import EPSILON
 from quotelab.functions.variants import variants
+from quotelab.operators.batches import whole_groups
 from quotelab.operators.runs import CLOSES_EPISODE, EPISODE_LENGTH, RUN_STEPS, STEP, within_episode
 from quotelab.operators.series import POSITION, Series, running_sum
 
@@ -21,6 +22,7 @@ from quotelab.operators.series import POSITION, Series, running_sum
 BUFFER = ["run_id", "rollout"]
 RUN_BUFFERS = Series(["run_id"], ["rollout"], slice_width=4096)
 BUFFER_SIZE = 2048
+BUFFERS_AT_ONCE = 256
 
 
 def observation_vectors(steps: DataFrame) -> DataFrame:
@@ -84,13 +86,29 @@ class Advantage:
     limit: float = 1000.0
 
     def of(self, rewards: np.ndarray, values: np.ndarray, done: np.ndarray) -> np.ndarray:
-        onward = self.discount * ~done
-        surprises = rewards + onward * np.append(values[1:], 0.0) - values
-        advantages, later = [], 0.0
-        for surprise, carry in zip(surprises[::-1].tolist(), (self.smoothing * onward)[::-1].tolist()):
-            later = max(-self.limit, min(self.limit, surprise + carry * later))
-            advantages.append(later)
-        return np.array(advantages[::-1])
+        """The advantages of consecutive steps. The stretches between the ends of episodes are folded side by side."""
+        ends = np.flatnonzero(np.append(done[:-1], True))
+        advantages = rewards + self.discount * ~done * np.append(values[1:], 0.0) - values
+        advantages[ends] = advantages[ends].clip(-self.limit, self.limit)
+        lengths = np.diff(ends, prepend=-1)
+        ends = ends[np.argsort(-lengths)]
+        for back, longer in enumerate(len(ends) - np.bincount(lengths).cumsum()[1:-1], 1):
+            at = ends[:longer] - back
+            carried = advantages[at] + self.smoothing * self.discount * advantages[at + 1]
+            advantages[at] = np.minimum(np.maximum(carried, -self.limit), self.limit)
+        return advantages
+
+
+def standardised(values: np.ndarray, starts: Sequence[int] = (0,)) -> np.ndarray:
+    """Values with mean 0 and deviation 1 within each stretch; all 0 where they are equal."""
+    sizes = np.diff(starts, append=len(values))
+
+    def within(reduction: np.ufunc, of: np.ndarray) -> np.ndarray:
+        return reduction.reduceat(of, starts).repeat(sizes)
+
+    varied = within(np.maximum, values) > within(np.minimum, values)
+    centred = np.where(varied, values - within(np.add, values) / sizes.repeat(sizes), 0.0)
+    return centred / (np.sqrt(within(np.add, centred**2) / sizes.repeat(sizes)) + EPSILON)
 
 
 def with_advantages(
@@ -98,21 +116,22 @@ def with_advantages(
 ) -> DataFrame:
     """Add `advantage`, `value_target` and `std_advantage`, which is standardised within the buffer.
 
-    The clipping makes the recursion non-linear, so no window can express it.
+    The clipping makes the recursion non-linear, so no window can express it. A task folds many buffers together.
     """
     added = ("advantage", "value_target", "std_advantage")
 
-    def estimate(table: pa.Table) -> pa.Table:
-        table = table.sort_by("t")
-        values = table["value_est"].to_numpy()
-        advantage = estimator.of(table["reward"].to_numpy(), values, table["done"].to_numpy())
-        centred = advantage - advantage.mean() if np.ptp(advantage) else np.zeros_like(advantage)
-        for name, column in zip(added, (advantage, advantage + values, centred / (advantage.std() + EPSILON))):
-            table = table.append_column(name, pa.array(column))
-        return table
+    def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, POSITION, BUFFERS_AT_ONCE):
+            opens, values = table[POSITION].to_numpy() == 0, table["value_est"].to_numpy()
+            advantage = estimator.of(table["reward"].to_numpy(), values, table["done"].to_numpy() | np.roll(opens, -1))
+            results = advantage, advantage + values, standardised(advantage, np.flatnonzero(opens))
+            for name, column in zip(added, results):
+                table = table.append_column(name, pa.array(column))
+            yield from table.drop_columns(POSITION).to_batches()
 
     schema = StructType([*steps.schema, *[StructField(name, DoubleType()) for name in added]])
-    return steps.groupBy(*buffer).applyInArrow(estimate, schema)
+    numbered = steps.withColumn(POSITION, F.row_number().over(Window.partitionBy(*buffer).orderBy("t")) - 1)
+    return numbered.sortWithinPartitions(*buffer, "t").mapInArrow(estimate, schema)
 
 
 def _running_statistics(steps: DataFrame, own_buffer: bool) -> DataFrame:

@@ -1,5 +1,7 @@
 """Back-test traces in the form of the tables `step_traces` and `strategy_runs`."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,11 +11,14 @@ from quotelab.functions.quotes import SIDES, Action
 KEPT = [*Action._fields, "exec_bid", "exec_ask", "inventory", "reward"]
 
 # The trace columns that `as_logged_steps` needs.
-INPUTS = [*KEPT, "mid_after", "spread_after", "vol_after", "filled_bid", "filled_ask", "qty", "pnl", "stopped"]
+INPUTS = [*KEPT, "mid_after", "spread_after", "vol_after", "filled_bid", "filled_ask", "qty", "pnl", "stopped", "done"]
+
 
+def as_logged_steps(trace: DataFrame, seed: int) -> DataFrame:
+    """Steps with the market after them and the prices of their fresh action. `agent` and `symbol` stay.
 
-def as_logged_steps(trace: DataFrame, episode_length: int, seed: int) -> DataFrame:
-    """Steps with the market after them and the prices of their fresh action. `agent` and `symbol` stay."""
+    Every episode closes: by a risk stop, or else as truncated when its ticks run out.
+    """
     mid, spread = F.col("mid_after"), F.col("spread_after")
     fresh = {
         f"{side}_quote": quotes.quote_price(sign, mid, spread, quotes.distance(F.col(f"{side}_off")))
@@ -32,11 +37,11 @@ def as_logged_steps(trace: DataFrame, episode_length: int, seed: int) -> DataFra
         "if(filled_bid OR filled_ask, qty, 0D) AS fill_qty",
         "pnl AS cum_pnl",
         "stopped AS is_terminated",
-        f"t = {episode_length - 2} AS is_truncated",
+        "done AND NOT stopped AS is_truncated",
     )
 
 
-def as_runs(steps: DataFrame, seed: int, config_text: str) -> DataFrame:
+def as_runs(steps: DataFrame, seed: int, config_text: str, started_at: datetime) -> DataFrame:
     """The runs of `as_logged_steps`. The agents that traded the same symbol make one experiment."""
     return steps.where("episode = 0 AND t = 0").select(
         "run_id",
@@ -45,6 +50,6 @@ def as_runs(steps: DataFrame, seed: int, config_text: str) -> DataFrame:
         "agent",
         F.lit(seed).alias("trial"),
         "symbol",
-        F.current_timestamp().alias("started_at"),
+        F.lit(started_at).alias("started_at"),
         F.lit(config_text).alias("config_text"),
     )

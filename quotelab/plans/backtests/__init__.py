@@ -1 +1 @@
-"""Back-tests and evaluations of agents on recorded and synthetic markets."""
+"""Back-tests and evaluations of agents on recorded markets."""

@@ -1,9 +1,8 @@
-"""The episodes that agents trade: recorded, sampled or synthetic."""
+"""The episodes that agents trade: recorded or sampled."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotelab.operators import episodes, synthetic
-from quotelab.operators.feeds import SESSION
+from quotelab.operators import episodes
 from quotelab.settings import MarketSettings
 from quotelab.sources.tables import read_table, read_ticks, table_path
 
@@ -21,14 +20,3 @@ def replay_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_episode_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten random windows of each symbol's ticks, with prices and spreads rescaled."""
     return episodes.sampled_episodes(read_table(spark, data_dir, "quote_ticks"))
-
-
-def synthetic_episode_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A random-walk episode for every recorded one, starting from its first price."""
-    return episodes.synthetic_episodes(read_table(spark, data_dir, "quote_ticks"))
-
-
-def synthetic_replay_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A synthetic replay table with the hours and the opening price of every traded session."""
-    sessions = synthetic.session_outlines(read_table(spark, data_dir, "trade_prints"))
-    return synthetic.synthetic_replay(sessions, SESSION).drop("session_date")

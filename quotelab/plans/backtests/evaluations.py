@@ -11,26 +11,25 @@ from pyspark.sql import functions as F
 
 from quotelab.functions.quotes import Agent
 from quotelab.learning import experience
-from quotelab.learning.network import Network, NetworkAgent, for_each_team, read_checkpoints
+from quotelab.learning.network import for_each_team, read_checkpoints
 from quotelab.operators import evaluation
 from quotelab.operators.backtest import backtest, baselines
 from quotelab.operators.episodes import session_episodes
 from quotelab.operators.feeds import SESSION
 from quotelab.operators.performance import Targets
+from quotelab.plans.backtests.agents import ALL_AGENTS, NETWORK, RULE_AGENTS, named_agents
 from quotelab.plans.backtests.episodes import read_episodes
-from quotelab.plans.backtests.traces import RULE_AGENTS
 from quotelab.plans.market.candles import build_candle_ticks
 from quotelab.plans.market.replay import build_trade_book_replay
 from quotelab.session import materialize, scratch_path
-from quotelab.settings import HARSH, REALISTIC, REPLAY, SESSIONS, MarketSettings
+from quotelab.settings import HARSH, REPLAY, SESSIONS, MarketSettings
 from quotelab.sources.files import append_csv
 from quotelab.sources.store import Store, publish
 from quotelab.sources.tables import table_path, table_paths
 
 log = logging.getLogger(__name__)
 
-# The baselines of each comparison, in the order that breaks ties.
-REPLAY_BASELINES = ("AS", "FIXED", "RANDOM", "INV")
+# In the order that breaks ties between them.
 REALISTIC_BASELINES = ("FIXED", "RANDOM", "INV", "AS")
 
 
@@ -46,7 +45,8 @@ def despite_failures(
 ) -> tuple[DataFrame, dict[str, str]]:
     """Trade all agents in one pass; if one of them raises, trade each alone.
 
-    Returns the results of those that worked and the errors of the others. If none works, that is an error.
+    Returns the results of those that worked and the errors of the others. If the network fails or none works, that is
+    an error, since a comparison without it would name the wrong winner.
     """
     try:
         return materialize(trade(agents), "outcomes"), {}
@@ -56,6 +56,8 @@ def despite_failures(
             try:
                 results.append(materialize(trade({name: agent}), "outcomes"))
             except PythonException as error:
+                if name == NETWORK:
+                    raise
                 errors[name] = str(error).strip().splitlines()[-1]
                 log.error("agent %s failed: %s", name, errors[name])
         if not results:
@@ -74,17 +76,9 @@ def compare_with_baselines(
 ) -> DataFrame:
     """Compare a saved network, by default the newest, with the baselines on every symbol.
 
-    Writes the `comparison` as JSON. Agents that fail are left out, and named in the note `failed_agents`.
+    Writes the `comparison` as JSON. Baselines that fail are left out, and named in the note `failed_agents`.
     """
-    saved = read_checkpoints(spark, checkpoints)
-    if policy_id is not None:
-        saved = saved.where(F.col("policy_id") == policy_id)
-    newest = saved.orderBy(F.desc("policy_id")).take(1)
-    if policy_id is not None and not newest:
-        raise ValueError(f"{checkpoints} has no policy {policy_id}")
-    agents = {"PPO": NetworkAgent(Network.from_row(row), settings) for row in newest}
-    agents |= baselines(REPLAY_BASELINES, settings)
-
+    agents = named_agents(spark, ALL_AGENTS, settings, checkpoints, policy_id)
     episodes = read_episodes(spark, ticks, settings, seed)
     outcomes, errors = despite_failures(agents, lambda some: _outcomes(episodes, ["symbol"], some, settings, seed))
     with Store(spark, output).commit() as draft:
@@ -185,11 +179,6 @@ def raw_feed_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest_raw_feed(spark, *inputs, scratch_path(spark, "raw-feed-backtest"))
 
 
-def synthetic_feed_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rule-based agents' results per symbol on random walks from the recorded prices."""
-    return backtest_totals(spark, table_path(data_dir, "quote_ticks"), settings=replace(REALISTIC, feed="synthetic"))
-
-
 def sampled_window_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rule-based agents' results per symbol on rescaled random windows, to show how robust they are."""
     return backtest_totals(spark, table_path(data_dir, "quote_ticks"), settings=replace(REPLAY, feed="sampled"))

@@ -1,6 +1,7 @@
 """Back-tests that keep every step."""
 
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,13 +10,13 @@ from quotelab.learning.experience import trace_networks
 from quotelab.learning.network import for_each_team, read_checkpoints
 from quotelab.operators import step_log
 from quotelab.operators.backtest import backtest, baselines
+from quotelab.plans.backtests.agents import ALL_AGENTS, RULE_AGENTS, named_agents
 from quotelab.plans.backtests.episodes import read_episodes
 from quotelab.session import scratch_path
-from quotelab.settings import PLAIN, REALISTIC, REPLAY, MarketSettings, as_text
+from quotelab.settings import LOGGED, PLAIN, REALISTIC, REPLAY, MarketSettings, as_text
 from quotelab.sources.store import Store
 from quotelab.sources.tables import read_table, table_path, table_paths
 
-RULE_AGENTS = ("FIXED", "INV", "AS")
 FILL_TRACE = (*Action._fields, "filled_bid", "filled_ask", "inventory", "cash", "pnl", "reward", "stopped")
 PRICE_TRACE = (*Action._fields, "mid", "vol", "exec_bid", "exec_ask", "inventory", "cash", "pnl", "stopped")
 
@@ -63,19 +64,23 @@ def log_backtest(
     spark: SparkSession,
     ticks: str,
     output: str,
-    agents: Sequence[str] = RULE_AGENTS,
-    settings: MarketSettings = REALISTIC,
+    checkpoints: str | None = None,
+    policy_id: int | None = None,
+    agents: Sequence[str] = ALL_AGENTS,
+    settings: MarketSettings = LOGGED,
     seed: int = 42,
+    started_at: datetime = datetime(1970, 1, 1, tzinfo=UTC),
 ) -> DataFrame:
-    """Back-test rule-based agents into a new data folder, on which all queries over logged steps then run.
+    """Back-test agents into a new data folder, on which all queries over logged steps then run.
 
-    Each agent and symbol is one run of `strategy_runs`, with its steps in `step_traces`.
+    Each agent and symbol is one run of `strategy_runs`, with its steps in `step_traces`. PPO is the saved network
+    `policy_id` of `checkpoints`, by default the newest. The same input and options give the same tables.
     """
-    traders = baselines(agents, settings)
+    traders = named_agents(spark, agents, settings, checkpoints, policy_id)
     trace = backtest(read_episodes(spark, ticks, settings, seed), ["symbol"], traders, settings, step_log.INPUTS, seed)
     steps = table_path(output, "step_traces")
-    step_log.as_logged_steps(trace, settings.episode_length, seed).write.parquet(steps)
-    runs = step_log.as_runs(spark.read.parquet(steps), seed, as_text(settings))
+    step_log.as_logged_steps(trace, seed).write.parquet(steps)
+    runs = step_log.as_runs(spark.read.parquet(steps), seed, as_text(settings), started_at)
     runs.write.parquet(table_path(output, "strategy_runs"))
     return read_table(spark, output, "step_traces")
 
@@ -104,5 +109,6 @@ def policy_backtest_trace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backtest_step_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The realistic back-test of the rule-based agents in the form of logged steps, ready for every report."""
-    return log_backtest(spark, table_path(data_dir, "quote_ticks"), scratch_path(spark, "backtest-log"))
+    """The realistic back-test of the newest network and the four baselines as logged steps, ready for every report."""
+    ticks, checkpoints = table_paths(data_dir, "quote_ticks", "policy_checkpoints")
+    return log_backtest(spark, ticks, scratch_path(spark, "backtest-log"), checkpoints)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelab.operators import documents, stopping
-from quotelab.session import scratch_path
+from quotelab.session import configured, scratch_path
 from quotelab.sources import schemas
 from quotelab.sources.reporting import reported
 from quotelab.sources.store import Store
@@ -16,9 +16,12 @@ log = logging.getLogger(__name__)
 
 
 def _flatten(texts: DataFrame, key: str, output: str) -> DataFrame:
-    parsed = documents.parse_reports(texts, key)
     counts = [F.expr("count(*) AS documents"), F.expr("count_if(report_kind = 'invalid') AS invalid")]
-    with Store(texts.sparkSession, output).commit() as draft, reported(parsed, counts, draft) as observed:
+    with (
+        configured(texts.sparkSession, documents.ALLOW_REPEATED_NAMES, "true"),
+        Store(texts.sparkSession, output).commit() as draft,
+        reported(documents.parse_reports(texts, key), counts, draft) as observed,
+    ):
         draft.replace("reports", observed)
     if invalid := draft.notes["report"].get("invalid"):
         log.warning("%d evaluation documents are not valid JSON; they are listed in %s", invalid, output)

@@ -1,13 +1,18 @@
 """Result tables of sweeps and repeated experiments, and the records that make a run reproducible."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotelab.operators import experiments
 from quotelab.session import scratch_path
-from quotelab.sources import files, schemas
+from quotelab.sources import schemas
+from quotelab.sources.delivered import list_files, read_csv_files
+from quotelab.sources.reporting import report_rejected
 from quotelab.sources.store import Store, publish
 from quotelab.sources.tables import read_tables, table_paths
 
+RUN_LOG = r"(?:^|/)run_([^/]*)\.csv\z"
+
 
 def _read(spark: SparkSession, runs: str, logs: str) -> tuple[DataFrame, DataFrame]:
     return (
@@ -37,10 +42,35 @@ def publish_manifests(spark: SparkSession, runs: str, logs: str, output: str) ->
 
 
 def report_episode_logs(spark: SparkSession, source: str, runs: str, output: str) -> DataFrame:
-    """Combine CSV episode logs of any layout into one `report` per experiment, written as JSON."""
-    logs = files.read_numeric_logs(spark, source, schemas.EPISODE_LOGS)
-    report = experiments.log_report(logs, spark.read.schema(schemas.STRATEGY_RUNS).parquet(runs))
-    return publish(report, output, "report", "json")
+    """Combine CSV episode logs of any layout into one `report` per experiment, written as JSON.
+
+    A log without `run_id` must be named `run_ID.csv`. Files that can't be loaded or placed are listed in `rejected`.
+    """
+    listed = list_files(spark, source).where(F.col("name").rlike(r"\.csv(\.gz)?\z"))
+    logs, failures = read_csv_files(listed, schemas.EPISODE_LOGS, ["episode"])
+    logs = logs.withColumn("run_id", F.coalesce("run_id", F.regexp_extract("name", RUN_LOG, 1).try_cast("bigint")))
+    unplaced = logs.where("run_id IS NULL").select("name", F.lit("it has lines of no known run")).distinct()
+    with Store(spark, output).commit() as draft:
+        report_rejected(failures.union(unplaced), draft)
+        report = experiments.log_report(logs, spark.read.schema(schemas.STRATEGY_RUNS).parquet(runs))
+        draft.replace("report", report, "json")
+    return draft.read("report")
+
+
+def import_episode_logs(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Load all files named `run_NAME.csv` into the table `episodes`, and write their `summary` as JSON.
+
+    Columns go by name, and those that a file lacks are null. Repeated lines of a run count once, and a rerun replaces
+    a run's rows. Files that can't be loaded are listed in `rejected`.
+    """
+    listed = list_files(spark, source).where(F.col("name").rlike(RUN_LOG))
+    logs, failures = read_csv_files(listed, schemas.EPISODE_LOGS, ["episode"])
+    named = logs.select(F.regexp_extract("name", RUN_LOG, 1).alias("run_name"), "*")
+    with Store(spark, output).commit() as draft:
+        draft.upsert("episodes", named.drop("name", "line_no", "run_id").distinct(), ["run_name"])
+        draft.replace("summary", draft.written("episodes").agg(*experiments.log_summary("run_name")), "json")
+        report_rejected(failures, draft)
+    return draft.read("episodes")
 
 
 def risk_sweep_results(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,8 @@ def _store_by_symbol(parameters: DataFrame, output: str, name: str) -> DataFrame
     return draft.read(name)
 
 
-def _calibrate(replay: DataFrame, output: str, tick_size: float = 0.01) -> DataFrame:
+def calibrate_rows(replay: DataFrame, output: str, tick_size: float = 0.01) -> DataFrame:
+    """Fit the exponential fill model to replay rows, and store it in `calibration`."""
     curves = calibration.fit_rate_curves(calibration.fill_rates_by_distance(replay, tick_size))
     return _store_by_symbol(curves, output, "calibration")
 
@@ -30,7 +31,7 @@ def calibrate_fill_model(
     `replay` is the output folder of a replay job, or plain Parquet.
     """
     rows = read_dataset(spark, replay, "replay")
-    return _calibrate(rows if symbol is None else rows.where(F.col("symbol") == symbol), output, tick_size)
+    return calibrate_rows(rows if symbol is None else rows.where(F.col("symbol") == symbol), output, tick_size)
 
 
 def learn_fill_model(spark: SparkSession, orders: str, output: str) -> DataFrame:
@@ -46,7 +47,7 @@ def fill_rate_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every symbol's exponential fill model, fitted to its replayed quotes."""
-    return _calibrate(quote_steps(read_table(spark, data_dir, "quote_ticks")), scratch_path(spark, "calibration"))
+    return calibrate_rows(quote_steps(read_table(spark, data_dir, "quote_ticks")), scratch_path(spark, "calibration"))
 
 
 def fill_loglinear_fit(spark: SparkSession, data_dir: str) -> DataFrame:

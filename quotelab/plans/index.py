@@ -5,7 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotelab.plans.backtests import episodes, evaluations, traces
+from quotelab.plans.backtests import episodes, evaluations, scenarios, traces
 from quotelab.plans.experiments import records, results
 from quotelab.plans.fills import calibration, orders
 from quotelab.plans.market import candles, feeds, replay, sessions
@@ -17,7 +17,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 SUBJECTS = {
     "market": (feeds, replay, sessions, candles),
     "fills": (calibration, orders),
-    "backtests": (episodes, traces, evaluations),
+    "backtests": (episodes, traces, evaluations, scenarios),
     "traces": (performance, risk, what_if),
     "experiments": (results, records),
     "training": (buffers, offline, online),

@@ -1,6 +1,6 @@
 """The candle table, its features, and ticks for instruments that have nothing finer."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,13 +10,44 @@ from quotelab.operators import candles
 from quotelab.operators.replay import profile
 from quotelab.session import materialize, scratch_path
 from quotelab.sources import schemas
-from quotelab.sources.reporting import reported
-from quotelab.sources.store import Store, publish
+from quotelab.sources.reporting import report_rejected, reported
+from quotelab.sources.store import Store, publish, read_dataset
 from quotelab.sources.tables import table_path
 
+RESPONSES = "symbol string, fetched_at timestamp, body string"
 
-def _decoded(spark: SparkSession, fetched: str) -> DataFrame:
-    return candles.decode(spark.read.schema(schemas.KLINE_BARS).parquet(fetched))
+
+def read_candles(
+    spark: SparkSession, fetched: str, first_day: date | None = None, last_day: date | None = None
+) -> DataFrame:
+    """Typed candles from Parquet files or the output of `ingest_responses`. The UTC days are picked in the scan."""
+
+    def midnight_ms(day: date) -> int:
+        return (day - date(1970, 1, 1)) // timedelta(milliseconds=1)
+
+    rows = read_dataset(spark, fetched, "fetched", schema=schemas.KLINE_BARS)
+    if first_day is not None:
+        rows = rows.where(F.col("open_ms") >= midnight_ms(first_day))
+    if last_day is not None:
+        rows = rows.where(F.col("open_ms") < midnight_ms(last_day + timedelta(days=1)))
+    return candles.decode(rows)
+
+
+def ingest_responses(spark: SparkSession, responses: str, output: str) -> DataFrame:
+    """Unpack stored exchange responses into the dataset `fetched`, which the other candle jobs take as their input.
+
+    `responses` is Parquet with `symbol`, `fetched_at` and the JSON `body`. Those that aren't arrays of twelve-field
+    arrays are listed in `rejected`. A rerun replaces the candles of a fetch. Returns all candles, typed, each with
+    its position in the response and the time at which the following request would begin.
+    """
+    parsed = materialize(candles.parse_responses(spark.read.schema(RESPONSES).parquet(responses)), "responses")
+    error = F.lit("it is not an array of twelve-field arrays").alias("error")
+    with Store(spark, output).commit() as draft:
+        draft.upsert("fetched", candles.unpack_responses(parsed), ["symbol", "fetched_at"])
+        report_rejected(parsed.where("candles IS NULL").select("symbol", "fetched_at", error), draft)
+    return candles.decode(draft.read("fetched"), "next_start_ms").selectExpr(
+        "symbol", "fetched_at", "int(bar_id) AS candle_no", "open_ts", "close_ts", *candles.NUMBERS, "next_start_ms"
+    )
 
 
 def merge_candles(spark: SparkSession, fetched: str, output: str) -> DataFrame:
@@ -24,7 +55,7 @@ def merge_candles(spark: SparkSession, fetched: str, output: str) -> DataFrame:
 
     A candle is written only if it is newer than the stored one, so batches may come in any order or twice.
     """
-    decoded = _decoded(spark, fetched)
+    decoded = read_candles(spark, fetched)
     by_day = decoded.withColumn("fetch_day", utc_date(F.unix_micros("fetched_at"))).hint("rebalance", "fetch_day")
     batches = materialize(by_day, "candle-batches", "fetch_day")
     spans = batches.groupBy("fetch_day").agg(F.min(F.unix_micros("open_ts")), F.max(F.unix_micros("open_ts")))
@@ -43,13 +74,7 @@ def build_candle_features(
     spark: SparkSession, fetched: str, output: str, first_day: date | None = None, last_day: date | None = None
 ) -> DataFrame:
     """Write the dataset `features` for the candles of a range of UTC days, or for all."""
-    selected = _decoded(spark, fetched)
-    day = utc_date(F.unix_micros("open_ts"))
-    if first_day is not None:
-        selected = selected.where(day >= first_day)
-    if last_day is not None:
-        selected = selected.where(day <= last_day)
-    rows = candles.features(candles.newest(selected))
+    rows = candles.features(candles.newest(read_candles(spark, fetched, first_day, last_day)))
     with Store(spark, output).commit() as draft, reported(rows, profile(time="open_ts"), draft) as observed:
         draft.replace("features", observed)
     return draft.read("features")
@@ -57,7 +82,7 @@ def build_candle_features(
 
 def build_candle_ticks(spark: SparkSession, fetched: str, output: str, seed: int = 42) -> DataFrame:
     """Expand candles into the dataset `ticks`, more of them for a higher volume."""
-    featured = candles.features(candles.newest(_decoded(spark, fetched)))
+    featured = candles.features(candles.newest(read_candles(spark, fetched)))
     return publish(candles.expand_to_ticks(featured, seed), output, "ticks")
 
 

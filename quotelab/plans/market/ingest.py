@@ -1,11 +1,23 @@
 """Loading landed gzip CSV files into typed Parquet tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quotelab.operators import feeds
 from quotelab.sources import files, intake, schemas
+from quotelab.sources.delivered import line_id, list_files, read_csv_files
+from quotelab.sources.reporting import report_rejected
 from quotelab.sources.store import Store
 
+# For each feed of a vendor: its table, that table's id, and the columns beside time, exchange and symbol.
+VENDOR_FEEDS = {
+    "trades": ("trade_prints", "trade_id", "side string, price double, amount double"),
+    "book": ("book_snapshots", "snapshot_id", "bids string, asks string"),
+}
+FEED_FOLDER = r"(?:^|/)(trades|book)[^/]*/"
+NUMBERED_FILE = r"\A(?:trades|book)/(0|-?[1-9][0-9]*)\.csv\.gz\z"
+
 
 def ingest_trades(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Load CSV trades into `trades`, and unusable ones into `quarantine`. A rerun adds only new trades."""
@@ -21,3 +33,32 @@ def ingest_books(spark: SparkSession, source: str, output: str) -> DataFrame:
     with Store(spark, output).commit() as draft:
         intake.load_validated(feeds.book_tops(raw), draft, "book_tops", "snapshot_id")
     return draft.read("book_tops").drop("status")
+
+
+def import_vendor_files(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Load gzip CSV files without ids or arrival times into `trade_prints` and `book_snapshots`; returns all lines.
+
+    A file's feed is that of the folder `trades...` or `book...` that it lies in. Its id is its number if it is
+    `FEED/NUMBER.csv.gz`, else a hash of its name. Each line gets an id that rises within the file, so equal lines
+    stay apart and line order breaks ties; the replay jobs take the output folder for either feed. A file is read
+    again only if it has changed, and then replaces its rows. Files that can't be loaded are listed in `rejected`.
+    """
+    file_id = F.coalesce(F.regexp_extract("name", NUMBERED_FILE, 1).try_cast("bigint"), F.xxhash64("name"))
+    listed = list_files(spark, source, spread_levels=1).where(F.col("name").endswith(".csv.gz"))
+    listed = listed.withColumns({"feed": F.regexp_extract("name", FEED_FOLDER, 1), "file_id": file_id})
+    rejected = listed.where("feed = ''").select("name", F.lit("it lies in no folder of a feed").alias("error"))
+    with Store(spark, output).commit() as draft:
+        for feed, (table, id_column, values) in VENDOR_FEEDS.items():
+            new, record = listed.where(F.col("feed") == feed), f"{feed}_files"
+            if record in draft:
+                new = new.join(draft.read(record), ["file_id", "size_bytes", "landed_at"], "left_anti")
+            layout = f"timestamp bigint, exchange string, symbol string, {values}"
+            rows, failures = read_csv_files(new, layout, StructType.fromDDL(layout).names)
+            times = dict.fromkeys(("ts_us", "received_us"), F.col("timestamp"))
+            rows = rows.withColumns({id_column: line_id(), "file_id": file_id, **times})
+            rows = rows.select(*StructType.fromDDL(schemas.TABLES[table]).names, "line_no")
+            draft.upsert(table, rows, ["file_id"], keys_from=record)
+            draft.upsert(record, new.join(failures, "name", "left_anti"), ["file_id"])
+            rejected = rejected.union(failures)
+        report_rejected(rejected, draft)
+    return feeds.vendor_lines(draft.read("trade_prints"), draft.read("book_snapshots"))

@@ -12,7 +12,7 @@ from quotelab.operators.feeds import SESSION
 from quotelab.session import scratch_path
 from quotelab.sources import files, schemas
 from quotelab.sources.reporting import reported
-from quotelab.sources.store import Draft, Store
+from quotelab.sources.store import Draft, Store, read_dataset
 from quotelab.sources.tables import read_tables, table_path, table_paths
 
 
@@ -34,6 +34,13 @@ def read_session(spark: SparkSession, output: str, exchange: str, symbol: str, d
     return Store(spark, output).read("replay").where(wanted)
 
 
+def _feed(spark: SparkSession, path: str, table: str, file_format: str) -> DataFrame:
+    """A feed from plain files, or from the output folder of an import."""
+    if file_format == "parquet":
+        return read_dataset(spark, path, table, schema=schemas.TABLES[table])
+    return files.reader(spark, file_format, schemas.TABLES[table]).load(path)
+
+
 def build_trade_book_replay(
     spark: SparkSession,
     trades: str,
@@ -44,11 +51,8 @@ def build_trade_book_replay(
     folder_per_symbol: bool = False,
 ) -> DataFrame:
     """Turn trades and snapshots into the dataset `replay`, replacing the sessions that they yield."""
-    rows = replay.trade_book_replay(
-        files.reader(spark, file_format, schemas.TRADE_PRINTS).load(trades),
-        files.reader(spark, file_format, schemas.BOOK_SNAPSHOTS).load(books),
-        bin_ms * MILLISECOND,
-    )
+    feeds = _feed(spark, trades, "trade_prints", file_format), _feed(spark, books, "book_snapshots", file_format)
+    rows = replay.trade_book_replay(*feeds, bin_ms * MILLISECOND)
     with Store(spark, output).commit() as draft, reported(rows, replay.profile(), draft) as observed:
         store_sessions(draft, observed, folder_per_symbol)
     return draft.read("replay")
@@ -57,12 +61,15 @@ def build_trade_book_replay(
 def build_quote_replay(
     spark: SparkSession, ticks: str, output: str, step_ms: int = 1000, tick_size: float = 0.01
 ) -> DataFrame:
-    """Turn quote ticks into the dataset `replay`, replacing the symbols that they yield."""
+    """Turn quote ticks into the dataset `replay`, replacing the symbols that they yield.
+
+    The table grows by symbols, so they get no folders of their own. Files are sorted by symbol instead.
+    """
     source = spark.read.schema(schemas.QUOTE_TICKS).parquet(ticks)
     rows = replay.quote_replay(source, step_ms * MILLISECOND, tick_size).sortWithinPartitions("symbol", "ts")
     figures = replay.profile(volatility="vol_rolling")
     with Store(spark, output).commit() as draft, reported(rows, figures, draft) as observed:
-        draft.upsert("replay", observed, ["symbol"], partition_by=["symbol"])
+        draft.upsert("replay", observed, ["symbol"])
     return draft.read("replay")
 
 

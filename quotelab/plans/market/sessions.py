@@ -1,9 +1,12 @@
 """Keeping a whole download folder converted: pairing files, batch conversion, refreshes and backfill."""
 
+import functools
+import itertools
+import operator
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelab.functions.clock import DAY, MILLISECOND
@@ -35,21 +38,26 @@ def convert_sessions(
     """Convert every paired session of a download folder in one job, and report on each trade file.
 
     `files` is the downloader's table of landed files; without it the folder is listed. A session is `written`,
-    `empty`, `no_book`, or `failed` if one of its files is damaged. A rerun replaces the stored rows of each
-    session that it reports on.
+    `empty`, `no_book`, or `failed` if one of its files is damaged. An empty file is sound, and only paired files
+    are opened. A rerun replaces the stored rows of each session that it reports on.
     """
     folder = DownloadFolder(spark, source, files, exchange, symbol)
-    damaged = materialize(folder.damaged(), "damaged-files")
-    unreadable = [row.file_path for row in damaged.select("file_path").collect()]
-    pairs = materialize(catalog.pair_checked_sessions(folder.files().join(damaged, "file_path", "left")), "pairs")
+    listed = folder.files()
+    paired = catalog.pair_sessions(listed).where("status = 'paired'")
+    needed = listed.join(paired.selectExpr("explode(array(trade_file_id, book_file_id)) AS file_id"), "file_id")
+    unneeded = materialize(listed.select("file_path").subtract(needed.select("file_path")), "unpaired-files")
+    traded, quoted = folder.trades(unneeded), folder.books(unneeded)
+    failures = traded.failures.union(quoted.failures).groupBy(F.col("name").alias("file_path"))
+    damaged = failures.agg(F.expr("max(name || ': ' || error) AS error"))
+    pairs = materialize(catalog.pair_checked_sessions(listed.join(damaged, "file_path", "left")), "pairs")
     sound = pairs.where("status = 'paired' AND error IS NULL")
 
     def of_pairs(rows: DataFrame, file_id: str, row_id: str) -> DataFrame:
         wanted = sound.select(F.col(file_id).alias("file_id"), F.struct(*STORED_ORDER, "trade_file_id").alias("pair"))
         return lookup(rows, wanted, ["file_id"], spread_by=[row_id])
 
-    trades = of_pairs(folder.trades(unreadable), "trade_file_id", "trade_id")
-    books = of_pairs(folder.books(unreadable), "book_file_id", "snapshot_id")
+    trades = of_pairs(traded.rows, "trade_file_id", "trade_id")
+    books = of_pairs(quoted.rows, "book_file_id", "snapshot_id")
     rows = trade_book_replay(trades, books, bin_ms * MILLISECOND, also_by=["pair"])
     rows = rows.drop(*SESSION).selectExpr("pair.*", "* EXCEPT (pair)").sortWithinPartitions(*STORED_ORDER, "ts")
 
@@ -75,6 +83,21 @@ def convert_sessions(
     return draft.written("sessions")
 
 
+def _of_other_files(rows: DataFrame, taken: DataFrame) -> DataFrame:
+    """The rows of files not yet taken. Those are found from `file_id` alone, and their range is pushed to the scan."""
+    file = ["feed", "file_id"]
+    new = materialize(rows.select(*file).distinct().join(taken, file, "left_anti"), "new-files")
+    in_range = F.col("file_id").between(*new.agg(F.min("file_id"), F.max("file_id")).first())
+    return lookup(rows.where(in_range), new, file, SESSION, "left_semi")
+
+
+def _on_days(days: Sequence[int]) -> Column:
+    """Whether `ts_us` lies on one of the days, as ranges of consecutive days that let a scan skip all others."""
+    runs = [list(run) for _, run in itertools.groupby(enumerate(sorted(days)), lambda pair: pair[1] - pair[0])]
+    spans = [F.col("ts_us").between(run[0][1] * DAY, (run[-1][1] + 1) * DAY - 1) for run in runs]
+    return functools.reduce(operator.or_, spans, F.lit(False))
+
+
 def refresh_replay(
     spark: SparkSession,
     files: str,
@@ -98,17 +121,15 @@ def refresh_replay(
         listed = spark.read.schema(schemas.LANDED_FILES).parquet(files)
         landed = listed.where(F.col("landed_at") < landed_before).select("file_id")
         feeds = {name: lookup(rows, landed, ["file_id"], ["ts_us"], "left_semi") for name, rows in feeds.items()}
-    sources = [rows.select(F.lit(name).alias("feed"), "file_id", *SESSION) for name, rows in feeds.items()]
-    new = DataFrame.union(*sources).distinct()
 
     with Store(spark, output).commit() as draft:
         first_load = "files" not in draft
-        draft.append("files", new if first_load else new.join(draft.read("files"), new.columns, "left_anti"))
+        sources = [rows.select(F.lit(name).alias("feed"), "file_id", *SESSION) for name, rows in feeds.items()]
+        new = DataFrame.union(*sources)
+        draft.append("files", (new if first_load else _of_other_files(new, draft.read("files"))).distinct())
         touched = draft.written("files").select(*SESSION).distinct()
         if not first_load:
-            # Spelling out the time range lets the scans skip the days that no new file touches.
-            span = touched.selectExpr("min(unix_date(session_date))", "max(unix_date(session_date)) + 1").first()
-            in_span = F.col("ts_us").between(*[(day or 0) * DAY for day in span])
+            in_span = _on_days([day for (day,) in touched.select(F.unix_date("session_date")).distinct().collect()])
             feeds = {
                 name: lookup(rows.where(in_span), touched, SESSION, ["ts_us"], "left_semi")
                 for name, rows in feeds.items()

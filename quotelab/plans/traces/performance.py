@@ -1,6 +1,9 @@
 """How episodes, runs and agents performed."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotelab.operators import behaviour, performance
 from quotelab.operators.performance import Targets
@@ -38,6 +41,29 @@ def summarise_trace_files(spark: SparkSession, source: str) -> DataFrame:
     return performance.trace_summary(files.reader(spark, "csv", schemas.STEP_TRACES).load(source))
 
 
+def report_equity_curves(
+    spark: SparkSession,
+    steps: str,
+    runs: str,
+    seeds: Sequence[int] = (),
+    episodes: Sequence[int] = (),
+    results: str | None = None,
+) -> DataFrame:
+    """Mean PnL and inventory by step for each agent and seed, limited to the `seeds` and `episodes` given.
+
+    `results` is a CSV table of results; only the seeds in its column `seed`, or else `trial`, are then shown.
+    """
+    trace = spark.read.schema(schemas.STEP_TRACES).parquet(steps)
+    listed = spark.read.schema(schemas.STRATEGY_RUNS).parquet(runs)
+    if results:
+        table = spark.read.csv(results, header=True, escape='"', multiLine=True)
+        named = table.select(F.col("seed" if "seed" in table.columns else "trial").cast("int").alias("trial"))
+        listed = listed.join(named.distinct(), "trial", "left_semi")
+    if seeds:
+        listed = listed.where(F.col("trial").isin(*seeds))
+    return performance.equity_curves(trace.where(F.col("episode").isin(*episodes)) if episodes else trace, listed)
+
+
 def backtest_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each back-test run's headline metrics."""
     return publish_runs(spark, table_path(data_dir, "step_traces"), scratch_path(spark, "run-outputs"))

@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelab.learning import critic, updates
-from quotelab.learning.network import WEIGHTS, Network, for_each_team, read_checkpoints
+from quotelab.learning.network import WEIGHTS, for_each_team, read_checkpoints
 from quotelab.learning.scoring import with_old_log_prob
-from quotelab.learning.updates import Optimiser
+from quotelab.learning.updates import Learner, Optimiser
 from quotelab.operators.rollouts import BUFFER, with_advantages
-from quotelab.session import materialize, scratch_path, small_table
+from quotelab.session import materialize, scratch_path
 from quotelab.sources import schemas
 from quotelab.sources.store import Store, publish
 from quotelab.sources.tables import table_path, table_paths
 
-IMPROVED = f"{schemas.POLICY_CHECKPOINTS}, steps bigint, loss_before double, loss_after double"
+IMPROVED = "steps bigint, loss_before double, loss_after double"
 
 
 def update_policies(
@@ -23,19 +23,20 @@ def update_policies(
     optimiser: Optimiser = Optimiser(),
     passes: int = 4,
 ) -> DataFrame:
-    """Improve each saved network on all its stored steps and write it, with its normaliser, to `checkpoints`.
+    """Improve each saved network on all its stored steps and write it to `checkpoints`.
 
+    A checkpoint holds the normaliser and the optimiser's state.
     To go on training, give the output folder as the next call's `checkpoints`.
     """
     stored = with_old_log_prob(spark.read.schema(schemas.ROLLOUT_STEPS).parquet(steps))
     prepared = materialize(with_advantages(stored).select(*updates.STEP_COLUMNS), "prepared-steps")
 
-    def improved(team: dict[int, Network]) -> DataFrame:
+    def improved(team: dict[int, Learner]) -> DataFrame:
         results = updates.improve(prepared, team, optimiser, passes)
-        rows = [{"policy_id": key, **result._asdict(), **result.network.to_row()} for key, result in results.items()]
-        return small_table(spark, rows, IMPROVED)
+        rows = [(result.learner, {"policy_id": key, **result._asdict()}) for key, result in results.items()]
+        return updates.learner_table(spark, rows, IMPROVED)
 
-    rows = for_each_team(read_checkpoints(spark, checkpoints), improved)
+    rows = for_each_team(read_checkpoints(spark, checkpoints), improved, Learner.from_row)
     with Store(spark, output).commit() as draft:
         draft.upsert("checkpoints", rows, ["policy_id"])
     return draft.written("checkpoints")

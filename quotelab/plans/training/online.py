@@ -1,4 +1,4 @@
-"""Training networks by trading recorded ticks: one run, several seeds, or a grid of risk settings."""
+"""Training networks by trading recorded ticks: one run, several seeds, a grid of risk settings, or one per symbol."""
 
 import hashlib
 from collections.abc import Sequence
@@ -8,38 +8,40 @@ from pyspark.sql import functions as F
 
 from quotelab.functions.variants import grid
 from quotelab.learning import experience
-from quotelab.learning.network import for_each_team
-from quotelab.learning.training import Run, TrainingSettings, train
+from quotelab.learning.adaptation import Adaptation, adapt, value_errors
+from quotelab.learning.network import WEIGHTS, Network, for_each_team
+from quotelab.learning.training import Run, Syllabus, TrainingSettings, train
+from quotelab.learning.updates import Learner
 from quotelab.operators import experiments
 from quotelab.operators.evaluation import network_figures
 from quotelab.operators.stopping import ENTROPY_WEIGHT, LEARNING_RATE
+from quotelab.plans.backtests.agents import saved_policy
 from quotelab.plans.backtests.episodes import read_episodes
 from quotelab.session import materialize, scratch_path, small_table
 from quotelab.settings import as_text
 from quotelab.sources.store import Store, publish
-from quotelab.sources.tables import table_path
+from quotelab.sources.tables import table_path, table_paths
 
-WITH_EARLY_STOP = TrainingSettings(updates=5, evaluate_every=1, patience=3)
-WITH_DECAY = TrainingSettings(updates=3, learning_rate=LEARNING_RATE, entropy_weight=ENTROPY_WEIGHT, max_kl=0.1)
+WITH_EARLY_STOP = TrainingSettings(evaluate_every=1, patience=3)
+WITH_DECAY = TrainingSettings(learning_rate=LEARNING_RATE, entropy_weight=ENTROPY_WEIGHT, max_kl=0.02)
 
 
 def _train_and_evaluate(
     spark: SparkSession, ticks: str, output: str, runs: Sequence[Run], settings: TrainingSettings
 ) -> DataFrame:
-    """Train the runs, then evaluate each one's best network, or else its last, under draws it hasn't met.
+    """Train the runs, then evaluate each one's best network, or else its last, on the held-out episodes.
 
     Besides what training writes, the output gets a snapshot of the `settings` and the `results` per run.
     """
     market = settings.market
-    episodes = materialize(read_episodes(spark, ticks, market), "training-episodes")
-    store = Store(spark, output)
-    ended = train(episodes, ["symbol"], runs, settings, store)
+    syllabus, store = Syllabus.of(read_episodes(spark, ticks, market), settings), Store(spark, output)
+    ended = train(syllabus, runs, settings, store)
 
     kept = store.read("checkpoints")
     if "best" in store:
         best = store.read("best")
         kept = kept.join(best, "policy_id", "left_anti").unionByName(best)
-    outcomes = for_each_team(kept, lambda team: experience.evaluate(episodes, ["symbol"], team, market, "final"))
+    outcomes = for_each_team(kept, lambda team: experience.evaluate(syllabus.held_out, ["symbol"], team, market, "final"))
     figures = network_figures(outcomes).selectExpr("bigint(agent) AS policy_id", "* EXCEPT (agent)")
     text = as_text(settings)
     config_hash = hashlib.md5(text.encode(), usedforsecurity=False).hexdigest()[:8]
@@ -57,11 +59,9 @@ def train_policy(
     output: str,
     settings: TrainingSettings = TrainingSettings(),
     seed: int = 42,
-    lambda_inv: float = Run.lambda_inv,
-    soft_limit: int = Run.soft_limit,
 ) -> DataFrame:
     """Train one network, or resume it from the output folder, and return its final metrics."""
-    return _train_and_evaluate(spark, ticks, output, [Run(seed, lambda_inv, soft_limit)], settings)
+    return _train_and_evaluate(spark, ticks, output, [Run(seed)], settings)
 
 
 def train_seeds(
@@ -91,6 +91,29 @@ def train_risk_grid(
     return _train_and_evaluate(spark, ticks, output, runs, settings)
 
 
+def train_symbols(
+    spark: SparkSession,
+    ticks: str,
+    checkpoints: str,
+    output: str,
+    policy_id: int | None = None,
+    settings: Adaptation = Adaptation(),
+    seed: int = 42,
+) -> DataFrame:
+    """Adapt a saved network, by default the newest, to each symbol, or resume that from the output folder.
+
+    Returns each symbol's final network, with the error of its state values before and after; no rows if no network
+    is saved. The settings hold the market, the reward and the budget of timesteps.
+    """
+    saved = saved_policy(spark, checkpoints, policy_id)
+    first = Learner.from_row(saved) if saved else Learner.fresh(Network.untrained(seed))
+    episodes = materialize(read_episodes(spark, ticks, settings.market, seed).where(F.lit(bool(saved))), "episodes")
+    adapted = adapt(episodes, first, saved and saved["policy_id"], settings, seed, Store(spark, output))
+    counts, errors = ["updates", "timesteps", "optimizer_steps"], ["error_before", "error_after"]
+    scored = adapted.join(value_errors(episodes, first.network, adapted, settings, seed), "symbol")
+    return scored.select("symbol", *counts, *errors, "obs_count", "obs_mean", "obs_var", *WEIGHTS)
+
+
 def policy_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a network on all recorded ticks, and return the log of its updates."""
     output = scratch_path(spark, "policy-training")
@@ -106,3 +129,9 @@ def multi_seed_training(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_sweep_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a network at every point of the risk grid, and return each point's results."""
     return train_risk_grid(spark, table_path(data_dir, "quote_ticks"), scratch_path(spark, "sweep-training"))
+
+
+def symbol_policy_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest saved network after training on each symbol for as many steps as that has ticks."""
+    inputs = table_paths(data_dir, "quote_ticks", "policy_checkpoints")
+    return train_symbols(spark, *inputs, scratch_path(spark, "symbol-training"))

@@ -92,6 +92,22 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def configured(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Change one of the session's settings for the length of the block."""
+    usual = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, usual)
+
+
+def arrow_schema(ddl: str) -> pa.Schema:
+    """The Arrow form of a schema, for tasks that build their result from rows."""
+    return to_arrow_schema(StructType.fromDDL(ddl))
+
+
 def small_table(spark: SparkSession, rows: Iterable[Mapping[str, Any]], ddl: str) -> DataFrame:
     """A few rows that the application itself holds, such as models and run states, as one partition."""
     schema = StructType.fromDDL(ddl)

@@ -9,23 +9,24 @@ from typing import Any, TypeVar
 
 from quotelab.functions.fills import AT_TOUCH, MODEL_KINDS, ExponentialFill, FillModel, TieredFill
 from quotelab.functions.observations import FEATURE_SETS
-from quotelab.functions.rewards import RiskLimits
+from quotelab.functions.rewards import REWARD_KINDS, AdaptiveReward, ReplayReward, Reward, RiskLimits
 
 Settings = TypeVar("Settings")
 
+KINDS = MODEL_KINDS | REWARD_KINDS
+
 
 @dataclass(frozen=True)
 class MarketSettings:
     """How episodes are cut, how quotes fill, when trading stops, and what agents get to see.
 
     Attributes:
-        feed: `recorded` (consecutive episodes), `sampled` (rescaled random windows) or `synthetic` (random walks
-            from the recorded prices).
+        feed: `recorded` (consecutive episodes) or `sampled` (rescaled random windows).
         latency: ticks between the step after an action and its execution.
         fee_rate: share of a fill's value that is paid from cash.
         slippage: standard deviation of the fill price per unit of volatility.
         adverse_shift: how far a fill at the best price pushes the next midprice against the agent.
-        lambda_inv: weight of the squared inventory in the reward of the trace.
+        reward: how the steps of a trace are rewarded. It changes no action, fill or stop.
         feature_set: the observation that networks get; `normalise` applies their saved statistics to it.
         inventory_divisor: the baselines see their inventory divided by this.
         sizing_inventory: the inventory that the baselines regard as full when they choose a size.
@@ -40,7 +41,7 @@ class MarketSettings:
     slippage: float = 0.0
     adverse_shift: float = 0.0
     limits: RiskLimits = RiskLimits(max_inventory=150, max_loss=1000)
-    lambda_inv: float = 0.001
+    reward: Reward = ReplayReward()
     feature_set: str = "replay"
     normalise: bool = False
     inventory_divisor: float = 1.0
@@ -76,7 +77,9 @@ REALISTIC = MarketSettings(
     normalise=True,
     inventory_divisor=3.0,
 )
-# The same with more latency, fewer fills and stronger effects.
+# The same under the reward that logged back-tests carry.
+LOGGED = dataclasses.replace(REALISTIC, reward=AdaptiveReward(lambda_inv=0.0015, soft_limit=50))
+# The realistic market with more latency, fewer fills and stronger effects.
 HARSH = dataclasses.replace(
     REALISTIC,
     latency=2,
@@ -93,13 +96,13 @@ PRESETS = {"replay": REPLAY, "sessions": SESSIONS, "plain": PLAIN, "realistic":
 def adjusted(settings: Settings, changes: Mapping[str, Any]) -> Settings:
     """Settings with some values changed. Nested mappings change nested settings; unknown names are an error.
 
-    In market settings, `preset` names the market to start from. In a fill model, `kind` names the model.
+    In market settings, `preset` names the market to start from. In a fill model or reward, `kind` names which.
     """
     changes = dict(changes)
     if isinstance(settings, MarketSettings) and "preset" in changes:
         settings = PRESETS[changes.pop("preset")]
-    if type(settings) in MODEL_KINDS.values() and "kind" in changes:
-        settings = MODEL_KINDS[changes.pop("kind")]()
+    if type(settings) in KINDS.values() and "kind" in changes:
+        settings = KINDS[changes.pop("kind")]()
     unknown = changes.keys() - {field.name for field in dataclasses.fields(settings)}
     if unknown:
         raise ValueError(f"{type(settings).__name__} has no settings {sorted(unknown)}")
@@ -132,6 +135,6 @@ def as_text(settings: Any) -> str:
     def section(value: Any) -> dict[str, Any] | str:
         if not dataclasses.is_dataclass(value):
             return getattr(value, "__qualname__", type(value).__qualname__)
-        return {"kind": kind for kind, model in MODEL_KINDS.items() if type(value) is model} | vars(value)
+        return {"kind": kind for kind, model in KINDS.items() if type(value) is model} | vars(value)
 
     return json.dumps(settings, indent=2, sort_keys=True, default=section)

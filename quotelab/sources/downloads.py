@@ -3,54 +3,19 @@
 A large day may be a folder of gzip parts under that name, which lets many tasks read it.
 """
 
-import re
-from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-import pandas as pd
-import pyarrow as pa
-from pyarrow import csv, fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from quotelab.sources import files, schemas
+from quotelab.sources import schemas
+from quotelab.sources.delivered import Delivery, line_id, list_files, read_csv_files
 
 DATA_FILE = r"/([^/]+/[^/]+/[^/]+/[^/]+\d\.csv\.gz)(?:/part-[^/]+)?$"
 TRADE_FOLDER = "trades"
 BOOK_FOLDERS = "book_snapshot_[^/]*"
-LONGEST_LINE = 8 * 2**20
-ALL_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv.gz"}
-
-
-def arrow_location(path: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and path for a path as Spark writes it."""
-    scheme, authority, rest = re.fullmatch(r"(?:(\w+):)?(//[^/]*)?(.*)", path, re.DOTALL).groups()
-    if scheme in (None, "file"):
-        return fs.LocalFileSystem(), rest
-    system, base = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{authority or '//'}/")
-    return system, base.rstrip("/") + rest
-
-
-def _read_error(path: str, schema: pa.Schema) -> str | None:
-    """Stream through one file and say what is wrong with it, if anything."""
-    system, location = arrow_location(path)
-    with system.open_input_stream(location, compression="gzip") as stream:
-        try:
-            batches = csv.open_csv(
-                stream,
-                csv.ReadOptions(use_threads=False, block_size=LONGEST_LINE),
-                csv.ParseOptions(newlines_in_values=True),
-                csv.ConvertOptions(column_types=schema),
-            )
-            if batches.schema.names != schema.names:
-                return f"expected the columns {schema.names}"
-            for _ in batches:
-                pass
-        except (OSError, pa.ArrowInvalid) as error:
-            return str(error)
-    return None
 
 
 @dataclass(frozen=True)
@@ -58,7 +23,7 @@ class DownloadFolder:
     """The files and rows of a download folder, or of one exchange or instrument in it.
 
     `catalog` is the downloader's table of landed files, whose ids the rows carry. Without one, the folder is
-    listed and each file is identified by its path.
+    listed and each file is identified by its path. Lines without an id of their own get one from their position.
     """
 
     spark: SparkSession
@@ -70,47 +35,23 @@ class DownloadFolder:
     def files(self) -> DataFrame:
         if self.catalog:
             return self._wanted(self.spark.read.schema(schemas.LANDED_FILES).parquet(self.catalog))
-        return (
-            self._parts()
-            .groupBy(F.xxhash64("file_path").alias("file_id"), "file_path")
-            .agg(F.sum("length").alias("size_bytes"), F.max("modificationTime").alias("landed_at"))
-        )
-
-    def trades(self, skip: Sequence[str] = ()) -> DataFrame:
-        """The rows of the trade files, without opening those whose `file_path` is in `skip`."""
-        return self._rows(schemas.TRADE_PRINTS, TRADE_FOLDER, skip)
-
-    def books(self, skip: Sequence[str] = ()) -> DataFrame:
-        """The rows of the book files, without opening those whose `file_path` is in `skip`."""
-        return self._rows(schemas.BOOK_SNAPSHOTS, BOOK_FOLDERS, skip)
-
-    def damaged(self) -> DataFrame:
-        """`file_path` and `error` of the files that are cut off, not gzip, or not of the declared schema.
-
-        Spark's reader can only fail on such a file or skip its rest in silence, so tasks check each first.
-        """
-        trades = to_arrow_schema(StructType.fromDDL(schemas.TRADE_PRINTS))
-        books = to_arrow_schema(StructType.fromDDL(schemas.BOOK_SNAPSHOTS))
-
-        @F.pandas_udf("string")
-        def error(paths: pd.Series, datasets: pd.Series) -> pd.Series:
-            expected = [trades if dataset == TRADE_FOLDER else books for dataset in datasets]
-            return pd.Series(map(_read_error, paths, expected), dtype=object)
-
-        dataset = _folder_name(3)
-        parts = self._parts().where(dataset.rlike(f"^({TRADE_FOLDER}|{BOOK_FOLDERS})$"))
-        message = F.concat("file_path", F.lit(": "), error("path", dataset))
-        return parts.groupBy("file_path").agg(F.max(message).alias("error")).where("error IS NOT NULL")
-
-    @property
-    def _branch(self) -> str:
-        """The deepest folder that holds everything asked for."""
-        below = [self.exchange, self.symbol] if self.exchange else []
-        return "/".join([self.root.rstrip("/"), *filter(None, below)])
+        by_file = self._parts.groupBy(F.xxhash64("file_path").alias("file_id"), "file_path")
+        return by_file.agg(F.sum("size_bytes").alias("size_bytes"), F.max("landed_at").alias("landed_at"))
 
+    def trades(self, skip: DataFrame) -> Delivery:
+        """The rows and failures of the trade files, without opening those whose `file_path` is in `skip`."""
+        return self._read(schemas.TRADE_PRINTS, TRADE_FOLDER, skip)
+
+    def books(self, skip: DataFrame) -> Delivery:
+        """The rows and failures of the book files, without opening those whose `file_path` is in `skip`."""
+        return self._read(schemas.BOOK_SNAPSHOTS, BOOK_FOLDERS, skip)
+
+    @cached_property
     def _parts(self) -> DataFrame:
-        listed = self.spark.read.format("binaryFile").load(self._branch, **ALL_FILES).drop("content")
-        return self._wanted(listed.withColumn("file_path", _data_file(F.col("path"))).where("file_path != ''"))
+        below = list(filter(None, [self.exchange, self.symbol])) if self.exchange else []
+        listed = list_files(self.spark, "/".join([self.root.rstrip("/"), *below]), spread_levels=2 - len(below))
+        named = listed.withColumns({"name": F.regexp_extract("path", DATA_FILE, 0), "file_path": _data_file("path")})
+        return self._wanted(named.where("file_path != ''"))
 
     def _wanted(self, listed: DataFrame) -> DataFrame:
         for depth, name in enumerate((self.exchange, self.symbol), 1):
@@ -118,19 +59,17 @@ class DownloadFolder:
                 listed = listed.where(_folder_name(depth) == name)
         return listed
 
-    def _rows(self, schema: str, dataset: str, skip: Sequence[str]) -> DataFrame:
-        rows = files.reader(self.spark, "csv", schema).load(self._branch, **ALL_FILES)
-        path = F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")
-        # Spark applies conditions on the path to its list of files, before it opens any.
-        read = self._wanted(rows.withColumn("file_path", _data_file(path))).where(
-            _folder_name(3).rlike(f"^{dataset}$") & ~F.col("file_path").isin(list(skip))
-        )
+    def _read(self, schema: str, dataset: str, skip: DataFrame) -> Delivery:
+        id_column, *others = StructType.fromDDL(schema).names
+        parts = self._parts.where(_folder_name(3).rlike(f"^{dataset}$")).join(skip, "file_path", "left_anti")
+        rows, failures = read_csv_files(parts, schema, [name for name in others if name not in ("file_id", "received_us")])
+        rows = rows.withColumn(id_column, F.coalesce(id_column, line_id()))
         if not self.catalog:
-            read = read.withColumn("file_id", F.xxhash64("file_path"))
-        return read.drop("file_path")
+            rows = rows.withColumn("file_id", F.xxhash64(_data_file("name")))
+        return Delivery(rows.select(id_column, *others), failures.withColumn("name", _data_file("name")))
 
 
-def _data_file(path: Column) -> Column:
+def _data_file(path: str) -> Column:
     return F.regexp_extract(path, DATA_FILE, 1)
 
 

@@ -3,11 +3,8 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quotelab.operators.joins import lookup
-
 CSV_WRITE = {
     "header": True,
     "escape": '"',
@@ -19,13 +16,13 @@ CSV_READ = {"header": True, "escape": '"', "nullValue": "\u0000", "enforceSchema
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def reader(spark: SparkSession, file_format: str, schema: StructType | str) -> DataFrameReader:
-    """A reader with a declared schema. CSV without text columns is read by line, so that big files split."""
+def reader(spark: SparkSession, file_format: str, schema: StructType | str, line_breaks: bool = True) -> DataFrameReader:
+    """A reader with a declared schema. CSV is read by line, so that big files split, if no text has `line_breaks`."""
     read = spark.read.format(file_format).schema(schema)
     if file_format != "csv":
         return read
     ddl = schema if isinstance(schema, str) else schema.simpleString()
-    return read.options(**CSV_READ, multiLine="string" in ddl)
+    return read.options(**CSV_READ, multiLine=line_breaks and "string" in ddl)
 
 
 def writer(rows: DataFrame, file_format: str) -> DataFrameWriter:
@@ -38,30 +35,3 @@ def writer(rows: DataFrame, file_format: str) -> DataFrameWriter:
 def append_csv(rows: DataFrame, path: str, columns: Sequence[str] | None = None) -> None:
     """Add rows to a CSV log, creating it if absent. Columns go in the given order, or else sorted by name."""
     writer(rows.select(*(columns or sorted(rows.columns))), "csv").mode("append").save(path)
-
-
-def read_numeric_logs(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read CSV logs of numbers whose files differ in which columns they have, and in their order.
-
-    Spark's CSV source maps columns by position. Here each line is matched with the header of its own file
-    instead, so columns go by name and those a file lacks are null. Every file must have the schema's first.
-    """
-    fields = StructType.fromDDL(schema)
-    lines = (
-        spark.read.text(path, recursiveFileLookup=True, pathGlobFilter="*.csv*")
-        .where("trim(value) != ''")
-        .select(F.col("_metadata.file_path").alias("file"), "value")
-    )
-    is_header = F.col("value").contains(fields.names[0])
-    names = F.split(F.regexp_replace("value", r"[^\w,]", ""), ",")
-    headers = lines.where(is_header).select("file", names.alias("names")).dropDuplicates(["file"])
-    cells = lookup(lines.where(~is_header), headers, ["file"], spread_by=["value"]).select(
-        "names", F.split(F.translate("value", '"', ""), ",").alias("cells")
-    )
-    return cells.selectExpr(
-        *[
-            f"try_cast(get(cells, int(array_position(names, '{field.name}')) - 1) "
-            f"AS {field.dataType.simpleString()}) AS {field.name}"
-            for field in fields
-        ]
-    )

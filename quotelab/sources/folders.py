@@ -12,6 +12,11 @@ class Folder:
     def _path(self, name: str):
         return self._hadoop_path(f"{self.root}/{name}")
 
+    @property
+    def qualified(self) -> str:
+        """The folder's path with its file system."""
+        return self._system.makeQualified(self._path("")).toString()
+
     def exists(self, name: str) -> bool:
         return self._system.exists(self._path(name))
 

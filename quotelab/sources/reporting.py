@@ -22,3 +22,10 @@ def reported(rows: DataFrame, figures: Sequence[Column], draft: Draft) -> Iterat
         for name, value in observation.get.items()
     }
     log.info("wrote %s", ", ".join(f"{name}={value}" for name, value in draft.notes["report"].items()))
+
+
+def report_rejected(rejected: DataFrame, draft: Draft) -> None:
+    """Keep the inputs that couldn't be loaded in the dataset `rejected`, and warn if there are any."""
+    draft.replace("rejected", rejected)
+    if count := draft.read("rejected").count():
+        log.warning("%d inputs could not be loaded; see the dataset rejected in %s", count, draft.folder.root)

@@ -12,7 +12,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -34,6 +34,7 @@ class Dataset:
     versions: list[int]
     key: Sequence[str] = ()
     keys_from: str | None = None
+    line_breaks: bool = True
 
 
 class Store:
@@ -68,7 +69,8 @@ class Store:
         dataset = self.datasets[name]
         schema = StructType.fromJson(dataset.schema).add("version", "long")
         paths = [self._path(name, version) for version in dataset.versions if version > after]
-        rows = files.reader(self.spark, dataset.file_format, schema).load(paths, basePath=f"{self.folder.root}/{name}")
+        reader = files.reader(self.spark, dataset.file_format, schema, dataset.line_breaks)
+        rows = reader.load(paths, basePath=f"{self.folder.root}/{name}")
         # Spark files an empty text under the folder name that it also uses for null.
         texts = [column for column in dataset.partition_by if schema[column].dataType == StringType()]
         return (rows.fillna("", texts) if texts else rows).selectExpr(*schema.names)
@@ -107,10 +109,14 @@ class Draft(Store):
         self, name: str, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = ()
     ) -> None:
         """The rows join those already stored."""
-        dataset = self.datasets.setdefault(name, Dataset(file_format, {}, list(partition_by), []))
+        dataset = self.datasets.setdefault(name, Dataset(file_format, {}, list(partition_by), [], line_breaks=False))
         if (dataset.file_format, dataset.partition_by) != (file_format, list(partition_by)):
             raise ValueError(f"{name} is stored as {dataset.file_format} in folders by {dataset.partition_by}")
-        files.writer(rows, file_format).partitionBy(*partition_by).save(self._path(name, self.version))
+        texts = [column for column, kind in rows.dtypes if kind == "string" and file_format == "csv"]
+        observation, breaks = Observation(), F.count_if(F.concat_ws("", *texts).rlike("[\r\n]")).alias("breaks")
+        observed = rows.observe(observation, breaks) if texts else rows
+        files.writer(observed, file_format).partitionBy(*partition_by).save(self._path(name, self.version))
+        dataset.line_breaks |= bool(texts and observation.get.get("breaks"))
         dataset.schema = rows.schema.jsonValue()
         dataset.versions.append(self.version)
 

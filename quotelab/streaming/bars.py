@@ -1,5 +1,7 @@
 """Live bars from quotes, from trades, and from trades joined with the book."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,81 +11,63 @@ from quotelab.functions.stats import total
 from quotelab.functions.values import list_length, nan_to_null
 from quotelab.operators import bars
 from quotelab.operators.feeds import SESSION, with_top_of_book
+from quotelab.operators.joins import lookup
+from quotelab.session import cached
 from quotelab.sources import schemas
 from quotelab.sources.store import Draft, Store
-from quotelab.streaming.ordering import HELD, LATE, Horizon, as_feed, in_event_order
-from quotelab.streaming.runner import LATE_AFTER_SECONDS, Pace, commit_batches, computed_once, without_copies
+from quotelab.streaming.ordering import LATE, Horizon, as_feed, hold, in_event_order
+from quotelab.streaming.runner import LATE_AFTER_SECONDS, Pace, commit_batches, computed_once, on_new_rows
 
 QUOTED = ["midprice", "spread", "bid_size", "ask_size"]
 
 
+def _merge_bars(changed: DataFrame, draft: Draft, keys: Sequence[str], summed: Sequence[str]) -> None:
+    with cached(changed):
+        if "bars" in draft:
+            stored = draft.history("bars").where(F.col("bin").between(*changed.agg(F.min("bin"), F.max("bin")).first()))
+            changed = bars.add_to_stored_bars(changed, stored, keys, summed)
+        draft.upsert("bars", changed, keys)
+
+
 def stream_quote_bars(
     spark: SparkSession, source: str, output: str, pace: Pace = Pace(), late_after: int = LATE_AFTER_SECONDS
-) -> list[StreamingQuery]:
-    """Keep one-second quote `bars` up to date, and collect the ticks that came too late in the folder `late`.
+) -> StreamingQuery:
+    """Keep one-second quote `bars` up to date, and collect the ticks that were received too late in `late`.
 
-    The watermark runs on the earlier of a tick's own time and its arrival. A tick stamped in the future
-    therefore can't push it past ticks that are still in time; it only makes a separate part of its bar.
+    Every other tick corrects its stored bar, in whatever order the files are picked up.
     """
-    ticks = pace.read(spark, source, schemas.QUOTE_TICKS)
     is_late = F.expr(f"unix_micros(received_at) - unix_micros(ts) > {late_after * SECOND}")
     newest = [F.expr(f"max(nvl2({name}, struct(ts, tick_id, {name} AS value), NULL)) AS {name}") for name in QUOTED]
-    parts = (
-        ticks.where(~is_late)
-        .select(
-            "tick_id",
-            "symbol",
-            "ts",
-            F.least("ts", "received_at").alias("clock"),
-            *nan_to_null(*QUOTED, "volume"),
-            list_length("trades").alias("num_trades"),
-        )
-        .withWatermark("clock", f"{late_after + 1} seconds")
-        .dropDuplicates(["tick_id", "clock"])
-        .groupBy("symbol", bin_start(F.unix_micros("ts"), SECOND).alias("bin"), F.window("clock", "1 second"))
-        .agg(F.count("*").alias("ticks"), *newest, *[total(name).alias(name) for name in ("volume", "num_trades")])
-    )
 
-    def store(changed: DataFrame, draft: Draft) -> None:
-        rows = changed.selectExpr("* EXCEPT (window)", "unix_micros(window.start) AS part")
-        draft.upsert("bars", rows, ["symbol", "bin", "part"])
+    def merge(ticks: DataFrame, draft: Draft) -> None:
+        draft.append(LATE, ticks.where(is_late))
+        changed = (
+            ticks.where(~is_late)
+            .select("tick_id", "symbol", "ts", *nan_to_null(*QUOTED, "volume"), list_length("trades").alias("num_trades"))
+            .groupBy("symbol", bin_start(F.unix_micros("ts"), SECOND).alias("bin"))
+            .agg(F.count("*").alias("ticks"), *newest, *[total(name).alias(name) for name in ("volume", "num_trades")])
+        )
+        _merge_bars(changed, draft, ["symbol", "bin"], ["ticks", "volume", "num_trades"])
 
-    late = without_copies(ticks.where(is_late), "tick_id", "received_at").writeStream.format("parquet")
-    return [
-        commit_batches(parts, output, store, pace, mode="update"),
-        pace.start(spark, late.option("path", f"{output}/{LATE}"), f"{output}/_late_checkpoint"),
-    ]
+    step = on_new_rows("tick_id", F.unix_micros("received_at"), merge)
+    return commit_batches(pace.read(spark, source, schemas.QUOTE_TICKS), output, step, pace)
 
 
 def stored_quote_bars(spark: SparkSession, output: str) -> DataFrame:
     """The current bars of `stream_quote_bars`."""
-    return (
-        Store(spark, output)
-        .read("bars")
-        .groupBy("symbol", F.timestamp_micros("bin").alias("ts"))
-        .agg(
-            F.expr("sum(ticks) AS ticks"),
-            *[F.expr(f"max({name}).value AS {name}") for name in QUOTED],
-            F.expr("sum(volume) AS volume"),
-            F.expr("sum(num_trades) AS num_trades"),
-        )
-    )
+    values = [f"{name}.value AS {name}" for name in QUOTED]
+    stored = Store(spark, output).read("bars")
+    return stored.selectExpr("symbol", "timestamp_micros(bin) AS ts", "ticks", *values, "volume", "num_trades")
 
 
 def stream_trade_bars(spark: SparkSession, source: str, output: str, pace: Pace = Pace()) -> StreamingQuery:
     """Keep one-second trade `bars` up to date. A late trade corrects its stored bar, however old that is."""
 
     def merge(trades: DataFrame, draft: Draft) -> None:
-        changed = bars.trade_bars(trades, SECOND)
-        if "bars" in draft:
-            earliest = trades.agg(bin_start(F.min("ts_us"), SECOND)).first()[0]
-            stored = draft.history("bars").where(F.col("bin") >= earliest)
-            changed = bars.add_to_stored_bars(changed, stored)
-        draft.upsert("bars", changed, [*SESSION, "bin"])
+        _merge_bars(bars.trade_bars(trades, SECOND), draft, [*SESSION, "bin"], bars.TRADED)
 
     trades = pace.read(spark, source, schemas.TRADE_PRINTS).drop("file_id", "side")
-    once = without_copies(trades.withColumn("arrival", F.timestamp_micros("received_us")), "trade_id", "arrival")
-    return commit_batches(once, output, computed_once(merge), pace)
+    return commit_batches(trades, output, on_new_rows("trade_id", F.col("received_us"), merge), pace)
 
 
 def stored_trade_bars(spark: SparkSession, output: str) -> DataFrame:
@@ -119,9 +103,11 @@ def stream_replay_bars(
     """
     width = bin_ms * MILLISECOND
 
-    def settle(rows: DataFrame, horizon: Horizon, draft: Draft) -> None:
-        tops = rows.where("feed = 'book'")
-        joined = bars.bars_with_opening_book(rows.where("feed = 'trades'"), tops, width)
+    def settle(rows: DataFrame, new: DataFrame, horizon: Horizon, draft: Draft) -> None:
+        touched = new.groupBy("exchange", "symbol").agg(bin_start(F.min("ts_us"), width).alias("since"))
+        affected = lookup(rows, touched, ["exchange", "symbol"], ["row_id"])
+        traded, tops = affected.where("feed = 'trades' AND ts_us >= since"), rows.where("feed = 'book'")
+        joined = bars.bars_with_opening_book(traded, affected.where("feed = 'book'"), width)
         draft.upsert("bars", joined, ["exchange", "symbol", "ts"])
 
         still_open = F.col("ts_us") >= bin_start(F.lit(horizon.now), width)
@@ -132,7 +118,7 @@ def stream_replay_bars(
             .groupBy("exchange", "symbol", F.isnull("best_bid"), F.isnull("best_ask"))
             .agg(F.max_by(F.struct(*rows.columns), F.struct("ts_us", "snapshot_id")).alias("snapshot"))
         )
-        draft.replace(HELD, rows.where(still_open).distinct().union(standing.select("snapshot.*")))
+        hold(draft, horizon, new, needed=rows.where(still_open).distinct().union(standing.select("snapshot.*")))
 
     trade_feed = as_feed(pace.read(spark, trades, schemas.TRADE_PRINTS), "trades", "trade_id")
     book_feed = as_feed(with_top_of_book(pace.read(spark, books, schemas.BOOK_SNAPSHOTS)), "book", "snapshot_id")

@@ -1,86 +1,76 @@
 """The live episode log of running agents."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from quotelab.functions.stats import pooled_variance, so_far, weighted_mean
 from quotelab.operators.joins import lookup
-from quotelab.operators.runs import CLOSES_EPISODE, EPISODE, STEP
-from quotelab.operators.series import POSITION, Series
+from quotelab.operators.runs import CLOSES_EPISODE, EPISODE, HAS_FILL, STEP, within_episode
+from quotelab.operators.series import Series, running_sum
+from quotelab.session import cached
 from quotelab.sources import schemas
 from quotelab.sources.store import Draft
-from quotelab.streaming.runner import Pace, commit_batches, computed_once
+from quotelab.streaming.runner import Pace, commit_batches
 
 RUN_EPISODES = Series(["run_id"], ["episode"], slice_width=65_536)
-
-FIGURES = {
-    "episode_length": "bigint",
-    "pnl": "double",
-    "mean_inventory": "double",
-    "inv_var": "double",
-    "fill_rate": "double",
-    "max_dd": "double",
-    "total_trades": "bigint",
-}
-# `scatter` is the sum of squared deviations of inventory from its mean.
-OPEN_EPISODE = """
-    steps bigint, mean double, scatter double, fill_steps bigint, trades bigint, peak double, max_dd double
-"""
-NO_STEPS_YET = (0, 0.0, 0.0, 0, 0, -np.inf, 0.0)
+FIGURES = ["pnl", "mean_inventory", "inv_var", "fill_steps / episode_length AS fill_rate", "max_dd", "total_trades"]
 
 
 def stream_episode_log(spark: SparkSession, steps: str, output: str, pace: Pace = Pace()) -> StreamingQuery:
     """Append a numbered line to the CSV `log` whenever a run closes an episode.
 
-    Each run's steps must arrive in order. An open episode is seven numbers of state, dropped when it closes.
+    Each run's steps must arrive in order. All that is remembered of a run is the summary of its latest episode, in
+    `latest`: an unfinished episode is forgotten when the next begins, and steps after a close are ignored.
     """
-    line = "run_id bigint, episode bigint, " + ", ".join(f"{name} {kind}" for name, kind in FIGURES.items())
-    closed = (
-        pace.read(spark, steps, schemas.STEP_TRACES)
-        .selectExpr(*STEP, "inventory", "cum_pnl", "filled_bid + filled_ask AS fills", f"{CLOSES_EPISODE} AS closes")
-        .groupBy(*EPISODE)
-        .applyInPandasWithState(_follow_episode, line, OPEN_EPISODE, "append", GroupStateTimeout.NoTimeout)
-    )
-    return commit_batches(closed, output, computed_once(_append_lines), pace)
+    return commit_batches(pace.read(spark, steps, schemas.STEP_TRACES), output, _append_lines, pace)
 
 
-def _follow_episode(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold an episode's new steps into its state, and yield its line if one of them closes it."""
-    rows = pd.concat(chunks)
-    order = rows["t"].to_numpy().argsort()
-    closing = np.flatnonzero(rows["closes"].to_numpy()[order])
-    counted = order[: closing[0] + 1] if len(closing) else order
-    inventory, pnl, fills = (rows[name].to_numpy()[counted] for name in ("inventory", "cum_pnl", "fills"))
+def _as_stretches(steps: DataFrame) -> DataFrame:
+    """Each step as the summary of a stretch of one step, so that steps and stored summaries combine alike."""
+    return steps.selectExpr(
+        *STEP,
+        f"{CLOSES_EPISODE} AS closed",
+        "1L AS episode_length",
+        "cum_pnl AS pnl",
+        "cum_pnl AS peak",
+        "0D AS max_dd",
+        "inventory AS mean_inventory",
+        "0D AS inv_var",
+        f"bigint({HAS_FILL}) AS fill_steps",
+        "bigint(filled_bid + filled_ask) AS total_trades",
+    )
 
-    before, mean, scatter, fill_steps, trades, peak, max_dd = state.getOption or NO_STEPS_YET
-    steps, shift = before + len(counted), inventory.mean() - mean
-    mean = float(mean + shift * len(counted) / steps)
-    scatter = float(scatter + len(counted) * (inventory.var() + shift**2 * before / steps))
-    fill_steps, trades = fill_steps + int(np.count_nonzero(fills)), trades + int(fills.sum())
-    peaks = np.maximum(peak, np.maximum.accumulate(pnl))
-    max_dd = max(max_dd, float((peaks - pnl).max()))
 
-    if len(closing):
-        state.remove()
-        figures = (steps, pnl[-1], mean, scatter / steps, fill_steps / steps, max_dd, trades)
-        yield pd.DataFrame([(*key, *figures)], columns=[*EPISODE, *FIGURES])
-    else:
-        state.update((steps, mean, scatter, fill_steps, trades, float(peaks[-1]), max_dd))
+def _combined(stretches: DataFrame) -> DataFrame:
+    """One summary for each episode, of its stretches up to the first that closes it."""
+    earlier = so_far(within_episode())
+    closes_before = F.count_if("closed").over(earlier) - F.col("closed").cast("int")
+    return (
+        stretches.withColumns({"peak": F.max("peak").over(earlier), "closes_before": closes_before})
+        .where("closes_before = 0")
+        .groupBy(*EPISODE)
+        .agg(
+            *[F.max(name).alias(name) for name in ("t", "closed", "peak", "lines_before")],
+            *[F.sum(name).alias(name) for name in ("episode_length", "fill_steps", "total_trades")],
+            F.expr("max_by(pnl, t) AS pnl"),
+            F.expr("max(greatest(max_dd, peak - pnl)) AS max_dd"),
+            weighted_mean("mean_inventory", "episode_length").alias("mean_inventory"),
+            pooled_variance("episode_length", "mean_inventory", "inv_var").alias("inv_var"),
+        )
+    )
 
 
-def _append_lines(closed: DataFrame, draft: Draft) -> None:
-    """Number the closed episodes on from each run's last line. An episode that closes again is ignored."""
-    if "last_lines" in draft:
-        last_lines = draft.read("last_lines")
-    else:
-        last_lines = closed.selectExpr("run_id", "episode AS last_episode", "0L AS last_no").where("false")
-    new = lookup(closed, last_lines, ["run_id"], ["episode"], "left").where("(episode <= last_episode) IS NOT TRUE")
-    lines = RUN_EPISODES.number(new).selectExpr(*EPISODE, f"coalesce(last_no, 0) + {POSITION} + 1 AS log_no", *FIGURES)
-    draft.append("log", lines, "csv")
-    known = last_lines.union(draft.written("log").select(*EPISODE, "log_no"))
-    draft.replace("last_lines", known.groupBy("run_id").agg(*[F.max(name).alias(name) for name in known.columns[1:]]))
+def _append_lines(steps: DataFrame, draft: Draft) -> None:
+    stretches = _as_stretches(steps).withColumn("lines_before", F.lit(0).cast("bigint"))
+    if "latest" in draft:
+        latest = draft.read("latest").join(steps.select("run_id").distinct(), "run_id", "left_semi")
+        reached = latest.selectExpr("run_id", "episode + int(closed) AS open_from", "log_no")
+        fresh = lookup(stretches, reached, ["run_id"], ["episode"], "left").where("(episode < open_from) IS NOT TRUE")
+        stretches = fresh.unionByName(latest.where("NOT closed"), allowMissingColumns=True)
+        stretches = stretches.withColumn("lines_before", F.expr("coalesce(log_no, 0)"))
+    numbered = RUN_EPISODES.scan(_combined(stretches), new_lines=running_sum("bigint(closed)"))
+    with cached(numbered.selectExpr("* EXCEPT (lines_before, new_lines)", "lines_before + new_lines AS log_no")) as rows:
+        draft.append("log", rows.where("closed").selectExpr(*EPISODE, "log_no", "episode_length", *FIGURES), "csv")
+        newest = rows.groupBy("run_id").agg(F.expr("max_by(struct(*), episode) AS summary"))
+        draft.upsert("latest", newest.select("summary.*"), ["run_id"])

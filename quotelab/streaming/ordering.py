@@ -26,6 +26,10 @@ class Horizon(NamedTuple):
     before: int
     now: int
 
+    @property
+    def has_moved(self) -> bool:
+        return self.now > self.before
+
 
 def as_feed(rows: DataFrame, feed: str, id_column: str) -> DataFrame:
     """Add the columns that `in_event_order` goes by: `feed`, `row_id`, `ts_us` and `received_us`."""
@@ -35,11 +39,11 @@ def as_feed(rows: DataFrame, feed: str, id_column: str) -> DataFrame:
 
 
 def in_event_order(
-    feeds: Sequence[str], late_after_seconds: int, settle: Callable[[DataFrame, Horizon, Draft], None]
+    feeds: Sequence[str], late_after_seconds: int, settle: Callable[[DataFrame, DataFrame, Horizon, Draft], None]
 ) -> Step:
     """A micro-batch step that sets late rows aside and passes the others to `settle` with the held ones.
 
-    `settle` writes its results and replaces the dataset `held`. Its rows may contain copies.
+    `settle` also gets the new rows alone. It writes its results and the dataset `held`. Rows may have copies.
     """
     allowance = late_after_seconds * SECOND
 
@@ -54,14 +58,22 @@ def in_event_order(
 
         if LATE not in draft or any(has_late for _, _, has_late in arrivals):
             draft.upsert(LATE, batch.where(is_late).dropDuplicates(["feed", "row_id"]), ["feed", "row_id"])
-        rows = batch.where(~is_late)
+        rows = new = batch.where(~is_late)
         if HELD in draft:
             rows = rows.unionByName(draft.read(HELD).select(*rows.columns))
-        settle(rows, Horizon(before, draft.notes["horizon"]), draft)
+        settle(rows, new, Horizon(before, draft.notes["horizon"]), draft)
 
     return step
 
 
+def hold(draft: Draft, horizon: Horizon, new: DataFrame, needed: DataFrame) -> None:
+    """Keep the rows still `needed`. While an idle feed stops the horizon nothing settles, so the `new` are just added."""
+    if horizon.has_moved:
+        draft.replace(HELD, needed)
+    else:
+        draft.append(HELD, new)
+
+
 def last_ticks(ticks: DataFrame, count: int) -> DataFrame:
     """The last few of each symbol's distinct ticks. Spark applies the limit before the shuffle as well."""
     newest_first = Window.partitionBy("symbol").orderBy(F.desc("ts"), F.desc("tick_id"))

@@ -6,13 +6,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quotelab.functions.rewards import RiskLimits
 from quotelab.functions.values import is_positive
+from quotelab.operators.joins import lookup
 from quotelab.operators.orders import FEE_RATE, POSITION_KEY, book_positions, execute_after_latency, fills
 from quotelab.session import cached
 from quotelab.settings import REPLAY
 from quotelab.sources import schemas
 from quotelab.sources.store import Draft
-from quotelab.streaming.ordering import HELD, Horizon, as_feed, in_event_order, last_ticks
-from quotelab.streaming.runner import LATE_AFTER_SECONDS, Pace, commit_batches, computed_once, without_copies
+from quotelab.streaming.ordering import BEFORE_ALL_TIME, Horizon, as_feed, hold, in_event_order, last_ticks
+from quotelab.streaming.runner import LATE_AFTER_SECONDS, Pace, commit_batches, on_new_rows
 
 STATUS = ["order_id", "symbol", "status", "exec_tick_id", "exec_ts", "quote_price"]
 
@@ -27,16 +28,19 @@ def stream_order_executions(
 ) -> StreamingQuery:
     """Keep each order's latest status in `orders`: pending, or executed at the tick where it reached the market."""
 
-    def settle(rows: DataFrame, horizon: Horizon, draft: Draft) -> None:
-        quoted = rows.where("feed = 'ticks'").distinct()
+    def settle(rows: DataFrame, new: DataFrame, horizon: Horizon, draft: Draft) -> None:
+        quoted, waiting = rows.where("feed = 'ticks'").distinct(), rows.where("feed = 'orders'")
+        requoted = lookup(waiting, new.where("feed = 'ticks'").select("symbol").distinct(), ["symbol"], ["row_id"])
+        affected = requoted.unionByName(new.where("feed = 'orders'"))
         tradable = quoted.select("tick_id", "symbol", "ts", "midprice", "spread")
-        with cached(execute_after_latency(rows.where("feed = 'orders'").distinct(), tradable)) as matched:
-            draft.upsert("orders", matched.select(*STATUS), ["order_id"])
+        with cached(execute_after_latency((waiting if horizon.has_moved else affected).distinct(), tradable)) as matched:
+            changed = matched.join(affected.select("order_id"), "order_id", "left_semi")
+            draft.upsert("orders", changed.select(*STATUS), ["order_id"])
             undecided = matched.where(f"exec_ts IS NULL OR unix_micros(exec_ts) >= {horizon.now}")
             # An undecided order has at most one settled tick after it, which is then its symbol's last.
             settled = F.col("ts_us") < horizon.now
             needed = quoted.where(~settled).union(last_ticks(quoted.where(settled), 1))
-            draft.replace(HELD, undecided.select(*rows.columns).union(needed))
+            hold(draft, horizon, new, undecided.select(*rows.columns).union(needed))
 
     shared = ["symbol", "ts", "received_at"]
     placed = pace.read(spark, orders, schemas.ORDER_EVENTS).select("order_id", *shared, "side", "distance")
@@ -55,7 +59,10 @@ def stream_position_alerts(
     limits: RiskLimits = REPLAY.limits,
     fee_rate: float = FEE_RATE,
 ) -> StreamingQuery:
-    """Book fills in arrival order into `positions`, and append to `alerts` when one enters a breach."""
+    """Book fills in arrival order into `positions`, and append to `alerts` when one enters a breach.
+
+    The fills of a file that others have overtaken are booked when it is picked up.
+    """
     fill = ["order_id", *POSITION_KEY, "received_at"]
 
     def book(batch: DataFrame, draft: Draft) -> None:
@@ -63,14 +70,17 @@ def stream_position_alerts(
             *fill, "fill_price AS mark", "bought", "cash_flow", "true AS is_new"
         )
         if "positions" in draft:
-            # A stored position enters the books as one opening entry, in the place of its last fill.
-            entries = entries.union(draft.read("positions").selectExpr(*fill, "mark", "inventory", "cash", "false"))
+            # A position that the batch touches enters the books as one opening entry, ahead of all new fills.
+            stored = draft.read("positions").join(entries.select(*POSITION_KEY).distinct(), POSITION_KEY, "left_semi")
+            opening = stored.withColumn("received_at", F.timestamp_micros(F.lit(BEFORE_ALL_TIME)))
+            entries = entries.union(opening.selectExpr(*fill, "mark", "inventory", "cash", "false"))
         with cached(book_positions(entries, "received_at")) as booked:
             now, before = (F.col("inventory"), F.col("pnl")), (F.col("inventory_before"), F.col("pnl_before"))
             entering = booked.where(F.col("is_new") & limits.breached(*now) & ~limits.breached(*before))
             draft.append("alerts", entering.select(*fill, limits.reason(*now).alias("reason"), *now))
             last = F.max_by(F.struct(*fill, "mark", "inventory", "cash"), F.struct("received_at", "order_id"))
-            draft.replace("positions", booked.groupBy(*POSITION_KEY).agg(last.alias("last")).select("last.*"))
+            positions = booked.groupBy(*POSITION_KEY).agg(last.alias("last")).select("last.*")
+            draft.upsert("positions", positions, POSITION_KEY)
 
     filled = pace.read(spark, orders, schemas.ORDER_EVENTS).where("filled")
-    return commit_batches(without_copies(filled, "order_id", "received_at"), output, computed_once(book), pace)
+    return commit_batches(filled, output, on_new_rows("order_id", F.unix_micros("received_at"), book), pace)

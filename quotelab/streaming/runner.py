@@ -3,10 +3,12 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from quotelab.session import SHUFFLE_PARTITIONS, cached
+from quotelab.functions.clock import utc_date
+from quotelab.session import SHUFFLE_PARTITIONS, cached, configured
 from quotelab.sources.store import Draft, Store, merge_versions
 
 Step = Callable[[DataFrame, Draft], None]
@@ -14,9 +16,7 @@ Step = Callable[[DataFrame, Draft], None]
 # A row that is received later than this after its own time is late.
 LATE_AFTER_SECONDS = 60
 
-# How long the ids of arrived rows are remembered. Copies share their arrival time, so any span would do for
-# files in arrival order; this one also allows for files that overtake each other.
-COPY_MEMORY = "1 hour"
+SEEN = "seen"
 
 
 @dataclass(frozen=True)
@@ -27,8 +27,7 @@ class Pace:
         files_per_batch: the most files that a micro-batch takes from each source.
         interval: how often to look for more, such as "10 seconds". Without one, the job stops once it has read
             the files that are there.
-        partitions: shuffle partitions of the stream, if not the session's. Each keeps its own state files, and
-            their number is fixed at the first start.
+        partitions: shuffle partitions of the stream, if not the session's. Their number is fixed at the first start.
         merge_every: after this many micro-batches, their small files are rewritten as one version.
     """
 
@@ -43,20 +42,11 @@ class Pace:
     def start(self, spark: SparkSession, sink: DataStreamWriter, checkpoint: str) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         # A query copies the session's settings when it starts.
-        usual = spark.conf.get(SHUFFLE_PARTITIONS)
-        spark.conf.set(SHUFFLE_PARTITIONS, self.partitions or usual)
-        try:
+        with configured(spark, SHUFFLE_PARTITIONS, self.partitions or spark.conf.get(SHUFFLE_PARTITIONS)):
             return sink.trigger(**trigger).start(checkpointLocation=checkpoint)
-        finally:
-            spark.conf.set(SHUFFLE_PARTITIONS, usual)
 
 
-def without_copies(stream: DataFrame, id_column: str, arrival: str) -> DataFrame:
-    """Each row once. The watermark is on arrival time, so a row counts however old its event is."""
-    return stream.withWatermark(arrival, COPY_MEMORY).dropDuplicates([id_column, arrival])
-
-
-def commit_batches(stream: DataFrame, output: str, step: Step, pace: Pace, mode: str = "append") -> StreamingQuery:
+def commit_batches(stream: DataFrame, output: str, step: Step, pace: Pace) -> StreamingQuery:
     """Start a query in which `step` writes each micro-batch as one version of the output folder.
 
     The version records its batch number, so a batch that Spark runs again after a stop isn't written twice.
@@ -66,8 +56,6 @@ def commit_batches(stream: DataFrame, output: str, step: Step, pace: Pace, mode:
     def commit(batch: DataFrame, number: int) -> None:
         store.spark = batch.sparkSession
         if number <= store.notes.get("batch", -1):
-            # Stateful operators still have to run, to rebuild the state of this batch.
-            batch.write.format("noop").mode("append").save()
             return
         with store.commit() as draft:
             step(batch, draft)
@@ -75,15 +63,12 @@ def commit_batches(stream: DataFrame, output: str, step: Step, pace: Pace, mode:
         if (number + 1) % pace.merge_every == 0:
             merge_versions(store, after=store.notes.get("merged", 0))
 
-    sink = stream.writeStream.outputMode(mode).foreachBatch(commit)
+    sink = stream.writeStream.foreachBatch(commit)
     return pace.start(stream.sparkSession, sink, f"{output}/_checkpoint")
 
 
 def computed_once(step: Step) -> Step:
-    """For a step that reads its batch more than once, where that would repeat stateful or costly work.
-
-    It also spares the step the empty batches that only move a watermark.
-    """
+    """For a step that reads its batch more than once, where that would repeat costly work. It skips empty batches."""
 
     def cached_step(batch: DataFrame, draft: Draft) -> None:
         with cached(batch):
@@ -93,6 +78,27 @@ def computed_once(step: Step) -> Step:
     return cached_step
 
 
+def on_new_rows(id_column: str, arrival_us: Column, step: Step) -> Step:
+    """For a step that must see each row once, however long after the first its copies come.
+
+    The ids are kept in the dataset `seen`. Copies share their arrival time, so only the days and the time span that a
+    batch touches are read of it, which is next to nothing while files come in order.
+    """
+
+    def filtered_step(batch: DataFrame, draft: Draft) -> None:
+        rows = batch.distinct()
+        if SEEN in draft:
+            days, first, last = batch.agg(F.collect_set(utc_date(arrival_us)), F.min(arrival_us), F.max(arrival_us)).first()
+            known = draft.read(SEEN).where(F.col("day").isin(days) & F.col("arrival_us").between(first, last))
+            rows = rows.join(known.select(id_column), id_column, "left_anti")
+        with cached(rows):
+            ids = rows.select(id_column, arrival_us.alias("arrival_us"), utc_date(arrival_us).alias("day"))
+            draft.append(SEEN, ids, partition_by=["day"])
+            step(rows, draft)
+
+    return filtered_step
+
+
 def wait_for(*queries: StreamingQuery) -> None:
     """Wait until all the queries have ended. If one fails, stop the others and raise its error."""
     try:

@@ -37,7 +37,7 @@ def stream_volatility(
 ) -> StreamingQuery:
     """Append each tick's rolling volatility to `estimates`, once no earlier tick can arrive in time any more."""
 
-    def settle(rows: DataFrame, horizon: Horizon, draft: Draft) -> None:
+    def settle(rows: DataFrame, new: DataFrame, horizon: Horizon, draft: Draft) -> None:
         settled = F.col("ts_us") < horizon.now
         with cached(realized_volatility(rows.distinct()).drop("warm_vol", "diff_vol")) as estimates:
             draft.append("estimates", estimates.where(settled).where(f"ts_us >= {horizon.before}").select(*ESTIMATE))

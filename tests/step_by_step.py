@@ -82,13 +82,17 @@ def realistic_network(checkpoint: dict) -> Callable:
     return lambda s: preferred(outputs(checkpoint, (s.ret, s.vol, s.spread, s.inventory / 300, 1 - s.t / 1000)))
 
 
+def volatility(mids: list[float]) -> float:
+    return math.sqrt(252) * float(np.diff(np.log(mids[-20:])).std()) if len(mids) >= 10 else 0.0
+
+
 def trade(key: tuple, ticks: list[tuple[float, float]], agent: Callable, market: Market) -> Iterator[dict]:
     """The steps of one agent over an episode's (midprice, spread) ticks."""
     mids, actions = [ticks[0][0]], []
     inventory = cash = pnl = 0.0
     for t, ((_, spread), (next_mid, _)) in enumerate(itertools.pairwise(ticks)):
         mid = mids[-1]
-        vol = math.sqrt(252) * float(np.diff(np.log(mids[-20:])).std()) if t >= 9 else 0.0
+        vol = volatility(mids)
         seen = dict(mid=mid, spread=spread, vol=vol, ret=mid / mids[-2] - 1 if t else 0, inventory=inventory, pnl=pnl)
         actions.append(agent(SimpleNamespace(key=key, t=t, q=inventory / market.seen, sizing=market.sizing, **seen)))
 
@@ -111,9 +115,27 @@ def trade(key: tuple, ticks: list[tuple[float, float]], agent: Callable, market:
         yield (
             dict(zip(("bid_off", "ask_off", "size_idx"), actions[t]))
             | dict(t=t, mid=mid, vol=vol, inventory=inventory, cash=cash, pnl=pnl, stopped=stopped)
-            | dict(reward=pnl - before - 0.001 * inventory**2)
+            | dict(reward=pnl - before - 0.001 * inventory**2, pnl_change=pnl - before, mid_after=mids[-1])
+            | dict(vol_after=volatility(mids), qty=(actions[max(t - market.delay, 0)][2] + 1) * 10)
+            | dict(obs=(seen["ret"], vol, spread, seen["inventory"] / 300, 1 - t / 1000))
             | {f"exec_{side}": price for side, price in prices.items()}
             | {f"filled_{side}": price is not None for side, price in prices.items()}
         )
         if stopped:
             return
+
+
+def with_reward_terms(episodes: list[list[dict]]) -> list[list[dict]]:
+    """Give each step of a run its inventory penalty, risk penalty, fee and bonus under each reward."""
+    vols = []
+    for step in itertools.chain(*episodes):
+        vols = [*vols[-99:], step["vol_after"]]
+        z = (vols[-1] - np.mean(vols)) / (np.std(vols) + 1e-8) if len(vols) > 10 and len(set(vols)) > 1 else 0
+        held, pnl, mid = abs(step["inventory"]), step["pnl"], step["mid_after"]
+        edges = [sign * (mid - step[f"exec_{side}"]) for side, sign in (("bid", 1), ("ask", -1)) if step[f"filled_{side}"]]
+        over, fee = max(0, held - 50), 0.0002 * mid * step["qty"] * len(edges)
+        risk = 100 * (held > 300) + 500 * (pnl < -300) + 1000 * (pnl < -1000)
+        step["replay"], step["base"] = (0.001 * held**2, 0, 0, 0), (0.001 * held**2, risk, fee, 0)
+        penalty = 0.0015 * ((1 + 0.3 * z) * held**2 + 3 * over**2 + 0.5 * over)
+        step["adaptive"] = penalty, 2 * risk, fee, 0.1 * step["qty"] * sum(edges)
+    return episodes

@@ -14,6 +14,7 @@ from quotelab import settings
 from quotelab.functions.quotes import Action
 from quotelab.functions.strategies import RandomQuotes
 from quotelab.operators import backtest, episodes, open_loop
+from quotelab.operators.batches import whole_groups
 from quotelab.plans.backtests import evaluations, traces
 from quotelab.plans.index import QUERIES
 from quotelab.plans.statements import statement
@@ -107,7 +108,7 @@ def test_network_traces(spark, data_dir):
 
 
 def test_a_logged_back_test_feeds_the_reports(spark, odd_dir, tmp_path):
-    log = traces.log_backtest(spark, table_path(odd_dir, "quote_ticks"), str(tmp_path))
+    log = traces.log_backtest(spark, table_path(odd_dir, "quote_ticks"), str(tmp_path), agents=list(plain.RULES))
     results = traded(recorded(odd_dir), plain.RULES, plain.REALISTIC)
     by_agent = defaultdict(list)
     for (agent, _), runs in results.items():
@@ -187,16 +188,10 @@ def test_raw_feed_results_and_their_restart_from_the_stored_replay(spark, data_d
     assert_same_rows(evaluations.backtest_raw_feed(spark, "gone", "gone", str(tmp_path)), expected)
 
 
-@pytest.mark.parametrize(
-    ("query", "source", "market"),
-    [
-        ("synthetic_feed_backtest", "synthetic_episode_ticks", plain.REALISTIC),
-        ("sampled_window_backtest", "sampled_episode_windows", plain.REPLAY),
-    ],
-)
-def test_results_on_drawn_episodes(spark, odd_dir, query, source, market):
-    ticks = tuples(QUERIES[source](spark, odd_dir).select("symbol", "episode", "t", "midprice", "spread"))
-    assert_same_rows(QUERIES[query](spark, odd_dir), totals_of(traded(grouped(ticks), plain.RULES, market)))
+def test_results_on_drawn_episodes(spark, odd_dir):
+    ticks = QUERIES["sampled_episode_windows"](spark, odd_dir).select("symbol", "episode", "t", "midprice", "spread")
+    expected = totals_of(traded(grouped(tuples(ticks)), plain.RULES, plain.REPLAY))
+    assert_same_rows(evaluations.sampled_window_backtest(spark, odd_dir), expected)
 
 
 def test_results_on_ticks_from_candles(spark, odd_dir):
@@ -238,7 +233,7 @@ def test_replaying_a_trace_with_its_own_actions_reproduces_it(short_episodes):
 @pytest.mark.parametrize("limit", [1, 2, 9])
 def test_episodes_are_never_cut_between_batches(limit):
     steps = [t for length in (1, 7, 2, 1, 5) for t in range(length)]
-    tables = list(backtest._whole_episodes(iter(pa.table({"t": steps}).to_batches(3)), limit))
+    tables = list(whole_groups(iter(pa.table({"t": steps}).to_batches(3)), "t", limit))
     assert pa.concat_tables(tables)["t"].to_pylist() == steps
     assert all(table["t"][0].as_py() == 0 and table["t"].to_pylist().count(0) <= limit for table in tables)
 
@@ -280,6 +275,14 @@ def test_a_failing_agent_does_not_stop_the_others(short_episodes):
     assert errors == {"broken": "ZeroDivisionError: division by zero"}
 
 
+def test_a_failing_network_stops_the_comparison(short_episodes):
+    agents = {"PPO": lambda state: 1 / 0, **backtest.baselines(["inv"], settings.PLAIN)}
+    with pytest.raises(PythonException, match="ZeroDivisionError"):
+        evaluations.despite_failures(
+            agents, lambda some: backtest.backtest(short_episodes, ["run_id"], some, settings.PLAIN, ["pnl"])
+        )
+
+
 def test_ticks_without_sizes_or_trades_get_defaults(spark, table, tmp_path):
     ticks = table("quote_ticks", [dict(tick_id=i, symbol="A", ts=at(i), midprice=1.0, spread=0.1) for i in range(3)])
     ticks.select("tick_id", "symbol", "ts", "midprice", "spread", "ask_size").write.parquet(str(tmp_path / "ticks"))

@@ -11,6 +11,7 @@ from quotelab.learning import network, updates
 from quotelab.learning.network import WEIGHTS, Network
 from quotelab.learning.scoring import Objective
 from quotelab.plans.training import buffers, offline
+from quotelab.session import SHUFFLE_PARTITIONS, configured
 from quotelab.sources.tables import read_table, table_path, table_paths
 from tests import step_by_step as plain
 from tests.comparison import assert_same_rows, checkpoints_of, duck
@@ -118,6 +119,22 @@ def test_offline_update_lowers_the_loss_and_resumes(spark, data_dir, tmp_path):
         assert row.loss_after < row.loss_before == pytest.approx(first[row.policy_id].loss_after)
 
 
+def test_offline_update_learns_the_same_on_one_and_on_eight_partitions(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(updates, "SHARD_STEPS", 220)
+    inputs, results = table_paths(sample_dir, "rollout_steps", "policy_checkpoints"), []
+    for partitions in (1, 8):
+        monkeypatch.setattr(updates, "fan_out", lambda rows, *keys: rows.repartition(partitions, *keys))
+        with configured(spark, SHUFFLE_PARTITIONS, partitions):
+            results.append(offline.update_policies(spark, *inputs, str(tmp_path / str(partitions)), passes=1))
+    assert_same_rows(*results, tolerance=0)
+
+
+def test_an_update_that_never_helps_is_an_error(spark, sample_dir, tmp_path):
+    inputs = table_paths(sample_dir, "rollout_steps", "policy_checkpoints")
+    with pytest.raises(ArithmeticError, match="no learning rate"):
+        offline.update_policies(spark, *inputs, str(tmp_path), updates.Optimiser(learning_rate=-0.001), passes=1)
+
+
 def test_critic_equals_least_squares_on_the_training_buffers_and_scores_again(spark, data_dir, tmp_path):
     steps, rollouts = prepared_steps(data_dir), defaultdict(set)
     for step in steps:

@@ -5,8 +5,9 @@ from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from quotelab.operators import candles
+from quotelab.operators.replay import trade_book_replay
 from quotelab.plans.market import ingest, replay, sessions
 from quotelab.plans.market.candles import build_candle_features, merge_candles
 from quotelab.plans.statements import statement
@@ -122,8 +123,14 @@ def test_candle_features_of_a_date_range_warm_up_within_it(spark, odd_dir, tmp_p
     assert Store(spark, tmp_path).notes["report"]["row_count"] == len(rows)
 
 
-def test_exchange_responses_unpack_into_candles(spark):
-    body = '[[60000, "1", "3", "0.5", "2", "70", 119999, "140", 9, "30", "60", "0"]]'
-    responses = spark.createDataFrame([("A", body), ("B", "[]")], "symbol string, body string")
-    unpacked = candles.unpack_responses(responses).select("symbol", "open_ms", "high_px", "trade_count")
-    assert_same_rows(unpacked, [("A", 60000, "3", "9")])
+def test_blocks_give_the_same_replay_rows_as_whole_sessions(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr("quotelab.operators.replay.BINS_PER_TASK", 7)
+    assert_matches_sql(replay.trade_book_replay_etl(spark, odd_dir), statement("trade_book_replay_etl"), odd_dir)
+
+
+def test_a_session_of_millisecond_bins_is_spread_over_several_tasks(table):
+    session = dict(exchange="x", symbol="A")
+    books = table("book_snapshots", [dict(snapshot_id=1, ts_us=0, bids="[[9,1]]", asks="[[11,1]]", **session)])
+    trades = table("trade_prints", [dict(trade_id=time, ts_us=time, **session) for time in (0, 4 * 10**9)])
+    by_task = trade_book_replay(trades, books, 1000).groupBy(F.spark_partition_id()).count().collect()
+    assert len(by_task) > 1 and sum(count for _, count in by_task) == 4_000_001

@@ -1,10 +1,14 @@
 """The physical plans keep the properties that large inputs depend on."""
 
 import re
+from datetime import date
 
 import pytest
 
+from quotelab.operators.documents import parse_reports
 from quotelab.plans.index import QUERIES
+from quotelab.plans.market.candles import read_candles
+from quotelab.sources.tables import read_table, table_path
 
 ORDERED = [
     "replay_episodes",
@@ -60,3 +64,13 @@ def test_scans_read_only_the_rows_and_columns_they_need(plan):
 )
 def test_number_of_shuffles(plan, name, shuffles):
     assert len(re.findall(r"^\(\d+\) Exchange", plan(name), re.MULTILINE)) == shuffles
+
+
+def test_reports_are_parsed_without_python(spark, sample_dir, capsys):
+    parse_reports(read_table(spark, sample_dir, "strategy_runs"), "run_id").explain()
+    assert "Python" not in capsys.readouterr().out
+
+
+def test_the_date_range_of_candles_reaches_the_scan(spark, sample_dir, capsys):
+    read_candles(spark, table_path(sample_dir, "kline_bars"), date(1970, 1, 2), date(1970, 1, 2)).explain("formatted")
+    assert "GreaterThanOrEqual(open_ms,86400000), LessThan(open_ms,172800000)" in capsys.readouterr().out

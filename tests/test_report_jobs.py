@@ -12,6 +12,7 @@ from quotelab.sources import files
 from quotelab.sources.store import Store
 from quotelab.sources.tables import read_table, table_path, table_paths
 from tests.comparison import assert_same_rows
+from tests.odd_tables import write_tables
 
 
 def test_a_rerun_replaces_a_runs_metrics_and_trace(spark, odd_dir, tmp_path):
@@ -54,6 +55,15 @@ def test_episode_logs_of_different_layouts_make_one_report(spark, odd_dir, tmp_p
     assert_same_rows(report, [(0, 2, 3, 10, 1.0, 0.0, 3.0, None, None, 1.0, 1.0)])
 
 
+def test_equity_curves_of_chosen_seeds_and_episodes(spark, tmp_path):
+    steps = [dict(run_id=run, episode=episode, t=0, cum_pnl=10 * run + episode) for run in (1, 2, 3) for episode in (0, 1)]
+    folder = write_tables(tmp_path, step_traces=steps, strategy_runs=[dict(run_id=run, trial=run) for run in (1, 2, 3)])
+    (tmp_path / "results.csv").write_text("seed,pnl\n2,0.5\n3,0.5\n")
+    inputs = table_paths(folder, "step_traces", "strategy_runs")
+    curves = performance.report_equity_curves(spark, *inputs, [1, 2], [1], str(tmp_path / "results.csv"))
+    assert_same_rows(curves.select("trial", "mean_pnl"), [(2, 21.0)])
+
+
 def test_manifests_carry_the_settings_text(spark, odd_dir, odd_rows, tmp_path):
     results.publish_manifests(spark, *table_paths(odd_dir, "strategy_runs", "episode_logs"), str(tmp_path))
     written = [json.loads(line) for path in tmp_path.rglob("part-*.json") for line in path.read_bytes().splitlines()]
@@ -71,16 +81,17 @@ def test_evaluation_documents_are_flattened_and_invalid_ones_reported(spark, tab
         '[{"agent_name": "E", "metrics": {"x": 1}}]',
         None,
         '{"agent_name": "F", "metrics": {"x": 1}} x',
-        '{"agent_name": "G", "metrics": {"x": NaN}}',
+        '{"agent_name": "G", "metrics": {"x": NaN, "y": -Infinity, "a \\" NaN": -1, "z": Infinity}}',
         '{"agent_name": "H", "metrics": {"x": 1',
     ]
     runs, output = str(tmp_path / "runs"), str(tmp_path / "out")
     table("strategy_runs", [dict(run_id=i, report_json=text) for i, text in enumerate(documents)]).write.parquet(runs)
     expected = [(0, " Pé", "a", "evaluation", 2.0), (1, "A", "y", "comparison", -20.0), (2, "D", "", "evaluation", 0.5)]
+    expected.append((7, "G", 'a " NaN', "evaluation", -1.0))
     assert_same_rows(records.flatten_reports(spark, runs, output), expected)
     invalid = Store(spark, output).read("reports").where("report_kind = 'invalid'")
-    assert_same_rows(invalid.select("run_id"), [(6,), (7,), (8,)])
-    assert "3 evaluation documents are not valid JSON" in caplog.text
+    assert_same_rows(invalid.select("run_id"), [(6,), (8,)])
+    assert "2 evaluation documents are not valid JSON" in caplog.text
 
 
 def test_evaluation_files_are_flattened_by_name(spark, tmp_path):

@@ -6,11 +6,9 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from quotelab.functions.stats import so_far
-from quotelab.operators import quality, synthetic
+from quotelab.operators import candles, quality
 from quotelab.plans.index import QUERIES
 from quotelab.plans.statements import statement
 from tests.comparison import assert_same_rows, duck, tuples
@@ -126,47 +124,14 @@ def test_minibatches(spark, data_dir):
     assert_uniform(places, 0, 1)
 
 
-def test_random_walk_episodes(spark, odd_dir):
-    sql = f"SELECT symbol, episode, midprice FROM ({statement('replay_episodes')}) WHERE t = 0"
-    starts = {(symbol, episode): price for symbol, episode, price in duck(odd_dir).sql(sql).fetchall()}
-    ticks = QUERIES["synthetic_episode_ticks"](spark, odd_dir).toArrow().to_pandas().sort_values("t")
-    assert len(ticks) == 1000 * len(starts)
-    for key, episode in ticks.groupby(["symbol", "episode"]):
-        sigma = np.diff(np.log([starts[key], *episode.midprice])).std() / math.sqrt(0.001)
-        assert 0.18 < sigma < 0.33 and episode.spread.between(0.01, 0.022).all()
-    assert_mean(ticks.bid_size, 100, 100)
-    assert_mean(ticks.num_trades, 0.008, math.sqrt(0.008))
+def test_a_very_large_candle_is_expanded_by_several_tasks(spark):
+    def ticks_of(volume: float):
+        columns = f"'A' symbol, now() open_ts, {volume}D volume, 9 trade_count, 1D midprice, 1D spread, 1D volatility"
+        return candles.expand_to_ticks(spark.sql(f"SELECT {columns}"))
 
-
-def test_spread_recursion_with_its_floor(spark):
-    inflows = np.random.default_rng(0).normal(0.0001, 0.001, synthetic.LONGEST_EPISODE).tolist()
-    spreads = [0.01]
-    for inflow in inflows:
-        spreads.append(max(0.9 * spreads[-1] + inflow, 0.001))
-    rows = spark.createDataFrame(list(enumerate(inflows)), "t int, inflow double")
-    spread = synthetic._floored_recursion(F.lit(0.01), F.col("inflow"), so_far(Window.orderBy("t")))
-    assert_same_rows(rows.select("t", spread), enumerate(spreads[1:]), tolerance=1e-12)
-
-
-def test_synthetic_replay_table(spark, odd_dir):
-    sql = f"""
-        SELECT sum(bins) FROM (
-            SELECT max(ts_us) // 100000 - min(ts_us) // 100000 + 1 AS bins
-            FROM ({statement("distinct_trades")}) WHERE price > 0 GROUP BY exchange, symbol, session_date
-        )
-    """
-    rows = QUERIES["synthetic_replay_table"](spark, odd_dir).toArrow().to_pandas().sort_values("ts")
-    assert [(len(rows),)] == duck(odd_dir).sql(sql).fetchall() and rows.notna().all(axis=None)
-    shocks = []
-    for _, session in rows.groupby(["exchange", "symbol", rows.ts.dt.date]):
-        assert np.allclose(session.ret, np.log(session.midprice).diff().fillna(0))
-        deviation = session.ret.rolling(20, min_periods=2).std() * math.sqrt(365 * 24)
-        assert np.allclose(session.volatility, deviation.fillna(0.02))
-        shocks += list(session.ret - 0.0001 * np.sin(2 * np.pi * np.arange(len(session)) / 1000))[1:]
-    assert_standard_normal(np.array(shocks) / (0.02 * math.sqrt(0.1 / 3600)))
-    assert_standard_normal(np.log(rows.bid_size) - 5)
-    assert_mean(rows.trades, 0.5, math.sqrt(0.5))
-    assert np.allclose(rows.best_ask - rows.best_bid, rows.spread)
+    by_task = ticks_of(1e8).groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("tick_no")).collect()
+    assert len(by_task) > 2 and np.sum(by_task, axis=0)[1:].tolist() == [10**6, 10**6 * (10**6 - 1) // 2]
+    assert len(ticks_of(3e11).take(2)) == 2
 
 
 SPREADS = f"""

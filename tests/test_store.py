@@ -93,11 +93,13 @@ def test_csv_log_keeps_earlier_rows_and_sorts_columns_by_default(tmp_path, pairs
     assert sorted(path.read_text() for path in tmp_path.glob("*.csv")) == ["key,value\na,1\n", "key,value\nb,2\n"]
 
 
-def test_logs_are_matched_by_column_name(spark, tmp_path):
-    (tmp_path / "one.csv").write_text("run_id,episode,pnl\n1,0,NaN\n1,1,\n\n")
-    (tmp_path / "two.csv").write_text('extra,"pnl",run_id\r\n9,-2.5e1,2\r\n')
-    logs = files.read_numeric_logs(spark, str(tmp_path), "run_id bigint, episode bigint, pnl double")
-    assert_same_rows(logs, [(1, 0, math.nan), (1, 1, None), (2, None, -25.0)])
+def test_csv_is_read_by_line_until_a_text_has_a_line_break(spark, tmp_path, pairs):
+    store = Store(spark, tmp_path)
+    for rows, line_breaks in ((pairs(), False), (pairs(("a,b", 1)), False), (pairs(("a\nb", 2)), True)):
+        with store.commit() as draft:
+            draft.append("table", rows, "csv")
+        assert store.datasets["table"].line_breaks == line_breaks
+    assert_same_rows(store.read("table"), [("a,b", 1), ("a\nb", 2)])
 
 
 def stand_in_session(master: str, **conf: str) -> SimpleNamespace:

@@ -3,6 +3,7 @@
 import os
 from pathlib import Path
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,19 +11,19 @@ from pyspark.sql import functions as F
 
 from quotelab.functions.clock import MILLISECOND
 from quotelab.operators.bars import bars_with_opening_book
-from quotelab.operators.feeds import priced_ticks, tradable_ticks, validated_ticks, with_top_of_book
+from quotelab.operators.feeds import tradable_ticks, with_top_of_book
 from quotelab.operators.orders import execute_after_latency
-from quotelab.operators.ticks import realized_volatility
 from quotelab.plans.statements import statement
 from quotelab.sources.folders import Folder
 from quotelab.sources.store import Store
 from quotelab.sources.tables import read_table
 from quotelab.streaming import bars, episodes, orders, ticks
 from quotelab.streaming.runner import Pace, wait_for
-from tests.comparison import assert_same_rows, duck
+from tests.comparison import assert_same_rows, duck, tuples
 from tests.odd_tables import MIDNIGHT_US, arrow_table, at
 
 FILES = 3
+THREE_HOURS = 3 * 3600
 IN_TIME = "received_at <= ts + INTERVAL 60 SECONDS"
 
 
@@ -44,8 +45,7 @@ def run_with_a_crash(spark, tmp_path, monkeypatch):
 
     def run(job, pace: Pace = Pace(files_per_batch=1), **sources: list[list[dict]]) -> str:
         def drain() -> None:
-            started = job(spark, *[str(tmp_path / name) for name in sources], str(tmp_path / "out"), pace)
-            wait_for(*(started if isinstance(started, list) else [started]))
+            wait_for(job(spark, *[str(tmp_path / name) for name in sources], str(tmp_path / "out"), pace))
 
         def publish_and_crash(folder, name: str, text: str) -> None:
             publish(folder, name, text)
@@ -69,15 +69,22 @@ def run_with_a_crash(spark, tmp_path, monkeypatch):
 
 def test_ticks_are_loaded_once_in_any_order(spark, odd_dir, odd_rows, run_with_a_crash):
     output = run_with_a_crash(ticks.stream_ticks, quote_ticks=[odd_rows["quote_ticks"][i::2] for i in range(2)])
-    expected = validated_ticks(read_table(spark, odd_dir, "quote_ticks"))
-    assert_same_rows(ticks.stored_ticks(spark, output), expected)
-    assert_same_rows(Store(spark, output).read("ticks"), expected.where("status = 'ok'"))
+    status = "if(midprice > 0, if(spread >= 0, 'ok', 'bad_spread'), 'bad_price')"
+    sql = f"SELECT tick_id, midprice - spread / 2, {status} FROM ({statement('distinct_ticks')})"
+    expected, columns = duck(odd_dir).sql(sql).fetchall(), ["tick_id", "best_bid", "status"]
+    assert_same_rows(ticks.stored_ticks(spark, output).select(columns), expected)
+    assert_same_rows(Store(spark, output).read("ticks").select(columns), [row for row in expected if row[2] == "ok"])
 
 
 def test_volatility_follows_event_order(spark, odd_dir, odd_rows, run_with_a_crash):
     output = run_with_a_crash(ticks.stream_volatility, quote_ticks=in_arrival_order(odd_rows["quote_ticks"]))
-    expected = realized_volatility(priced_ticks(read_table(spark, odd_dir, "quote_ticks").where(IN_TIME)))
-    assert_same_rows(ticks.stored_volatility(spark, output), expected.select(*ticks.ESTIMATE))
+    sql = f"SELECT tick_id, symbol, ts, midprice FROM ({statement('distinct_ticks')}) WHERE {IN_TIME} AND midprice > 0"
+    expected, prices = [], {}
+    for tick_id, symbol, ts, midprice in tuples(duck(odd_dir).sql(f"{sql} ORDER BY ts, tick_id").to_arrow_table()):
+        window = prices[symbol] = [*prices.get(symbol, [])[-19:], midprice]
+        estimate = 252**0.5 * np.diff(np.log(window)).std() if len(window) > 1 else 0.01
+        expected.append((tick_id, symbol, ts, len(window), estimate))
+    assert_same_rows(ticks.stored_volatility(spark, output), expected)
 
 
 def test_quote_bars_set_late_ticks_aside(spark, odd_dir, odd_rows, run_with_a_crash):
@@ -90,7 +97,7 @@ def test_quote_bars_set_late_ticks_aside(spark, odd_dir, odd_rows, run_with_a_cr
     """
     assert_same_rows(bars.stored_quote_bars(spark, output), duck(odd_dir).sql(sql).fetchall())
     late = duck(odd_dir).sql(f"SELECT tick_id FROM {distinct} WHERE NOT {IN_TIME}").fetchall()
-    assert_same_rows(spark.read.parquet(f"{output}/late").select("tick_id"), late)
+    assert_same_rows(Store(spark, output).read("late").select("tick_id"), late)
 
 
 def test_late_trades_correct_their_bars(spark, odd_dir, odd_rows, run_with_a_crash):
@@ -154,3 +161,60 @@ def test_episodes_are_logged_at_their_first_closing_step(spark, run_with_a_crash
     ]
     assert_same_rows(Store(spark, output).read("log"), expected)
     assert all(path.read_text().startswith("run_id,episode,log_no,") for path in Path(output).rglob("part-*.csv"))
+
+
+def timed(seconds: float, symbol: str = "A", **fields) -> dict:
+    """A row of any feed that arrives at its own time."""
+    time = MIDNIGHT_US + round(seconds * 10**6)
+    return dict(exchange="x", symbol=symbol, ts_us=time, received_us=time, ts=at(time), received_at=at(time)) | fields
+
+
+def overtaken(row) -> list[list[dict]]:
+    """Files of `row(id, seconds, symbol)`, whose last is picked up three hours late and repeats a row."""
+    newer = [[row(2, THREE_HOURS, "A")], [row(3, THREE_HOURS + 1, "B")]]
+    return [[row(1, 0.5, "A"), row(5, 0.5, "B")], *newer, [row(4, 0.25, "A"), row(1, 0.5, "A")]]
+
+
+def last_written(spark, output: str, name: str):
+    store = Store(spark, output)
+    return store.history(name, after=store.version - 1)
+
+
+def test_an_overtaken_file_of_trades_counts_once_and_rewrites_only_its_bar(spark, run_with_a_crash):
+    files = overtaken(lambda number, *when: timed(*when, trade_id=number, price=number, amount=1))
+    output = run_with_a_crash(bars.stream_trade_bars, trade_prints=files)
+    stored = bars.stored_trade_bars(spark, output).select("symbol", "trade_count", "last_price", "vwap")
+    assert_same_rows(stored, [("A", 2, 1.0, 2.5), ("A", 1, 2.0, 2.0), ("B", 1, 5.0, 5.0), ("B", 1, 3.0, 3.0)])
+    assert last_written(spark, output, "bars").count() == 1
+
+
+def test_an_overtaken_file_of_ticks_counts_once(spark, run_with_a_crash):
+    files = overtaken(lambda number, *when: timed(*when, tick_id=number, midprice=number, volume=number))
+    stored = bars.stored_quote_bars(spark, run_with_a_crash(bars.stream_quote_bars, quote_ticks=files))
+    expected = [("A", 2, 1.0, 5.0), ("A", 1, 2.0, 2.0), ("B", 1, 5.0, 5.0), ("B", 1, 3.0, 3.0)]
+    assert_same_rows(stored.select("symbol", "ticks", "midprice", "volume"), expected)
+
+
+def test_an_overtaken_fill_is_booked_once_and_rewrites_only_its_position(spark, run_with_a_crash):
+    files = overtaken(lambda number, *when: timed(*when, order_id=number, run_id=1, side="bid", qty=60, price=1, filled=True))
+    output = run_with_a_crash(orders.stream_position_alerts, order_events=files)
+    assert_same_rows(Store(spark, output).read("positions").select("symbol", "inventory"), [("A", 180.0), ("B", 120.0)])
+    assert_same_rows(Store(spark, output).read("alerts").select("order_id", "inventory"), [(4, 180.0)])
+    assert_same_rows(last_written(spark, output, "positions").select("symbol"), [("A",)])
+
+
+def test_an_idle_book_feed_does_not_rewrite_held_trades_or_their_bars(spark, run_with_a_crash):
+    books = [[timed(0, snapshot_id=1, bids="[[9,1]]", asks="[[11,1]]"), timed(0.15, snapshot_id=2, asks="[[13,1]]")]]
+    trades = [[timed(seconds, trade_id=number, price=2, amount=number)] for number, seconds in enumerate((0.19, 500, 900), 1)]
+    output = run_with_a_crash(bars.stream_replay_bars, trade_prints=trades, book_snapshots=books)
+    assert_same_rows(Store(spark, output).read("bars").select("notional", "midprice"), [(2.0, 10.0), (4.0, 11.0), (6.0, 11.0)])
+    assert [last_written(spark, output, name).count() for name in ("held", "bars")] == [1, 1]
+
+
+def test_an_idle_tick_feed_does_not_rewrite_waiting_orders(spark, run_with_a_crash):
+    quoted = [[timed(number, tick_id=number, midprice=10 + number, spread=2) for number in range(3)]]
+    placed = [[timed(seconds, order_id=seconds, side="bid", distance=0.5) for seconds in file] for file in ([0, 1, 5], [500], [900])]
+    output = run_with_a_crash(orders.stream_order_executions, order_events=placed, quote_ticks=quoted)
+    expected = [(0, 2, 10.5), *[(order_id, None, None) for order_id in (1, 5, 500, 900)]]
+    assert_same_rows(Store(spark, output).read("orders").select("order_id", "exec_tick_id", "quote_price"), expected)
+    assert [last_written(spark, output, name).count() for name in ("held", "orders")] == [1, 1]

@@ -1,53 +1,106 @@
-"""The training loop: that it learns, resumes, stops by its rules and survives failed runs."""
+"""The training loops: that they learn, resume, stop by their rules and survive failed runs."""
 
 import dataclasses
 import json
 import math
 
+import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
-from quotelab.functions.rewards import AdaptiveReward
-from quotelab.learning import experience
-from quotelab.learning.network import Network
-from quotelab.learning.training import Run, TrainingSettings, train
+from quotelab.learning import practice
+from quotelab.learning.adaptation import Adaptation, adapt
+from quotelab.learning.network import WEIGHTS, Network, NetworkAgent
+from quotelab.learning.training import Run, Syllabus, TrainingSettings, train
+from quotelab.learning.updates import Learner, Optimiser
+from quotelab.operators.backtest import backtest
 from quotelab.operators.stopping import Decay
-from quotelab.operators.synthetic import RandomWalk, random_walk_ticks
+from quotelab.plans.backtests.episodes import read_episodes
 from quotelab.plans.training import online
-from quotelab.session import materialize
+from quotelab.session import SHUFFLE_PARTITIONS, configured
 from quotelab.settings import REALISTIC
 from quotelab.sources.store import Store
 from quotelab.sources.tables import table_path
-from tests.comparison import assert_same_rows
+from tests import step_by_step as plain
+from tests.comparison import assert_same_rows, checkpoints_of
+from tests.test_backtests import recorded, traded
 
 SHORT = dataclasses.replace(REALISTIC, episode_length=40, warmup=5)
-SMALL = TrainingSettings(SHORT, updates=2, hidden=16, learning_rate=Decay(0.003, 0.003))
+SMALL = TrainingSettings(SHORT, buffer_size=256, timesteps=1024, sync_every=2, hidden=16)
 
 
 @pytest.fixture(scope="module")
 def episodes(spark):
-    starts = spark.range(600).selectExpr("'A' AS symbol", "id AS episode", "100D AS initial_price")
-    calm = RandomWalk(volatility_range=(0.01, 0.02))
-    return materialize(random_walk_ticks(starts, ["symbol"], calm, SHORT.episode_length), "test-episodes")
-
-
-def test_training_raises_the_reward_on_held_out_episodes_and_resumes_exactly(spark, episodes, tmp_path):
-    seen, held_out = episodes.where("episode < 300"), episodes.where("episode >= 300")
-    straight, resumed = Store(spark, tmp_path / "straight"), Store(spark, tmp_path / "resumed")
-    train(seen, ["symbol"], [Run(1)], SMALL, straight)
-    train(seen, ["symbol"], [Run(1)], dataclasses.replace(SMALL, updates=1), resumed)
-    resumed = Store(spark, tmp_path / "resumed")
-    train(seen, ["symbol"], [Run(1)], SMALL, resumed)
+    """Sixty made-up episodes of a gently swinging price."""
+    prices = "100 + sin(id / 7) / 10 AS midprice", "0.02D AS spread"
+    return spark.range(60 * 40).selectExpr("'A' AS symbol", "id div 40 AS episode", "int(id % 40) AS t", *prices)
+
+
+@pytest.fixture
+def output(spark, tmp_path, monkeypatch):
+    """The output folder of the training query that a test runs."""
+    monkeypatch.setattr(online, "scratch_path", lambda *_: str(tmp_path))
+    return lambda: Store(spark, tmp_path)
+
+
+def held_out_gains(spark, data_dir, checkpoints, seeds):
+    """How much more reward per step each network gets on the held-out episodes than it did before training."""
+    settings = TrainingSettings()
+    market = dataclasses.replace(settings.market, reward=settings.reward)
+    held_out = Syllabus.of(read_episodes(spark, table_path(data_dir, "quote_ticks"), market), settings).held_out
+    networks = {f"after {row.policy_id}": Network.from_row(row) for row in checkpoints.collect()}
+    networks |= {f"before {seed}": Network.untrained(seed) for seed in seeds}
+    agents = {name: NetworkAgent(network, market, uses_noise=True) for name, network in networks.items()}
+    repeated = held_out.selectExpr("*", "explode(sequence(1, 8)) AS repeat")
+    means = dict(backtest(repeated, ["symbol", "repeat"], agents, market, ["reward"]).groupBy("agent").avg("reward").collect())
+    return [means[f"after {key}"] - means[f"before {seed}"] for key, seed in enumerate(seeds, 1)]
+
+
+def test_policy_training_raises_the_held_out_reward(spark, sample_dir, output):
+    log = online.policy_training(spark, sample_dir).orderBy("update").collect()
+    assert [row.timesteps for row in log] == list(range(2048, 65_537, 2048))
+    assert output().read("checkpoints").first().optimizer_steps == 32 * 128
+    assert sorted(row.timesteps for row in output().history("checkpoints").collect()) == list(range(8192, 65_537, 8192))
+    assert min(held_out_gains(spark, sample_dir, output().read("checkpoints"), [42])) > 0
+
+
+def test_multi_seed_training_raises_the_held_out_reward(spark, sample_dir, output):
+    results = online.multi_seed_training(spark, sample_dir).orderBy("policy_id").collect()
+    assert [row.seed for row in results] == [11, 23, 37]
+    assert all(row.updates == (row.best_update + 12 if row.status == "stagnated" else 32) for row in results)
+    assert np.mean(held_out_gains(spark, sample_dir, output().read("checkpoints"), [11, 23, 37])) > 0
+
+
+def test_risk_sweep_training_stops_at_the_first_divergence(spark, sample_dir, output):
+    results = online.risk_sweep_training(spark, sample_dir).orderBy("policy_id").collect()
+    excessive = output().read("training_log").where("kl_div > 0.02").select("policy_id", "update")
+    assert len(results) == 18 and all(row.status == "diverged" or row.updates == 32 for row in results)
+    assert_same_rows(excessive, [(row.policy_id, row.updates) for row in results if row.status == "diverged"])
+    assert np.mean(held_out_gains(spark, sample_dir, output().read("checkpoints"), [row.seed for row in results])) > 0
+
+
+def test_a_frozen_network_does_not_diverge():
+    episode = practice.Episode("A", 0, 100 + np.sin(np.arange(40)), np.full(40, 0.02))
+    trainee = practice.Trainee(Learner.fresh(Network.untrained(1)))
+    for _ in range(3):
+        trainee, line, _ = practice.one_update(trainee, lambda _: episode, SMALL, Optimiser(learning_rate=0), [1])
+        assert abs(line["kl_div"]) < 1e-5
+    assert trainee.learner.network.obs_count == 3 * 256
+
+
+def test_workers_use_every_episode_and_resume_exactly_on_any_partitioning(spark, episodes, tmp_path):
+    straight, syllabus = Store(spark, tmp_path / "straight"), Syllabus.of(episodes, dataclasses.replace(SMALL, timesteps=1))
+    assert_same_rows(train(syllabus, [Run(1)], SMALL, straight).select("updates", "timesteps"), [(4, 2 * 4 * 256)])
+    used, held_out = ({row.episode for row in rows.collect()} for rows in (straight.read("episode_log"), syllabus.held_out))
+    # In each of the four shards, one episode is cut off by the end of a buffer, and so is learned from but not logged.
+    assert len(held_out) == 12 and len(used) == 48 - 4 and not used & held_out
+    with configured(spark, SHUFFLE_PARTITIONS, 1):
+        again = Syllabus.of(episodes.repartition(3), SMALL)
+        for updates in (2, 4):
+            train(dataclasses.replace(again, updates=updates), [Run(1)], SMALL, resumed := Store(spark, tmp_path / "resumed"))
     for name in ("checkpoints", "training_log", "episode_log"):
-        assert_same_rows(resumed.read(name), straight.read(name), tolerance=1e-4)
-    assert straight.read("episode_log").count() == 2 * 300
+        assert_same_rows(resumed.read(name), straight.read(name), tolerance=0)
     with pytest.raises(ValueError, match="other runs"):
-        train(seen, ["symbol"], [Run(2)], SMALL, resumed)
-
-    networks = {0: Network.untrained(1, SMALL.hidden), 1: Network.from_row(straight.read("checkpoints").first())}
-    explored = experience.explore(held_out, ["symbol"], networks, {0: 1, 1: 1}, AdaptiveReward(), SHORT, "test")
-    before, after = explored.groupBy("agent").agg(F.avg("reward")).orderBy("agent").collect()
-    assert after[1] > before[1] + 0.1 * abs(before[1])
+        train(syllabus, [Run(2)], SMALL, resumed)
 
 
 def test_patience_counts_evaluations_without_a_strictly_better_sharpe():
@@ -63,13 +116,13 @@ def test_seeds_that_stagnate_stop_early_and_keep_their_best(spark, odd_dir, tmp_
     frozen = dataclasses.replace(
         SMALL,
         market=dataclasses.replace(SHORT, normalise=False),
-        updates=9,
+        timesteps=10_000,
         learning_rate=Decay(0, 0),
         evaluate_every=1,
         patience=1,
     )
     results = online.train_seeds(spark, table_path(odd_dir, "quote_ticks"), str(tmp_path), [11, 23], frozen)
-    expected = [(11, "stagnated", 2, 1), (23, "stagnated", 2, 1)]
+    expected = [(11, "stagnated", 4, 2), (23, "stagnated", 4, 2)]
     assert_same_rows(results.select("seed", "status", "updates", "best_update"), expected)
     store = Store(spark, tmp_path)
     assert store.read("best").count() == 2
@@ -86,6 +139,46 @@ def test_a_sweep_survives_failed_points_and_stops_diverging_ones(spark, odd_dir,
     assert (diverged.status, diverged.updates) == ("diverged", 1) and math.isfinite(diverged.pnl)
 
 
-def test_rates_decay_with_progress():
-    halfway = dataclasses.replace(online.WITH_DECAY, updates=4).optimiser(updates_done=2)
-    assert (halfway.learning_rate, halfway.objective.entropy_weight) == pytest.approx((0.0002, 0.0075))
+def test_rates_decay_over_the_whole_schedule():
+    optimisers = [online.WITH_DECAY.optimiser(done, updates=5) for done in (0, 2, 4)]
+    assert [optimiser.learning_rate for optimiser in optimisers] == pytest.approx([0.0003, 0.0002, 0.0001])
+    assert [optimiser.objective.entropy_weight for optimiser in optimisers] == pytest.approx([0.01, 0.0075, 0.005])
+
+
+def value_error(checkpoint, runs):
+    errors = []
+    for steps in plain.with_reward_terms(runs):
+        ahead = 0.0
+        for step in reversed(steps):
+            ahead = step["pnl_change"] - sum(step["adaptive"][:2]) + 0.99 * ahead
+            errors.append((plain.outputs(checkpoint, step["obs"])[25] - ahead) ** 2)
+    return np.mean(errors)
+
+
+def test_each_symbol_trains_for_its_budget_and_values_its_states_better(spark, data_dir):
+    found, all_episodes = online.symbol_policy_training(spark, data_dir).collect(), recorded(data_dir)
+    _, stored = max(checkpoints_of(data_dir).items())
+    results = traded(all_episodes, {"PPO": plain.realistic_network(stored)}, plain.REALISTIC)
+    assert sorted(("PPO", row.symbol) for row in found) == sorted(results)
+    for row in found:
+        updates = math.ceil(sum(len(ticks) for key, ticks in all_episodes.items() if key[0] == row.symbol) / 2048)
+        assert row[1:4] == (updates, 2048 * updates, 128 * updates) and row.obs_count == stored["obs_count"] + row.timesteps
+        final = {name: np.array(row[name]) for name in ("obs_count", "obs_mean", "obs_var", *WEIGHTS)}
+        assert all(values.shape == stored[name].shape and (values != stored[name]).any() for name, values in final.items())
+        assert row[4:6] == pytest.approx([value_error(network, results["PPO", row.symbol]) for network in (stored, final)])
+    assert sum(row.error_after for row in found) < sum(row.error_before for row in found)
+
+
+def test_symbols_resume_exactly_from_their_checkpoints(spark, episodes, tmp_path):
+    """The small buffer makes the first symbol's episodes outnumber the window that a task holds."""
+    ticks = episodes.union(episodes.where("episode = 0 AND t < 3").replace("A", "B")).where("t < 9")
+    settings = Adaptation(SHORT, buffer_size=8, timesteps=88, checkpoint_every=30)
+    first, straight = Learner.fresh(Network.untrained(1, 8)), Store(spark, tmp_path / "straight")
+    unbroken = adapt(ticks, first, 1, settings, 42, straight)
+    for budget in (32, 88):
+        part = dataclasses.replace(settings, timesteps=budget)
+        resumed = adapt(ticks.repartition(3), first, 1, part, 42, Store(spark, tmp_path / "resumed"))
+    assert_same_rows(resumed, unbroken, tolerance=0)
+    assert_same_rows(straight.read("checkpoints").where("symbol = 'B'").select("timesteps"), [(32,), (64,), (88,)])
+    assert straight.read("training_log").count() == 2 * 11
+    assert_same_rows(straight.read("episode_log").where("symbol = 'A'").select("episode"), zip(range(11)))

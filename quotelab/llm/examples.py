@@ -7,6 +7,19 @@ from quotelab.llm.columns import constant, uniform
 from quotelab.session import materialize
 
 
+def _share_to_keep(wanted: int, available: int) -> float:
+    """A share of the rows that all but surely holds as many as are wanted."""
+    return (2 * wanted + 50) / max(available, 1)
+
+
+def lowest_draws(rows: DataFrame, limit: int) -> DataFrame:
+    """At most `limit` rows, those with the lowest `draw` in [0, 1), in that order.
+
+    The rows are thinned out first. Otherwise every partition would send its own `limit` rows to the application.
+    """
+    return rows.where(F.col("draw") < _share_to_keep(limit, rows.count())).orderBy("draw").limit(limit)
+
+
 def sample_by_label(labelled: DataFrame, per_label: int, max_labels: int) -> tuple[dict[str, int], DataFrame]:
     """The row count of each label in alphabetical order, and at most `per_label` different texts of each.
 
@@ -20,7 +33,7 @@ def sample_by_label(labelled: DataFrame, per_label: int, max_labels: int) -> tup
     if len(found) > max_labels:
         raise ValueError(f"there are more than {max_labels} different labels")
     counts = {label: count for label, count, _ in found}
-    shares = constant([(2 * per_label + 50) / max(texts, 1) for _, _, texts in found], "array<double>")
+    shares = constant([_share_to_keep(per_label, texts) for _, _, texts in found], "array<double>")
     position = F.array_position(constant(list(counts), "array<string>"), F.col("label")).cast("int") - 1
     thinned = rows.select(position.alias("label"), "text").where(uniform("text") < F.get(shares, "label")).distinct()
     place = F.row_number().over(Window.partitionBy("label").orderBy(uniform("text"), "text"))

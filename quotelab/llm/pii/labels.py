@@ -11,6 +11,8 @@ import string
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotelab.llm.columns import or_empty, uniform
+from quotelab.llm.examples import lowest_draws
 from quotelab.llm.pii.patterns import Span, pattern_spans
 from quotelab.llm.pii.training import EXAMPLE_CHARS
 from quotelab.session import small_table
@@ -63,10 +65,10 @@ def bootstrap_labels(docs: DataFrame, examples: int = 12_000, seed: int = 0) ->
 
     Passages are picked by a hash of their document. A small or empty corpus has its passages used again.
     """
-    rows = docs.select(F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"), "text").where("text IS NOT NULL")
-    start = F.pmod("draw", F.greatest(F.length("text") - EXAMPLE_CHARS, F.lit(1))).cast("int") + 1
+    rows = docs.select(uniform(F.lit(seed), "doc_id", "text").alias("draw"), or_empty("text").alias("text"))
+    start = (uniform("draw") * F.greatest(F.length("text") - EXAMPLE_CHARS, F.lit(0))).cast("int") + 1
     cut = rows.select("draw", F.make_valid_utf8(F.substring("text", start, EXAMPLE_CHARS)).alias("passage"))
-    passages = [row["passage"] for row in cut.orderBy("draw").limit(examples).collect()] or [""]
+    passages = [row["passage"] for row in lowest_draws(cut, examples).collect()] or [""]
     rng = random.Random(seed)
     made = (labelled_passage(passages[number % len(passages)], rng) for number in range(examples))
     labelled = ({"text": text, "spans": spans} for text, spans in made)

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelab.llm.arrays import flat_bytes
-from quotelab.llm.columns import or_empty
+from quotelab.llm.columns import or_empty, uniform
+from quotelab.llm.examples import lowest_draws
 from quotelab.llm.pii.patterns import KINDS
 from quotelab.llm.pii.tagger import BLANK, OUTSIDE, SYMBOLS, TAGS, Tagger, symbols_of
 
@@ -128,6 +129,6 @@ def fit_tagger(labelled: DataFrame, max_examples: int = 20_000, steps: int = 500
     """
     usable = F.filter("spans", lambda span: span["kind"].isin(*KINDS) & span["start"].between(0, span["end"]))
     rows = labelled.select(F.make_valid_utf8(or_empty("text")).alias("text"), usable.alias("spans"))
-    examples = rows.mapInArrow(_cut_examples, "example binary").orderBy(F.xxhash64("example"), "example")
-    data, _ = flat_bytes(examples.limit(max_examples).toArrow()["example"].combine_chunks())
+    examples = rows.mapInArrow(_cut_examples, "example binary").withColumn("draw", uniform("example"))
+    data, _ = flat_bytes(lowest_draws(examples, max_examples).toArrow()["example"].combine_chunks())
     return train(*data.reshape(-1, 2, EXAMPLE_CHARS).swapaxes(0, 1), steps, seed)

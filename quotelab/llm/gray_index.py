@@ -27,7 +27,9 @@ Level = tuple[np.ndarray, np.ndarray]
 
 LINKS = "a array<bigint>, b array<bigint>"
 STRETCH = f"{LINKS}, ends array<struct<turn int, block bigint, mask bigint, pattern bigint, codes binary>>"
-END = pa.struct({"turn": pa.int32(), "block": pa.int64(), "mask": pa.int64(), "pattern": pa.int64(), "codes": pa.binary()})
+END = pa.struct(
+    {"turn": pa.int32(), "block": pa.int64(), "mask": pa.int64(), "pattern": pa.int64(), "codes": pa.binary()}
+)
 
 
 def gray_rank(code: Column) -> Column:
@@ -86,7 +88,9 @@ def _spanning_links(runs: list[np.ndarray], turn: int, radius: int) -> dict[str,
     """Links that connect the close codes within one run, or between two: at most one for each code, rotated back."""
     indexes, codes = [build_index(run) for run in runs], np.concatenate(runs).view(np.uint64)
     second = len(codes) - len(runs[-1])
-    roots = _roots(len(codes), ((left, right + second) for left, right in _near_leaves(indexes[0], indexes[-1], radius)))
+    roots = _roots(
+        len(codes), ((left, right + second) for left, right in _near_leaves(indexes[0], indexes[-1], radius))
+    )
     codes = (codes >> turn | codes << -turn % 64).view(np.int64)
     linked = roots != np.arange(len(roots))
     return {"a": pa.array([codes[linked]]), "b": pa.array([codes[roots[linked]]])}
@@ -110,7 +114,7 @@ def _stretches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[i
 
 
 def _search_stretches(batches: Iterator[pa.RecordBatch], radius: int, size: int) -> Iterator[pa.RecordBatch]:
-    """For each stretch, its links and the upper nodes of its first and last block, which may go on in other stretches."""
+    """Each stretch's links, and the upper nodes of its first and last block, which may go on in other stretches."""
     for turn, codes in _stretches(batches, size):
         blocks, ends = codes >> 64 - _block_bits(radius), []
         for block in {blocks[0], blocks[-1]}:
@@ -134,7 +138,9 @@ def _close_ends(ends: DataFrame, radius: int) -> DataFrame:
     """
     others = ends.toDF("turn", "block", "other_mask", "other_pattern", "other_codes")
     pairs = ends.drop("codes").join(others.drop("other_codes"), ["turn", "block"])
-    pairs = pairs.where(f"pattern < other_pattern AND bit_count((pattern ^ other_pattern) & mask & other_mask) <= {radius}")
+    pairs = pairs.where(
+        f"pattern < other_pattern AND bit_count((pattern ^ other_pattern) & mask & other_mask) <= {radius}"
+    )
     pairs = pairs.join(ends.select("turn", "pattern", "codes"), ["turn", "pattern"])
     return pairs.join(others.select("turn", "other_pattern", "other_codes"), ["turn", "other_pattern"])
 

@@ -127,7 +127,8 @@ def fit_languages(
     if not sizes:
         return LanguageModel([])
     passage = f"substring(text, greatest((length(text) - {landmark_chars}) DIV 2, 0) + 1, {landmark_chars})"
-    passages = sorted(row[0] for row in sample.where(F.col("place") <= landmarks // len(sizes)).selectExpr(passage).collect())
+    chosen = sample.where(F.col("place") <= landmarks // len(sizes))
+    passages = sorted(row[0] for row in chosen.selectExpr(passage).collect())
     basis = Landmarks.of(passages)
     equations = functools.partial(_normal_equations, landmarks=basis, languages=len(sizes))
     cells = sample.mapInArrow(equations, "cell bigint, value double").groupBy("cell").agg(F.sum("value").alias("value"))

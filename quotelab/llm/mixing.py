@@ -48,7 +48,8 @@ class DomainModel:
 
         Words aren't independent, so their evidence is divided by the root of their number.
         """
-        table, priors = constant(self.log_likelihoods, "array<array<double>>"), constant(self.log_priors, "array<double>")
+        table = constant(self.log_likelihoods, "array<array<double>>")
+        priors = constant(self.log_priors, "array<double>")
 
         def add(sums: Column, word: Column) -> Column:
             return F.zip_with(sums, table[_bucket(word, len(self.log_likelihoods))], lambda a, b: a + b)

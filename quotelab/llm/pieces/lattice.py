@@ -53,7 +53,7 @@ class Lattice:
     """Edges grouped by the node that they leave, which is a position in a unit.
 
     `cost` is minus the log probability of taking an edge from its node, given all ways to go on from there, and
-    `upper` the running sum of those probabilities. `onward` is the first edge of the next node, or -1 at the unit's end.
+    `upper` the running sum of those probabilities. `onward` is the next node's first edge, or -1 at the unit's end.
     """
 
     entry_of_unit: np.ndarray

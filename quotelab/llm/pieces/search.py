@@ -43,7 +43,7 @@ def _gumbel(seeds: np.ndarray) -> np.ndarray:
 
 
 class Search:
-    """The agenda of every text. `units` numbers the lattice's units along the texts, and `seeds` has one for each text."""
+    """The agenda of every text. `units` numbers the lattice's units along the texts; each text has a seed."""
 
     def __init__(self, lattice: Lattice, units: np.ndarray, unit_offsets: np.ndarray, seeds: np.ndarray):
         self.lattice, self.unit_offsets, self.seeds = lattice, unit_offsets, scramble(seeds)
@@ -98,7 +98,8 @@ class Search:
         steps, path = ranges(dive_starts, stops - dive_starts), owners(stops - dive_starts)
         nodes = lattice.node[whole.edges[steps]]
         children = lattice.edges_of_node[nodes + 1] - lattice.edges_of_node[nodes]
-        edges, steps, path = ranges(lattice.edges_of_node[nodes], children), steps.repeat(children), path.repeat(children)
+        edges = ranges(lattice.edges_of_node[nodes], children)
+        steps, path = steps.repeat(children), path.repeat(children)
         passed_over = np.flatnonzero(edges != whole.edges[steps])
         edges, steps, path = edges[passed_over], steps[passed_over], path[passed_over]
 

@@ -89,7 +89,7 @@ class Vocabulary:
 
 
 def _log_probs(scores: np.ndarray) -> np.ndarray:
-    """A unigram model's scores are log probabilities. A BPE model's are negated ranks, to which Zipf's law is applied."""
+    """A unigram model's scores are log probabilities. A BPE model's are negated ranks, which get Zipf's law."""
     if (scores != scores.round()).any():
         return scores
     weights = 1 / (1 + np.minimum(-scores, len(scores)))

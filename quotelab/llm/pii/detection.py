@@ -15,7 +15,9 @@ from quotelab.llm.pii.tagger import Tagger
 PORTION_BYTES = 2**21
 
 FOUND = "array<struct<kind string, start int, end int, by_pattern boolean>>"
-FOUND_TYPE = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "by_pattern": pa.bool_()}))
+FOUND_TYPE = pa.list_(
+    pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "by_pattern": pa.bool_()})
+)
 
 # How many digits a value of each kind can have, and the ways to write the sign that an address must have.
 DIGITS = {"ip": range(4, 13), "card": range(13, 20), "phone": range(9, 16)}
@@ -52,8 +54,8 @@ def _additions(text: str, matched: list[Span], tagged: list[Span]) -> list[Span]
 
 def _detect(texts: pa.Array, tagger: Tagger) -> list[tuple[list[Span], list[Span]]]:
     """For each text, the spans of the patterns and those that the tagger adds. Every pattern needs a digit or an @."""
-    found = []
-    for text, tagged, may_match in zip(texts, tagger.spans(texts), pc.match_substring_regex(texts, "[0-9@]").to_pylist()):
+    found, promising = [], pc.match_substring_regex(texts, "[0-9@]").to_pylist()
+    for text, tagged, may_match in zip(texts, tagger.spans(texts), promising):
         matched = pattern_spans(text.as_py()) if may_match else []
         found.append((matched, _additions(text.as_py(), matched, tagged) if tagged else []))
     return found
@@ -85,7 +87,9 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     kinds overlap; the tagger adds the whole values that touch none of them. A null or empty text has no spans. Each
     row is judged alone, and nothing is shuffled.
     """
-    return docs.withColumn("spans", map_texts("text", functools.partial(_span_lists, tagger=tagger), FOUND, PORTION_BYTES))
+    return docs.withColumn(
+        "spans", map_texts("text", functools.partial(_span_lists, tagger=tagger), FOUND, PORTION_BYTES)
+    )
 
 
 def mask_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:

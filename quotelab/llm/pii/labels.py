@@ -25,12 +25,20 @@ PERSONAL_FORMS = {
     "email": ["W@W.T", "W.W@W.T", "W.N@W9.W.T", "W_W9@W-W.T", "W[at]W[dot]T", "W [at] W [dot] T", "W.W(at)W.T"],
     "ip": ["N.N.N.N", "N.N.N.N", "N[.]N[.]N[.]N"],
     "card": ["9999999999999999", "9999999999999999", "9999 9999 9999 9999", "9999-9999-9999-9999", "9999 999999 99999"],
-    "phone": ["+9 (999) 999-9999", "+99 99 9999 9999", "+99999999999", "(999) 999-9999", "999-999-9999", "999.999.9999"],
+    "phone": [
+        "+9 (999) 999-9999",
+        "+99 99 9999 9999",
+        "+99999999999",
+        "(999) 999-9999",
+        "999-999-9999",
+        "999.999.9999",
+    ],
 }
 HARMLESS_FORMS = [
     *["N", "9999", "999999", "9.9", "9.", "9.9.", "9.99.9", "N.99", "N,999,999", "N%", "$N", "(9999)", "[N]", "+N"],
     *["9999-99-99", "99.99.9999", "99/99/9999", "99:99:99", "9999-9999", "N N N", "W9", "W-N"],
-    *["H", 'W = "H"', 'W = "H"', "https://W.T/W/N", "W.T", "@W", "(W)", "[W]", "P", "WP WP WP", "W P W P W", "WSW", "WWWW"],
+    *["H", 'W = "H"', 'W = "H"', "https://W.T/W/N", "W.T", "@W", "(W)", "[W]"],
+    *["P", "WP WP WP", "W P W P W", "WSW", "WWWW"],
 ]
 TOP_LEVEL_DOMAINS = ["com", "de", "edu", "es", "fr", "io", "net", "org"]
 

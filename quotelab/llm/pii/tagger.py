@@ -22,7 +22,7 @@ STRIDE = 256
 CONTEXT = 24
 WINDOWS_AT_ONCE = 384
 
-# The network tells these characters apart. Capitals read as small letters, digits as 0, and all else as one more symbol.
+# The network tells these characters apart. Capitals read as small letters, digits as 0, and all others alike.
 ALPHABET = " \n0" + string.ascii_lowercase + string.punctuation
 SYMBOLS = len(ALPHABET) + 1
 BLANK = ALPHABET.index(" ")

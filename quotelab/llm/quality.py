@@ -47,7 +47,9 @@ class Policy:
 
 
 BASE = Policy("v1", ("too_few_words", "repeated_windows"))
-STANDARD = Policy("v2", (*BASE.rules, "many_symbols", "mostly_capitals", "few_letters", "odd_word_length", "stuttering"))
+STANDARD = Policy(
+    "v2", (*BASE.rules, "many_symbols", "mostly_capitals", "few_letters", "odd_word_length", "stuttering")
+)
 STRICT = Policy("v3", (*STANDARD.rules, "repeated_lines", "too_many_words"))
 
 

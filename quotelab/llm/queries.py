@@ -30,7 +30,7 @@ def domain_mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words each document loses to passages of 20 words or more that occur earlier, and a digest of the rest."""
+    """How many words each document loses to earlier passages of 20 words or more, and a digest of the rest."""
     cleaned = substrings.remove_repeats(read_documents(spark, data_dir))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 

@@ -113,8 +113,12 @@ def _repeated_leaves(blocks: pa.Table) -> pa.Table:
 def _maximal_repeats(rows: DataFrame, min_words: int, group_suffixes: int) -> DataFrame:
     """The ascending `repeats` of each document that has any."""
     deal = functools.partial(_deal_leaves, depth=min_words, partition=plan_partition(rows, min_words, group_suffixes))
-    blocks = rows.select("id", "variant", "text").mapInArrow(deal, "group int, repeated boolean, count int, leaves binary")
-    windows = settle(blocks.groupBy("group").applyInArrow(_repeated_leaves, "id bigint, variant int, start int"), "windows")
+    blocks = rows.select("id", "variant", "text").mapInArrow(
+        deal, "group int, repeated boolean, count int, leaves binary"
+    )
+    windows = settle(
+        blocks.groupBy("group").applyInArrow(_repeated_leaves, "id bigint, variant int, start int"), "windows"
+    )
     chain = F.col("start") - F.dense_rank().over(Window.partitionBy("id", "variant").orderBy("start"))
     span = F.struct(F.min("start").alias("start"), (F.max("start") + min_words).alias("end"))
     spans = windows.withColumn("chain", chain).groupBy("id", "variant", "chain").agg(span.alias("span"))
@@ -124,7 +128,9 @@ def _maximal_repeats(rows: DataFrame, min_words: int, group_suffixes: int) -> Da
 def _without_repeats(tokens: Column) -> Column:
     gap_starts = F.array_prepend(F.col("repeats.end"), 0)
     gap_ends = F.array_append(F.col("repeats.start"), F.size(tokens))
-    gaps = F.zip_with(gap_starts, gap_ends, lambda start, end: F.slice(tokens, start + 1, F.greatest(end - start, F.lit(0))))
+    gaps = F.zip_with(
+        gap_starts, gap_ends, lambda start, end: F.slice(tokens, start + 1, F.greatest(end - start, F.lit(0)))
+    )
     return bind(
         F.flatten(gaps),
         lambda kept: F.struct(

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotelab.session import SHUFFLE_PARTITIONS, materialize
+from quotelab.session import SHUFFLE_PARTITIONS, configured, materialize
 from quotelab.sources.tables import table_path
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -25,10 +25,5 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 def settle(rows: DataFrame, label: str) -> DataFrame:
     """Store the result of a large shuffle, and have Spark free the shuffle's files before the next step starts."""
-    conf = rows.sparkSession.conf
-    before = conf.get(FREE_SHUFFLE_FILES)
-    conf.set(FREE_SHUFFLE_FILES, "true")
-    try:
+    with configured(rows.sparkSession, FREE_SHUFFLE_FILES, "true"):
         return materialize(rows, label)
-    finally:
-        conf.set(FREE_SHUFFLE_FILES, before)

@@ -26,8 +26,6 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from quotelab.llm.columns import or_empty
 from quotelab.llm.tables import settle, shuffle_partitions
@@ -40,12 +38,13 @@ from quotelab.llm.warc_format import (
     payload_digest,
     published,
 )
-from quotelab.session import materialize
+from quotelab.session import arrow_schema, materialize
 
 GZIP_LEVEL = 1
 ARCHIVE_BYTES = 2**30
 READ_BYTES = 2**22
 INDEX_SUFFIX = ".idx"
+HTTP_HEADER = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 WRITTEN = "path string, records bigint"
@@ -73,7 +72,7 @@ def _new_folder(spark: SparkSession, folder: str) -> str:
 
 def _map_rows(rows: DataFrame, function, returns: str) -> DataFrame:
     """Apply a function from a partition's rows to lists of rows."""
-    schema = to_arrow_schema(StructType.fromDDL(returns))
+    schema = arrow_schema(returns)
 
     def on_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (batch[start : start + 256] for batch in batches for start in range(0, len(batch), 256))
@@ -102,8 +101,7 @@ def _page_record(page: dict, date: str) -> bytes:
         fields["WARC-Profile"] = REVISIT_PROFILE
         fields["WARC-Refers-To"] = _record_id(page["first_id"], page["sha1"])
         fields["Refers-To-Page-ID"] = page["first_id"]
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(page['payload'])}\r\n\r\n"
-    return format_record(fields, http.encode() + (b"" if revisit else page["payload"]))
+    return format_record(fields, HTTP_HEADER % len(page["payload"]) + (b"" if revisit else page["payload"]))
 
 
 def _write_partition(
@@ -243,4 +241,6 @@ def read_records(spark: SparkSession, folder: str, where: Column | str = "true")
     stretches = entries.repartition(shuffle_partitions(entries), "archive", F.expr(f"offset DIV {READ_BYTES}"))
     fetch = functools.partial(_fetch, folder=_uri(spark, folder))
     records = _map_rows(stretches.sortWithinPartitions("archive", "offset"), fetch, RECORDS)
-    return records.withColumns({name: F.col(name).try_cast("bigint") for name in ("page_id", "refers_to", "payload_bytes")})
+    return records.withColumns(
+        {name: F.col(name).try_cast("bigint") for name in ("page_id", "refers_to", "payload_bytes")}
+    )

@@ -27,7 +27,8 @@ def model(spark):
 def test_kernel_is_the_normalised_count_of_shared_ngrams():
     landmarks, texts = ["abcab", "Über", "a", prose(2000, 1, "de")], ["ABC", "", "über all", "b", prose(900, 2, "de")]
     expected = [
-        [len(x & y) / math.sqrt(max(len(x), 1) * len(y)) for y in map(grams_of, landmarks)] for x in map(grams_of, texts)
+        [len(x & y) / math.sqrt(max(len(x), 1) * len(y)) for y in map(grams_of, landmarks)]
+        for x in map(grams_of, texts)
     ]
     np.testing.assert_allclose(language.Landmarks.of(landmarks).kernel(pa.array(texts)), expected)
 
@@ -54,7 +55,9 @@ def test_unseen_and_odd_texts(spark, model):
 
 def test_empty_tables(spark, model):
     nothing = language.fit_languages(documents(spark, []))
-    assert_same_rows(language.identify_languages(documents(spark, [(1, "words")]), nothing).select("lang_pred"), [("und",)])
+    assert_same_rows(
+        language.identify_languages(documents(spark, [(1, "words")]), nothing).select("lang_pred"), [("und",)]
+    )
     assert language.identify_languages(documents(spark, []), model).collect() == []
 
 

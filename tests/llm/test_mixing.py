@@ -27,7 +27,9 @@ def test_expected_tokens_meet_the_targets_under_soft_membership(spark, model):
     assert model.domains == ["de", "en", "ru"] and expected == pytest.approx([15_000, 6000, 9000], abs=1)
     assert all(row.rate >= 0 and abs(row.copies - row.rate) < 1 for row in rows)
     assert sum(max(row.posteriors) < 0.9 for row in rows) > 50
-    assert all(row.drawn == pytest.approx(row.expected, rel=0.15) for row in mixing.domain_totals(rates, model).collect())
+    assert all(
+        row.drawn == pytest.approx(row.expected, rel=0.15) for row in mixing.domain_totals(rates, model).collect()
+    )
 
 
 def test_targets_out_of_reach_end_at_the_bounds(spark, model, caplog):
@@ -69,4 +71,6 @@ def test_query_recognises_and_evens_out_the_languages(spark, sample_dir):
     rows = queries.domain_mixing_rates(spark, sample_dir).join(read_documents(spark, sample_dir), "doc_id").collect()
     assert sum(row.domain == row.lang for row in rows) > 0.98 * len(rows)
     assert sum(row.rate * row.n_tokens for row in rows) == pytest.approx(sum(row.n_tokens for row in rows), rel=1e-3)
-    assert all((row.rate < 1) == (row.lang == "en") for row in rows if row.domain == row.lang and max(row.posteriors) > 0.99)
+    assert all(
+        (row.rate < 1) == (row.lang == "en") for row in rows if row.domain == row.lang and max(row.posteriors) > 0.99
+    )

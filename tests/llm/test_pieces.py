@@ -37,7 +37,9 @@ def vocabulary():
 
 def test_asking_for_more_than_exist_gives_each_segmentation_once(spark):
     exact = probabilities("aba ab", 0.5)
-    rows = sorted(sample_segmentations(documents(spark, [(1, "aba ab")]), TOY, 99).collect(), key=lambda row: row.sample)
+    rows = sorted(
+        sample_segmentations(documents(spark, [(1, "aba ab")]), TOY, 99).collect(), key=lambda row: row.sample
+    )
     assert len(rows) == len(exact) == 6 * 4
     assert {tuple(row.ids): math.exp(row.log_prob) for row in rows} == pytest.approx(exact)
     assert all(a.perturbed >= b.perturbed for a, b in itertools.pairwise(rows))
@@ -90,4 +92,6 @@ def test_decoding_odd_ids(spark):
 
 def test_tables_without_text(spark):
     assert sample_segmentations(documents(spark, []), TOY).isEmpty()
-    assert_same_rows(sample_segmentations(documents(spark, [(1, None)]), TOY).select("ids", "log_inclusion"), [([], 0.0)])
+    assert_same_rows(
+        sample_segmentations(documents(spark, [(1, None)]), TOY).select("ids", "log_inclusion"), [([], 0.0)]
+    )

@@ -117,14 +117,19 @@ def test_the_tagger_adds_to_the_patterns_and_leaves_clean_rows_alone(spark, tagg
 
 
 def test_empty_and_odd_labelled_tables(spark):
-    odd = [{"text": None, "spans": [("email", 0, 5)]}, {"text": "", "spans": [None, ("name", 0, 1), ("ip", None, 2)]}, {}]
+    odd = [
+        {"text": None, "spans": [("email", 0, 5)]},
+        {"text": "", "spans": [None, ("name", 0, 1), ("ip", None, 2)]},
+        {},
+    ]
     untrained = training.fit_tagger(small_table(spark, odd, f"text string, spans {SPANS}"))
     assert untrained.spans(pa.array(["ring (555) 010-0199"])) == [[]]
     assert find_personal_data(documents(spark, []), untrained).collect() == []
 
 
 def test_query_reports_the_patterns_and_flags_no_plain_prose(spark, sample_dir):
-    for row in queries.personal_data_spans(spark, sample_dir).join(read_documents(spark, sample_dir), "doc_id").collect():
+    found = queries.personal_data_spans(spark, sample_dir)
+    for row in found.join(read_documents(spark, sample_dir), "doc_id").collect():
         base = plain_spans(row.text)
         listed = [":".join(map(str, span)) for span in base]
         assert [row[f"n_{kind}"] for kind in KINDS] == [sum(span[0] == kind for span in base) for kind in KINDS]

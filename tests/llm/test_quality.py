@@ -3,7 +3,15 @@ from collections import Counter
 from quotelab.llm import quality, queries
 from quotelab.session import small_table
 from tests.comparison import assert_same_rows
-from tests.llm.corpus import ODD_ROWS, assert_matches_statement, assert_no_python, documents, prose, with_clashes, words_of
+from tests.llm.corpus import (
+    ODD_ROWS,
+    assert_matches_statement,
+    assert_no_python,
+    documents,
+    prose,
+    with_clashes,
+    words_of,
+)
 
 # Made-up junk, one text for each rule.
 JUNK = {
@@ -31,7 +39,14 @@ def measured(text):
 
 def test_measurements_match_brute_force(spark):
     at_limit = f"{prose(15, 7)} {prose(70, 8)} {prose(15, 7)}"
-    edges = [at_limit, at_limit.replace(prose(70, 8), prose(69, 8)), prose(20, 9), "a " * 8, "a " * 9, "a\r\na\na\n \n "]
+    edges = [
+        at_limit,
+        at_limit.replace(prose(70, 8), prose(69, 8)),
+        prose(20, 9),
+        "a " * 8,
+        "a " * 9,
+        "a\r\na\na\n \n ",
+    ]
     rows = [*ODD_ROWS, *enumerate([*JUNK.values(), *edges])]
     verdicts = quality.apply_policy(quality.write_ledger(with_clashes(documents(spark, rows))))
     columns = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed".split()

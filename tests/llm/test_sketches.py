@@ -25,7 +25,9 @@ def test_containment_is_estimated_between_very_unequal_texts(spark):
     book = prose(40_000, 1)
     excerpt = " ".join(book.split()[5000:6000]) + " " + prose(1000, 2)
     pair = spark.range(1).select(sketches.sketch(F.lit(excerpt)).alias("a"), sketches.sketch(F.lit(book)).alias("b"))
-    estimates = pair.select(sketches.containment("a", "b"), sketches.containment("b", "a"), sketches.resemblance("a", "b"))
+    estimates = pair.select(
+        sketches.containment("a", "b"), sketches.containment("b", "a"), sketches.resemblance("a", "b")
+    )
     a, b = shingles(excerpt), shingles(book)
     exact = len(a & b) / len(a), len(a & b) / len(b), len(a & b) / len(a | b)
     assert tuple(estimates.first()) == pytest.approx(exact, rel=0.2)

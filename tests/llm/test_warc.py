@@ -41,7 +41,8 @@ def expected_records(rows, revisit_from):
 
 def foreign_record(number):
     block = prose(200, number).encode()
-    return b"WARC/1.0\r\nwarc-type: resource\r\nX-Other: kept\r\ncontent-length: %d\r\n\r\n%b\r\n\r\n" % (len(block), block)
+    head = b"WARC/1.0\r\nwarc-type: resource\r\nX-Other: kept\r\ncontent-length: %d\r\n\r\n" % len(block)
+    return head + block + b"\r\n\r\n"
 
 
 @pytest.mark.parametrize(("rows", "whole_file", "revisit_from"), [(ROWS, True, 0), (ROWS, False, 1), ([], True, 0)])
@@ -69,7 +70,10 @@ def test_every_offset_holds_one_unchanged_record_and_damage_is_reported(spark, t
     for name, content in files.items():
         (tmp_path / name).write_bytes(content)
     sources = warc.list_archives(spark, tmp_path / "*.warc*")
-    report = {Path(row.source).name: row for row in warc.normalise_archives(sources.union(sources), tmp_path / "out").collect()}
+    report = {
+        Path(row.source).name: row
+        for row in warc.normalise_archives(sources.union(sources), tmp_path / "out").collect()
+    }
     assert [bool(report[name].error) for name in files] == [False] * 3 + [True] * 3
     assert [report[name].records for name in files if name != "cutstream.warc.gz"] == [300, 300, 300, 299, 0]
     assert 0 < report["cutstream.warc.gz"].records < 300

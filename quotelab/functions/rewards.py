@@ -47,7 +47,7 @@ class RiskPenalty:
 
 
 class Outcome(NamedTuple):
-    """What a step led to. Its fills are valued at the midprice after it, and `spread_captured` is their edge over it."""
+    """What a step led to. Fills are valued at the midprice after it; `spread_captured` is their edge over that."""
 
     pnl_change: Values
     inventory: Values

@@ -63,11 +63,18 @@ class Adaptation(Practice):
         return 2 * self.buffer_size
 
 
-def _leg(packed: DataFrame, pending: DataFrame, first: Learner, policy_id: int, settings: Adaptation, seed: int) -> DataFrame:
+def _leg(
+    packed: DataFrame, pending: DataFrame, first: Learner, policy_id: int, settings: Adaptation, seed: int
+) -> DataFrame:
     schema, size = arrow_schema(LEG), settings.buffer_size
 
     def checkpoint(trainee: Trainee) -> dict:
-        return {**vars(trainee), **trainee.learner.to_row(), "policy_id": policy_id, "timesteps": trainee.updates * size}
+        return {
+            **vars(trainee),
+            **trainee.learner.to_row(),
+            "policy_id": policy_id,
+            "timesteps": trainee.updates * size,
+        }
 
     def practise(window: pa.Table, states: pa.Table) -> pa.Table:
         (state,), episodes = states.to_pylist(), {episode.number: episode for episode in unpack_episodes(window)}
@@ -88,7 +95,9 @@ def _leg(packed: DataFrame, pending: DataFrame, first: Learner, policy_id: int,
         return pa.table([[state["symbol"]], [saved], [lines], [finished]], schema=schema)
 
     cursors = pending.selectExpr("symbol", "episodes", "coalesce(started, 0) AS started")
-    windows = lookup(packed, cursors, ["symbol"], ["episode"]).where(f"pmod(episode - started, episodes) < {settings.window}")
+    windows = lookup(packed, cursors, ["symbol"], ["episode"]).where(
+        f"pmod(episode - started, episodes) < {settings.window}"
+    )
     sides = [fan_out(rows, "symbol").groupBy("symbol") for rows in (windows.select(packed.columns), pending)]
     return sides[0].cogroup(sides[1]).applyInArrow(practise, LEG)
 
@@ -111,7 +120,9 @@ def adapt(ticks: DataFrame, first: Learner, policy_id: int, settings: Adaptation
     while True:
         resumed = "checkpoints" in store
         states = latest_checkpoints(store) if resumed else small_table(store.spark, [], f"symbol string, {CHECKPOINT}")
-        pending = materialize(symbols.join(states, "symbol", "left").where("coalesce(timesteps, 0) < budget"), "pending")
+        pending = materialize(
+            symbols.join(states, "symbol", "left").where("coalesce(timesteps, 0) < budget"), "pending"
+        )
         if resumed and pending.isEmpty():
             return states
         leg = materialize(_leg(packed.where("ticks > 1"), pending, first, policy_id, settings, seed), "leg")
@@ -126,7 +137,8 @@ def value_errors(ticks: DataFrame, before: Network, adapted: DataFrame, settings
 
     The steps are those that the network `before` takes in a back-test. They are scored a few episodes at a time.
     """
-    market, returns = replace(settings.market, reward=settings.reward), Advantage(settings.advantage.discount, 1.0, np.inf)
+    market = replace(settings.market, reward=settings.reward)
+    returns = Advantage(settings.advantage.discount, smoothing=1.0, limit=np.inf)
     columns = [*experience.OBSERVATION_INPUTS, "reward", "done"]
     trace = experience.trace_networks(ticks, ["symbol"], {0: before}, market, columns, seed)
     steps = materialize(trace.withColumn("block", F.expr(f"episode div {EPISODES_PER_SCORING}")), "scored-steps")

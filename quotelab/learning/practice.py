@@ -20,7 +20,8 @@ from quotelab.operators.backtest import FILL_DRAWS, NOISE, SLIP_DRAWS, STEP_OUTC
 from quotelab.operators.rollouts import BUFFER_SIZE, Advantage, standardised
 from quotelab.settings import REALISTIC, MarketSettings
 
-TRACED = [*Action._fields, *OBSERVATION_INPUTS, *STEP_OUTCOME, "filled_bid", "filled_ask", "pnl_fall", "stopped", "done"]
+LOG_INPUTS = ["filled_bid", "filled_ask", "pnl_fall", "stopped"]
+TRACED = [*Action._fields, *OBSERVATION_INPUTS, *STEP_OUTCOME, *LOG_INPUTS, "done"]
 FEWEST_LANES, MOST_LANES = 16, 256
 
 UPDATE_LINE = """
@@ -42,7 +43,9 @@ class Episode(NamedTuple):
 
 def pack_episodes(ticks: DataFrame) -> DataFrame:
     """One row per `symbol` and `episode`, with its `ticks` counted and its prices as arrays."""
-    listed = ticks.groupBy("symbol", "episode").agg(F.expr("sort_array(collect_list(struct(t, midprice, spread))) AS path"))
+    listed = ticks.groupBy("symbol", "episode").agg(
+        F.expr("sort_array(collect_list(struct(t, midprice, spread))) AS path")
+    )
     return listed.selectExpr("symbol", "episode", "size(path) AS ticks", "path.midprice", "path.spread")
 
 
@@ -84,7 +87,9 @@ class Update(NamedTuple):
     episode_lines: list[dict]
 
 
-def _trade(network: Network, episodes: Sequence[Episode], market: MarketSettings, random: np.random.Generator) -> Arrays:
+def _trade(
+    network: Network, episodes: Sequence[Episode], market: MarketSettings, random: np.random.Generator
+) -> Arrays:
     """The steps of the episodes, one episode after the other, under sampled actions."""
     ticks = {
         "t": np.concatenate([np.arange(len(episode.midprice)) for episode in episodes]),
@@ -128,7 +133,11 @@ def _episode_line(steps: Arrays, own: slice, episode: Episode) -> dict:
 
 
 def one_update(
-    trainee: Trainee, episode_at: Callable[[int], Episode], practice: Practice, optimiser: Optimiser, seed: Sequence[int]
+    trainee: Trainee,
+    episode_at: Callable[[int], Episode],
+    practice: Practice,
+    optimiser: Optimiser,
+    seed: Sequence[int],
 ) -> Update:
     """Fill a buffer from the episodes numbered `trainee.started` and on, and learn from it.
 

@@ -1,8 +1,8 @@
 """The training loop of proximal policy optimisation, for many runs side by side.
 
-The episodes are dealt into shards by a hash. In each round, every worker of a run takes the next shard and makes a
+The episodes are dealt into shards by a hash. In each cycle, every worker of a run takes the next shard and makes a
 fixed number of updates on it, and Spark averages the workers' weights and Adam moments. Workers are numbered by the
-data, so the result doesn't depend on the cluster. Every round is committed, and training resumes where it stopped.
+data, so the result doesn't depend on the cluster. Every cycle is committed, and training resumes where it stopped.
 """
 
 import itertools
@@ -52,10 +52,10 @@ class TrainingSettings(Practice):
 
     Attributes:
         timesteps: the steps that each worker collects at least. Training goes on until every episode has been used.
-        sync_every: the updates in a round, after which the workers are averaged.
+        sync_every: the updates in a cycle, after which the workers are averaged.
         workers: how many train a run side by side; by default the square root of the number of shards.
         hold_out_every: one episode in so many is kept for evaluations.
-        evaluate_every: rounds between evaluations, after which the best network so far is kept.
+        evaluate_every: cycles between evaluations, after which the best network so far is kept.
         patience: evaluations in a row without a better Sharpe ratio that end a run.
         max_kl: divergence within one update that ends a run.
     """
@@ -128,8 +128,12 @@ class Syllabus:
     @classmethod
     def of(cls, ticks: DataFrame, settings: TrainingSettings) -> "Syllabus":
         """Deal out the episodes that have a step. A single one has to serve for evaluations too."""
-        packed = pack_episodes(ticks).where("ticks > 1").selectExpr("*", "0 AS corpus", "xxhash64(symbol, episode) AS draw")
-        packed = materialize(HASH_ORDER.number(materialize(packed, "episodes")).drop("corpus", "draw"), "dealt-episodes")
+        packed = pack_episodes(ticks).where("ticks > 1").selectExpr(
+            "*", "0 AS corpus", "xxhash64(symbol, episode) AS draw"
+        )
+        packed = materialize(
+            HASH_ORDER.number(materialize(packed, "episodes")).drop("corpus", "draw"), "dealt-episodes"
+        )
         count, every = packed.count(), settings.hold_out_every
         training = count - math.ceil(count / every) if count > 1 else count
         shard_episodes = settings.sync_every * max(1, settings.buffer_size // settings.market.episode_length)
@@ -139,15 +143,17 @@ class Syllabus:
         held_out = packed.where(f"{POSITION} % {every} = 0").selectExpr(
             "symbol", "episode", "posexplode(arrays_zip(midprice, spread)) AS (t, tick)"
         )
-        rounds = max(rota.turns, math.ceil(settings.timesteps / (settings.sync_every * settings.buffer_size)))
+        cycles = max(rota.turns, math.ceil(settings.timesteps / (settings.sync_every * settings.buffer_size)))
         shards = materialize(shards.hint("rebalance", "turn"), "shards", "turn")
-        return cls(shards, held_out.select("symbol", "episode", "t", "tick.*"), rota.turns, rounds * settings.sync_every)
+        return cls(
+            shards, held_out.select("symbol", "episode", "t", "tick.*"), rota.turns, cycles * settings.sync_every
+        )
 
 
 def train(syllabus: Syllabus, planned: Sequence[Run], settings: TrainingSettings, store: Store) -> DataFrame:
     """Train or resume the runs, whose policy ids count from 1, and return how each of them ended.
 
-    The store gets `checkpoints` (the latest networks with their optimiser state; its history has those of every round,
+    The store gets `checkpoints` (the latest networks with their optimiser state; its history has those of every cycle,
     by `timesteps`), `best` (the best evaluated ones), `episode_log` and `training_log`. A run that fails doesn't affect
     the others.
     """
@@ -162,7 +168,7 @@ def train(syllabus: Syllabus, planned: Sequence[Run], settings: TrainingSettings
         learners = _current_learners(unfinished(team), settings, store)
         while members := unfinished(team):
             with store.commit() as draft:
-                learners = _round(syllabus, members, learners, settings, draft)
+                learners = _cycle(syllabus, members, learners, settings, draft)
                 draft.notes["runs"] = [asdict(run) for run in runs.values()]
     return small_table(store.spark, [{"policy_id": key, **asdict(run)} for key, run in runs.items()], RUNS)
 
@@ -187,7 +193,7 @@ def _current_learners(runs: dict[int, Run], settings: TrainingSettings, store: S
 def _work(
     syllabus: Syllabus, turn: int, runs: dict[int, Run], learners: dict[int, Learner], settings: TrainingSettings
 ) -> DataFrame:
-    """One row per run and worker, after the round's updates on its shard. A worker that diverges stops there."""
+    """One row per run and worker, after the cycle's updates on its shard. A worker that diverges stops there."""
     schema, planned = arrow_schema(WORK), syllabus.updates
 
     def practise(group: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
@@ -209,7 +215,7 @@ def _work(
 
     shards = syllabus.shards.where(F.col("turn") == turn).withColumn("policy_id", F.explode(F.lit(list(runs))))
     work = fan_out(shards, "policy_id", "worker").groupBy("policy_id", "worker").applyInArrow(practise, WORK)
-    return materialize(work, "training-round")
+    return materialize(work, "training-cycle")
 
 
 def _update_lines(work: DataFrame) -> list[dict]:
@@ -226,10 +232,10 @@ def _update_lines(work: DataFrame) -> list[dict]:
     return [row.asDict() for row in sorted(summary.collect())]
 
 
-def _round(
+def _cycle(
     syllabus: Syllabus, runs: dict[int, Run], learners: dict[int, Learner], settings: TrainingSettings, draft: Draft
 ) -> dict[int, Learner]:
-    """Take runs that have come equally far one round further, write the results, and return their new learners."""
+    """Take runs that have come equally far one cycle further, write the results, and return their new learners."""
     number = next(iter(runs.values())).updates // settings.sync_every
     work = _work(syllabus, number % syllabus.turns, runs, learners, settings)
     draft.append("episode_log", work.select("policy_id", F.inline("episodes")), "csv")
@@ -252,7 +258,8 @@ def _round(
 
     if settings.evaluate_every and (number + 1) % settings.evaluate_every == 0:
         networks = {key: learners[key].network for key in log}
-        for row in network_figures(experience.evaluate(syllabus.held_out, ["symbol"], networks, settings.market)).collect():
+        outcomes = experience.evaluate(syllabus.held_out, ["symbol"], networks, settings.market)
+        for row in network_figures(outcomes).collect():
             runs[int(row.agent)].record_evaluation(row.sharpe, settings.patience)
             log[int(row.agent)][-1].update(eval_sharpe=row.sharpe, eval_pnl=row.pnl)
         if best := [key for key in log if runs[key].best_update == runs[key].updates]:

@@ -1,8 +1,8 @@
 """Data-parallel policy updates.
 
 Training data is dealt into shards of a fixed size. In each turn, a few workers improve their own copies of a network on
-one shard each, and Spark averages the copies (Stich, Local SGD converges fast and communicates little, 2019). Shards and
-workers follow from the data alone, so any cluster learns the same weights. Only the averages come back to the
+one shard each, and Spark averages the copies (Stich, Local SGD converges fast and communicates little, 2019). Shards
+and workers follow from the data alone, so any cluster learns the same weights. Only the averages come back to the
 application; the steps never do.
 """
 
@@ -207,7 +207,9 @@ def averaged(copies: DataFrame, learners: Mapping[int, Learner]) -> dict[int, Le
     means, moved = cut.groupBy("policy_id", "start").applyInArrow(mean, schema).toArrow().sort_by("start"), {}
     for key in means["policy_id"].unique().to_pylist():
         own = means.filter(means["policy_id"].to_numpy() == key)
-        moved[key] = learners[key].moved_to(own["piece"].combine_chunks().flatten().to_numpy(), own["copies"][0].as_py())
+        moved[key] = learners[key].moved_to(
+            own["piece"].combine_chunks().flatten().to_numpy(), own["copies"][0].as_py()
+        )
     return moved
 
 
@@ -267,7 +269,8 @@ def improve(
     places = {key: rota.places(F.col("draw")) for key, rota in rotas.items()}
     dealt = steps.where(F.col("policy_id").isin(list(before))).withColumn("draw", F.xxhash64(*STEP_COLUMNS))
     for name in ("turn", "worker"):
-        dealt = dealt.withColumn(name, F.coalesce(*[F.when(F.col("policy_id") == key, own[name]) for key, own in places.items()]))
+        by_policy = [F.when(F.col("policy_id") == key, own[name]) for key, own in places.items()]
+        dealt = dealt.withColumn(name, F.coalesce(*by_policy))
     shards = materialize(dealt.hint("rebalance", "turn"), "shards", "turn")
 
     for attempt in range(attempts):

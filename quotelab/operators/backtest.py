@@ -102,7 +102,8 @@ def backtest(
         trace = materialize(backtest(episodes, keys, agents, settings, local, seed, scenario, fill_parameters), "trace")
         series = replace(RUN_STEPS, keys=run)
         scored = series.rolling(trace, Z_WINDOW - 1, lambda rows, window: with_z_score(rows, "vol_after", window))
-        return scored.withColumn("reward", settings.reward(*map(F.col, Outcome._fields))).select(*run, "episode", "t", *columns)
+        reward = settings.reward(*map(F.col, Outcome._fields))
+        return scored.withColumn("reward", reward).select(*run, "episode", "t", *columns)
 
     step = [*run[1:], "episode", "t"]
     draws = PortableDraws(seed, *keys, "episode", "t")

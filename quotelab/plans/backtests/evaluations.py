@@ -7,7 +7,6 @@ from functools import reduce
 
 from pyspark.errors import PythonException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quotelab.functions.quotes import Agent
 from quotelab.learning import experience

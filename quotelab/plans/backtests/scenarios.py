@@ -68,7 +68,9 @@ def backtest_fitted_models(
     """
     fitted = materialize(_stored_models(spark, models), "fill-models")
     episodes = materialize(read_episodes(spark, ticks, settings, seed), "episodes")
-    settings = replace(settings, fill_model=ExponentialFill(at_touch=getattr(settings.fill_model, "at_touch", AT_TOUCH)))
+    settings = replace(
+        settings, fill_model=ExponentialFill(at_touch=getattr(settings.fill_model, "at_touch", AT_TOUCH))
+    )
     traders, keys = named_agents(spark, agents, settings, checkpoints), ["symbol", "fill_model"]
     scenarios = lookup(episodes, fitted, ["symbol"], ["episode"])
     trace = backtest(scenarios, ["symbol"], traders, settings, evaluation.OUTCOME_INPUTS, seed, keys[1:], PARAMETERS)
@@ -93,7 +95,7 @@ def break_down_rewards(
     settings: MarketSettings = REALISTIC,
     seed: int = 42,
 ) -> DataFrame:
-    """Back-test the agents once, and write the `breakdown` of every episode's reward under each of the named rewards."""
+    """Back-test the agents once, and write the `breakdown` of every episode's reward under each named reward."""
     if unknown := set(names) - vars(rewards).keys():
         raise ValueError(f"unknown rewards {sorted(unknown)}; choose from {list(vars(rewards))}")
     traders = named_agents(spark, agents, settings, checkpoints)

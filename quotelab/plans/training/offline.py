@@ -25,8 +25,8 @@ def update_policies(
 ) -> DataFrame:
     """Improve each saved network on all its stored steps and write it to `checkpoints`.
 
-    A checkpoint holds the normaliser and the optimiser's state.
-    To go on training, give the output folder as the next call's `checkpoints`.
+    A checkpoint holds the normaliser and the optimiser's state. To go on training, give the output folder as the
+    next call's `checkpoints`.
     """
     stored = with_old_log_prob(spark.read.schema(schemas.ROLLOUT_STEPS).parquet(steps))
     prepared = materialize(with_advantages(stored).select(*updates.STEP_COLUMNS), "prepared-steps")

@@ -41,7 +41,9 @@ def _train_and_evaluate(
     if "best" in store:
         best = store.read("best")
         kept = kept.join(best, "policy_id", "left_anti").unionByName(best)
-    outcomes = for_each_team(kept, lambda team: experience.evaluate(syllabus.held_out, ["symbol"], team, market, "final"))
+    outcomes = for_each_team(
+        kept, lambda team: experience.evaluate(syllabus.held_out, ["symbol"], team, market, "final")
+    )
     figures = network_figures(outcomes).selectExpr("bigint(agent) AS policy_id", "* EXCEPT (agent)")
     text = as_text(settings)
     config_hash = hashlib.md5(text.encode(), usedforsecurity=False).hexdigest()[:8]

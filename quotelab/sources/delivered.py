@@ -90,8 +90,9 @@ def _file_batches(path: str, schema: pa.Schema, required: Sequence[str]) -> Iter
         include_missing_columns=True,
     )
     reading = pyarrow.csv.ReadOptions(use_threads=False, block_size=LONGEST_LINE)
+    parsing = pyarrow.csv.ParseOptions(newlines_in_values=True)
     with system.open_input_stream(location) as stream:
-        for batch in pyarrow.csv.open_csv(stream, reading, pyarrow.csv.ParseOptions(newlines_in_values=True), conversion):
+        for batch in pyarrow.csv.open_csv(stream, reading, parsing, conversion):
             yield batch.cast(schema)
 
 

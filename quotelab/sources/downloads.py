@@ -62,7 +62,9 @@ class DownloadFolder:
     def _read(self, schema: str, dataset: str, skip: DataFrame) -> Delivery:
         id_column, *others = StructType.fromDDL(schema).names
         parts = self._parts.where(_folder_name(3).rlike(f"^{dataset}$")).join(skip, "file_path", "left_anti")
-        rows, failures = read_csv_files(parts, schema, [name for name in others if name not in ("file_id", "received_us")])
+        rows, failures = read_csv_files(
+            parts, schema, [name for name in others if name not in ("file_id", "received_us")]
+        )
         rows = rows.withColumn(id_column, F.coalesce(id_column, line_id()))
         if not self.catalog:
             rows = rows.withColumn("file_id", F.xxhash64(_data_file("name")))

@@ -16,7 +16,9 @@ CSV_READ = {"header": True, "escape": '"', "nullValue": "\u0000", "enforceSchema
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def reader(spark: SparkSession, file_format: str, schema: StructType | str, line_breaks: bool = True) -> DataFrameReader:
+def reader(
+    spark: SparkSession, file_format: str, schema: StructType | str, line_breaks: bool = True
+) -> DataFrameReader:
     """A reader with a declared schema. CSV is read by line, so that big files split, if no text has `line_breaks`."""
     read = spark.read.format(file_format).schema(schema)
     if file_format != "csv":

@@ -43,7 +43,9 @@ def stream_quote_bars(
         draft.append(LATE, ticks.where(is_late))
         changed = (
             ticks.where(~is_late)
-            .select("tick_id", "symbol", "ts", *nan_to_null(*QUOTED, "volume"), list_length("trades").alias("num_trades"))
+            .select(
+                "tick_id", "symbol", "ts", *nan_to_null(*QUOTED, "volume"), list_length("trades").alias("num_trades")
+            )
             .groupBy("symbol", bin_start(F.unix_micros("ts"), SECOND).alias("bin"))
             .agg(F.count("*").alias("ticks"), *newest, *[total(name).alias(name) for name in ("volume", "num_trades")])
         )

@@ -70,7 +70,8 @@ def _append_lines(steps: DataFrame, draft: Draft) -> None:
         stretches = fresh.unionByName(latest.where("NOT closed"), allowMissingColumns=True)
         stretches = stretches.withColumn("lines_before", F.expr("coalesce(log_no, 0)"))
     numbered = RUN_EPISODES.scan(_combined(stretches), new_lines=running_sum("bigint(closed)"))
-    with cached(numbered.selectExpr("* EXCEPT (lines_before, new_lines)", "lines_before + new_lines AS log_no")) as rows:
+    rows = numbered.selectExpr("* EXCEPT (lines_before, new_lines)", "lines_before + new_lines AS log_no")
+    with cached(rows):
         draft.append("log", rows.where("closed").selectExpr(*EPISODE, "log_no", "episode_length", *FIGURES), "csv")
         newest = rows.groupBy("run_id").agg(F.expr("max_by(struct(*), episode) AS summary"))
         draft.upsert("latest", newest.select("summary.*"), ["run_id"])

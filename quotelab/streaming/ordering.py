@@ -67,7 +67,7 @@ def in_event_order(
 
 
 def hold(draft: Draft, horizon: Horizon, new: DataFrame, needed: DataFrame) -> None:
-    """Keep the rows still `needed`. While an idle feed stops the horizon nothing settles, so the `new` are just added."""
+    """Keep the rows still `needed`. While an idle feed stops the horizon, the `new` ones are just added."""
     if horizon.has_moved:
         draft.replace(HELD, needed)
     else:

@@ -33,7 +33,8 @@ def stream_order_executions(
         requoted = lookup(waiting, new.where("feed = 'ticks'").select("symbol").distinct(), ["symbol"], ["row_id"])
         affected = requoted.unionByName(new.where("feed = 'orders'"))
         tradable = quoted.select("tick_id", "symbol", "ts", "midprice", "spread")
-        with cached(execute_after_latency((waiting if horizon.has_moved else affected).distinct(), tradable)) as matched:
+        to_match = (waiting if horizon.has_moved else affected).distinct()
+        with cached(execute_after_latency(to_match, tradable)) as matched:
             changed = matched.join(affected.select("order_id"), "order_id", "left_semi")
             draft.upsert("orders", changed.select(*STATUS), ["order_id"])
             undecided = matched.where(f"exec_ts IS NULL OR unix_micros(exec_ts) >= {horizon.now}")

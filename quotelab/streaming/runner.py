@@ -88,7 +88,8 @@ def on_new_rows(id_column: str, arrival_us: Column, step: Step) -> Step:
     def filtered_step(batch: DataFrame, draft: Draft) -> None:
         rows = batch.distinct()
         if SEEN in draft:
-            days, first, last = batch.agg(F.collect_set(utc_date(arrival_us)), F.min(arrival_us), F.max(arrival_us)).first()
+            extent = F.collect_set(utc_date(arrival_us)), F.min(arrival_us), F.max(arrival_us)
+            days, first, last = batch.agg(*extent).first()
             known = draft.read(SEEN).where(F.col("day").isin(days) & F.col("arrival_us").between(first, last))
             rows = rows.join(known.select(id_column), id_column, "left_anti")
         with cached(rows):

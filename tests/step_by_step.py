@@ -132,7 +132,9 @@ def with_reward_terms(episodes: list[list[dict]]) -> list[list[dict]]:
         vols = [*vols[-99:], step["vol_after"]]
         z = (vols[-1] - np.mean(vols)) / (np.std(vols) + 1e-8) if len(vols) > 10 and len(set(vols)) > 1 else 0
         held, pnl, mid = abs(step["inventory"]), step["pnl"], step["mid_after"]
-        edges = [sign * (mid - step[f"exec_{side}"]) for side, sign in (("bid", 1), ("ask", -1)) if step[f"filled_{side}"]]
+        edges = [
+            sign * (mid - step[f"exec_{side}"]) for side, sign in (("bid", 1), ("ask", -1)) if step[f"filled_{side}"]
+        ]
         over, fee = max(0, held - 50), 0.0002 * mid * step["qty"] * len(edges)
         risk = 100 * (held > 300) + 500 * (pnl < -300) + 1000 * (pnl < -1000)
         step["replay"], step["base"] = (0.001 * held**2, 0, 0, 0), (0.001 * held**2, risk, fee, 0)

@@ -17,7 +17,11 @@ def test_vendor_files_get_stable_ids_and_feed_the_replay_job(spark, tmp_path):
     source, output = tmp_path / "in", str(tmp_path / "out")
     land(source / "trades/1.csv.gz", TRADES, "0,A,x,2,10, BUY", "0,A,x,2,10, BUY")
     land(source / "trades/2.csv.gz", "side,extra,price,amount,exchange,symbol,timestamp", ",?,NaN,1,x,A,5")
-    land(source / "book/1.csv.gz", "asks,bids,timestamp,symbol,exchange", *[f'"[[{ask},\n1]]","[[9,1]]",0,A,x' for ask in (13, 11)])
+    land(
+        source / "book/1.csv.gz",
+        "asks,bids,timestamp,symbol,exchange",
+        *[f'"[[{ask},\n1]]","[[9,1]]",0,A,x' for ask in (13, 11)],
+    )
     (source / "trades/3.csv.gz").touch()
     (source / "trades/4.csv.gz").write_bytes(gzip.compress(b""))
     land(source / "trades/5.csv.gz", "timestamp,symbol", "0,A")
@@ -27,12 +31,17 @@ def test_vendor_files_get_stable_ids_and_feed_the_replay_job(spark, tmp_path):
 
     for _ in range(2):
         lines = ingest.import_vendor_files(spark, str(source), output)
-    expected = [("trades", 1, 1, "buy", 10.0, None), ("trades", 1, 2, "buy", 10.0, None), ("trades", 2, 1, "unknown", None, None)]
+    expected = [
+        ("trades", 1, 1, "buy", 10.0, None),
+        ("trades", 1, 2, "buy", 10.0, None),
+        ("trades", 2, 1, "unknown", None, None),
+    ]
     expected += [("book", 1, 1, None, None, 13.0), ("book", 1, 2, None, None, 11.0)]
     assert_same_rows(lines.select("feed", "file_id", "line_no", "side", "price", "best_ask"), expected)
     assert spark.read.parquet(f"{output}/trade_prints").count() == 3
     rejected = dict(Store(spark, output).read("rejected").collect())
-    assert rejected.keys() == {"trades/5.csv.gz", "trades/6.csv.gz", "stray.csv.gz"} and "price" in rejected["trades/5.csv.gz"]
+    assert rejected.keys() == {"trades/5.csv.gz", "trades/6.csv.gz", "stray.csv.gz"}
+    assert "price" in rejected["trades/5.csv.gz"]
     replayed = replay.build_trade_book_replay(spark, output, output, str(tmp_path / "replay"))
     assert_same_rows(replayed.select("amount", "best_ask"), [(5.0, 11.0)])
 
@@ -66,10 +75,14 @@ def test_episode_logs_are_named_by_their_files_and_matched_by_column_name(spark,
     expected = [("20240227_101500", 0, None, 10), ("20240227_101500", 1, None, 5), ("3", 1, -25.0, None)]
     assert_same_rows(rows.select("run_name", "episode", "pnl", "episode_length"), expected)
     store = Store(spark, tmp_path / "out")
-    assert_same_rows(store.read("summary").select("runs", "total_episodes", "total_steps", "best_pnl"), [(2, 3, 15, -25.0)])
+    assert_same_rows(
+        store.read("summary").select("runs", "total_episodes", "total_steps", "best_pnl"), [(2, 3, 15, -25.0)]
+    )
     assert_same_rows(store.read("rejected").select("name"), [("run_bent.csv",), ("run_other.csv",)])
 
-    report = results.report_episode_logs(spark, str(source), table_path(odd_dir, "strategy_runs"), str(tmp_path / "report"))
+    report = results.report_episode_logs(
+        spark, str(source), table_path(odd_dir, "strategy_runs"), str(tmp_path / "report")
+    )
     assert_same_rows(report.select("runs", "mean_pnl"), [(1, -25.0)])
     assert Store(spark, tmp_path / "report").read("rejected").count() == 3
 
@@ -83,7 +96,11 @@ def test_exchange_responses_unpack_into_candles_that_can_be_merged(spark, tmp_pa
     stored.write.parquet(str(tmp_path / "in"))
     unpacked = candles.ingest_responses(spark, str(tmp_path / "in"), str(tmp_path / "out"))
     expected = [(0, 3.0, 0.5, None, 9, 60001), (1, 12345678.5, 1e-8, 70.0, 9, 60001)]
-    assert_same_rows(unpacked.select("candle_no", "high_px", "low_px", "volume", "trade_count", "next_start_ms"), expected)
+    assert_same_rows(
+        unpacked.select("candle_no", "high_px", "low_px", "volume", "trade_count", "next_start_ms"), expected
+    )
     rejected = {row.symbol for row in Store(spark, tmp_path / "out").read("rejected").collect()}
     assert rejected == bodies.keys() - {"A", "empty"}
-    assert_same_rows(candles.merge_candles(spark, str(tmp_path / "out"), str(tmp_path / "merged")).select("volume"), [(70.0,)])
+    assert_same_rows(
+        candles.merge_candles(spark, str(tmp_path / "out"), str(tmp_path / "merged")).select("volume"), [(70.0,)]
+    )

@@ -56,7 +56,9 @@ def test_episode_logs_of_different_layouts_make_one_report(spark, odd_dir, tmp_p
 
 
 def test_equity_curves_of_chosen_seeds_and_episodes(spark, tmp_path):
-    steps = [dict(run_id=run, episode=episode, t=0, cum_pnl=10 * run + episode) for run in (1, 2, 3) for episode in (0, 1)]
+    steps = [
+        dict(run_id=run, episode=episode, t=0, cum_pnl=10 * run + episode) for run in (1, 2, 3) for episode in (0, 1)
+    ]
     folder = write_tables(tmp_path, step_traces=steps, strategy_runs=[dict(run_id=run, trial=run) for run in (1, 2, 3)])
     (tmp_path / "results.csv").write_text("seed,pnl\n2,0.5\n3,0.5\n")
     inputs = table_paths(folder, "step_traces", "strategy_runs")

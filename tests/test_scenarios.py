@@ -44,12 +44,18 @@ def test_reward_breakdown(spark, odd_dir, scored):
     assert_same_rows(scenarios.backtest_reward_breakdown(spark, odd_dir), expected, tolerance=1e-6)
 
 
-def test_the_step_log_has_the_network_closes_every_episode_and_carries_the_adaptive_reward(spark, odd_dir, scored, tmp_path):
+def test_the_step_log_has_the_network_closes_every_episode_and_carries_the_adaptive_reward(
+    spark, odd_dir, scored, tmp_path
+):
     ticks, checkpoints = table_paths(odd_dir, "quote_ticks", "policy_checkpoints")
     traces.log_backtest(spark, ticks, str(tmp_path), checkpoints)
     log = spark.read.parquet(table_path(str(tmp_path), "step_traces"))
-    episodes = log.selectExpr("symbol", "agent", "episode", "reward", "int(is_terminated) + int(is_truncated) AS closes")
-    expected = [(*key, steps[-1]["pnl"] - sum(sum(step["adaptive"][:2]) for step in steps), 1) for key, steps in scored.items()]
+    episodes = log.selectExpr(
+        "symbol", "agent", "episode", "reward", "int(is_terminated) + int(is_truncated) AS closes"
+    )
+    expected = [
+        (*key, steps[-1]["pnl"] - sum(sum(step["adaptive"][:2]) for step in steps), 1) for key, steps in scored.items()
+    ]
     assert_same_rows(episodes.groupBy("symbol", "agent", "episode").sum("reward", "closes"), expected, tolerance=1e-6)
     assert QUERIES["agent_step_comparison"](spark, str(tmp_path)).where("ppo_lead != 0").count() > 0
 
@@ -59,16 +65,22 @@ def test_a_settings_file_chooses_the_reward_of_a_trace(spark, odd_dir, scored, t
     assert chosen.reward == BaseReward()
     trace = traces.backtest_baselines(spark, table_path(odd_dir, "quote_ticks"), str(tmp_path), ["inv"], chosen)
     expected = [(*key, steps[-1]["pnl"] - np.sum([step["base"] for step in steps])) for key, steps in scored.items()]
-    assert_same_rows(trace.groupBy("symbol", "agent", "episode").sum("reward"), [row for row in expected if row[1] == "INV"])
+    assert_same_rows(
+        trace.groupBy("symbol", "agent", "episode").sum("reward"), [row for row in expected if row[1] == "INV"]
+    )
 
 
 def test_back_tests_under_the_fitted_models(spark, data_dir):
     found, by_model = scenarios.calibrated_backtest(spark, data_dir).collect(), defaultdict(list)
     for row in found:
-        by_model[row.symbol, row.fill_model, row.alpha, row.beta, row.vol_penalty].append((row.symbol, row.agent, *row[6:]))
+        by_model[row.symbol, row.fill_model, row.alpha, row.beta, row.vol_penalty].append(
+            (row.symbol, row.agent, *row[6:])
+        )
     episodes = {key: ticks for key, ticks in recorded(data_dir).items() if len(ticks) > 1}
     fitted = [(r.symbol, "replay", r.alpha, r.beta, 0.0) for r in fill_model_calibration(spark, data_dir).collect()]
-    fitted += [(r.symbol, "orders", r.alpha, r.beta, r.vol_penalty) for r in fill_probability_fit(spark, data_dir).collect()]
+    fitted += [
+        (r.symbol, "orders", r.alpha, r.beta, r.vol_penalty) for r in fill_probability_fit(spark, data_dir).collect()
+    ]
     assert_same_rows(by_model, [model for model in fitted if (model[0], 0) in episodes], tolerance=1e-6)
     for (symbol, _, alpha, beta, penalty), rows in by_model.items():
         market = dataclasses.replace(
@@ -82,5 +94,7 @@ def test_symbols_without_a_model_are_reported(spark, odd_dir, tmp_path):
     publish(spark.sql("SELECT 'HOT' AS symbol, 1D AS alpha, 1D AS beta"), str(tmp_path), "calibration")
     results = scenarios.backtest_fitted_models(spark, table_path(odd_dir, "quote_ticks"), str(tmp_path), str(tmp_path))
     assert {row[:2] for row in results.collect()} == {("HOT", "replay")}
-    wanted = {(key[0], kind) for key, ticks in recorded(odd_dir).items() if len(ticks) > 1 for kind in ("replay", "orders")}
+    wanted = {
+        (key[0], kind) for key, ticks in recorded(odd_dir).items() if len(ticks) > 1 for kind in ("replay", "orders")
+    }
     assert_same_rows(Store(spark, tmp_path).read("missing_models"), wanted - {("HOT", "replay")})

@@ -196,7 +196,9 @@ def test_an_overtaken_file_of_ticks_counts_once(spark, run_with_a_crash):
 
 
 def test_an_overtaken_fill_is_booked_once_and_rewrites_only_its_position(spark, run_with_a_crash):
-    files = overtaken(lambda number, *when: timed(*when, order_id=number, run_id=1, side="bid", qty=60, price=1, filled=True))
+    files = overtaken(
+        lambda number, *when: timed(*when, order_id=number, run_id=1, side="bid", qty=60, price=1, filled=True)
+    )
     output = run_with_a_crash(orders.stream_position_alerts, order_events=files)
     assert_same_rows(Store(spark, output).read("positions").select("symbol", "inventory"), [("A", 180.0), ("B", 120.0)])
     assert_same_rows(Store(spark, output).read("alerts").select("order_id", "inventory"), [(4, 180.0)])
@@ -205,15 +207,22 @@ def test_an_overtaken_fill_is_booked_once_and_rewrites_only_its_position(spark,
 
 def test_an_idle_book_feed_does_not_rewrite_held_trades_or_their_bars(spark, run_with_a_crash):
     books = [[timed(0, snapshot_id=1, bids="[[9,1]]", asks="[[11,1]]"), timed(0.15, snapshot_id=2, asks="[[13,1]]")]]
-    trades = [[timed(seconds, trade_id=number, price=2, amount=number)] for number, seconds in enumerate((0.19, 500, 900), 1)]
+    trades = [
+        [timed(seconds, trade_id=number, price=2, amount=number)] for number, seconds in enumerate((0.19, 500, 900), 1)
+    ]
     output = run_with_a_crash(bars.stream_replay_bars, trade_prints=trades, book_snapshots=books)
-    assert_same_rows(Store(spark, output).read("bars").select("notional", "midprice"), [(2.0, 10.0), (4.0, 11.0), (6.0, 11.0)])
+    assert_same_rows(
+        Store(spark, output).read("bars").select("notional", "midprice"), [(2.0, 10.0), (4.0, 11.0), (6.0, 11.0)]
+    )
     assert [last_written(spark, output, name).count() for name in ("held", "bars")] == [1, 1]
 
 
 def test_an_idle_tick_feed_does_not_rewrite_waiting_orders(spark, run_with_a_crash):
     quoted = [[timed(number, tick_id=number, midprice=10 + number, spread=2) for number in range(3)]]
-    placed = [[timed(seconds, order_id=seconds, side="bid", distance=0.5) for seconds in file] for file in ([0, 1, 5], [500], [900])]
+    placed = [
+        [timed(seconds, order_id=seconds, side="bid", distance=0.5) for seconds in file]
+        for file in ([0, 1, 5], [500], [900])
+    ]
     output = run_with_a_crash(orders.stream_order_executions, order_events=placed, quote_ticks=quoted)
     expected = [(0, 2, 10.5), *[(order_id, None, None) for order_id in (1, 5, 500, 900)]]
     assert_same_rows(Store(spark, output).read("orders").select("order_id", "exec_tick_id", "quote_price"), expected)

@@ -51,7 +51,9 @@ def held_out_gains(spark, data_dir, checkpoints, seeds):
     networks |= {f"before {seed}": Network.untrained(seed) for seed in seeds}
     agents = {name: NetworkAgent(network, market, uses_noise=True) for name, network in networks.items()}
     repeated = held_out.selectExpr("*", "explode(sequence(1, 8)) AS repeat")
-    means = dict(backtest(repeated, ["symbol", "repeat"], agents, market, ["reward"]).groupBy("agent").avg("reward").collect())
+    means = dict(
+        backtest(repeated, ["symbol", "repeat"], agents, market, ["reward"]).groupBy("agent").avg("reward").collect()
+    )
     return [means[f"after {key}"] - means[f"before {seed}"] for key, seed in enumerate(seeds, 1)]
 
 
@@ -88,15 +90,23 @@ def test_a_frozen_network_does_not_diverge():
 
 
 def test_workers_use_every_episode_and_resume_exactly_on_any_partitioning(spark, episodes, tmp_path):
-    straight, syllabus = Store(spark, tmp_path / "straight"), Syllabus.of(episodes, dataclasses.replace(SMALL, timesteps=1))
+    straight = Store(spark, tmp_path / "straight")
+    syllabus = Syllabus.of(episodes, dataclasses.replace(SMALL, timesteps=1))
     assert_same_rows(train(syllabus, [Run(1)], SMALL, straight).select("updates", "timesteps"), [(4, 2 * 4 * 256)])
-    used, held_out = ({row.episode for row in rows.collect()} for rows in (straight.read("episode_log"), syllabus.held_out))
+    used, held_out = (
+        {row.episode for row in rows.collect()} for rows in (straight.read("episode_log"), syllabus.held_out)
+    )
     # In each of the four shards, one episode is cut off by the end of a buffer, and so is learned from but not logged.
     assert len(held_out) == 12 and len(used) == 48 - 4 and not used & held_out
     with configured(spark, SHUFFLE_PARTITIONS, 1):
         again = Syllabus.of(episodes.repartition(3), SMALL)
         for updates in (2, 4):
-            train(dataclasses.replace(again, updates=updates), [Run(1)], SMALL, resumed := Store(spark, tmp_path / "resumed"))
+            train(
+                dataclasses.replace(again, updates=updates),
+                [Run(1)],
+                SMALL,
+                resumed := Store(spark, tmp_path / "resumed"),
+            )
     for name in ("checkpoints", "training_log", "episode_log"):
         assert_same_rows(resumed.read(name), straight.read(name), tolerance=0)
     with pytest.raises(ValueError, match="other runs"):
@@ -162,10 +172,15 @@ def test_each_symbol_trains_for_its_budget_and_values_its_states_better(spark, d
     assert sorted(("PPO", row.symbol) for row in found) == sorted(results)
     for row in found:
         updates = math.ceil(sum(len(ticks) for key, ticks in all_episodes.items() if key[0] == row.symbol) / 2048)
-        assert row[1:4] == (updates, 2048 * updates, 128 * updates) and row.obs_count == stored["obs_count"] + row.timesteps
+        assert row[1:4] == (updates, 2048 * updates, 128 * updates)
+        assert row.obs_count == stored["obs_count"] + row.timesteps
         final = {name: np.array(row[name]) for name in ("obs_count", "obs_mean", "obs_var", *WEIGHTS)}
-        assert all(values.shape == stored[name].shape and (values != stored[name]).any() for name, values in final.items())
-        assert row[4:6] == pytest.approx([value_error(network, results["PPO", row.symbol]) for network in (stored, final)])
+        assert all(
+            values.shape == stored[name].shape and (values != stored[name]).any() for name, values in final.items()
+        )
+        assert row[4:6] == pytest.approx(
+            [value_error(network, results["PPO", row.symbol]) for network in (stored, final)]
+        )
     assert sum(row.error_after for row in found) < sum(row.error_before for row in found)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelab.functions.rewards import Reward
-from quotelab.learning import experience
+from quotelab.learning.experience import OBSERVATION_INPUTS, observations, trace_networks
 from quotelab.learning.network import VALUE, Network
 from quotelab.learning.practice import (
     EPISODE_LINE,
@@ -139,8 +139,8 @@ def value_errors(ticks: DataFrame, before: Network, adapted: DataFrame, settings
     """
     market = replace(settings.market, reward=settings.reward)
     returns = Advantage(settings.advantage.discount, smoothing=1.0, limit=np.inf)
-    columns = [*experience.OBSERVATION_INPUTS, "reward", "done"]
-    trace = experience.trace_networks(ticks, ["symbol"], {0: before}, market, columns, seed)
+    columns = [*OBSERVATION_INPUTS, "reward", "done"]
+    trace = trace_networks(ticks, ["symbol"], {0: before}, market, columns, seed)
     steps = materialize(trace.withColumn("block", F.expr(f"episode div {EPISODES_PER_SCORING}")), "scored-steps")
     blocks = steps.selectExpr("symbol AS symbol", "block AS block").distinct()
     networks = blocks.join(adapted.drop("mean_slope", "mean_square"), "symbol")
@@ -150,7 +150,7 @@ def value_errors(ticks: DataFrame, before: Network, adapted: DataFrame, settings
     def score(block: pa.Table, saved: pa.Table) -> pa.Table:
         block = block.sort_by([("episode", "ascending"), ("t", "ascending")])
         values = {name: block[name].to_numpy() for name in ("t", *columns)}
-        obs = np.column_stack(experience.observations(values, market))
+        obs = np.column_stack(observations(values, market))
         targets = returns.of(values["reward"], np.zeros(len(obs)), values["done"])
 
         def error(network: Network) -> float:

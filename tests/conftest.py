@@ -10,10 +10,14 @@ from tests.odd_tables import OddTables, write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    """A local session that retries tasks once, in a time zone whose half-hour offset shows any dependence on it."""
+    """A local session that retries tasks once, in a time zone whose half-hour offset shows any dependence on it.
+
+    Like those of a cluster, its Python workers can't import the package from the working directory.
+    """
     conf = {
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "Asia/Kolkata",
+        "spark.executorEnv.PYTHONSAFEPATH": "1",
         "spark.driver.memory": "4g",
     }
     session = get_session("local[4,2]", conf)

@@ -74,12 +74,11 @@ def materialize(rows: DataFrame, label: str, *partition_by: str) -> DataFrame:
 def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition rows that stand for far more work than their bytes suggest.
 
-    Adaptive execution goes by bytes, and would leave them to a few tasks.
+    Adaptive execution goes by bytes, and would leave them to a few tasks. There is a task for every core, or for every
+    shuffle partition if the session has been sized for more.
     """
     spark = rows.sparkSession
-    tasks = spark.sparkContext.defaultParallelism
-    if not _is_single_machine(spark.sparkContext.master):
-        tasks = max(tasks, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get(SHUFFLE_PARTITIONS, "1")))
     return rows.repartition(tasks, *keys)
 
 

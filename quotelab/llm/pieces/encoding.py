@@ -14,8 +14,8 @@ from quotelab.llm.pieces.lattice import Lattice, cut_units
 from quotelab.llm.pieces.search import Search, top_k
 from quotelab.llm.pieces.vocabulary import Vocabulary
 
-PORTION_BYTES = 2**20
-PORTION_ROWS = 2**10
+PORTION_BYTES = 2**19
+PORTION_ROWS = 2**9
 
 SEGMENTATIONS = """doc_id bigint, sample int, ids array<int>, n_tokens bigint, log_prob double, perturbed double,
     log_inclusion double, round_trip boolean"""
@@ -57,7 +57,7 @@ def sample_segmentations(
 
     The draws depend on `seed` and `doc_id` alone, so retried tasks and repeated rows give the same samples; null ids
     share one key. A text with fewer segmentations gives them all, and a null or empty one a single row without ids.
-    Nothing is shuffled. A task holds the lattice of 1 MB of text at a time, or of one longer text.
+    Nothing is shuffled. A task holds the lattice of 512 KB of text at a time, or of one longer text.
     """
     if samples < 1:
         raise ValueError("at least one sample is needed")

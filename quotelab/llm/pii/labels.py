@@ -5,7 +5,9 @@ also in forms that the patterns miss, and harmless look-alikes. The tagger thus
 looks like, and no real value has to be collected for it.
 """
 
+import itertools
 import random
+import re
 import string
 
 from pyspark.sql import DataFrame
@@ -40,6 +42,7 @@ HARMLESS_FORMS = [
     *["H", 'W = "H"', 'W = "H"', "https://W.T/W/N", "W.T", "@W", "(W)", "[W]"],
     *["P", "WP WP WP", "W P W P W", "WSW", "WWWW"],
 ]
+CLOSING_FORMS = [" ", " ", " ", " ", "\n", ". ", ", ", "P ", "S"]
 TOP_LEVEL_DOMAINS = ["com", "de", "edu", "es", "fr", "io", "net", "org"]
 
 
@@ -57,15 +60,27 @@ def _fill(form: str, rng: random.Random) -> str:
 
 
 def labelled_passage(passage: str, rng: random.Random) -> tuple[str, list[Span]]:
-    """One example's worth of the passage with a made-up value between two of its words, and all the spans in it."""
-    kind = rng.choice([*PERSONAL_FORMS, None, None, None])
-    value = _fill(rng.choice(PERSONAL_FORMS.get(kind, HARMLESS_FORMS)), rng)[:EXAMPLE_CHARS]
-    room = EXAMPLE_CHARS - len(value)
-    start = rng.choice([0, *(at + 1 for at, character in enumerate(passage[:room]) if character.isspace())])
-    closing = _fill(rng.choice([" ", " ", " ", " ", "\n", ". ", ", ", "P ", "S"]), rng)
-    before, after, end = passage[:start], (closing + passage[start:])[: room - start], start + len(value)
-    later = [Span(span.kind, end + span.start, end + span.end) for span in pattern_spans(after)]
-    return before + value + after, [*pattern_spans(before), *([Span(kind, start, end)] if kind else []), *later]
+    """One example's worth of the passage with made-up values between its words, and all the spans in it.
+
+    There are up to four values, or the tagger would learn that no value comes near another.
+    """
+    text, spans, words = "", [], iter(re.findall(r"\S*\s+|\S+", passage))
+
+    def append(piece: str, kind: str | None = None) -> None:
+        nonlocal text
+        found = [Span(kind, 0, len(piece))] if kind else pattern_spans(piece)
+        spans.extend(Span(span.kind, len(text) + span.start, len(text) + span.end) for span in found)
+        text += piece
+
+    for _ in range(rng.randint(1, 4)):
+        append("".join(itertools.islice(words, rng.randint(1 if text else 0, 4))))
+        kind = rng.choice([*PERSONAL_FORMS, None, None, None])
+        value = _fill(rng.choice(PERSONAL_FORMS.get(kind, HARMLESS_FORMS)), rng)
+        if len(text) + len(value) <= EXAMPLE_CHARS and not text[-1:].strip():
+            append(value, kind)
+            append(_fill(rng.choice(CLOSING_FORMS), rng))
+    append("".join(words))
+    return text[:EXAMPLE_CHARS], [span for span in spans if span.end <= EXAMPLE_CHARS]
 
 
 def bootstrap_labels(docs: DataFrame, examples: int = 12_000, seed: int = 0) -> DataFrame:

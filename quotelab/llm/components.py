@@ -1,4 +1,4 @@
-"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
+"""Connected components by repeated connect, shortcut and alter steps (Liu and Tarjan, 2019)."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,26 +6,28 @@ from pyspark.sql import functions as F
 from quotelab.session import materialize
 
 
-def _lower_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.where("node > lower").groupBy("node").agg(F.sort_array(F.collect_set("lower")).alias("lowers"))
+def _downhill(links: DataFrame) -> DataFrame:
+    """The different links as a stored table, each from its larger `node` to the `lower` one."""
+    edges = links.where("a != b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("lower"))
+    return materialize(edges.distinct(), "component-edges")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each linked `node` with the smallest node that it can reach, its `root`. Roots themselves have no row.
 
-    `links` has the columns `a` and `b`. A step gathers only a node's smaller neighbours, so the centre of a huge star
-    is never one group; it is only a join key, which adaptive execution splits. The number of steps is logarithmic in
-    practice, and each is stored in the shared folder.
+    `links` has the columns `a` and `b`; repeated links, loops and links with a null end add nothing. A node's parent
+    is the least of its smaller neighbours. In each step a node moves up to its grandparent, and every other edge moves
+    to the parents of its ends, until only stars are left. The number of steps is logarithmic in practice.
+
+    No neighbours are ever gathered. The centre of a huge star is only the key of a minimum, which is taken before the
+    shuffle, and of joins between stored tables, which adaptive execution splits.
     """
-    downhill = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("lower"))
-    graph = materialize(_lower_neighbours(downhill), "components")
     while True:
-        edges = graph.select("node", F.posexplode("lowers").alias("position", "lower"))
-        lowest = graph.select(F.col("node").alias("lower"), F.col("lowers")[0].alias("beyond"))
-        edges = edges.join(lowest, "lower", "left")
-        if not edges.where("position > 0 OR beyond IS NOT NULL").count():
-            return graph.select("node", F.col("lowers")[0].alias("root"))
-        large_star = _lower_neighbours(edges.select("node", F.coalesce("beyond", "lower").alias("lower")))
-        members = F.explode(F.array_append("lowers", F.col("node")))
-        small_star = large_star.select(F.col("lowers")[0].alias("lower"), members.alias("node"))
-        graph = materialize(_lower_neighbours(small_star), "components")
+        edges = _downhill(links)
+        parents = materialize(edges.groupBy("node").agg(F.min("lower").alias("root")), "component-parents")
+        edges = edges.join(parents.toDF("lower", "beyond"), "lower", "left")
+        total, deep = edges.agg(F.count("*"), F.count("beyond")).first()
+        if not deep and total == parents.count():
+            return parents
+        upper = F.when(F.col("lower") == F.col("root"), F.col("node")).otherwise(F.col("root"))
+        links = edges.join(parents, "node").select(upper.alias("a"), F.coalesce("beyond", "lower").alias("b"))

@@ -85,13 +85,12 @@ def _roots(size: int, pairs: Iterable[tuple[np.ndarray, np.ndarray]]) -> np.ndar
 
 
 def _spanning_links(runs: list[np.ndarray], turn: int, radius: int) -> dict[str, pa.Array]:
-    """Links that connect the close codes within one run, or between two: at most one for each code, rotated back."""
-    indexes, codes = [build_index(run) for run in runs], np.concatenate(runs).view(np.uint64)
-    second = len(codes) - len(runs[-1])
-    roots = _roots(
-        len(codes), ((left, right + second) for left, right in _near_leaves(indexes[0], indexes[-1], radius))
-    )
-    codes = (codes >> turn | codes << -turn % 64).view(np.int64)
+    """A link from each code to the smallest that it is connected with, within one run or between two, rotated back."""
+    indexes, rotated = [build_index(run) for run in runs], np.concatenate(runs).view(np.uint64)
+    codes, places = np.unique((rotated >> turn | rotated << -turn % 64).view(np.int64), return_inverse=True)
+    second = len(rotated) - len(runs[-1])
+    pairs = _near_leaves(indexes[0], indexes[-1], radius)
+    roots = _roots(len(codes), ((places[left], places[right + second]) for left, right in pairs))
     linked = roots != np.arange(len(roots))
     return {"a": pa.array([codes[linked]]), "b": pa.array([codes[roots[linked]]])}
 

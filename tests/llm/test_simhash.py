@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quotelab.llm import gray_index, simhash
 from quotelab.llm.components import connected_components
-from quotelab.session import small_table
+from quotelab.session import SHUFFLE_PARTITIONS, configured, small_table
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashes, words_of
 
@@ -90,5 +90,19 @@ def test_components_of_a_long_chain_and_a_large_star(spark):
     assert_same_rows(roots, [(node, 0) for node in range(1, 60)] + [(node, 100) for node in range(101, 900)])
 
 
+def test_a_star_around_its_largest_node_and_odd_links(spark):
+    star = spark.range(50_000).selectExpr("id - 7 AS a", "1000000L AS b")
+    odd = [(None, 5), (2_000_000, None), (-9, -8), (-8, -9), (-9, -8)]
+    roots = connected_components(star.union(small_table(spark, [{"a": a, "b": b} for a, b in odd], "a long, b long")))
+    sizes = roots.groupBy("root").agg(F.count_distinct("node"), F.count("*"))
+    assert_same_rows(sizes, [(-7, 50_000, 50_000), (-9, 1, 1)])
+
+
+def test_links_of_one_stretch_lead_to_the_smallest_code(spark):
+    table = small_table(spark, [{"code": code} for code in (0b110, 0b111, 0b101, 0b100)], "code bigint")
+    with configured(spark, SHUFFLE_PARTITIONS, 1):
+        assert {link.b for link in gray_index.hamming_links(table, 3).collect()} == {0b100}
+
+
 def test_empty_table(spark):
     assert simhash.near_duplicate_groups(documents(spark, [])).isEmpty()

@@ -41,7 +41,8 @@ def _cut(ranged: DataFrame, shards: int) -> DataFrame:
         F.sum("bytes").over(Window.partitionBy()).alias("all_bytes"),
     )
     inside = Window.partitionBy("part").orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, 0)
-    placed = ranged.join(F.broadcast(offsets), "part").withColumns(
+    in_order = ranged.repartitionById(shuffle_partitions(ranged), "part")
+    placed = in_order.join(F.broadcast(offsets), "part").withColumns(
         {
             "byte_offset": F.col("bytes_before") + F.sum("size").over(inside) - F.col("size"),
             "position": F.col("rows_before") + F.row_number().over(inside),
@@ -65,7 +66,11 @@ def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
 
 
 def write_shards(docs: DataFrame, path: str, shards: int) -> None:
-    """Write whole rows to `path/shard=N/` in the order of their `slot`, as `assign_shards` places them."""
+    """Write whole rows to `path/shard=N/`, as `assign_shards` places them; own `shard` and `slot` columns give way.
+
+    Each range is written by its own task, so a large shard has many files. In the order of their names they hold the
+    rows in the order of their `slot`.
+    """
     placed = _cut(_ranges(docs.drop("shard", "slot"), F.struct("*").alias("row")), shards)
-    rows = placed.select("row.*", "shard", "slot").repartitionById(shards, "shard")
+    rows = placed.select("row.*", "shard", "slot")
     rows.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)

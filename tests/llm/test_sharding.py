@@ -36,5 +36,13 @@ def test_written_shards_are_contiguous_and_balanced(spark, tmp_path):
     assert shards[1]["slot"] == list(range(len(shards[1]["slot"]))) and set(shards[1]["size"]) == {"extra"}
 
 
+def test_a_shard_is_written_by_many_tasks_into_ordered_files(spark, tmp_path):
+    docs = spark.range(2000).selectExpr("id AS doc_id", "repeat('x', CAST(id % 50 AS int)) AS text")
+    sharding.write_shards(docs, str(tmp_path / "out"), 1)
+    files = [pq.read_table(path)["slot"].to_pylist() for path in sorted(tmp_path.glob("out/shard=0/*.parquet"))]
+    assert [slot for slots in files for slot in slots] == list(range(2000))
+    assert max(map(len, files)) < 700
+
+
 def test_query_matches_its_sql(spark, sample_dir):
     assert_matches_statement(queries.balanced_shards(spark, sample_dir), "shard_places", sample_dir)

@@ -47,6 +47,11 @@ def so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def before(window: WindowSpec) -> WindowSpec:
+    """All rows before the current one."""
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
 def trailing(window: WindowSpec, rows: int) -> WindowSpec:
     """The last rows up to and including the current one."""
     return window.rowsBetween(1 - rows, Window.currentRow)

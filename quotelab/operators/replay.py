@@ -7,13 +7,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quotelab.functions.clock import DAY, MILLISECOND, SECOND, bin_start, next_bin_start
-from quotelab.functions.stats import last_known, so_far, trailing
+from quotelab.functions.stats import before, last_known, so_far, trailing
 from quotelab.functions.values import basis_points, list_length, nan_to_null
 from quotelab.functions.volatility import simple_return
 from quotelab.operators import bars
 from quotelab.operators.feeds import SESSION, TICKS, TOP_OF_BOOK, with_session_date, with_top_of_book
 from quotelab.operators.joins import lookup
-from quotelab.operators.series import POSITION, Series, latest, running_max, running_sum, upcoming
+from quotelab.operators.series import POSITION, SLICE, Series, latest, running_max, running_sum, upcoming
 from quotelab.session import fan_out, materialize
 
 # Volatility is the sample deviation of the last 20 returns. The two tables scale it differently, and add
@@ -135,7 +135,7 @@ def _book_bins(books: DataFrame, bin_us: int, keys: Sequence[str]) -> DataFrame:
 
 def quote_replay(ticks: DataFrame, step_us: int = SECOND, tick_size: float = 0.01) -> DataFrame:
     """The rows of `quote_steps`, numbered per symbol by `step`. Long stretches of a symbol stay together."""
-    numbered = Series(["symbol"], ["ts"], STEPS_PER_SLICE * step_us).number(_complete_steps(ticks, step_us), "step")
+    numbered = _step_series(step_us).number(_complete_steps(ticks, step_us), "step")
     return _on_tick_grid(numbered, tick_size).selectExpr("symbol", "ts", "step", *QUOTE_FEATURES)
 
 
@@ -143,23 +143,26 @@ def quote_steps(ticks: DataFrame, step_us: int = SECOND, tick_size: float = 0.01
     """One row per symbol and step that has complete features, with prices on the tick grid.
 
     Features are computed tick by tick. A step then takes the last known value of each on its own, so it may
-    mix ticks, and steps without ticks are left out.
+    mix ticks, and steps without ticks are left out. The ticks are shuffled once, and so are the steps.
     """
     return _on_tick_grid(_complete_steps(ticks, step_us), tick_size).selectExpr("symbol", "ts", *QUOTE_FEATURES)
 
 
+def _step_series(step_us: int) -> Series:
+    return Series(["symbol"], ["ts"], STEPS_PER_SLICE * step_us)
+
+
 def _complete_steps(ticks: DataFrame, step_us: int) -> DataFrame:
-    levels = ["midprice", *TOP_OF_BOOK, "volatility", "ret", "vol_rolling", "imbalance"]
-    return (
-        _tick_features(ticks)
-        .groupBy("symbol", F.timestamp_micros(bin_start(F.unix_micros("ts"), step_us)).alias("ts"))
-        .agg(
-            *[last_known(name, POSITION).alias(name) for name in levels],
-            F.expr("sum(num_trades) AS num_trades"),
-            F.expr("sum(coalesce(num_trades * volume / (num_trades + 1e-6), 0)) AS traded_vol"),
-        )
-        .dropna()
-    )
+    """Each slice of ticks is reduced to steps where it lies; a step that spans slices is put together afterwards."""
+
+    def merged(order: str) -> list[Column]:
+        levels = ["midprice", *TOP_OF_BOOK, "volatility", "ret", "vol_rolling", "imbalance"]
+        totals = [F.sum(name).alias(name) for name in ("num_trades", "traded_vol")]
+        return [*[last_known(name, order).alias(name) for name in levels], *totals]
+
+    start = F.timestamp_micros(bin_start(F.unix_micros("ts"), step_us)).alias("ts")
+    parts = _tick_features(ticks).groupBy(F.col(SLICE).alias("part"), "symbol", start).agg(*merged(POSITION))
+    return _step_series(step_us).partitioned(parts).groupBy(SLICE, "symbol", "ts").agg(*merged("part")).dropna()
 
 
 def _on_tick_grid(steps: DataFrame, tick_size: float) -> DataFrame:
@@ -171,16 +174,44 @@ def _on_tick_grid(steps: DataFrame, tick_size: float) -> DataFrame:
     )
 
 
-def _tick_features(ticks: DataFrame) -> DataFrame:
-    def returns(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        volatility = QUOTE_SCALE * F.stddev_samp("ret").over(trailing(window, RETURNS))
-        return rows.withColumn("ret", simple_return("last_mid", window)).withColumn("vol_rolling", volatility)
+def _lead_in(ticks: DataFrame, in_slice: WindowSpec) -> DataFrame:
+    """For each slice, the midprices that stood at the ticks just before it, as rows without a time that sort first."""
+    standing = F.last("midprice", ignorenulls=True).over(so_far(in_slice)).alias("mid")
+    beyond = F.lead("tick_id", RETURNS).over(in_slice).alias("beyond")
+    tails = (
+        ticks.select(SLICE, "symbol", "ts", "tick_id", standing, beyond)
+        .where("beyond IS NULL")
+        .groupBy(SLICE, "symbol")
+        .agg(F.expr("sort_array(collect_list(struct(ts, tick_id, mid))).mid AS mids"))
+    )
+    slices = Window.partitionBy("symbol").orderBy(SLICE)
+    opening = F.last(F.element_at("mids", -1), ignorenulls=True).over(before(slices))
+    known = F.expr("transform(mids, mid -> coalesce(mid, opening))")
+    # A slice has at least one tick, so as many slices as ticks are enough.
+    earlier = F.flatten(F.collect_list(known).over(slices.rowsBetween(-RETURNS, -1)))
+    newest = f"slice(earlier, greatest(size(earlier) - {RETURNS - 1}, 1), {RETURNS}) AS mids"
+    carried = tails.withColumn("opening", opening).withColumn("earlier", earlier).selectExpr(SLICE, "symbol", newest)
+    return TICKS.beside(carried).selectExpr(SLICE, "symbol", "posexplode_outer(mids) AS (tick_id, midprice)")
 
+
+def _tick_features(ticks: DataFrame) -> DataFrame:
     values = nan_to_null("midprice", "spread", "bid_size", "ask_size", "volume", "volatility")
-    distinct = ticks.select("tick_id", "symbol", "ts", *values, list_length("trades").alias("num_trades")).distinct()
+    narrow = ticks.select("tick_id", "symbol", "ts", *values, list_length("trades").alias("num_trades"))
+    distinct = TICKS.partitioned(narrow).distinct()
+    in_slice = Window.partitionBy(SLICE, "symbol").orderBy("ts", "tick_id")
+    standing = F.last("midprice", ignorenulls=True)
+    ret = F.try_divide(standing.over(so_far(in_slice)), standing.over(before(in_slice))) - 1
     return (
-        TICKS.rolling(distinct, RETURNS, returns, last_mid=latest("midprice"))
-        .selectExpr("*", "midprice - spread / 2 AS best_bid", "midprice + spread / 2 AS best_ask")
+        distinct.unionByName(_lead_in(distinct, in_slice), allowMissingColumns=True)
+        .withColumns({"ret": ret, POSITION: F.row_number().over(in_slice)})
+        .withColumn("vol_rolling", QUOTE_SCALE * F.stddev_samp("ret").over(trailing(in_slice, RETURNS)))
+        .where("ts IS NOT NULL")
+        .selectExpr(
+            "*",
+            "midprice - spread / 2 AS best_bid",
+            "midprice + spread / 2 AS best_ask",
+            "coalesce(num_trades * volume / (num_trades + 1e-6), 0) AS traded_vol",
+        )
         .withColumn("imbalance", imbalance(QUOTE_DEPTH_PAD))
     )
 

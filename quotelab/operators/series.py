@@ -69,13 +69,22 @@ class Series:
             leading = f"unix_micros({leading})"
         return rows.selectExpr("*", f"{leading} div {self.slice_width} AS {SLICE}")
 
+    def partitioned(self, rows: DataFrame) -> DataFrame:
+        """The rows shuffled to their slices. Grouping within slices and a `scan` then leave them where they are."""
+        return self.beside(self.sliced(rows))
+
+    def beside(self, seeds: DataFrame) -> DataFrame:
+        """Rows that name their slice, laid out like `partitioned` ones, so that a union of both needs no shuffle."""
+        return seeds.repartition(SLICE, *self.keys)
+
     def scan(self, rows: DataFrame, **running: Running) -> DataFrame:
         """Add running aggregates over the whole series, each as a column of the given name.
 
         Every slice gets one seed row that holds the aggregates of all slices before it and sorts first.
         """
         values = {name: F.expr(r.value) if isinstance(r.value, str) else r.value for name, r in running.items()}
-        rows = self.sliced(rows).withColumns(values)
+        in_place = SLICE in rows.columns
+        rows = (rows if in_place else self.sliced(rows)).withColumns(values)
         order = f"struct({', '.join(self.order)})"
         summaries = rows.groupBy(SLICE, *self.keys).agg(
             *[F.expr(f"{r.summary.format(value=name, order=order)} AS {name}") for name, r in running.items()]
@@ -89,13 +98,8 @@ class Series:
         ]
         others = [name for name in rows.columns if name not in running and name != SLICE]
         # With fresh columns on top, Spark optimises both uses of the input alike and shares their shuffles.
-        return (
-            rows.toDF(*rows.columns)
-            .unionByName(seeds, allowMissingColumns=True)
-            .selectExpr(*others, *folded, "_seed")
-            .where("_seed IS NULL")
-            .drop("_seed")
-        )
+        both = rows.toDF(*rows.columns).unionByName(self.beside(seeds) if in_place else seeds, allowMissingColumns=True)
+        return both.selectExpr(*others, *folded, "_seed").where("_seed IS NULL").drop("_seed")
 
     def number(self, rows: DataFrame, name: str = POSITION, **running: Running) -> DataFrame:
         """Number the rows of each series from 0, adding any other running aggregates in the same pass."""

@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 
 from quotelab.operators.documents import parse_reports
+from quotelab.operators.replay import quote_replay
 from quotelab.plans.index import QUERIES
 from quotelab.plans.market.candles import read_candles
 from quotelab.sources.tables import read_table, table_path
@@ -66,6 +67,15 @@ def test_number_of_shuffles(plan, name, shuffles):
     assert len(re.findall(r"^\(\d+\) Exchange", plan(name), re.MULTILINE)) == shuffles
 
 
+def test_quote_replay_shuffles_ticks_and_steps_once_each(spark, sample_dir, capsys):
+    rows = quote_replay(read_table(spark, sample_dir, "quote_ticks"))
+    rows.collect()
+    rows.explain()
+    keys = re.findall(r"- Exchange hashpartitioning\((\w+)", capsys.readouterr().out.split("Initial Plan")[0])
+    # Each of the two is followed by its slice summaries, which go to their symbol and back.
+    assert sorted(keys) == sorted(2 * ["_slice", "symbol", "_slice"])
+
+
 def test_reports_are_parsed_without_python(spark, sample_dir, capsys):
     parse_reports(read_table(spark, sample_dir, "strategy_runs"), "run_id").explain()
     assert "Python" not in capsys.readouterr().out

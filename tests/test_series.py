@@ -29,9 +29,10 @@ def points(spark):
     return spark.createDataFrame(rows, "key string, time long, id long, value long")
 
 
-def test_running_aggregates_equal_a_window_over_the_whole_key(points):
+@pytest.mark.parametrize("in_place", [False, True])
+def test_running_aggregates_equal_a_window_over_the_whole_key(points, in_place):
     scanned = POINTS.number(
-        points,
+        POINTS.partitioned(points) if in_place else points,
         total=running_sum("value"),
         peak_before=running_max("value", own_row=False),
         last=latest("value"),

@@ -1,6 +1,8 @@
 """Each stream crashes between storing a batch and checkpointing it; after a restart nothing is lost or doubled."""
 
+import operator
 import os
+from collections import defaultdict
 from pathlib import Path
 
 import numpy as np
@@ -9,14 +11,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from quotelab.functions.clock import MILLISECOND
-from quotelab.operators.bars import bars_with_opening_book
-from quotelab.operators.feeds import tradable_ticks, with_top_of_book
-from quotelab.operators.orders import execute_after_latency
 from quotelab.plans.statements import statement
 from quotelab.sources.folders import Folder
 from quotelab.sources.store import Store
-from quotelab.sources.tables import read_table
 from quotelab.streaming import bars, episodes, orders, ticks
 from quotelab.streaming.runner import Pace, wait_for
 from tests.comparison import assert_same_rows, duck, tuples
@@ -33,6 +30,16 @@ def in_arrival_order(rows: list[dict]) -> list[list[dict]]:
     return [ordered[len(rows) * i // FILES : len(rows) * (i + 1) // FILES] for i in range(FILES)]
 
 
+def fetched(data_dir: str, sql: str) -> list[dict]:
+    return duck(data_dir).sql(sql).to_arrow_table().to_pylist()
+
+
+def first_quoted(books: list[dict], side: str) -> tuple:
+    """The price and size of one side in the first book that has it."""
+    levels = ((book[f"best_{side}"], book[f"{side}_size"]) for book in books)
+    return next((level for level in levels if level[0] is not None), (None, None))
+
+
 @pytest.fixture
 def run_with_a_crash(spark, tmp_path, monkeypatch):
     """Feed a job its first file, crash it just after it stored that batch, then start it again with the rest."""
@@ -112,20 +119,39 @@ def test_late_trades_correct_their_bars(spark, odd_dir, odd_rows, run_with_a_cra
 def test_replay_bars_join_two_streams(spark, odd_dir, odd_rows, run_with_a_crash):
     names = ("trade_prints", "book_snapshots")
     output = run_with_a_crash(bars.stream_replay_bars, **{name: in_arrival_order(odd_rows[name]) for name in names})
-    in_time = F.expr("received_us - ts_us <= 60000000")
-    trades, books = (read_table(spark, odd_dir, name).distinct() for name in names)
-    expected = bars_with_opening_book(trades.where(in_time), with_top_of_book(books.where(in_time)), 100 * MILLISECOND)
+    feeds = [fetched(odd_dir, statement(name)) for name in ("distinct_trades", "book_tops")]
+    trades, books = ([row for row in feed if row["received_us"] - row["ts_us"] <= 60_000_000] for feed in feeds)
+    books.sort(key=lambda book: (book["ts_us"], book["snapshot_id"]), reverse=True)
+    session = operator.itemgetter("exchange", "symbol", "session_date")
+    bins, expected = defaultdict(list), []
+    for trade in trades:
+        bins[session(trade), trade["ts_us"] // 100_000 * 100_000].append((trade["amount"] or 0.0, trade["price"] or 0))
+    for (key, start), traded in bins.items():
+        earlier = [book for book in books if session(book) == key and book["ts_us"] <= start]
+        (bid, bid_size), (ask, ask_size) = (first_quoted(earlier, side) for side in ("bid", "ask"))
+        totals = sum(amount for amount, _ in traded), sum(amount * price for amount, price in traded)
+        midprice = None if None in (bid, ask) else (bid + ask) / 2
+        expected.append((*key[:2], at(start), *totals, bid, bid_size, ask, ask_size, midprice))
     assert_same_rows(Store(spark, output).read("bars"), expected)
-    assert Store(spark, output).read("late").count() == trades.where(~in_time).count() + books.where(~in_time).count()
+    assert Store(spark, output).read("late").count() == sum(map(len, feeds)) - len(trades) - len(books) > 0
 
 
 def test_orders_wait_for_their_tick(spark, odd_dir, odd_rows, run_with_a_crash):
     names = ("order_events", "quote_ticks")
     sources = {name: in_arrival_order(odd_rows[name]) for name in names}
     output = run_with_a_crash(orders.stream_order_executions, **sources)
-    placed, quoted = (read_table(spark, odd_dir, name).where(IN_TIME) for name in names)
-    expected = execute_after_latency(placed.distinct(), tradable_ticks(quoted))
-    assert_same_rows(Store(spark, output).read("orders"), expected.select(*orders.STATUS))
+    usable = f"FROM ({statement('distinct_ticks')}) WHERE {IN_TIME} AND midprice > 0 AND spread > 0"
+    quoted, expected = fetched(odd_dir, f"{usable} ORDER BY ts, tick_id"), []
+    for order in fetched(odd_dir, f"SELECT DISTINCT * FROM order_events WHERE {IN_TIME}"):
+        match [tick for tick in quoted if tick["symbol"] == order["symbol"] and tick["ts"] > order["ts"]]:
+            case [_, tick, *_]:
+                away, distance = {"bid": -1, "ask": 1}[order["side"]], order["distance"]
+                price = None if distance is None else tick["midprice"] + away * (tick["spread"] / 2 + distance)
+                expected.append((order["order_id"], order["symbol"], "executed", tick["tick_id"], tick["ts"], price))
+            case _:
+                expected.append((order["order_id"], order["symbol"], "pending", None, None, None))
+    assert {row[2] for row in expected} == {"executed", "pending"}
+    assert_same_rows(Store(spark, output).read("orders"), expected)
 
 
 def test_a_position_alerts_each_time_it_enters_a_breach(spark, run_with_a_crash):

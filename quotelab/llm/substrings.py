@@ -1,15 +1,15 @@
 """Removing passages that occur earlier in the corpus, found with prefix-partitioned suffix trees.
 
-1. Suffixes are counted by prefix, and crowded prefixes are made longer until every subtree fits in memory.
-2. A task builds the tree of each portion of its texts, and sends on only the first leaf of each deep node. A passage
-   that a third of all documents share thus reaches its group once per portion, not once per document.
-3. Each group builds its subtrees. Every leaf of a deep node but the first is a repeated window.
-4. Consecutive repeated windows are chained into maximal repeats, which are cut out of the texts.
+1. A suffix that holds a passage which occurs only once can't reach a deep node. Such leaves are pruned beforehand.
+2. The others are sent, with their words, to the subtree of their shortest prefix that isn't crowded. Subtrees are built
+   in waves, each of which frees its shuffle before the next begins.
+3. Every leaf below a deep node repeats the node's earliest leaf. Consecutive leaves with consecutive sources are one
+   repeat, which is then extended as far as both of its occurrences agree.
 """
 
 import functools
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -18,115 +18,199 @@ from pyspark.sql import functions as F
 
 from quotelab.llm.arrays import opens_run, portions, scramble
 from quotelab.llm.columns import bind, id_or_last, or_empty, words
-from quotelab.llm.suffix_trees import (
-    SYMBOL_DEPTHS,
-    PrefixPartition,
-    Subtree,
-    leaves_of,
-    pack,
-    paths_of,
-    prefixes,
-    unpack,
-)
+from quotelab.llm.suffix_trees import Subtree, Suffixes
 from quotelab.llm.tables import settle, shuffle_partitions
+from quotelab.operators.joins import lookup
 
 MIN_WORDS = 20
 GROUP_SUFFIXES = 2**20
-PORTION_BYTES = 2**21
+PORTION_BYTES = 2**20
+
+# A wave's paths take this many times the bytes of the corpus before compression, unless that is very little.
+WAVE_SHARE = 1.5
+SMALLEST_WAVE = 2**29
+SAMPLES_PER_CROWD = 32
+MASK_BITS = 60
+
+DOCUMENT = ["id", "variant"]
+SOURCE = ["source_id", "source_variant"]
+# A leaf's source starts `shift` words further into its own document.
+PAIR = [*DOCUMENT, *SOURCE, "shift"]
+PLACE = "id bigint, variant bigint, start int"
+LINK = f"{PLACE}, source_id bigint, source_variant bigint, source_start int"
+
+
+def _portions(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[tuple[pa.RecordBatch, Suffixes]]:
+    for batch in batches:
+        for part in portions(batch["text"], PORTION_BYTES):
+            yield batch[part].drop_columns("text"), Suffixes(batch["text"][part], depth)
+
+
+def _merged(spans: DataFrame, keys: Sequence[str], *also: Column) -> DataFrame:
+    """Join the spans from `start` to before `stop` that touch or overlap. All spans of a document meet in one task."""
+    ordered = Window.partitionBy(*keys).orderBy("start", "stop")
+    opens = F.col("start") > F.max("stop").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    islands = spans.repartition(*DOCUMENT).withColumn("opens", opens).withColumn("n", F.count_if("opens").over(ordered))
+    return islands.groupBy(*keys, "n").agg(F.min("start").alias("start"), F.max("stop").alias("stop"), *also).drop("n")
+
+
+def _witnesses(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
+    """Runs of suffixes with one minimiser. One that recurs in the portion is `known`, and keeps its key just once."""
+    for docs, suffixes in _portions(batches, depth):
+        least, at = suffixes.minimisers(math.ceil(depth / 2))
+        heads = np.flatnonzero(opens_run(at))
+        _, firsts, kind, counts = np.unique_all(least[heads])
+        rows, start = docs.take(suffixes.text[heads]), suffixes.start[heads]
+        keys = scramble(rows["id"].to_numpy() ^ least[heads] ^ heads).view(np.int64)
+        keys[firsts] = least[heads[firsts]]
+        added = keys, counts[kind] > 1, start, (start + np.diff(heads, append=len(least))).astype(np.int32)
+        yield pa.record_batch([*rows.columns, *added], [*DOCUMENT, "key", "known", "start", "stop"])
+
+
+def _stretches(rows: DataFrame, depth: int) -> DataFrame:
+    """The parts of the texts that hold every window which may occur twice: equal windows have equal minimisers."""
+    found = rows.mapInArrow(
+        functools.partial(_witnesses, depth=depth),
+        "id bigint, variant bigint, key bigint, known boolean, start int, stop int",
+    )
+    recurs = F.col("known") | (F.count("*").over(Window.partitionBy("key")) > 1)
+    spans = _merged(found.select(*DOCUMENT, "start", "stop", recurs.alias("recurs")).where("recurs"), DOCUMENT)
+    listed = settle(spans.groupBy(*DOCUMENT).agg(F.collect_list(F.struct("start", "stop")).alias("spans")), "spans")
 
-# No prefix with a smaller share of all suffixes is split, so at most a million prefixes of each length are listed.
-SMALLEST_CROWD = 1e-6
+    def cut(tokens: Column) -> Column:
+        def stretch(span: Column) -> Column:
+            leaves = span["stop"] - span["start"]
+            text = F.concat_ws(" ", F.slice(tokens, span["start"] + 1, leaves + (depth - 1)))
+            return F.struct(span["start"].alias("offset"), leaves.alias("leaves"), text.alias("text"))
 
+        return F.transform("spans", stretch)
 
-def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch[part] for batch in batches for part in portions(batch["text"], PORTION_BYTES))
+    stretches = rows.join(listed, DOCUMENT).select(*DOCUMENT, F.inline_outer(bind(words("text"), cut)))
+    return settle(stretches, "stretches")
 
 
-def _count_prefixes(
-    batches: Iterator[pa.RecordBatch], depth: int, partition: PrefixPartition, share: float
-) -> Iterator[pa.RecordBatch]:
-    """The prefixes one symbol longer than the crowded ones that hold over `share` of a portion's different paths."""
-    for docs in _portions(batches):
-        paths = np.sort(paths_of(docs["text"], depth)[0])
-        paths = paths[opens_run(paths)]
-        found, counts = np.unique(prefixes(partition.unsettled(paths), len(partition.crowded) + 1), return_counts=True)
-        heavy = counts > share * len(paths)
-        yield pa.record_batch({"prefix": found[heavy], "suffixes": counts[heavy]})
+def _sampled_prefixes(batches: Iterator[pa.RecordBatch], depth: int, every: int) -> Iterator[pa.RecordBatch]:
+    for stretches, suffixes in _portions(batches, depth):
+        draws = scramble(scramble(stretches["id"].to_numpy())[suffixes.text] + suffixes.first.astype(np.uint64))
+        first = suffixes.first[draws % every == 0]
+        yield pa.record_batch({"prefix": np.concatenate([suffixes.fingerprints(first, n + 1) for n in range(depth)])})
+
 
+def crowded_prefixes(stretches: DataFrame, depth: int, crowd: int) -> np.ndarray:
+    """The prefixes of any length that about `crowd` suffixes or more share, by a sample. They only balance the work."""
+    every = max(crowd // SAMPLES_PER_CROWD, 1)
+    sample = stretches.mapInArrow(functools.partial(_sampled_prefixes, depth=depth, every=every), "prefix bigint")
+    found = sample.groupBy("prefix").count().where(F.col("count") * every > crowd)
+    return np.sort(found.toArrow()["prefix"].to_numpy())
 
-def plan_partition(docs: DataFrame, depth: int, group_suffixes: int) -> PrefixPartition:
-    """Choose prefixes so that groups hold about `group_suffixes` suffixes at most, with one pass for each length.
 
-    A prefix is crowded above a quarter of a group. Light counts aren't shuffled, which hides at most another quarter.
+def _leaves(
+    batches: Iterator[pa.RecordBatch], depth: int, crowded: np.ndarray, waves: int, wave: int
+) -> Iterator[pa.RecordBatch]:
+    """The leaves of one wave's prefixes. Those whose whole path is crowded come after the last wave."""
+    for stretches, suffixes in _portions(batches, depth):
+        prefix, is_crowded = suffixes.prefixes(crowded)
+        own = np.flatnonzero(np.where(is_crowded, waves, prefix % waves) == wave)
+        rows = stretches.take(suffixes.text[own])
+        added = rows["offset"].to_numpy() + suffixes.start[own], prefix[own], suffixes.paths(suffixes.first[own])
+        yield pa.record_batch([*rows.select(DOCUMENT).columns, *added], [*DOCUMENT, "start", "prefix", "path"])
+
+
+def _deep_leaves(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
+    """The sorted leaves below deep nodes, each with the first of its node. That is all a batch hands to the next."""
+    carried = []
+    for batch in batches:
+        leaves = pa.concat_batches([*carried, batch])
+        source = Subtree.of_sorted(leaves["path"], depth).first_leaves(depth)
+        later, places = np.flatnonzero(source != np.arange(len(source))), leaves.drop_columns("path")
+        columns = [*places.take(later).columns, *places.take(source[later]).columns]
+        yield pa.record_batch(columns, [*DOCUMENT, "start", *SOURCE, "source_start"])
+        carried = [leaves.take(source[-1:])]
+
+
+def _as_masks(links: DataFrame) -> DataFrame:
+    """Store linked leaves as one bit each. Equal rows are one document, whose leaves aren't their own repeats."""
+    bit = F.expr(f"bit_or(shiftleft(1L, start % {MASK_BITS})) AS mask")
+    shifted = links.selectExpr("*", "source_start - start AS shift", f"start - start % {MASK_BITS} AS base")
+    others = shifted.where("shift != 0 OR id != source_id OR variant != source_variant")
+    return settle(others.groupBy(*PAIR, "base").agg(bit), "repeated-leaves")
+
+
+def _linked_leaves(stretches: DataFrame, depth: int, group_suffixes: int, wave_bytes: float) -> Iterator[DataFrame]:
+    path_bytes = f"leaves / (leaves + {depth - 1}) * octet_length(text) * {depth}"
+    count, size = (total or 0 for total in stretches.selectExpr("sum(leaves)", f"sum({path_bytes})").first())
+    waves = max(math.ceil(size / wave_bytes), 1)
+    groups = max(math.ceil(count / waves / group_suffixes), shuffle_partitions(stretches))
+    crowded = crowded_prefixes(stretches, depth, max(count // (2 * waves * groups), SAMPLES_PER_CROWD))
+
+    def leaves(wave: int) -> DataFrame:
+        deal = functools.partial(_leaves, depth=depth, crowded=crowded, waves=waves, wave=wave)
+        return stretches.mapInArrow(deal, f"{PLACE}, prefix bigint, path binary")
+
+    for wave in range(waves):
+        ordered = leaves(wave).repartition(groups, "prefix").sortWithinPartitions("path", *DOCUMENT, "start")
+        yield _as_masks(ordered.drop("prefix").mapInArrow(functools.partial(_deep_leaves, depth=depth), LINK))
+
+    # Below a crowded whole path there is just one node. Its leaves stay where they are, and only learn the earliest.
+    earliest = leaves(waves).groupBy("path").agg(F.min(F.struct(*DOCUMENT, "start")).alias("first"))
+    earliest = earliest.selectExpr("path", *[f"first.{name} AS source_{name}" for name in (*DOCUMENT, "start")])
+    yield _as_masks(lookup(leaves(waves), settle(earliest, "crowded-nodes"), ["path"], [*DOCUMENT, "start"]))
+
+
+def _chains(masks: DataFrame) -> DataFrame:
+    """The longest runs of leaves, from `start` to before `stop`, whose sources are consecutive too."""
+    joined = masks.repartition(*DOCUMENT).groupBy(*PAIR, "base").agg(F.bit_or("mask").alias("mask"))
+    opening = f"explode(filter(sequence(0, {MASK_BITS - 1}), bit -> getbit(mask & ~(mask << 1), bit) = 1)) AS bit"
+    length = "bit_count((mask >> bit) & ~((mask >> bit) + 1))"
+    runs = joined.selectExpr("*", opening).selectExpr(*PAIR, "base + bit AS start", f"base + bit + {length} AS stop")
+    return settle(_merged(runs, PAIR), "chains")
+
+
+def _extended(chains: DataFrame) -> DataFrame:
+    """Extend chains to maximal repeats.
+
+    A chain also ends where its source itself begins to repeat something earlier. Both occurrences go on agreeing for
+    as long as their leaves have the same sources.
     """
-    texts = docs.select(or_empty("text").alias("text"))
-
-    def counted(crowded: list[np.ndarray], share: float) -> DataFrame:
-        count = functools.partial(_count_prefixes, depth=depth, partition=PrefixPartition(tuple(crowded)), share=share)
-        counts = texts.mapInArrow(count, "prefix bigint, suffixes bigint")
-        return counts.groupBy("prefix").agg(F.sum("suffixes").alias("suffixes"))
-
-    first_symbols, sizes = (column.to_numpy() for column in counted([], 0).toArrow().columns)
-    total = int(sizes.sum())
-    groups = max(math.ceil(total / group_suffixes), min(4 * shuffle_partitions(docs), total // 4096), 1)
-    share = max(1 / (4 * groups), SMALLEST_CROWD)
-    crowded = [first_symbols[sizes > share * total]]
-    while len(crowded[-1]) and len(crowded) < len(SYMBOL_DEPTHS):
-        crowded.append(counted(crowded, share).where(F.col("suffixes") > share * total).toArrow()["prefix"].to_numpy())
-    return PrefixPartition(tuple(crowded), groups)
-
-
-def _deal_leaves(batches: Iterator[pa.RecordBatch], depth: int, partition: PrefixPartition) -> Iterator[pa.RecordBatch]:
-    """Blocks of leaves by group. Leaves already known as `repeated` lose their path, and are spread by document."""
-    for docs in _portions(batches):
-        tree = Subtree.build(leaves_of(docs, depth))
-        first, later = tree.leaves.compress(tree.branches), tree.leaves.compress(~tree.branches)
-        later["path"] = later["path_end"] = 0
-        anywhere = (scramble(later["id"] + later["variant"]) % partition.groups).astype(np.int32)
-        for leaves, groups, repeated in ((first, partition.group_of(first["path"]), False), (later, anywhere, True)):
-            order = np.argsort(groups, kind="stable")
-            starts = np.flatnonzero(opens_run(groups[order]))
-            blocks = np.split(leaves.take(order), starts)[1:]
-            yield pa.record_batch(
-                {
-                    "group": groups[order[starts]],
-                    "repeated": np.full(len(blocks), repeated),
-                    "count": pa.array(map(len, blocks), pa.int32()),
-                    "leaves": pa.array(map(pack, blocks), pa.binary()),
-                }
-            )
-
-
-def _repeated_leaves(blocks: pa.Table) -> pa.Table:
-    """The windows of one group that also start earlier."""
-    repeats, undecided = [], []
-    for repeated, count, block in zip(*(blocks[name].to_pylist() for name in ("repeated", "count", "leaves"))):
-        (repeats if repeated else undecided).append(unpack(block, count))
-    if undecided:
-        tree = Subtree.build(np.concatenate(undecided))
-        repeats.append(tree.leaves.compress(~tree.branches))
-    leaves = np.concatenate(repeats)
-    order = np.argsort(leaves["id"], kind="stable")
-    return pa.table({name: leaves[name][order] for name in ("id", "variant", "start")})
-
-
-def _maximal_repeats(rows: DataFrame, min_words: int, group_suffixes: int) -> DataFrame:
-    """The ascending `repeats` of each document that has any."""
-    deal = functools.partial(_deal_leaves, depth=min_words, partition=plan_partition(rows, min_words, group_suffixes))
-    blocks = rows.select("id", "variant", "text").mapInArrow(
-        deal, "group int, repeated boolean, count int, leaves binary"
+    ordered = Window.partitionBy(*DOCUMENT).orderBy("start")
+    touching = {"meets_start": F.lag("stop").over(ordered), "meets_stop": F.lead("start").over(ordered)}
+    chains = chains.withColumns(touching)
+    island = F.count_if(~F.col("start").eqNullSafe(F.col("meets_start"))).over(ordered)
+    within = Window.partitionBy(*DOCUMENT, "island")
+    theirs = chains.withColumn("island", island).withColumn(
+        "edges", F.array(F.min("start").over(within), F.max("stop").over(within))
     )
-    windows = settle(
-        blocks.groupBy("group").applyInArrow(_repeated_leaves, "id bigint, variant int, start int"), "windows"
+    theirs = theirs.selectExpr(
+        "id AS source_id",
+        "variant AS source_variant",
+        "explode(edges) AS edge",
+        "struct(source_id, source_variant, shift, start, stop) AS theirs",
     )
-    chain = F.col("start") - F.dense_rank().over(Window.partitionBy("id", "variant").orderBy("start"))
-    span = F.struct(F.min("start").alias("start"), (F.max("start") + min_words).alias("end"))
-    spans = windows.withColumn("chain", chain).groupBy("id", "variant", "chain").agg(span.alias("span"))
-    return settle(spans.groupBy("id", "variant").agg(F.sort_array(F.collect_list("span")).alias("repeats")), "repeats")
+    ends = "array(if(start = meets_start, start + shift, NULL), if(stop = meets_stop, stop + shift, NULL))"
+    beyond = chains.selectExpr(*PAIR, f"explode({ends}) AS edge").join(theirs, [*SOURCE, "edge"])
+    common = "struct(theirs.source_id, theirs.source_variant, shift + theirs.shift AS shift) AS origin"
+    ours = chains.select(*DOCUMENT, F.struct(*SOURCE, "shift").alias("origin"), "start", "stop")
+    agreeing = (
+        beyond.selectExpr("*", common)
+        .join(ours, [*DOCUMENT, "origin"])
+        .selectExpr(*PAIR, "greatest(start, theirs.start - shift) AS start", "least(stop, theirs.stop - shift) AS stop")
+        .where("start < stop")
+    )
+    parts = chains.selectExpr(*PAIR, "start", "stop", "true AS own").union(agreeing.selectExpr("*", "false"))
+    return _merged(parts, PAIR, F.max("own").alias("own")).where("own")
+
+
+def _repeats(rows: DataFrame, depth: int, group_suffixes: int) -> DataFrame:
+    """The ascending `repeats` of each document that has any."""
+    wave_bytes = max(WAVE_SHARE * (rows.selectExpr("sum(octet_length(text))").first()[0] or 0), SMALLEST_WAVE)
+    masks = _linked_leaves(_stretches(rows, depth), depth, group_suffixes, wave_bytes)
+    repeat = f"struct(start, stop + {depth - 1} AS end, source_id, start + shift AS source_start)"
+    repeats = _extended(_chains(functools.reduce(DataFrame.union, masks))).groupBy(*DOCUMENT)
+    return settle(repeats.agg(F.expr(f"sort_array(collect_list({repeat})) AS repeats")), "repeats")
 
 
 def _without_repeats(tokens: Column) -> Column:
-    gap_starts = F.array_prepend(F.col("repeats.end"), 0)
+    gap_starts = F.array_prepend(F.sort_array("repeats.end"), 0)
     gap_ends = F.array_append(F.col("repeats.start"), F.size(tokens))
     gaps = F.zip_with(
         gap_starts, gap_ends, lambda start, end: F.slice(tokens, start + 1, F.greatest(end - start, F.lit(0)))
@@ -145,18 +229,18 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, group_suffixes:
     """One row for each input row: `doc_id`, `n_words`, `n_removed`, `kept_text` and the `repeats` that were removed.
 
     A word goes if it lies in a window of `min_words` words that also starts earlier in the input: in a document with
-    a smaller id, or further up in its own. The kept words are joined by single spaces. A repeat runs from the word
-    `start` to before the word `end`, as far as consecutive windows are repeated.
+    a smaller id, or further up in its own. The kept words are joined by single spaces. Each such window and its
+    earliest occurrence lie in one maximal repeat, which runs from the word `start` to before the word `end`, stands at
+    `source_start` of `source_id` too, and can't be extended at either end. Repeats may overlap.
 
-    A null text has no words, and a text shorter than a window stays whole. Null ids come last. Different texts with
-    one id are different documents, ordered by a hash; equal rows are one document, and each gets its result.
+    A null text has no words, a text shorter than a window stays whole, and one of any length is searched whole. Null
+    ids come last. Different texts with one id are different documents, ordered by a hash; equal rows are one document,
+    and each gets its result. Other columns are ignored, and an empty table stays empty.
     """
     if min_words < 1:
         raise ValueError("a window has at least one word")
-    # Where ids are unique they identify the texts, and the leaves are spared a hash that wouldn't compress.
-    unique_ids = not docs.groupBy(id_or_last()).count().where("count > 1").count()
-    variant = F.lit(0) if unique_ids else F.hash("text")
-    rows = docs.select("doc_id", id_or_last().alias("id"), variant.alias("variant"), or_empty("text").alias("text"))
-    rows = rows.join(_maximal_repeats(rows, min_words, group_suffixes), ["id", "variant"], "left")
+    text = or_empty("text")
+    rows = docs.select("doc_id", id_or_last().alias("id"), F.xxhash64(text).alias("variant"), text.alias("text"))
+    rows = rows.join(_repeats(rows.drop("doc_id"), min_words, group_suffixes), DOCUMENT, "left")
     rows = rows.withColumn("repeats", F.coalesce("repeats", F.array()))
     return rows.select("doc_id", F.inline(F.array(bind(words("text"), _without_repeats))), "repeats")

@@ -1,116 +1,93 @@
 """Word-level suffix trees, cut off at the shortest repeat of interest and partitioned by variable-length prefixes.
 
 The tree of a corpus is too large for one machine, but the subtree below a prefix can be built alone (Mansour et al.,
-2011). A prefix is made longer until its suffixes fit in memory. A subtree is held as its leaves in order, and the
-places where they branch.
-
-A leaf doesn't carry its words. Its path from the root is spelled in Karp-Rabin fingerprints of its first 1, 2, 6 and
-`depth` words, 80 bits in all. Two different suffixes get the same path with a chance of 2^-44 if they begin with the
-same six words, and far less otherwise.
+2011). A prefix is made longer until few enough suffixes share it. A subtree is held as its suffixes in order, with the
+depth of the node at which each parts from the one before. Fingerprints only decide where a suffix is sent; depths come
+from the words themselves.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from quotelab.llm.arrays import flat_words, opens_run, ranges, scramble
-
-LEAF = np.dtype([("path", "<u8"), ("path_end", "<u2"), ("id", "<i8"), ("variant", "<i4"), ("start", "<i4")])
+from quotelab.llm.arrays import flat_bytes, flat_words, offsets_of, owners, ranges, scramble
 
-# The words that each symbol of a path spans, counted from the root. The bits after them span the whole depth.
-SYMBOL_DEPTHS = (1, 2, 6)
-SYMBOL_BITS = 12
 BASE = 0x9E3779B97F4A7C15
+SPACE = ord(" ")
 
 
 def _powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(np.full(count, base, np.uint64))
 
 
-def paths_of(texts: pa.Array, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The first 64 and last 16 bits of the path of every suffix with `depth` words, and how many each text has."""
-    tokens, offsets = flat_words(texts)
-    encoded = tokens.dictionary_encode()
-    vocabulary = np.fromiter(map(xxh3_64_intdigest, encoded.dictionary.to_numpy(zero_copy_only=False)), np.uint64)
-    sums = np.zeros(len(tokens) + 1, np.uint64)
-    np.cumsum(vocabulary[encoded.indices.to_numpy()] * _powers(BASE, len(tokens)), out=sums[1:])
-    counts = np.maximum(np.diff(offsets) - depth + 1, 0)
-    first = ranges(offsets[:-1], counts)
-    before, unshift = sums[first], _powers(pow(BASE, -1, 2**64), len(tokens))[first]
-    whole = (sums[first + depth] - before) * unshift
-    paths = whole >> SYMBOL_BITS * len(SYMBOL_DEPTHS)
-    for position, span in enumerate(SYMBOL_DEPTHS, 1):
-        symbols = (sums[first + min(span, depth)] - before) * unshift >> 64 - SYMBOL_BITS
-        paths |= symbols << 64 - SYMBOL_BITS * position
-    return paths, (whole >> SYMBOL_BITS * len(SYMBOL_DEPTHS) - 16).astype(np.uint16), counts
-
-
-def leaves_of(docs: pa.RecordBatch, depth: int) -> np.ndarray:
-    paths, path_ends, counts = paths_of(docs["text"], depth)
-    leaves = np.empty(len(paths), LEAF)
-    leaves["path"], leaves["path_end"], leaves["start"] = paths, path_ends, ranges(np.zeros_like(counts), counts)
-    for name in ("id", "variant"):
-        leaves[name] = np.repeat(docs[name].to_numpy(), counts)
-    return leaves
-
-
-def prefixes(paths: np.ndarray, symbols: int) -> np.ndarray:
-    return (paths >> 64 - SYMBOL_BITS * symbols if symbols <= len(SYMBOL_DEPTHS) else paths).view(np.int64)
-
-
-@dataclass(frozen=True)
-class PrefixPartition:
-    """`crowded[k]` holds the prefixes of `k + 1` symbols that have too many suffixes, and so take another symbol."""
-
-    crowded: Sequence[np.ndarray] = ()
-    groups: int = 1
-
-    def unsettled(self, paths: np.ndarray) -> np.ndarray:
-        """The paths below the longest crowded prefixes."""
-        return paths[np.isin(prefixes(paths, len(self.crowded)), self.crowded[-1])] if self.crowded else paths
-
-    def group_of(self, paths: np.ndarray) -> np.ndarray:
-        """Each path's shortest prefix that isn't crowded, hashed to the group that builds its subtree."""
-        chosen, growing = prefixes(paths, 1), np.arange(len(paths))
-        for symbols, crowded in enumerate(self.crowded, 2):
-            growing = growing[np.isin(chosen[growing], crowded)]
-            chosen[growing] = prefixes(paths[growing], symbols)
-        return (scramble(chosen) % self.groups).astype(np.int32)
+class Suffixes:
+    """The suffixes of some texts that have at least `depth` words. `first` numbers the words of all texts together."""
+
+    def __init__(self, texts: pa.Array, depth: int):
+        self.depth, (self._tokens, offsets) = depth, flat_words(texts)
+        counts = np.maximum(np.diff(offsets) - depth + 1, 0)
+        self.text, self.first = owners(counts), ranges(offsets[:-1], counts)
+        self.start = (self.first - offsets[self.text]).astype(np.int32)
+        encoded, total = self._tokens.dictionary_encode(), len(self._tokens)
+        vocabulary = np.fromiter(map(xxh3_64_intdigest, encoded.dictionary.to_numpy(zero_copy_only=False)), np.uint64)
+        self._sums, self._unshift = np.zeros(total + 1, np.uint64), _powers(pow(BASE, -1, 2**64), total)
+        np.cumsum(vocabulary[encoded.indices.to_numpy()] * _powers(BASE, total), out=self._sums[1:])
+
+    def fingerprints(self, first: np.ndarray, words: int) -> np.ndarray:
+        """Karp-Rabin fingerprints of so many words from each given word on."""
+        return scramble((self._sums[first + words] - self._sums[first]) * self._unshift[first]).view(np.int64)
+
+    def minimisers(self, words: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each suffix, the least fingerprint of so many words within its depth, and where that first stands."""
+        at = np.arange(len(self._tokens) - words + 1)
+        least, covered, passages = self.fingerprints(at, words), 1, self.depth - words + 1
+        while step := min(covered, passages - covered):
+            at = np.where(least[step:] < least[:-step], at[step:], at[:-step])
+            least, covered = np.minimum(least[:-step], least[step:]), covered + step
+        return least[self.first], at[self.first]
+
+    def paths(self, first: np.ndarray) -> pa.Array:
+        """The words that lead from the root to the given suffixes, each followed by a space."""
+        data, offsets = flat_bytes(pc.binary_join_element_wise(self._tokens, b"", b" "))
+        spans = map(slice, offsets[first].tolist(), offsets[first + self.depth].tolist())
+        return pa.array(list(map(data.tobytes().__getitem__, spans)), pa.binary())
+
+    def prefixes(self, crowded: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each suffix's shortest prefix that isn't crowded, and whether even its whole path is."""
+        chosen, growing = np.zeros(len(self.first), np.int64), np.arange(len(self.first))
+        for words in range(1, self.depth + 1):
+            chosen[growing] = found = self.fingerprints(self.first[growing], words)
+            growing = growing[np.searchsorted(crowded, found) < np.searchsorted(crowded, found, "right")]
+        return chosen, np.bincount(growing, minlength=len(chosen)) > 0
+
+
+def common_words(left: pa.Array, right: pa.Array, depth: int) -> np.ndarray:
+    """How many words each pair of paths has in common before they part."""
+    depths = np.where(pc.equal(left, right).to_numpy(zero_copy_only=False), depth, 0)
+    (ours, our_offsets), (theirs, their_offsets) = flat_bytes(left), flat_bytes(right)
+    together, compared = np.flatnonzero(depths == 0), 0
+    while len(together):
+        columns = np.arange(compared, compared := 2 * compared + 8)
+        read = ours.take(our_offsets[together, None] + columns, mode="clip")
+        same = np.logical_and.accumulate(read == theirs.take(their_offsets[together, None] + columns, mode="clip"), 1)
+        depths[together] += np.count_nonzero(same & (read == SPACE), axis=1)
+        together = together[same[:, -1]]
+    return depths
 
 
 @dataclass(frozen=True)
 class Subtree:
-    """Leaves in the order of their paths; `branches` marks those that part from the one before above the full depth.
-
-    A run of leaves without a branch hangs from one deep internal node: its words occur at each of those leaves. The
-    earliest occurrence comes first, and a leaf that is given twice counts once.
-    """
+    """`depths[i]` is the depth, in words, of the lowest node above both leaf `i` and the leaf before it."""
 
-    leaves: np.ndarray
-    branches: np.ndarray
+    depths: np.ndarray
 
     @classmethod
-    def build(cls, leaves: np.ndarray) -> "Subtree":
-        leaves = leaves.take(np.argsort(np.ascontiguousarray(leaves["path"])))
-        follows = ~opens_run(leaves["path"])
-        tied = np.flatnonzero(follows | np.roll(follows, -1))
-        rivals = leaves.take(tied)
-        rivals = rivals.take(np.lexsort([rivals[name] for name in reversed(LEAF.names)]))
-        leaves.put(tied, rivals)
-        if len(twice := tied[~opens_run(*(rivals[name] for name in LEAF.names))]):
-            leaves = np.delete(leaves, twice)
-        return cls(leaves, opens_run(leaves["path"], leaves["path_end"]))
-
-
-def pack(records: np.ndarray) -> bytes:
-    """Records compressed byte plane by byte plane, in which sorted paths and nearby ids make long runs."""
-    planes = records.view(np.uint8).reshape(len(records), records.itemsize).T
-    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
-
-
-def unpack(block: bytes, count: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(block, count * LEAF.itemsize, "zstd"), np.uint8)
-    return np.ascontiguousarray(planes.reshape(LEAF.itemsize, count).T).view(LEAF).ravel()
+    def of_sorted(cls, paths: pa.Array, depth: int) -> "Subtree":
+        return cls(np.r_[0, common_words(paths[:-1], paths[1:], depth)])
+
+    def first_leaves(self, depth: int) -> np.ndarray:
+        """For each leaf, the first leaf below its highest ancestor that is at least so deep; else the leaf itself."""
+        return np.maximum.accumulate(np.where(self.depths < depth, np.arange(len(self.depths)), 0))

@@ -1,3 +1,5 @@
+import itertools
+import os
 import random
 
 import numpy as np
@@ -5,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from quotelab.llm import queries, substrings, suffix_trees
+from quotelab.session import configured
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, assert_matches_statement, documents, prose, with_clashes, words_of
 
@@ -22,6 +25,23 @@ def cleaned_one_by_one(rows, width):
     return [results[row] for row in rows]
 
 
+def maximal_pairs(rows, width):
+    """Each repeated window with its earliest occurrence, extended word by word in both directions."""
+    texts, earliest, pairs = {doc_id: words_of(text) for doc_id, text in sorted(rows)}, {}, set()
+    for doc_id, ours in texts.items():
+        for start in range(len(ours) - width + 1):
+            source, at = earliest.setdefault(tuple(ours[start : start + width]), (doc_id, start))
+            if (source, at) == (doc_id, start):
+                continue
+            theirs, shift, end = texts[source], at - start, start + width
+            while min(start, start + shift) > 0 and ours[start - 1] == theirs[start + shift - 1]:
+                start -= 1
+            while end < len(ours) and ours[end : end + 1] == theirs[end + shift : end + shift + 1]:
+                end += 1
+            pairs.add((doc_id, start, end, source, start + shift))
+    return pairs
+
+
 def test_planted_passages_and_odd_rows(spark):
     passage = prose(60, 1)
     rows = [
@@ -36,23 +56,44 @@ def test_planted_passages_and_odd_rows(spark):
     ]
     cleaned = substrings.remove_repeats(with_clashes(documents(spark, rows))).collect()
     assert_same_rows([row[:4] for row in cleaned], cleaned_one_by_one(rows, 20))
-    assert [tuple(span) for row in cleaned if row.doc_id == 9 for span in row.repeats] == [(1, 61), (62, 122)]
+    assert [span[:2] for row in cleaned if row.doc_id == 9 for span in row.repeats] == [(1, 61), (62, 122)]
 
 
 @pytest.mark.parametrize("width", [3, 12])
-def test_a_tiny_alphabet_in_small_groups_matches_brute_force(spark, width):
+def test_a_tiny_alphabet_in_small_groups_and_several_waves_matches_brute_force(spark, monkeypatch, width):
+    monkeypatch.setattr(substrings, "SMALLEST_WAVE", 2500 * width)
+    monkeypatch.setattr(substrings, "WAVE_SHARE", 0)
     rng = random.Random(width)
     rows = [(number, " ".join(rng.choices("aab", k=rng.randrange(80)))) for number in range(120)]
-    cleaned = substrings.remove_repeats(documents(spark, rows), width, group_suffixes=100)
-    assert_same_rows(cleaned.drop("repeats"), cleaned_one_by_one(rows, width))
+    rows += [(200 + number, text) for number, text in rows[::7]]
+    with configured(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 50):
+        cleaned = substrings.remove_repeats(documents(spark, rows), width, group_suffixes=100).collect()
+    assert_same_rows([row[:4] for row in cleaned], cleaned_one_by_one(rows, width))
+    assert_same_rows([(row.doc_id, *span) for row in cleaned for span in row.repeats], maximal_pairs(rows, width))
+
+
+def test_windows_that_differ_only_in_their_last_words_stay(spark):
+    opening = " ".join(f"w{number}" for number in range(18))
+    rows = [(1, f"{opening} a2142 b584"), (2, f"{opening} a3458 b3751"), (3, f"{opening} a2142 b5840")]
+    assert {row.n_removed for row in substrings.remove_repeats(documents(spark, rows)).collect()} == {0}
+
+
+def test_node_depths_count_the_words_that_neighbouring_suffixes_share():
+    tokens = random.Random(0).choices(["a", "ab", "a\x00", "é", "x" * 70], k=400)
+    suffixes = suffix_trees.Suffixes(pa.array([" ".join(tokens)]), 4)
+    paths = sorted(suffixes.paths(suffixes.first).to_pylist())
+    shared = [len(os.path.commonprefix([left.split(), right.split()])) for left, right in itertools.pairwise(paths)]
+    assert suffix_trees.Subtree.of_sorted(pa.array(paths), 4).depths.tolist() == [0, *shared]
+    assert set(shared) == {0, 1, 2, 3, 4}
 
 
-def test_crowded_prefixes_grow_until_the_groups_fit(spark):
+def test_crowded_prefixes_grow_until_the_subtrees_fit(spark):
     texts = [prose(300, number).replace(" ", " of the ") for number in range(50)]
-    partition = substrings.plan_partition(documents(spark, list(enumerate(texts))), 20, 2000)
-    sizes = np.bincount(partition.group_of(suffix_trees.paths_of(pa.array(texts), 20)[0]))
-    assert len(partition.crowded[0]) >= 2 and len(partition.crowded[1]) >= 1
-    assert sizes.sum() > 40_000 and sizes.max() < 3 * 2000
+    crowded = substrings.crowded_prefixes(spark.createDataFrame(enumerate(texts), "id long, text string"), 20, 500)
+    prefixes, whole_paths = suffix_trees.Suffixes(pa.array(texts), 20).prefixes(crowded)
+    sizes = np.unique_counts(prefixes).counts
+    assert len(crowded) >= 3 and not whole_paths.any()
+    assert sizes.sum() > 40_000 and sizes.max() < 2 * 500
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "too short")]], ids=["empty", "no window"])

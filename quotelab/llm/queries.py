@@ -12,7 +12,10 @@ from quotelab.llm.pii.detection import find_personal_data
 from quotelab.llm.pii.labels import bootstrap_labels
 from quotelab.llm.pii.patterns import KINDS
 from quotelab.llm.pii.training import fit_tagger
-from quotelab.llm.tables import read_documents
+from quotelab.llm.tables import read_documents, read_labels
+from quotelab.llm.toxicity.scoring import score_toxicity
+from quotelab.llm.toxicity.training import fit_toxicity
+from quotelab.session import materialize
 
 SQL_FOLDER = Path(__file__).parent
 SHARDS = 16
@@ -84,3 +87,12 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(_listed(matched), 256).alias("base_sha256"),
         _listed(F.col("spans")).alias("spans"),
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity. A fifth of the ids is `held_out` from learning; an id with two labels has the higher."""
+    held_out = F.expr("coalesce(crc32(CAST(doc_id AS string)) % 5 = 0, false)")
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    labels = read_labels(spark, data_dir).where(~held_out).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    scored = score_toxicity(docs, fit_toxicity(materialize(docs.join(labels, "doc_id"), "labelled")))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "toxic_sentences")

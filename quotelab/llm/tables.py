@@ -7,6 +7,7 @@ from quotelab.sources.tables import table_path
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 PAGES = "page_id bigint, url string, html string"
+LABELS = "doc_id bigint, quality int, toxic int"
 
 FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -19,6 +20,10 @@ def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(PAGES).parquet(table_path(data_dir, "pages"))
 
 
+def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.schema(LABELS).parquet(table_path(data_dir, "labels"))
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
 

@@ -1,43 +1,42 @@
 """Removing passages that occur earlier in the corpus, found with prefix-partitioned suffix trees.
 
 1. A suffix that holds a passage which occurs only once can't reach a deep node. Such leaves are pruned beforehand.
-2. The others are sent, with their words, to the subtree of their shortest prefix that isn't crowded. Subtrees are built
-   in waves, each of which frees its shuffle before the next begins.
-3. Every leaf below a deep node repeats the node's earliest leaf. Consecutive leaves with consecutive sources are one
-   repeat, which is then extended as far as both of its occurrences agree.
+2. The others are sent, with their words, to the group of their shortest prefix that isn't crowded. Groups fit in
+   memory, and are worked through in waves, each of which frees its shuffle before the next begins.
+3. A group builds its subtrees. The leaves below their deep nodes give the maximal repeats, which are cut out.
 """
 
 import functools
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelab.llm.arrays import opens_run, portions, scramble
+from quotelab.llm.blocks import BLOCKS, deal, gather, pack
 from quotelab.llm.columns import bind, id_or_last, or_empty, words
+from quotelab.llm.maximal_repeats import DOCUMENT, IN_PLACE_ORDER, PLACE, SOURCE, maximal_repeats
 from quotelab.llm.suffix_trees import Subtree, Suffixes
 from quotelab.llm.tables import settle, shuffle_partitions
 from quotelab.operators.joins import lookup
 
 MIN_WORDS = 20
-GROUP_SUFFIXES = 2**20
+GROUP_SUFFIXES = 2**17
 PORTION_BYTES = 2**20
+SAMPLES_PER_CROWD = 32
+
+# The records without words that this much text gives rise to make one group.
+GROUP_TEXT_BYTES = 2**23
 
 # A wave's paths take this many times the bytes of the corpus before compression, unless that is very little.
 WAVE_SHARE = 1.5
-SMALLEST_WAVE = 2**29
-SAMPLES_PER_CROWD = 32
-MASK_BITS = 60
+SMALLEST_WAVE = 2**28
 
-DOCUMENT = ["id", "variant"]
-SOURCE = ["source_id", "source_variant"]
-# A leaf's source starts `shift` words further into its own document.
-PAIR = [*DOCUMENT, *SOURCE, "shift"]
-PLACE = "id bigint, variant bigint, start int"
-LINK = f"{PLACE}, source_id bigint, source_variant bigint, source_start int"
+SPAN = f"{PLACE}, stop int"
 
 
 def _portions(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[tuple[pa.RecordBatch, Suffixes]]:
@@ -46,47 +45,57 @@ def _portions(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[tuple[p
             yield batch[part].drop_columns("text"), Suffixes(batch["text"][part], depth)
 
 
-def _merged(spans: DataFrame, keys: Sequence[str], *also: Column) -> DataFrame:
-    """Join the spans from `start` to before `stop` that touch or overlap. All spans of a document meet in one task."""
-    ordered = Window.partitionBy(*keys).orderBy("start", "stop")
-    opens = F.col("start") > F.max("stop").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
-    islands = spans.repartition(*DOCUMENT).withColumn("opens", opens).withColumn("n", F.count_if("opens").over(ordered))
-    return islands.groupBy(*keys, "n").agg(F.min("start").alias("start"), F.max("stop").alias("stop"), *also).drop("n")
-
-
-def _witnesses(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
-    """Runs of suffixes with one minimiser. One that recurs in the portion is `known`, and keeps its key just once."""
-    for docs, suffixes in _portions(batches, depth):
-        least, at = suffixes.minimisers(math.ceil(depth / 2))
-        heads = np.flatnonzero(opens_run(at))
-        _, firsts, kind, counts = np.unique_all(least[heads])
-        rows, start = docs.take(suffixes.text[heads]), suffixes.start[heads]
-        keys = scramble(rows["id"].to_numpy() ^ least[heads] ^ heads).view(np.int64)
-        keys[firsts] = least[heads[firsts]]
-        added = keys, counts[kind] > 1, start, (start + np.diff(heads, append=len(least))).astype(np.int32)
-        yield pa.record_batch([*rows.columns, *added], [*DOCUMENT, "key", "known", "start", "stop"])
-
-
-def _stretches(rows: DataFrame, depth: int) -> DataFrame:
-    """The parts of the texts that hold every window which may occur twice: equal windows have equal minimisers."""
-    found = rows.mapInArrow(
-        functools.partial(_witnesses, depth=depth),
-        "id bigint, variant bigint, key bigint, known boolean, start int, stop int",
-    )
-    recurs = F.col("known") | (F.count("*").over(Window.partitionBy("key")) > 1)
-    spans = _merged(found.select(*DOCUMENT, "start", "stop", recurs.alias("recurs")).where("recurs"), DOCUMENT)
-    listed = settle(spans.groupBy(*DOCUMENT).agg(F.collect_list(F.struct("start", "stop")).alias("spans")), "spans")
+def _by_document(records: pa.RecordBatch, groups: int) -> pa.RecordBatch:
+    documents = scramble(records["id"].to_numpy() ^ records["variant"].to_numpy())
+    return records.append_column("group", pa.array(documents % groups))
+
+
+@dataclass(frozen=True)
+class _Sieve:
+    """Finds the suffixes that may share `depth` words with another: equal windows have equal minimisers."""
+
+    depth: int
+    groups: int
+
+    def witnesses(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Runs of suffixes with one minimiser. One that recurs in the portion goes to its own group just once."""
+        for docs, suffixes in _portions(batches, self.depth):
+            least, at = suffixes.minimisers(math.ceil(self.depth / 2))
+            heads = np.flatnonzero(opens_run(at))
+            keys, firsts, kind, counts = np.unique_all(least[heads])
+            rows, start = docs.take(suffixes.text[heads]), suffixes.start[heads]
+            groups = scramble(rows["variant"].to_numpy() ^ heads) % self.groups
+            groups[firsts] = scramble(keys) % self.groups
+            added = start, start + np.diff(heads, append=len(at)).astype(np.int32), least[heads], counts[kind] > 1, groups
+            yield pa.record_batch([*rows.columns, *added], [*DOCUMENT, "start", "stop", "key", "recurs", "group"])
+
+    def recurring(self, witnesses: pa.RecordBatch) -> pa.RecordBatch:
+        _, kind, counts = np.unique(witnesses["key"].to_numpy(), return_inverse=True, return_counts=True)
+        kept = witnesses.filter(witnesses["recurs"].to_numpy(zero_copy_only=False) | (counts[kind] > 1))
+        return pack(_by_document(kept.drop_columns(["key", "recurs"]), self.groups))
+
+    @staticmethod
+    def joined(spans: pa.RecordBatch) -> pa.RecordBatch:
+        ids, variants, start, stop = (column.to_numpy() for column in spans.sort_by(IN_PLACE_ORDER).columns)
+        opens = opens_run(ids, variants) | (start > np.roll(stop, 1))
+        return pa.record_batch([ids[opens], variants[opens], start[opens], stop[np.roll(opens, -1)]], spans.schema.names)
+
+
+def _stretches(rows: DataFrame, sieve: _Sieve) -> DataFrame:
+    """The parts of the texts that hold every window which may occur twice."""
 
     def cut(tokens: Column) -> Column:
         def stretch(span: Column) -> Column:
             leaves = span["stop"] - span["start"]
-            text = F.concat_ws(" ", F.slice(tokens, span["start"] + 1, leaves + (depth - 1)))
+            text = F.concat_ws(" ", F.slice(tokens, span["start"] + 1, leaves + (sieve.depth - 1)))
             return F.struct(span["start"].alias("offset"), leaves.alias("leaves"), text.alias("text"))
 
         return F.transform("spans", stretch)
 
-    stretches = rows.join(listed, DOCUMENT).select(*DOCUMENT, F.inline_outer(bind(words("text"), cut)))
-    return settle(stretches, "stretches")
+    found = gather(deal(rows, sieve.witnesses), f"{SPAN}, key bigint, recurs boolean", sieve.recurring, BLOCKS)
+    spans = gather(found, SPAN, sieve.joined, SPAN).groupBy(*DOCUMENT)
+    marked = rows.join(settle(spans.agg(F.collect_list(F.struct("start", "stop")).alias("spans")), "spans"), DOCUMENT)
+    return settle(marked.select(*DOCUMENT, F.inline_outer(bind(words("text"), cut))), "stretches")
 
 
 def _sampled_prefixes(batches: Iterator[pa.RecordBatch], depth: int, every: int) -> Iterator[pa.RecordBatch]:
@@ -104,109 +113,63 @@ def crowded_prefixes(stretches: DataFrame, depth: int, crowd: int) -> np.ndarray
     return np.sort(found.toArrow()["prefix"].to_numpy())
 
 
-def _leaves(
-    batches: Iterator[pa.RecordBatch], depth: int, crowded: np.ndarray, waves: int, wave: int
-) -> Iterator[pa.RecordBatch]:
-    """The leaves of one wave's prefixes. Those whose whole path is crowded come after the last wave."""
-    for stretches, suffixes in _portions(batches, depth):
-        prefix, is_crowded = suffixes.prefixes(crowded)
-        own = np.flatnonzero(np.where(is_crowded, waves, prefix % waves) == wave)
-        rows = stretches.take(suffixes.text[own])
-        added = rows["offset"].to_numpy() + suffixes.start[own], prefix[own], suffixes.paths(suffixes.first[own])
-        yield pa.record_batch([*rows.select(DOCUMENT).columns, *added], [*DOCUMENT, "start", "prefix", "path"])
-
-
-def _deep_leaves(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
-    """The sorted leaves below deep nodes, each with the first of its node. That is all a batch hands to the next."""
-    carried = []
-    for batch in batches:
-        leaves = pa.concat_batches([*carried, batch])
-        source = Subtree.of_sorted(leaves["path"], depth).first_leaves(depth)
-        later, places = np.flatnonzero(source != np.arange(len(source))), leaves.drop_columns("path")
+@dataclass(frozen=True)
+class _Forest:
+    """The subtrees of all prefixes, in `waves` of `groups` each. Their links go on in `document_groups`."""
+
+    depth: int
+    crowded: np.ndarray
+    waves: int
+    groups: int
+    document_groups: int
+
+    def leaves(self, wave: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The leaves of one wave's prefixes. Those whose whole path is crowded come after the last wave."""
+        for stretches, suffixes in _portions(batches, self.depth):
+            prefix, is_crowded = suffixes.prefixes(self.crowded)
+            own = np.flatnonzero(np.where(is_crowded, self.waves, prefix // self.groups % self.waves) == wave)
+            rows, paths = stretches.take(suffixes.text[own]), suffixes.paths(suffixes.first[own])
+            added = rows["offset"].to_numpy() + suffixes.start[own], paths, prefix[own] % self.groups
+            yield pa.record_batch([*rows.select(DOCUMENT).columns, *added], [*DOCUMENT, "start", "path", "group"])
+
+    def deep_leaves(self, leaves: pa.RecordBatch) -> pa.RecordBatch:
+        """Link every leaf below a deep node to the node's earliest. Equal rows give the same leaf, which counts once."""
+        leaves = leaves.sort_by([("path", "ascending"), *IN_PLACE_ORDER])
+        source = Subtree.of_sorted(leaves["path"], self.depth).first_leaves(self.depth)
+        places = leaves.drop_columns("path")
+        is_new = opens_run(*(column.to_numpy() for column in places.columns))
+        later = np.flatnonzero(is_new & (source != np.arange(len(source))))
         columns = [*places.take(later).columns, *places.take(source[later]).columns]
-        yield pa.record_batch(columns, [*DOCUMENT, "start", *SOURCE, "source_start"])
-        carried = [leaves.take(source[-1:])]
+        links = pa.record_batch(columns, [*places.schema.names, *SOURCE]).sort_by("id")
+        return pack(_by_document(links, self.document_groups))
+
 
+def _links(stretches: DataFrame, forest: _Forest) -> Iterator[DataFrame]:
+    for wave in range(forest.waves):
+        dealt = deal(stretches, functools.partial(forest.leaves, wave))
+        yield settle(gather(dealt, f"{PLACE}, path binary", forest.deep_leaves, BLOCKS), "links")
 
-def _as_masks(links: DataFrame) -> DataFrame:
-    """Store linked leaves as one bit each. Equal rows are one document, whose leaves aren't their own repeats."""
-    bit = F.expr(f"bit_or(shiftleft(1L, start % {MASK_BITS})) AS mask")
-    shifted = links.selectExpr("*", "source_start - start AS shift", f"start - start % {MASK_BITS} AS base")
-    others = shifted.where("shift != 0 OR id != source_id OR variant != source_variant")
-    return settle(others.groupBy(*PAIR, "base").agg(bit), "repeated-leaves")
+    # Below a crowded whole path there is just one node. Its leaves stay where they are, and learn the earliest.
+    crowd = stretches.mapInArrow(functools.partial(forest.leaves, forest.waves), f"{PLACE}, path binary, group bigint")
+    earliest = crowd.groupBy("path").agg(F.min(F.struct(*DOCUMENT, "start")).alias("first"))
+    earliest = settle(earliest.select("path", "first.*").toDF("path", *SOURCE), "crowded-nodes")
+    if not earliest.isEmpty():
+        linked = lookup(crowd, earliest, ["path"], [*DOCUMENT, "start"]).select(*DOCUMENT, "start", *SOURCE)
+        later = linked.where("id != source_id OR variant != source_variant OR start != source_start")
+        yield deal(later, functools.partial(map, functools.partial(_by_document, groups=forest.document_groups)))
 
 
-def _linked_leaves(stretches: DataFrame, depth: int, group_suffixes: int, wave_bytes: float) -> Iterator[DataFrame]:
+def _repeats(rows: DataFrame, depth: int, group_suffixes: int) -> DataFrame:
+    corpus_bytes, tasks = rows.selectExpr("sum(octet_length(text))").first()[0] or 0, shuffle_partitions(rows)
+    document_groups = max(math.ceil(corpus_bytes / GROUP_TEXT_BYTES), tasks)
+    stretches = _stretches(rows, _Sieve(depth, document_groups))
     path_bytes = f"leaves / (leaves + {depth - 1}) * octet_length(text) * {depth}"
     count, size = (total or 0 for total in stretches.selectExpr("sum(leaves)", f"sum({path_bytes})").first())
-    waves = max(math.ceil(size / wave_bytes), 1)
-    groups = max(math.ceil(count / waves / group_suffixes), shuffle_partitions(stretches))
+    waves = max(math.ceil(size / max(WAVE_SHARE * corpus_bytes, SMALLEST_WAVE)), 1)
+    groups = max(math.ceil(count / waves / group_suffixes), tasks)
     crowded = crowded_prefixes(stretches, depth, max(count // (2 * waves * groups), SAMPLES_PER_CROWD))
-
-    def leaves(wave: int) -> DataFrame:
-        deal = functools.partial(_leaves, depth=depth, crowded=crowded, waves=waves, wave=wave)
-        return stretches.mapInArrow(deal, f"{PLACE}, prefix bigint, path binary")
-
-    for wave in range(waves):
-        ordered = leaves(wave).repartition(groups, "prefix").sortWithinPartitions("path", *DOCUMENT, "start")
-        yield _as_masks(ordered.drop("prefix").mapInArrow(functools.partial(_deep_leaves, depth=depth), LINK))
-
-    # Below a crowded whole path there is just one node. Its leaves stay where they are, and only learn the earliest.
-    earliest = leaves(waves).groupBy("path").agg(F.min(F.struct(*DOCUMENT, "start")).alias("first"))
-    earliest = earliest.selectExpr("path", *[f"first.{name} AS source_{name}" for name in (*DOCUMENT, "start")])
-    yield _as_masks(lookup(leaves(waves), settle(earliest, "crowded-nodes"), ["path"], [*DOCUMENT, "start"]))
-
-
-def _chains(masks: DataFrame) -> DataFrame:
-    """The longest runs of leaves, from `start` to before `stop`, whose sources are consecutive too."""
-    joined = masks.repartition(*DOCUMENT).groupBy(*PAIR, "base").agg(F.bit_or("mask").alias("mask"))
-    opening = f"explode(filter(sequence(0, {MASK_BITS - 1}), bit -> getbit(mask & ~(mask << 1), bit) = 1)) AS bit"
-    length = "bit_count((mask >> bit) & ~((mask >> bit) + 1))"
-    runs = joined.selectExpr("*", opening).selectExpr(*PAIR, "base + bit AS start", f"base + bit + {length} AS stop")
-    return settle(_merged(runs, PAIR), "chains")
-
-
-def _extended(chains: DataFrame) -> DataFrame:
-    """Extend chains to maximal repeats.
-
-    A chain also ends where its source itself begins to repeat something earlier. Both occurrences go on agreeing for
-    as long as their leaves have the same sources.
-    """
-    ordered = Window.partitionBy(*DOCUMENT).orderBy("start")
-    touching = {"meets_start": F.lag("stop").over(ordered), "meets_stop": F.lead("start").over(ordered)}
-    chains = chains.withColumns(touching)
-    island = F.count_if(~F.col("start").eqNullSafe(F.col("meets_start"))).over(ordered)
-    within = Window.partitionBy(*DOCUMENT, "island")
-    theirs = chains.withColumn("island", island).withColumn(
-        "edges", F.array(F.min("start").over(within), F.max("stop").over(within))
-    )
-    theirs = theirs.selectExpr(
-        "id AS source_id",
-        "variant AS source_variant",
-        "explode(edges) AS edge",
-        "struct(source_id, source_variant, shift, start, stop) AS theirs",
-    )
-    ends = "array(if(start = meets_start, start + shift, NULL), if(stop = meets_stop, stop + shift, NULL))"
-    beyond = chains.selectExpr(*PAIR, f"explode({ends}) AS edge").join(theirs, [*SOURCE, "edge"])
-    common = "struct(theirs.source_id, theirs.source_variant, shift + theirs.shift AS shift) AS origin"
-    ours = chains.select(*DOCUMENT, F.struct(*SOURCE, "shift").alias("origin"), "start", "stop")
-    agreeing = (
-        beyond.selectExpr("*", common)
-        .join(ours, [*DOCUMENT, "origin"])
-        .selectExpr(*PAIR, "greatest(start, theirs.start - shift) AS start", "least(stop, theirs.stop - shift) AS stop")
-        .where("start < stop")
-    )
-    parts = chains.selectExpr(*PAIR, "start", "stop", "true AS own").union(agreeing.selectExpr("*", "false"))
-    return _merged(parts, PAIR, F.max("own").alias("own")).where("own")
-
-
-def _repeats(rows: DataFrame, depth: int, group_suffixes: int) -> DataFrame:
-    """The ascending `repeats` of each document that has any."""
-    wave_bytes = max(WAVE_SHARE * (rows.selectExpr("sum(octet_length(text))").first()[0] or 0), SMALLEST_WAVE)
-    masks = _linked_leaves(_stretches(rows, depth), depth, group_suffixes, wave_bytes)
-    repeat = f"struct(start, stop + {depth - 1} AS end, source_id, start + shift AS source_start)"
-    repeats = _extended(_chains(functools.reduce(DataFrame.union, masks))).groupBy(*DOCUMENT)
-    return settle(repeats.agg(F.expr(f"sort_array(collect_list({repeat})) AS repeats")), "repeats")
+    links = _links(stretches, _Forest(depth, crowded, waves, groups, document_groups))
+    return maximal_repeats(functools.reduce(DataFrame.union, links), depth)
 
 
 def _without_repeats(tokens: Column) -> Column:
@@ -229,9 +192,9 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, group_suffixes:
     """One row for each input row: `doc_id`, `n_words`, `n_removed`, `kept_text` and the `repeats` that were removed.
 
     A word goes if it lies in a window of `min_words` words that also starts earlier in the input: in a document with
-    a smaller id, or further up in its own. The kept words are joined by single spaces. Each such window and its
-    earliest occurrence lie in one maximal repeat, which runs from the word `start` to before the word `end`, stands at
-    `source_start` of `source_id` too, and can't be extended at either end. Repeats may overlap.
+    a smaller id, or further up in its own. The kept words are joined by single spaces. The repeats cover those
+    windows. Each pairs the first window that is still uncovered with its earliest occurrence: it runs from the word
+    `start` to before `end`, stands at `source_start` of `source_id` too, and can't be extended at either end.
 
     A null text has no words, a text shorter than a window stays whole, and one of any length is searched whole. Null
     ids come last. Different texts with one id are different documents, ordered by a hash; equal rows are one document,

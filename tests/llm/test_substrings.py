@@ -26,12 +26,13 @@ def cleaned_one_by_one(rows, width):
 
 
 def maximal_pairs(rows, width):
-    """Each repeated window with its earliest occurrence, extended word by word in both directions."""
+    """Each repeated window that is still uncovered with its earliest occurrence, extended word by word in both directions."""
     texts, earliest, pairs = {doc_id: words_of(text) for doc_id, text in sorted(rows)}, {}, set()
     for doc_id, ours in texts.items():
+        end = 0
         for start in range(len(ours) - width + 1):
             source, at = earliest.setdefault(tuple(ours[start : start + width]), (doc_id, start))
-            if (source, at) == (doc_id, start):
+            if (source, at) == (doc_id, start) or start + width <= end:
                 continue
             theirs, shift, end = texts[source], at - start, start + width
             while min(start, start + shift) > 0 and ours[start - 1] == theirs[start + shift - 1]:

@@ -14,8 +14,7 @@ from quotelab.llm.pii.patterns import KINDS
 from quotelab.llm.pii.training import fit_tagger
 from quotelab.llm.tables import read_documents, read_labels
 from quotelab.llm.toxicity.scoring import score_toxicity
-from quotelab.llm.toxicity.training import fit_toxicity
-from quotelab.session import materialize
+from quotelab.llm.toxicity.training import fit_toxicity, labelled_examples
 
 SQL_FOLDER = Path(__file__).parent
 SHARDS = 16
@@ -90,9 +89,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's toxicity. A fifth of the ids is `held_out` from learning; an id with two labels has the higher."""
-    held_out = F.expr("coalesce(crc32(CAST(doc_id AS string)) % 5 = 0, false)")
-    docs = read_documents(spark, data_dir).select("doc_id", "text")
-    labels = read_labels(spark, data_dir).where(~held_out).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    scored = score_toxicity(docs, fit_toxicity(materialize(docs.join(labels, "doc_id"), "labelled")))
+    """Each document's toxicity. A fifth of the ids is `held_out` from learning; null ids are neither that nor learned."""
+    docs, held_out = read_documents(spark, data_dir), F.expr("coalesce(crc32(CAST(doc_id AS string)) % 5 = 0, false)")
+    scored = score_toxicity(docs, fit_toxicity(labelled_examples(docs, read_labels(spark, data_dir).where(~held_out))))
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "toxic_sentences")

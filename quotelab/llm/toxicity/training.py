@@ -22,6 +22,7 @@ from quotelab.llm.toxicity.kernel import Landmarks, Sentences
 from quotelab.llm.toxicity.scoring import EVIDENCE, PORTION_BYTES, ToxicityModel, logistic
 from quotelab.session import materialize
 
+EXAMPLES_PER_CLASS = 3000
 NOMINATIONS = 3
 NEWTON_STEPS = 50
 
@@ -141,8 +142,24 @@ def _calibration(sample: DataFrame, model: ToxicityModel, odds: float) -> tuple[
     return tuple(solution)
 
 
+def labelled_examples(docs: DataFrame, labels: DataFrame, per_class: int = EXAMPLES_PER_CLASS) -> DataFrame:
+    """The texts of at most `per_class` ids of each class in a table of labels. An id with two labels has the higher.
+
+    The ids are picked first, by their hash, and then broadcast, so no text is shuffled.
+    """
+    known = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max(F.col("toxic") != 0).alias("toxic"))
+    place = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    present = known.join(docs.select("doc_id").distinct(), "doc_id").withColumn("place", place)
+    chosen = present.where(F.col("place") <= per_class).drop("place")
+    return materialize(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "labelled")
+
+
 def fit_toxicity(
-    labelled: DataFrame, examples_per_class: int = 3000, landmarks: int = 384, cost: float = 10.0, passes: int = 3
+    labelled: DataFrame,
+    examples_per_class: int = EXAMPLES_PER_CLASS,
+    landmarks: int = 384,
+    cost: float = 10.0,
+    passes: int = 3,
 ) -> ToxicityModel:
     """Learn `toxic` (0 or 1) from at most `examples_per_class` different whole texts of each class.
 

@@ -17,12 +17,12 @@ from quotelab.plans.backtests import evaluations, scenarios, traces
 from quotelab.plans.experiments import records, results
 from quotelab.plans.fills import calibration
 from quotelab.plans.index import QUERIES
-from quotelab.plans.market import candles, ingest, replay, sessions
+from quotelab.plans.market import candles, health, ingest, replay, serving, sessions
 from quotelab.plans.traces import performance
-from quotelab.plans.training import offline, online
+from quotelab.plans.training import collection, offline, online
 from quotelab.session import get_session
 from quotelab.sources import files, store
-from quotelab.streaming import bars, episodes, orders, ticks
+from quotelab.streaming import bars, episodes, orders, paper, stalls, ticks
 from quotelab.streaming.runner import wait_for
 
 
@@ -53,6 +53,9 @@ JOBS: list[Callable] = [
     ingest.ingest_trades,
     ingest.ingest_books,
     ingest.import_vendor_files,
+    ingest.salvage_vendor_files,
+    health.repair_trades,
+    health.measure_gap_exposure,
     replay.build_trade_book_replay,
     replay.build_quote_replay,
     sessions.convert_sessions,
@@ -62,6 +65,11 @@ JOBS: list[Callable] = [
     candles.merge_candles,
     candles.build_candle_features,
     candles.build_candle_ticks,
+    serving.shelve_feeds,
+    serving.add_feed,
+    serving.read_feed,
+    serving.store_bucketed_bars,
+    serving.join_bucketed_bars,
     calibration.calibrate_fill_model,
     calibration.learn_fill_model,
     traces.backtest_baselines,
@@ -78,6 +86,7 @@ JOBS: list[Callable] = [
     performance.check_targets,
     performance.summarise_trace_files,
     performance.report_equity_curves,
+    performance.report_episode_curves,
     results.report_sweeps,
     results.report_seeds,
     results.report_episode_logs,
@@ -89,6 +98,7 @@ JOBS: list[Callable] = [
     online.train_seeds,
     online.train_risk_grid,
     online.train_symbols,
+    collection.collect_rollouts,
     offline.update_policies,
     offline.fit_critic,
     ticks.stream_ticks,
@@ -99,6 +109,8 @@ JOBS: list[Callable] = [
     orders.stream_order_executions,
     orders.stream_position_alerts,
     episodes.stream_episode_log,
+    stalls.stream_stall_alerts,
+    paper.stream_paper_trades,
     query,
     read,
     store.compact,

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from quotelab.functions.values import once
+
 # A JSON array of arrays of numbers. `from_json` would also accept nulls, "NaN" and trailing text, and would
 # convert every level. Possessive repeats keep the match linear and flat on ladders of any depth.
 _GAP = r"[ \t\r\n]*+"
@@ -25,3 +27,21 @@ def best_level(ladder: str) -> Column:
     """The numbers of the first level, null if the ladder is unreadable or the level has fewer than two."""
     level = F.expr(f"substring_index(substring_index({ladder}, ']', 1), '[', -1)")
     return F.when(is_readable(ladder) & level.contains(","), F.split(level, ",").cast("array<double>"))
+
+
+def levels(ladder: str, sign: int) -> Column:
+    """All levels as `price` and `amount`, best first, for bids (sign 1) or asks (sign -1); none if it is unreadable.
+
+    An entry is a level if its first two numbers are above 0. Of levels with one price, the first listed counts.
+    """
+
+    def ranked(entry: Column, listed: Column) -> Column:
+        return F.struct((-sign * F.get(entry, 0)).alias("rank"), listed.alias("listed"), F.get(entry, 1).alias("amount"))
+
+    def first_of_each_price(entries: Column) -> Column:
+        firsts = F.filter(entries, lambda entry, at: ~F.get(entries, at - 1)["rank"].eqNullSafe(entry["rank"]))
+        return F.transform(firsts, lambda e: F.struct(F.abs(e["rank"]).alias("price"), e["amount"].alias("amount")))
+
+    usable = F.filter(F.from_json(ladder, "array<array<double>>"), lambda e: (F.get(e, 0) > 0) & (F.get(e, 1) > 0))
+    found = once(F.sort_array(F.transform(usable, ranked)), first_of_each_price)
+    return F.coalesce(F.when(is_readable(ladder), found), F.array()).alias("levels")

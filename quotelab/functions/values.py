@@ -1,5 +1,7 @@
 """Cleaning of feed values. Feeds write NaN for missing, which Spark would sort above every number."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,6 +34,11 @@ def list_length(name: str) -> Column:
     return F.expr(f"coalesce(array_size({name}), 0)")
 
 
+def once(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)` with the value computed once per row, even where a lambda uses it for every element."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def basis_points(difference: Column, price: Column) -> Column:
     return F.try_divide(10000 * difference, price)
 

@@ -17,6 +17,7 @@ from quotelab.functions.rewards import Reward
 from quotelab.learning.experience import OBSERVATION_INPUTS, observations, trace_networks
 from quotelab.learning.network import VALUE, Network
 from quotelab.learning.practice import (
+    CARRIED,
     EPISODE_LINE,
     UPDATE_LINE,
     Practice,
@@ -34,7 +35,7 @@ from quotelab.sources.store import Store
 
 EPISODES_PER_SCORING = 64
 
-CHECKPOINT = f"timesteps bigint, updates bigint, started bigint, recent_vols array<double>, {LEARNER}"
+CHECKPOINT = f"timesteps bigint, updates bigint, started bigint, {CARRIED}, {LEARNER}"
 LEG = f"""
     symbol string, checkpoints array<struct<{CHECKPOINT}>>, updates array<struct<{UPDATE_LINE}>>,
     episodes array<struct<{EPISODE_LINE}>>
@@ -71,6 +72,7 @@ def _leg(
     def checkpoint(trainee: Trainee) -> dict:
         return {
             **vars(trainee),
+            **trainee.carried(),
             **trainee.learner.to_row(),
             "policy_id": policy_id,
             "timesteps": trainee.updates * size,
@@ -80,7 +82,7 @@ def _leg(
         (state,), episodes = states.to_pylist(), {episode.number: episode for episode in unpack_episodes(window)}
         trainee, count = Trainee(first, reward_scale=1.0), state["episodes"]
         if state["updates"]:
-            trainee = Trainee(Learner.from_row(state), 1.0, state["updates"], state["started"], state["recent_vols"])
+            trainee = Trainee(Learner.from_row(state), 1.0, state["updates"], state["started"]).carrying(state)
         last_start = trainee.started + size if count > settings.window else np.inf
         own_seed, saved, lines, finished, ends = [seed, zlib.crc32(state["symbol"].encode())], [], [], [], False
         while not ends and len(saved) < settings.checkpoints_per_leg:
@@ -95,7 +97,11 @@ def _leg(
         return pa.table([[state["symbol"]], [saved], [lines], [finished]], schema=schema)
 
     cursors = pending.selectExpr("symbol", "episodes", "coalesce(started, 0) AS started")
-    windows = lookup(packed, cursors, ["symbol"], ["episode"]).where(
+    # A window is as long as a block, so it reaches at most into the next, or around the end into the first.
+    reached = f"explode(array(0, pmod(started, episodes) div {settings.window} + step)) AS block"
+    blocks = cursors.selectExpr("*", "explode(array(0, 1)) AS step").selectExpr(reached).distinct().collect()
+    nearby = packed.where(F.col("block").isin([row["block"] for row in blocks]))
+    windows = lookup(nearby, cursors, ["symbol"], ["episode"]).where(
         f"pmod(episode - started, episodes) < {settings.window}"
     )
     sides = [fan_out(rows, "symbol").groupBy("symbol") for rows in (windows.select(packed.columns), pending)]
@@ -110,10 +116,12 @@ def latest_checkpoints(store: Store) -> DataFrame:
 def adapt(ticks: DataFrame, first: Learner, policy_id: int, settings: Adaptation, seed: int, store: Store) -> DataFrame:
     """Train each symbol that has a step from its latest checkpoint, or from `first`, and return the final ones.
 
-    A symbol's episodes are started in order, again and again. The store gets `checkpoints` by `symbol` and
-    `timesteps`, the `training_log` of every update, and the `episode_log` of every finished episode.
+    A symbol's episodes are started in order, again and again, and run on from one buffer into the next. The store gets
+    `checkpoints` by `symbol` and `timesteps`, the `training_log` of every update, and the `episode_log` of every
+    finished episode.
     """
-    packed = materialize(pack_episodes(ticks), "episodes")
+    packed = pack_episodes(ticks).withColumn("block", F.expr(f"episode div {settings.window}"))
+    packed = materialize(packed.hint("rebalance", "block"), "episodes", "block")
     budget = F.sum("ticks") if settings.timesteps is None else F.lit(settings.timesteps)
     symbols = packed.groupBy("symbol").agg(F.expr("count_if(ticks > 1) AS episodes"), budget.alias("budget"))
     symbols = symbols.where("episodes > 0")

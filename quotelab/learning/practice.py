@@ -1,7 +1,7 @@
 """One update of proximal policy optimisation, as a task does it: trade until a buffer is full, then learn from it."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
@@ -16,12 +16,22 @@ from quotelab.functions.volatility import Z_WINDOW, z_scores
 from quotelab.learning.experience import OBSERVATION_INPUTS, observations
 from quotelab.learning.network import VALUE, Network, NetworkAgent, chosen_outputs, log_chances
 from quotelab.learning.updates import Batch, Learner, Optimiser
-from quotelab.operators.backtest import FILL_DRAWS, NOISE, SLIP_DRAWS, STEP_OUTCOME, Arrays, trade_episodes
+from quotelab.operators.backtest import (
+    FILL_DRAWS,
+    MARKET_STATE,
+    NOISE,
+    SLIP_DRAWS,
+    STATE_INPUTS,
+    STEP_OUTCOME,
+    Arrays,
+    MarketState,
+    trade_episodes,
+)
 from quotelab.operators.rollouts import BUFFER_SIZE, Advantage, standardised
 from quotelab.settings import REALISTIC, MarketSettings
 
-LOG_INPUTS = ["filled_bid", "filled_ask", "pnl_fall", "stopped"]
-TRACED = [*Action._fields, *OBSERVATION_INPUTS, *STEP_OUTCOME, *LOG_INPUTS, "done"]
+LOG_INPUTS = ["filled_bid", "filled_ask", "inventory", "pnl", "reward"]
+TRACED = [*STATE_INPUTS, *OBSERVATION_INPUTS, *STEP_OUTCOME, "filled_bid", "filled_ask", "done"]
 FEWEST_LANES, MOST_LANES = 16, 256
 
 UPDATE_LINE = """
@@ -32,6 +42,11 @@ EPISODE_LINE = """
     update int, symbol string, episode bigint, episode_length bigint, pnl double, reward double, fill_rate double,
     total_trades bigint, mean_inventory double, inv_var double, max_dd double, stopped boolean
 """
+CUT_EPISODE = f"""
+    symbol string, number bigint, midprice array<double>, spread array<double>, seed array<bigint>,
+    state struct<{MARKET_STATE}>, steps struct<{", ".join(f"{name} array<double>" for name in LOG_INPUTS)}>
+"""
+CARRIED = f"recent_vols array<double>, cut struct<{CUT_EPISODE}>"
 
 
 class Episode(NamedTuple):
@@ -41,6 +56,27 @@ class Episode(NamedTuple):
     spread: np.ndarray
 
 
+class Attempt(NamedTuple):
+    """One go at an episode: the `seed` of its draws, and the `state` and logged `steps` that it has come to so far."""
+
+    episode: Episode
+    seed: Sequence[int]
+    state: MarketState = MarketState()
+    steps: Mapping[str, Sequence[float]] = dict.fromkeys(LOG_INPUTS, ())
+
+    def ticks_left(self) -> Arrays:
+        """The draws are made for the whole episode, so they are the same wherever a buffer cuts it."""
+        random, count = np.random.default_rng([part % 2**64 for part in self.seed]), len(self.episode.midprice)
+        ticks = {"t": np.arange(count), "midprice": self.episode.midprice, "spread": self.episode.spread}
+        ticks |= {name: random.random(count) for name in (*FILL_DRAWS, *NOISE)}
+        ticks |= {name: random.standard_normal(count) for name in SLIP_DRAWS}
+        return {name: values[len(self.steps["pnl"]) :] for name, values in ticks.items()}
+
+    def after(self, steps: Arrays, latency: int) -> "Attempt":
+        logged = {name: np.concatenate([self.steps[name], steps[name]]) for name in LOG_INPUTS}
+        return self._replace(state=self.state.after(steps, latency), steps=logged)
+
+
 def pack_episodes(ticks: DataFrame) -> DataFrame:
     """One row per `symbol` and `episode`, with its `ticks` counted and its prices as arrays."""
     listed = ticks.groupBy("symbol", "episode").agg(
@@ -69,7 +105,8 @@ class Practice:
 class Trainee:
     """Everything that one update hands to the next.
 
-    `started` counts the episodes begun, and `recent_vols` lets the reward's volatility window reach across buffers.
+    `started` counts the episodes begun, and `cut` is the one that the last buffer ended in, if it isn't over.
+    `recent_vols` lets the reward's volatility window reach across buffers.
     Without a `reward_scale`, the first buffer fixes one that brings the value targets to about 1; larger targets would
     let the value loss take over the layers that it shares with the policy.
     """
@@ -79,6 +116,18 @@ class Trainee:
     updates: int = 0
     started: int = 0
     recent_vols: Sequence[float] = field(default_factory=list)
+    cut: Attempt | None = None
+
+    def carried(self) -> dict:
+        """What the next buffer takes over from the last, as a row with the columns `CARRIED`."""
+        cut = self.cut and {**self.cut._asdict(), **self.cut.episode._asdict(), "state": self.cut.state._asdict()}
+        return {"recent_vols": self.recent_vols, "cut": cut}
+
+    def carrying(self, row: Mapping) -> "Trainee":
+        if cut := row["cut"]:
+            episode = Episode(cut["symbol"], cut["number"], np.array(cut["midprice"]), np.array(cut["spread"]))
+            cut = Attempt(episode, cut["seed"], MarketState(**cut["state"]), cut["steps"])
+        return replace(self, recent_vols=row["recent_vols"], cut=cut)
 
 
 class Update(NamedTuple):
@@ -87,48 +136,77 @@ class Update(NamedTuple):
     episode_lines: list[dict]
 
 
-def _trade(
-    network: Network, episodes: Sequence[Episode], market: MarketSettings, random: np.random.Generator
-) -> Arrays:
-    """The steps of the episodes, one episode after the other, under sampled actions."""
-    ticks = {
-        "t": np.concatenate([np.arange(len(episode.midprice)) for episode in episodes]),
-        "midprice": np.concatenate([episode.midprice for episode in episodes]),
-        "spread": np.concatenate([episode.spread for episode in episodes]),
-    }
-    ticks |= {name: random.random(len(ticks["t"])) for name in (*FILL_DRAWS, *NOISE)}
-    ticks |= {name: random.standard_normal(len(ticks["t"])) for name in SLIP_DRAWS}
-    ((rows, steps),) = trade_episodes(ticks, [NetworkAgent(network, market, uses_noise=True)], market, TRACED)
+def _trade(network: Network, attempts: Sequence[Attempt], market: MarketSettings) -> Arrays:
+    """The remaining steps of the attempts, one after the other, under sampled actions."""
+    parts = [attempt.ticks_left() for attempt in attempts]
+    firsts = np.cumsum([0, *(len(part["t"]) for part in parts)])
+    ticks, states = _joined(parts), {first: [attempt.state] for first, attempt in zip(firsts, attempts)}
+    agent = NetworkAgent(network, market, uses_noise=True)
+    ((rows, steps),) = trade_episodes(ticks, [agent], market, TRACED, states=states)
     return steps | {"t": ticks["t"][rows]}
 
 
-def _fill_buffer(
-    trainee: Trainee, episode_at: Callable[[int], Episode], practice: Practice, random: np.random.Generator
-) -> Arrays:
-    """The next episodes' steps, cut off at the end of the buffer. Several episodes are traded at once."""
-    parts, traded, steps = [], 0, 0
-    while (missing := practice.buffer_size - steps) > 0:
-        lanes = min(missing, MOST_LANES, max(FEWEST_LANES, math.ceil(2 * missing * traded / max(steps, 1))))
-        episodes = [episode_at(trainee.started + traded + lane) for lane in range(lanes)]
-        parts.append(_trade(trainee.learner.network, episodes, practice.market, random))
-        traded, steps = traded + lanes, steps + len(parts[-1]["t"])
-    return {name: np.concatenate([part[name] for part in parts])[: practice.buffer_size] for name in parts[0]}
+def _joined(parts: Sequence[Arrays]) -> Arrays:
+    return {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
 
 
-def _episode_line(steps: Arrays, own: slice, episode: Episode) -> dict:
-    fills, inventory = steps["filled_bid"][own] + steps["filled_ask"][own], steps["inventory"][own]
+class Buffer(NamedTuple):
+    """A buffer's steps, the observation that follows them, the attempts that ended, and the trainee afterwards."""
+
+    steps: Arrays
+    next_obs: np.ndarray
+    finished: list[Attempt]
+    trainee: Trainee
+
+
+def fill_buffer(
+    trainee: Trainee, episode_at: Callable[[int], Episode], practice: Practice, seed: Sequence[int]
+) -> Buffer:
+    """Go on with the episode that the last buffer cut, and then with those numbered `trainee.started` and on.
+
+    Several episodes are traded at once, and so beyond the buffer's end. Those steps aren't kept: the next buffer takes
+    them again from the state at the cut, with the network as it is by then.
+    """
+    size, market = practice.buffer_size, practice.market
+    resumed, parts, traded, found = [trainee.cut] if trainee.cut else [], [], 0, 0
+    attempts = list(resumed)
+    while (missing := size - found) > 0:
+        lanes = min(missing, MOST_LANES, max(FEWEST_LANES, math.ceil(2 * missing * traded / max(found, 1))))
+        first = trainee.started + len(attempts) - len(resumed)
+        attempts += [Attempt(episode_at(place), [*seed, place, 1]) for place in range(first, first + lanes)]
+        parts.append(_trade(trainee.learner.network, attempts[traded:], market))
+        traded, found = len(attempts), found + len(parts[-1]["t"])
+
+    ahead = _joined(parts)
+    steps = {name: values[:size] for name, values in ahead.items()}
+    next_obs = np.column_stack(observations({name: values[: size + 1][-1:] for name, values in ahead.items()}, market))
+    vols = np.concatenate([trainee.recent_vols, steps["vol_after"]])
+    steps["vol_z"] = z_scores(vols)[-size:]
+    steps["reward"] = practice.reward(*(steps[name] for name in Outcome._fields))
+    bounds = [0, *np.flatnonzero(steps["done"][:-1]) + 1, size]
+    used = [
+        attempt.after({name: values[own] for name, values in steps.items()}, market.latency)
+        for attempt, own in zip(attempts, map(slice, bounds, bounds[1:]))
+    ]
+    started, cut = trainee.started + len(used) - len(resumed), None if steps["done"][-1] else used.pop()
+    return Buffer(steps, next_obs, used, replace(trainee, started=started, recent_vols=vols[1 - Z_WINDOW :], cut=cut))
+
+
+def _episode_line(attempt: Attempt) -> dict:
+    steps = attempt.steps
+    fills, inventory, pnl = steps["filled_bid"] + steps["filled_ask"], steps["inventory"], steps["pnl"]
     return {
-        "symbol": episode.symbol,
-        "episode": episode.number,
+        "symbol": attempt.episode.symbol,
+        "episode": attempt.episode.number,
         "episode_length": len(fills),
-        "pnl": steps["pnl"][own][-1],
-        "reward": steps["reward"][own].sum(),
+        "pnl": pnl[-1],
+        "reward": steps["reward"].sum(),
         "fill_rate": (fills > 0).mean(),
         "total_trades": int(fills.sum()),
         "mean_inventory": inventory.mean(),
         "inv_var": inventory.var(),
-        "max_dd": steps["pnl_fall"][own].max(),
-        "stopped": bool(steps["stopped"][own][-1]),
+        "max_dd": (np.maximum.accumulate(pnl) - pnl).max(),
+        "stopped": attempt.state.stopped,
     }
 
 
@@ -139,16 +217,14 @@ def one_update(
     optimiser: Optimiser,
     seed: Sequence[int],
 ) -> Update:
-    """Fill a buffer from the episodes numbered `trainee.started` and on, and learn from it.
+    """Fill a buffer and learn from it. Where it cuts an episode, the value of the next state stands for the rest.
 
     The network learns under the normaliser that it traded with, which only then takes in the new observations. All
-    draws follow from the seed and the number of the update.
+    draws follow from the seed and the numbers of the update and the episodes.
     """
-    random = np.random.default_rng([part % 2**64 for part in (*seed, trainee.updates)])
-    steps, network = _fill_buffer(trainee, episode_at, practice, random), trainee.learner.network
-    vols = np.concatenate([trainee.recent_vols, steps["vol_after"]])
-    steps["vol_z"] = z_scores(vols)[-practice.buffer_size :]
-    steps["reward"] = rewards = practice.reward(*(steps[name] for name in Outcome._fields))
+    random, network = np.random.default_rng([part % 2**64 for part in (*seed, trainee.updates)]), trainee.learner.network
+    steps, next_obs, finished, moved_on = fill_buffer(trainee, episode_at, practice, seed)
+    rewards = steps["reward"]
 
     estimator, obs = practice.advantage, np.column_stack(observations(steps, practice.market))
     horizon = 1 / max(1 - estimator.discount * estimator.smoothing, 0.001)
@@ -156,25 +232,23 @@ def one_update(
     inputs = network.normalise(obs) if practice.market.normalise else obs
     outputs = network.outputs(inputs)
     chosen = chosen_outputs(np.column_stack([steps[name] for name in Action._fields]).astype(int))
-    advantage = estimator.of(scale * rewards, outputs[:, VALUE], steps["done"])
+    last_value = network.outputs(network.normalise(next_obs) if practice.market.normalise else next_obs)[0, VALUE]
+    advantage = estimator.of(scale * rewards, outputs[:, VALUE], steps["done"], last_value)
     old_log_prob = np.take_along_axis(log_chances(outputs), chosen, axis=1).sum(axis=1)
     buffer = Batch(inputs, chosen, old_log_prob, standardised(advantage), advantage + outputs[:, VALUE])
     learner, progress = trainee.learner.after(buffer, optimiser, random)
     if practice.market.normalise:
         learner = replace(learner, network=learner.network.having_seen(len(obs), obs.mean(axis=0), obs.var(axis=0)))
 
-    number, starts, ends = trainee.updates + 1, np.flatnonzero(steps["t"] == 0), np.flatnonzero(steps["done"]) + 1
-    finished = [
-        {"update": number, **_episode_line(steps, own, episode_at(position))}
-        for position, own in enumerate(map(slice, starts, ends), trainee.started)
-    ]
+    number = trainee.updates + 1
     line = {
         "update": number,
         "timesteps": number * practice.buffer_size,
-        "episodes": len(starts),
+        "episodes": moved_on.started - trainee.started,
         "reward": rewards.mean(),
         **progress._asdict(),
         "learning_rate": optimiser.learning_rate,
         "entropy_coef": optimiser.objective.entropy_weight,
     }
-    return Update(Trainee(learner, scale, number, trainee.started + len(starts), vols[1 - Z_WINDOW :]), line, finished)
+    episode_lines = [{"update": number, **_episode_line(attempt)} for attempt in finished]
+    return Update(replace(moved_on, learner=learner, reward_scale=scale, updates=number), line, episode_lines)

@@ -2,7 +2,8 @@
 
 The episodes are dealt into shards by a hash. In each cycle, every worker of a run takes the next shard and makes a
 fixed number of updates on it, and Spark averages the workers' weights and Adam moments. Workers are numbered by the
-data, so the result doesn't depend on the cluster. Every cycle is committed, and training resumes where it stopped.
+data, so the result doesn't depend on the cluster. A worker carries the episode that it is in over to its next cycle.
+Every cycle is committed, and training resumes where it stopped.
 """
 
 import itertools
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from quotelab.learning import experience
 from quotelab.learning.network import TEAM_SIZE, Network
 from quotelab.learning.practice import (
+    CARRIED,
     EPISODE_LINE,
     UPDATE_LINE,
     Practice,
@@ -38,8 +40,9 @@ HASH_ORDER = Series(["corpus"], ["draw", "symbol", "episode"], slice_width=2**52
 TRAINING_LOG = f"policy_id bigint, {UPDATE_LINE}, eval_sharpe double, eval_pnl double"
 WORK = f"""
     policy_id bigint, worker int, weight double, state array<double>, reward_scale double, diverged boolean,
-    updates array<struct<{UPDATE_LINE}>>, episodes array<struct<{EPISODE_LINE}>>
+    updates array<struct<{UPDATE_LINE}>>, episodes array<struct<{EPISODE_LINE}>>, {CARRIED}
 """
+WORKER = ["policy_id", "worker"]
 RUNS = """
     policy_id bigint, seed int, lambda_inv double, soft_limit int, status string, error_text string,
     updates int, timesteps bigint, best_update int
@@ -55,7 +58,8 @@ class TrainingSettings(Practice):
         sync_every: the updates in a cycle, after which the workers are averaged.
         workers: how many train a run side by side; by default the square root of the number of shards.
         hold_out_every: one episode in so many is kept for evaluations.
-        evaluate_every: cycles between evaluations, after which the best network so far is kept.
+        evaluate_every: cycles between evaluations, after which the best network so far is kept. Where the data makes
+            the schedule longer than `timesteps`, they are spread out in proportion, so their number doesn't grow.
         patience: evaluations in a row without a better Sharpe ratio that end a run.
         max_kl: divergence within one update that ends a run.
     """
@@ -74,6 +78,18 @@ class TrainingSettings(Practice):
     patience: int | None = None
     max_kl: float | None = None
 
+    def __post_init__(self):
+        if self.sync_every * self.buffer_size < self.market.episode_length:
+            raise ValueError("the buffers of a cycle must hold a whole episode; raise sync_every or buffer_size")
+
+    @property
+    def least_cycles(self) -> int:
+        return math.ceil(self.timesteps / (self.sync_every * self.buffer_size))
+
+    def evaluates_after(self, cycles_done: int, updates: int) -> bool:
+        stretch = math.ceil(updates / self.sync_every / max(self.least_cycles, self.evaluate_every or 1))
+        return bool(self.evaluate_every) and cycles_done % (self.evaluate_every * stretch) == 0
+
     def optimiser(self, updates_done: int, updates: int) -> Optimiser:
         """The first of the updates uses the start of each decay, and the last one its end."""
         progress = updates_done / max(updates - 1, 1)
@@ -136,26 +152,24 @@ class Syllabus:
         )
         count, every = packed.count(), settings.hold_out_every
         training = count - math.ceil(count / every) if count > 1 else count
-        shard_episodes = settings.sync_every * max(1, settings.buffer_size // settings.market.episode_length)
+        shard_episodes = settings.sync_every * settings.buffer_size // settings.market.episode_length
         rota = Rota.of(math.ceil(training / shard_episodes), settings.workers)
         rank = F.expr(f"{POSITION} - {POSITION} div {every} - 1")
         shards = packed.where(f"{POSITION} % {every} != 0 OR {count} = 1").withColumns(rota.places(rank))
         held_out = packed.where(f"{POSITION} % {every} = 0").selectExpr(
             "symbol", "episode", "posexplode(arrays_zip(midprice, spread)) AS (t, tick)"
         )
-        cycles = max(rota.turns, math.ceil(settings.timesteps / (settings.sync_every * settings.buffer_size)))
+        held_out = materialize(held_out.select("symbol", "episode", "t", "tick.*"), "held-out")
         shards = materialize(shards.hint("rebalance", "turn"), "shards", "turn")
-        return cls(
-            shards, held_out.select("symbol", "episode", "t", "tick.*"), rota.turns, cycles * settings.sync_every
-        )
+        return cls(shards, held_out, rota.turns, max(rota.turns, settings.least_cycles) * settings.sync_every)
 
 
 def train(syllabus: Syllabus, planned: Sequence[Run], settings: TrainingSettings, store: Store) -> DataFrame:
     """Train or resume the runs, whose policy ids count from 1, and return how each of them ended.
 
     The store gets `checkpoints` (the latest networks with their optimiser state; its history has those of every cycle,
-    by `timesteps`), `best` (the best evaluated ones), `episode_log` and `training_log`. A run that fails doesn't affect
-    the others.
+    by `timesteps`), `best` (the best evaluated ones), `workers` (the episodes that they are in), `episode_log` and
+    `training_log`. A run that fails doesn't affect the others.
     """
     runs = dict(enumerate(_resumed(planned, store), 1))
 
@@ -191,31 +205,41 @@ def _current_learners(runs: dict[int, Run], settings: TrainingSettings, store: S
 
 
 def _work(
-    syllabus: Syllabus, turn: int, runs: dict[int, Run], learners: dict[int, Learner], settings: TrainingSettings
+    syllabus: Syllabus,
+    cycle: int,
+    runs: dict[int, Run],
+    learners: dict[int, Learner],
+    carried: DataFrame,
+    settings: TrainingSettings,
 ) -> DataFrame:
     """One row per run and worker, after the cycle's updates on its shard. A worker that diverges stops there."""
     schema, planned = arrow_schema(WORK), syllabus.updates
 
-    def practise(group: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
+    def practise(group: tuple[pa.Scalar, ...], shard: pa.Table, before: pa.Table) -> pa.Table:
         (key, worker), episodes = (part.as_py() for part in group), unpack_episodes(shard.sort_by(POSITION))
+        if not episodes:
+            return pa.Table.from_pylist(before.to_pylist(), schema)
         run = runs[key]
         trainee, lines, finished, diverged = Trainee(learners[key], run.reward_scale, run.updates), [], [], False
+        for row in before.to_pylist():
+            trainee = trainee.carrying(row)
         while len(lines) < settings.sync_every and not diverged and trainee.learner.network.is_finite():
             trainee, line, episode_lines = one_update(
                 trainee,
                 lambda position: episodes[position % len(episodes)],
                 run.adjust(settings),
                 settings.optimiser(trainee.updates, planned),
-                seed=[run.seed, worker],
+                seed=[run.seed, worker, cycle],
             )
             lines, finished = [*lines, line], finished + episode_lines
             diverged = settings.max_kl is not None and line["kl_div"] > settings.max_kl
         row = key, worker, 1.0, trainee.learner.state(), trainee.reward_scale, diverged, lines, finished
-        return pa.table([[value] for value in row], schema=schema)
+        return pa.table([[value] for value in (*row, *trainee.carried().values())], schema=schema)
 
-    shards = syllabus.shards.where(F.col("turn") == turn).withColumn("policy_id", F.explode(F.lit(list(runs))))
-    work = fan_out(shards, "policy_id", "worker").groupBy("policy_id", "worker").applyInArrow(practise, WORK)
-    return materialize(work, "training-cycle")
+    shards = syllabus.shards.where(F.col("turn") == cycle % syllabus.turns)
+    shards = shards.withColumn("policy_id", F.explode(F.lit(list(runs)).cast("array<bigint>")))
+    sides = [fan_out(rows, *WORKER).groupBy(*WORKER) for rows in (shards, carried)]
+    return materialize(sides[0].cogroup(sides[1]).applyInArrow(practise, WORK), "training-cycle")
 
 
 def _update_lines(work: DataFrame) -> list[dict]:
@@ -237,7 +261,11 @@ def _cycle(
 ) -> dict[int, Learner]:
     """Take runs that have come equally far one cycle further, write the results, and return their new learners."""
     number = next(iter(runs.values())).updates // settings.sync_every
-    work = _work(syllabus, number % syllabus.turns, runs, learners, settings)
+    nobody = small_table(draft.spark, [], f"policy_id bigint, worker int, {CARRIED}")
+    workers, in_team = draft.read("workers") if "workers" in draft else nobody, F.col("policy_id").isin(list(runs))
+    work = _work(syllabus, number, runs, learners, workers.where(in_team), settings)
+    draft.replace("workers", work.select(*workers.columns).union(workers.where(~in_team)))
+    work = work.where("weight > 0")
     draft.append("episode_log", work.select("policy_id", F.inline("episodes")), "csv")
     lines, learners, log = _update_lines(work), averaged(work, learners), {}
     for key, run in runs.items():
@@ -256,7 +284,7 @@ def _cycle(
         rows = [(learners[key], {"policy_id": key, "timesteps": runs[key].timesteps}) for key in keys]
         draft.upsert(name, learner_table(draft.spark, rows, "timesteps bigint"), ["policy_id"])
 
-    if settings.evaluate_every and (number + 1) % settings.evaluate_every == 0:
+    if settings.evaluates_after(number + 1, syllabus.updates):
         networks = {key: learners[key].network for key in log}
         outcomes = experience.evaluate(syllabus.held_out, ["symbol"], networks, settings.market)
         for row in network_figures(outcomes).collect():

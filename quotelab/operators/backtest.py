@@ -2,16 +2,17 @@
 
 That makes the steps of an episode sequential, but episodes don't depend on each other. Spark deals them out
 to tasks and makes all random draws; a task then advances hundreds of episodes and all agents together, one
-array operation per step.
+array operation per step. An episode can also be paused at any tick, and taken up again from its `MarketState`.
 """
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import BooleanType, DoubleType, IntegerType, StringType, StructField, StructType
@@ -32,6 +33,8 @@ OBSERVED = ("mid", "spread", "mid_return", "vol", "diff_vol")
 NOISE = tuple(f"{name}_noise" for name in Action._fields)
 FILL_DRAWS = tuple(f"{side}_draw" for side in SIDES)
 SLIP_DRAWS = tuple(f"{side}_slip" for side in SIDES)
+BOOKS = ("inventory", "cash", "pnl")
+STATE_INPUTS = (*BOOKS, "stopped", "mid", "mid_after", *Action._fields)
 
 # The trace columns from which any reward can be worked out.
 STEP_OUTCOME = tuple("vol_after" if name == "vol_z" else name for name in Outcome._fields)
@@ -51,6 +54,32 @@ STEP_TYPES = {
 # Steps of all agents that a task works on at once. This bounds its memory at about 200 MB.
 STEPS_IN_MEMORY = 1_000_000
 
+MARKET_STATE = "inventory double, cash double, pnl double, stopped boolean, mids array<double>, queue array<array<int>>"
+
+
+class MarketState(NamedTuple):
+    """All that an agent's episode remembers when it reaches a tick. The default is that of a new episode.
+
+    `mids` is the price window up to that tick, as fills have shifted it, and `queue` holds the actions that are still
+    on their way to the market, oldest first.
+    """
+
+    inventory: float = 0.0
+    cash: float = 0.0
+    pnl: float = 0.0
+    stopped: bool = False
+    mids: Sequence[float] = ()
+    queue: Sequence[Sequence[int]] = ()
+
+    def after(self, steps: Arrays, latency: int) -> "MarketState":
+        """The state after the episode's next steps, given by their `STATE_INPUTS`."""
+        if not len(steps["mid"]):
+            return self
+        mids = [*self.mids[:-1], *steps["mid"][-PRICE_WINDOW:].tolist(), float(steps["mid_after"][-1])]
+        picked = np.column_stack([steps[name][-latency - 1 :] for name in Action._fields]).astype(int).tolist()
+        books = [float(steps[name][-1]) for name in BOOKS]
+        return MarketState(*books, bool(steps["stopped"][-1]), mids[-PRICE_WINDOW:], [*self.queue, *picked][-latency - 1 :])
+
 
 @dataclass(frozen=True)
 class _SeesLessInventory:
@@ -76,6 +105,17 @@ def baselines(names: Iterable[str], settings: MarketSettings) -> dict[str, Agent
         raise ValueError(f"unknown agent {error}; choose from {list(known)}") from None
 
 
+def step_draws(keys: Sequence[str], agents: Iterable[Agent], settings: MarketSettings, seed: int | str) -> dict[str, Column]:
+    """The draws of each tick. They follow from its place alone, so it doesn't matter where an episode is paused."""
+    draws = PortableDraws(seed, *keys, "episode", "t")
+    drawn = {column: draws.unit(side) for column, side in zip(FILL_DRAWS, SIDES)}
+    if settings.slippage:
+        drawn |= {column: draws.normal(side) for column, side in zip(SLIP_DRAWS, SIDES)}
+    if any(getattr(agent, "uses_noise", False) for agent in agents):
+        drawn |= {column: draws.unit(name) for column, name in zip(NOISE, Action._fields)}
+    return drawn
+
+
 def backtest(
     episodes: DataFrame,
     keys: Sequence[str],
@@ -106,12 +146,7 @@ def backtest(
         return scored.withColumn("reward", reward).select(*run, "episode", "t", *columns)
 
     step = [*run[1:], "episode", "t"]
-    draws = PortableDraws(seed, *keys, "episode", "t")
-    drawn = {column: draws.unit(side) for column, side in zip(FILL_DRAWS, SIDES)}
-    if settings.slippage:
-        drawn |= {column: draws.normal(side) for column, side in zip(SLIP_DRAWS, SIDES)}
-    if any(getattr(agent, "uses_noise", False) for agent in agents.values()):
-        drawn |= {column: draws.unit(name) for column, name in zip(NOISE, Action._fields)}
+    drawn = step_draws(keys, agents.values(), settings, seed)
     given = ["midprice", "spread", *fill_parameters]
     inputs = ["t", *given, *drawn]
     arrow_types = {name: to_arrow_type(STEP_TYPES[name]) for name in columns}
@@ -139,14 +174,22 @@ def trade_episodes(
     settings: MarketSettings,
     columns: Sequence[str],
     fill_parameters: Sequence[str] = (),
+    states: Mapping[int, Sequence[MarketState]] | None = None,
 ) -> Iterator[tuple[np.ndarray, Arrays]]:
-    """Trade whole episodes with their draws. Gives for each agent the ticks that were steps, and their trace."""
-    row_of, has_successor = _layout(ticks["t"])
-    market = {name: values[row_of] for name, values in ticks.items() if name != "t"}
+    """Trade episodes with their draws. Gives for each agent the ticks that were steps, and their trace.
+
+    An episode begins at each tick 0. A paused one is taken up at each row that `states` lists, with a state for every
+    agent. Falls are measured from an episode's first given tick, and `done` marks its last step among those given.
+    """
+    states = states or {}
+    row_of, has_successor = _layout(ticks["t"], list(states))
+    market = {name: values[row_of] for name, values in ticks.items()}
     if by_episode := {name: market[name][0] for name in fill_parameters}:
         settings = replace(settings, fill_model=replace(settings.fill_model, **by_episode))
+    by_lane = dict(zip(np.searchsorted(row_of[0], list(states)), states.values()))
     with np.errstate(divide="ignore", invalid="ignore"):
-        trace, live = _advance(market, has_successor, agents, settings)
+        trace = _opened(market, len(agents), by_lane, settings.latency)
+        live = _advance(trace, market, has_successor, agents, settings)
     trace = {column: _derive(column, trace, settings) for column in columns}
     for index in range(len(agents)):
         lane, t = np.nonzero(live[:, index].T)
@@ -154,30 +197,55 @@ def trade_episodes(
         yield row_of[t, lane], {column: values.take(cells) for column, values in trace.items()}
 
 
-def _layout(t: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _layout(t: np.ndarray, resumed: list[int]) -> tuple[np.ndarray, np.ndarray]:
     """By tick and episode: the row that holds it (the last one beyond the end), and whether another follows."""
-    if t[0] != 0 or ((np.diff(t) != 1) & (t[1:] != 0)).any():
+    opens = t == 0
+    opens[resumed] = True
+    if not opens[0] or ((np.diff(t) != 1) & ~opens[1:]).any():
         raise ValueError("the ticks of an episode must be numbered from 0 without gaps")
-    starts = np.flatnonzero(t == 0)
+    starts = np.flatnonzero(opens)
     last = np.diff(starts, append=len(t)) - 1
     ticks = np.arange(last.max() + 1)[:, None]
     return starts + np.minimum(ticks, last), ticks < last
 
 
-def _advance(
-    market: Arrays, has_successor: np.ndarray, agents: Sequence[Agent], settings: MarketSettings
-) -> tuple[Arrays, np.ndarray]:
-    """Run all episodes in step. Returns the trace and which steps took place, by tick, agent and episode."""
-    shape = (len(has_successor), len(agents), has_successor.shape[1])
-    trace = defaultdict(lambda: np.zeros(shape))
+def _log_returns(earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
+    return np.log(np.where(np.minimum(earlier, later) > 0, later / earlier, 1.0))
+
+
+def _opened(market: Arrays, agents: int, states: Mapping[int, Sequence[MarketState]], latency: int) -> Arrays:
+    """A blank trace by tick, agent and episode. Its `window` and `queued` arrays begin with what came before it."""
+    ticks, *lanes = shape = (len(market["t"]), agents, market["t"].shape[1])
+    mids, queue = np.zeros((PRICE_WINDOW - 1 + ticks, *lanes)), np.zeros((len(Action._fields), latency + 1 + ticks, *lanes))
+    trace = defaultdict(lambda: np.zeros(shape), window_mid=mids, mid=mids[PRICE_WINDOW - 1 :])
     trace["mid"][:] = market["midprice"][:, None]
     trace["spread"] = np.broadcast_to(market["spread"][:, None], shape)
-    live = np.zeros(shape, bool)
-    inventory, cash, pnl = np.zeros((3, *shape[1:]))
-    trading = np.ones(shape[1:], bool)
+    opening = np.zeros((len(BOOKS) + 1, *lanes))
+    for lane, by_agent in states.items():
+        for agent, state in enumerate(by_agent):
+            opening[:, agent, lane] = state[: len(opening)]
+            mids[PRICE_WINDOW - len(state.mids) : PRICE_WINDOW, agent, lane] = state.mids
+            queue[:, latency + 1 - len(state.queue) : latency + 1, agent, lane] = np.transpose(state.queue)
+    trace["window_return"] = np.zeros_like(mids)
+    trace["window_return"][1:PRICE_WINDOW] = _log_returns(mids[: PRICE_WINDOW - 1], mids[1:PRICE_WINDOW])
+    for name, queued in zip(Action._fields, queue):
+        trace[f"queued_{name}"], trace[name] = queued, queued[latency + 1 :]
+    trace.update({f"opening_{name}": values for name, values in zip(MarketState._fields, opening)})
+    return trace
 
-    for t in range(shape[0]):
-        _observe(t, trace, settings)
+
+def _advance(
+    trace: Arrays, market: Arrays, has_successor: np.ndarray, agents: Sequence[Agent], settings: MarketSettings
+) -> np.ndarray:
+    """Run all episodes in step, filling in the trace. Returns which steps took place."""
+    live, trading = np.zeros(trace["mid"].shape, bool), trace["opening_stopped"] == 0
+    inventory, cash, pnl = (trace[f"opening_{name}"] for name in BOOKS)
+    elapsed = market["t"] / settings.episode_length
+    for draw in FILL_DRAWS:
+        market[draw][market["t"] <= settings.latency] = np.inf
+
+    for t in range(len(live)):
+        _observe(t, market["t"][t], trace, settings)
         live[t] = trading = trading & has_successor[t]
         if not trading.any():
             break
@@ -189,36 +257,41 @@ def _advance(
                     **{name: trace[name][t, i][lanes] for name in OBSERVED},
                     inventory=inventory[i][lanes],
                     pnl=pnl[i][lanes],
-                    elapsed=t / settings.episode_length,
+                    elapsed=elapsed[t][lanes],
                     noise=Action(*(draws[lanes] for draws in noise)) if noise else None,
                 )
                 for name, picked in zip(Action._fields, agent(state)):
                     trace[name][t, i][lanes] = picked
 
-        if t > settings.latency:
-            bought, paid, shift = _execute(t, trace, market, settings)
-            inventory, cash = inventory + bought, cash - paid
-            trace["mid"][t + 1] += shift
+        bought, paid, shift = _execute(t, trace, market, settings)
+        inventory, cash = inventory + bought, cash - paid
+        trace["mid"][t + 1] += shift
         trace["inventory"][t], trace["cash"][t] = inventory, cash
         trace["pnl"][t] = pnl = cash + inventory * trace["mid"][t + 1]
         trace["stopped"][t] = stopped = settings.limits.breached(inventory, pnl)
         trading = trading & ~stopped
 
     trace["done"] = ~np.roll(live, -1, axis=0)
-    return trace, live
-
-
-def _observe(t: int, trace: Arrays, settings: MarketSettings) -> None:
-    """Record the return and the volatility at `t`, which depend on how earlier fills shifted the midprice."""
-    if t == 0:
-        return
-    mids, oldest = trace["mid"], max(0, t + 1 - PRICE_WINDOW)
-    growth = mids[t] / mids[t - 1]
-    trace["mid_return"][t], trace["log_return"][t] = growth - 1, np.log(np.where(growth > 0, growth, 1.0))
-    if t + 1 >= WARM_PRICES:
-        trace["vol"][t] = ANNUALISER * trace["log_return"][oldest + 1 : t + 1].std(axis=0)
+    return live
+
+
+def _observe(t: int, age: np.ndarray, trace: Arrays, settings: MarketSettings) -> None:
+    """Record the return and the volatility at `t`, which depend on how earlier fills shifted the midprice.
+
+    `age` is the number of ticks that each episode has had before.
+    """
+    mids, returns = trace["window_mid"][t : t + PRICE_WINDOW], trace["window_return"][t + 1 : t + PRICE_WINDOW]
+    returns[-1] = _log_returns(mids[-2], mids[-1])
+    trace["mid_return"][t] = np.where(age > 0, mids[-1] / mids[-2] - 1, 0.0)
+    known, count = np.arange(len(returns), 0, -1)[:, None, None] <= age, age.clip(1, len(returns))
+
+    def deviation(moves: np.ndarray) -> np.ndarray:
+        gaps = (moves - moves.sum(axis=0) / count) * known
+        return np.sqrt((gaps * gaps).sum(axis=0) / count)
+
+    trace["vol"][t] = ANNUALISER * (age + 1 >= WARM_PRICES) * deviation(returns)
     if settings.feature_set == "market":
-        trace["diff_vol"][t] = np.diff(mids[oldest : t + 1], axis=0).std(axis=0)
+        trace["diff_vol"][t] = deviation(np.diff(mids, axis=0) * known)
 
 
 def _execute(t: int, trace: Arrays, market: Arrays, settings: MarketSettings) -> tuple[np.ndarray, ...]:
@@ -227,11 +300,10 @@ def _execute(t: int, trace: Arrays, market: Arrays, settings: MarketSettings) ->
     Returns the quantity bought, the cash paid, and the shift of the next midprice, which follows the ask if
     both sides fill.
     """
-    picked = t - settings.latency - 1
-    quantity, vol = quotes.quantity(trace["size_idx"][picked]), trace["vol"][t]
+    quantity, vol = quotes.quantity(trace["queued_size_idx"][t]), trace["vol"][t]
     bought = paid = shift = 0.0
     for side, sign in SIDES.items():
-        distance = quotes.distance(trace[f"{side}_off"][picked])
+        distance = quotes.distance(trace[f"queued_{side}_off"][t])
         filled = market[f"{side}_draw"][t] < settings.fill_model(distance, vol)
         price = quotes.quote_price(sign, trace["mid"][t], market["spread"][t], distance)
         if settings.slippage:
@@ -250,7 +322,7 @@ def _derive(column: str, trace: Arrays, settings: MarketSettings) -> np.ndarray:
         case ["exec", side]:
             return np.where(trace[f"filled_{side}"], trace[f"{side}_price"], np.nan)
         case ["qty"]:
-            return quotes.quantity(np.roll(trace["size_idx"], settings.latency + 1, axis=0))
+            return quotes.quantity(trace["queued_size_idx"][: len(trace["mid"])])
         case ["reward"]:
             return settings.reward(**{name: _derive(name, trace, settings) for name in settings.reward.inputs})
         case ["traded", "value"]:
@@ -261,9 +333,9 @@ def _derive(column: str, trace: Arrays, settings: MarketSettings) -> np.ndarray:
             edges = [trace[f"filled_{side}"] * sign * (mid - trace[f"{side}_price"]) for side, sign in SIDES.items()]
             return _derive("qty", trace, settings) * sum(edges)
         case [name, "change"]:
-            return np.diff(trace[name], axis=0, prepend=0.0)
+            return np.diff(trace[name], axis=0, prepend=trace[f"opening_{name}"][None])
         case [name, "before"]:
-            return np.insert(trace[name][:-1], 0, 0.0, axis=0)
+            return np.insert(trace[name][:-1], 0, trace[f"opening_{name}"], axis=0)
         case [name, "after"]:
             return np.roll(trace[name], -1, axis=0)
         case [name, "fall"]:

@@ -34,6 +34,14 @@ def trade_bars(trades: DataFrame, bin_us: int, keys: Sequence[str] = tuple(SESSI
     )
 
 
+def book_bars(books: DataFrame, bin_us: int) -> DataFrame:
+    """One row per session and bin that has a snapshot: their number, and the last best bid and ask that any of them has."""
+    tops = with_top_of_book(with_session_date(books)).select(*SESSION, "snapshot_id", "ts_us", *TOP_OF_BOOK).distinct()
+    closing = [last_known(name, "ts_us", "snapshot_id").alias(name) for name in TOP_OF_BOOK]
+    bins = tops.groupBy(*SESSION, bin_start(F.col("ts_us"), bin_us).alias("bin"))
+    return bins.agg(F.count("*").alias("snapshots"), *closing)
+
+
 def add_to_stored_bars(new: DataFrame, stored: DataFrame, keys: Sequence[str], summed: Sequence[str]) -> DataFrame:
     """Bars of new rows, each combined with the highest `version` of the stored bar of its key, if any.
 

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotelab.functions.clock import MINUTE
 from quotelab.functions.draws import Draws
 from quotelab.functions.values import is_positive, list_length, nan_to_null
-from quotelab.operators.feeds import SESSION, TICKS, tradable_ticks, with_defaults
+from quotelab.operators.feeds import DEFAULT_SIZE, SESSION, TICKS, tradable_ticks, with_defaults
 from quotelab.operators.series import POSITION, Series
 from quotelab.settings import MarketSettings
 
-DEFAULT_SIZE = 100.0
+# A replay table has one row for each bin, of a millisecond or more.
+SESSION_BINS = Series(SESSION, ["ts"], slice_width=5 * MINUTE)
 
 
 def consecutive(ticks: DataFrame, series: Series, length: int, warmup: int) -> DataFrame:
@@ -28,7 +30,7 @@ def consecutive(ticks: DataFrame, series: Series, length: int, warmup: int) -> D
 
 def quote_episodes(ticks: DataFrame, length: int = 1000, warmup: int = 100) -> DataFrame:
     """Each symbol's episodes, with just the prices that a back-test needs."""
-    return consecutive(tradable_ticks(ticks), TICKS, length, warmup)
+    return consecutive(tradable_ticks(ticks), TICKS.fitted(ticks), length, warmup)
 
 
 def quote_episodes_with_depth(ticks: DataFrame, length: int = 1000, warmup: int = 100) -> DataFrame:
@@ -36,13 +38,13 @@ def quote_episodes_with_depth(ticks: DataFrame, length: int = 1000, warmup: int
     size = F.lit(DEFAULT_SIZE)
     complete = with_defaults(ticks, {"bid_size": size, "ask_size": size, "trades": F.array()})
     depth = [*nan_to_null("bid_size", "ask_size"), list_length("trades").alias("num_trades")]
-    return consecutive(tradable_ticks(complete, *depth), TICKS, length, warmup)
+    return consecutive(tradable_ticks(complete, *depth), TICKS.fitted(ticks), length, warmup)
 
 
 def session_episodes(replay: DataFrame, length: int = 1000, warmup: int = 50) -> DataFrame:
     """The episodes of each session of a trade-and-book replay table."""
     usable = replay.where(is_positive("midprice", "spread")).select(*SESSION, "ts", "midprice", "spread")
-    return consecutive(usable, Series(SESSION, ["ts"]), length, warmup)
+    return consecutive(usable, SESSION_BINS, length, warmup)
 
 
 def sampled_episodes(
@@ -78,7 +80,8 @@ def sampled_episodes(
         .selectExpr("*", f"explode(sequence(start_pos div {length}, last_pos div {length})) AS block")
     )
     return (
-        TICKS.number(usable)
+        TICKS.fitted(ticks)
+        .number(usable)
         .withColumn("block", F.expr(f"{POSITION} div {length}"))
         .join(windows, ["symbol", "block"])
         .where(f"{POSITION} BETWEEN start_pos AND last_pos")

@@ -13,6 +13,7 @@ from quotelab.operators.runs import EPISODE, with_run
 # The risk grid: inventory penalties, soft position limits and seeds.
 SWEEP_PENALTIES = (0.0025, 0.003, 0.0035)
 SWEEP_LIMITS = (25, 30, 40)
+USUAL_SEEDS = (11, 23, 37)
 SWEEP_SEEDS = (11, 23)
 GRID_POINT = ["lambda_inv", "soft_limit", "trial"]
 

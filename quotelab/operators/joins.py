@@ -2,29 +2,57 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from quotelab.operators.series import Series, latest, upcoming
+from quotelab.session import SHUFFLE_PARTITIONS, materialize
 
 BROADCAST_BYTES = 32 * 2**20
-SALTS = 16
+
+# Spark estimates a plan by the compressed size of its files, which their rows may exceed many times.
+ESTIMATE_MARGIN = 16
+
+# Each width of an interval join's bins is this power of two times the one before.
+WIDTH_BITS = 3
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    match kind:
+        case StructType():
+            return sum((_bytes_of(value[field.name], field.dataType) for field in kind), F.lit(8))
+        case StringType() | BinaryType():
+            return 8 + F.zeroifnull(F.octet_length(value))
+        case ArrayType():
+            return 8 + F.zeroifnull(F.aggregate(value, F.lit(0), lambda sum, x: sum + _bytes_of(x, kind.elementType)))
+    return F.lit(8)
 
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows with a much smaller table that may still grow with the data.
+    """Join rows with a much smaller table that may still grow with the data. The table is computed once.
 
-    The table is measured first, and broadcast if it is small. Otherwise each key is salted with the
-    `spread_by` columns of the rows, and adaptive execution splits what is still too large.
+    Unless Spark's statistics already show it to be tiny, it is stored and measured, and broadcast if small. Otherwise
+    each key is salted with the `spread_by` columns of the rows, into as many parts as its rows would fill partitions.
     """
-    size = table.selectExpr("sum(octet_length(to_json(struct(*))))").collect()[0][0] or 0
-    if size <= BROADCAST_BYTES:
-        return rows.join(F.broadcast(table), list(keys), how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
-    copies = table.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt")
-    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    keys = list(keys)
+    if table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() * ESTIMATE_MARGIN <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(table), keys, how)
+    size = F.sum(_bytes_of(F.struct(*table.columns), table.schema)).alias("bytes")
+    table = materialize(table.observe(measured := Observation(), size), "lookup")
+    if (measured.get.get("bytes") or 0) <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(table), keys, how)
+
+    counts = materialize(rows.groupBy(*keys).agg(F.count("*").alias("_rows")), "key-counts")
+    per_partition = (counts.agg(F.sum("_rows")).first()[0] or 1) / int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    # There are fewer of these keys than partitions.
+    hot = F.broadcast(counts.select(*keys, F.ceil(F.col("_rows") / per_partition).alias("_salts")).where("_salts > 1"))
+    salts = F.coalesce("_salts", F.lit(1))
+    salted = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
+    copies = table.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.drop("_salts").join(copies.drop("_salts").hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def asof_join(
@@ -35,15 +63,37 @@ def asof_join(
     event_id: str,
     before: str | None = None,
     after: str | None = None,
+    sized_by: Sequence[DataFrame] = (),
 ) -> DataFrame:
     """Attach to each row its neighbouring events of the same key, as structs of the events' columns.
 
     The column named by `before` gets the last event at or before the row's time, and the one named by `after`
     the first event strictly after it; either is null without one. Events at equal times go by `event_id`.
+    Slices are cut by the keys and times of both sides, or of the cheaper tables `sized_by` that those derive from.
     """
     payload = ", ".join(name for name in events.columns if name not in keys)
-    events = events.selectExpr(*keys, time, "0 AS _side", f"{event_id} AS _id", f"struct({payload}) AS _event")
-    timeline = rows.selectExpr("*", "1 AS _side").unionByName(events, allowMissingColumns=True)
+    own, other = (side.select(*keys, time) for side in sized_by or (rows, events))
+    places = own.selectExpr("*", "1 AS _side", "0L AS _id").union(other.selectExpr("*", "0", "0L"))
+    events = events.selectExpr(*keys, time, "0 AS _side", f"bigint({event_id}) AS _id", f"struct({payload}) AS _event")
+    timeline = rows.selectExpr("*", "1 AS _side", "0L AS _id").unionByName(events, allowMissingColumns=True)
     wanted = {name: pick("_event") for name, pick in ((before, latest), (after, upcoming)) if name}
-    matched = Series(keys, [time, "_side", "_id"]).scan(timeline, **wanted)
+    matched = Series(keys, [time, "_side", "_id"]).fitted(places).scan(timeline, **wanted)
     return matched.where("_side = 1").drop("_side", "_id", "_event")
+
+
+def interval_join(
+    points: DataFrame, intervals: DataFrame, keys: Sequence[str], time: str, start: str, end: str
+) -> DataFrame:
+    """Pair each point with every interval of its key that holds it strictly inside. Times are whole numbers.
+
+    One bin width can't suit intervals of seconds and of days. Each interval therefore goes into the one or two bins of
+    the narrowest width that spans it, and each point into its bin of every width in use, which makes this an
+    equi-join. An interval covers an eighth of its bins' width at least, so few pairs are compared in vain.
+    """
+    exponent = f"int(ceil(log2({end} - {start}) / {WIDTH_BITS})) * {WIDTH_BITS}"
+    ranked = intervals.where(f"{end} > {start}").selectExpr("*", f"least({exponent}, 63) AS _width")
+    widths = [width for (width,) in ranked.select("_width").distinct().collect()]
+    binned = ranked.selectExpr("*", f"explode(sequence({start} >> _width, {end} >> _width)) AS _bin")
+    copies = points.withColumn("_width", F.explode(F.lit(widths).cast("array<int>")))
+    met = lookup(copies.selectExpr("*", f"{time} >> _width AS _bin"), binned, [*keys, "_width", "_bin"], points.columns)
+    return met.where(f"{start} < {time} AND {time} < {end}").drop("_width", "_bin")

@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 from quotelab.functions import quotes
 from quotelab.functions.draws import PortableDraws
 from quotelab.functions.quotes import SIDES, Action, Agent, State
-from quotelab.functions.stats import sharpe, so_far
+from quotelab.functions.rewards import Outcome
+from quotelab.functions.stats import change, sharpe, so_far
 from quotelab.functions.strategies import AvellanedaStoikov
 from quotelab.functions.variants import variants
-from quotelab.operators.runs import EPISODE, EPISODE_LENGTH, STEP, with_run, within_episode
+from quotelab.functions.volatility import Z_WINDOW, with_z_score
+from quotelab.operators.runs import EPISODE, EPISODE_LENGTH, RUN_STEPS, STEP, with_run, within_episode
 from quotelab.settings import PLAIN, MarketSettings
 
+REPLAYED = ["filled_bid", "filled_ask", "inventory", "cash", "pnl", "stopped"]
+
 
 def _logged_state() -> State:
     return State(F.col("mid"), F.col("spread"), F.col("inventory"), F.col("t") / EPISODE_LENGTH)
@@ -70,18 +74,24 @@ def align_with_latency(steps: DataFrame, latency: int = 2) -> DataFrame:
 
 
 def replay_actions(
-    steps: DataFrame, latencies: Sequence[int], settings: MarketSettings = PLAIN, seed: int = 42
+    steps: DataFrame,
+    latencies: Sequence[int],
+    settings: MarketSettings = PLAIN,
+    seed: int = 42,
+    also: Sequence[str] = (),
 ) -> DataFrame:
     """Trade the logged actions again at each latency, up to and including the first step beyond a limit.
 
     An action meets the market logged at the step before it executes. All latencies share their draws and one
-    shuffle. The market is the logged one, so fills don't shift it.
+    shuffle. A fill pushes the next midprice, `mid`, against the agent; volatility stays as logged, so no fill depends on
+    another.
     """
     draws = PortableDraws(seed, *STEP)
     slips = {side: draws.normal(side) if settings.slippage else F.lit(0.0) for side in SIDES}
     aligned = steps.select(
         *STEP,
         "mid",
+        "vol",
         _steps_ago(["mid", "spread", "vol"], 1).alias("market"),
         *[_steps_ago(Action._fields, latency + 1).alias(f"action_{latency}") for latency in latencies],
     ).select(
@@ -91,27 +101,54 @@ def replay_actions(
     )
     each = variants({"latency": latency, "action": F.col(f"action_{latency}")} for latency in latencies)
     action, market = F.col("action"), F.col("market")
-    orders = aligned.select("*", each).select("*", *_order_columns(action, market))
-
-    outcome = {}
+    run = Window.partitionBy(*EPISODE, "latency").orderBy("t")
+    fills, flows, push = {}, {}, F.lit(0.0)
     for side, sign in SIDES.items():
-        chance = settings.fill_model(quotes.distance(action[f"{side}_off"]), market["vol"])
-        outcome[f"filled_{side}"] = action.isNotNull() & market.isNotNull() & (F.col(f"{side}_draw") < chance)
+        distance = quotes.distance(action[f"{side}_off"])
+        chance = settings.fill_model(distance, market["vol"])
+        fills[f"filled_{side}"] = action.isNotNull() & market.isNotNull() & (F.col(f"{side}_draw") < chance)
+        shift = -sign * settings.adverse_shift * quotes.proximity(distance)
+        push = F.when(F.col(f"filled_{side}"), shift).otherwise(push)
         slip = sign * settings.slippage * market["vol"] * F.col(f"{side}_slip")
-        outcome[f"{side}_flow"] = -(sign + settings.fee_rate) * F.col("qty") * (F.col(f"{side}_price") - slip)
+        flows[f"{side}_flow"] = -(sign + settings.fee_rate) * F.col("qty") * (F.col(f"{side}_price") - slip)
 
-    run = Window.partitionBy(*EPISODE, "latency").orderBy("t")
+    orders = aligned.select("*", each).withColumns(fills)
+    if settings.adverse_shift:
+        met = market.withField("mid", market["mid"] + F.lag(push).over(run))
+        orders = orders.withColumn("market", met).withColumn("mid", F.col("mid") + push)
     inventory = F.sum(F.expr("if(filled_bid, qty, 0D) - if(filled_ask, qty, 0D)")).over(so_far(run))
     cash = F.sum(F.expr("if(filled_bid, bid_flow, 0D) + if(filled_ask, ask_flow, 0D)")).over(so_far(run))
     return (
-        orders.withColumns(outcome)
+        orders.select("*", *_order_columns(action, market))
+        .withColumns(flows)
         .withColumns({"inventory": inventory, "cash": cash})
         .withColumn("pnl", F.expr("cash + inventory * mid"))
         .withColumn("stopped", settings.limits.breached(F.col("inventory"), F.col("pnl")))
         .withColumn("over", F.max("stopped").over(run.rowsBetween(Window.unboundedPreceding, -1)))
         .where("over IS NOT TRUE")
-        .select(*STEP, "latency", "filled_bid", "filled_ask", "inventory", "cash", "pnl", "stopped")
+        .select(*STEP, "latency", *REPLAYED, *also)
+    )
+
+
+def rewarded_replay(steps: DataFrame, settings: MarketSettings, seed: int = 42) -> DataFrame:
+    """`replay_actions` at the settings' latency, with the shifted `mid` after each step, its `vol_z` and its `reward`."""
+    flows = ["mid", "vol", "qty", "bid_flow", "ask_flow"]
+    replayed = replay_actions(steps, [settings.latency], settings, seed, flows)
+    in_episode = Window.partitionBy(*EPISODE, "latency").orderBy("t")
+    value = F.expr("coalesce(qty, 0) * mid")
+    edges = [
+        F.when(F.col(f"filled_{side}"), sign * (value + F.col(f"{side}_flow") / (sign + settings.fee_rate))).otherwise(0.0)
+        for side, sign in SIDES.items()
+    ]
+    outcome = {
+        "pnl_change": change("pnl", in_episode),
+        "traded_value": value * F.expr("int(filled_bid) + int(filled_ask)"),
+        "spread_captured": edges[0] + edges[1],
+    }
+    scored = RUN_STEPS.fitted(steps).rolling(
+        replayed.withColumns(outcome), Z_WINDOW - 1, lambda rows, window: with_z_score(rows, "vol", window)
     )
+    return scored.select(*STEP, *REPLAYED, "mid", "vol_z", settings.reward(*map(F.col, Outcome._fields)).alias("reward"))
 
 
 def sweep_latencies(steps: DataFrame, runs: DataFrame, latencies: Sequence[int] = (1, 2, 5, 10)) -> DataFrame:

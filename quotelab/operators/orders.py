@@ -129,7 +129,8 @@ def book_positions(marked: DataFrame, time: str = "ts") -> DataFrame:
 
 def position_ledger(orders: DataFrame, ticks: DataFrame, fee_rate: float = FEE_RATE) -> DataFrame:
     """Every fill with the position after it, marked at the latest midprice, or at its own price without one."""
-    matched = asof_join(fills(orders, "ts", fee_rate), priced_ticks(ticks), ["symbol"], "ts", "tick_id", "tick")
+    sides = fills(orders, "ts", fee_rate), priced_ticks(ticks)
+    matched = asof_join(*sides, ["symbol"], "ts", "tick_id", "tick", sized_by=(orders, ticks))
     marked = matched.withColumn("mark", F.expr("coalesce(tick.midprice, fill_price)")).drop("tick")
     # Booking reads its input twice, and there are far fewer fills than ticks.
     return book_positions(materialize(marked, "marked-fills")).selectExpr(
@@ -150,7 +151,7 @@ def adverse_selection(orders: DataFrame, ticks: DataFrame) -> DataFrame:
     """Per symbol and side, the slippage of fills and how the midprice moved across them."""
     filled = orders.where("filled").select("order_id", "symbol", "ts", "side", "price", "exec_price").distinct()
     return (
-        asof_join(filled, priced_ticks(ticks), ["symbol"], "ts", "tick_id", before="earlier", after="later")
+        asof_join(filled, priced_ticks(ticks), ["symbol"], "ts", "tick_id", "earlier", "later", (orders, ticks))
         .withColumn("drift", side_sign() * F.expr("later.midprice - earlier.midprice"))
         .groupBy("symbol", "side")
         .agg(

@@ -8,7 +8,16 @@ from pyspark.sql import functions as F
 from quotelab.functions.stats import RANK_DECIMALS, drawdown, pooled_variance, share, sharpe, total, weighted_mean
 from quotelab.operators.joins import lookup
 from quotelab.operators.risk import max_run_drawdown
-from quotelab.operators.runs import CLOSES_EPISODE, EPISODE, HAS_FILL, TRADED_QTY, run_columns, with_run, within_episode
+from quotelab.operators.runs import (
+    CLOSES_EPISODE,
+    EPISODE,
+    HAS_FILL,
+    STEP,
+    TRADED_QTY,
+    run_columns,
+    with_run,
+    within_episode,
+)
 from quotelab.session import materialize
 
 BASELINES = ("AS", "FIXED", "INV", "RANDOM")
@@ -178,6 +187,15 @@ def equity_curves(steps: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+def episode_curves(steps: DataFrame, runs: DataFrame) -> DataFrame:
+    """Each step of the runs' episodes beside the mean PnL of its agent and seed at that step, and its `lead` over that."""
+    own = with_run(steps.select(*STEP, "cum_pnl", "inventory"), runs, "agent", "trial")
+    means = equity_curves(steps, runs).select("agent", "trial", "t", "mean_pnl")
+    return lookup(own, means, ["agent", "trial", "t"], EPISODE).selectExpr(
+        "agent", "trial", *STEP, "cum_pnl", "inventory", "mean_pnl", "cum_pnl - mean_pnl AS lead"
+    )
+
+
 def compare_agents(steps: DataFrame, runs: DataFrame) -> DataFrame:
     """The agents of an experiment side by side at every step, with the network's lead over the best baseline.
 

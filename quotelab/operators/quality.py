@@ -34,6 +34,7 @@ def feed_quality(trades: DataFrame, books: DataFrame, late_after_us: int = MINUT
     }
     slices = (
         Series(keys, ["ts_us"])
+        .fitted(rows)
         .sliced(distinct)
         .withColumn("gap", F.col("ts_us") - F.lag("ts_us").over(in_slice))
         .groupBy(*keys, SLICE)

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -135,25 +136,24 @@ def _book_bins(books: DataFrame, bin_us: int, keys: Sequence[str]) -> DataFrame:
 
 def quote_replay(ticks: DataFrame, step_us: int = SECOND, tick_size: float = 0.01) -> DataFrame:
     """The rows of `quote_steps`, numbered per symbol by `step`. Long stretches of a symbol stay together."""
-    numbered = _step_series(step_us).number(_complete_steps(ticks, step_us), "step")
-    return _on_tick_grid(numbered, tick_size).selectExpr("symbol", "ts", "step", *QUOTE_FEATURES)
+    steps, series = _complete_steps(ticks, step_us)
+    return _on_tick_grid(series.number(steps, "step"), tick_size).selectExpr("symbol", "ts", "step", *QUOTE_FEATURES)
 
 
 def quote_steps(ticks: DataFrame, step_us: int = SECOND, tick_size: float = 0.01) -> DataFrame:
     """One row per symbol and step that has complete features, with prices on the tick grid.
 
     Features are computed tick by tick. A step then takes the last known value of each on its own, so it may
-    mix ticks, and steps without ticks are left out. The ticks are shuffled once, and so are the steps.
+    mix ticks, and steps without ticks are left out. The ticks are shuffled once, and the steps once at most.
     """
-    return _on_tick_grid(_complete_steps(ticks, step_us), tick_size).selectExpr("symbol", "ts", *QUOTE_FEATURES)
+    return _on_tick_grid(_complete_steps(ticks, step_us)[0], tick_size).selectExpr("symbol", "ts", *QUOTE_FEATURES)
 
 
-def _step_series(step_us: int) -> Series:
-    return Series(["symbol"], ["ts"], STEPS_PER_SLICE * step_us)
+def _complete_steps(ticks: DataFrame, step_us: int) -> tuple[DataFrame, Series]:
+    """The steps, and the series that they are laid out for.
 
-
-def _complete_steps(ticks: DataFrame, step_us: int) -> DataFrame:
-    """Each slice of ticks is reduced to steps where it lies; a step that spans slices is put together afterwards."""
+    Each slice of ticks is reduced to steps where it lies; a step that spans slices is put together afterwards.
+    """
 
     def merged(order: str) -> list[Column]:
         levels = ["midprice", *TOP_OF_BOOK, "volatility", "ret", "vol_rolling", "imbalance"]
@@ -161,8 +161,22 @@ def _complete_steps(ticks: DataFrame, step_us: int) -> DataFrame:
         return [*[last_known(name, order).alias(name) for name in levels], *totals]
 
     start = F.timestamp_micros(bin_start(F.unix_micros("ts"), step_us)).alias("ts")
-    parts = _tick_features(ticks).groupBy(F.col(SLICE).alias("part"), "symbol", start).agg(*merged(POSITION))
-    return _step_series(step_us).partitioned(parts).groupBy(SLICE, "symbol", "ts").agg(*merged("part")).dropna()
+    values = nan_to_null("midprice", "spread", "bid_size", "ask_size", "volume", "volatility")
+    narrow = ticks.select("tick_id", "symbol", "ts", *values, list_length("trades").alias("num_trades"))
+    series = TICKS.fitted(ticks)
+    if series.is_whole:
+        features = _tick_features(narrow.repartition("symbol").distinct(), _in_order("symbol"))
+        return features.groupBy("symbol", start).agg(*merged(POSITION)).dropna(), replace(series, order=["ts"])
+
+    distinct, in_slice = series.partitioned(narrow).distinct(), _in_order(SLICE, "symbol")
+    features = _tick_features(distinct.unionByName(_lead_in(distinct, in_slice), allowMissingColumns=True), in_slice)
+    parts = features.groupBy(F.col(SLICE).alias("part"), "symbol", start).agg(*merged(POSITION))
+    steps = Series(["symbol"], ["ts"], STEPS_PER_SLICE * step_us)
+    return steps.partitioned(parts).groupBy(SLICE, "symbol", "ts").agg(*merged("part")).dropna(), steps
+
+
+def _in_order(*keys: str) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*TICKS.order)
 
 
 def _on_tick_grid(steps: DataFrame, tick_size: float) -> DataFrame:
@@ -194,17 +208,12 @@ def _lead_in(ticks: DataFrame, in_slice: WindowSpec) -> DataFrame:
     return TICKS.beside(carried).selectExpr(SLICE, "symbol", "posexplode_outer(mids) AS (tick_id, midprice)")
 
 
-def _tick_features(ticks: DataFrame) -> DataFrame:
-    values = nan_to_null("midprice", "spread", "bid_size", "ask_size", "volume", "volatility")
-    narrow = ticks.select("tick_id", "symbol", "ts", *values, list_length("trades").alias("num_trades"))
-    distinct = TICKS.partitioned(narrow).distinct()
-    in_slice = Window.partitionBy(SLICE, "symbol").orderBy("ts", "tick_id")
+def _tick_features(ticks: DataFrame, in_order: WindowSpec) -> DataFrame:
     standing = F.last("midprice", ignorenulls=True)
-    ret = F.try_divide(standing.over(so_far(in_slice)), standing.over(before(in_slice))) - 1
+    ret = F.try_divide(standing.over(so_far(in_order)), standing.over(before(in_order))) - 1
     return (
-        distinct.unionByName(_lead_in(distinct, in_slice), allowMissingColumns=True)
-        .withColumns({"ret": ret, POSITION: F.row_number().over(in_slice)})
-        .withColumn("vol_rolling", QUOTE_SCALE * F.stddev_samp("ret").over(trailing(in_slice, RETURNS)))
+        ticks.withColumns({"ret": ret, POSITION: F.row_number().over(in_order)})
+        .withColumn("vol_rolling", QUOTE_SCALE * F.stddev_samp("ret").over(trailing(in_order, RETURNS)))
         .where("ts IS NOT NULL")
         .selectExpr(
             "*",

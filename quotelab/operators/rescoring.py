@@ -45,7 +45,7 @@ def _with_reward_inputs(steps: DataFrame) -> DataFrame:
         pnl_change = F.when(continues, change("cum_pnl", window)).otherwise(F.col("cum_pnl"))
         return with_z_score(rows.withColumn("pnl_change", pnl_change), "vol", window)
 
-    return RUN_STEPS.rolling(steps.select(*STEP, "vol", "inventory", "cum_pnl"), Z_WINDOW - 1, inputs)
+    return RUN_STEPS.fitted(steps).rolling(steps.select(*STEP, "vol", "inventory", "cum_pnl"), Z_WINDOW - 1, inputs)
 
 
 def adaptive_rewards(steps: DataFrame, runs: DataFrame, default: AdaptiveReward = AdaptiveReward()) -> DataFrame:

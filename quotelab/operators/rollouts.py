@@ -85,10 +85,13 @@ class Advantage:
     smoothing: float = 0.95
     limit: float = 1000.0
 
-    def of(self, rewards: np.ndarray, values: np.ndarray, done: np.ndarray) -> np.ndarray:
-        """The advantages of consecutive steps. The stretches between the ends of episodes are folded side by side."""
+    def of(self, rewards: np.ndarray, values: np.ndarray, done: np.ndarray, last_value: float = 0.0) -> np.ndarray:
+        """The advantages of consecutive steps. The stretches between the ends of episodes are folded side by side.
+
+        `last_value` is the value of the state that follows the last step, if its episode goes on.
+        """
         ends = np.flatnonzero(np.append(done[:-1], True))
-        advantages = rewards + self.discount * ~done * np.append(values[1:], 0.0) - values
+        advantages = rewards + self.discount * ~done * np.append(values[1:], last_value) - values
         advantages[ends] = advantages[ends].clip(-self.limit, self.limit)
         lengths = np.diff(ends, prepend=-1)
         ends = ends[np.argsort(-lengths)]
@@ -112,10 +115,11 @@ def standardised(values: np.ndarray, starts: Sequence[int] = (0,)) -> np.ndarray
 
 
 def with_advantages(
-    steps: DataFrame, buffer: Sequence[str] = tuple(BUFFER), estimator: Advantage = Advantage()
+    steps: DataFrame, buffer: Sequence[str] = tuple(BUFFER), estimator: Advantage = Advantage(), order: str = "t"
 ) -> DataFrame:
     """Add `advantage`, `value_target` and `std_advantage`, which is standardised within the buffer.
 
+    If the steps have a column `last_value`, that of a buffer's last row is the value of the state beyond the cut.
     The clipping makes the recursion non-linear, so no window can express it. A task folds many buffers together.
     """
     added = ("advantage", "value_target", "std_advantage")
@@ -123,15 +127,18 @@ def with_advantages(
     def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, POSITION, BUFFERS_AT_ONCE):
             opens, values = table[POSITION].to_numpy() == 0, table["value_est"].to_numpy()
-            advantage = estimator.of(table["reward"].to_numpy(), values, table["done"].to_numpy() | np.roll(opens, -1))
+            rewards, done, closes = table["reward"].to_numpy(), table["done"].to_numpy(), np.roll(opens, -1)
+            if "last_value" in table.column_names:
+                rewards = rewards + estimator.discount * (closes & ~done) * table["last_value"].fill_null(0).to_numpy()
+            advantage = estimator.of(rewards, values, done | closes)
             results = advantage, advantage + values, standardised(advantage, np.flatnonzero(opens))
             for name, column in zip(added, results):
                 table = table.append_column(name, pa.array(column))
             yield from table.drop_columns(POSITION).to_batches()
 
     schema = StructType([*steps.schema, *[StructField(name, DoubleType()) for name in added]])
-    numbered = steps.withColumn(POSITION, F.row_number().over(Window.partitionBy(*buffer).orderBy("t")) - 1)
-    return numbered.sortWithinPartitions(*buffer, "t").mapInArrow(estimate, schema)
+    numbered = steps.withColumn(POSITION, F.row_number().over(Window.partitionBy(*buffer).orderBy(order)) - 1)
+    return numbered.sortWithinPartitions(*buffer, order).mapInArrow(estimate, schema)
 
 
 def _running_statistics(steps: DataFrame, own_buffer: bool) -> DataFrame:

@@ -1,24 +1,34 @@
-"""Ordered calculations over series that are too long for one task.
+"""Ordered calculations over series that may be too long for one task.
 
 A window partitioned by symbol or run would send a dominant key through a single task. A `Series` cuts each
 key into slices along its order instead. Rows only ever meet rows of their own slice; what a slice needs from
 the rest of its series comes from one pre-aggregated summary row per slice.
+
+The cuts are quantiles of the data, so a burst is cut as finely as it needs, and a sparse key not at all.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from quotelab.functions.clock import SECOND
+from quotelab.session import SHUFFLE_PARTITIONS
 
 SLICE = "_slice"
+BLOCK = "_block"
+IS_OWN = "_own_row"
 POSITION = "position"
-TIME_SLICE = 10 * SECOND
 BLOCK_ROWS = 4096
 
+# The setting that says how many rows a task sorts with ease. Slices are no smaller, and grow with the partitions.
+SLICE_ROWS = "spark.quotelab.sliceRows"
+USUAL_SLICE_ROWS = 2**19
+SLICES_PER_PARTITION = 4
+SAMPLES_PER_SLICE = 64
+
 
 @dataclass(frozen=True)
 class Running:
@@ -51,27 +61,70 @@ def upcoming(value: Column | str, own_row: bool = True) -> Running:
     return Running(value, summary, "last({value}, true)", own_row, from_end=True)
 
 
+class Cuts(NamedTuple):
+    """The keys and order values at which slices begin, as one sorted array."""
+
+    count: int = 0
+    places: Column | None = None
+
+
 @dataclass(frozen=True)
 class Series:
     """Rows grouped by `keys` and sorted by `order`, which must be non-null and tell the rows apart.
 
-    `slice_width` is in units of the first order column, or in microseconds if that is a timestamp.
+    A series is `fitted` to the rows that it is given, unless that was done before. Where the first order column itself
+    bounds the rows, as a step number does, a `slice_width` in its units (microseconds for times) saves that pass.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
-    slice_width: int = TIME_SLICE
+    slice_width: int | None = None
+    cuts: Cuts | None = None
+
+    def fitted(self, rows: DataFrame) -> "Series":
+        """The series with cuts at the quantiles of each key, from a sketch of the rows in which copies count once.
+
+        Only keys and order are read, so a plain scan can stand in for rows that are costly to derive from it. There
+        are about `SLICES_PER_PARTITION` cuts for each shuffle partition at most, however many rows and keys there are.
+        """
+        settings, total = rows.sparkSession.conf, rows.count()
+        even_share = total // (SLICES_PER_PARTITION * int(settings.get(SHUFFLE_PARTITIONS)))
+        target = max(int(settings.get(SLICE_ROWS, str(USUAL_SLICE_ROWS))), even_share)
+        if total <= target:
+            return replace(self, cuts=Cuts())
+        thinning = max(target // SAMPLES_PER_SLICE, 1)
+        sketch = rows.select(self._place(rows).alias("place")).where(f"xxhash64(place) % {thinning} = 0").distinct()
+        rank = F.row_number().over(Window.partitionBy(*[f"place.{key}" for key in self.keys]).orderBy("place")) - 1
+        openings = sketch.withColumn("rank", rank).where(f"rank > 0 AND rank % {target // thinning} = 0")
+        count, listed = openings.selectExpr("count(*)", "to_json(sort_array(collect_list(place)))").first()
+        places = F.from_json(F.lit(listed), f"array<{sketch.schema['place'].dataType.simpleString()}>")
+        return replace(self, cuts=Cuts(count, places))
+
+    @property
+    def is_whole(self) -> bool:
+        """Whether every key was found to fit in one slice, so that nothing has to be carried between slices."""
+        return self.cuts is not None and not self.cuts.count
+
+    def _for(self, rows: DataFrame) -> "Series":
+        return self.fitted(rows) if self.cuts is None and self.slice_width is None else self
+
+    def _place(self, rows: DataFrame) -> Column:
+        return F.expr(f"struct({', '.join(f'{_plain(rows, name)} AS {name}' for name in (*self.keys, *self.order))})")
 
     def sliced(self, rows: DataFrame) -> DataFrame:
-        """The rows with the number of their slice."""
-        leading = self.order[0]
-        if rows.schema[leading].dataType == TimestampType():
-            leading = f"unix_micros({leading})"
-        return rows.selectExpr("*", f"{leading} div {self.slice_width} AS {SLICE}")
+        """The rows with the number of their slice, which a binary search of the cuts gives."""
+        cuts = self._for(rows).cuts
+        if cuts is None:
+            return rows.selectExpr("*", f"{_plain(rows, self.order[0])} div {self.slice_width} AS {SLICE}")
+        rows, place, passed = rows.withColumn(SLICE, F.lit(0)), self._place(rows), F.col(SLICE)
+        for stride in (1 << bit for bit in reversed(range(cuts.count.bit_length()))):
+            is_beyond = F.get(cuts.places, passed + (stride - 1)) <= place
+            rows = rows.withColumn(SLICE, passed + F.when(is_beyond, stride).otherwise(0))
+        return rows
 
     def partitioned(self, rows: DataFrame) -> DataFrame:
         """The rows shuffled to their slices. Grouping within slices and a `scan` then leave them where they are."""
-        return self.beside(self.sliced(rows))
+        return rows.repartition(*self.keys) if self.is_whole else self.beside(self.sliced(rows))
 
     def beside(self, seeds: DataFrame) -> DataFrame:
         """Rows that name their slice, laid out like `partitioned` ones, so that a union of both needs no shuffle."""
@@ -83,8 +136,13 @@ class Series:
         Every slice gets one seed row that holds the aggregates of all slices before it and sorts first.
         """
         values = {name: F.expr(r.value) if isinstance(r.value, str) else r.value for name, r in running.items()}
-        in_place = SLICE in rows.columns
-        rows = (rows if in_place else self.sliced(rows)).withColumns(values)
+        others, in_place = [name for name in rows.columns if name not in (*running, SLICE)], SLICE in rows.columns
+        series = self if in_place else self._for(rows)
+        if series.is_whole:
+            direct = [_over(name, r, self.keys, [], self.order, r.own_row) for name, r in running.items()]
+            return rows.withColumns(values).selectExpr(*others, *direct)
+
+        rows = (rows if in_place else series.sliced(rows)).withColumns(values)
         order = f"struct({', '.join(self.order)})"
         summaries = rows.groupBy(SLICE, *self.keys).agg(
             *[F.expr(f"{r.summary.format(value=name, order=order)} AS {name}") for name, r in running.items()]
@@ -96,7 +154,6 @@ class Series:
             _over(name, r, [SLICE, *self.keys], ["_seed DESC"], self.order, r.own_row)
             for name, r in running.items()
         ]
-        others = [name for name in rows.columns if name not in running and name != SLICE]
         # With fresh columns on top, Spark optimises both uses of the input alike and shares their shuffles.
         both = rows.toDF(*rows.columns).unionByName(self.beside(seeds) if in_place else seeds, allowMissingColumns=True)
         return both.selectExpr(*others, *folded, "_seed").where("_seed IS NULL").drop("_seed")
@@ -105,6 +162,20 @@ class Series:
         """Number the rows of each series from 0, adding any other running aggregates in the same pass."""
         return self.scan(rows, **{name: running_sum("1L")}, **running).withColumn(name, F.col(name) - 1)
 
+    def in_blocks(self, rows: DataFrame, before: int, after: int = 0, **running: Running) -> tuple[DataFrame, list[str]]:
+        """Number the rows (column `position`) and deal them into blocks; also gives the columns that name a block.
+
+        A block gets copies of so many rows `before` and `after` its own, which `IS_OWN` tells apart.
+        """
+        series = self._for(rows)
+        numbered = series.number(rows, **running)
+        if series.is_whole:
+            return numbered.withColumn(IS_OWN, F.lit(True)), list(self.keys)
+        length = max(BLOCK_ROWS, 8 * (before + after))
+        reached = f"sequence(greatest({POSITION} - {after}, 0) div {length}, ({POSITION} + {before}) div {length})"
+        blocks = numbered.selectExpr("*", f"explode_outer({reached}) AS {BLOCK}")
+        return blocks.withColumn(IS_OWN, F.expr(f"{BLOCK} = {POSITION} div {length}")), [*self.keys, BLOCK]
+
     def rolling(
         self,
         rows: DataFrame,
@@ -114,16 +185,14 @@ class Series:
     ) -> DataFrame:
         """Apply window expressions that look back at most `lookback` rows.
 
-        The rows are numbered (column `position`) and dealt into blocks of equal length, each with a copy of
-        the rows just before it. `compute` gets them with the window to use, and must only add columns.
+        `compute` gets the rows `in_blocks` with the window to use, and must only add columns.
         """
-        length = max(BLOCK_ROWS, 8 * lookback)
-        own_block = f"{POSITION} div {length}"
-        blocks = self.number(rows, **running).selectExpr(
-            "*", f"explode_outer(sequence({own_block}, ({POSITION} + {lookback}) div {length})) AS _block"
-        )
-        window = Window.partitionBy(*self.keys, "_block").orderBy(POSITION)
-        return compute(blocks, window).where(f"_block = {own_block}").drop("_block")
+        blocks, block = self.in_blocks(rows, lookback, **running)
+        return compute(blocks, Window.partitionBy(*block).orderBy(*self.order)).where(IS_OWN).drop(BLOCK, IS_OWN)
+
+
+def _plain(rows: DataFrame, name: str) -> str:
+    return f"unix_micros({name})" if rows.schema[name].dataType == TimestampType() else name
 
 
 def _over(

@@ -12,10 +12,10 @@ from quotelab.functions.values import basis_points, is_positive, list_length, na
 from quotelab.operators.distributions import approximate_quantiles
 from quotelab.operators.feeds import SESSION, TICKS, two_sided_books, with_session_date
 from quotelab.operators.joins import asof_join
-from quotelab.operators.series import POSITION
+from quotelab.operators.series import POSITION, Series
 
 
-def realized_volatility(priced: DataFrame) -> DataFrame:
+def realized_volatility(priced: DataFrame, series: Series = TICKS) -> DataFrame:
     """Add the three estimates that agents observe to distinct ticks with a usable midprice.
 
     `realized_vol` is annualised from log returns, `warm_vol` is the same once enough prices have been seen,
@@ -37,7 +37,7 @@ def realized_volatility(priced: DataFrame) -> DataFrame:
             }
         )
 
-    return TICKS.rolling(priced, volatility.PRICE_WINDOW - 1, estimates).selectExpr(
+    return series.rolling(priced, volatility.PRICE_WINDOW - 1, estimates).selectExpr(
         *priced.columns,
         "prices",
         "realized_vol",
@@ -53,7 +53,7 @@ def volatility_z_scores(ticks: DataFrame) -> DataFrame:
         return volatility.with_z_score(rows, "volatility", window)
 
     known = ticks.select("tick_id", "symbol", "ts", "volatility").dropna(subset="volatility").distinct()
-    return TICKS.rolling(known, volatility.Z_WINDOW - 1, scores).drop(POSITION)
+    return TICKS.fitted(ticks).rolling(known, volatility.Z_WINDOW - 1, scores).drop(POSITION)
 
 
 def daily_trade_fees(ticks: DataFrame, fee_rate: float = 0.0001) -> DataFrame:
@@ -95,7 +95,8 @@ def spread_quantiles(ticks: DataFrame, levels: Sequence[float] = (0.5, 0.9, 0.99
 def with_prevailing_book(trades: DataFrame, books: DataFrame) -> DataFrame:
     """Every trade with the two-sided book that last stood in its session, and its distance from the middle."""
     distinct = with_session_date(trades).select("trade_id", *SESSION, "ts_us", *nan_to_null("price")).distinct()
-    matched = asof_join(distinct, two_sided_books(books), SESSION, "ts_us", "snapshot_id", before="book")
+    raw = with_session_date(trades), with_session_date(books)
+    matched = asof_join(distinct, two_sided_books(books), SESSION, "ts_us", "snapshot_id", "book", sized_by=raw)
     midprice = F.expr("(book.best_bid + book.best_ask) / 2")
     return matched.select(
         "trade_id",

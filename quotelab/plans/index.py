@@ -8,19 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from quotelab.plans.backtests import episodes, evaluations, scenarios, traces
 from quotelab.plans.experiments import records, results
 from quotelab.plans.fills import calibration, orders
-from quotelab.plans.market import candles, feeds, replay, sessions
+from quotelab.plans.market import books, candles, feeds, health, replay, serving, sessions
 from quotelab.plans.traces import performance, risk, what_if
-from quotelab.plans.training import buffers, offline, online
+from quotelab.plans.training import buffers, collection, offline, online
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 SUBJECTS = {
-    "market": (feeds, replay, sessions, candles),
+    "market": (feeds, books, health, replay, sessions, candles, serving),
     "fills": (calibration, orders),
     "backtests": (episodes, traces, evaluations, scenarios),
     "traces": (performance, risk, what_if),
     "experiments": (results, records),
-    "training": (buffers, offline, online),
+    "training": (buffers, collection, offline, online),
 }
 
 # A query is a function of those modules that takes a data folder.

@@ -1,18 +1,7 @@
 -- Each snapshot once, with the best price, size and depth of each ladder.
-WITH converted AS (
-    SELECT DISTINCT * EXCLUDE (bids, asks), list_transform(
-        [bids, asks], lambda text: try_cast(try_cast(text AS JSON) AS DOUBLE[][])
-    ) AS ladders
-    FROM book_snapshots
-), parsed AS (
-    SELECT * EXCLUDE (ladders), list_transform(ladders, lambda ladder: CASE
-        WHEN list_count(ladder) = len(ladder) AND list_count(flatten(ladder)) = len(flatten(ladder)) THEN ladder
-    END) AS readable, readable[1] AS bids, readable[2] AS asks
-    FROM converted
-)
 SELECT
-    * EXCLUDE (readable, bids, asks), make_timestamp(ts_us)::DATE AS session_date,
+    * EXCLUDE (bids, asks),
     CASE WHEN len(bids[1]) >= 2 THEN bids[1][1] END AS best_bid, bids[1][2] AS bid_size,
     CASE WHEN len(asks[1]) >= 2 THEN asks[1][1] END AS best_ask, asks[1][2] AS ask_size,
     len(bids)::INT AS bid_levels, len(asks)::INT AS ask_levels
-FROM parsed
+FROM {{parsed_books}}

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelab.operators import quality, ticks
-from quotelab.operators.feeds import priced_ticks
+from quotelab.operators.feeds import TICKS, priced_ticks
 from quotelab.sources.tables import read_table, read_tables
 
 
@@ -29,7 +29,8 @@ def trades_with_prevailing_book(spark: SparkSession, data_dir: str) -> DataFrame
 
 def tick_realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three rolling volatility estimates that agents observe, for every tick."""
-    return ticks.realized_volatility(priced_ticks(read_table(spark, data_dir, "quote_ticks"))).drop("midprice")
+    quoted = read_table(spark, data_dir, "quote_ticks")
+    return ticks.realized_volatility(priced_ticks(quoted), TICKS.fitted(quoted)).drop("midprice")
 
 
 def tick_volatility_zscore(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,19 @@
 """Loading landed gzip CSV files into typed Parquet tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quotelab.functions.clock import MILLISECOND
 from quotelab.operators import feeds
+from quotelab.operators.replay import trade_book_replay
+from quotelab.plans.market.replay import store_sessions
 from quotelab.sources import files, intake, schemas
 from quotelab.sources.delivered import line_id, list_files, read_csv_files
 from quotelab.sources.reporting import report_rejected
+from quotelab.sources.salvage import salvage_csv_files
 from quotelab.sources.store import Store
 
 # For each feed of a vendor: its table, that table's id, and the columns beside time, exchange and symbol.
@@ -35,6 +41,24 @@ def ingest_books(spark: SparkSession, source: str, output: str) -> DataFrame:
     return draft.read("book_tops").drop("status")
 
 
+def _vendor_file_id() -> Column:
+    return F.coalesce(F.regexp_extract("name", NUMBERED_FILE, 1).try_cast("bigint"), F.xxhash64("name"))
+
+
+def _vendor_files(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
+    """The files with their `feed` and `file_id`, and the `name` and `error` of those that belong to no feed."""
+    listed = list_files(spark, source, spread_levels=1).where(F.col("name").endswith(".csv.gz"))
+    listed = listed.withColumns({"feed": F.regexp_extract("name", FEED_FOLDER, 1), "file_id": _vendor_file_id()})
+    return listed, listed.where("feed = ''").select("name", F.lit("it lies in no folder of a feed").alias("error"))
+
+
+def _as_feed_table(lines: DataFrame, feed: str) -> DataFrame:
+    table, id_column, _ = VENDOR_FEEDS[feed]
+    times = dict.fromkeys(("ts_us", "received_us"), F.col("timestamp"))
+    rows = lines.withColumns({id_column: line_id(), "file_id": _vendor_file_id(), **times})
+    return rows.select(*StructType.fromDDL(schemas.TABLES[table]).names, "line_no")
+
+
 def import_vendor_files(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Load gzip CSV files without ids or arrival times into `trade_prints` and `book_snapshots`; returns all lines.
 
@@ -43,22 +67,43 @@ def import_vendor_files(spark: SparkSession, source: str, output: str) -> DataFr
     stay apart and line order breaks ties; the replay jobs take the output folder for either feed. A file is read
     again only if it has changed, and then replaces its rows. Files that can't be loaded are listed in `rejected`.
     """
-    file_id = F.coalesce(F.regexp_extract("name", NUMBERED_FILE, 1).try_cast("bigint"), F.xxhash64("name"))
-    listed = list_files(spark, source, spread_levels=1).where(F.col("name").endswith(".csv.gz"))
-    listed = listed.withColumns({"feed": F.regexp_extract("name", FEED_FOLDER, 1), "file_id": file_id})
-    rejected = listed.where("feed = ''").select("name", F.lit("it lies in no folder of a feed").alias("error"))
+    listed, rejected = _vendor_files(spark, source)
     with Store(spark, output).commit() as draft:
-        for feed, (table, id_column, values) in VENDOR_FEEDS.items():
+        for feed, (table, _, values) in VENDOR_FEEDS.items():
             new, record = listed.where(F.col("feed") == feed), f"{feed}_files"
             if record in draft:
                 new = new.join(draft.read(record), ["file_id", "size_bytes", "landed_at"], "left_anti")
             layout = f"timestamp bigint, exchange string, symbol string, {values}"
             rows, failures = read_csv_files(new, layout, StructType.fromDDL(layout).names)
-            times = dict.fromkeys(("ts_us", "received_us"), F.col("timestamp"))
-            rows = rows.withColumns({id_column: line_id(), "file_id": file_id, **times})
-            rows = rows.select(*StructType.fromDDL(schemas.TABLES[table]).names, "line_no")
-            draft.upsert(table, rows, ["file_id"], keys_from=record)
+            draft.upsert(table, _as_feed_table(rows, feed), ["file_id"], keys_from=record)
             draft.upsert(record, new.join(failures, "name", "left_anti"), ["file_id"])
             rejected = rejected.union(failures)
         report_rejected(rejected, draft)
     return feeds.vendor_lines(draft.read("trade_prints"), draft.read("book_snapshots"))
+
+
+def salvage_vendor_files(spark: SparkSession, source: str, output: str, bin_ms: int = 100) -> DataFrame:
+    """Convert vendor files despite corrupt lines, and return every data line with its `status`.
+
+    The files are laid out as for `import_vendor_files`, and sound lines get the same ids as there. They become the
+    dataset `replay`. `quarantine` lists each bad line with its file, number, status and raw text. `files` counts both
+    kinds for every file, and has the `error` of one that couldn't be read to its end.
+    """
+    listed, failures = _vendor_files(spark, source)
+    sound, bad, counts = [], [], []
+    for feed, (*_, values) in VENDOR_FEEDS.items():
+        layout = f"timestamp bigint NOT NULL, exchange string, symbol string, {values}"
+        saved = salvage_csv_files(listed.where(F.col("feed") == feed), layout, StructType.fromDDL(layout).names)
+        sound.append(_as_feed_table(saved.sound, feed))
+        bad.append(saved.bad.select(F.lit(feed).alias("feed"), _vendor_file_id().alias("file_id"), "*"))
+        kinds = F.expr("count_if(status = 'ok') AS sound_lines"), F.expr("count_if(status != 'ok') AS bad_lines")
+        counts.append(saved.lines.groupBy("name").agg(*kinds))
+        failures = failures.union(saved.failures)
+    report = listed.select("feed", "file_id", "name").join(reduce(DataFrame.union, counts), "name", "left")
+    with Store(spark, output).commit() as draft:
+        store_sessions(draft, trade_book_replay(*sound, bin_ms * MILLISECOND))
+        draft.replace(intake.QUARANTINE, reduce(DataFrame.union, bad))
+        draft.replace("files", report.fillna(0, ["sound_lines", "bad_lines"]).join(failures, "name", "left"))
+    line = ["feed", "file_id", "line_no", "status"]
+    converted = feeds.vendor_lines(*sound).withColumn("status", F.lit("ok"))
+    return draft.read(intake.QUARANTINE).select(*line).unionByName(converted, allowMissingColumns=True)

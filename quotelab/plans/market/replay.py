@@ -12,8 +12,8 @@ from quotelab.operators.feeds import SESSION
 from quotelab.session import scratch_path
 from quotelab.sources import files, schemas
 from quotelab.sources.reporting import reported
-from quotelab.sources.store import Draft, Store, read_dataset
-from quotelab.sources.tables import read_tables, table_path, table_paths
+from quotelab.sources.store import Draft, Store
+from quotelab.sources.tables import read_input, read_tables, table_path, table_paths
 
 
 def store_sessions(
@@ -37,7 +37,7 @@ def read_session(spark: SparkSession, output: str, exchange: str, symbol: str, d
 def _feed(spark: SparkSession, path: str, table: str, file_format: str) -> DataFrame:
     """A feed from plain files, or from the output folder of an import."""
     if file_format == "parquet":
-        return read_dataset(spark, path, table, schema=schemas.TABLES[table])
+        return read_input(spark, path, table)
     return files.reader(spark, file_format, schemas.TABLES[table]).load(path)
 
 

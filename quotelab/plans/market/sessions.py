@@ -38,8 +38,9 @@ def convert_sessions(
     """Convert every paired session of a download folder in one job, and report on each trade file.
 
     `files` is the downloader's table of landed files; without it the folder is listed. A session is `written`,
-    `empty`, `no_book`, or `failed` if one of its files is damaged. An empty file is sound, and only paired files
-    are opened. A rerun replaces the stored rows of each session that it reports on.
+    `empty`, `no_book`, or `failed` if one of its files is cut off or lacks a column. Corrupt lines are skipped, counted
+    in the report and listed in `bad_lines`. An empty file is sound, and only paired files are opened. A rerun replaces
+    the stored rows of each session that it reports on, unless the session failed.
     """
     folder = DownloadFolder(spark, source, files, exchange, symbol)
     listed = folder.files()
@@ -62,9 +63,12 @@ def convert_sessions(
     rows = rows.drop(*SESSION).selectExpr("pair.*", "* EXCEPT (pair)").sortWithinPartitions(*STORED_ORDER, "ts")
 
     with Store(spark, output).commit() as draft:
-        store_sessions(draft, rows, folder_per_symbol, keys_from="sessions")
+        store_sessions(draft, rows, folder_per_symbol, keys_from="converted")
+        draft.upsert("converted", pairs.where("error IS NULL").select(*SESSION).distinct(), SESSION)
+        draft.replace("bad_lines", traded.bad_lines.union(quoted.bad_lines))
         figures = draft.written("replay").groupBy("trade_file_id").agg(*profile())
-        report = pairs.join(figures, "trade_file_id", "left").selectExpr(
+        counted = pairs.join(_bad_line_counts(pairs, listed, draft.read("bad_lines")), "trade_file_id", "left")
+        report = counted.join(figures, "trade_file_id", "left").selectExpr(
             "trade_file_id",
             "book_file_id",
             *SESSION,
@@ -75,6 +79,7 @@ def convert_sessions(
             "last_ts",
             "mean_spread",
             "mean_volatility",
+            "coalesce(bad_lines, 0) AS bad_lines",
             "error",
         )
         counts = [F.count_if(F.col("status") == status).alias(status) for status in STATUSES]
@@ -83,6 +88,12 @@ def convert_sessions(
     return draft.written("sessions")
 
 
+def _bad_line_counts(pairs: DataFrame, listed: DataFrame, bad_lines: DataFrame) -> DataFrame:
+    used = pairs.selectExpr("trade_file_id", "explode(array(trade_file_id, book_file_id)) AS file_id")
+    by_file = bad_lines.groupBy("file_path").count().join(listed, "file_path")
+    return used.join(by_file, "file_id").groupBy("trade_file_id").agg(F.sum("count").alias("bad_lines"))
+
+
 def _of_other_files(rows: DataFrame, taken: DataFrame) -> DataFrame:
     """The rows of files not yet taken. Those are found from `file_id` alone, and their range is pushed to the scan."""
     file = ["feed", "file_id"]

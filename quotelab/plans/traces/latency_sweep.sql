@@ -1,5 +1,5 @@
-WITH market (latencies, alpha, beta, penalty, slippage, max_inventory, max_loss) AS (
-    VALUES ([1, 2, 5, 10], 1, 2, 0, 0, 1000, 1000)
+WITH market (latencies, alpha, beta, penalty, slippage, max_inventory, max_loss, drift) AS (
+    VALUES ([1, 2, 5, 10], 1, 2, 0, 0, 1000, 1000, 0)
 ), episodes AS (
     SELECT
         run_id, latency, count(*) AS steps, sum(filled_bid::INT + filled_ask::INT) AS sides,

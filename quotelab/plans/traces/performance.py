@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelab.operators import behaviour, performance
+from quotelab.operators import behaviour, experiments, performance
+from quotelab.operators.experiments import USUAL_SEEDS
 from quotelab.operators.performance import Targets
 from quotelab.operators.runs import STEP
-from quotelab.session import fan_out, materialize, scratch_path
+from quotelab.session import fan_out, materialize, scratch_path, small_table
 from quotelab.sources import files, schemas
 from quotelab.sources.store import Store
 from quotelab.sources.tables import read_table, read_tables, table_path, table_paths
@@ -41,6 +42,30 @@ def summarise_trace_files(spark: SparkSession, source: str) -> DataFrame:
     return performance.trace_summary(files.reader(spark, "csv", schemas.STEP_TRACES).load(source))
 
 
+def result_seeds(spark: SparkSession, results: str, default: Sequence[int] = USUAL_SEEDS) -> DataFrame:
+    """The different seeds, as `trial`, in the column `seed` or `trial` of a CSV table; the default ones without it.
+
+    `results` is a CSV file or folder, or the output folder of a job that writes `results`.
+    """
+    store = Store(spark, results)
+    if not store.folder.exists(""):
+        return small_table(spark, [{"trial": seed} for seed in set(default)], "trial int")
+    table = store.read("results") if "results" in store else spark.read.csv(results, **files.CSV_READ, multiLine=True)
+    return table.select(F.col("seed" if "seed" in table.columns else "trial").cast("int").alias("trial")).distinct()
+
+
+def _chosen(
+    spark: SparkSession, steps: str, runs: str, seeds: Sequence[int], episodes: Sequence[int], results: str | None
+) -> tuple[DataFrame, DataFrame]:
+    trace = spark.read.schema(schemas.STEP_TRACES).parquet(steps)
+    listed = spark.read.schema(schemas.STRATEGY_RUNS).parquet(runs)
+    if results:
+        listed = listed.join(result_seeds(spark, results), "trial", "left_semi")
+    if seeds:
+        listed = listed.where(F.col("trial").isin(*seeds))
+    return trace.where(F.col("episode").isin(*episodes)) if episodes else trace, listed
+
+
 def report_equity_curves(
     spark: SparkSession,
     steps: str,
@@ -51,17 +76,21 @@ def report_equity_curves(
 ) -> DataFrame:
     """Mean PnL and inventory by step for each agent and seed, limited to the `seeds` and `episodes` given.
 
-    `results` is a CSV table of results; only the seeds in its column `seed`, or else `trial`, are then shown.
+    `results` names a CSV table of results. Only its seeds are then shown, or 11, 23 and 37 if there is no such table.
     """
-    trace = spark.read.schema(schemas.STEP_TRACES).parquet(steps)
-    listed = spark.read.schema(schemas.STRATEGY_RUNS).parquet(runs)
-    if results:
-        table = spark.read.csv(results, header=True, escape='"', multiLine=True)
-        named = table.select(F.col("seed" if "seed" in table.columns else "trial").cast("int").alias("trial"))
-        listed = listed.join(named.distinct(), "trial", "left_semi")
-    if seeds:
-        listed = listed.where(F.col("trial").isin(*seeds))
-    return performance.equity_curves(trace.where(F.col("episode").isin(*episodes)) if episodes else trace, listed)
+    return performance.equity_curves(*_chosen(spark, steps, runs, seeds, episodes, results))
+
+
+def report_episode_curves(
+    spark: SparkSession,
+    steps: str,
+    runs: str,
+    seeds: Sequence[int] = (),
+    episodes: Sequence[int] = (),
+    results: str | None = None,
+) -> DataFrame:
+    """Each episode's own equity curve beside the mean curve of its agent and seed; options as for the mean curves."""
+    return performance.episode_curves(*_chosen(spark, steps, runs, seeds, episodes, results))
 
 
 def backtest_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,6 +125,15 @@ def equity_curve_by_seed(spark: SparkSession, data_dir: str) -> DataFrame:
     return performance.equity_curves(*read_tables(spark, data_dir, "step_traces", "strategy_runs"))
 
 
+def seed_episode_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The curve of every episode beside its seed's mean, for the seeds in the results of the repeated experiments."""
+    repeated = experiments.seed_results(*read_tables(spark, data_dir, "strategy_runs", "episode_logs"))
+    results = scratch_path(spark, "seed-results")
+    if not repeated.isEmpty():
+        files.append_csv(repeated, results)
+    return report_episode_curves(spark, *table_paths(data_dir, "step_traces", "strategy_runs"), results=results)
+
+
 def agent_step_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The agents of each experiment step by step, and how far the network leads the best baseline."""
     return performance.compare_agents(*read_tables(spark, data_dir, "step_traces", "strategy_runs"))

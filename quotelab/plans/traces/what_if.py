@@ -1,7 +1,10 @@
 """Logged steps under other strategies, latencies, fill models and rewards."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
+from quotelab.functions.rewards import AdaptiveReward
 from quotelab.functions.strategies import FixedSpread, InventorySkew
 from quotelab.operators import open_loop, rescoring
 from quotelab.settings import HARSH, PLAIN
@@ -31,9 +34,9 @@ def logged_quote_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def harsh_quote_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the logged actions would have earned with more latency, volatility-aware fills and slippage."""
+    """The logged actions under more latency, volatility-aware fills, slippage, adverse drift and the adaptive reward."""
     steps = read_table(spark, data_dir, "step_traces")
-    return open_loop.replay_actions(steps, [HARSH.latency], HARSH).drop("latency")
+    return open_loop.rewarded_replay(steps, replace(HARSH, reward=AdaptiveReward()))
 
 
 def latency_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

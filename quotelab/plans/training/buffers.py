@@ -7,7 +7,12 @@ from quotelab.learning import scoring
 from quotelab.learning.network import for_each_team
 from quotelab.operators import rollouts
 from quotelab.operators.rollouts import BUFFER
-from quotelab.sources.tables import read_table, read_tables
+from quotelab.sources import schemas
+from quotelab.sources.tables import read_table, read_tables, table_path
+
+
+def _buffers(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(schemas.BOOTSTRAPPED_STEPS).parquet(table_path(folder, "rollout_steps"))
 
 
 def observation_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,8 +27,8 @@ def trace_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rollout_advantages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clipped advantages, value targets and standardised advantages for every buffer."""
-    inputs = ["reward", "done", "value_est"]
-    steps = read_table(spark, data_dir, "rollout_steps").select(*BUFFER, "t", *inputs)
+    inputs = ["reward", "done", "value_est", "last_value"]
+    steps = _buffers(spark, data_dir).select(*BUFFER, "t", *inputs)
     return rollouts.with_advantages(steps).drop(*inputs)
 
 
@@ -51,6 +56,6 @@ def policy_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def policy_loss_by_rollout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved networks' clipped policy loss, value loss, entropy and divergence on every buffer."""
-    steps, checkpoints = read_tables(spark, data_dir, "rollout_steps", "policy_checkpoints")
+    steps, checkpoints = _buffers(spark, data_dir), read_table(spark, data_dir, "policy_checkpoints")
     prepared = rollouts.with_advantages(scoring.with_old_log_prob(steps))
     return scoring.losses(for_each_team(checkpoints, lambda team: scoring.with_scores(prepared, team)), *BUFFER)

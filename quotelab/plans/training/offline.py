@@ -28,7 +28,7 @@ def update_policies(
     A checkpoint holds the normaliser and the optimiser's state. To go on training, give the output folder as the
     next call's `checkpoints`.
     """
-    stored = with_old_log_prob(spark.read.schema(schemas.ROLLOUT_STEPS).parquet(steps))
+    stored = with_old_log_prob(spark.read.schema(schemas.BOOTSTRAPPED_STEPS).parquet(steps))
     prepared = materialize(with_advantages(stored).select(*updates.STEP_COLUMNS), "prepared-steps")
 
     def improved(team: dict[int, Learner]) -> DataFrame:
@@ -44,7 +44,7 @@ def update_policies(
 
 def fit_critic(spark: SparkSession, steps: str, output: str) -> DataFrame:
     """Fit and store the value `model`, and return its predictions for each run's held-out last buffer."""
-    stored = spark.read.schema(schemas.ROLLOUT_STEPS).parquet(steps).drop("policy_id", "actions", "log_probs")
+    stored = spark.read.schema(schemas.BOOTSTRAPPED_STEPS).parquet(steps).drop("policy_id", "actions", "log_probs")
     targets = materialize(with_advantages(stored).select(*BUFFER, "t", "obs", "value_target"), "value-targets")
     split = critic.with_held_out(targets)
     publish(critic.fit(split.where("NOT held_out")), output, "model")

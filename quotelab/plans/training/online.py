@@ -70,7 +70,7 @@ def train_seeds(
     spark: SparkSession,
     ticks: str,
     output: str,
-    seeds: Sequence[int] = (11, 23, 37),
+    seeds: Sequence[int] = experiments.USUAL_SEEDS,
     settings: TrainingSettings = WITH_EARLY_STOP,
 ) -> DataFrame:
     """Train one network per seed with early stopping, and write the `summary` of their results as CSV."""

@@ -94,12 +94,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 @contextmanager
 def configured(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
     """Change one of the session's settings for the length of the block."""
-    usual = spark.conf.get(name)
+    usual = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, usual)
+        if usual is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, usual)
 
 
 def arrow_schema(ddl: str) -> pa.Schema:

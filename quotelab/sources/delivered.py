@@ -6,8 +6,9 @@ damaged file or drop its rest unnoticed. Here a task streams whole files through
 
 import csv
 import functools
+import io
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -22,8 +23,11 @@ from quotelab.session import arrow_schema, fan_out, materialize, small_table
 from quotelab.sources.folders import Folder
 
 LISTED = "path string, name string, is_folder boolean, size_bytes bigint, landed_at timestamp"
-LONGEST_LINE = 8 * 2**20
-LONGEST_HEADER = 2**16
+BLOCK_BYTES = 8 * 2**20
+
+# Arrow raises OSError for damaged compression and for failing storage alike, and only its words tell them apart.
+DAMAGED_COMPRESSION = r"Truncated compressed|zlib inflate|\w+ decompress"
+BLOCK_TOO_SMALL = r"straddl|Empty CSV file or block"
 
 # Whole numbers are parsed as decimals, since tables with gaps are often written with 10.0 for 10.
 WHOLE_NUMBER = pa.decimal128(25, 6)
@@ -74,34 +78,55 @@ def list_files(spark: SparkSession, root: str, spread_levels: int = 0) -> DataFr
     return materialize(entries.where("NOT is_folder").drop("is_folder"), "listing")
 
 
-def _file_batches(path: str, schema: pa.Schema, required: Sequence[str]) -> Iterator[pa.RecordBatch]:
+def open_lines(path: str) -> io.BufferedReader:
+    """A file's bytes, inflated if its name says so."""
     system, location = arrow_location(path)
-    with system.open_input_stream(location) as stream:
-        header, _, body = stream.read(LONGEST_HEADER).lstrip().partition(b"\n")
+    return io.BufferedReader(system.open_input_stream(location))
+
+
+def read_header(stream: io.BufferedReader, required: Sequence[str]) -> list[str]:
+    """The names in the first line that isn't blank, however long it is; none in an empty file."""
+    header = next((line for line in stream if line.strip()), b"")
+    csv.field_size_limit(max(csv.field_size_limit(), len(header)))
     names = next(csv.reader([header.decode("utf-8-sig")]))
     if names and (missing := [name for name in required if name not in names]):
         raise ValueError(f"the header lacks {missing}")
-    if not body:
-        return
+    return names
+
+
+def _file_batches(path: str, schema: pa.Schema, required: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Arrow needs each line within one block. If one is longer, the file is taken up again with larger blocks."""
+    with open_lines(path) as stream:
+        read_header(stream, required)
+        if not stream.read(1):
+            return
     conversion = pyarrow.csv.ConvertOptions(
         column_types={field.name: WHOLE_NUMBER if field.type == pa.int64() else field.type for field in schema},
         null_values=MISSING_NUMBERS,
         include_columns=schema.names,
         include_missing_columns=True,
     )
-    reading = pyarrow.csv.ReadOptions(use_threads=False, block_size=LONGEST_LINE)
-    parsing = pyarrow.csv.ParseOptions(newlines_in_values=True)
-    with system.open_input_stream(location) as stream:
-        for batch in pyarrow.csv.open_csv(stream, reading, parsing, conversion):
-            yield batch.cast(schema)
-
-
-def read_csv_files(listed: DataFrame, schema: str, required: Sequence[str]) -> Delivery:
-    """Read each listed file once, plain or compressed, matching its columns with the schema's by name.
-
-    Further columns are ignored, and those that a file lacks are null unless `required`. Empty numbers and NaN are null,
-    and an empty file has no rows. A file that is cut off, lacks a required column or has a value of the wrong type
-    fails as a whole, and gives no rows.
+    parsing, (system, location) = pyarrow.csv.ParseOptions(newlines_in_values=True), arrow_location(path)
+    block_size, given = BLOCK_BYTES, 0
+    while True:
+        reading, seen = pyarrow.csv.ReadOptions(use_threads=False, block_size=block_size), 0
+        try:
+            for batch in pyarrow.csv.open_csv(system.open_input_stream(location), reading, parsing, conversion):
+                yield batch[max(given - seen, 0) :].cast(schema)
+                seen += len(batch)
+            return
+        except pa.ArrowInvalid as error:
+            block_size, given = 2 * block_size, max(given, seen)
+            if not re.search(BLOCK_TOO_SMALL, str(error)) or block_size >= 2**31:
+                raise
+
+
+def read_files(
+    listed: DataFrame, read_file: Callable[[str, pa.Schema], Iterator[pa.RecordBatch]], schema: str
+) -> Delivery:
+    """Read each listed file once, numbering its rows. A file whose content is damaged gives the rows before that.
+
+    A fault of the storage is no fault of the file: it fails the task, which Spark then tries again.
     """
     returns = f"name string, line_no bigint, error string, {schema}"
     columns, result = arrow_schema(schema), arrow_schema(returns)
@@ -110,16 +135,28 @@ def read_csv_files(listed: DataFrame, schema: str, required: Sequence[str]) -> D
         for file in (row for batch in batches for row in batch.to_pylist()):
             lines = 0
             try:
-                for rows in _file_batches(file["path"], columns, required):
+                for rows in read_file(file["path"], columns):
                     numbers, lines = np.arange(lines, lines + len(rows)) + 1, lines + len(rows)
                     origin = [pa.repeat(file["name"], len(rows)), pa.array(numbers), pa.nulls(len(rows), pa.string())]
                     yield pa.record_batch([*origin, *rows.columns], schema=result)
             except (OSError, ValueError, csv.Error) as error:
+                if isinstance(error, OSError) and not re.match(DAMAGED_COMPRESSION, str(error)):
+                    raise
                 yield pa.RecordBatch.from_pylist([{"name": file["name"], "error": str(error)}], result)
 
     stored = materialize(fan_out(listed.select("path", "name"), "path").mapInArrow(read, returns), "delivered")
-    failures = stored.where("error IS NOT NULL").select("name", "error")
-    return Delivery(lookup(stored.drop("error"), failures.drop("error"), ["name"], ["line_no"], "left_anti"), failures)
+    return Delivery(stored.where("error IS NULL").drop("error"), stored.where("error IS NOT NULL").select("name", "error"))
+
+
+def read_csv_files(listed: DataFrame, schema: str, required: Sequence[str]) -> Delivery:
+    """Read each listed file once, plain or compressed, matching its columns with the schema's by name.
+
+    Further columns are ignored, and those that a file lacks are null unless `required`. Empty numbers and NaN are null,
+    and an empty file has no rows. A file that is cut off, lacks a required column or has a value of the wrong type
+    fails as a whole, and gives no rows.
+    """
+    rows, failures = read_files(listed, functools.partial(_file_batches, required=required), schema)
+    return Delivery(lookup(rows, failures.drop("error"), ["name"], ["line_no"], "left_anti"), failures)
 
 
 def line_id() -> Column:

@@ -5,17 +5,29 @@ A large day may be a folder of gzip parts under that name, which lets many tasks
 
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quotelab.session import small_table
 from quotelab.sources import schemas
-from quotelab.sources.delivered import Delivery, line_id, list_files, read_csv_files
+from quotelab.sources.delivered import line_id, list_files, read_csv_files
+from quotelab.sources.salvage import salvage_csv_files
 
 DATA_FILE = r"/([^/]+/[^/]+/[^/]+/[^/]+\d\.csv\.gz)(?:/part-[^/]+)?$"
 TRADE_FOLDER = "trades"
 BOOK_FOLDERS = "book_snapshot_[^/]*"
+BAD_LINES = "name string, line_no bigint, status string, text string"
+
+
+class Download(NamedTuple):
+    """The sound `rows`, the `bad_lines` that were skipped, and the `failures` of files that can't be read at all."""
+
+    rows: DataFrame
+    bad_lines: DataFrame
+    failures: DataFrame
 
 
 @dataclass(frozen=True)
@@ -38,11 +50,11 @@ class DownloadFolder:
         by_file = self._parts.groupBy(F.xxhash64("file_path").alias("file_id"), "file_path")
         return by_file.agg(F.sum("size_bytes").alias("size_bytes"), F.max("landed_at").alias("landed_at"))
 
-    def trades(self, skip: DataFrame) -> Delivery:
+    def trades(self, skip: DataFrame) -> Download:
         """The rows and failures of the trade files, without opening those whose `file_path` is in `skip`."""
         return self._read(schemas.TRADE_PRINTS, TRADE_FOLDER, skip)
 
-    def books(self, skip: DataFrame) -> Delivery:
+    def books(self, skip: DataFrame) -> Download:
         """The rows and failures of the book files, without opening those whose `file_path` is in `skip`."""
         return self._read(schemas.BOOK_SNAPSHOTS, BOOK_FOLDERS, skip)
 
@@ -59,16 +71,23 @@ class DownloadFolder:
                 listed = listed.where(_folder_name(depth) == name)
         return listed
 
-    def _read(self, schema: str, dataset: str, skip: DataFrame) -> Delivery:
+    def _read(self, schema: str, dataset: str, skip: DataFrame) -> Download:
         id_column, *others = StructType.fromDDL(schema).names
         parts = self._parts.where(_folder_name(3).rlike(f"^{dataset}$")).join(skip, "file_path", "left_anti")
-        rows, failures = read_csv_files(
-            parts, schema, [name for name in others if name not in ("file_id", "received_us")]
-        )
+        required = [name for name in others if name not in ("file_id", "received_us")]
+        (rows, failures), bad_lines = read_csv_files(parts, schema, required), small_table(self.spark, [], BAD_LINES)
+        if not failures.isEmpty():
+            timed = schema.replace("ts_us bigint", "ts_us bigint NOT NULL")
+            saved = salvage_csv_files(parts.join(failures, "name", "left_semi"), timed, required)
+            rows, bad_lines, failures = rows.unionByName(saved.sound), saved.bad, saved.failures
         rows = rows.withColumn(id_column, F.coalesce(id_column, line_id()))
         if not self.catalog:
             rows = rows.withColumn("file_id", F.xxhash64(_data_file("name")))
-        return Delivery(rows.select(id_column, *others), failures.withColumn("name", _data_file("name")))
+        return Download(
+            rows.select(id_column, *others),
+            bad_lines.select(_data_file("name").alias("file_path"), "*"),
+            failures.withColumn("name", _data_file("name")),
+        )
 
 
 def _data_file(path: str) -> Column:

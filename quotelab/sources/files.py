@@ -34,6 +34,12 @@ def writer(rows: DataFrame, file_format: str) -> DataFrameWriter:
     return write.options(**CSV_WRITE) if file_format == "csv" else write
 
 
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write the rows as Parquet to a new path, and return the stored ones."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def append_csv(rows: DataFrame, path: str, columns: Sequence[str] | None = None) -> None:
     """Add rows to a CSV log, creating it if absent. Columns go in the given order, or else sorted by name."""
     writer(rows.select(*(columns or sorted(rows.columns))), "csv").mode("append").save(path)

@@ -20,6 +20,10 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._system.exists(self._path(name))
 
+    def matching(self, pattern: str) -> list[str]:
+        """The full paths that match, in order."""
+        return [found.getPath().toString() for found in self._system.globStatus(self._path(pattern)) or []]
+
     def read_last(self, pattern: str) -> str | None:
         """The text of the matching file whose name sorts last."""
         matches = self._system.globStatus(self._path(pattern))

@@ -48,6 +48,9 @@ ROLLOUT_STEPS = """
     log_probs array<float>, reward double, done boolean, value_est double
 """
 
+# Collected buffers also give the value of the state that follows a buffer which cuts an episode.
+BOOTSTRAPPED_STEPS = f"{ROLLOUT_STEPS}, last_value double"
+
 POLICY_CHECKPOINTS = """
     policy_id bigint, obs_count bigint, obs_mean array<float>, obs_var array<float>,
     w1 array<array<float>>, b1 array<float>, w2 array<array<float>>, b2 array<float>,

@@ -1,13 +1,16 @@
 """Parquet readers for a data folder, which holds each input table as `NAME.parquet`."""
 
+import re
+from datetime import date
+from urllib.parse import parse_qs
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from quotelab.sources import schemas
+from quotelab.sources.shelf import FEED_NAME, REQUIRED_TICK_COLUMNS, Shelf
 from quotelab.sources.store import read_dataset
 
-REQUIRED_TICK_COLUMNS = ("symbol", "ts", "midprice", "spread")
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -25,19 +28,34 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def read_input(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """An input table from plain Parquet files, or from the output folder of an import."""
+    return read_dataset(spark, path, name, schema=schemas.TABLES[name])
+
+
+def _named_feed(spark: SparkSession, shelf: str, name: str, selection: str | None) -> DataFrame:
+    wanted = parse_qs(selection or "", keep_blank_values=True)
+    if unknown := wanted.keys() - {"symbol", "day"}:
+        raise ValueError(f"a feed is selected by symbol and day, not by {sorted(unknown)}")
+    days = wanted.get("day") and list(map(date.fromisoformat, wanted["day"]))
+    return Shelf(spark, shelf).read(name, wanted.get("symbol"), days)
+
+
 def read_ticks(spark: SparkSession, path: str) -> DataFrame:
-    """Quote ticks in their declared types, from Parquet files or from a job's dataset `ticks` or `replay`.
+    """Quote ticks in their declared types, from Parquet files, a job's dataset `ticks` or `replay`, or a named feed.
 
+    A feed is given as `SHELF#NAME`, or in part as `SHELF#NAME?symbol=A&symbol=B&day=2024-03-01`.
     Optional columns that the source lacks stay absent, not null. Replay rows need no `tick_id`, as their times
     differ; if they have an exchange, their symbol becomes `EXCHANGE:SYMBOL`.
     """
-    rows = read_dataset(spark, path, "ticks", "replay")
+    feed = re.fullmatch(rf"(.+)#({FEED_NAME})(?:\?(.*))?", path)
+    rows = _named_feed(spark, *feed.groups()) if feed else read_dataset(spark, path, "ticks", "replay")
     if missing := [name for name in REQUIRED_TICK_COLUMNS if name not in rows.columns]:
         raise ValueError(f"{path} lacks the tick columns {missing}")
     present = {"tick_id": "0"} | {name: name for name in rows.columns if name != "trades"}
     if dict(rows.dtypes).get("trades", "").startswith("array"):
         present["trades"] = "trades"
     if "exchange" in present:
-        present["symbol"] = "exchange || ':' || symbol"
+        present["symbol"] = "concat_ws(':', nullif(exchange, ''), symbol)"
     fields = [field for field in StructType.fromDDL(schemas.QUOTE_TICKS) if field.name in present]
     return rows.selectExpr(*[f"CAST({present[f.name]} AS {f.dataType.simpleString()}) AS {f.name}" for f in fields])

@@ -15,7 +15,7 @@ from quotelab.operators.joins import lookup
 from quotelab.session import cached
 from quotelab.sources import schemas
 from quotelab.sources.store import Draft, Store
-from quotelab.streaming.ordering import LATE, Horizon, as_feed, hold, in_event_order
+from quotelab.streaming.ordering import BEFORE_ALL_TIME, LATE, Backlog, as_feed, in_event_order
 from quotelab.streaming.runner import LATE_AFTER_SECONDS, Pace, commit_batches, computed_once, on_new_rows
 
 QUOTED = ["midprice", "spread", "bid_size", "ask_size"]
@@ -101,26 +101,35 @@ def stream_replay_bars(
 ) -> StreamingQuery:
     """Join live trades and snapshots into `bars` that carry the book standing at their start.
 
-    A bar is written at once, and again while rows that affect it may still arrive. Late rows go to `late`.
+    A bar is written at once, and again while rows that affect it may still arrive. Late rows go to `late`. While
+    one feed is idle, the other's held rows are neither read nor rewritten.
     """
     width = bin_ms * MILLISECOND
 
-    def settle(rows: DataFrame, new: DataFrame, horizon: Horizon, draft: Draft) -> None:
-        touched = new.groupBy("exchange", "symbol").agg(bin_start(F.min("ts_us"), width).alias("since"))
-        affected = lookup(rows, touched, ["exchange", "symbol"], ["row_id"])
-        traded, tops = affected.where("feed = 'trades' AND ts_us >= since"), rows.where("feed = 'book'")
+    def settle(backlog: Backlog, draft: Draft) -> None:
+        # No bar changes that ends before the earliest new row, and none at all if that follows every trade.
+        since = min(backlog.earliest.values(), default=-BEFORE_ALL_TIME) - width
+        if since > backlog.latest["trades"]:
+            since = -BEFORE_ALL_TIME
+        touched = backlog.arrived.groupBy("exchange", "symbol").agg(bin_start(F.min("ts_us"), width).alias("since"))
+        recent = backlog.rows("trades", since).union(backlog.rows("book", since - since % DAY))
+        affected = lookup(recent, touched, ["exchange", "symbol"], ["row_id"])
+        traded = affected.where("feed = 'trades' AND ts_us >= since")
         joined = bars.bars_with_opening_book(traded, affected.where("feed = 'book'"), width)
         draft.upsert("bars", joined, ["exchange", "symbol", "ts"])
+        if not backlog.horizon.has_moved:
+            return
 
-        still_open = F.col("ts_us") >= bin_start(F.lit(horizon.now), width)
-        same_day = F.col("ts_us") >= bin_start(F.lit(horizon.now), DAY)
+        tops, now = backlog.rows("book"), F.lit(backlog.horizon.now)
+        still_open, same_day = F.col("ts_us") >= bin_start(now, width), F.col("ts_us") >= bin_start(now, DAY)
         # The newest snapshot with each combination of sides includes the newest bid and the newest ask.
         standing = (
             tops.where(same_day & ~still_open)
             .groupBy("exchange", "symbol", F.isnull("best_bid"), F.isnull("best_ask"))
-            .agg(F.max_by(F.struct(*rows.columns), F.struct("ts_us", "snapshot_id")).alias("snapshot"))
+            .agg(F.max_by(F.struct(*tops.columns), F.struct("ts_us", "snapshot_id")).alias("snapshot"))
         )
-        hold(draft, horizon, new, needed=rows.where(still_open).distinct().union(standing.select("snapshot.*")))
+        backlog.keep("trades", backlog.rows("trades").where(still_open).distinct())
+        backlog.keep("book", tops.where(still_open).distinct().union(standing.select("snapshot.*")))
 
     trade_feed = as_feed(pace.read(spark, trades, schemas.TRADE_PRINTS), "trades", "trade_id")
     book_feed = as_feed(with_top_of_book(pace.read(spark, books, schemas.BOOK_SNAPSHOTS)), "book", "snapshot_id")

@@ -3,25 +3,37 @@
 Keyed state would send all rows of a dominant symbol through one task. Instead, the rows that a later arrival
 could still affect are held in the output folder and joined to the next micro-batch, so that the batch
 operators, which split long series, do the work.
+
+A file may be picked up after others have overtaken it. Its rows were received in time, and so must count. Every batch
+is therefore noted in a journal, now and then with the held rows; the job goes back to the last such snapshot before the
+overtaken rows, and takes everything since then as one batch.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelab.functions.clock import SECOND
+from quotelab.functions.clock import MINUTE, SECOND
 from quotelab.sources.store import Draft
 from quotelab.streaming.runner import Step
 
-HELD = "held"
 LATE = "late"
+JOURNAL = "journal"
 BEFORE_ALL_TIME = -(2**60)
+SNAPSHOT_EVERY = 15 * MINUTE
+
+
+def held(feed: str) -> str:
+    """The dataset with a feed's held rows."""
+    return f"held_{feed}"
 
 
 class Horizon(NamedTuple):
-    """No row with a time before `now` can still arrive in time. `before` is the same for the batch before."""
+    """No row with a time before `now` is expected any more. `before` is the same for the batch before."""
 
     before: int
     now: int
@@ -31,6 +43,42 @@ class Horizon(NamedTuple):
         return self.now > self.before
 
 
+@dataclass
+class Backlog:
+    """What a job has to work on in one micro-batch. Rows may have copies.
+
+    `earliest` has the least `ts_us` of each feed with new rows, and `latest` the greatest that each feed has ever had.
+    If the job `is_rewound`, results that it wrote before are due again.
+    """
+
+    draft: Draft
+    arrived: DataFrame
+    stored: dict[str, DataFrame]
+    horizons: dict[str, Horizon]
+    earliest: dict[str, int]
+    latest: dict[str, int]
+    is_rewound: bool = False
+    kept: set[str] = field(default_factory=set)
+
+    @property
+    def horizon(self) -> Horizon:
+        """That of the feed which lags furthest."""
+        return Horizon(*map(min, zip(*self.horizons.values())))
+
+    def new(self, feed: str) -> DataFrame:
+        return self.arrived.where(F.col("feed") == feed)
+
+    def rows(self, feed: str, since: int = BEFORE_ALL_TIME) -> DataFrame:
+        """A feed's held and new rows from a time on. Held files that end before it are skipped by their statistics."""
+        both = self.new(feed).unionByName(self.stored[feed]) if feed in self.stored else self.new(feed)
+        return both.where(F.col("ts_us") >= since)
+
+    def keep(self, feed: str, needed: DataFrame) -> None:
+        """Hold just these rows of a feed from now on. Without this call, its new rows are added to the held ones."""
+        self.draft.replace(held(feed), needed)
+        self.kept.add(feed)
+
+
 def as_feed(rows: DataFrame, feed: str, id_column: str) -> DataFrame:
     """Add the columns that `in_event_order` goes by: `feed`, `row_id`, `ts_us` and `received_us`."""
     if "ts_us" not in rows.columns:
@@ -38,40 +86,74 @@ def as_feed(rows: DataFrame, feed: str, id_column: str) -> DataFrame:
     return rows.withColumns({"feed": F.lit(feed), "row_id": F.col(id_column)})
 
 
+def _of_feed(values: dict[str, int]) -> Column:
+    return F.coalesce(*[F.when(F.col("feed") == feed, value) for feed, value in values.items()])
+
+
+def _note_in_journal(backlog: Backlog) -> None:
+    """Entries carry how far any feed had been `settled` when they were made."""
+    draft, settled = backlog.draft, max(horizon.before for horizon in backlog.horizons.values())
+    entries = [backlog.arrived.withColumn("was_held", F.lit(False))]
+    if settled >= draft.notes.get("snapshot", BEFORE_ALL_TIME) + SNAPSHOT_EVERY:
+        entries += [rows.withColumn("was_held", F.lit(True)) for rows in backlog.stored.values()]
+        draft.notes["snapshot"] = settled
+    draft.append(JOURNAL, reduce(DataFrame.union, entries).withColumn("settled", F.lit(settled).cast("bigint")))
+
+
+def _rewound(backlog: Backlog, to: int) -> Backlog:
+    journal, columns = backlog.draft.read(JOURNAL), backlog.arrived.columns
+    snapshots = journal.where(F.col("was_held") & (F.col("settled") <= to))
+    settled = snapshots.agg(F.coalesce(F.max("settled"), F.lit(BEFORE_ALL_TIME))).first()[0]
+    arrived = journal.where(~F.col("was_held") & (F.col("settled") >= settled)).select(*columns)
+    snapshot = snapshots.where(F.col("settled") == settled).select(*columns)
+    stored = {feed: snapshot.where(F.col("feed") == feed) for feed in backlog.horizons}
+    horizons = {feed: Horizon(settled, horizon.now) for feed, horizon in backlog.horizons.items()}
+    earliest = dict(arrived.groupBy("feed").min("ts_us").collect())
+    if min(earliest.values()) < settled:
+        # An earlier overtaken file has made this snapshot obsolete.
+        return _rewound(backlog, min(earliest.values()))
+    return Backlog(backlog.draft, arrived, stored, horizons, earliest, backlog.latest, is_rewound=True)
+
+
 def in_event_order(
-    feeds: Sequence[str], late_after_seconds: int, settle: Callable[[DataFrame, DataFrame, Horizon, Draft], None]
+    feeds: Sequence[str], late_after_seconds: int, settle: Callable[[Backlog, Draft], None], rewinds: bool = True
 ) -> Step:
-    """A micro-batch step that sets late rows aside and passes the others to `settle` with the held ones.
+    """A micro-batch step that sets late rows aside and passes the others to `settle`, which writes the results.
 
-    `settle` also gets the new rows alone. It writes its results and the dataset `held`. Rows may have copies.
+    A job whose results can't be taken back, such as trading, never `rewinds`: to it, overtaken rows are late too.
     """
     allowance = late_after_seconds * SECOND
 
     def step(batch: DataFrame, draft: Draft) -> None:
-        before = draft.notes.get("horizon", BEFORE_ALL_TIME)
-        is_late = F.expr(f"received_us - ts_us > {allowance} OR ts_us < {before}")
-        received = draft.notes.setdefault("received", dict.fromkeys(feeds, BEFORE_ALL_TIME + allowance))
-        arrivals = batch.groupBy("feed").agg(F.max("received_us"), F.max(is_late)).collect()
-        for feed, newest, _ in arrivals:
-            received[feed] = max(received[feed], newest)
-        draft.notes["horizon"] = min(received.values()) - allowance
-
-        if LATE not in draft or any(has_late for _, _, has_late in arrivals):
+        now, latest = (draft.notes.setdefault(key, dict.fromkeys(feeds, BEFORE_ALL_TIME)) for key in ("horizons", "latest"))
+        before, earliest = dict(now), {}
+        is_late = F.expr(f"received_us - ts_us > {allowance}")
+        if not rewinds:
+            is_late |= F.col("ts_us") < _of_feed(before)
+        timely = F.when(~is_late, F.col("ts_us"))
+        arrivals = batch.groupBy("feed").agg(F.max("received_us"), F.min(timely), F.max(timely), F.max(is_late)).collect()
+        for feed, received, first, last, _ in arrivals:
+            now[feed] = max(now[feed], received - allowance)
+            if first is not None:
+                earliest[feed], latest[feed] = first, max(latest[feed], last)
+        if LATE not in draft or any(has_late for *_, has_late in arrivals):
             draft.upsert(LATE, batch.where(is_late).dropDuplicates(["feed", "row_id"]), ["feed", "row_id"])
-        rows = new = batch.where(~is_late)
-        if HELD in draft:
-            rows = rows.unionByName(draft.read(HELD).select(*rows.columns))
-        settle(rows, new, Horizon(before, draft.notes["horizon"]), draft)
 
-    return step
+        stored = {feed: draft.read(held(feed)).select(*batch.columns) for feed in feeds if held(feed) in draft}
+        horizons = {feed: Horizon(before[feed], now[feed]) for feed in feeds}
+        backlog = Backlog(draft, batch.where(~is_late), stored, horizons, earliest, latest)
+        if rewinds:
+            _note_in_journal(backlog)
+        if overtaken := [first for feed, first in earliest.items() if first < before[feed]]:
+            backlog = _rewound(backlog, min(overtaken))
+        settle(backlog, draft)
+        for feed in sorted(set(feeds) - backlog.kept):
+            if backlog.is_rewound:
+                backlog.keep(feed, backlog.rows(feed))
+            elif feed in earliest:
+                draft.append(held(feed), backlog.new(feed))
 
-
-def hold(draft: Draft, horizon: Horizon, new: DataFrame, needed: DataFrame) -> None:
-    """Keep the rows still `needed`. While an idle feed stops the horizon, the `new` ones are just added."""
-    if horizon.has_moved:
-        draft.replace(HELD, needed)
-    else:
-        draft.append(HELD, new)
+    return step
 
 
 def last_ticks(ticks: DataFrame, count: int) -> DataFrame:

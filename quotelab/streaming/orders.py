@@ -12,7 +12,7 @@ from quotelab.session import cached
 from quotelab.settings import REPLAY
 from quotelab.sources import schemas
 from quotelab.sources.store import Draft
-from quotelab.streaming.ordering import BEFORE_ALL_TIME, Horizon, as_feed, hold, in_event_order, last_ticks
+from quotelab.streaming.ordering import BEFORE_ALL_TIME, Backlog, as_feed, in_event_order, last_ticks
 from quotelab.streaming.runner import LATE_AFTER_SECONDS, Pace, commit_batches, on_new_rows
 
 STATUS = ["order_id", "symbol", "status", "exec_tick_id", "exec_ts", "quote_price"]
@@ -26,22 +26,29 @@ def stream_order_executions(
     pace: Pace = Pace(),
     late_after: int = LATE_AFTER_SECONDS,
 ) -> StreamingQuery:
-    """Keep each order's latest status in `orders`: pending, or executed at the tick where it reached the market."""
+    """Keep each order's latest status in `orders`: pending, or executed at the tick where it reached the market.
 
-    def settle(rows: DataFrame, new: DataFrame, horizon: Horizon, draft: Draft) -> None:
-        quoted, waiting = rows.where("feed = 'ticks'").distinct(), rows.where("feed = 'orders'")
-        requoted = lookup(waiting, new.where("feed = 'ticks'").select("symbol").distinct(), ["symbol"], ["row_id"])
-        affected = requoted.unionByName(new.where("feed = 'orders'"))
-        tradable = quoted.select("tick_id", "symbol", "ts", "midprice", "spread")
-        to_match = (waiting if horizon.has_moved else affected).distinct()
-        with cached(execute_after_latency(to_match, tradable)) as matched:
-            changed = matched.join(affected.select("order_id"), "order_id", "left_semi")
-            draft.upsert("orders", changed.select(*STATUS), ["order_id"])
-            undecided = matched.where(f"exec_ts IS NULL OR unix_micros(exec_ts) >= {horizon.now}")
+    While one feed is idle, the other's held rows are neither read nor rewritten.
+    """
+
+    def settle(backlog: Backlog, draft: Draft) -> None:
+        waiting = affected = backlog.new("orders")
+        since = backlog.earliest.get("orders")
+        if has_ticks := "ticks" in backlog.earliest:
+            waiting, requoted = backlog.rows("orders"), backlog.new("ticks").select("symbol").distinct()
+            affected = lookup(waiting, requoted, ["symbol"], ["row_id"]).unionByName(affected)
+            since = affected.agg(F.min("ts_us")).first()[0]
+        following = backlog.rows("ticks", -BEFORE_ALL_TIME if since is None else since)
+        tradable = following.select("tick_id", "symbol", "ts", "midprice", "spread").distinct()
+        with cached(execute_after_latency(affected.distinct(), tradable)) as matched:
+            draft.upsert("orders", matched.select(*STATUS), ["order_id"])
+            if has_ticks:
+                decided = matched.where(F.unix_micros("exec_ts") < backlog.horizons["ticks"].now).select("order_id")
+                backlog.keep("orders", waiting.join(decided, "order_id", "left_anti").distinct())
+        if backlog.horizon.has_moved:
             # An undecided order has at most one settled tick after it, which is then its symbol's last.
-            settled = F.col("ts_us") < horizon.now
-            needed = quoted.where(~settled).union(last_ticks(quoted.where(settled), 1))
-            hold(draft, horizon, new, undecided.select(*rows.columns).union(needed))
+            quoted, settled = backlog.rows("ticks").distinct(), F.col("ts_us") < backlog.horizon.now
+            backlog.keep("ticks", quoted.where(~settled).union(last_ticks(quoted.where(settled), 1)))
 
     shared = ["symbol", "ts", "received_at"]
     placed = pace.read(spark, orders, schemas.ORDER_EVENTS).select("order_id", *shared, "side", "distance")

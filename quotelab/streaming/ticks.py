@@ -11,7 +11,7 @@ from quotelab.operators.ticks import realized_volatility
 from quotelab.session import cached
 from quotelab.sources import intake, schemas
 from quotelab.sources.store import Draft, Store
-from quotelab.streaming.ordering import HELD, Horizon, as_feed, in_event_order, last_ticks
+from quotelab.streaming.ordering import Backlog, as_feed, held, in_event_order, last_ticks
 from quotelab.streaming.runner import LATE_AFTER_SECONDS, Pace, commit_batches
 
 ESTIMATE = ["tick_id", "symbol", "ts", "prices", "realized_vol"]
@@ -35,14 +35,21 @@ def stored_ticks(spark: SparkSession, output: str) -> DataFrame:
 def stream_volatility(
     spark: SparkSession, source: str, output: str, pace: Pace = Pace(), late_after: int = LATE_AFTER_SECONDS
 ) -> StreamingQuery:
-    """Append each tick's rolling volatility to `estimates`, once no earlier tick can arrive in time any more."""
-
-    def settle(rows: DataFrame, new: DataFrame, horizon: Horizon, draft: Draft) -> None:
-        settled = F.col("ts_us") < horizon.now
-        with cached(realized_volatility(rows.distinct()).drop("warm_vol", "diff_vol")) as estimates:
-            draft.append("estimates", estimates.where(settled).where(f"ts_us >= {horizon.before}").select(*ESTIMATE))
+    """Append each tick's rolling volatility to `estimates`, once no earlier tick can arrive in time any more.
+
+    The timely ticks of an overtaken file count too, and the estimates after them are written again.
+    """
+
+    def settle(backlog: Backlog, draft: Draft) -> None:
+        settled = F.col("ts_us") < backlog.horizon.now
+        with cached(realized_volatility(backlog.rows("ticks").distinct()).drop("warm_vol", "diff_vol")) as estimates:
+            due = estimates.where(settled & (F.col("ts_us") >= backlog.horizon.before)).select(*ESTIMATE)
+            if backlog.is_rewound:
+                draft.upsert("estimates", due, ["tick_id"])
+            else:
+                draft.append("estimates", due)
             history = last_ticks(estimates.where(settled), PRICE_WINDOW - 1)
-            draft.replace(HELD, estimates.where(~settled).union(history))
+            backlog.keep("ticks", estimates.where(~settled).union(history))
 
     ticks = pace.read(spark, source, schemas.QUOTE_TICKS).where(is_positive("midprice"))
     feed = as_feed(ticks.select("tick_id", "symbol", "ts", "received_at", "midprice"), "ticks", "tick_id")
@@ -52,5 +59,5 @@ def stream_volatility(
 def stored_volatility(spark: SparkSession, output: str) -> DataFrame:
     """The final estimates, and those of the newest ticks as they stand unless an earlier tick still arrives."""
     store = Store(spark, output)
-    newest = store.read(HELD).where(F.col("ts_us") >= store.notes["horizon"])
+    newest = store.read(held("ticks")).where(F.col("ts_us") >= store.notes["horizons"]["ticks"])
     return store.read("estimates").union(newest.select(*ESTIMATE))

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from quotelab.operators.series import SLICE_ROWS
 from quotelab.session import get_session, small_table
 from quotelab.sources import schemas
 from tests.odd_tables import OddTables, write_tables
@@ -12,12 +13,14 @@ from tests.odd_tables import OddTables, write_tables
 def spark():
     """A local session that retries tasks once, in a time zone whose half-hour offset shows any dependence on it.
 
-    Like those of a cluster, its Python workers can't import the package from the working directory.
+    Like those of a cluster, its Python workers can't import the package from the working directory. Series are cut
+    into small slices, so that all tables but the hand-made ones take the path of large inputs.
     """
     conf = {
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "Asia/Kolkata",
         "spark.executorEnv.PYTHONSAFEPATH": "1",
+        SLICE_ROWS: "500",
         "spark.driver.memory": "4g",
     }
     session = get_session("local[4,2]", conf)

@@ -1,9 +1,14 @@
 """Loading files and responses as other systems deliver them. All input, damaged or not, is made up for the tests."""
 
 import gzip
+from datetime import date
+
+import pytest
+from pyspark.errors import PythonException
 
 from quotelab.plans.experiments import results
 from quotelab.plans.market import candles, ingest, replay, sessions
+from quotelab.sources import delivered
 from quotelab.sources.store import Store
 from quotelab.sources.tables import table_path
 from tests.comparison import assert_same_rows
@@ -46,6 +51,58 @@ def test_vendor_files_get_stable_ids_and_feed_the_replay_job(spark, tmp_path):
     assert_same_rows(replayed.select("amount", "best_ask"), [(5.0, 11.0)])
 
 
+def test_sound_lines_are_converted_and_each_bad_one_is_listed(spark, tmp_path):
+    lines = {
+        '0,A,x,2,10,"buy': "open_quote",
+        '0,A,x,2,1e1,"b,""y"""': "ok",
+        "0,A,x,2,10": "field_count",
+        "0,A,x,2,10,buy,x": "field_count",
+        '0,A,x,2,10,buy,"x""': "open_quote",
+        '"5",A,x,,NaN,se"ll': "ok",
+        **{f"{time},A,x,2,10,buy": "bad_value" for time in ("n/a", "", "1.5", "9" * 20)},
+        **{f"0,A,x,{amount},10,buy": "bad_value" for amount in ("two", "2d", '"1,5"')},
+        "7,A,x,.5,10, Sell": "ok",
+    }
+    source, output = tmp_path / "in", str(tmp_path / "out")
+    land(source / "trades/1.csv.gz", TRADES, "", *[f"{line}\r" for line in lines])
+    deep = ",".join(["[11,1]"] * 50_000)
+    land(source / "book/1.csv.gz", "asks,more,bids,timestamp,symbol,exchange", '"[[', f'"[{deep}]",,"[[9,1]]",0,A,x')
+    cut = land(source / "trades/2.csv.gz", TRADES, *[f"{time},B,x,1,1,buy" for time in range(200_000)])
+    cut.write_bytes(cut.read_bytes()[:-100])
+    land(source / "trades/3.csv.gz", "timestamp", "0")
+    (source / "trades/4.csv.gz").touch()
+
+    found = ingest.salvage_vendor_files(spark, str(source), output).where("feed = 'trades' AND file_id = 1")
+    assert_same_rows(found.select("line_no", "status"), enumerate(lines.values(), 1))
+    values = [("unknown", 10.0, 2.0), ("unknown", None, None), ("sell", 10.0, 0.5)]
+    assert_same_rows(found.where("symbol IS NOT NULL").select("side", "price", "amount"), values)
+    store = Store(spark, output)
+    bad = [("trades/1.csv.gz", number, *line) for number, line in enumerate(lines.items(), 1) if line[1] != "ok"]
+    listed = store.read("quarantine").select("name", "line_no", "text", "status")
+    assert_same_rows(listed, [*bad, ("book/1.csv.gz", 1, '"[[', "open_quote")])
+    report = {row.name: (row.sound_lines, row.bad_lines, bool(row.error)) for row in store.read("files").collect()}
+    assert report.pop("trades/2.csv.gz") > (100_000,) and store.read("files").where("error IS NOT NULL").count() == 2
+    assert sorted(report.values()) == [(0, 0, False), (0, 0, True), (1, 1, False), (3, 11, False)]
+    replayed = replay.read_session(spark, output, "x", "A", date(1970, 1, 1))
+    assert_same_rows(replayed.select("amount", "midprice"), [(2.5, 10.0)])
+
+
+def test_no_length_of_header_or_line_loses_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(delivered, "BLOCK_BYTES", 2**12)
+    further = range(30_000)
+    land(tmp_path / "wide.csv.gz", ",".join([*map("c{}".format, further), "x" * 200_000, "id"]), "," * 30_001 + "7")
+    land(tmp_path / "long.csv.gz", "id,note", *[f"{number},{'x' * 10**6 * (number == 2500)}" for number in range(1, 5000)])
+    rows, failures = delivered.read_csv_files(delivered.list_files(spark, str(tmp_path)), "id bigint", ["id"])
+    assert_same_rows(rows.select("line_no", "id"), [(1, 7), *zip(range(1, 5000), range(1, 5000))])
+    assert failures.isEmpty()
+
+
+def test_a_fault_of_the_storage_fails_the_job_instead_of_the_file(spark, tmp_path):
+    listed = spark.createDataFrame([(f"{tmp_path}/unreachable.csv.gz", "unreachable.csv.gz")], "path string, name string")
+    with pytest.raises(PythonException, match="FileNotFoundError"):
+        delivered.read_csv_files(listed, "id bigint", ["id"])
+
+
 def test_empty_files_pair_up_and_lines_need_no_ids(spark, tmp_path):
     for symbol, content in (("ZERO", b""), ("HOLLOW", gzip.compress(b""))):
         land_day(tmp_path / "in", symbol, "trades", 0)

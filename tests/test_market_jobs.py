@@ -76,18 +76,24 @@ def test_batch_conversion_reports_every_session_and_replaces_them_on_a_rerun(spa
     # The damage to these two files is made up for this test.
     cut = land_day(source, "CUT", "book_snapshot_25", *range(5_000))
     cut.write_bytes(cut.read_bytes()[:-200])
-    land(land_day(source, "BENT", "trades"), TRADE_HEADER, "1,,north,BENT,noon,0,buy,1,1")
+    land(land_day(source, "BENT", "trades"), TRADE_HEADER, *[f"1,,north,BENT,{ts},0,buy,1,1" for ts in ("noon", MIDNIGHT_US)])
 
     report = sessions.convert_sessions(spark, str(source), output)
     expected = [("GOOD é+%", "written", 3), ("LATER", "written", 3), ("LONE", "no_book", 0)]
-    expected += [("CUT", "failed", 0), ("BENT", "failed", 0)]
+    expected += [("CUT", "failed", 0), ("BENT", "written", 2)]
     assert_same_rows(report.select("symbol", "status", "replay_rows"), expected)
     assert "CUT_book_snapshot_25" in report.where("symbol = 'CUT'").first().error
+    assert_same_rows(report.where("bad_lines > 0").select("symbol", "bad_lines"), [("BENT", 1)])
+    skipped = [("north/BENT/trades/BENT_trades_2024-03-02.csv.gz", 1, "bad_value")]
+    assert_same_rows(Store(spark, output).read("bad_lines").select("file_path", "line_no", "status"), skipped)
 
     land_day(source, "LATER", "book_snapshot_25", 150)
     rerun = sessions.convert_sessions(spark, str(source), output, exchange="north", symbol="LATER")
     assert_same_rows(rerun.select("symbol", "status"), [("LATER", "empty")])
-    assert_same_rows(Store(spark, output).read("replay").groupBy("symbol").count(), [("GOOD é+%", 3)])
+    land_day(source, "BENT", "trades").write_bytes(b"no longer gzip")
+    assert sessions.convert_sessions(spark, str(source), output, exchange="north", symbol="BENT").first().status == "failed"
+    stored = Store(spark, output).read("replay").groupBy("symbol").agg(F.count("*"), F.sum("amount"))
+    assert_same_rows(stored, [("GOOD é+%", 3, 4.0), ("BENT", 2, 1.0)])
 
 
 def test_refresh_survives_a_stop_and_leaves_stored_files_alone(spark, odd_dir, tmp_path, monkeypatch):

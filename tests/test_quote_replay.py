@@ -8,6 +8,7 @@ import pytest
 
 from quotelab.functions.clock import SECOND
 from quotelab.operators.replay import quote_replay
+from quotelab.operators.series import SLICE_ROWS
 from quotelab.session import configured
 from tests.comparison import assert_same_rows
 from tests.odd_tables import MIDNIGHT_US, at
@@ -46,11 +47,12 @@ def replayed_one_by_one(ticks: list[dict], step_us: int):
         (SECOND, "spark.sql.shuffle.partitions", 37),
         (7 * SECOND, "spark.sql.adaptive.enabled", "false"),
         (600 * SECOND, "spark.sql.unionOutputPartitioning", "false"),
+        (SECOND, SLICE_ROWS, 10**6),
     ],
 )
 def test_returns_and_volatility_reach_across_slices(spark, table, step_us, setting, value):
     ticks = made_up_ticks()
-    with configured(spark, setting, value):
+    with configured(spark, SLICE_ROWS, 1), configured(spark, setting, value):
         rows = quote_replay(table("quote_ticks", ticks + ticks[::7]), step_us)
         found = rows.select("symbol", "ts", "step", "vwap_step", "ret", "vol_rolling")
         assert_same_rows(found, replayed_one_by_one(ticks, step_us))

@@ -66,6 +66,16 @@ def test_equity_curves_of_chosen_seeds_and_episodes(spark, tmp_path):
     assert_same_rows(curves.select("trial", "mean_pnl"), [(2, 21.0)])
 
 
+def test_episode_curves_fall_back_on_the_usual_seeds_without_a_results_file(spark, tmp_path):
+    seeds = (11, 12, 37)
+    steps = [dict(run_id=run, episode=episode, t=0, cum_pnl=run + episode) for run in seeds for episode in (0, 1, 5)]
+    runs = [dict(run_id=seed, trial=seed, agent="ppo") for seed in seeds]
+    inputs = table_paths(write_tables(tmp_path, step_traces=steps, strategy_runs=runs), "step_traces", "strategy_runs")
+    curves = performance.report_episode_curves(spark, *inputs, episodes=[1, 5], results=str(tmp_path / "absent.csv"))
+    expected = [(seed, episode, seed + 3.0, episode - 3.0) for seed in (11, 37) for episode in (1, 5)]
+    assert_same_rows(curves.select("trial", "episode", "mean_pnl", "lead"), expected)
+
+
 def test_manifests_carry_the_settings_text(spark, odd_dir, odd_rows, tmp_path):
     results.publish_manifests(spark, *table_paths(odd_dir, "strategy_runs", "episode_logs"), str(tmp_path))
     written = [json.loads(line) for path in tmp_path.rglob("part-*.json") for line in path.read_bytes().splitlines()]

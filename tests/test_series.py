@@ -1,6 +1,7 @@
 """Sliced series give what one window per key would, without sending a key through one task."""
 
 import random
+import re
 import statistics
 
 import numpy as np
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 from quotelab.functions.stats import trailing
 from quotelab.functions.volatility import with_z_score, z_scores
 from quotelab.operators import joins, series
-from quotelab.operators.series import Series, latest, running_max, running_sum, upcoming
+from quotelab.operators.series import SLICE, SLICE_ROWS, Series, latest, running_max, running_sum, upcoming
+from quotelab.session import SHUFFLE_PARTITIONS, configured
 from tests.comparison import assert_same_rows
 
 POINTS = Series(["key"], ["time", "id"], slice_width=10)
@@ -29,10 +31,18 @@ def points(spark):
     return spark.createDataFrame(rows, "key string, time long, id long, value long")
 
 
+@pytest.fixture(autouse=True)
+def tiny_slices(spark):
+    with configured(spark, SLICE_ROWS, 1):
+        yield
+
+
+@pytest.mark.parametrize("by_quantiles", [False, True])
 @pytest.mark.parametrize("in_place", [False, True])
-def test_running_aggregates_equal_a_window_over_the_whole_key(points, in_place):
-    scanned = POINTS.number(
-        POINTS.partitioned(points) if in_place else points,
+def test_running_aggregates_equal_a_window_over_the_whole_key(points, in_place, by_quantiles):
+    cut = POINTS.fitted(points) if by_quantiles else POINTS
+    scanned = cut.number(
+        cut.partitioned(points) if in_place else points,
         total=running_sum("value"),
         peak_before=running_max("value", own_row=False),
         last=latest("value"),
@@ -67,6 +77,36 @@ def test_a_single_key_is_spread_over_all_tasks(spark):
     assert max(share for _, share in shares) < 0.35
 
 
+def test_sparse_bursty_and_simultaneous_rows_all_get_slices_near_the_target(spark):
+    times = {"sparse": "id * 3600000000", "bursty": "id + id div 9000 * 86400000000", "instant": "0L", "small": "id"}
+    rows = spark.range(30_000).select("id", F.explode(F.lit(list(times))).alias("key"))
+    time = F.coalesce(*[F.when(F.col("key") == key, F.expr(formula)) for key, formula in times.items()])
+    rows = rows.withColumn("time", F.timestamp_micros(time)).where("key != 'small' OR id < 500")
+    copies = rows.where("id = 7 AND key = 'small'").withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(40_000))))
+    with configured(spark, SLICE_ROWS, 3000), configured(spark, SHUFFLE_PARTITIONS, 16):
+        cut = Series(["key"], ["time", "id"]).fitted(rows.union(copies.drop("copy")))
+    sizes = sorted(cut.sliced(rows).groupBy("key", SLICE).count().collect())
+    for key in ("sparse", "bursty", "instant"):
+        *full, last = (size for own, _, size in sizes if own == key)
+        assert len(full) >= 7 and all(1800 < size < 4200 for size in full) and last < 4200
+    assert [size for key, _, size in sizes if key == "small"] == [500]
+
+
+def test_interval_join_equals_a_nested_loop_without_running_one(spark, points, monkeypatch, capsys):
+    draw = random.Random(1)
+    starts = [draw.randint(-300, 200) for _ in range(60)]
+    spans = [(draw.choice(("dense", "sparse")), start, start + int(2 ** draw.uniform(-1, 10))) for start in starts]
+    spans += [("single", -(2**61), 2**61), ("dense", 9, 3)]
+    expected = [(row.id, *span) for row in points.collect() for key, *span in spans if key == row.key and span[0] < row.time < span[1]]
+    for limit in (joins.BROADCAST_BYTES, 1):
+        monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
+        intervals = spark.createDataFrame(spans, "key string, low long, high long")
+        matched = joins.interval_join(points, intervals, ["key"], "time", "low", "high")
+        assert_same_rows(matched.select("id", "low", "high"), expected)
+        matched.explain()
+    assert not re.search("NestedLoop|Cartesian", capsys.readouterr().out)
+
+
 def test_asof_join_finds_both_neighbours(points):
     events, rows = points.where("value IS NOT NULL"), points.where("value IS NULL").drop("value")
     matched = joins.asof_join(rows, events, ["key"], "time", "id", before="before", after="after")
@@ -88,10 +128,23 @@ def test_lookup_salts_a_table_too_large_to_broadcast(spark, points, monkeypatch,
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 1)
     salted = joins.lookup(points, table, ["key"], ["id"], how)
     salted.explain()
-    assert "Broadcast" not in capsys.readouterr().out
+    assert re.search(r"SortMergeJoin \[key#\d+, _salt", capsys.readouterr().out)
     assert_same_rows(salted, points.join(table, "key", how))
 
 
+@pytest.mark.parametrize("limit", [1, joins.BROADCAST_BYTES])
+def test_lookup_computes_its_table_once_and_spreads_a_hot_key(spark, monkeypatch, limit):
+    calls = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda key: calls.add(1) or key, "long")
+    table = spark.createDataFrame([(key,) for key in range(50)], "key long").withColumn("label", counted("key"))
+    rows = spark.range(0, 20_000, 1, 40).selectExpr("id", "if(id % 2 = 0, 0, id % 50) AS key")
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
+    with configured(spark, SHUFFLE_PARTITIONS, 40), configured(spark, "spark.sql.adaptive.enabled", "false"):
+        joined = joins.lookup(rows, table, ["key"], ["id"])
+        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).agg(F.count("label")).collect()]
+    assert calls.value == 50 and sum(sizes) == 20_000 and max(sizes) < 3000
+
+
 def test_z_score_is_exactly_zero_again_once_an_outlier_has_left_the_window(spark):
     values = [0.1] * 15 + [1e9] + [0.1] * 120 + [0.3, 0.1]
     rows = spark.createDataFrame(list(enumerate(values)), "t int, vol double")

@@ -2,8 +2,10 @@
 
 import pytest
 
+from quotelab.operators.series import SLICE_ROWS, USUAL_SLICE_ROWS
 from quotelab.plans.index import QUERIES
 from quotelab.plans.statements import FOLDER, statement
+from quotelab.session import configured
 from tests.comparison import assert_matches_sql
 
 STATED = sorted(QUERIES.keys() & {path.stem for path in FOLDER.rglob("*.sql")})
@@ -12,3 +14,13 @@ STATED = sorted(QUERIES.keys() & {path.stem for path in FOLDER.rglob("*.sql")})
 @pytest.mark.parametrize("name", STATED)
 def test_query_matches_its_statement(spark, data_dir, name):
     assert_matches_sql(QUERIES[name](spark, data_dir), statement(name), data_dir)
+
+
+@pytest.mark.parametrize(
+    "name",
+    """quote_replay_etl replay_episodes tick_realized_volatility trades_with_prevailing_book feed_quality_report
+    fill_adverse_selection position_ledger risk_sweep_rescore harsh_quote_replay""".split(),
+)
+def test_series_that_need_no_slices_give_the_same_rows(spark, odd_dir, name):
+    with configured(spark, SLICE_ROWS, USUAL_SLICE_ROWS):
+        assert_matches_sql(QUERIES[name](spark, odd_dir), statement(name), odd_dir)

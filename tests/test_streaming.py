@@ -1,8 +1,12 @@
 """Each stream crashes between storing a batch and checkpointing it; after a restart nothing is lost or doubled."""
 
+import dataclasses
+import functools
+import itertools
 import operator
 import os
 from collections import defaultdict
+from datetime import timedelta
 from pathlib import Path
 
 import numpy as np
@@ -12,11 +16,14 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from quotelab.plans.statements import statement
+from quotelab.settings import REPLAY
 from quotelab.sources.folders import Folder
 from quotelab.sources.store import Store
-from quotelab.streaming import bars, episodes, orders, ticks
+from quotelab.sources.tables import table_path
+from quotelab.streaming import bars, episodes, ordering, orders, paper, stalls, ticks
 from quotelab.streaming.runner import Pace, wait_for
-from tests.comparison import assert_same_rows, duck, tuples
+from tests import step_by_step as plain
+from tests.comparison import assert_same_rows, checkpoints_of, duck, tuples
 from tests.odd_tables import MIDNIGHT_US, arrow_table, at
 
 FILES = 3
@@ -24,10 +31,19 @@ THREE_HOURS = 3 * 3600
 IN_TIME = "received_at <= ts + INTERVAL 60 SECONDS"
 
 
-def in_arrival_order(rows: list[dict]) -> list[list[dict]]:
+def in_arrival_order(rows: list[dict], files: int = FILES) -> list[list[dict]]:
     """The rows cut into files of equal length, whatever that does to a group of copies."""
     ordered = sorted(rows, key=lambda row: (row.get("received_us") or row["received_at"], row.get("order_id", 0)))
-    return [ordered[len(rows) * i // FILES : len(rows) * (i + 1) // FILES] for i in range(FILES)]
+    return [ordered[len(rows) * i // files : len(rows) * (i + 1) // files] for i in range(files)]
+
+
+@pytest.fixture(params=["in order", "overtaken"])
+def as_files(request, monkeypatch):
+    """Files in the order of their arrival, or with the last but one picked up last, after a snapshot was taken."""
+    monkeypatch.setattr(ordering, "SNAPSHOT_EVERY", 1)
+    if request.param == "in order":
+        return in_arrival_order
+    return lambda rows: list(operator.itemgetter(0, 1, 3, 2)(in_arrival_order(rows, 4)))
 
 
 def fetched(data_dir: str, sql: str) -> list[dict]:
@@ -83,8 +99,8 @@ def test_ticks_are_loaded_once_in_any_order(spark, odd_dir, odd_rows, run_with_a
     assert_same_rows(Store(spark, output).read("ticks").select(columns), [row for row in expected if row[2] == "ok"])
 
 
-def test_volatility_follows_event_order(spark, odd_dir, odd_rows, run_with_a_crash):
-    output = run_with_a_crash(ticks.stream_volatility, quote_ticks=in_arrival_order(odd_rows["quote_ticks"]))
+def test_volatility_follows_event_order(spark, odd_dir, odd_rows, run_with_a_crash, as_files):
+    output = run_with_a_crash(ticks.stream_volatility, quote_ticks=as_files(odd_rows["quote_ticks"]))
     sql = f"SELECT tick_id, symbol, ts, midprice FROM ({statement('distinct_ticks')}) WHERE {IN_TIME} AND midprice > 0"
     expected, prices = [], {}
     for tick_id, symbol, ts, midprice in tuples(duck(odd_dir).sql(f"{sql} ORDER BY ts, tick_id").to_arrow_table()):
@@ -116,9 +132,9 @@ def test_late_trades_correct_their_bars(spark, odd_dir, odd_rows, run_with_a_cra
     assert_same_rows(stored, duck(odd_dir).sql(sql).fetchall())
 
 
-def test_replay_bars_join_two_streams(spark, odd_dir, odd_rows, run_with_a_crash):
+def test_replay_bars_join_two_streams(spark, odd_dir, odd_rows, run_with_a_crash, as_files):
     names = ("trade_prints", "book_snapshots")
-    output = run_with_a_crash(bars.stream_replay_bars, **{name: in_arrival_order(odd_rows[name]) for name in names})
+    output = run_with_a_crash(bars.stream_replay_bars, **{name: as_files(odd_rows[name]) for name in names})
     feeds = [fetched(odd_dir, statement(name)) for name in ("distinct_trades", "book_tops")]
     trades, books = ([row for row in feed if row["received_us"] - row["ts_us"] <= 60_000_000] for feed in feeds)
     books.sort(key=lambda book: (book["ts_us"], book["snapshot_id"]), reverse=True)
@@ -136,9 +152,9 @@ def test_replay_bars_join_two_streams(spark, odd_dir, odd_rows, run_with_a_crash
     assert Store(spark, output).read("late").count() == sum(map(len, feeds)) - len(trades) - len(books) > 0
 
 
-def test_orders_wait_for_their_tick(spark, odd_dir, odd_rows, run_with_a_crash):
+def test_orders_wait_for_their_tick(spark, odd_dir, odd_rows, run_with_a_crash, as_files):
     names = ("order_events", "quote_ticks")
-    sources = {name: in_arrival_order(odd_rows[name]) for name in names}
+    sources = {name: as_files(odd_rows[name]) for name in names}
     output = run_with_a_crash(orders.stream_order_executions, **sources)
     usable = f"FROM ({statement('distinct_ticks')}) WHERE {IN_TIME} AND midprice > 0 AND spread > 0"
     quoted, expected = fetched(odd_dir, f"{usable} ORDER BY ts, tick_id"), []
@@ -240,7 +256,7 @@ def test_an_idle_book_feed_does_not_rewrite_held_trades_or_their_bars(spark, run
     assert_same_rows(
         Store(spark, output).read("bars").select("notional", "midprice"), [(2.0, 10.0), (4.0, 11.0), (6.0, 11.0)]
     )
-    assert [last_written(spark, output, name).count() for name in ("held", "bars")] == [1, 1]
+    assert [last_written(spark, output, name).count() for name in ("held_trades", "bars")] == [1, 1]
 
 
 def test_an_idle_tick_feed_does_not_rewrite_waiting_orders(spark, run_with_a_crash):
@@ -252,4 +268,100 @@ def test_an_idle_tick_feed_does_not_rewrite_waiting_orders(spark, run_with_a_cra
     output = run_with_a_crash(orders.stream_order_executions, order_events=placed, quote_ticks=quoted)
     expected = [(0, 2, 10.5), *[(order_id, None, None) for order_id in (1, 5, 500, 900)]]
     assert_same_rows(Store(spark, output).read("orders").select("order_id", "exec_tick_id", "quote_price"), expected)
-    assert [last_written(spark, output, name).count() for name in ("held", "orders")] == [1, 1]
+    assert [last_written(spark, output, name).count() for name in ("held_orders", "orders")] == [1, 1]
+
+
+@pytest.mark.parametrize("idle", ["trades", "book", "orders", "ticks"])
+def test_the_rows_held_for_an_idle_feed_are_not_read_again(spark, run_with_a_crash, monkeypatch, idle):
+    def counted(backlog, feed, *since):
+        found = rows(backlog, feed, *since)
+        if "batch" in backlog.draft.notes:
+            counts.append(found.count())
+        return found
+
+    def files(feed):
+        ids, values = ("trade_id", "snapshot_id", "order_id", "tick_id"), dict(side="bid", midprice=1, spread=1)
+        times = [[0]] if feed == idle else [[1, 2, 100], [500], [900]]
+        return [[timed(seconds, **dict.fromkeys(ids, seconds), **values) for seconds in file] for file in times]
+
+    rows, counts = ordering.Backlog.rows, []
+    monkeypatch.setattr(ordering.Backlog, "rows", counted)
+    if idle in ("trades", "book"):
+        run_with_a_crash(bars.stream_replay_bars, trade_prints=files("trades"), book_snapshots=files("book"))
+    else:
+        run_with_a_crash(orders.stream_order_executions, order_events=files("orders"), quote_ticks=files("ticks"))
+    assert max(counts) == 1
+
+
+def test_paper_trading_restarts_in_mid_episode_with_the_steps_of_a_plain_loop(spark, odd_dir, odd_rows, run_with_a_crash):
+    market = dataclasses.replace(REPLAY, episode_length=150, warmup=60, fill_model=lambda distance, vol: 0.3)
+    job = functools.partial(paper.stream_paper_trades, checkpoints=table_path(odd_dir, "policy_checkpoints"), settings=market)
+    output = run_with_a_crash(job, quote_ticks=in_arrival_order(odd_rows["quote_ticks"], 4))
+
+    agents = plain.RULES | {"PPO": plain.replay_network(max(checkpoints_of(odd_dir).items())[1])}
+    usable, expected = f"FROM ({statement('distinct_ticks')}) WHERE midprice > 0 AND spread > 0", []
+    timely = fetched(odd_dir, f"{usable} AND {IN_TIME} ORDER BY symbol, ts, tick_id")
+    for symbol, series in itertools.groupby(timely, operator.itemgetter("symbol")):
+        for (number, episode), name in itertools.product(enumerate(itertools.batched(list(series)[60:], 150)), agents):
+            prices = [(tick["midprice"], tick["spread"]) for tick in episode]
+            rules = dataclasses.replace(plain.REPLAY, chance=market.fill_model)
+            for tick, step in zip(episode, plain.trade((symbol, number), prices, agents[name], rules)):
+                actions = [step[column] for column in ("bid_off", "ask_off", "size_idx")]
+                quotes = [step["mid"] + away * (tick["spread"] + offset) / 2 for away, offset in zip((-1, 1), actions)]
+                outcome = [step[column] for column in "filled_bid filled_ask inventory cash pnl stopped".split()]
+                expected.append((name, symbol, number, step["t"], tick["tick_id"], tick["ts"], *actions, *quotes, *outcome))
+    assert_same_rows(paper.stored_paper_steps(spark, output), expected)
+    assert any(row[-1] for row in expected)
+    store = Store(spark, output)
+    batches = store.history("steps").groupBy("agent", "symbol", "episode").agg(F.countDistinct("version").alias("count"))
+    assert batches.where("count > 1").count() > 0
+    assert_same_rows(store.read("late").select("tick_id"), duck(odd_dir).sql(f"SELECT tick_id {usable} AND NOT {IN_TIME}").fetchall())
+
+
+@pytest.fixture
+def watch(spark, tmp_path):
+    """Deliver some files of ticks, and run the stall alerts from their checkpoint until those are read."""
+    numbers = itertools.count(1)
+
+    def run(*files: list[dict]) -> str:
+        (tmp_path / "in").mkdir(exist_ok=True)
+        for rows, number in zip(files, numbers):
+            pq.write_table(arrow_table("quote_ticks", rows), path := tmp_path / "in" / f"{number}.parquet")
+            os.utime(path, (number, number))
+        wait_for(stalls.stream_stall_alerts(spark, str(tmp_path / "in"), str(tmp_path / "out"), Pace(1, partitions=2)))
+        return str(tmp_path / "out")
+
+    return run
+
+
+def test_a_timer_raises_each_stall_once_across_restarts_and_the_state_stays_small(spark, watch):
+    def events(output):
+        found = stalls.stall_events(spark, output).where("symbol = 'A'")
+        return tuples(found.selectExpr("event", "last_tick_id", f"(resumed_us - {MIDNIGHT_US}) / 1e6 AS at").orderBy(2, 3))
+
+    def busy(first, last):
+        return [timed(seconds, "B", tick_id=1000 + seconds) for seconds in range(first, last + 1)]
+
+    assert events(watch([timed(0, tick_id=2), timed(10, tick_id=4), timed(10, tick_id=3), *busy(0, 80)])) == []
+    assert events(watch(busy(81, 81))) == [("stalled", 4, None)]
+    too_late = timed(15, tick_id=5) | {"received_at": at(MIDNIGHT_US + 90 * 10**6)}
+    assert events(watch([too_late, *busy(82, 99)])) == [("stalled", 4, None)]
+    output = watch([*[timed(seconds, tick_id=seconds) for seconds in range(100, 1000, 20)], *busy(100, 1000)])
+    assert events(output)[:4] == [("stalled", 4, None), ("resumed", 4, 100), ("stalled", 100, None), ("resumed", 100, 120)]
+    assert len(set(events(output))) == len(events(output)) and stalls.open_bursts(spark, output).count() <= 5
+
+
+def test_stalls_equal_the_gaps_between_timely_ticks(spark, odd_dir, odd_rows, watch, as_files):
+    timely = fetched(odd_dir, f"SELECT symbol, ts, max(tick_id) AS id FROM quote_ticks WHERE {IN_TIME} GROUP BY ALL ORDER BY ALL")
+    newest, allowed, expected = max(tick["ts"] for tick in timely), timedelta(seconds=10), []
+    for tick, following in itertools.pairwise([*timely, {"symbol": None}]):
+        resumed = following["ts"] if following["symbol"] == tick["symbol"] else None
+        if (resumed or newest) - tick["ts"] > allowed:
+            ending = (resumed, (resumed - tick["ts"]) // timedelta.resolution, "resumed") if resumed else (None, None, "open")
+            expected.append((*tick.values(), tick["ts"] + allowed, *ending))
+    assert {row[-1] for row in expected} == {"resumed", "open"}
+    assert_same_rows(stalls.stored_stalls(spark, watch(*as_files(odd_rows["quote_ticks"]))), expected)
+
+
+def test_a_stream_without_ticks_has_no_stalls(spark, watch):
+    assert stalls.stored_stalls(spark, watch()).isEmpty() and stalls.stored_stalls(spark, watch([])).isEmpty()

@@ -96,8 +96,11 @@ def test_workers_use_every_episode_and_resume_exactly_on_any_partitioning(spark,
     used, held_out = (
         {row.episode for row in rows.collect()} for rows in (straight.read("episode_log"), syllabus.held_out)
     )
-    # In each of the four shards, one episode is cut off by the end of a buffer, and so is learned from but not logged.
-    assert len(held_out) == 12 and len(used) == 48 - 4 and not used & held_out
+    # Every episode is finished and logged, but for the one that each of the two workers is still in.
+    running = {row.cut.number for row in straight.read("workers").where("cut IS NOT NULL").collect()}
+    assert len(held_out) == 12 and len(running) <= 2 and used | running == set(range(60)) - held_out
+    begun = straight.read("training_log").groupBy().sum("episodes").first()[0]
+    assert begun == straight.read("episode_log").count() + len(running)
     with configured(spark, SHUFFLE_PARTITIONS, 1):
         again = Syllabus.of(episodes.repartition(3), SMALL)
         for updates in (2, 4):
@@ -149,6 +152,12 @@ def test_a_sweep_survives_failed_points_and_stops_diverging_ones(spark, odd_dir,
     assert (diverged.status, diverged.updates) == ("diverged", 1) and math.isfinite(diverged.pnl)
 
 
+def test_the_number_of_evaluations_does_not_grow_with_the_schedule():
+    settings = TrainingSettings(evaluate_every=2)
+    for cycles in (8, 800, 80_001):
+        assert 3 <= sum(settings.evaluates_after(done, 4 * cycles) for done in range(1, cycles + 1)) <= 4
+
+
 def test_rates_decay_over_the_whole_schedule():
     optimisers = [online.WITH_DECAY.optimiser(done, updates=5) for done in (0, 2, 4)]
     assert [optimiser.learning_rate for optimiser in optimisers] == pytest.approx([0.0003, 0.0002, 0.0001])
@@ -197,3 +206,14 @@ def test_symbols_resume_exactly_from_their_checkpoints(spark, episodes, tmp_path
     assert_same_rows(straight.read("checkpoints").where("symbol = 'B'").select("timesteps"), [(32,), (64,), (88,)])
     assert straight.read("training_log").count() == 2 * 11
     assert_same_rows(straight.read("episode_log").where("symbol = 'A'").select("episode"), zip(range(11)))
+
+
+def test_symbols_resume_exactly_in_the_middle_of_an_episode(spark, episodes, tmp_path):
+    first, settings = Learner.fresh(Network.untrained(1, 8)), Adaptation(SHORT, buffer_size=25, timesteps=100)
+    unbroken = adapt(episodes, first, 1, settings, 42, straight := Store(spark, tmp_path / "straight"))
+    for budget in (50, 100):
+        part = dataclasses.replace(settings, timesteps=budget)
+        resumed = adapt(episodes, first, 1, part, 42, store := Store(spark, tmp_path / "resumed"))
+    assert_same_rows(resumed, unbroken, tolerance=0)
+    assert_same_rows(store.read("episode_log"), straight.read("episode_log"), tolerance=0)
+    assert_same_rows(store.read("episode_log").select("update", "episode", "episode_length"), [(2, 0, 39), (4, 1, 39)])

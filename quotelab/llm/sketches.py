@@ -8,7 +8,7 @@ set of texts is the union of their sketches.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelab.llm.columns import bind, map_windows, words
+from quotelab.llm.columns import bind, map_windows, or_empty, words
 
 SHINGLE_WORDS = 5
 SCALE = 8
@@ -40,7 +40,7 @@ def sketch(text: Column | str, scale: int = SCALE, shingle_words: int = SHINGLE_
 
 
 def with_sketches(docs: DataFrame, scale: int = SCALE, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """Add the `sketch` of its `text` to each row."""
+    """Add the `sketch` of its `text` to each row, in place of any column of that name. An empty table stays empty."""
     return docs.withColumn("sketch", sketch("text", scale, shingle_words))
 
 
@@ -57,16 +57,20 @@ def merge_groups(sketched: DataFrame, key: str) -> DataFrame:
 def containment(part: Column | str, whole: Column | str) -> Column:
     """The estimated share of the shingles of `part` that `whole` has too.
 
-    An empty sketch tells nothing about its text; it gives 1 against another empty sketch and 0 against any other.
+    An empty sketch is no evidence of any likeness, and gives 0.
     """
-    share = F.try_divide(F.size(F.array_intersect(part, whole)), F.size(part))
-    return F.coalesce(share, (F.size(whole) == 0).cast("double"))
+    return F.coalesce(F.try_divide(F.size(F.array_intersect(part, whole)), F.size(part)), F.lit(0.0))
 
 
 def resemblance(left: Column | str, right: Column | str) -> Column:
-    """The estimated Jaccard similarity of two texts' shingles; 1 for two empty sketches."""
+    """The estimated Jaccard similarity of two texts' shingles; 0 for two empty sketches."""
     shared, together = F.size(F.array_intersect(left, right)), F.size(F.array_union(left, right))
-    return F.when(F.size(left) + F.size(right) == 0, 1.0).otherwise(shared / together)
+    return F.coalesce(F.try_divide(shared, together), F.lit(0.0))
+
+
+def likeness(text: str, part: str, other_text: str, whole: str) -> Column:
+    """The `containment` of one text's sketch in another's, and 1 for equal texts even if their sketches are empty."""
+    return F.when(or_empty(text) == or_empty(other_text), 1.0).otherwise(containment(part, whole))
 
 
 def as_text(hashes: Column | str) -> Column:

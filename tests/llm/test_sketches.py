@@ -1,4 +1,7 @@
+import functools
+
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from quotelab.llm import sketches
@@ -10,13 +13,18 @@ def shingles(text):
     return {tuple(words[start : start + 5]) for start in range(max(len(words) - 4, 1))} if words else set()
 
 
+def hash_of(shingle):
+    """Spark hashes each element of an array with the hash so far as its seed."""
+    return functools.reduce(lambda seed, word: xxhash.xxh64_intdigest(word.encode(), seed), shingle, 42) >> 1
+
+
 def test_a_sketch_is_every_shingle_hash_below_the_threshold(spark):
     sketched = sketches.with_sketches(with_clashes(documents(spark, ODD_ROWS)))
     assert_no_python(sketched)
     rows = sketched.select("text", "sketch", sketches.sketch("text", scale=1), sketches.as_text("sketch")).collect()
     assert len(rows) == len(ODD_ROWS)
     for text, sketch, everything, spelled in rows:
-        assert len(everything) == len(shingles(text))
+        assert everything == sorted(map(hash_of, shingles(text)))
         assert sketch == sorted(value for value in everything if value < 2**60)
         assert spelled == "".join(f"{value:016x}" for value in sketch)
 
@@ -45,5 +53,7 @@ def test_merged_sketches_contain_their_parts(spark):
 def test_empty_sketches_and_tables(spark):
     none, some = sketches.sketch(F.lit("")), sketches.sketch(F.lit(prose(200, 1)))
     likeness = sketches.containment(none, none), sketches.containment(none, some), sketches.resemblance(none, none)
-    assert tuple(spark.range(1).select(*likeness).first()) == (1, 0, 1)
+    assert tuple(spark.range(1).select(*likeness).first()) == (0, 0, 0)
+    pairs = spark.createDataFrame([("a", "a"), ("a", "b"), (None, "")], ["left", "right"]).withColumn("none", none)
+    assert pairs.select(sketches.likeness("left", "none", "right", "none")).collect() == [(1,), (0,), (1,)]
     assert sketches.with_sketches(documents(spark, [])).isEmpty()

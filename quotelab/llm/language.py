@@ -2,7 +2,7 @@
 
 The kernel is the blended spectrum presence kernel: the number of different n-grams of one to four bytes that two
 lower-cased texts share, scaled so that a text gives 1 with itself. By the Nystrom method a text is compared with a few
-landmark passages only, and one ridge regression for each language, against all others, weighs those comparisons.
+landmark texts only, and one ridge regression for each language, against all others, weighs those comparisons.
 """
 
 import functools
@@ -110,25 +110,20 @@ def _normal_equations(
 
 
 def fit_languages(
-    labelled: DataFrame,
-    examples_per_language: int = 2000,
-    landmarks: int = 256,
-    landmark_chars: int = 2000,
-    ridge: float = 0.1,
+    labelled: DataFrame, examples_per_language: int = 2000, landmarks: int = 256, ridge: float = 0.1
 ) -> LanguageModel:
     """Learn `lang` from at most `examples_per_language` different whole texts of each language.
 
     Rows without a language or without a letter are left out. The `landmarks` are shared evenly among the languages,
-    which may not outnumber them; each is a passage of at most `landmark_chars` from the middle of an example. Those
-    two settings bound the model's size. Spark sums the normal equations, which have a row for each landmark.
+    which may not outnumber them; each is a whole example. Spark sums the normal equations, which have a row for each
+    landmark.
     """
     rows = labelled.select(F.col("lang").alias("label"), F.make_valid_utf8("text").alias("text"))
     sizes, sample = sample_by_label(rows.where(F.col("text").rlike(LETTER)), examples_per_language, landmarks)
     if not sizes:
         return LanguageModel([])
-    passage = f"substring(text, greatest((length(text) - {landmark_chars}) DIV 2, 0) + 1, {landmark_chars})"
     chosen = sample.where(F.col("place") <= landmarks // len(sizes))
-    passages = sorted(row[0] for row in chosen.selectExpr(passage).collect())
+    passages = sorted(row[0] for row in chosen.select("text").collect())
     basis = Landmarks.of(passages)
     equations = functools.partial(_normal_equations, landmarks=basis, languages=len(sizes))
     cells = sample.mapInArrow(equations, "cell bigint, value double").groupBy("cell").agg(F.sum("value").alias("value"))
@@ -142,7 +137,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred` and its `score`, the regression's output limited to [0, 1], from each whole text alone.
 
     A text that is null or has no letter gives `und` and 0, as does any text under a model without languages. Tied
-    languages go by name, and equal texts get equal results. Nothing is shuffled.
+    languages go by name, and equal texts get equal results. Input columns of the two names give way, an empty table
+    stays empty, and nothing is shuffled.
     """
     verdict = map_texts("text", model.predict, "struct<lang_pred string, score double>", PORTION_BYTES, PORTION_ROWS)
     return docs.withColumns({"lang_pred": verdict["lang_pred"], "score": verdict["score"]})

@@ -53,6 +53,13 @@ def test_unseen_and_odd_texts(spark, model):
     assert all(row.score == 0 if row.lang_pred == "und" else 0 <= row.score <= 1 for row in found)
 
 
+def test_landmarks_are_whole_texts_and_tied_languages_go_by_name(spark):
+    text = f"QQ {prose(3000, 1)} ZZ"
+    fitted = language.fit_languages(documents(spark, [(1, text, "zu"), (2, text, "af")]))
+    assert fitted.landmarks.sizes.tolist() == [len(grams_of(text))] * 2
+    assert fitted.predict(pa.array([text]))[0]["lang_pred"].as_py() == "af"
+
+
 def test_empty_tables(spark, model):
     nothing = language.fit_languages(documents(spark, []))
     assert_same_rows(

@@ -5,6 +5,7 @@ gradient descent then finds a nonnegative rate for every document such that the
 of rate x tokens x posterior, meet the targets in the least-squares sense. A token is a word.
 """
 
+import itertools
 import logging
 import math
 from collections.abc import Mapping, Sequence
@@ -18,6 +19,7 @@ from quotelab.llm.examples import sample_by_label
 from quotelab.session import materialize
 
 MAX_DOMAINS = 64
+STEPS_BETWEEN_STORES = 12
 
 log = logging.getLogger(__name__)
 
@@ -84,16 +86,16 @@ class Mixture:
 
     `weights` gives each domain's share of the tokens, and 0 to the domains it omits. Without it, the shares are those
     of the corpus to the power `1 / temperature`. `tokens` is the size of the mixture, by default that of the corpus.
-    No document's rate exceeds `max_rate`. Fitting ends when every domain is within `tolerance` of all tokens of its
-    target, or when the rates can come no closer.
+    Rates have no ceiling unless `max_rate` sets one. Fitting ends when every domain is within `tolerance` of all tokens
+    of its target, or when the rates can come no closer; it is an error if `max_steps` aren't enough for either.
     """
 
     weights: Mapping[str, float] | None = None
     temperature: float = 2.0
     tokens: float | None = None
-    max_rate: float = 8.0
+    max_rate: float = math.inf
     tolerance: float = 1e-5
-    max_steps: int = 200
+    max_steps: int = 1000
     seed: int = 0
 
     def targets(self, domains: Sequence[str], available: Sequence[float]) -> list[float]:
@@ -115,10 +117,10 @@ def _stepped(rate: Column, step: Column, max_rate: float) -> Column:
     return F.least(F.greatest(moved, F.lit(0.0)), F.lit(float(max_rate)))
 
 
-def _rate(steps: list[list[float]], max_rate: float) -> Column:
-    """A document's rate, replayed from its posteriors and the steps so far, so that no step rewrites the table."""
+def _rate(start: Column, steps: list[list[float]], max_rate: float) -> Column:
+    """A document's rate, replayed from its posteriors and some steps, so that not every step rewrites the table."""
     history = constant(steps, "array<array<double>>")
-    return F.aggregate(history, F.lit(1.0), lambda rate, step: _stepped(rate, step, max_rate))
+    return F.aggregate(history, start, lambda rate, step: _stepped(rate, step, max_rate))
 
 
 def _expected_tokens(rate: Column, domains: int) -> list[Column]:
@@ -141,13 +143,19 @@ def _descend(members: DataFrame, domains: Sequence[str], mixture: Mixture) -> li
         return sum(scale * (a - b) ** 2 for scale, a, b in zip(scales, left, right))
 
     steps, totals, length = [], available, 1.0
-    for _ in range(mixture.max_steps):
+    members, stored = members.select("n_tokens", "posteriors", F.lit(1.0).alias("old")), 0
+    for tried in itertools.count():
         excess = [total - target for total, target in zip(totals, targets)]
         if max(map(abs, excess)) <= mixture.tolerance * sum(targets):
             return steps
+        if tried == mixture.max_steps:
+            raise RuntimeError(f"the rates are still moving after {tried} steps; raise max_steps or the tolerance")
         # Rounding hides the order in which the partitions were summed.
         step = [round(length * scale * tokens, 9) for scale, tokens in zip(scales, excess)]
-        trial = members.withColumn("old", _rate(steps, mixture.max_rate))
+        trial = members.withColumn("old", _rate(F.col("old"), steps[stored:], mixture.max_rate))
+        if len(steps) - stored >= STEPS_BETWEEN_STORES:
+            trial = members = materialize(trial, "rates")
+            stored = len(steps)
         trial = trial.withColumn("new", _stepped(F.col("old"), constant(step, "array<double>"), mixture.max_rate))
         movement = F.sum(F.col("n_tokens") * (F.col("new") - F.col("old")) ** 2)
         moved, *reached = trial.agg(movement, *_expected_tokens(F.col("new"), len(domains))).first()
@@ -167,7 +175,7 @@ def _rated(docs: DataFrame, carried: Column, model: DomainModel, mixture: Mixtur
 
     draw = uniform(F.lit(mixture.seed), "doc_id", "text").alias("draw")
     members = materialize(docs.select(carried, draw, F.inline(F.array(bind(words("text"), membership)))), "memberships")
-    rated = members.withColumn("rate", _rate(_descend(members, model.domains, mixture), mixture.max_rate))
+    rated = members.withColumn("rate", _rate(F.lit(1.0), _descend(members, model.domains, mixture), mixture.max_rate))
     return rated.withColumn("copies", F.floor(F.col("rate") + F.col("draw")).cast("int")).drop("draw")
 
 
@@ -177,7 +185,8 @@ def mixing_rates(docs: DataFrame, model: DomainModel, mixture: Mixture = Mixture
     `copies` is the rate rounded up or down by a hash of the seed, the id (which may be null) and the text. Repeated
     rows all count and get the same result. A null or blank text has no tokens and the prior as its posterior. Tied
     domains go by name. Targets out of reach are met as nearly as possible, with a warning. If the model has no
-    domains or the corpus no tokens, every rate is 1.
+    domains or the corpus no tokens, every rate is 1. Every word of a text of any length counts, and other columns are
+    ignored.
     """
     likeliest = F.array_position("posteriors", F.array_max("posteriors")).cast("int") - 1
     rated = _rated(docs, F.col("doc_id"), model, mixture)

@@ -1,12 +1,13 @@
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from quotelab.llm import mixing, queries
 from quotelab.llm.examples import sample_by_label
 from quotelab.llm.tables import read_documents
 from tests.comparison import assert_same_rows
-from tests.llm.corpus import ODD_ROWS, assert_no_python, documents, prose, with_clashes
+from tests.llm.corpus import ODD_ROWS, assert_no_python, documents, prose, with_clashes, words_of
 
 LANGS = ["en"] * 7 + ["de"] * 2 + ["ru"]
 PURE = [(number, prose(30 + number % 50, number, LANGS[number % 10]), LANGS[number % 10]) for number in range(600)]
@@ -32,6 +33,39 @@ def test_expected_tokens_meet_the_targets_under_soft_membership(spark, model):
     )
 
 
+def test_posteriors_and_rates_equal_naive_bayes_and_the_nearest_exact_solution(spark, model):
+    rows = PURE + BLENDS
+    vocabulary = spark.createDataFrame(sorted({(word,) for row in rows for word in words_of(row[1])}), "word string")
+    bucket = dict(vocabulary.selectExpr("word", "pmod(hash(word), 4096)").collect())
+    counts = np.array([np.bincount([bucket[word] for word in words_of(row[1])], minlength=4096) for row in rows])
+    labels, tokens = np.array([[row[2] == name for name in model.domains] for row in PURE]), counts.sum(axis=1)
+    seen = 1 + counts[: len(PURE)].T @ labels
+    odds = labels.mean(axis=0) * np.exp(counts @ np.log(seen / seen.sum(axis=0)) / np.sqrt(tokens)[:, None])
+    posteriors = odds / odds.sum(axis=1, keepdims=True)
+    shortfall = np.array([0.3, 0.5, 0.2]) * tokens.sum() - tokens @ posteriors
+    rates = 1 + posteriors @ np.linalg.solve((posteriors.T * tokens) @ posteriors, shortfall)
+    mixture = mixing.Mixture({"de": 3, "en": 5, "ru": 2})
+    found = sorted(mixing.mixing_rates(documents(spark, rows), model, mixture).collect())
+    np.testing.assert_allclose([row.posteriors for row in found], posteriors, atol=1e-3)
+    np.testing.assert_allclose([row.rate for row in found], rates, atol=2e-3)
+
+
+def test_rates_have_no_ceiling_and_running_out_of_steps_is_an_error(spark, model, monkeypatch):
+    monkeypatch.setattr(mixing, "STEPS_BETWEEN_STORES", 1)
+    docs, wanted = documents(spark, PURE + BLENDS), dict(weights={"de": 1, "en": 1, "ru": 8}, tokens=100_000)
+    rates = mixing.mixing_rates(docs, model, mixing.Mixture(**wanted))
+    expected = [("de", 10_000.0), ("en", 10_000.0), ("ru", 80_000.0)]
+    assert_same_rows(mixing.domain_totals(rates, model).select("domain", "expected"), expected, tolerance=1)
+    assert rates.where("rate > 20").count() == 60
+    with pytest.raises(RuntimeError, match="max_steps"):
+        mixing.mixing_rates(docs, model, mixing.Mixture(**wanted, max_steps=1))
+
+
+def test_tied_domains_go_by_name(spark):
+    docs = documents(spark, [(1, "same words", "zu"), (2, "same words", "af")])
+    assert {row.domain for row in mixing.mixing_rates(docs, mixing.fit_domains(docs, "lang")).collect()} == {"af"}
+
+
 def test_targets_out_of_reach_end_at_the_bounds(spark, model, caplog):
     rates = mixing.mixing_rates(documents(spark, PURE), model, mixing.Mixture({"ru": 1}, max_rate=2)).collect()
     assert all(row.rate == pytest.approx(2 if row.domain == "ru" else 0, abs=0.05) for row in rates)

@@ -85,7 +85,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
 
     They are ordered by kind (email, ip, card, phone), then by start. Every span of the patterns stays, even where
     kinds overlap; the tagger adds the whole values that touch none of them. A null or empty text has no spans. Each
-    row is judged alone, and nothing is shuffled.
+    row is judged alone, an input column `spans` gives way, an empty table stays empty, and nothing is shuffled.
     """
     return docs.withColumn(
         "spans", map_texts("text", functools.partial(_span_lists, tagger=tagger), FOUND, PORTION_BYTES)

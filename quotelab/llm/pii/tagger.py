@@ -6,6 +6,7 @@ the border of two windows comes out in one piece. Arrays are laid out as (step,
 """
 
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +22,7 @@ TAGS = 1 + 2 * len(KINDS)
 STRIDE = 256
 CONTEXT = 24
 WINDOWS_AT_ONCE = 384
+ROUNDING = 1e-3
 
 # The network tells these characters apart. Capitals read as small letters, digits as 0, and all others alike.
 ALPHABET = " \n0" + string.ascii_lowercase + string.punctuation
@@ -79,27 +81,40 @@ class Tagger:
         scores += self.bias[:, None]
         return scores, states
 
-    def _doubtful(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The text, position and scores of each character that the best path might not tag as outside.
-
-        Elsewhere that tag leads by more than any two transitions can make up, so the best path is sure to take it.
-        """
-        through = self.transitions[:, :, None] + self.transitions[None]
-        slack = (through - through[:, :1]).max(axis=(0, 2))[1:, None]
-        sizes = np.diff(offsets)
-        counts = -(-sizes // STRIDE)
-        texts, starts, found = owners(counts), STRIDE * ranges(np.zeros_like(counts), counts), []
+    def window_scores(
+        self, symbols: np.ndarray, offsets: np.ndarray, texts: np.ndarray, starts: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """The (step, tag, window) scores of the `STRIDE` characters from each start in each text, in batches."""
         padded = np.pad(symbols, (CONTEXT, STRIDE + CONTEXT))
         every_window = np.lib.stride_tricks.sliding_window_view(padded, STRIDE + 2 * CONTEXT)
-        steps = np.arange(-CONTEXT, STRIDE + CONTEXT)[:, None]
+        steps, sizes = np.arange(-CONTEXT, STRIDE + CONTEXT)[:, None], np.diff(offsets)
         for first in range(0, len(texts), WINDOWS_AT_ONCE):
             text, start = texts[first : first + WINDOWS_AT_ONCE], starts[first : first + WINDOWS_AT_ONCE]
             inside = (steps >= -start) & (steps < sizes[text] - start)
-            scores = self.run(np.where(inside, every_window[offsets[text] + start].T, BLANK))[0][CONTEXT:-CONTEXT]
-            doubtful = ((scores[:, 1:] + slack).max(axis=1) >= scores[:, OUTSIDE]) & inside[CONTEXT:-CONTEXT]
-            window, step = np.divmod(np.flatnonzero(doubtful.T), STRIDE)
-            found.append((text[window], start[window] + step, scores[step, :, window]))
-        return tuple(np.concatenate(parts) for parts in zip(*found))
+            yield self.run(np.where(inside, every_window[offsets[text] + start].T, BLANK))[0][CONTEXT:-CONTEXT]
+
+    def _doubtful(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The text, position and scores of each character that the best path might not tag as outside.
+
+        A path leaves that tag only for a stretch on which it gains in all. With the best tag and transition at every
+        character, prefix sums bound the gain of all stretches at once. The few windows in doubt are then read again.
+        """
+        moves, sizes = self.transitions - self.transitions[OUTSIDE, OUTSIDE], np.diff(offsets)
+        entering, leaving, counts = moves[:, 1:].max(axis=0)[:, None], moves[1:, OUTSIDE].max(), -(-sizes // STRIDE)
+        texts, starts = owners(counts), STRIDE * ranges(np.zeros_like(counts), counts)
+        batches = self.window_scores(symbols, offsets, texts, starts)
+        gains = [((scores[:, 1:] + entering).max(axis=1) - scores[:, OUTSIDE]).T for scores in batches]
+        totals = np.concatenate([0.0, *gains], axis=None, dtype=float).cumsum()
+        best = np.maximum.accumulate(totals[:0:-1])[::-1] - np.minimum.accumulate(totals[:-1])
+        doubtful = (best >= -leaving - ROUNDING).reshape(-1, STRIDE)
+        own = np.flatnonzero(doubtful.any(axis=1))
+        texts, starts = texts[own], starts[own]
+        doubtful = doubtful[own] & (np.arange(STRIDE) < (sizes[texts] - starts)[:, None])
+        masks = np.split(doubtful, range(WINDOWS_AT_ONCE, len(own), WINDOWS_AT_ONCE))
+        batches = zip(self.window_scores(symbols, offsets, texts, starts), masks)
+        found = np.vstack([np.zeros((0, TAGS)), *(scores.transpose(2, 0, 1)[mask] for scores, mask in batches)])
+        window, step = np.nonzero(doubtful)
+        return texts[window], starts[window] + step, found
 
     def best_paths(self, scores: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Viterbi decoding of consecutive runs of characters in step. Each run has the outside tag on both sides."""

@@ -19,9 +19,6 @@ HIDDEN_SIZE = 12
 EMBEDDING_SIZE = 7
 LEARNING_RATE = 0.03
 
-# Small transitions let decoding prove most characters to be outside any span from their own scores.
-LARGEST_TRANSITION = 1.0
-
 
 def untrained(rng: np.random.Generator, dtype: type = np.float32) -> Tagger:
     """Random weights with open forget gates, which tag everything as outside."""
@@ -99,23 +96,29 @@ def train(windows: np.ndarray, tags: np.ndarray, steps: int, seed: int) -> Tagge
             mean += 0.1 * (part / length - mean)
             square += 0.01 * ((part / length) ** 2 - square)
             values -= rate * mean / (np.sqrt(square) + 1e-6)
-        tagger.transitions.clip(-LARGEST_TRANSITION, LARGEST_TRANSITION, out=tagger.transitions)
     return tagger
 
 
 def _cut_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Windows of whole labelled texts, each as its symbols followed by its tags."""
+    """Windows of whole labelled texts, each as its symbols followed by its tags.
+
+    They overlap by half, and each span that would still be cut opens a window of its own.
+    """
     for batch in batches:
         symbols, offsets = symbols_of(batch["text"])
         examples = []
         for text, spans in zip(np.split(symbols, offsets[1:-1]), batch["spans"].to_pylist()):
-            tags, missing = np.full_like(text, OUTSIDE), -len(text) % EXAMPLE_CHARS
+            tags, half = np.full_like(text, OUTSIDE), EXAMPLE_CHARS // 2
+            starts = list(range(0, max(len(text) - half, min(len(text), 1)), half))
             for span in spans or []:
                 covered = tags[span["start"] : span["end"]]
                 covered[:] = 2 * KINDS.index(span["kind"]) + 2
                 covered[:1] -= 1
-            line, labels = text.tobytes() + bytes([BLANK] * missing), tags.tobytes() + bytes([OUTSIDE] * missing)
-            cuts = [slice(start, start + EXAMPLE_CHARS) for start in range(0, len(line), EXAMPLE_CHARS)]
+                if span["start"] // half * half + EXAMPLE_CHARS < span["end"] <= len(text):
+                    starts.append(span["start"])
+            line = text.tobytes() + bytes([BLANK] * EXAMPLE_CHARS)
+            labels = tags.tobytes() + bytes([OUTSIDE] * EXAMPLE_CHARS)
+            cuts = [slice(start, start + EXAMPLE_CHARS) for start in starts]
             examples += [line[cut] + labels[cut] for cut in cuts]
         yield pa.record_batch({"example": pa.array(examples, pa.binary())})
 
@@ -123,9 +126,9 @@ def _cut_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def fit_tagger(labelled: DataFrame, max_examples: int = 20_000, steps: int = 500, seed: int = 0) -> Tagger:
     """Train on a table of `text` and its `spans`, each with `kind`, `start` and `end` in code points.
 
-    Spark cuts the texts into windows of 96 characters, and picks at most `max_examples` of them by their hash, so the
-    tagger doesn't depend on the partitioning. Null texts and spans are empty; incomplete spans and those of unknown
-    kinds are ignored. Without any text the tagger stays untrained, and finds nothing.
+    Spark cuts the texts into overlapping windows of 96 characters, and picks at most `max_examples` of them by their
+    hash, so the tagger doesn't depend on the partitioning. Null texts and spans are empty; incomplete spans and those
+    of unknown kinds are ignored. Without any text the tagger stays untrained, and finds nothing.
     """
     usable = F.filter("spans", lambda span: span["kind"].isin(*KINDS) & span["start"].between(0, span["end"]))
     rows = labelled.select(F.make_valid_utf8(or_empty("text")).alias("text"), usable.alias("spans"))

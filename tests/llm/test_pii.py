@@ -15,7 +15,7 @@ from quotelab.llm.pii import training
 from quotelab.llm.pii.detection import find_personal_data, mask_personal_data
 from quotelab.llm.pii.labels import SPANS, bootstrap_labels, labelled_passage
 from quotelab.llm.pii.patterns import KINDS, pattern_spans
-from quotelab.llm.pii.tagger import STRIDE, SYMBOLS, TAGS
+from quotelab.llm.pii.tagger import STRIDE, SYMBOLS, TAGS, symbols_of
 from quotelab.llm.tables import read_documents
 from quotelab.session import small_table
 from tests.comparison import assert_same_rows
@@ -95,6 +95,26 @@ def test_held_out_spans_are_found_exactly(tagger):
     assert right > 0.9 * sum(map(len, wanted)) and right > 0.9 * sum(map(len, found))
 
 
+def test_pruned_decoding_equals_a_viterbi_pass_over_all_characters(tagger):
+    rng = random.Random(5)
+    passages = [labelled_passage(prose(40, seed), rng)[0] + prose(60, seed) for seed in range(24)]
+    texts = ["".join(passages[count : 2 * count]) for count in range(1, 12)]
+    for net in (tagger, dataclasses.replace(tagger, transitions=np.random.default_rng(3).normal(0, 3, (TAGS, TAGS)))):
+        for text, found in zip(texts, net.spans(pa.array(texts))):
+            starts = np.arange(0, len(text), STRIDE)
+            (scores,) = net.window_scores(*symbols_of(pa.array([text])), np.zeros_like(starts), starts)
+            tags = net.best_paths(scores.transpose(2, 0, 1).reshape(-1, TAGS)[: len(text)], np.array([len(text)]))
+            marked = [(at, KINDS[(tag - 1) // 2]) for at, tag in enumerate(tags) if tag]
+            assert [(at, kind) for kind, start, end in found for at in range(start, end)] == marked
+
+
+def test_every_labelled_span_is_whole_in_some_training_window():
+    spans = [dict(kind="ip", start=90, end=101), dict(kind="email", start=140, end=210)]
+    (cut,) = training._cut_examples([pa.record_batch({"text": ["x" * 300], "spans": [spans]})])
+    windows = [example[training.EXAMPLE_CHARS :] for example in cut["example"].to_pylist()]
+    assert all(any(tags in window for window in windows) for tags in (bytes([3] + [4] * 10), bytes([1] + [2] * 69)))
+
+
 def test_a_span_across_the_border_of_two_windows_comes_out_whole(tagger):
     value, starts = "1234 5678 9012 3456", range(STRIDE - 25, STRIDE + 5)
     texts = [f"{prose(200, 1)[: start - 1]} {value} {prose(30, 2)}" for start in starts]

@@ -40,7 +40,9 @@ def deal(rows: DataFrame, make_records: Callable[[Iterator[pa.RecordBatch]], Ite
     return rows.mapInArrow(buffered, BLOCKS)
 
 
-def gather(blocks: DataFrame, records: str, work: Callable[[pa.RecordBatch], pa.RecordBatch], returns: str) -> DataFrame:
+def gather(
+    blocks: DataFrame, records: str, work: Callable[[pa.RecordBatch], pa.RecordBatch], returns: str
+) -> DataFrame:
     """Apply `work` to all records of each group. The caller sizes the groups so that one fits in memory."""
     schema = arrow_schema(records)
 

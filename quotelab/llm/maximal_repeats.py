@@ -51,7 +51,8 @@ def _islands(links: pa.RecordBatch) -> pa.RecordBatch:
     later = np.flatnonzero(~parted[opens])
     meeting = np.column_stack([later - 1, later]).ravel()
     places = chains.source_id[meeting], chains.source_variant[meeting], chains.start[later].repeat(2)
-    joints = pa.StructArray.from_arrays([*places[:2], (places[2] + chains.shift[meeting]).astype(int)], [*DOCUMENT, "leaf"])
+    source_leaves = (places[2] + chains.shift[meeting]).astype(int)
+    joints = pa.StructArray.from_arrays([*places[:2], source_leaves], [*DOCUMENT, "leaf"])
     table = np.column_stack(chains)
     return pa.record_batch(
         {

@@ -1,5 +1,7 @@
 """The corpus operators applied, with production settings, to the tables of a data folder."""
 
+import functools
+import itertools
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +20,7 @@ from quotelab.llm.toxicity.training import fit_toxicity, labelled_examples
 
 SQL_FOLDER = Path(__file__).parent
 SHARDS = 16
+POLICIES = (quality.BASE, quality.STANDARD, quality.STRICT)
 
 
 def sampled_segmentations(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
@@ -44,6 +47,23 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select(*leading, *[name for name in verdicts.columns if name not in leading])
 
 
+def quality_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Under each version of the policy, what every rule costs or would cost. The texts are read once for all."""
+    ledger = quality.write_ledger(read_documents(spark, data_dir))
+    tables = [quality.ablations(ledger, each).select(F.lit(each.version).alias("policy"), "*") for each in POLICIES]
+    return functools.reduce(DataFrame.union, tables)
+
+
+def quality_policy_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents and words whose verdict stays or changes from each version of the policy to the next."""
+    ledger = quality.write_ledger(read_documents(spark, data_dir))
+    tables = [
+        quality.compare_policies(ledger, old, new).select(F.lit(new.version).alias("policy"), "*")
+        for old, new in itertools.pairwise(POLICIES)
+    ]
+    return functools.reduce(DataFrame.union, tables)
+
+
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language. A quarter of the ids is `held_out`; null ids are neither that nor learned."""
     docs = read_documents(spark, data_dir).withColumn("held_out", F.expr("crc32(CAST(doc_id AS string)) % 4 = 2"))
@@ -89,7 +109,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's toxicity. A fifth of the ids is `held_out` from learning; null ids are neither that nor learned."""
+    """Each document's toxicity. A fifth of the ids is `held_out`; null ids are neither that nor learned."""
     docs, held_out = read_documents(spark, data_dir), F.expr("coalesce(crc32(CAST(doc_id AS string)) % 5 = 0, false)")
     scored = score_toxicity(docs, fit_toxicity(labelled_examples(docs, read_labels(spark, data_dir).where(~held_out))))
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "toxic_sentences")

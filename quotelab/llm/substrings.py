@@ -66,7 +66,8 @@ class _Sieve:
             rows, start = docs.take(suffixes.text[heads]), suffixes.start[heads]
             groups = scramble(rows["variant"].to_numpy() ^ heads) % self.groups
             groups[firsts] = scramble(keys) % self.groups
-            added = start, start + np.diff(heads, append=len(at)).astype(np.int32), least[heads], counts[kind] > 1, groups
+            stop = start + np.diff(heads, append=len(at)).astype(np.int32)
+            added = start, stop, least[heads], counts[kind] > 1, groups
             yield pa.record_batch([*rows.columns, *added], [*DOCUMENT, "start", "stop", "key", "recurs", "group"])
 
     def recurring(self, witnesses: pa.RecordBatch) -> pa.RecordBatch:
@@ -78,7 +79,8 @@ class _Sieve:
     def joined(spans: pa.RecordBatch) -> pa.RecordBatch:
         ids, variants, start, stop = (column.to_numpy() for column in spans.sort_by(IN_PLACE_ORDER).columns)
         opens = opens_run(ids, variants) | (start > np.roll(stop, 1))
-        return pa.record_batch([ids[opens], variants[opens], start[opens], stop[np.roll(opens, -1)]], spans.schema.names)
+        columns = [ids[opens], variants[opens], start[opens], stop[np.roll(opens, -1)]]
+        return pa.record_batch(columns, spans.schema.names)
 
 
 def _stretches(rows: DataFrame, sieve: _Sieve) -> DataFrame:
@@ -133,7 +135,7 @@ class _Forest:
             yield pa.record_batch([*rows.select(DOCUMENT).columns, *added], [*DOCUMENT, "start", "path", "group"])
 
     def deep_leaves(self, leaves: pa.RecordBatch) -> pa.RecordBatch:
-        """Link every leaf below a deep node to the node's earliest. Equal rows give the same leaf, which counts once."""
+        """Link every leaf below a deep node to the node's earliest. Equal rows give one leaf, which counts once."""
         leaves = leaves.sort_by([("path", "ascending"), *IN_PLACE_ORDER])
         source = Subtree.of_sorted(leaves["path"], self.depth).first_leaves(self.depth)
         places = leaves.drop_columns("path")

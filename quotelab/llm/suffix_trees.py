@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from quotelab.llm.arrays import flat_bytes, flat_words, offsets_of, owners, ranges, scramble
+from quotelab.llm.arrays import flat_bytes, flat_words, owners, ranges, scramble
 
 BASE = 0x9E3779B97F4A7C15
 SPACE = ord(" ")

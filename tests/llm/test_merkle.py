@@ -75,7 +75,8 @@ def test_a_stored_manifest_audits_a_later_copy(spark, tmp_path):
     manifest, (root, _) = merkle.Manifest(spark, str(tmp_path)), tree_of(list(map(leaf_of, rows)))
     assert manifest.root() == root and manifest.subroots().collect() == [(None, root)]
     copy = [rows[0] | {"lang": None}, *rows[2:], rows[2], rows[2] | {"doc_id": 999}]
-    expected = [(-20, "changed"), (-13, "missing"), (999, "unknown"), *[(row["doc_id"], "verified") for row in rows[2:]]]
+    expected = [(-20, "changed"), (-13, "missing"), (999, "unknown")]
+    expected += [(row["doc_id"], "verified") for row in rows[2:]]
     assert_same_rows(manifest.audit(small_table(spark, copy, DOCUMENTS)), expected)
 
 

@@ -91,3 +91,20 @@ def test_query_matches_its_sql_and_the_labels(spark, sample_dir):
     assert_matches_statement(verdicts, "quality_verdicts", sample_dir)
     judged = verdicts.join(spark.read.parquet(f"{sample_dir}/labels.parquet"), "doc_id").where("NOT base_failed")
     assert judged.selectExpr("avg(int(kept = (quality = 1)))").first()[0] > 0.99
+
+
+def test_ablations_and_policy_changes_equal_a_rerun_of_the_rules(spark, sample_dir):
+    tests = [f"{fails} AS {rule}" for rule, fails in quality.RULES.items()]
+    judged = queries.quality_verdicts(spark, sample_dir).selectExpr(*tests).collect()
+
+    def kept(rules):
+        return sum(not any(row[rule] for rule in rules) for row in judged)
+
+    expected = [
+        (policy.version, rule, kept(set(policy.rules) - {rule}) - kept({*policy.rules, rule}))
+        for policy in queries.POLICIES
+        for rule in quality.RULES
+    ]
+    assert_same_rows(queries.quality_ablations(spark, sample_dir).select("policy", "rule", "decided_docs"), expected)
+    staying = queries.quality_policy_changes(spark, sample_dir).where("kept_after").select("policy", "docs")
+    assert_same_rows(staying, [(policy.version, kept(policy.rules)) for policy in queries.POLICIES[1:]])

@@ -26,7 +26,7 @@ def cleaned_one_by_one(rows, width):
 
 
 def maximal_pairs(rows, width):
-    """Each repeated window that is still uncovered with its earliest occurrence, extended word by word in both directions."""
+    """Each repeated window that is still uncovered with its earliest occurrence, extended word by word both ways."""
     texts, earliest, pairs = {doc_id: words_of(text) for doc_id, text in sorted(rows)}, {}, set()
     for doc_id, ours in texts.items():
         end = 0

@@ -57,7 +57,7 @@ def test_the_kernel_equals_an_enumeration_of_all_subsequences(monkeypatch, start
 def test_sentences_are_sets_of_plainly_spelled_words():
     found = kernel.Sentences.of(pa.array(["You I.D.I.O.T, you! m o r o n\nÉté", "", "...", "a", "b"]))
     listed = [sorted(words) for words in found.words_of(np.arange(len(found.text))).to_pylist()]
-    assert list(zip(found.text, listed)) == [(0, ["idiot", "you"]), (0, ["moron"]), (0, ["été"]), (3, ["a"]), (4, ["b"])]
+    assert listed == [["idiot", "you"], ["moron"], ["été"], ["a"], ["b"]] and found.text.tolist() == [0, 0, 0, 3, 4]
 
 
 def test_the_machine_is_at_the_minimum_of_its_objective():
@@ -82,7 +82,8 @@ def test_gapped_and_padded_insults_are_recognised(spark, model):
 def test_odd_rows_get_a_score_and_the_end_of_a_long_text_is_read(spark, model):
     rows = [*ODD_ROWS, (1, " ".join(map(sentence, range(3000, 9000))) + " You idiot.")]
     scored = score_toxicity(with_clashes(documents(spark, rows)), model).collect()
-    assert len(scored) == len(rows) and len({(row.text, row.score) for row in scored}) == len({text for _, text in rows})
+    assert len(scored) == len(rows)
+    assert len({(row.text, row.score) for row in scored}) == len({text for _, text in rows})
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in scored)
     assert [(row.doc_id, row.toxic_sentences) for row in scored if row.toxic_sentences] == [(1, 1)]
     assert not any(row.predicted for row in scored if row.doc_id != 1)

@@ -36,7 +36,8 @@ def levels(ladder: str, sign: int) -> Column:
     """
 
     def ranked(entry: Column, listed: Column) -> Column:
-        return F.struct((-sign * F.get(entry, 0)).alias("rank"), listed.alias("listed"), F.get(entry, 1).alias("amount"))
+        price, amount = F.get(entry, 0), F.get(entry, 1)
+        return F.struct((-sign * price).alias("rank"), listed.alias("listed"), amount.alias("amount"))
 
     def first_of_each_price(entries: Column) -> Column:
         firsts = F.filter(entries, lambda entry, at: ~F.get(entries, at - 1)["rank"].eqNullSafe(entry["rank"]))

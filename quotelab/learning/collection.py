@@ -67,9 +67,12 @@ def _judgement(networks: Mapping[int, Network], market: MarketSettings) -> Colum
     return judge("policy_id", "obs", "actions")
 
 
-def _sampled_steps(episodes: DataFrame, networks: Mapping[int, Network], market: MarketSettings, seed: int) -> DataFrame:
+def _sampled_steps(
+    episodes: DataFrame, networks: Mapping[int, Network], market: MarketSettings, seed: int
+) -> DataFrame:
     agents = {str(key): NetworkAgent(network, market, uses_noise=True) for key, network in networks.items()}
-    trace = backtest(episodes, ["symbol"], agents, market, [*Action._fields, *OBSERVATION_INPUTS, "reward", "done"], seed)
+    columns = [*Action._fields, *OBSERVATION_INPUTS, "reward", "done"]
+    trace = backtest(episodes, ["symbol"], agents, market, columns, seed)
     steps = trace.withColumns(
         {
             "policy_id": F.col("agent").cast("bigint"),

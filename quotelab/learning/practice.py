@@ -222,7 +222,8 @@ def one_update(
     The network learns under the normaliser that it traded with, which only then takes in the new observations. All
     draws follow from the seed and the numbers of the update and the episodes.
     """
-    random, network = np.random.default_rng([part % 2**64 for part in (*seed, trainee.updates)]), trainee.learner.network
+    random = np.random.default_rng([part % 2**64 for part in (*seed, trainee.updates)])
+    network = trainee.learner.network
     steps, next_obs, finished, moved_on = fill_buffer(trainee, episode_at, practice, seed)
     rewards = steps["reward"]
 

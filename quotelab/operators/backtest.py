@@ -78,7 +78,8 @@ class MarketState(NamedTuple):
         mids = [*self.mids[:-1], *steps["mid"][-PRICE_WINDOW:].tolist(), float(steps["mid_after"][-1])]
         picked = np.column_stack([steps[name][-latency - 1 :] for name in Action._fields]).astype(int).tolist()
         books = [float(steps[name][-1]) for name in BOOKS]
-        return MarketState(*books, bool(steps["stopped"][-1]), mids[-PRICE_WINDOW:], [*self.queue, *picked][-latency - 1 :])
+        queue = [*self.queue, *picked][-latency - 1 :]
+        return MarketState(*books, bool(steps["stopped"][-1]), mids[-PRICE_WINDOW:], queue)
 
 
 @dataclass(frozen=True)
@@ -105,7 +106,9 @@ def baselines(names: Iterable[str], settings: MarketSettings) -> dict[str, Agent
         raise ValueError(f"unknown agent {error}; choose from {list(known)}") from None
 
 
-def step_draws(keys: Sequence[str], agents: Iterable[Agent], settings: MarketSettings, seed: int | str) -> dict[str, Column]:
+def step_draws(
+    keys: Sequence[str], agents: Iterable[Agent], settings: MarketSettings, seed: int | str
+) -> dict[str, Column]:
     """The draws of each tick. They follow from its place alone, so it doesn't matter where an episode is paused."""
     draws = PortableDraws(seed, *keys, "episode", "t")
     drawn = {column: draws.unit(side) for column, side in zip(FILL_DRAWS, SIDES)}
@@ -216,7 +219,8 @@ def _log_returns(earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
 def _opened(market: Arrays, agents: int, states: Mapping[int, Sequence[MarketState]], latency: int) -> Arrays:
     """A blank trace by tick, agent and episode. Its `window` and `queued` arrays begin with what came before it."""
     ticks, *lanes = shape = (len(market["t"]), agents, market["t"].shape[1])
-    mids, queue = np.zeros((PRICE_WINDOW - 1 + ticks, *lanes)), np.zeros((len(Action._fields), latency + 1 + ticks, *lanes))
+    mids = np.zeros((PRICE_WINDOW - 1 + ticks, *lanes))
+    queue = np.zeros((len(Action._fields), latency + 1 + ticks, *lanes))
     trace = defaultdict(lambda: np.zeros(shape), window_mid=mids, mid=mids[PRICE_WINDOW - 1 :])
     trace["mid"][:] = market["midprice"][:, None]
     trace["spread"] = np.broadcast_to(market["spread"][:, None], shape)

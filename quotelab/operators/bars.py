@@ -35,7 +35,7 @@ def trade_bars(trades: DataFrame, bin_us: int, keys: Sequence[str] = tuple(SESSI
 
 
 def book_bars(books: DataFrame, bin_us: int) -> DataFrame:
-    """One row per session and bin that has a snapshot: their number, and the last best bid and ask that any of them has."""
+    """One row per session and bin that has snapshots: their number, and the last best bid and ask among them."""
     tops = with_top_of_book(with_session_date(books)).select(*SESSION, "snapshot_id", "ts_us", *TOP_OF_BOOK).distinct()
     closing = [last_known(name, "ts_us", "snapshot_id").alias(name) for name in TOP_OF_BOOK]
     bins = tops.groupBy(*SESSION, bin_start(F.col("ts_us"), bin_us).alias("bin"))

@@ -50,7 +50,8 @@ def _differences(old: Column, new: Column) -> Column:
                 ~at_same_price(1), F.struct(version["price"].alias("price"), before.alias("old"), after.alias("new"))
             )
 
-        return F.filter(F.transform(merged, paired), lambda pair: ~pair["old"]["amount"].eqNullSafe(pair["new"]["amount"]))
+        pairs = F.transform(merged, paired)
+        return F.filter(pairs, lambda pair: ~pair["old"]["amount"].eqNullSafe(pair["new"]["amount"]))
 
     return once(F.sort_array(F.concat(versions(old, False), versions(new, True))), changes)
 

@@ -18,7 +18,7 @@ GAP = [*FEED, "gap_start", "gap_end"]
 
 
 def signs_of_life(ticks: DataFrame, trades: DataFrame, books: DataFrame) -> DataFrame:
-    """The `ts_us` of every row of the three feeds, whatever its values. Quotes have the empty text as their exchange."""
+    """The `ts_us` of every row of the three feeds, whatever its values. The exchange of quotes is the empty text."""
     feeds = [
         ticks.selectExpr("'quotes' AS feed", "'' AS exchange", "symbol", "unix_micros(ts) AS ts_us"),
         trades.selectExpr("'trades'", "exchange", "symbol", "ts_us"),

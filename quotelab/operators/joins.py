@@ -11,7 +11,8 @@ from quotelab.session import SHUFFLE_PARTITIONS, materialize
 
 BROADCAST_BYTES = 32 * 2**20
 
-# Spark estimates a plan by the compressed size of its files, which their rows may exceed many times.
+# Spark estimates a plan by the compressed size of its files, which their rows may exceed many times. With this
+# margin, an estimate is trusted only up to a fifth of what Spark would broadcast by itself.
 ESTIMATE_MARGIN = 16
 
 # Each width of an interval join's bins is this power of two times the one before.

@@ -5,7 +5,7 @@ agents. An instalment takes up the desk's episode and goes on through any furthe
 other, so a symbol with a long backlog is spread over all tasks.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -55,41 +55,54 @@ def _numbered(ticks: DataFrame, desks: DataFrame, settings: MarketSettings) -> D
     )
 
 
+def _opening_states(table: pa.Table, starts: np.ndarray, names: Sequence[str]) -> dict[int, list[MarketState]]:
+    """Each agent's state at the rows where episodes begin or are taken up. One that a desk doesn't know sits out."""
+    states = {}
+    for row, opening in zip(starts, table.select(["t", "states"]).take(starts).to_pylist()):
+        saved = dict(opening["states"]) if opening["t"] else dict.fromkeys(names, {})
+        states[row] = [MarketState(**saved.get(name, {"stopped": True})) for name in names]
+    return states
+
+
+def _trade(
+    table: pa.Table, inputs: Sequence[str], agents: Mapping[str, Agent], settings: MarketSettings
+) -> Iterator[tuple[np.ndarray, dict]]:
+    """The rows of the table and their new columns: first each agent's steps, then the states at the pauses."""
+    starts, pauses = np.flatnonzero(table["since_start"].to_numpy() == 0), np.flatnonzero(table["pauses"].to_numpy())
+    states, ticks = _opening_states(table, starts, list(agents)), {name: table[name].to_numpy() for name in inputs}
+    traces = trade_episodes(ticks, list(agents.values()), settings, [*TRACED, *STATE_INPUTS], states=states)
+    desks = [{} for _ in pauses]
+    for number, (name, (rows, trace)) in enumerate(zip(agents, traces)):
+        yield rows, {"agent": pa.repeat(name, len(rows)), **{key: pa.array(trace[key]) for key in (*TRACED, "mid")}}
+        for desk, pause, start in zip(desks, pauses, starts[np.searchsorted(starts, pauses, "right") - 1]):
+            taken = slice(*np.searchsorted(rows, [start, pause]))
+            steps = {key: trace[key][taken] for key in STATE_INPUTS}
+            desk[name] = states[start][number].after(steps, settings.latency)._asdict()
+    yield pauses, {"states": pa.array(desks, table["states"].type)}
+
+
 def trade_instalment(
     ticks: DataFrame, desks: DataFrame, agents: Mapping[str, Agent], settings: MarketSettings, seed: int
 ) -> DataFrame:
     """Trade distinct, tradable ticks that follow their symbols' desks; see `steps_of` and `desks_of` for the result.
 
     A tick `is_settled` if no other can come before it any more. Trading pauses at each symbol's last such tick, and the
-    steps from there on are only a preview. An agent that a desk doesn't know waits for the next episode.
+    steps from there on are only a preview.
     """
     passed = f"{TICK}, {POSITION} bigint, episode bigint, t int, is_final boolean"
     traced = ", ".join(f"{name} {STEP_TYPES[name].simpleString()}" for name in (*TRACED, "mid"))
     returns = f"{passed}, agent string, {traced}, states {STATES}"
-    schema, kept, drawn = arrow_schema(returns), arrow_schema(passed).names, step_draws(["symbol"], agents.values(), settings, seed)
-    inputs, at_once = ["t", "midprice", "spread", *drawn], max(1, STEPS_IN_MEMORY // (len(agents) * settings.episode_length))
-
-    def rows_of(table: pa.Table, rows: np.ndarray, added: Mapping[str, pa.Array]) -> list[pa.RecordBatch]:
-        given = {**dict(zip(kept, table.select(kept).take(rows).columns)), **added}
-        columns = [given[f.name].cast(f.type) if f.name in given else pa.nulls(len(rows), f.type) for f in schema]
-        return pa.table(columns, schema=schema).to_batches()
+    schema, kept = arrow_schema(returns), arrow_schema(passed).names
+    drawn = step_draws(["symbol"], agents.values(), settings, seed)
+    inputs = ["t", "midprice", "spread", *drawn]
+    at_once = max(1, STEPS_IN_MEMORY // (len(agents) * settings.episode_length))
 
     def trade(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "since_start", at_once):
-            values = {name: table[name].to_numpy() for name in inputs}
-            starts, pauses = np.flatnonzero(table["since_start"].to_numpy() == 0), np.flatnonzero(table["pauses"].to_numpy())
-            saved = {row: dict(table["states"][row].as_py()) for row in starts if values["t"][row]}
-            states = {row: [MarketState(**own.get(name, {"stopped": True})) for name in agents] for row, own in saved.items()}
-            traces = trade_episodes(values, list(agents.values()), settings, [*TRACED, *STATE_INPUTS], states=states)
-            paused = [{} for _ in pauses]
-            for number, (name, (rows, trace)) in enumerate(zip(agents, traces)):
-                steps = {column: pa.array(trace[column]) for column in (*TRACED, "mid")}
-                yield from rows_of(table, rows, {"agent": pa.repeat(name, len(rows)), **steps})
-                for desk, pause, start in zip(paused, pauses, starts[np.searchsorted(starts, pauses, "right") - 1]):
-                    taken = slice(*np.searchsorted(rows, [start, pause]))
-                    opening = states[start][number] if start in states else MarketState()
-                    desk[name] = opening.after({key: trace[key][taken] for key in STATE_INPUTS}, settings.latency)._asdict()
-            yield from rows_of(table, pauses, {"states": pa.array(paused, schema.field("states").type)})
+            for rows, added in _trade(table, inputs, agents, settings):
+                given = {name: table[name].take(rows) for name in kept} | added
+                columns = [given.get(field.name, pa.nulls(len(rows), field.type)).cast(field.type) for field in schema]
+                yield from pa.table(columns, schema=schema).to_batches()
 
     numbered = _numbered(ticks, desks, settings).withColumn("since_start", F.expr("if(states IS NULL, t, 0)"))
     ordered = fan_out(numbered, "symbol", "episode").sortWithinPartitions("symbol", "episode", "t")
@@ -98,10 +111,10 @@ def trade_instalment(
 
 def steps_of(instalment: DataFrame, final: bool) -> DataFrame:
     """The final or the previewed steps, each with the tick that the agent saw and the quotes that it made there."""
-    prices = [
-        quotes.quote_price(sign, F.col("mid"), F.col("spread"), quotes.distance(F.col(f"{side}_off"))).alias(f"{side}_quote")
-        for side, sign in SIDES.items()
-    ]
+    prices = []
+    for side, sign in SIDES.items():
+        behind = quotes.distance(F.col(f"{side}_off"))
+        prices.append(quotes.quote_price(sign, F.col("mid"), F.col("spread"), behind).alias(f"{side}_quote"))
     steps = instalment.where(F.col("agent").isNotNull() & (F.col("is_final") == final))
     outcome = TRACED[len(Action._fields) :]
     return steps.select("agent", "symbol", "episode", "t", "tick_id", "ts", *Action._fields, *prices, *outcome)

@@ -83,7 +83,7 @@ def replay_actions(
     """Trade the logged actions again at each latency, up to and including the first step beyond a limit.
 
     An action meets the market logged at the step before it executes. All latencies share their draws and one
-    shuffle. A fill pushes the next midprice, `mid`, against the agent; volatility stays as logged, so no fill depends on
+    shuffle. A fill pushes the next midprice against the agent. Volatility stays as logged, so that no fill depends on
     another.
     """
     draws = PortableDraws(seed, *STEP)
@@ -131,15 +131,15 @@ def replay_actions(
 
 
 def rewarded_replay(steps: DataFrame, settings: MarketSettings, seed: int = 42) -> DataFrame:
-    """`replay_actions` at the settings' latency, with the shifted `mid` after each step, its `vol_z` and its `reward`."""
+    """`replay_actions` at the settings' latency, with the shifted `mid` after each step, `vol_z` and `reward`."""
     flows = ["mid", "vol", "qty", "bid_flow", "ask_flow"]
     replayed = replay_actions(steps, [settings.latency], settings, seed, flows)
     in_episode = Window.partitionBy(*EPISODE, "latency").orderBy("t")
     value = F.expr("coalesce(qty, 0) * mid")
-    edges = [
-        F.when(F.col(f"filled_{side}"), sign * (value + F.col(f"{side}_flow") / (sign + settings.fee_rate))).otherwise(0.0)
-        for side, sign in SIDES.items()
-    ]
+    edges = []
+    for side, sign in SIDES.items():
+        at_fill_price = -F.col(f"{side}_flow") / (sign + settings.fee_rate)
+        edges.append(F.when(F.col(f"filled_{side}"), sign * (value - at_fill_price)).otherwise(0.0))
     outcome = {
         "pnl_change": change("pnl", in_episode),
         "traded_value": value * F.expr("int(filled_bid) + int(filled_ask)"),
@@ -148,7 +148,8 @@ def rewarded_replay(steps: DataFrame, settings: MarketSettings, seed: int = 42)
     scored = RUN_STEPS.fitted(steps).rolling(
         replayed.withColumns(outcome), Z_WINDOW - 1, lambda rows, window: with_z_score(rows, "vol", window)
     )
-    return scored.select(*STEP, *REPLAYED, "mid", "vol_z", settings.reward(*map(F.col, Outcome._fields)).alias("reward"))
+    reward = settings.reward(*map(F.col, Outcome._fields))
+    return scored.select(*STEP, *REPLAYED, "mid", "vol_z", reward.alias("reward"))
 
 
 def sweep_latencies(steps: DataFrame, runs: DataFrame, latencies: Sequence[int] = (1, 2, 5, 10)) -> DataFrame:

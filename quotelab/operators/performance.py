@@ -188,7 +188,7 @@ def equity_curves(steps: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def episode_curves(steps: DataFrame, runs: DataFrame) -> DataFrame:
-    """Each step of the runs' episodes beside the mean PnL of its agent and seed at that step, and its `lead` over that."""
+    """Each step of the runs beside the mean PnL of its agent and seed at that step, and its `lead` over that."""
     own = with_run(steps.select(*STEP, "cum_pnl", "inventory"), runs, "agent", "trial")
     means = equity_curves(steps, runs).select("agent", "trial", "t", "mean_pnl")
     return lookup(own, means, ["agent", "trial", "t"], EPISODE).selectExpr(

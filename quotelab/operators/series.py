@@ -162,7 +162,9 @@ class Series:
         """Number the rows of each series from 0, adding any other running aggregates in the same pass."""
         return self.scan(rows, **{name: running_sum("1L")}, **running).withColumn(name, F.col(name) - 1)
 
-    def in_blocks(self, rows: DataFrame, before: int, after: int = 0, **running: Running) -> tuple[DataFrame, list[str]]:
+    def in_blocks(
+        self, rows: DataFrame, before: int, after: int = 0, **running: Running
+    ) -> tuple[DataFrame, list[str]]:
         """Number the rows (column `position`) and deal them into blocks; also gives the columns that name a block.
 
         A block gets copies of so many rows `before` and `after` its own, which `IS_OWN` tells apart.

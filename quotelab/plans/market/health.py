@@ -19,7 +19,8 @@ def repair_trades(spark: SparkSession, trades: str, output: str, rule: OutlierRu
     """
     raw = read_input(spark, trades, "trade_prints")
     verdicts = write_table(outliers.repair_prices(raw, rule), table_path(output, "verdicts"))
-    write_table(verdicts.withColumn("price", F.col("clean_price")).select(*raw.columns), table_path(output, "trade_prints"))
+    cleaned = verdicts.withColumn("price", F.col("clean_price")).select(*raw.columns)
+    write_table(cleaned, table_path(output, "trade_prints"))
     write_table(verdicts.where("status != 'ok'"), table_path(output, "repairs"))
     write_table(outliers.repair_report(verdicts), table_path(output, "sessions"))
     return verdicts
@@ -50,7 +51,8 @@ def trade_outlier_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trade with the median and deviation of the 51 trades around it, its verdict and its clean price."""
     verdicts = repair_trades(spark, table_path(data_dir, "trade_prints"), scratch_path(spark, "repaired-trades"))
     ts = F.timestamp_micros("ts_us").alias("ts")
-    return verdicts.select("trade_id", "exchange", "symbol", ts, "price", "median_price", "mad", "status", "clean_price")
+    figures = ["price", "median_price", "mad", "status", "clean_price"]
+    return verdicts.select("trade_id", "exchange", "symbol", ts, *figures)
 
 
 def feed_gap_exposure(spark: SparkSession, data_dir: str) -> DataFrame:

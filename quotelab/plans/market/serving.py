@@ -68,7 +68,7 @@ def _bar_table(spark: SparkSession, output: str, name: str) -> tuple[str, str]:
 def store_bucketed_bars(
     spark: SparkSession, trades: str, books: str, output: str, bin_ms: int = 100, buckets: int | None = None
 ) -> None:
-    """Store `trade_bars` and `book_bars` in a new folder with the same buckets, by default one per shuffle partition."""
+    """Store `trade_bars` and `book_bars` in a new folder with equal buckets, by default one per shuffle partition."""
     layout = Layout(BAR_KEY, buckets or int(spark.conf.get(SHUFFLE_PARTITIONS)), ["session_date"])
     traded = bars.trade_bars(read_input(spark, trades, "trade_prints"), bin_ms * MILLISECOND)
     tables = {

@@ -5,6 +5,7 @@ import itertools
 import operator
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +16,11 @@ from quotelab.operators.feeds import SESSION, with_session_date
 from quotelab.operators.joins import lookup
 from quotelab.operators.replay import STORED_ORDER, profile, trade_book_replay
 from quotelab.plans.market.replay import store_sessions
-from quotelab.session import materialize, scratch_path
+from quotelab.session import materialize, scratch_path, small_table
 from quotelab.sources import schemas
 from quotelab.sources.downloads import DownloadFolder
 from quotelab.sources.reporting import reported
-from quotelab.sources.store import Store
+from quotelab.sources.store import Draft, Store
 from quotelab.sources.tables import read_table, table_path, table_paths
 
 STATUSES = ("written", "empty", "no_book", "failed")
@@ -102,6 +103,16 @@ def _of_other_files(rows: DataFrame, taken: DataFrame) -> DataFrame:
     return lookup(rows.where(in_range), new, file, SESSION, "left_semi")
 
 
+def _unread_inputs(draft: Draft, feed: str, rows: DataFrame, is_complete: bool) -> DataFrame:
+    """The rows of the Parquet files that no complete load has gone through yet, which this one then records."""
+    spark, record = draft.spark, f"{feed}_inputs"
+    found = small_table(spark, [{"path": path} for path in rows.inputFiles()], "path string")
+    unread = materialize(found.subtract(draft.read(record)), "inputs") if record in draft else found
+    if is_complete:
+        draft.append(record, unread)
+    return spark.read.schema(rows.schema).parquet(*[unquote(path) for (path,) in unread.collect()])
+
+
 def _on_days(days: Sequence[int]) -> Column:
     """Whether `ts_us` lies on one of the days, as ranges of consecutive days that let a scan skip all others."""
     runs = [list(run) for _, run in itertools.groupby(enumerate(sorted(days)), lambda pair: pair[1] - pair[0])]
@@ -122,20 +133,25 @@ def refresh_replay(
     """Take the files that no earlier load has taken, and rebuild just the sessions that they touch.
 
     With `landed_before`, only files listed as landed by then are seen. The record of taken `files`, the
-    `replay` rows and the figures of their `sessions` are committed together. Returns those figures.
+    `replay` rows and the figures of their `sessions` are committed together. Returns those figures. New rows are looked
+    for only in Parquet files that are new since the last load without `landed_before`.
     """
-    feeds = {
-        "trades": with_session_date(spark.read.schema(schemas.TRADE_PRINTS).parquet(trades)),
-        "book": with_session_date(spark.read.schema(schemas.BOOK_SNAPSHOTS).parquet(books)),
+    raw = {
+        "trades": spark.read.schema(schemas.TRADE_PRINTS).parquet(trades),
+        "book": spark.read.schema(schemas.BOOK_SNAPSHOTS).parquet(books),
     }
-    if landed_before is not None:
-        listed = spark.read.schema(schemas.LANDED_FILES).parquet(files)
-        landed = listed.where(F.col("landed_at") < landed_before).select("file_id")
-        feeds = {name: lookup(rows, landed, ["file_id"], ["ts_us"], "left_semi") for name, rows in feeds.items()}
 
+    def visible(rows: DataFrame) -> DataFrame:
+        if landed_before is not None:
+            landed = spark.read.schema(schemas.LANDED_FILES).parquet(files).where(F.col("landed_at") < landed_before)
+            rows = lookup(rows, landed.select("file_id"), ["file_id"], ["ts_us"], "left_semi")
+        return with_session_date(rows)
+
+    feeds = {name: visible(rows) for name, rows in raw.items()}
     with Store(spark, output).commit() as draft:
         first_load = "files" not in draft
-        sources = [rows.select(F.lit(name).alias("feed"), "file_id", *SESSION) for name, rows in feeds.items()]
+        unread = {name: visible(_unread_inputs(draft, name, rows, landed_before is None)) for name, rows in raw.items()}
+        sources = [rows.select(F.lit(name).alias("feed"), "file_id", *SESSION) for name, rows in unread.items()]
         new = DataFrame.union(*sources)
         draft.append("files", (new if first_load else _of_other_files(new, draft.read("files"))).distinct())
         touched = draft.written("files").select(*SESSION).distinct()

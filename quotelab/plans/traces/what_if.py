@@ -34,7 +34,7 @@ def logged_quote_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def harsh_quote_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The logged actions under more latency, volatility-aware fills, slippage, adverse drift and the adaptive reward."""
+    """The logged actions under more latency, volatility-aware fills, slippage, drift and the adaptive reward."""
     steps = read_table(spark, data_dir, "step_traces")
     return open_loop.rewarded_replay(steps, replace(HARSH, reward=AdaptiveReward()))
 

@@ -26,7 +26,8 @@ def write_bucketed(rows: DataFrame, table: str, path: str, layout: Layout) -> Da
     if folder.exists(""):
         raise FileExistsError(f"{path} exists already")
     writer = rows.repartition(layout.buckets, *layout.keys).write.partitionBy(*layout.folders)
-    writer.bucketBy(layout.buckets, *layout.keys).sortBy(*layout.keys).saveAsTable(table, "parquet", path=folder.qualified)
+    writer = writer.bucketBy(layout.buckets, *layout.keys).sortBy(*layout.keys)
+    writer.saveAsTable(table, "parquet", path=folder.qualified)
     folder.publish(LAYOUT, json.dumps({"columns": spark.table(table).schema.toDDL(), **asdict(layout)}))
     return spark.table(table)
 

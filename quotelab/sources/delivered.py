@@ -145,7 +145,8 @@ def read_files(
                 yield pa.RecordBatch.from_pylist([{"name": file["name"], "error": str(error)}], result)
 
     stored = materialize(fan_out(listed.select("path", "name"), "path").mapInArrow(read, returns), "delivered")
-    return Delivery(stored.where("error IS NULL").drop("error"), stored.where("error IS NOT NULL").select("name", "error"))
+    failures = stored.where("error IS NOT NULL").select("name", "error")
+    return Delivery(stored.where("error IS NULL").drop("error"), failures)
 
 
 def read_csv_files(listed: DataFrame, schema: str, required: Sequence[str]) -> Delivery:

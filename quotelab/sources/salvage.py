@@ -48,7 +48,8 @@ def _raw_lines(path: str, schema: pa.Schema, names: Sequence[str], required: Seq
         positions = [header.index(name) if name in header else None for name in names]
 
         def gathered() -> pa.RecordBatch:
-            layout = pa.record_batch([[None], [len(header)], [positions]], schema=schema).take(np.zeros(len(lines), int))
+            layout = pa.record_batch([[None], [len(header)], [positions]], schema=schema)
+            layout = layout.take(np.zeros(len(lines), int))
             return layout.set_column(0, "text", pa.array(lines, pa.binary()))
 
         try:
@@ -73,7 +74,8 @@ def _is_sound(field: StructField) -> Column:
     text = F.col(field.name)
     if field.dataType == StringType():
         return F.lit(True)
-    parses = text.rlike(NUMBER if field.dataType == DoubleType() else INTEGER) & text.try_cast(field.dataType).isNotNull()
+    form = NUMBER if field.dataType == DoubleType() else INTEGER
+    parses = text.rlike(form) & text.try_cast(field.dataType).isNotNull()
     return parses | (F.coalesce(text, F.lit("")) == "") if field.nullable else parses
 
 

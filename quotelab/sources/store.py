@@ -113,7 +113,8 @@ class Draft(Store):
         if (dataset.file_format, dataset.partition_by) != (file_format, list(partition_by)):
             raise ValueError(f"{name} is stored as {dataset.file_format} in folders by {dataset.partition_by}")
         texts = [column for column, kind in rows.dtypes if kind == "string" and file_format == "csv"]
-        observation, breaks = Observation(), F.count_if(F.concat_ws("", *texts).rlike("[\r\n]")).alias("breaks")
+        observation, joined = Observation(), F.concat_ws("", *texts)
+        breaks = F.count_if(joined.contains("\n") | joined.contains("\r")).alias("breaks")
         observed = rows.observe(observation, breaks) if texts else rows
         files.writer(observed, file_format).partitionBy(*partition_by).save(self._path(name, self.version))
         dataset.line_breaks |= bool(texts and observation.get.get("breaks"))

@@ -90,29 +90,30 @@ def _of_feed(values: dict[str, int]) -> Column:
     return F.coalesce(*[F.when(F.col("feed") == feed, value) for feed, value in values.items()])
 
 
-def _note_in_journal(backlog: Backlog) -> None:
-    """Entries carry how far any feed had been `settled` when they were made."""
+def _note_in_journal(backlog: Backlog, is_overtaken: Column) -> None:
+    """Entries are `new`, `overtaken` or `held`, and carry how far any feed had been `settled` when they were made."""
     draft, settled = backlog.draft, max(horizon.before for horizon in backlog.horizons.values())
-    entries = [backlog.arrived.withColumn("was_held", F.lit(False))]
+    entries = [backlog.arrived.withColumn("kind", F.when(is_overtaken, "overtaken").otherwise("new"))]
     if settled >= draft.notes.get("snapshot", BEFORE_ALL_TIME) + SNAPSHOT_EVERY:
-        entries += [rows.withColumn("was_held", F.lit(True)) for rows in backlog.stored.values()]
+        entries += [rows.withColumn("kind", F.lit("held")) for rows in backlog.stored.values()]
         draft.notes["snapshot"] = settled
     draft.append(JOURNAL, reduce(DataFrame.union, entries).withColumn("settled", F.lit(settled).cast("bigint")))
 
 
 def _rewound(backlog: Backlog, to: int) -> Backlog:
+    """The backlog since the last snapshot before a time, or before an earlier overtaken file that it didn't know of."""
     journal, columns = backlog.draft.read(JOURNAL), backlog.arrived.columns
-    snapshots = journal.where(F.col("was_held") & (F.col("settled") <= to))
-    settled = snapshots.agg(F.coalesce(F.max("settled"), F.lit(BEFORE_ALL_TIME))).first()[0]
-    arrived = journal.where(~F.col("was_held") & (F.col("settled") >= settled)).select(*columns)
+    snapshots, settled = journal.where("kind = 'held'"), -BEFORE_ALL_TIME
+    while to < settled:
+        newest = F.coalesce(F.max("settled"), F.lit(BEFORE_ALL_TIME))
+        settled = snapshots.where(F.col("settled") <= to).agg(newest).first()[0]
+        since = journal.where("kind != 'held'").where(F.col("settled") >= settled)
+        to = since.where("kind = 'overtaken'").agg(F.min("ts_us")).first()[0]
     snapshot = snapshots.where(F.col("settled") == settled).select(*columns)
     stored = {feed: snapshot.where(F.col("feed") == feed) for feed in backlog.horizons}
     horizons = {feed: Horizon(settled, horizon.now) for feed, horizon in backlog.horizons.items()}
-    earliest = dict(arrived.groupBy("feed").min("ts_us").collect())
-    if min(earliest.values()) < settled:
-        # An earlier overtaken file has made this snapshot obsolete.
-        return _rewound(backlog, min(earliest.values()))
-    return Backlog(backlog.draft, arrived, stored, horizons, earliest, backlog.latest, is_rewound=True)
+    earliest = dict(since.groupBy("feed").min("ts_us").collect())
+    return Backlog(backlog.draft, since.select(*columns), stored, horizons, earliest, backlog.latest, is_rewound=True)
 
 
 def in_event_order(
@@ -125,13 +126,15 @@ def in_event_order(
     allowance = late_after_seconds * SECOND
 
     def step(batch: DataFrame, draft: Draft) -> None:
-        now, latest = (draft.notes.setdefault(key, dict.fromkeys(feeds, BEFORE_ALL_TIME)) for key in ("horizons", "latest"))
+        now = draft.notes.setdefault("horizons", dict.fromkeys(feeds, BEFORE_ALL_TIME))
+        latest = draft.notes.setdefault("latest", dict.fromkeys(feeds, BEFORE_ALL_TIME))
         before, earliest = dict(now), {}
-        is_late = F.expr(f"received_us - ts_us > {allowance}")
+        is_late, is_overtaken = F.expr(f"received_us - ts_us > {allowance}"), F.col("ts_us") < _of_feed(before)
         if not rewinds:
-            is_late |= F.col("ts_us") < _of_feed(before)
+            is_late |= is_overtaken
         timely = F.when(~is_late, F.col("ts_us"))
-        arrivals = batch.groupBy("feed").agg(F.max("received_us"), F.min(timely), F.max(timely), F.max(is_late)).collect()
+        extents = F.max("received_us"), F.min(timely), F.max(timely), F.max(is_late)
+        arrivals = batch.groupBy("feed").agg(*extents).collect()
         for feed, received, first, last, _ in arrivals:
             now[feed] = max(now[feed], received - allowance)
             if first is not None:
@@ -143,7 +146,7 @@ def in_event_order(
         horizons = {feed: Horizon(before[feed], now[feed]) for feed in feeds}
         backlog = Backlog(draft, batch.where(~is_late), stored, horizons, earliest, latest)
         if rewinds:
-            _note_in_journal(backlog)
+            _note_in_journal(backlog, is_overtaken)
         if overtaken := [first for feed, first in earliest.items() if first < before[feed]]:
             backlog = _rewound(backlog, min(overtaken))
         settle(backlog, draft)

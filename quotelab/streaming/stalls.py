@@ -64,9 +64,9 @@ def _merged(bursts: Iterable[Burst], gap: int) -> list[Burst]:
 
 def _watch(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState, gap: int) -> Iterator[pd.DataFrame]:
     """Take in a symbol's new bursts, or none if its timer has fired, and report what the watermark now proves."""
-    arrived = [Burst(*map(int, row)) for frame in frames if key != (None,) for row in frame[list(Burst._fields)].values]
     if key == (None,):
         return
+    arrived = [Burst(*row) for frame in frames for row in frame[list(Burst._fields)].to_numpy().tolist()]
     stored, alerted, is_silent = state.getOption or ([], None, False)
     alerted, now, events = alerted and Burst(*alerted), state.getCurrentWatermarkMs() * MILLISECOND, []
     if alerted:

@@ -20,7 +20,8 @@ def books():
     draw = random.Random(0)
 
     def ladder():
-        entries = [[draw.randint(-1, 12) / 2, draw.choice((0, 0.1, 3.3, 6.7, 20)), 7] for _ in range(draw.randrange(14))]
+        amounts = draw.choices((0, 0.1, 3.3, 6.7, 20), k=draw.randrange(14))
+        entries = [[draw.randint(-1, 12) / 2, amount, 7] for amount in amounts]
         text = json.dumps([entry[: draw.choice((0, 1, 2, 2, 2, 3))] for entry in entries])
         return draw.choice(UNREADABLE) if draw.random() < 0.2 else text
 

@@ -62,7 +62,8 @@ def test_the_repaired_feed_is_reported_on_and_can_be_replayed(spark, tmp_path):
     cleaned, repairs, sessions = table_paths(output, "trade_prints", "repairs", "sessions")
     originals = [(2, 1000.0, "outlier"), (3, 0.0, "bad_price"), (9, None, "bad_price")]
     assert_same_rows(spark.read.parquet(repairs).select("trade_id", "price", "status"), originals)
-    assert_same_rows(spark.read.parquet(sessions).select("symbol", "repaired", "unrepairable"), [("A", 2, 0), ("B", 0, 1)])
+    counts = spark.read.parquet(sessions).select("symbol", "repaired", "unrepairable")
+    assert_same_rows(counts, [("A", 2, 0), ("B", 0, 1)])
     replayed = replay.build_trade_book_replay(spark, cleaned, table_path(folder, "book_snapshots"), f"{output}/replay")
     assert_same_rows(replayed.select("notional"), [(50.0,)])
 
@@ -71,7 +72,7 @@ def test_orders_are_listed_with_each_gap_that_holds_them_strictly_inside(spark,
     second, days = 10**6, 3 * 86_400 * 10**6
     ticks = [dict(symbol="A", ts=at(MIDNIGHT_US + time)) for time in (0, 0, 10 * second, 20 * second + 1)]
     orders = [
-        dict(order_id=number, run_id=number % 2, symbol="A", ts=at(MIDNIGHT_US + time), side="bid", qty=2.0, filled=True)
+        dict(order_id=number, run_id=number % 2, symbol="A", ts=at(MIDNIGHT_US + time), side="bid", qty=2, filled=True)
         for number, time in enumerate((-1, 10 * second, 10 * second + 1, 20 * second + 1, days - 1, days))
     ]
     trades = [trade(1, 0, None), trade(2, days, None), trade(3, 0, None, "B"), trade(4, 11 * second, None, "B")]

@@ -91,14 +91,15 @@ def test_no_length_of_header_or_line_loses_rows(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(delivered, "BLOCK_BYTES", 2**12)
     further = range(30_000)
     land(tmp_path / "wide.csv.gz", ",".join([*map("c{}".format, further), "x" * 200_000, "id"]), "," * 30_001 + "7")
-    land(tmp_path / "long.csv.gz", "id,note", *[f"{number},{'x' * 10**6 * (number == 2500)}" for number in range(1, 5000)])
+    lines = [f"{number},{'x' * 10**6 * (number == 2500)}" for number in range(1, 5000)]
+    land(tmp_path / "long.csv.gz", "id,note", *lines)
     rows, failures = delivered.read_csv_files(delivered.list_files(spark, str(tmp_path)), "id bigint", ["id"])
     assert_same_rows(rows.select("line_no", "id"), [(1, 7), *zip(range(1, 5000), range(1, 5000))])
     assert failures.isEmpty()
 
 
 def test_a_fault_of_the_storage_fails_the_job_instead_of_the_file(spark, tmp_path):
-    listed = spark.createDataFrame([(f"{tmp_path}/unreachable.csv.gz", "unreachable.csv.gz")], "path string, name string")
+    listed = spark.createDataFrame([(f"{tmp_path}/unreachable.csv.gz", "unreachable.csv.gz")], ["path", "name"])
     with pytest.raises(PythonException, match="FileNotFoundError"):
         delivered.read_csv_files(listed, "id bigint", ["id"])
 

@@ -76,7 +76,8 @@ def test_batch_conversion_reports_every_session_and_replaces_them_on_a_rerun(spa
     # The damage to these two files is made up for this test.
     cut = land_day(source, "CUT", "book_snapshot_25", *range(5_000))
     cut.write_bytes(cut.read_bytes()[:-200])
-    land(land_day(source, "BENT", "trades"), TRADE_HEADER, *[f"1,,north,BENT,{ts},0,buy,1,1" for ts in ("noon", MIDNIGHT_US)])
+    bent = [f"1,,north,BENT,{time},0,buy,1,1" for time in ("noon", MIDNIGHT_US)]
+    land(land_day(source, "BENT", "trades"), TRADE_HEADER, *bent)
 
     report = sessions.convert_sessions(spark, str(source), output)
     expected = [("GOOD é+%", "written", 3), ("LATER", "written", 3), ("LONE", "no_book", 0)]
@@ -91,7 +92,8 @@ def test_batch_conversion_reports_every_session_and_replaces_them_on_a_rerun(spa
     rerun = sessions.convert_sessions(spark, str(source), output, exchange="north", symbol="LATER")
     assert_same_rows(rerun.select("symbol", "status"), [("LATER", "empty")])
     land_day(source, "BENT", "trades").write_bytes(b"no longer gzip")
-    assert sessions.convert_sessions(spark, str(source), output, exchange="north", symbol="BENT").first().status == "failed"
+    rerun = sessions.convert_sessions(spark, str(source), output, exchange="north", symbol="BENT")
+    assert rerun.first().status == "failed"
     stored = Store(spark, output).read("replay").groupBy("symbol").agg(F.count("*"), F.sum("amount"))
     assert_same_rows(stored, [("GOOD é+%", 3, 4.0), ("BENT", 2, 1.0)])
 

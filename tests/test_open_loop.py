@@ -15,7 +15,8 @@ def test_replaying_the_log_of_a_closed_loop_run_gives_that_run_again(table):
     draw, episodes, logged = random.Random(0), [], []
     for number in range(4):
         ticks = [(100 + draw.gauss(0, 0.3), draw.uniform(0.01, 0.2)) for _ in range(60)]
-        steps = plain.trade((7, number), ticks, lambda _: (*draw.choices((0, 0, 1), k=2), draw.randrange(5)), plain.HARSH)
+        picks = [(*draw.choices((0, 0, 1), k=2), draw.randrange(5)) for _ in ticks]
+        steps = plain.trade((7, number), ticks, lambda state: picks[state.t], plain.HARSH)
         episodes.append([step | {"episode": number} for step in steps])
         for step, (mid, spread) in zip(episodes[-1], ticks[1:]):
             actions = {name: step[name] for name in ("episode", "t", "bid_off", "ask_off", "size_idx")}

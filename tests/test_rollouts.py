@@ -23,9 +23,10 @@ from tests.odd_tables import write_tables
 from tests.test_backtests import recorded
 
 
-@pytest.mark.parametrize("market", [HARSH, PLAIN, dataclasses.replace(LOGGED, latency=25)], ids=["harsh", "plain", "slow"])
+@pytest.mark.parametrize("market", [HARSH, PLAIN, dataclasses.replace(LOGGED, latency=25)])
 def test_an_episode_cut_anywhere_takes_the_same_steps_as_an_uncut_one(market):
-    draw, columns = np.random.default_rng(0), [name for name in backtest.STEP_TYPES if not name.endswith(("fall", "reward", "done"))]
+    draw = np.random.default_rng(0)
+    columns = [name for name in backtest.STEP_TYPES if not name.endswith(("fall", "reward", "done"))]
     ticks = {name: draw.random(60) for name in ("spread", *backtest.FILL_DRAWS, *backtest.SLIP_DRAWS, *backtest.NOISE)}
     ticks |= {"t": np.arange(60), "midprice": 100 + draw.normal(size=60).cumsum() / 20}
     agent = NetworkAgent(Network.untrained(1, 8), market, uses_noise=True)
@@ -47,7 +48,8 @@ def test_an_episode_cut_anywhere_takes_the_same_steps_as_an_uncut_one(market):
 
 def test_small_buffers_hold_the_steps_of_one_large_buffer_also_across_restarts(spark):
     def episode_at(place):
-        return practice.Episode("A", place, 100 + np.sin(np.arange(2 + place * 37 % 60)) / 9, np.full(2 + place * 37 % 60, 0.1))
+        length = 2 + place * 37 % 60
+        return practice.Episode("A", place, 100 + np.sin(np.arange(length)) / 9, np.full(length, 0.1))
 
     def filled(size, count):
         trainee, found = practice.Trainee(Learner.fresh(Network.untrained(1, 8))), []
@@ -59,7 +61,8 @@ def test_small_buffers_hold_the_steps_of_one_large_buffer_also_across_restarts(s
 
     (whole,), parts = filled(13 * 20, 1), filled(13, 20)
     for name, values in whole.steps.items():
-        np.testing.assert_allclose(np.concatenate([part.steps[name] for part in parts]), values, atol=1e-5, err_msg=name)
+        joined = np.concatenate([part.steps[name] for part in parts])
+        np.testing.assert_allclose(joined, values, atol=1e-5, err_msg=name)
     finished = [(done.episode.number, len(done.steps["pnl"])) for part in parts for done in part.finished]
     assert finished == [(done.episode.number, len(done.steps["pnl"])) for done in whole.finished]
     assert [number for number, _ in finished] == list(range(whole.trainee.started - 1))
@@ -85,7 +88,8 @@ def sampled_steps(checkpoint: dict, episodes: dict) -> list[dict]:
 
     steps = []
     for _, keys in itertools.groupby(sorted(episodes, key=lambda key: (key[0].encode(), key[1])), lambda key: key[0]):
-        run = [[step | {"key": key} for step in plain.trade(key, episodes[key], agent, plain.REALISTIC)] for key in keys]
+        traded = {key: plain.trade(key, episodes[key], agent, plain.REALISTIC) for key in keys}
+        run = [[step | {"key": key} for step in episode] for key, episode in traded.items()]
         for episode in plain.with_reward_terms(run):
             steps += [step | {"done": step is episode[-1]} for step in episode]
     for step in steps:
@@ -119,7 +123,8 @@ def test_a_stopped_collection_resumes_with_the_rows_of_an_unbroken_one(spark, od
     options = dict(settings=dataclasses.replace(LOGGED, episode_length=30), buffer_size=70)
     whole, resumed = str(tmp_path / "whole"), str(tmp_path / "resumed")
     unbroken = collection.collect_rollouts(spark, *inputs, whole, **options)
-    legs = [collection.collect_rollouts(spark, *inputs, resumed, **options, buffers=count).collect() for count in (3, None, 1)]
+    calls = (collection.collect_rollouts(spark, *inputs, resumed, **options, buffers=count) for count in (3, None, 1))
+    legs = [rows.collect() for rows in calls]
     assert (len(legs[0]), legs[0][0].rollout < 3, legs[2]) == (210, True, [])
     assert_same_rows(legs[0] + legs[1], unbroken.collect())
     assert_same_rows(*(spark.read.parquet(table_path(output, "rollout_steps")) for output in (resumed, whole)))
@@ -128,4 +133,5 @@ def test_a_stopped_collection_resumes_with_the_rows_of_an_unbroken_one(spark, od
 
 
 def test_no_saved_network_collects_nothing(spark, odd_rows, tmp_path):
-    assert collection.policy_rollout_collection(spark, write_tables(tmp_path, quote_ticks=odd_rows["quote_ticks"])).isEmpty()
+    folder = write_tables(tmp_path, quote_ticks=odd_rows["quote_ticks"])
+    assert collection.policy_rollout_collection(spark, folder).isEmpty()

@@ -1,5 +1,6 @@
 """Sliced series give what one window per key would, without sending a key through one task."""
 
+import itertools
 import random
 import re
 import statistics
@@ -97,7 +98,8 @@ def test_interval_join_equals_a_nested_loop_without_running_one(spark, points, m
     starts = [draw.randint(-300, 200) for _ in range(60)]
     spans = [(draw.choice(("dense", "sparse")), start, start + int(2 ** draw.uniform(-1, 10))) for start in starts]
     spans += [("single", -(2**61), 2**61), ("dense", 9, 3)]
-    expected = [(row.id, *span) for row in points.collect() for key, *span in spans if key == row.key and span[0] < row.time < span[1]]
+    pairs = itertools.product(points.collect(), spans)
+    expected = [(row.id, low, high) for row, (key, low, high) in pairs if key == row.key and low < row.time < high]
     for limit in (joins.BROADCAST_BYTES, 1):
         monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
         intervals = spark.createDataFrame(spans, "key string, low long, high long")

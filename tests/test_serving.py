@@ -22,7 +22,8 @@ SYMBOLS = ["A", "007", "", "é/币 =%+"]
 def own_feed(spark):
     """Made-up ticks of four symbols, 30 on either side of midnight."""
     ticks = spark.range(-30, 30).withColumn("symbol", F.explode(F.lit(SYMBOLS)))
-    return ticks.selectExpr("symbol", f"timestamp_micros({MIDNIGHT_US} + id) AS ts", "9 + sin(id) AS midprice", "1 AS spread")
+    prices = "9 + sin(id) AS midprice", "1 AS spread"
+    return ticks.selectExpr("symbol", f"timestamp_micros({MIDNIGHT_US} + id) AS ts", *prices)
 
 
 def test_a_request_leaves_the_files_of_other_sessions_unopened(spark, own_feed, tmp_path):
@@ -66,7 +67,8 @@ def test_a_back_test_takes_a_feed_by_name(spark, own_feed, tmp_path):
 
 
 def test_bucketed_bars_join_without_a_shuffle_even_from_a_new_catalog(spark, odd_dir, tmp_path, capsys):
-    serving.store_bucketed_bars(spark, *table_paths(odd_dir, "trade_prints", "book_snapshots"), str(tmp_path), buckets=3)
+    inputs = table_paths(odd_dir, "trade_prints", "book_snapshots")
+    serving.store_bucketed_bars(spark, *inputs, str(tmp_path), buckets=3)
     for known in spark.catalog.listTables(pattern="*_bars_*"):
         spark.sql(f"DROP TABLE {known.name}")
     joined = serving.join_bucketed_bars(spark, str(tmp_path))

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelab.llm.arrays import map_texts, opens_run, portions
-from quotelab.llm.examples import sample_by_label
+from quotelab.llm.columns import uniform
+from quotelab.llm.examples import lowest_draws, sample_by_label
 from quotelab.llm.toxicity.kernel import Landmarks, Sentences
 from quotelab.llm.toxicity.scoring import EVIDENCE, PORTION_BYTES, ToxicityModel, logistic
 from quotelab.session import materialize
@@ -148,9 +149,10 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, per_class: int = EXAMP
     The ids are picked first, by their hash, and then broadcast, so no text is shuffled.
     """
     known = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max(F.col("toxic") != 0).alias("toxic"))
-    place = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    present = known.join(docs.select("doc_id").distinct(), "doc_id").withColumn("place", place)
-    chosen = present.where(F.col("place") <= per_class).drop("place")
+    present = known.join(docs.select("doc_id").distinct(), "doc_id").withColumn("draw", uniform("doc_id"))
+    present = materialize(present, "labels")
+    clean, toxic = (lowest_draws(present.where(F.col("toxic") == value), per_class) for value in (False, True))
+    chosen = clean.union(toxic).drop("draw")
     return materialize(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "labelled")
 
 

@@ -1,5 +1,6 @@
 """Operators that turn a raw text corpus into training data for language models.
 
 They take a DataFrame with `doc_id` (a whole number) and `text`. Columns that an operator doesn't name are ignored or
-passed on unchanged, and a column that it adds replaces an input column of the same name.
+passed on unchanged, and a column that it adds replaces an input column of the same name. An empty table gives an
+empty result. A text is never cut: one of any length is worked on whole, in memory that is proportional to it.
 """

@@ -1,6 +1,7 @@
 """From raw documents to training tokens: filter, remove near copies, mask personal data, mix, and encode.
 
 Each stage takes the documents that the one before kept. All but the last return the columns of `documents`.
+Every stage works on whole texts of any length, ignores further columns, and turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -3,6 +3,8 @@
 Ragged data is one flat array with `offsets`: row `i` holds the items from `offsets[i]` up to `offsets[i + 1]`.
 """
 
+import ctypes
+import gc
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -79,6 +81,14 @@ def portions(texts: pa.Array, max_bytes: int, max_rows: int = 2**16) -> Iterator
         start = stop
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. Workers outlive their tasks, and would each keep their greatest need."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)
+
+
 def map_texts(
     text: Column | str, function: Callable[[pa.Array], pa.Array], returns: str, max_bytes: int, max_rows: int = 2**16
 ) -> Column:
@@ -88,5 +98,7 @@ def map_texts(
     def by_portion(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield pa.concat_arrays([function(texts[part]) for part in portions(texts, max_bytes, max_rows)])
+            del texts
+        release_memory()
 
     return by_portion(F.make_valid_utf8(or_empty(text)))

@@ -1,6 +1,5 @@
 """Sampling distinct segmentations of every document, and turning piece ids back into text."""
 
-import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -9,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelab.llm.arrays import offsets_of, portions
+from quotelab.llm.arrays import offsets_of, portions, release_memory
 from quotelab.llm.pieces.lattice import Lattice, cut_units
 from quotelab.llm.pieces.search import Search, top_k
 from quotelab.llm.pieces.vocabulary import Vocabulary
@@ -64,7 +63,11 @@ def sample_segmentations(
     text = F.when(F.octet_length("text") > 0, F.concat(F.lit(" "), "text")).otherwise("").cast("binary")
     doc_id = F.col("doc_id").cast("bigint")
     rows = docs.select(doc_id, F.xxhash64(F.lit(seed), doc_id).alias("seed"), text.alias("text"))
-    segment = functools.partial(_segment, vocabulary=vocabulary, samples=samples, alpha=alpha)
+
+    def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _segment(batches, vocabulary, samples, alpha)
+        release_memory()
+
     return rows.mapInArrow(segment, SEGMENTATIONS)
 
 

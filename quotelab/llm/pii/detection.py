@@ -2,6 +2,8 @@
 
 import bisect
 import functools
+import re
+from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -9,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelab.llm.arrays import map_texts
-from quotelab.llm.pii.patterns import KINDS, Span, digits_of, pattern_spans
-from quotelab.llm.pii.tagger import Tagger
+from quotelab.llm.pii.patterns import Span, digits_of, passes_luhn, pattern_spans
+from quotelab.llm.pii.tagger import TAGGED_KINDS, Tagger
 
 PORTION_BYTES = 2**19
 
@@ -23,6 +25,9 @@ FOUND_TYPE = pa.list_(
 DIGITS = {"ip": range(4, 13), "card": range(13, 20), "phone": range(9, 16)}
 AT_SIGNS = ("@", "[at]", "(at)")
 
+SHORTEST_SECRET = 8
+REST_OF_SECRET = re.compile(r"(?:\.?[A-Za-z0-9_+/-])*+=*")
+
 
 def _is_whole_value(text: str, span: Span) -> bool:
     """Whether a tagged span can be a value of its kind, and not just a part of some longer word or number."""
@@ -31,7 +36,21 @@ def _is_whole_value(text: str, span: Span) -> bool:
     value = text[span.start : span.end].lower()
     if span.kind == "email":
         return any(sign in value[1:-3] for sign in AT_SIGNS)
-    return len(digits_of(value)) in DIGITS[span.kind] and (span.kind != "ip" or value.count(".") == 3)
+    digits = digits_of(value)
+    if span.kind == "secret":
+        return len(value) >= SHORTEST_SECRET and 0 < len(digits) < len(value) and len(value.split()) == 1
+    if len(digits) not in DIGITS[span.kind]:
+        return False
+    return passes_luhn(digits) if span.kind == "card" else span.kind == "phone" or value.count(".") == 3
+
+
+def _with_whole_secrets(text: str, tagged: list[Span]) -> Iterator[Span]:
+    """A secret is known by how it begins, and may be far longer than a window. It runs on to the end of its word."""
+    done = 0
+    for span in tagged:
+        if span.start >= done:
+            done = REST_OF_SECRET.match(text, span.end).end() if span.kind == "secret" else span.end
+            yield span._replace(end=done)
 
 
 def _merged(spans: list[Span]) -> list[Span]:
@@ -48,8 +67,11 @@ def _merged(spans: list[Span]) -> list[Span]:
 def _additions(text: str, matched: list[Span], tagged: list[Span]) -> list[Span]:
     taken = _merged(matched)
     starts, ends = [span.start for span in taken], [span.end for span in taken]
-    free = (span for span in tagged if bisect.bisect_right(ends, span.start) == bisect.bisect_left(starts, span.end))
-    return [span for span in free if _is_whole_value(text, span)]
+
+    def is_new(span: Span) -> bool:
+        return span.kind == "secret" or bisect.bisect_right(ends, span.start) == bisect.bisect_left(starts, span.end)
+
+    return [span for span in _with_whole_secrets(text, tagged) if is_new(span) and _is_whole_value(text, span)]
 
 
 def _detect(texts: pa.Array, tagger: Tagger) -> list[tuple[list[Span], list[Span]]]:
@@ -66,7 +88,8 @@ def _span_lists(texts: pa.Array, tagger: Tagger) -> pa.Array:
         [(*span, True) for span in matched] + [(*span, False) for span in added]
         for matched, added in _detect(texts, tagger)
     )
-    return pa.array([sorted(spans, key=lambda span: (KINDS.index(span[0]), span[1])) for spans in lists], FOUND_TYPE)
+    ordered = [sorted(spans, key=lambda span: (TAGGED_KINDS.index(span[0]), span[1])) for spans in lists]
+    return pa.array(ordered, FOUND_TYPE)
 
 
 def _masked(texts: pa.Array, tagger: Tagger) -> pa.Array:
@@ -83,9 +106,10 @@ def _masked(texts: pa.Array, tagger: Tagger) -> pa.Array:
 def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     """Add the `spans` of each whole text: `kind`, `start`, `end` (code points, exclusive) and `by_pattern`.
 
-    They are ordered by kind (email, ip, card, phone), then by start. Every span of the patterns stays, even where
-    kinds overlap; the tagger adds the whole values that touch none of them. A null or empty text has no spans. Each
-    row is judged alone, an input column `spans` gives way, an empty table stays empty, and nothing is shuffled.
+    They are ordered by kind (email, ip, card, phone, secret), then by start. Every span of the patterns stays, even
+    where kinds overlap. The tagger adds secrets, and other whole values that touch no such span; its card numbers too
+    must pass the Luhn check. A null or empty text has no spans. Each row is judged alone, an input column `spans` gives
+    way, an empty table stays empty, and nothing is shuffled.
     """
     return docs.withColumn(
         "spans", map_texts("text", functools.partial(_span_lists, tagger=tagger), FOUND, PORTION_BYTES)

@@ -1,14 +1,16 @@
 """Labelled spans for a corpus that has none.
 
 Passages of the corpus are labelled by the patterns, and get made-up values put between their words: personal data,
-also in forms that the patterns miss, and harmless look-alikes. The tagger thus learns what the corpus's ordinary text
-looks like, and no real value has to be collected for it.
+also in forms that the patterns miss, and harmless look-alikes. Some of those differ only in the word before them, as a
+key does from a checksum. The tagger thus learns what the corpus's ordinary text looks like and to read the context, and
+no real value has to be collected for it.
 """
 
 import itertools
 import random
 import re
 import string
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,11 +24,11 @@ from quotelab.session import small_table
 SPANS = "array<struct<kind string, start int, end int>>"
 
 # In a form, 9 stands for a digit, N for a number up to 255, W for a word, T for a top-level domain, H for a run of
-# hexadecimal digits, P for punctuation and S for white space.
+# hexadecimal digits, K for one of letters and digits, P for punctuation and S for white space.
 PERSONAL_FORMS = {
     "email": ["W@W.T", "W.W@W.T", "W.N@W9.W.T", "W_W9@W-W.T", "W[at]W[dot]T", "W [at] W [dot] T", "W.W(at)W.T"],
     "ip": ["N.N.N.N", "N.N.N.N", "N[.]N[.]N[.]N"],
-    "card": ["9999999999999999", "9999999999999999", "9999 9999 9999 9999", "9999-9999-9999-9999", "9999 999999 99999"],
+    "card": ["9999 9999 9999 9999", "9999-9999-9999-9999", "9999.9999.9999.9999", "9999 999999 99999"],
     "phone": [
         "+9 (999) 999-9999",
         "+99 99 9999 9999",
@@ -35,10 +37,11 @@ PERSONAL_FORMS = {
         "999-999-9999",
         "999.999.9999",
     ],
+    "secret": ["akiaK", "ghp_K", "sk-K", "sk_W_K"],
 }
 HARMLESS_FORMS = [
     *["N", "9999", "999999", "9.9", "9.", "9.9.", "9.99.9", "N.99", "N,999,999", "N%", "$N", "(9999)", "[N]", "+N"],
-    *["9999-99-99", "99.99.9999", "99/99/9999", "99:99:99", "9999-9999", "N N N", "W9", "W-N"],
+    *["9999-99-99", "99.99.9999", "99/99/9999", "99:99:99", "9999-9999", "N N N", "W9", "W-N", "999-9-99-999999-9"],
     *["H", 'W = "H"', 'W = "H"', "https://W.T/W/N", "W.T", "@W", "(W)", "[W]"],
     *["P", "WP WP WP", "W P W P W", "WSW", "WWWW"],
 ]
@@ -46,6 +49,34 @@ CLOSING_FORMS = [" ", " ", " ", " ", "\n", ". ", ", ", "P ", "S"]
 TOP_LEVEL_DOMAINS = ["com", "de", "edu", "es", "fr", "io", "net", "org"]
 
 
+class Ambiguous(NamedTuple):
+    """`forms` that are private after a `telling` name, and not after a `harmless` one. `frames` join name and value."""
+
+    forms: list[str]
+    telling: list[str]
+    harmless: list[str]
+    frames: list[str]
+
+
+NUMBER_NAMES = ["order", "invoice", "serial", "isbn", "ref", "id", "W", "W"]
+NUMBER_FRAMES = ["{} {}", "{}: {}", "{}. {}", "{}={}"]
+AMBIGUOUS = {
+    "card": Ambiguous(["9" * 16, "9" * 15], ["card", "visa", "amex"], NUMBER_NAMES, NUMBER_FRAMES),
+    "phone": Ambiguous(
+        ["9" * 10, "9" * 11, "999 999 9999", "99999 999999"],
+        ["phone", "tel", "call", "mobile", "fax"],
+        NUMBER_NAMES,
+        NUMBER_FRAMES,
+    ),
+    "secret": Ambiguous(
+        ["H", "H", "K", "K", "K-K", "W99W9"],
+        ["token", "W_token", "secret", "W_secret", "password", "W_password", "W_key", "Wkey", "W key", "bearer"],
+        ["commit", "hash", "sha1", "sha256", "md5", "checksum", "digest", "W_id", "etag", "W", "W", "W_W"],
+        ['{} = "{}"', '{} = "{}"', "{} = '{}'", '{}="{}"', '"{}": "{}"', "{}={}", "{}: {}", "{} {}", "{} is {}"],
+    ),
+}
+
+
 def _fill(form: str, rng: random.Random) -> str:
     makers = {
         "9": lambda: rng.choice(string.digits),
@@ -53,12 +84,28 @@ def _fill(form: str, rng: random.Random) -> str:
         "W": lambda: "".join(rng.choices(string.ascii_lowercase, k=rng.randint(2, 10))),
         "T": lambda: rng.choice(TOP_LEVEL_DOMAINS),
         "H": lambda: rng.randbytes(rng.choice([4, 16, 20, 20])).hex(),
+        "K": lambda: "".join(rng.choices(string.ascii_letters + string.digits, k=rng.choice([12, 16, 24, 36]))),
         "P": lambda: rng.choice(string.punctuation + "…") * rng.choice([1, 2, 3, 3, 12]),
         "S": lambda: rng.choice(" \n") * rng.randint(1, 30),
     }
     return "".join(makers[mark]() if mark in makers else mark for mark in form)
 
 
+def _made_up(rng: random.Random) -> tuple[str, str, str, str | None]:
+    """What comes before a value, the value, what comes after it, and its kind; None if it is harmless."""
+    if rng.random() < 0.6:
+        kind = rng.choice([*PERSONAL_FORMS, None, None, None])
+        # A name must not outweigh a form that speaks for itself.
+        name = rng.choice([*AMBIGUOUS["card"].telling, *AMBIGUOUS["phone"].telling])
+        before = rng.choice(NUMBER_FRAMES).format(name, "") if rng.random() < 0.2 else ""
+        return before, _fill(rng.choice(PERSONAL_FORMS.get(kind, HARMLESS_FORMS)), rng), "", kind
+    kind, is_private = rng.choice([*AMBIGUOUS, "secret"]), rng.random() < 0.5
+    forms, telling, harmless, frames = AMBIGUOUS[kind]
+    before, _, after = rng.choice(frames).rpartition("{}")
+    name = _fill(rng.choice(telling if is_private else harmless), rng)
+    return before.format(name), _fill(rng.choice(forms), rng), after, kind if is_private else None
+
+
 def labelled_passage(passage: str, rng: random.Random) -> tuple[str, list[Span]]:
     """One example's worth of the passage with made-up values between its words, and all the spans in it.
 
@@ -74,11 +121,11 @@ def labelled_passage(passage: str, rng: random.Random) -> tuple[str, list[Span]]
 
     for _ in range(rng.randint(1, 4)):
         append("".join(itertools.islice(words, rng.randint(1 if text else 0, 4))))
-        kind = rng.choice([*PERSONAL_FORMS, None, None, None])
-        value = _fill(rng.choice(PERSONAL_FORMS.get(kind, HARMLESS_FORMS)), rng)
-        if len(text) + len(value) <= EXAMPLE_CHARS and not text[-1:].strip():
+        before, value, after, kind = _made_up(rng)
+        if len(text + before + value) <= EXAMPLE_CHARS and not text[-1:].strip():
+            append(before)
             append(value, kind)
-            append(_fill(rng.choice(CLOSING_FORMS), rng))
+            append(after + _fill(rng.choice(CLOSING_FORMS), rng))
     append("".join(words))
     return text[:EXAMPLE_CHARS], [span for span in spans if span.end <= EXAMPLE_CHARS]
 

@@ -38,9 +38,12 @@ def digits_of(value: str) -> list[int]:
     return [int(character) for character in value if "0" <= character <= "9"]
 
 
+def passes_luhn(digits: list[int]) -> bool:
+    return (sum(digits[-1::-2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[-2::-2])) % 10 == 0
+
+
 def _is_card(digits: list[int]) -> bool:
-    luhn = sum(digits[-1::-2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[-2::-2])
-    return 16 <= len(digits) <= 19 and luhn % 10 == 0
+    return 16 <= len(digits) <= 19 and passes_luhn(digits)
 
 
 def pattern_spans(text: str) -> list[Span]:

@@ -15,9 +15,12 @@ import pyarrow as pa
 from quotelab.llm.arrays import flat_bytes, offsets_of, opens_run, owners, ranges
 from quotelab.llm.pii.patterns import KINDS, Span
 
+# Keys, tokens and passwords have no regular form, so only the tagger finds them.
+TAGGED_KINDS = (*KINDS, "secret")
+
 # Tag 0 is outside any span; 2k + 1 begins a span of the k-th kind, and 2k + 2 continues it.
 OUTSIDE = 0
-TAGS = 1 + 2 * len(KINDS)
+TAGS = 1 + 2 * len(TAGGED_KINDS)
 
 STRIDE = 256
 CONTEXT = 24
@@ -46,6 +49,19 @@ def symbols_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return SYMBOL_OF_BYTE.take(data[~continuing]), offsets - np.searchsorted(np.flatnonzero(continuing), offsets)
 
 
+def squash(values: np.ndarray, out: np.ndarray) -> np.ndarray:
+    """x / sqrt(1 + x^2), which is shaped like tanh and far cheaper. Shifted to (0, 1), it serves the gates too."""
+    np.square(values, out=out)
+    out += 1
+    return np.divide(values, np.sqrt(out, out=out), out=out)
+
+
+def slope_at(squashed: np.ndarray) -> np.ndarray:
+    """The derivative of `squash` where it has these values."""
+    room = np.abs(1 - squashed * squashed)
+    return room * np.sqrt(room)
+
+
 @dataclass(frozen=True)
 class Tagger:
     """`cells` maps [hidden, input, 1] to the input, forget, output and candidate gates of each direction."""
@@ -63,17 +79,16 @@ class Tagger:
         inputs = self.embedding.take(windows, axis=1).transpose(1, 0, 2)
         states[:-1, 0, size:-1], states[:-1, 1, size:-1] = inputs, inputs[::-1]
         states[0, :, :size], states[:, :, -1] = 0, 1
-        gates = np.empty((2, 4 * size, count), states.dtype)
+        sums, gates = np.empty((2, 2, 4 * size, count), states.dtype)
         admit, keep, reveal, candidate = np.split(gates, 4, axis=1)
         sigmoids, (memory, scratch) = gates[:, : 3 * size], np.zeros((2, 2, size, count), states.dtype)
         for step in range(steps):
-            # sigmoid(2x) = (tanh(x) + 1) / 2, so one call serves all four gates.
-            np.tanh(np.matmul(self.cells, states[step], out=gates), out=gates)
+            squash(np.matmul(self.cells, states[step], out=sums), out=gates)
             sigmoids += 1
             sigmoids *= 0.5
             memory *= keep
             memory += np.multiply(admit, candidate, out=scratch)
-            np.multiply(reveal, np.tanh(memory, out=scratch), out=states[step + 1, :, :size])
+            np.multiply(reveal, squash(memory, out=scratch), out=states[step + 1, :, :size])
             if tape is not None:
                 tape.append((gates.copy(), memory.copy()))
         scores = self.readout[0] @ states[1:, 0, :size]
@@ -96,16 +111,20 @@ class Tagger:
     def _doubtful(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The text, position and scores of each character that the best path might not tag as outside.
 
-        A path leaves that tag only for a stretch on which it gains in all. With the best tag and transition at every
-        character, prefix sums bound the gain of all stretches at once. The few windows in doubt are then read again.
+        A path leaves that tag only for a stretch on which it gains in all. Its first character pays for a transition
+        from outside, and each later one gains no more than with the best tag and transition. Prefix sums thus bound the
+        gain of all stretches at once. The few windows in doubt are then read again.
         """
         moves, sizes = self.transitions - self.transitions[OUTSIDE, OUTSIDE], np.diff(offsets)
         entering, leaving, counts = moves[:, 1:].max(axis=0)[:, None], moves[1:, OUTSIDE].max(), -(-sizes // STRIDE)
         texts, starts = owners(counts), STRIDE * ranges(np.zeros_like(counts), counts)
-        batches = self.window_scores(symbols, offsets, texts, starts)
-        gains = [((scores[:, 1:] + entering).max(axis=1) - scores[:, OUTSIDE]).T for scores in batches]
-        totals = np.concatenate([0.0, *gains], axis=None, dtype=float).cumsum()
-        best = np.maximum.accumulate(totals[:0:-1])[::-1] - np.minimum.accumulate(totals[:-1])
+        later, first = [], []
+        for scores in self.window_scores(symbols, offsets, texts, starts):
+            for gains, move in ((later, entering), (first, moves[OUTSIDE, 1:, None])):
+                gains.append(((scores[:, 1:] + move).max(axis=1) - scores[:, OUTSIDE]).T)
+        totals = np.concatenate(later, axis=None, dtype=float).cumsum()
+        best = np.maximum.accumulate(totals[::-1])[::-1]
+        best -= np.minimum.accumulate(totals - np.concatenate(first, axis=None))
         doubtful = (best >= -leaving - ROUNDING).reshape(-1, STRIDE)
         own = np.flatnonzero(doubtful.any(axis=1))
         texts, starts = texts[own], starts[own]
@@ -147,5 +166,5 @@ class Tagger:
         firsts = np.flatnonzero(opens | opens_run(kinds) | (tags % 2 == 1))
         pieces = text[firsts], kinds[firsts], position[firsts], np.diff(firsts, append=len(tags))
         for owner, kind, start, length in zip(*(column[kinds[firsts] >= 0].tolist() for column in pieces)):
-            found[owner].append(Span(KINDS[kind], start, start + length))
+            found[owner].append(Span(TAGGED_KINDS[kind], start, start + length))
         return found

@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 from quotelab.llm.arrays import flat_bytes
 from quotelab.llm.columns import or_empty, uniform
 from quotelab.llm.examples import lowest_draws
-from quotelab.llm.pii.patterns import KINDS
-from quotelab.llm.pii.tagger import BLANK, OUTSIDE, SYMBOLS, TAGS, Tagger, symbols_of
+from quotelab.llm.pii.tagger import BLANK, OUTSIDE, SYMBOLS, TAGGED_KINDS, TAGS, Tagger, slope_at, squash, symbols_of
 
 EXAMPLE_CHARS = 96
 EXAMPLES_PER_STEP = 48
-HIDDEN_SIZE = 12
-EMBEDDING_SIZE = 7
+HIDDEN_SIZE = 16
+EMBEDDING_SIZE = 11
 LEARNING_RATE = 0.03
 
 
@@ -59,14 +58,14 @@ def loss_and_gradient(tagger: Tagger, windows: np.ndarray, tags: np.ndarray) ->
 
     gates, memory = (np.stack(parts) for parts in zip(*tape))
     admit, keep, reveal, candidate = np.split(gates, 4, axis=2)
-    squashed, earlier = np.tanh(memory), np.concatenate([np.zeros_like(memory[:1]), memory[:-1]])
+    squashed, earlier = squash(memory, np.empty_like(memory)), np.concatenate([np.zeros_like(memory[:1]), memory[:-1]])
     slopes = [
-        2 * admit * (1 - admit) * candidate,
-        2 * keep * (1 - keep) * earlier,
-        2 * reveal * (1 - reveal) * squashed,
-        (1 - candidate**2) * admit,
+        slope_at(2 * admit - 1) / 2 * candidate,
+        slope_at(2 * keep - 1) / 2 * earlier,
+        slope_at(2 * reveal - 1) / 2 * squashed,
+        slope_at(candidate) * admit,
     ]
-    d_gates, exposure = np.concatenate(slopes, axis=2), reveal * (1 - squashed**2)
+    d_gates, exposure = np.concatenate(slopes, axis=2), reveal * slope_at(squashed)
     d_states, d_memory = np.zeros_like(states), np.zeros_like(memory[0])
     for step in reversed(range(len(windows))):
         d_output = d_hidden[step] + d_states[step + 1, :, :size]
@@ -112,7 +111,7 @@ def _cut_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             starts = list(range(0, max(len(text) - half, min(len(text), 1)), half))
             for span in spans or []:
                 covered = tags[span["start"] : span["end"]]
-                covered[:] = 2 * KINDS.index(span["kind"]) + 2
+                covered[:] = 2 * TAGGED_KINDS.index(span["kind"]) + 2
                 covered[:1] -= 1
                 if span["start"] // half * half + EXAMPLE_CHARS < span["end"] <= len(text):
                     starts.append(span["start"])
@@ -123,14 +122,14 @@ def _cut_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch({"example": pa.array(examples, pa.binary())})
 
 
-def fit_tagger(labelled: DataFrame, max_examples: int = 20_000, steps: int = 500, seed: int = 0) -> Tagger:
+def fit_tagger(labelled: DataFrame, max_examples: int = 20_000, steps: int = 700, seed: int = 0) -> Tagger:
     """Train on a table of `text` and its `spans`, each with `kind`, `start` and `end` in code points.
 
     Spark cuts the texts into overlapping windows of 96 characters, and picks at most `max_examples` of them by their
     hash, so the tagger doesn't depend on the partitioning. Null texts and spans are empty; incomplete spans and those
     of unknown kinds are ignored. Without any text the tagger stays untrained, and finds nothing.
     """
-    usable = F.filter("spans", lambda span: span["kind"].isin(*KINDS) & span["start"].between(0, span["end"]))
+    usable = F.filter("spans", lambda span: span["kind"].isin(*TAGGED_KINDS) & span["start"].between(0, span["end"]))
     rows = labelled.select(F.make_valid_utf8(or_empty("text")).alias("text"), usable.alias("spans"))
     examples = rows.mapInArrow(_cut_examples, "example binary").withColumn("draw", uniform("example"))
     data, _ = flat_bytes(lowest_draws(examples, max_examples).toArrow()["example"].combine_chunks())

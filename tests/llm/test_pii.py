@@ -15,11 +15,12 @@ from quotelab.llm.pii import training
 from quotelab.llm.pii.detection import find_personal_data, mask_personal_data
 from quotelab.llm.pii.labels import SPANS, bootstrap_labels, labelled_passage
 from quotelab.llm.pii.patterns import KINDS, pattern_spans
-from quotelab.llm.pii.tagger import STRIDE, SYMBOLS, TAGS, symbols_of
+from quotelab.llm.pii.tagger import STRIDE, SYMBOLS, TAGGED_KINDS, TAGS, symbols_of
 from quotelab.llm.tables import read_documents
 from quotelab.session import small_table
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashes
+from tests.llm.marked_texts import MARKED, unmarked
 
 PLAIN_PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -95,6 +96,26 @@ def test_held_out_spans_are_found_exactly(tagger):
     assert right > 0.9 * sum(map(len, wanted)) and right > 0.9 * sum(map(len, found))
 
 
+def test_precision_and_recall_on_texts_labelled_by_hand(spark, tagger):
+    texts, spans = zip(*map(unmarked, MARKED))
+    rows = find_personal_data(documents(spark, list(enumerate(texts))), tagger).collect()
+    found = {(row.text, *span[:3]) for row in rows for span in row.spans}
+    wanted = {(text, *span) for text, marked in zip(texts, spans) for span in marked}
+    by_pattern = {(text, *span) for text in texts for span in pattern_spans(text)}
+    for given, right in ((found, wanted), (found - by_pattern, wanted - by_pattern)):
+        assert len(given & right) >= 0.9 * max(len(given), len(right)), (given - right, right - given)
+
+
+def test_a_secret_is_masked_whole_wherever_it_lies_and_however_long(spark, tagger):
+    value = "3f9a1c07be52d846"
+    openings = [f'{prose(200, 1)[:length]} token = "' for length in range(STRIDE - 50, STRIDE + 5)]
+    cases = [(opening, value * 2) for opening in openings] + [(openings[0], value * 200)]
+    texts = [f'{opening}{secret}" and commit {secret} follow' for opening, secret in cases]
+    expected = [f'{opening}[SECRET]" and commit {secret} follow' for opening, secret in cases]
+    masked = mask_personal_data(documents(spark, list(enumerate(texts))), tagger)
+    assert_same_rows(masked.select("doc_id", "text"), enumerate(expected))
+
+
 def test_pruned_decoding_equals_a_viterbi_pass_over_all_characters(tagger):
     rng = random.Random(5)
     passages = [labelled_passage(prose(40, seed), rng)[0] + prose(60, seed) for seed in range(24)]
@@ -104,7 +125,7 @@ def test_pruned_decoding_equals_a_viterbi_pass_over_all_characters(tagger):
             starts = np.arange(0, len(text), STRIDE)
             (scores,) = net.window_scores(*symbols_of(pa.array([text])), np.zeros_like(starts), starts)
             tags = net.best_paths(scores.transpose(2, 0, 1).reshape(-1, TAGS)[: len(text)], np.array([len(text)]))
-            marked = [(at, KINDS[(tag - 1) // 2]) for at, tag in enumerate(tags) if tag]
+            marked = [(at, TAGGED_KINDS[(tag - 1) // 2]) for at, tag in enumerate(tags) if tag]
             assert [(at, kind) for kind, start, end in found for at in range(start, end)] == marked
 
 

@@ -4,48 +4,46 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelab.llm.arrays import offsets_of, portions, release_memory
-from quotelab.llm.pieces.lattice import Lattice, cut_units
-from quotelab.llm.pieces.search import Search, top_k
+from quotelab.llm.pieces.sampling import Sampler
 from quotelab.llm.pieces.vocabulary import Vocabulary
 
 PORTION_BYTES = 2**19
 PORTION_ROWS = 2**9
 
-SEGMENTATIONS = """doc_id bigint, sample int, ids array<int>, n_tokens bigint, log_prob double, perturbed double,
-    log_inclusion double, round_trip boolean"""
-
-
-def _segment(
-    batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, samples: int, alpha: float
-) -> Iterator[pa.RecordBatch]:
-    trie = vocabulary.trie()
-    for docs in (batch[part] for batch in batches for part in portions(batch["text"], PORTION_BYTES, PORTION_ROWS)):
-        units, unit_offsets = cut_units(docs["text"], vocabulary)
-        lattice = Lattice.of(units.dictionary, vocabulary, trie, alpha)
-        search = Search(lattice, units.indices.to_numpy(), unit_offsets, docs["seed"].to_numpy())
-        for sample, (paths, log_prob, log_inclusion) in enumerate(top_k(search, samples)):
-            pieces = lattice.piece.take(paths.edges)
-            yield pa.record_batch(
-                {
-                    "doc_id": docs["doc_id"].take(paths.text),
-                    "sample": np.full(len(log_prob), sample, np.int32),
-                    "ids": pa.ListArray.from_arrays(paths.offsets.astype(np.int32), pieces),
-                    "n_tokens": np.diff(paths.offsets),
-                    "log_prob": log_prob,
-                    "perturbed": paths.priority,
-                    "log_inclusion": log_inclusion,
-                    "round_trip": pc.equal(vocabulary.spell(pieces, paths.offsets), docs["text"].take(paths.text)),
-                }
-            )
+SEGMENTATIONS = """sample int, ids array<int>, n_tokens bigint, log_prob double, perturbed double, log_inclusion double,
+    round_trip boolean"""
+
+
+def _segment(batches: Iterator[pa.RecordBatch], sampler: Sampler) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for docs in (batch[part] for part in portions(batch["text"], sampler.stretch_bytes, PORTION_ROWS)):
+            for number, sample in enumerate(sampler.draw(docs["text"], docs["seed"].to_numpy())):
+                keys = docs.drop_columns(["text", "seed"]).take(sample.text)
+                yield pa.record_batch(
+                    {
+                        **dict(zip(keys.column_names, keys.columns)),
+                        "sample": np.full(len(keys), number, np.int32),
+                        "ids": pa.ListArray.from_arrays(sample.offsets.astype(np.int32), sample.pieces),
+                        "n_tokens": np.diff(sample.offsets),
+                        "log_prob": sample.log_prob,
+                        "perturbed": sample.perturbed,
+                        "log_inclusion": sample.log_inclusion,
+                        "round_trip": sample.round_trip,
+                    }
+                )
 
 
 def sample_segmentations(
-    docs: DataFrame, vocabulary: Vocabulary, samples: int = 3, alpha: float = 0.5, seed: int = 0
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    samples: int = 3,
+    alpha: float = 0.5,
+    seed: int = 0,
+    copy: str | None = None,
 ) -> DataFrame:
     """Up to `samples` different segmentations of each whole text, drawn without replacement; one row for each.
 
@@ -55,20 +53,25 @@ def sample_segmentations(
     exp(log_prob - log_inclusion) gives unbiased estimates over all segmentations.
 
     The draws depend on `seed` and `doc_id` alone, so retried tasks and repeated rows give the same samples; null ids
-    share one key. A text with fewer segmentations gives them all, and a null or empty one a single row without ids.
-    Nothing is shuffled. A task holds the lattice of 512 KB of text at a time, or of one longer text.
+    share one key. `copy` names a column that numbers the copies of a document. It joins the key and the result, so that
+    each copy gets samples of its own. Other columns are ignored. A text with fewer segmentations gives them all, a null
+    or empty one a single row without ids, and an empty table no rows.
+
+    Nothing is shuffled. Beside a text and its ids, a task holds the lattice of about 512 KB at a time, however long the
+    text. It needs more only for a longer run that no border of pieces divides, or a longer opening without any choice.
     """
     if samples < 1:
         raise ValueError("at least one sample is needed")
     text = F.when(F.octet_length("text") > 0, F.concat(F.lit(" "), "text")).otherwise("").cast("binary")
-    doc_id = F.col("doc_id").cast("bigint")
-    rows = docs.select(doc_id, F.xxhash64(F.lit(seed), doc_id).alias("seed"), text.alias("text"))
+    keys = [F.col("doc_id").cast("bigint"), *([F.col(copy).cast("int").alias("copy")] if copy else [])]
+    rows = docs.select(*keys, F.xxhash64(F.lit(seed), *keys).alias("seed"), text.alias("text"))
+    settings = vocabulary, samples, alpha, PORTION_BYTES
 
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _segment(batches, vocabulary, samples, alpha)
+        yield from _segment(batches, Sampler(*settings))
         release_memory()
 
-    return rows.mapInArrow(segment, SEGMENTATIONS)
+    return rows.mapInArrow(segment, f"doc_id bigint, {'copy int, ' if copy else ''}{SEGMENTATIONS}")
 
 
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:

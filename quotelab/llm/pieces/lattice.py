@@ -20,11 +20,16 @@ ONE = 2**32
 MULTIPLIER, INCREMENT = np.uint64(6364136223846793005), np.uint64(1442695040888963407)
 
 
+def is_border(data: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
+    """Whether a unit ends between each byte and the next."""
+    return ~vocabulary.adjacent.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+
+
 def cut_units(texts: pa.Array, vocabulary: Vocabulary) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The units of all texts in order, and the offsets of each text's units."""
     data, offsets = flat_bytes(texts)
     cuts = np.ones(len(data) + 1, bool)
-    cuts[1:-1] = ~vocabulary.adjacent.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+    cuts[1:-1] = is_border(data, vocabulary)
     cuts[offsets] = True
     bounds = np.flatnonzero(cuts)
     return binary_array(data, bounds).dictionary_encode(), np.searchsorted(bounds, offsets)

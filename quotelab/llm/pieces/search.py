@@ -42,14 +42,23 @@ def _gumbel(seeds: np.ndarray) -> np.ndarray:
     return -np.log(-np.log(((scramble(seeds) >> 12) + 0.5) / 2**52))
 
 
+def unit_seeds(dive_seeds: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The seeds with which a dive walks the units at these places in its text."""
+    return scramble(dive_seeds.view(np.int64) + places + 1)
+
+
 class Search:
-    """The agenda of every text. `units` numbers the lattice's units along the texts; each text has a seed."""
+    """The agenda of every text. `units` numbers the lattice's units along the texts; each text has a seed.
+
+    Unless a dive `met_an_end` of its text within the horizon, the agenda would be the same for any longer text.
+    """
 
     def __init__(self, lattice: Lattice, units: np.ndarray, unit_offsets: np.ndarray, seeds: np.ndarray):
         self.lattice, self.unit_offsets, self.seeds = lattice, unit_offsets, scramble(seeds)
         self.entries = lattice.entry_of_unit.take(units)
         nothing = np.zeros(0, np.int64)
         self.agenda, self.found = Hypotheses(nothing, np.zeros(0), nothing, nothing, nothing), nothing
+        self.dive_seeds, self.met_an_end = [], False
 
     def roots(self) -> Paths:
         count = len(self.seeds)
@@ -58,6 +67,7 @@ class Search:
     def dive(self, begun: Paths) -> tuple[Paths, np.ndarray]:
         """Complete the paths and put the children passed over on the agenda; also gives the log probabilities."""
         self.seeds = scramble(self.seeds)
+        self.dive_seeds.append(self.seeds)
         whole = self._complete(begun)
         spent = offsets_of(self.lattice.cost.take(whole.edges))
         self._push(whole, whole.offsets[:-1] + np.diff(begun.offsets), spent)
@@ -86,8 +96,8 @@ class Search:
         if len(onward):
             inside_unit = onward[begun.offsets[1:] - 1]
             entries[openings[:-1][inside_unit >= 0]] = inside_unit[inside_unit >= 0]
-        seeds = self.seeds[begun.text].view(np.int64) - self.unit_offsets[begun.text]
-        edges, unit_offsets = self.lattice.sample(entries, scramble(np.repeat(seeds, counts) + units + 1))
+        seeds = unit_seeds(np.repeat(self.seeds[begun.text], counts), ranges(units_done, counts))
+        edges, unit_offsets = self.lattice.sample(entries, seeds)
         offsets = unit_offsets[openings]
         edges = np.insert(edges, np.repeat(offsets[:-1], np.diff(begun.offsets)), begun.edges)
         return Paths(begun.text, begun.priority, edges, offsets + begun.offsets)
@@ -95,6 +105,7 @@ class Search:
     def _push(self, whole: Paths, dive_starts: np.ndarray, spent: np.ndarray) -> None:
         lattice, starts = self.lattice, whole.offsets[:-1]
         stops = np.minimum(np.searchsorted(spent, spent[dive_starts] + HORIZON), whole.offsets[1:])
+        self.met_an_end |= bool((stops == whole.offsets[1:]).any())
         steps, path = ranges(dive_starts, stops - dive_starts), owners(stops - dive_starts)
         nodes = lattice.node[whole.edges[steps]]
         children = lattice.edges_of_node[nodes + 1] - lattice.edges_of_node[nodes]
@@ -113,9 +124,9 @@ class Search:
 
 
 def top_k(search: Search, count: int) -> list[tuple[Paths, np.ndarray, np.ndarray]]:
-    """The best `count` paths of every text in order, with their log probabilities and log inclusion probabilities.
+    """The best `count` paths of every text in order, with their log probabilities and thresholds.
 
-    A path is included if its perturbed score beats that of the best path left out, and surely if none is.
+    A path is included if its perturbed score beats the threshold: that of the best path left out, if there is one.
     """
     begun, dives = search.roots(), []
     while len(dives) < count and len(begun.text):
@@ -123,9 +134,9 @@ def top_k(search: Search, count: int) -> list[tuple[Paths, np.ndarray, np.ndarra
         begun = search.pop()
     thresholds = np.full(len(search.seeds), -np.inf)
     thresholds[begun.text] = begun.priority
-    return [(paths, log_prob, _log_inclusion(log_prob - thresholds[paths.text])) for paths, log_prob in dives]
+    return [(paths, log_prob, thresholds[paths.text]) for paths, log_prob in dives]
 
 
-def _log_inclusion(lead: np.ndarray) -> np.ndarray:
+def log_inclusion(lead: np.ndarray) -> np.ndarray:
     """log(1 - exp(-exp(lead))), which is the lead itself where that is far below 0."""
     return np.where(lead < -30, lead, np.log(-np.expm1(-np.exp(lead.clip(-30, 30)))))

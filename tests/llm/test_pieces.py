@@ -1,13 +1,18 @@
+import base64
 import itertools
 import math
 import os
+import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 
 from quotelab.llm.pieces.encoding import decode, sample_segmentations
+from quotelab.llm.pieces.sampling import Sampler
 from quotelab.llm.pieces.vocabulary import DEFAULT_MODEL, Vocabulary
 from quotelab.session import small_table
 from tests.comparison import assert_same_rows
@@ -84,6 +89,31 @@ def test_draws_depend_on_the_row_key_alone(spark, vocabulary):
     assert len({tuple(row.ids) for row in alone + reseeded}) == 18
 
 
+def test_numbered_copies_get_samples_of_their_own(spark, vocabulary):
+    copies = documents(spark, [(1, prose(200, 1))]).selectExpr("*", "explode(array(0, 1, 1, NULL)) AS nth")
+    rows = sample_segmentations(copies, vocabulary, copy="nth").collect()
+    assert Counter(row.copy for row in rows) == {0: 3, 1: 6, None: 3}
+    assert len({tuple(row.ids) for row in rows}) == len({(row.copy, tuple(row.ids)) for row in rows}) == 9
+
+
+@pytest.mark.parametrize("stretch_bytes", [3, 64, 1000])
+def test_a_text_in_stretches_gives_the_samples_of_its_whole_lattice(vocabulary, stretch_bytes):
+    texts = [prose(400, 1), "😀" * 500 + prose(200, 2, "ru"), prose(99, 3) + "e" * 1500 + " end", "😀" * 400, "then"]
+    for seed, text in enumerate(texts):
+        given = pa.array([text.encode()]), np.array([seed])
+        whole, cut = (list(Sampler(vocabulary, 5, 0.5, size).draw(*given)) for size in (2**20, stretch_bytes))
+        np.testing.assert_equal(cut, whole)
+
+
+def test_a_long_text_takes_little_more_memory_than_its_ids(vocabulary):
+    text, sampler = base64.b64encode(random.Random(1).randbytes(1_500_000)), Sampler(vocabulary, 3, 0.5, 2**15)
+    tracemalloc.start()
+    assert all(sample.round_trip for sample in sampler.draw(pa.array([text]), np.array([1])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20 * len(text)
+
+
 def test_decoding_odd_ids(spark):
     cases = [(None, None), ([], ""), ([0, 0, 1], " a"), ([1, None, -1, 9999, 2], "ab"), ([7 + 0xFF], "�")]
     table = small_table(spark, [{"ids": ids} for ids, _ in cases], "ids array<int>")

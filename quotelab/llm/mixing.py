@@ -193,10 +193,26 @@ def mixing_rates(docs: DataFrame, model: DomainModel, mixture: Mixture = Mixture
     return rated.withColumn("domain", F.get(constant(model.domains, "array<string>"), likeliest))
 
 
-def mix(docs: DataFrame, model: DomainModel, mixture: Mixture = Mixture()) -> DataFrame:
-    """The mixture itself: each row, with all its columns, as many times as `mixing_rates` gives it `copies`."""
+def _copy_numbers(count: str) -> Column:
+    return F.explode(F.when(F.col(count) > 0, F.sequence(F.lit(0), F.col(count).cast("int") - 1))).alias("copy")
+
+
+def mix(docs: DataFrame, model: DomainModel, mixture: Mixture = Mixture(), copy: str | None = None) -> DataFrame:
+    """The mixture itself: each row, with all its columns, as many times as `mixing_rates` gives it `copies`.
+
+    `copy` names a column to add or replace, which numbers the copies of each row from 0.
+    """
     rated = _rated(docs, F.struct("*").alias("row"), model, mixture)
-    return rated.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")
+    row = F.col("row").withField(copy, F.col("copy")) if copy else F.col("row")
+    return rated.select("row", _copy_numbers("copies")).select(row.alias("row")).select("row.*")
+
+
+def number_copies(docs: DataFrame) -> DataFrame:
+    """The `doc_id` and `text` of a mixture that was stored without numbers, and `copy`, from 0 among equal pairs.
+
+    Copies are counted where they lie, so each text is shuffled about once. Nulls are equal to each other.
+    """
+    return docs.groupBy("doc_id", "text").count().select("doc_id", "text", _copy_numbers("count"))
 
 
 def domain_totals(rates: DataFrame, model: DomainModel) -> DataFrame:

@@ -7,12 +7,14 @@ those bits, so changing the policy, or asking what a rule costs, takes the ledge
 import functools
 import operator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelab.llm.columns import bind, map_windows, or_empty, words
 from quotelab.session import scratch_path
+from quotelab.sources.files import write_table
 
 REPEAT_WINDOW = 8
 
@@ -53,6 +55,13 @@ STANDARD = Policy(
 STRICT = Policy("v3", (*STANDARD.rules, "repeated_lines", "too_many_words"))
 
 
+class Screening(NamedTuple):
+    """The `ledger` of all rows with their verdicts, and the `kept` rows with all their columns."""
+
+    ledger: DataFrame
+    kept: DataFrame
+
+
 def _covered_words(starts: Column) -> Column:
     """How many words the windows at these ascending starts cover."""
     width = F.lit(REPEAT_WINDOW)
@@ -132,6 +141,19 @@ def keep_passing(docs: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     return apply_policy(_evaluate(docs, F.struct("*").alias("row")), policy).where("kept").select("row.*")
 
 
+def screen(docs: DataFrame, policy: Policy = STANDARD, path: str | None = None) -> Screening:
+    """Evaluate the rules once, and store both the ledger and the rows that the policy keeps, without a shuffle.
+
+    One Parquet table, at a new `path` or in the shared folder, has a line for every input row with its verdict. Kept
+    rows lie beside their line in the column `row`, which readers of the ledger never touch. Odd rows are judged as in
+    `write_ledger`, columns of any name are kept, and an empty table gives two empty ones.
+    """
+    judged = apply_policy(_evaluate(docs, F.struct("*").alias("row")), policy)
+    lines = judged.select("row.doc_id", "*").withColumn("row", F.when(F.col("kept"), F.col("row")))
+    stored = write_table(lines, path or scratch_path(docs.sparkSession, "quality-ledger"))
+    return Screening(stored.drop("row"), stored.where("kept").select("row.*"))
+
+
 def _failure_patterns(ledger: DataFrame) -> DataFrame:
     return ledger.groupBy("failure_bits").agg(F.count("*").alias("docs"), F.sum("n_words").alias("words"))
 

@@ -108,3 +108,13 @@ def test_query_recognises_and_evens_out_the_languages(spark, sample_dir):
     assert all(
         (row.rate < 1) == (row.lang == "en") for row in rows if row.domain == row.lang and max(row.posteriors) > 0.99
     )
+
+
+def test_copies_are_numbered_in_the_mixture_or_afterwards(spark, model):
+    docs, mixture = with_clashes(documents(spark, [*PURE, (None, None)])), mixing.Mixture({"en": 1, "de": 1, "ru": 2})
+    rates = mixing.mixing_rates(docs, model, mixture).collect()
+    expected = [(row.doc_id, copy) for row in rates for copy in range(row.copies)]
+    mixed = mixing.mix(docs, model, mixture, copy="slot")
+    assert mixed.columns == docs.columns and {0, 4} <= {row.copies for row in rates}
+    assert_same_rows(mixed.select("doc_id", "slot"), expected)
+    assert_same_rows(mixing.number_copies(mixed).select("doc_id", "copy"), expected)

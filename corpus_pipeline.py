@@ -4,6 +4,8 @@ Each stage takes the documents that the one before kept. All but the last return
 Every stage works on whole texts of any length, ignores further columns, and turns an empty table into an empty one.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,14 +16,21 @@ from quotelab.llm.pii.detection import mask_personal_data
 from quotelab.llm.pii.labels import bootstrap_labels
 from quotelab.llm.pii.training import fit_tagger
 from quotelab.llm.tables import read_documents
-from quotelab.session import materialize
+from quotelab.session import materialize, scratch_path
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
+log = logging.getLogger(__name__)
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep what the standard policy keeps. Null and empty texts go; repeated rows are judged one by one."""
-    return quality.keep_passing(docs.select(COLUMNS))
+    """Keep what the standard policy keeps. Null and empty texts go; repeated rows are judged one by one.
+
+    The ledger stays in the shared folder, to tell why each document went and what another policy would keep.
+    """
+    path = scratch_path(spark, "quality-ledger")
+    log.info("writing the quality ledger to %s", path)
+    return quality.screen(docs.select(COLUMNS), path=path).kept
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,8 +53,8 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Up to three different segmentations of each row. Copies get the same ones, and a null text one without ids."""
-    return sample_segmentations(docs, Vocabulary.load())
+    """Up to three different segmentations of each row, drawn anew for each `copy`. A null text has no ids."""
+    return sample_segmentations(mixing.number_copies(docs), Vocabulary.load(), copy="copy")
 
 
 STAGES = [

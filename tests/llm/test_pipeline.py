@@ -1,9 +1,11 @@
 import pytest
 
 import corpus_pipeline
+from quotelab.llm import quality
 from quotelab.llm.pieces.encoding import decode
 from quotelab.llm.pieces.vocabulary import Vocabulary
 from quotelab.session import materialize
+from tests.comparison import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashes
 
 
@@ -27,6 +29,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
     texts = encoded.select("doc_id", decode("ids", Vocabulary.load())).collect()
     ids = [doc_id for doc_id, _ in texts]
     assert ids.count(1) >= 2 and 2 not in ids and 4 not in ids
+    copies = encoded.where("doc_id = 1").collect()
+    assert sorted(row.copy for row in copies) == list(range(len({tuple(row.ids) for row in copies})))
     assert 120 < sum(doc_id >= 100 for doc_id in ids) < len(english)
     assert dict(texts)[3] == rows[2][1].replace("ann@example.com", "[EMAIL]") and dict(texts)[1] == german
 
@@ -41,5 +45,14 @@ def test_each_stage_takes_odd_rows(spark, name, stage):
         assert result.count() == {"quality_rules": 8, "simhash_near_dedup": 11}.get(name, len(ODD_ROWS))
 
 
+def test_the_quality_stage_leaves_a_ledger_of_all_rows(spark, caplog):
+    docs = documents(spark, ODD_ROWS)
+    with caplog.at_level("INFO", corpus_pipeline.log.name):
+        kept = corpus_pipeline.filter_quality(spark, docs, "")
+    (path,) = next(record.args for record in caplog.records if record.name == corpus_pipeline.log.name)
+    assert_same_rows(kept, quality.keep_passing(docs).collect())
+    assert_same_rows(spark.read.parquet(path).drop("row"), quality.apply_policy(quality.write_ledger(docs)).collect())
+
+
 def test_empty_corpus(spark, tmp_path):
     assert run_on(spark, tmp_path, []).isEmpty()

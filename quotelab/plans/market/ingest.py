@@ -47,7 +47,7 @@ def _vendor_file_id() -> Column:
 
 def _vendor_files(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
     """The files with their `feed` and `file_id`, and the `name` and `error` of those that belong to no feed."""
-    listed = list_files(spark, source, spread_levels=1).where(F.col("name").endswith(".csv.gz"))
+    listed = list_files(spark, source, spread_levels=1).where(F.col("name").rlike(r"\.csv(\.gz)?\z"))
     listed = listed.withColumns({"feed": F.regexp_extract("name", FEED_FOLDER, 1), "file_id": _vendor_file_id()})
     return listed, listed.where("feed = ''").select("name", F.lit("it lies in no folder of a feed").alias("error"))
 
@@ -60,12 +60,13 @@ def _as_feed_table(lines: DataFrame, feed: str) -> DataFrame:
 
 
 def import_vendor_files(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Load gzip CSV files without ids or arrival times into `trade_prints` and `book_snapshots`; returns all lines.
+    """Load CSV files without ids or arrival times into `trade_prints` and `book_snapshots`; returns all lines.
 
     A file's feed is that of the folder `trades...` or `book...` that it lies in. Its id is its number if it is
     `FEED/NUMBER.csv.gz`, else a hash of its name. Each line gets an id that rises within the file, so equal lines
     stay apart and line order breaks ties; the replay jobs take the output folder for either feed. A file is read
     again only if it has changed, and then replaces its rows. Files that can't be loaded are listed in `rejected`.
+    Files are gzipped or plain; a large plain one is shared among tasks.
     """
     listed, rejected = _vendor_files(spark, source)
     with Store(spark, output).commit() as draft:

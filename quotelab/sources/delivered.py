@@ -1,7 +1,7 @@
 """CSV files from other systems: listed by the executors, read by their own headers, and never skipped in silence.
 
 Spark's CSV source doesn't list empty files, maps columns by position, numbers no lines, and can only fail on a
-damaged file or drop its rest unnoticed. Here a task streams whole files through Arrow's reader instead.
+damaged file or drop its rest unnoticed. Here tasks stream files, or parts of large ones, through Arrow's reader.
 """
 
 import csv
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from quotelab.operators.joins import lookup
 from quotelab.session import arrow_schema, fan_out, materialize, small_table
 from quotelab.sources.folders import Folder
+from quotelab.sources.parts import Part, arrow_location, plan_parts
 
 LISTED = "path string, name string, is_folder boolean, size_bytes bigint, landed_at timestamp"
 BLOCK_BYTES = 8 * 2**20
@@ -41,15 +42,6 @@ class Delivery(NamedTuple):
     failures: DataFrame
 
 
-def arrow_location(path: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and path for a path as Spark writes it."""
-    scheme, authority, rest = re.fullmatch(r"(?:(\w+):)?(//[^/]*)?(.*)", path, re.DOTALL).groups()
-    if scheme in (None, "file"):
-        return fs.LocalFileSystem(), rest
-    system, base = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{authority or '//'}/")
-    return system, base.rstrip("/") + rest
-
-
 def _contents(folder: dict, recursive: bool) -> Iterator[dict]:
     system, location = arrow_location(folder["path"])
     for found in system.get_file_info(fs.FileSelector(location, recursive=recursive)):
@@ -78,12 +70,6 @@ def list_files(spark: SparkSession, root: str, spread_levels: int = 0) -> DataFr
     return materialize(entries.where("NOT is_folder").drop("is_folder"), "listing")
 
 
-def open_lines(path: str) -> io.BufferedReader:
-    """A file's bytes, inflated if its name says so."""
-    system, location = arrow_location(path)
-    return io.BufferedReader(system.open_input_stream(location))
-
-
 def read_header(stream: io.BufferedReader, required: Sequence[str]) -> list[str]:
     """The names in the first line that isn't blank, however long it is; none in an empty file."""
     header = next((line for line in stream if line.strip()), b"")
@@ -94,10 +80,10 @@ def read_header(stream: io.BufferedReader, required: Sequence[str]) -> list[str]
     return names
 
 
-def _file_batches(path: str, schema: pa.Schema, required: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """Arrow needs each line within one block. If one is longer, the file is taken up again with larger blocks."""
-    with open_lines(path) as stream:
-        read_header(stream, required)
+def _file_batches(part: Part, schema: pa.Schema, required: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Arrow needs each line within one block. If one is longer, the part is taken up again with larger blocks."""
+    with Part(part.path).lines() as stream:
+        header = read_header(stream, required)
         if not stream.read(1):
             return
     conversion = pyarrow.csv.ConvertOptions(
@@ -106,12 +92,12 @@ def _file_batches(path: str, schema: pa.Schema, required: Sequence[str]) -> Iter
         include_columns=schema.names,
         include_missing_columns=True,
     )
-    parsing, (system, location) = pyarrow.csv.ParseOptions(newlines_in_values=True), arrow_location(path)
+    parsing, names = pyarrow.csv.ParseOptions(newlines_in_values=True), header if part.start else None
     block_size, given = BLOCK_BYTES, 0
     while True:
-        reading, seen = pyarrow.csv.ReadOptions(use_threads=False, block_size=block_size), 0
+        reading, seen = pyarrow.csv.ReadOptions(use_threads=False, block_size=block_size, column_names=names), 0
         try:
-            for batch in pyarrow.csv.open_csv(system.open_input_stream(location), reading, parsing, conversion):
+            for batch in pyarrow.csv.open_csv(part.open(), reading, parsing, conversion):
                 yield batch[max(given - seen, 0) :].cast(schema)
                 seen += len(batch)
             return
@@ -121,32 +107,45 @@ def _file_batches(path: str, schema: pa.Schema, required: Sequence[str]) -> Iter
                 raise
 
 
+def _numbered_through(rows: DataFrame) -> DataFrame:
+    """Turn line numbers within parts into those within files, from one count for each part."""
+    earlier = "sum(count) OVER (PARTITION BY name ORDER BY _start) - count AS _earlier"
+    offsets = rows.groupBy("name", "_start").count().selectExpr("name", "_start", earlier)
+    placed = lookup(rows, offsets, ["name", "_start"], ["line_no"])
+    return placed.withColumn("line_no", F.col("line_no") + F.col("_earlier")).select(rows.columns)
+
+
 def read_files(
-    listed: DataFrame, read_file: Callable[[str, pa.Schema], Iterator[pa.RecordBatch]], schema: str
+    listed: DataFrame, read_part: Callable[[Part, pa.Schema], Iterator[pa.RecordBatch]], schema: str, line_breaks: bool
 ) -> Delivery:
-    """Read each listed file once, numbering its rows. A file whose content is damaged gives the rows before that.
+    """Parse each listed file once, numbering its rows. A file whose content is damaged gives what could be read.
 
-    A fault of the storage is no fault of the file: it fails the task, which Spark then tries again.
+    A fault of the storage is no fault of the file: it fails the task, which Spark then tries again. `line_breaks` says
+    whether a quoted value can hold them, and so where a large plain file may be cut.
     """
-    returns = f"name string, line_no bigint, error string, {schema}"
+    returns = f"name string, _start bigint, line_no bigint, error string, {schema}"
     columns, result = arrow_schema(schema), arrow_schema(returns)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file in (row for batch in batches for row in batch.to_pylist()):
-            lines = 0
+        for part in (row for batch in batches for row in batch.to_pylist()):
+            origin, lines = {"name": part.pop("name"), "_start": part["start"]}, 0
             try:
-                for rows in read_file(file["path"], columns):
+                for rows in read_part(Part(**part), columns):
                     numbers, lines = np.arange(lines, lines + len(rows)) + 1, lines + len(rows)
-                    origin = [pa.repeat(file["name"], len(rows)), pa.array(numbers), pa.nulls(len(rows), pa.string())]
-                    yield pa.record_batch([*origin, *rows.columns], schema=result)
+                    place = [*(pa.repeat(value, len(rows)) for value in origin.values()), pa.array(numbers)]
+                    yield pa.record_batch([*place, pa.nulls(len(rows), pa.string()), *rows.columns], schema=result)
             except (OSError, ValueError, csv.Error) as error:
                 if isinstance(error, OSError) and not re.match(DAMAGED_COMPRESSION, str(error)):
                     raise
-                yield pa.RecordBatch.from_pylist([{"name": file["name"], "error": str(error)}], result)
+                yield pa.RecordBatch.from_pylist([{**origin, "error": str(error)}], result)
 
-    stored = materialize(fan_out(listed.select("path", "name"), "path").mapInArrow(read, returns), "delivered")
-    failures = stored.where("error IS NOT NULL").select("name", "error")
-    return Delivery(stored.where("error IS NULL").drop("error"), failures)
+    parts, is_split = plan_parts(listed, line_breaks)
+    stored = materialize(fan_out(parts, "path", "start").mapInArrow(read, returns), "delivered")
+    rows, failures = stored.where("error IS NULL").drop("error"), stored.where("error IS NOT NULL")
+    if is_split:
+        rows = _numbered_through(rows)
+        failures = failures.groupBy("name").agg(F.min_by("error", "_start").alias("error"))
+    return Delivery(rows.drop("_start"), failures.select("name", "error"))
 
 
 def read_csv_files(listed: DataFrame, schema: str, required: Sequence[str]) -> Delivery:
@@ -156,7 +155,7 @@ def read_csv_files(listed: DataFrame, schema: str, required: Sequence[str]) -> D
     and an empty file has no rows. A file that is cut off, lacks a required column or has a value of the wrong type
     fails as a whole, and gives no rows.
     """
-    rows, failures = read_files(listed, functools.partial(_file_batches, required=required), schema)
+    rows, failures = read_files(listed, functools.partial(_file_batches, required=required), schema, line_breaks=True)
     return Delivery(lookup(rows, failures.drop("error"), ["name"], ["line_no"], "left_anti"), failures)
 
 

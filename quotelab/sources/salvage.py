@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from quotelab.session import materialize
-from quotelab.sources.delivered import BLOCK_BYTES, open_lines, read_files, read_header
+from quotelab.sources.delivered import BLOCK_BYTES, read_files, read_header
+from quotelab.sources.parts import Part
 
 LINE = "text binary, width int, positions array<int>"
 
@@ -41,10 +42,12 @@ class Salvage(NamedTuple):
         return self.lines.where("status != 'ok'").select("name", "line_no", "status", "text")
 
 
-def _raw_lines(path: str, schema: pa.Schema, names: Sequence[str], required: Sequence[str]) -> Iterator[pa.RecordBatch]:
+def _raw_lines(
+    part: Part, schema: pa.Schema, names: Sequence[str], required: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
     """The data lines, each with the `width` of the header and the `positions` of the named columns in it."""
-    with open_lines(path) as stream:
-        header, lines, size = read_header(stream, required), [], 0
+    with part.lines() as stream:
+        header, lines, size = read_header(Part(part.path).lines() if part.start else stream, required), [], 0
         positions = [header.index(name) if name in header else None for name in names]
 
         def gathered() -> pa.RecordBatch:
@@ -88,7 +91,8 @@ def salvage_csv_files(listed: DataFrame, schema: str, required: Sequence[str]) -
     column or can't be inflated is among the failures; what could be read before the damage is kept.
     """
     fields = StructType.fromDDL(schema)
-    lines, failures = read_files(listed, functools.partial(_raw_lines, names=fields.names, required=required), LINE)
+    read_part = functools.partial(_raw_lines, names=fields.names, required=required)
+    lines, failures = read_files(listed, read_part, LINE, line_breaks=False)
     parts = F.regexp_extract_all(F.concat(F.lit(","), "text"), F.lit(f",({_FIELD})"))
     split = lines.withColumn("text", F.make_valid_utf8(F.col("text").cast("string"))).withColumn("parts", parts)
     texts = {name: _unquoted(F.get("parts", F.col("positions")[at])) for at, name in enumerate(fields.names)}

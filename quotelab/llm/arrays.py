@@ -81,6 +81,14 @@ def portions(texts: pa.Array, max_bytes: int, max_rows: int = 2**16) -> Iterator
         start = stop
 
 
+def reuse_freed_memory() -> None:
+    """Let a loop over temporaries of a few MB use them again, instead of spending half its time on page faults.
+
+    The GNU allocator keeps freed blocks only up to the size of the largest one that it has seen freed.
+    """
+    np.empty(30 * 2**20, np.uint8)
+
+
 def release_memory() -> None:
     """Give freed memory back to the system. Workers outlive their tasks, and would each keep their greatest need."""
     gc.collect()

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from quotelab.llm.arrays import flat_bytes, offsets_of, opens_run, owners, ranges
+from quotelab.llm.arrays import flat_bytes, offsets_of, opens_run, owners, ranges, reuse_freed_memory
 from quotelab.llm.pii.patterns import KINDS, Span
 
 # Keys, tokens and passwords have no regular form, so only the tagger finds them.
@@ -24,7 +24,8 @@ TAGS = 1 + 2 * len(TAGGED_KINDS)
 
 STRIDE = 256
 CONTEXT = 24
-WINDOWS_AT_ONCE = 384
+WINDOWS_AT_ONCE = 768
+KEPT_WINDOWS = 4096
 ROUNDING = 1e-3
 
 # The network tells these characters apart. Capitals read as small letters, digits as 0, and all others alike.
@@ -64,7 +65,10 @@ def slope_at(squashed: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Tagger:
-    """`cells` maps [hidden, input, 1] to the input, forget, output and candidate gates of each direction."""
+    """`cells` maps [hidden, input, 1] to the forget, output and candidate gates of each direction.
+
+    The input gate is coupled to the forget gate (Greff et al., 2017): a cell admits as much as it forgets.
+    """
 
     embedding: np.ndarray
     cells: np.ndarray
@@ -72,29 +76,36 @@ class Tagger:
     bias: np.ndarray
     transitions: np.ndarray
 
-    def run(self, windows: np.ndarray, tape: list | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """Tag scores for (step, window) symbols, and what the cells read at each step. `tape` gets gates and memory."""
+    def run(self, windows: np.ndarray, tape: list | None = None, margin: int = 0) -> np.ndarray:
+        """Tag scores for (step, window) symbols, without `margin` steps at either end.
+
+        `tape` gets each step's gates and memory, what the cells read, and what they gave.
+        """
         (steps, count), size = windows.shape, self.readout.shape[2]
-        states = np.empty((steps + 1, 2, self.cells.shape[2], count), self.cells.dtype)
-        inputs = self.embedding.take(windows, axis=1).transpose(1, 0, 2)
-        states[:-1, 0, size:-1], states[:-1, 1, size:-1] = inputs, inputs[::-1]
-        states[0, :, :size], states[:, :, -1] = 0, 1
-        sums, gates = np.empty((2, 2, 4 * size, count), states.dtype)
-        admit, keep, reveal, candidate = np.split(gates, 4, axis=1)
-        sigmoids, (memory, scratch) = gates[:, : 3 * size], np.zeros((2, 2, size, count), states.dtype)
-        for step in range(steps):
-            squash(np.matmul(self.cells, states[step], out=sums), out=gates)
+        state = np.zeros((2, self.cells.shape[2], count), self.cells.dtype)
+        hidden, inputs, state[:, -1] = state[:, :size], state[:, size:-1], 1
+        sums, gates = np.empty((2, 2, 3 * size, count), state.dtype)
+        keep, reveal, candidate = np.split(gates, 3, axis=1)
+        sigmoids, (memory, scratch) = gates[:, : 2 * size], np.zeros((2, 2, size, count), state.dtype)
+        scores = np.full((steps - 2 * margin, TAGS, count), self.bias[:, None])
+        for step in range(steps - margin):
+            self.embedding.take(windows[step], axis=1, out=inputs[0], mode="clip")
+            self.embedding.take(windows[~step], axis=1, out=inputs[1], mode="clip")
+            read = state if tape is None else state.copy()
+            squash(np.matmul(self.cells, read, out=sums), out=gates)
             sigmoids += 1
             sigmoids *= 0.5
+            memory -= candidate
             memory *= keep
-            memory += np.multiply(admit, candidate, out=scratch)
-            np.multiply(reveal, squash(memory, out=scratch), out=states[step + 1, :, :size])
+            memory += candidate
+            np.multiply(reveal, squash(memory, out=scratch), out=hidden)
+            if step >= margin:
+                forward, backward = self.readout @ hidden
+                scores[step - margin] += forward
+                scores[~(step - margin)] += backward
             if tape is not None:
-                tape.append((gates.copy(), memory.copy()))
-        scores = self.readout[0] @ states[1:, 0, :size]
-        scores += self.readout[1] @ states[:0:-1, 1, :size]
-        scores += self.bias[:, None]
-        return scores, states
+                tape.append((gates.copy(), memory.copy(), read, hidden.copy()))
+        return scores
 
     def window_scores(
         self, symbols: np.ndarray, offsets: np.ndarray, texts: np.ndarray, starts: np.ndarray
@@ -106,31 +117,32 @@ class Tagger:
         for first in range(0, len(texts), WINDOWS_AT_ONCE):
             text, start = texts[first : first + WINDOWS_AT_ONCE], starts[first : first + WINDOWS_AT_ONCE]
             inside = (steps >= -start) & (steps < sizes[text] - start)
-            yield self.run(np.where(inside, every_window[offsets[text] + start].T, BLANK))[0][CONTEXT:-CONTEXT]
+            yield self.run(np.where(inside, every_window[offsets[text] + start].T, BLANK), margin=CONTEXT)
 
     def _doubtful(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The text, position and scores of each character that the best path might not tag as outside.
 
         A path leaves that tag only for a stretch on which it gains in all. Its first character pays for a transition
         from outside, and each later one gains no more than with the best tag and transition. Prefix sums thus bound the
-        gain of all stretches at once. The few windows in doubt are then read again.
+        gain of all stretches at once. If there are too many scores to keep, the few windows in doubt are read again.
         """
         moves, sizes = self.transitions - self.transitions[OUTSIDE, OUTSIDE], np.diff(offsets)
         entering, leaving, counts = moves[:, 1:].max(axis=0)[:, None], moves[1:, OUTSIDE].max(), -(-sizes // STRIDE)
         texts, starts = owners(counts), STRIDE * ranges(np.zeros_like(counts), counts)
         later, first = [], []
-        for scores in self.window_scores(symbols, offsets, texts, starts):
+        kept = list(self.window_scores(symbols, offsets, texts, starts)) if len(texts) <= KEPT_WINDOWS else []
+        for scores in kept or self.window_scores(symbols, offsets, texts, starts):
             for gains, move in ((later, entering), (first, moves[OUTSIDE, 1:, None])):
                 gains.append(((scores[:, 1:] + move).max(axis=1) - scores[:, OUTSIDE]).T)
         totals = np.concatenate(later, axis=None, dtype=float).cumsum()
         best = np.maximum.accumulate(totals[::-1])[::-1]
         best -= np.minimum.accumulate(totals - np.concatenate(first, axis=None))
         doubtful = (best >= -leaving - ROUNDING).reshape(-1, STRIDE)
-        own = np.flatnonzero(doubtful.any(axis=1))
+        own = np.arange(len(texts)) if kept else np.flatnonzero(doubtful.any(axis=1))
         texts, starts = texts[own], starts[own]
         doubtful = doubtful[own] & (np.arange(STRIDE) < (sizes[texts] - starts)[:, None])
         masks = np.split(doubtful, range(WINDOWS_AT_ONCE, len(own), WINDOWS_AT_ONCE))
-        batches = zip(self.window_scores(symbols, offsets, texts, starts), masks)
+        batches = zip(kept or self.window_scores(symbols, offsets, texts, starts), masks)
         found = np.vstack([np.zeros((0, TAGS)), *(scores.transpose(2, 0, 1)[mask] for scores, mask in batches)])
         window, step = np.nonzero(doubtful)
         return texts[window], starts[window] + step, found
@@ -159,6 +171,7 @@ class Tagger:
         found = [[] for _ in range(len(texts))]
         if not len(symbols):
             return found
+        reuse_freed_memory()
         text, position, scores = self._doubtful(symbols, offsets)
         opens = opens_run(text, position - np.arange(len(position)))
         tags = self.best_paths(scores, np.diff(np.flatnonzero(opens), append=len(opens)))

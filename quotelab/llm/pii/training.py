@@ -7,22 +7,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelab.llm.arrays import flat_bytes
+from quotelab.llm.arrays import flat_bytes, reuse_freed_memory
 from quotelab.llm.columns import or_empty, uniform
 from quotelab.llm.examples import lowest_draws
 from quotelab.llm.pii.tagger import BLANK, OUTSIDE, SYMBOLS, TAGGED_KINDS, TAGS, Tagger, slope_at, squash, symbols_of
 
 EXAMPLE_CHARS = 96
 EXAMPLES_PER_STEP = 48
-HIDDEN_SIZE = 16
-EMBEDDING_SIZE = 11
+HIDDEN_SIZE = 14
+EMBEDDING_SIZE = 9
 LEARNING_RATE = 0.03
+LOCAL_WEIGHT = 0.2
 
 
 def untrained(rng: np.random.Generator, dtype: type = np.float32) -> Tagger:
     """Random weights with open forget gates, which tag everything as outside."""
-    cells = rng.normal(0, 0.15, (2, 4 * HIDDEN_SIZE, HIDDEN_SIZE + EMBEDDING_SIZE + 1))
-    cells[:, HIDDEN_SIZE : 2 * HIDDEN_SIZE, -1] = 0.75
+    cells = rng.normal(0, 0.15, (2, 3 * HIDDEN_SIZE, HIDDEN_SIZE + EMBEDDING_SIZE + 1))
+    cells[:, :HIDDEN_SIZE, -1] = 0.75
     embedding, readout = rng.normal(0, 0.5, (EMBEDDING_SIZE, SYMBOLS)), rng.normal(0, 0.1, (2, TAGS, HIDDEN_SIZE))
     weights = embedding, cells, readout, 3 * np.eye(TAGS)[OUTSIDE], np.zeros((TAGS, TAGS))
     return Tagger(*(values.astype(dtype) for values in weights))
@@ -48,40 +49,52 @@ def _crf(scores: np.ndarray, transitions: np.ndarray, tags: np.ndarray) -> tuple
     return float(loss), forward * backward - truth, expected_moves - true_moves
 
 
+def _local(scores: np.ndarray, tags: np.ndarray) -> tuple[float, np.ndarray]:
+    """The cross-entropy of each character's own scores, and its gradient.
+
+    Without it, the transitions alone may keep plain text out of spans, and decoding could then skip none of it.
+    """
+    scores, truth = scores - scores.max(axis=1, keepdims=True), tags[:, None] == np.arange(TAGS)[:, None]
+    log_probs = scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+    return -float(log_probs[truth].sum()), np.exp(log_probs) - truth
+
+
 def loss_and_gradient(tagger: Tagger, windows: np.ndarray, tags: np.ndarray) -> tuple[float, list[np.ndarray]]:
     """The loss on (step, window) symbols and tags, and its gradient for each of the tagger's fields."""
     tape, size = [], tagger.readout.shape[2]
-    scores, states = tagger.run(windows, tape)
+    scores = tagger.run(windows, tape)
     loss, d_scores, d_transitions = _crf(scores, tagger.transitions, tags)
+    local_loss, d_local = _local(scores, tags)
+    loss, d_scores = loss + LOCAL_WEIGHT * local_loss, d_scores + LOCAL_WEIGHT * d_local
     d_outputs = np.stack([d_scores, d_scores[::-1]], axis=1)
     d_hidden = tagger.readout.mT @ d_outputs
 
-    gates, memory = (np.stack(parts) for parts in zip(*tape))
-    admit, keep, reveal, candidate = np.split(gates, 4, axis=2)
+    gates, memory, states, hidden = (np.stack(parts) for parts in zip(*tape))
+    keep, reveal, candidate = np.split(gates, 3, axis=2)
     squashed, earlier = squash(memory, np.empty_like(memory)), np.concatenate([np.zeros_like(memory[:1]), memory[:-1]])
     slopes = [
-        slope_at(2 * admit - 1) / 2 * candidate,
-        slope_at(2 * keep - 1) / 2 * earlier,
+        slope_at(2 * keep - 1) / 2 * (earlier - candidate),
         slope_at(2 * reveal - 1) / 2 * squashed,
-        slope_at(candidate) * admit,
+        slope_at(candidate) * (1 - keep),
     ]
     d_gates, exposure = np.concatenate(slopes, axis=2), reveal * slope_at(squashed)
-    d_states, d_memory = np.zeros_like(states), np.zeros_like(memory[0])
+    d_states, d_memory = np.zeros((len(states) + 1, *states.shape[1:]), states.dtype), np.zeros_like(memory[0])
     for step in reversed(range(len(windows))):
         d_output = d_hidden[step] + d_states[step + 1, :, :size]
         d_memory += d_output * exposure[step]
-        d_gates[step] *= np.concatenate([d_memory, d_memory, d_output, d_memory], axis=1)
+        d_gates[step] *= np.concatenate([d_memory, d_output, d_memory], axis=1)
         np.matmul(tagger.cells.mT, d_gates[step], out=d_states[step])
         d_memory *= keep[step]
 
     d_inputs = d_states[:-1, 0, size:-1] + d_states[-2::-1, 1, size:-1]
     d_embedding = np.stack([np.bincount(windows.ravel(), row.ravel(), SYMBOLS) for row in d_inputs.swapaxes(0, 1)])
-    d_cells, d_readout = (d_gates @ states[:-1].mT).sum(axis=0), (d_outputs @ states[1:, :, :size].mT).sum(axis=0)
+    d_cells, d_readout = (d_gates @ states.mT).sum(axis=0), (d_outputs @ hidden.mT).sum(axis=0)
     return loss, [d_embedding, d_cells, d_readout, d_scores.sum(axis=(0, 2)), d_transitions]
 
 
 def train(windows: np.ndarray, tags: np.ndarray, steps: int, seed: int) -> Tagger:
     """Adam with a falling learning rate, on gradients scaled to length 1. Each row of the arrays is one example."""
+    reuse_freed_memory()
     rng = np.random.default_rng(seed)
     tagger = untrained(rng)
     weights = list(vars(tagger).values())
@@ -122,7 +135,7 @@ def _cut_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch({"example": pa.array(examples, pa.binary())})
 
 
-def fit_tagger(labelled: DataFrame, max_examples: int = 20_000, steps: int = 700, seed: int = 0) -> Tagger:
+def fit_tagger(labelled: DataFrame, max_examples: int = 20_000, steps: int = 800, seed: int = 0) -> Tagger:
     """Train on a table of `text` and its `spans`, each with `kind`, `start` and `end` in code points.
 
     Spark cuts the texts into overlapping windows of 96 characters, and picks at most `max_examples` of them by their

@@ -116,7 +116,9 @@ def test_a_secret_is_masked_whole_wherever_it_lies_and_however_long(spark, tagge
     assert_same_rows(masked.select("doc_id", "text"), enumerate(expected))
 
 
-def test_pruned_decoding_equals_a_viterbi_pass_over_all_characters(tagger):
+@pytest.mark.parametrize("kept_windows", [0, 4096])
+def test_pruned_decoding_equals_a_viterbi_pass_over_all_characters(tagger, monkeypatch, kept_windows):
+    monkeypatch.setattr("quotelab.llm.pii.tagger.KEPT_WINDOWS", kept_windows)
     rng = random.Random(5)
     passages = [labelled_passage(prose(40, seed), rng)[0] + prose(60, seed) for seed in range(24)]
     texts = ["".join(passages[count : 2 * count]) for count in range(1, 12)]

@@ -21,7 +21,10 @@ class Action(NamedTuple):
 
 
 class State(NamedTuple):
-    """The market and the agent's own position. `noise` holds one uniform draw per part of the action."""
+    """The market and the agent's own position.
+
+    `noise` holds one uniform draw per part of the action, and `lane` numbers the episodes that are traded together.
+    """
 
     mid: Values
     spread: Values
@@ -32,6 +35,7 @@ class State(NamedTuple):
     vol: Values = 0.0
     diff_vol: Values = 0.0
     noise: Action | None = None
+    lane: Values = 0
 
 
 Agent = Callable[[State], Action]

@@ -33,11 +33,11 @@ TEAM_SIZE = 32
 
 
 def activations(weights: Sequence[np.ndarray], inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Both hidden layers and the outputs, one row per input row."""
+    """Both hidden layers and the outputs, one row per input row. Stacked weights take a stack of inputs."""
     w1, b1, w2, b2, w3, b3 = weights
-    first = np.tanh(inputs @ w1.T + b1)
-    second = np.tanh(first @ w2.T + b2)
-    return first, second, second @ w3.T + b3
+    first = np.tanh(inputs @ w1.mT + b1)
+    second = np.tanh(first @ w2.mT + b2)
+    return first, second, second @ w3.mT + b3
 
 
 def per_head(reduction: np.ufunc, values: np.ndarray) -> np.ndarray:
@@ -63,6 +63,12 @@ def preferred_action(outputs: np.ndarray) -> Action:
     return Action(*(is_best[:, head].argmax(axis=1) for head in HEADS))
 
 
+def sampled_action(outputs: np.ndarray, noise: Action) -> Action:
+    """The choice of each head that its uniform draw falls on."""
+    chances = np.exp(log_chances(outputs))
+    return Action(*((chances[:, head].cumsum(1)[:, :-1] <= draw[:, None]).sum(1) for head, draw in zip(HEADS, noise)))
+
+
 def matrix(lists: pa.Array, width: int) -> np.ndarray:
     """An Arrow column of lists of equal length as the rows of a matrix."""
     return lists.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
@@ -123,6 +129,13 @@ def _as_stored(values: np.ndarray) -> np.ndarray:
     return values.astype(np.float32).astype(np.float64)
 
 
+def _observed(state: State, settings: MarketSettings) -> np.ndarray:
+    obs = np.empty((len(state.mid), FEATURES))
+    for i, feature in enumerate(FEATURE_SETS[settings.feature_set](state)):
+        obs[:, i] = feature
+    return obs
+
+
 @dataclass(frozen=True)
 class NetworkAgent:
     """A network as a trading agent. It takes its preferred action, or samples from its heads if it `uses_noise`."""
@@ -132,15 +145,31 @@ class NetworkAgent:
     uses_noise: bool = False
 
     def __call__(self, state: State) -> Action:
-        obs = np.empty((len(state.mid), FEATURES))
-        for i, feature in enumerate(FEATURE_SETS[self.settings.feature_set](state)):
-            obs[:, i] = feature
+        obs = _observed(state, self.settings)
         outputs = self.network.outputs(self.network.normalise(obs) if self.settings.normalise else obs)
-        if not self.uses_noise:
-            return preferred_action(outputs)
-        chances = np.exp(log_chances(outputs))
-        draws = [draw[:, None] for draw in state.noise]
-        return Action(*((chances[:, head].cumsum(1)[:, :-1] <= draw).sum(1) for head, draw in zip(HEADS, draws)))
+        return sampled_action(outputs, state.noise) if self.uses_noise else preferred_action(outputs)
+
+
+class CrewAgent:
+    """Networks of one shape as a single agent. Each samples the actions of so many consecutive `lanes`."""
+
+    def __init__(self, networks: Sequence[Network], lanes: Sequence[int], settings: MarketSettings):
+        self.settings, self.owner = settings, np.repeat(np.arange(len(networks)), lanes)
+        stacks = map(np.stack, zip(*(network.weights for network in networks)))
+        # Products with a few rows are fastest when the transposed weights are contiguous.
+        self.weights = [values[:, None] if values.ndim == 2 else values.mT.copy().mT for values in stacks]
+        self.centre, self.scale = np.zeros((len(networks), 1, FEATURES)), np.ones((len(networks), 1, FEATURES))
+        for i, network in enumerate(networks):
+            if settings.normalise and network.obs_count:
+                self.centre[i], self.scale[i] = network.obs_mean, np.sqrt(network.obs_var + EPSILON)
+
+    def __call__(self, state: State) -> Action:
+        owner = self.owner[state.lane]
+        row = np.arange(len(owner)) - owner.searchsorted(owner)
+        obs = np.zeros((len(self.centre), row.max() + 1, FEATURES))
+        obs[owner, row] = _observed(state, self.settings)
+        outputs = activations(self.weights, (obs - self.centre) / self.scale)[-1]
+        return sampled_action(outputs[owner, row], state.noise)
 
 
 def read_checkpoints(spark: SparkSession, path: str) -> DataFrame:

@@ -1,7 +1,11 @@
-"""One update of proximal policy optimisation, as a task does it: trade until a buffer is full, then learn from it."""
+"""One update of proximal policy optimisation, as a task does it: trade until a buffer is full, then learn from it.
+
+A tick costs about the same for few episodes as for many. The work of a trainee is therefore a generator, which yields
+what it wants traded, so that `in_step` can trade for a whole crew of trainees at once.
+"""
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Generator, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
@@ -14,7 +18,7 @@ from quotelab.functions.quotes import Action
 from quotelab.functions.rewards import AdaptiveReward, Outcome, Reward
 from quotelab.functions.volatility import Z_WINDOW, z_scores
 from quotelab.learning.experience import OBSERVATION_INPUTS, observations
-from quotelab.learning.network import VALUE, Network, NetworkAgent, chosen_outputs, log_chances
+from quotelab.learning.network import VALUE, CrewAgent, Network, chosen_outputs, log_chances
 from quotelab.learning.updates import Batch, Learner, Optimiser
 from quotelab.operators.backtest import (
     FILL_DRAWS,
@@ -136,14 +140,62 @@ class Update(NamedTuple):
     episode_lines: list[dict]
 
 
-def _trade(network: Network, attempts: Sequence[Attempt], market: MarketSettings) -> Arrays:
-    """The remaining steps of the attempts, one after the other, under sampled actions."""
-    parts = [attempt.ticks_left() for attempt in attempts]
+class Request(NamedTuple):
+    """Asks for the remaining steps of the attempts, one after the other. Only the first `steps` of them are used."""
+
+    network: Network
+    attempts: Sequence[Attempt]
+    steps: int
+
+
+def _trade(requests: Sequence[Request], market: MarketSettings) -> list[Arrays]:
+    """The steps of each request under sampled actions. An attempt is given up once its next step can't be used."""
+    networks, by_request, quotas = zip(*requests)
+    attempts, lanes = [attempt for own in by_request for attempt in own], list(map(len, by_request))
+    parts, bounds = [attempt.ticks_left() for attempt in attempts], np.cumsum([0, *lanes])
     firsts = np.cumsum([0, *(len(part["t"]) for part in parts)])
     ticks, states = _joined(parts), {first: [attempt.state] for first, attempt in zip(firsts, attempts)}
-    agent = NetworkAgent(network, market, uses_noise=True)
-    ((rows, steps),) = trade_episodes(ticks, [agent], market, TRACED, states=states)
-    return steps | {"t": ticks["t"][rows]}
+    first_lane, quota = np.repeat(bounds[:-1], lanes), np.repeat(quotas, lanes)
+
+    def wanted(taken: np.ndarray) -> np.ndarray:
+        through = taken[0].cumsum()
+        return through - (through - taken[0])[first_lane] < quota
+
+    agent = CrewAgent(networks, lanes, market)
+    ((rows, steps),) = trade_episodes(ticks, [agent], market, TRACED, states=states, wanted=wanted)
+    steps, cuts = steps | {"t": ticks["t"][rows]}, rows.searchsorted(firsts[bounds])
+    return [{name: values[own] for name, values in steps.items()} for own in map(slice, cuts, cuts[1:])]
+
+
+def _fitting(requests: Mapping[int, Request]) -> Iterator[dict[int, Request]]:
+    """The requests in groups of at most `MOST_LANES` attempts, or alone."""
+    group = {}
+    for key, request in requests.items():
+        if group and sum(len(other.attempts) for other in (*group.values(), request)) > MOST_LANES:
+            yield group
+            group = {}
+        group[key] = request
+    yield group
+
+
+def in_step(jobs: Sequence[Generator[Request, Arrays, object]], market: MarketSettings) -> list:
+    """Run the jobs to their ends, trading their requests together, and list what they return."""
+    results, requests = [None] * len(jobs), {}
+
+    def resume(key: int, steps: Arrays | None) -> None:
+        try:
+            requests[key] = jobs[key].send(steps)
+        except StopIteration as ended:
+            results[key] = ended.value
+            requests.pop(key, None)
+
+    for key in range(len(jobs)):
+        resume(key, None)
+    while requests:
+        for group in list(_fitting(requests)):
+            for key, steps in zip(group, _trade(list(group.values()), market)):
+                resume(key, steps)
+    return results
 
 
 def _joined(parts: Sequence[Arrays]) -> Arrays:
@@ -167,6 +219,12 @@ def fill_buffer(
     Several episodes are traded at once, and so beyond the buffer's end. Those steps aren't kept: the next buffer takes
     them again from the state at the cut, with the network as it is by then.
     """
+    return in_step([_filling(trainee, episode_at, practice, seed)], practice.market)[0]
+
+
+def _filling(
+    trainee: Trainee, episode_at: Callable[[int], Episode], practice: Practice, seed: Sequence[int]
+) -> Generator[Request, Arrays, Buffer]:
     size, market = practice.buffer_size, practice.market
     resumed, parts, traded, found = [trainee.cut] if trainee.cut else [], [], 0, 0
     attempts = list(resumed)
@@ -174,7 +232,7 @@ def fill_buffer(
         lanes = min(missing, MOST_LANES, max(FEWEST_LANES, math.ceil(2 * missing * traded / max(found, 1))))
         first = trainee.started + len(attempts) - len(resumed)
         attempts += [Attempt(episode_at(place), [*seed, place, 1]) for place in range(first, first + lanes)]
-        parts.append(_trade(trainee.learner.network, attempts[traded:], market))
+        parts.append((yield Request(trainee.learner.network, attempts[traded:], missing + 1)))
         traded, found = len(attempts), found + len(parts[-1]["t"])
 
     ahead = _joined(parts)
@@ -222,9 +280,20 @@ def one_update(
     The network learns under the normaliser that it traded with, which only then takes in the new observations. All
     draws follow from the seed and the numbers of the update and the episodes.
     """
+    return in_step([updating(trainee, episode_at, practice, optimiser, seed)], practice.market)[0]
+
+
+def updating(
+    trainee: Trainee,
+    episode_at: Callable[[int], Episode],
+    practice: Practice,
+    optimiser: Optimiser,
+    seed: Sequence[int],
+) -> Generator[Request, Arrays, Update]:
+    """`one_update` as a job for `in_step`."""
     random = np.random.default_rng([part % 2**64 for part in (*seed, trainee.updates)])
     network = trainee.learner.network
-    steps, next_obs, finished, moved_on = fill_buffer(trainee, episode_at, practice, seed)
+    steps, next_obs, finished, moved_on = yield from _filling(trainee, episode_at, practice, seed)
     rewards = steps["reward"]
 
     estimator, obs = practice.advantage, np.column_stack(observations(steps, practice.market))

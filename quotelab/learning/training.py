@@ -8,10 +8,11 @@ Every cycle is committed, and training resumes where it stopped.
 
 import itertools
 import math
-from collections.abc import Sequence
+from collections.abc import Generator, Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,21 +23,27 @@ from quotelab.learning.practice import (
     EPISODE_LINE,
     UPDATE_LINE,
     Practice,
+    Request,
     Trainee,
-    one_update,
+    in_step,
     pack_episodes,
     unpack_episodes,
+    updating,
 )
 from quotelab.learning.scoring import Objective
 from quotelab.learning.updates import Learner, Optimiser, Progress, Rota, averaged, learner_table
+from quotelab.operators.backtest import Arrays
 from quotelab.operators.evaluation import network_figures
 from quotelab.operators.series import POSITION, Series
 from quotelab.operators.stopping import Decay
-from quotelab.session import arrow_schema, fan_out, materialize, small_table
+from quotelab.session import arrow_schema, materialize, side_by_side, small_table
 from quotelab.sources.store import Draft, Store
 
 HASH_ORDER = Series(["corpus"], ["draw", "symbol", "episode"], slice_width=2**52)
 
+# At most this many workers share a task, where they trade in step.
+CREW_SIZE = 8
+
 TRAINING_LOG = f"policy_id bigint, {UPDATE_LINE}, eval_sharpe double, eval_pnl double"
 WORK = f"""
     policy_id bigint, worker int, weight double, state array<double>, reward_scale double, diverged boolean,
@@ -140,6 +147,7 @@ class Syllabus:
     held_out: DataFrame
     turns: int
     updates: int
+    workers: int
 
     @classmethod
     def of(cls, ticks: DataFrame, settings: TrainingSettings) -> "Syllabus":
@@ -161,7 +169,8 @@ class Syllabus:
         )
         held_out = materialize(held_out.select("symbol", "episode", "t", "tick.*"), "held-out")
         shards = materialize(shards.hint("rebalance", "turn"), "shards", "turn")
-        return cls(shards, held_out, rota.turns, max(rota.turns, settings.least_cycles) * settings.sync_every)
+        updates = max(rota.turns, settings.least_cycles) * settings.sync_every
+        return cls(shards, held_out, rota.turns, updates, rota.workers)
 
 
 def train(syllabus: Syllabus, planned: Sequence[Run], settings: TrainingSettings, store: Store) -> DataFrame:
@@ -204,6 +213,14 @@ def _current_learners(runs: dict[int, Run], settings: TrainingSettings, store: S
     return learners
 
 
+def _in_crews(rows: DataFrame, policy_ids: Sequence[int], workers: int) -> DataFrame:
+    """Deal the workers of the runs out in turn, to equally many tasks for every core. A hash would leave some idle."""
+    cores, count = rows.sparkSession.sparkContext.defaultParallelism, len(policy_ids) * workers
+    crews = min(count, cores * math.ceil(count / (cores * CREW_SIZE)))
+    run = F.array_position(F.lit(list(policy_ids)).cast("array<bigint>"), F.col("policy_id")) - 1
+    return rows.repartitionById(crews, ((run * workers + F.col("worker")) % crews).cast("int"))
+
+
 def _work(
     syllabus: Syllabus,
     cycle: int,
@@ -215,8 +232,10 @@ def _work(
     """One row per run and worker, after the cycle's updates on its shard. A worker that diverges stops there."""
     schema, planned = arrow_schema(WORK), syllabus.updates
 
-    def practise(group: tuple[pa.Scalar, ...], shard: pa.Table, before: pa.Table) -> pa.Table:
-        (key, worker), episodes = (part.as_py() for part in group), unpack_episodes(shard.sort_by(POSITION))
+    def practise(key: int, worker: int, crew: pa.Table) -> Generator[Request, Arrays, pa.Table]:
+        own = crew.filter((pc.field("policy_id") == key) & (pc.field("worker") == worker))
+        before = own.filter(own[POSITION].is_null())
+        episodes = unpack_episodes(own.filter(own[POSITION].is_valid()).sort_by(POSITION))
         if not episodes:
             return pa.Table.from_pylist(before.to_pylist(), schema)
         run = runs[key]
@@ -224,7 +243,7 @@ def _work(
         for row in before.to_pylist():
             trainee = trainee.carrying(row)
         while len(lines) < settings.sync_every and not diverged and trainee.learner.network.is_finite():
-            trainee, line, episode_lines = one_update(
+            trainee, line, episode_lines = yield from updating(
                 trainee,
                 lambda position: episodes[position % len(episodes)],
                 run.adjust(settings),
@@ -236,10 +255,17 @@ def _work(
         row = key, worker, 1.0, trainee.learner.state(), trainee.reward_scale, diverged, lines, finished
         return pa.table([[value] for value in (*row, *trainee.carried().values())], schema=schema)
 
+    def practise_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if held := list(batches):
+            crew = pa.Table.from_batches(held)
+            members = sorted(set(zip(*(crew[name].to_pylist() for name in WORKER))))
+            for row in in_step([practise(*member, crew) for member in members], settings.market):
+                yield from row.to_batches()
+
     shards = syllabus.shards.where(F.col("turn") == cycle % syllabus.turns)
     shards = shards.withColumn("policy_id", F.explode(F.lit(list(runs)).cast("array<bigint>")))
-    sides = [fan_out(rows, *WORKER).groupBy(*WORKER) for rows in (shards, carried)]
-    return materialize(sides[0].cogroup(sides[1]).applyInArrow(practise, WORK), "training-cycle")
+    crews = _in_crews(shards.unionByName(carried, allowMissingColumns=True), list(runs), syllabus.workers)
+    return materialize(crews.mapInArrow(practise_together, WORK), "training-cycle")
 
 
 def _update_lines(work: DataFrame) -> list[dict]:
@@ -264,15 +290,19 @@ def _cycle(
     nobody = small_table(draft.spark, [], f"policy_id bigint, worker int, {CARRIED}")
     workers, in_team = draft.read("workers") if "workers" in draft else nobody, F.col("policy_id").isin(list(runs))
     work = _work(syllabus, number, runs, learners, workers.where(in_team), settings)
-    draft.replace("workers", work.select(*workers.columns).union(workers.where(~in_team)))
-    work = work.where("weight > 0")
-    draft.append("episode_log", work.select("policy_id", F.inline("episodes")), "csv")
-    lines, learners, log = _update_lines(work), averaged(work, learners), {}
+    trained, log = work.where("weight > 0"), {}
+    moved, lines, *_ = side_by_side(
+        draft.spark,
+        lambda: averaged(trained, learners),
+        lambda: _update_lines(trained),
+        lambda: draft.replace("workers", work.select(*workers.columns).union(workers.where(~in_team))),
+        lambda: draft.append("episode_log", trained.select("policy_id", F.inline("episodes")), "csv"),
+    )
     for key, run in runs.items():
         own = [line for line in lines if line["policy_id"] == key]
         if not own:
             run.fail("there are no episodes to trade")
-        elif not learners[key].network.is_finite():
+        elif not moved[key].network.is_finite():
             run.fail("the reward or the loss is not finite")
         else:
             log[key], run.updates, run.reward_scale = own, own[-1]["update"], own[0]["reward_scale"]
@@ -281,11 +311,11 @@ def _cycle(
                 line["timesteps"] = run.timesteps = run.timesteps + line["buffers"] * settings.buffer_size
 
     def save(name: str, keys: Sequence[int]) -> None:
-        rows = [(learners[key], {"policy_id": key, "timesteps": runs[key].timesteps}) for key in keys]
+        rows = [(moved[key], {"policy_id": key, "timesteps": runs[key].timesteps}) for key in keys]
         draft.upsert(name, learner_table(draft.spark, rows, "timesteps bigint"), ["policy_id"])
 
     if settings.evaluates_after(number + 1, syllabus.updates):
-        networks = {key: learners[key].network for key in log}
+        networks = {key: moved[key].network for key in log}
         outcomes = experience.evaluate(syllabus.held_out, ["symbol"], networks, settings.market)
         for row in network_figures(outcomes).collect():
             runs[int(row.agent)].record_evaluation(row.sharpe, settings.patience)
@@ -294,4 +324,4 @@ def _cycle(
             save("best", best)
     save("checkpoints", list(log))
     draft.append("training_log", small_table(draft.spark, itertools.chain(*log.values()), TRAINING_LOG), "csv")
-    return learners
+    return moved

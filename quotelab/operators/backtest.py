@@ -6,7 +6,7 @@ array operation per step. An episode can also be paused at any tick, and taken u
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -178,11 +178,13 @@ def trade_episodes(
     columns: Sequence[str],
     fill_parameters: Sequence[str] = (),
     states: Mapping[int, Sequence[MarketState]] | None = None,
+    wanted: Callable[[np.ndarray], np.ndarray] | None = None,
 ) -> Iterator[tuple[np.ndarray, Arrays]]:
     """Trade episodes with their draws. Gives for each agent the ticks that were steps, and their trace.
 
     An episode begins at each tick 0. A paused one is taken up at each row that `states` lists, with a state for every
     agent. Falls are measured from an episode's first given tick, and `done` marks its last step among those given.
+    `wanted` gets the steps taken so far by agent and episode, and says which episodes are still worth going on with.
     """
     states = states or {}
     row_of, has_successor = _layout(ticks["t"], list(states))
@@ -192,7 +194,7 @@ def trade_episodes(
     by_lane = dict(zip(np.searchsorted(row_of[0], list(states)), states.values()))
     with np.errstate(divide="ignore", invalid="ignore"):
         trace = _opened(market, len(agents), by_lane, settings.latency)
-        live = _advance(trace, market, has_successor, agents, settings)
+        live = _advance(trace, market, has_successor, agents, settings, wanted)
     trace = {column: _derive(column, trace, settings) for column in columns}
     for index in range(len(agents)):
         lane, t = np.nonzero(live[:, index].T)
@@ -239,12 +241,17 @@ def _opened(market: Arrays, agents: int, states: Mapping[int, Sequence[MarketSta
 
 
 def _advance(
-    trace: Arrays, market: Arrays, has_successor: np.ndarray, agents: Sequence[Agent], settings: MarketSettings
+    trace: Arrays,
+    market: Arrays,
+    has_successor: np.ndarray,
+    agents: Sequence[Agent],
+    settings: MarketSettings,
+    wanted: Callable[[np.ndarray], np.ndarray] | None,
 ) -> np.ndarray:
     """Run all episodes in step, filling in the trace. Returns which steps took place."""
     live, trading = np.zeros(trace["mid"].shape, bool), trace["opening_stopped"] == 0
     inventory, cash, pnl = (trace[f"opening_{name}"] for name in BOOKS)
-    elapsed = market["t"] / settings.episode_length
+    elapsed, taken = market["t"] / settings.episode_length, np.zeros(trading.shape, int)
     for draw in FILL_DRAWS:
         market[draw][market["t"] <= settings.latency] = np.inf
 
@@ -263,6 +270,7 @@ def _advance(
                     pnl=pnl[i][lanes],
                     elapsed=elapsed[t][lanes],
                     noise=Action(*(draws[lanes] for draws in noise)) if noise else None,
+                    lane=lanes,
                 )
                 for name, picked in zip(Action._fields, agent(state)):
                     trace[name][t, i][lanes] = picked
@@ -274,6 +282,9 @@ def _advance(
         trace["pnl"][t] = pnl = cash + inventory * trace["mid"][t + 1]
         trace["stopped"][t] = stopped = settings.limits.breached(inventory, pnl)
         trading = trading & ~stopped
+        if wanted:
+            taken += live[t]
+            trading &= wanted(taken)
 
     trace["done"] = ~np.roll(live, -1, axis=0)
     return live

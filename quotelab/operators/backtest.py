@@ -1,7 +1,7 @@
 """Closed-loop back-tests, in which an agent's fills feed back into its next action.
 
 That makes the steps of an episode sequential, but episodes don't depend on each other. Spark deals them out
-to tasks and makes all random draws; a task then advances hundreds of episodes and all agents together, one
+to tasks and makes all random draws; a task then advances dozens of episodes and all agents together, one
 array operation per step. An episode can also be paused at any tick, and taken up again from its `MarketState`.
 """
 
@@ -51,8 +51,8 @@ STEP_TYPES = {
     **dict.fromkeys(("mid_after", "spread_after", "vol_after", "traded_value", "spread_captured"), DoubleType()),
 }
 
-# Steps of all agents that a task works on at once. This bounds its memory at about 200 MB.
-STEPS_IN_MEMORY = 1_000_000
+# Steps of all agents that a task works on at once. Each takes some 200 bytes while it is traded.
+STEPS_IN_MEMORY = 250_000
 
 MARKET_STATE = "inventory double, cash double, pnl double, stopped boolean, mids array<double>, queue array<array<int>>"
 
@@ -155,15 +155,19 @@ def backtest(
     arrow_types = {name: to_arrow_type(STEP_TYPES[name]) for name in columns}
     at_once = max(1, STEPS_IN_MEMORY // (max(1, len(agents)) * settings.episode_length))
 
+    def trade_lot(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        ticks = {name: table[name].to_numpy() for name in inputs}
+        traces = trade_episodes(ticks, list(agents.values()), settings, list(arrow_types), fill_parameters)
+        for name, (rows, trace) in zip(agents, traces):
+            steps = table.select(step).take(rows).add_column(0, "agent", pa.repeat(name, len(rows)))
+            for column, arrow_type in arrow_types.items():
+                steps = steps.append_column(column, pa.array(trace[column], from_pandas=True).cast(arrow_type))
+            yield from steps.to_batches()
+
     def trade(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The arrays of one lot of episodes are freed before the next is read."""
         for table in whole_groups(batches, "t", at_once):
-            ticks = {name: table[name].to_numpy() for name in inputs}
-            traces = trade_episodes(ticks, list(agents.values()), settings, list(arrow_types), fill_parameters)
-            for name, (rows, trace) in zip(agents, traces):
-                steps = table.select(step).take(rows).add_column(0, "agent", pa.repeat(name, len(rows)))
-                for column, arrow_type in arrow_types.items():
-                    steps = steps.append_column(column, pa.array(trace[column], from_pandas=True).cast(arrow_type))
-                yield from steps.to_batches()
+            yield from trade_lot(table)
 
     ticks = fan_out(episodes.select(*step, *given), *step[:-1]).sortWithinPartitions(*step)
     fields = [StructField("agent", StringType()), *[ticks.schema[name] for name in step]]

@@ -49,3 +49,7 @@ def growth(spark, monkeypatch):
 
 def test_session_outcomes(growth):
     assert growth(settings.SESSIONS, OUTCOME_INPUTS) < 1.1
+
+
+def test_traces_with_slippage(growth):
+    assert growth(settings.REALISTIC, PRICE_TRACE) < 1.1

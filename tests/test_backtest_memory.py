@@ -53,3 +53,7 @@ def test_session_outcomes(growth):
 
 def test_traces_with_slippage(growth):
     assert growth(settings.REALISTIC, PRICE_TRACE) < 1.1
+
+
+def test_agents_with_draws_of_their_own(growth):
+    assert growth(settings.HARSH, OUTCOME_INPUTS, baselines(evaluations.REALISTIC_BASELINES, settings.HARSH)) < 1.1

@@ -57,3 +57,7 @@ def test_traces_with_slippage(growth):
 
 def test_agents_with_draws_of_their_own(growth):
     assert growth(settings.HARSH, OUTCOME_INPUTS, baselines(evaluations.REALISTIC_BASELINES, settings.HARSH)) < 1.1
+
+
+def test_traces_with_rewards(growth):
+    assert growth(settings.REPLAY, FILL_TRACE) < 1.1

@@ -14,18 +14,19 @@ from quotelab.functions.stats import last_known, so_far, total
 from quotelab.functions.values import nan_to_null
 from quotelab.operators.feeds import SESSION, TOP_OF_BOOK, with_session_date, with_top_of_book
 from quotelab.operators.joins import lookup
+from quotelab.session import fan_out
 
 TRADED = ["trade_count", "amount", "notional"]
 LONGEST_SEQUENCE = 65_536
 
 
-def trade_bars(trades: DataFrame, bin_us: int, keys: Sequence[str] = tuple(SESSION)) -> DataFrame:
-    """One row per session and bin that has a trade; `bin` is its start in microseconds."""
-    distinct = (
-        with_session_date(trades)
-        .select(*keys, "trade_id", "ts_us", *nan_to_null("price", "amount"))
-        .distinct()
-    )
+def trade_bars(trades: DataFrame, bin_us: int, keys: Sequence[str] = tuple(SESSION), tasks: int = 1) -> DataFrame:
+    """One row per session and bin that has a trade; `bin` is its start in microseconds.
+
+    Trades take many times their shuffled size while copies are removed, so a caller may ask for more `tasks`.
+    """
+    narrow = with_session_date(trades).select(*keys, "trade_id", "ts_us", *nan_to_null("price", "amount"))
+    distinct = (fan_out(narrow, "trade_id", "ts_us", at_least=tasks) if tasks > 1 else narrow).distinct()
     return distinct.groupBy(*keys, bin_start(F.col("ts_us"), bin_us).alias("bin")).agg(
         F.expr("count(*) AS trade_count"),
         total("amount").alias("amount"),

@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quotelab.functions.clock import DAY, MILLISECOND, SECOND, bin_start, next_bin_start
@@ -28,6 +28,9 @@ QUOTE_DEPTH_PAD = 1e-6
 # A snapshot inside the book's last bin would take effect only after the book has ended.
 TAKES_EFFECT = "trade_count IS NOT NULL OR bin <= book_end"
 
+# There is a task for every so many trades, and later one for every so many bins of the result.
+ROWS_PER_TASK = 400_000
+
 BINS_PER_TASK = 1_000_000
 STEPS_PER_SLICE = 86_400
 STORED_ORDER = ["exchange", "session_date", "symbol"]
@@ -59,18 +62,36 @@ def trade_book_replay(
     further columns of both inputs that keep rows apart.
 
     Empty bins are filled in after the last shuffle, and each partition comes out sorted in `STORED_ORDER`. A task
-    handles at most `BINS_PER_TASK` bins of a session together, so the days of finer bins are cut into blocks.
+    handles at most `BINS_PER_TASK` bins of a session together, so the days of finer bins are cut into blocks. The
+    times of both feeds are read once beforehand, so that the number of tasks follows the size of the result.
     """
     keys = [*also_by, *STORED_ORDER]
-    rows, window = bars.timeline(bars.trade_bars(trades, bin_us, keys), _book_bins(books, bin_us, keys), keys)
+    trade_tasks, tasks = (math.ceil((count or 0) / ROWS_PER_TASK) for count in _extent(trades, books, keys, bin_us))
+    traded = bars.trade_bars(trades, bin_us, keys, trade_tasks)
+    rows, window = bars.timeline(traded, _book_bins(books, bin_us, keys), keys)
     if DAY <= BINS_PER_TASK * bin_us:
-        dense = _bin_features(_session_spans(rows, window, keys, bin_us), keys, bin_us)
+        dense = _bin_features(_session_spans(_in_ranges(rows, keys, tasks), window, bin_us), keys, bin_us)
     else:
-        blocks = _in_blocks(_sliced_spans(rows, keys, bin_us), keys, bin_us)
+        blocks = _in_blocks(_sliced_spans(rows, keys, bin_us), keys, bin_us, tasks)
         dense = _bin_features(blocks, [*keys, "block"], bin_us).where("unix_micros(ts) >= own_from")
     return dense.selectExpr(*also_by, *SESSION, *TRADE_BOOK_COLUMNS)
 
 
+def _extent(trades: DataFrame, books: DataFrame, keys: Sequence[str], bin_us: int) -> Row:
+    """The number of trades, and about how many bins lie between the first and the last row of each session, in all."""
+    traded, quoted = (with_session_date(feed).select(*keys, "ts_us") for feed in (trades, books))
+    times = traded.selectExpr("*", "1 AS trades").union(quoted.selectExpr("*", "0"))
+    bins = F.expr(f"(max(ts_us) - min(ts_us)) div {bin_us} + 1 AS bins")
+    return times.groupBy(*keys).agg(F.expr("sum(trades) AS trades"), bins).agg(F.sum("trades"), F.sum("bins")).first()
+
+
+def _in_ranges(rows: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
+    """Adaptive execution sees the bytes before empty bins are filled in, so it only gets to size small results."""
+    if tasks <= 1:
+        return rows.repartitionByRange(*keys)
+    return rows.repartitionByRange(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)
+
+
 def _spans(rows: DataFrame, bin_us: int) -> DataFrame:
     """Give each row the last bin that it stands for, and keep those with both sides of the book."""
     before_next = F.col("next_bin") - bin_us
@@ -80,9 +101,9 @@ def _spans(rows: DataFrame, bin_us: int) -> DataFrame:
     return rows.withColumn("until", until).dropna(subset=["best_bid", "best_ask"])
 
 
-def _session_spans(rows: DataFrame, window: WindowSpec, keys: Sequence[str], bin_us: int) -> DataFrame:
+def _session_spans(rows: DataFrame, window: WindowSpec, bin_us: int) -> DataFrame:
     session = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rows = rows.repartitionByRange(*keys).withColumn("book_end", F.max("own_bin").over(session)).where(TAKES_EFFECT)
+    rows = rows.withColumn("book_end", F.max("own_bin").over(session)).where(TAKES_EFFECT)
     around = {"next_bin": F.lead("bin").over(window), "traded": F.count("trade_count").over(so_far(window)) > 0}
     rows = rows.withColumns({**bars.carried_forward(TOP_OF_BOOK, window), **around})
     return _spans(rows, bin_us)
@@ -100,7 +121,7 @@ def _sliced_spans(rows: DataFrame, keys: Sequence[str], bin_us: int) -> DataFram
     return series.scan(spans, bins_before=running_sum("bins", own_row=False)).fillna(0, ["bins_before"])
 
 
-def _in_blocks(spans: DataFrame, keys: Sequence[str], bin_us: int) -> DataFrame:
+def _in_blocks(spans: DataFrame, keys: Sequence[str], bin_us: int, tasks: int) -> DataFrame:
     """Cut spans into blocks of equally many bins. Those before `own_from` only serve the block's first returns."""
     last = f"bins_before + bins - 1 + {RETURNS}"
     blocks = spans.selectExpr(
@@ -109,7 +130,7 @@ def _in_blocks(spans: DataFrame, keys: Sequence[str], bin_us: int) -> DataFrame:
     first = F.expr(f"greatest(bin, own_from - {RETURNS * bin_us})")
     cut = {name: F.when(first == F.col("bin"), F.col(name)) for name in bars.TRADED}
     cut |= {"bin": first, "until": F.expr(f"least(until, own_from + {(BINS_PER_TASK - 1) * bin_us})")}
-    return fan_out(blocks.withColumns(cut), *keys, "block")
+    return fan_out(blocks.withColumns(cut), *keys, "block", at_least=tasks)
 
 
 def _bin_features(spans: DataFrame, keys: Sequence[str], bin_us: int) -> DataFrame:

@@ -142,3 +142,16 @@ def test_a_session_of_millisecond_bins_is_spread_over_several_tasks(table):
     trades = table("trade_prints", [dict(trade_id=time, ts_us=time, **session) for time in (0, 4 * 10**9)])
     by_task = trade_book_replay(trades, books, 1000).groupBy(F.spark_partition_id()).count().collect()
     assert len(by_task) > 1 and sum(count for _, count in by_task) == 4_000_001
+
+
+def test_tasks_follow_the_filled_bins_and_not_the_few_raw_rows(table):
+    feeds = [dict(exchange="x", symbol=f"S{number}") for number in range(16)]
+    books = table("book_snapshots", [dict(snapshot_id=1, ts_us=0, bids="[[9,1]]", asks="[[11,1]]", **f) for f in feeds])
+    trades = table("trade_prints", [dict(trade_id=time, ts_us=time, **f) for f in feeds for time in (0, 6 * 10**9)])
+    by_task = [count for _, count in trade_book_replay(trades, books).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(by_task) == 16 * 60_001 and max(by_task) <= 400_000
+
+
+def test_many_tasks_give_the_same_replay_rows_as_one(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr("quotelab.operators.replay._extent", lambda *_: (2_000_000, 2_000_000))
+    assert_matches_sql(replay.trade_book_replay_etl(spark, odd_dir), statement("trade_book_replay_etl"), odd_dir)

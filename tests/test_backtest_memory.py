@@ -61,3 +61,8 @@ def test_agents_with_draws_of_their_own(growth):
 
 def test_traces_with_rewards(growth):
     assert growth(settings.REPLAY, FILL_TRACE) < 1.1
+
+
+def test_a_team_of_networks(growth):
+    team = {str(seed): NetworkAgent(Network.untrained(seed, 4), settings.REALISTIC) for seed in range(6)}
+    assert growth(settings.REALISTIC, OUTCOME_INPUTS, team) < 1.1

@@ -108,9 +108,19 @@ def _leg(
     return sides[0].cogroup(sides[1]).applyInArrow(practise, LEG)
 
 
+def _reached(saved: DataFrame) -> DataFrame:
+    return saved.groupBy("symbol").agg(F.max("timesteps").alias("timesteps"))
+
+
+def _picked(saved: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The checkpoints with the wanted keys. They are large, so the keys go to them."""
+    key = ["symbol", "timesteps"]
+    return lookup(saved, wanted.select(*key), key, ["updates"], "left_semi")
+
+
 def latest_checkpoints(store: Store) -> DataFrame:
     saved = store.read("checkpoints")
-    return saved.join(saved.groupBy("symbol").agg(F.max("timesteps").alias("timesteps")), ["symbol", "timesteps"])
+    return _picked(saved, _reached(saved))
 
 
 def adapt(ticks: DataFrame, first: Learner, policy_id: int, settings: Adaptation, seed: int, store: Store) -> DataFrame:
@@ -124,20 +134,22 @@ def adapt(ticks: DataFrame, first: Learner, policy_id: int, settings: Adaptation
     packed = materialize(packed.hint("rebalance", "block"), "episodes", "block")
     budget = F.sum("ticks") if settings.timesteps is None else F.lit(settings.timesteps)
     symbols = packed.groupBy("symbol").agg(F.expr("count_if(ticks > 1) AS episodes"), budget.alias("budget"))
-    symbols = symbols.where("episodes > 0")
+    symbols, nothing = symbols.where("episodes > 0"), small_table(store.spark, [], f"symbol string, {CHECKPOINT}")
+    saved = store.read("checkpoints") if "checkpoints" in store else nothing
     while True:
-        resumed = "checkpoints" in store
-        states = latest_checkpoints(store) if resumed else small_table(store.spark, [], f"symbol string, {CHECKPOINT}")
-        pending = materialize(
-            symbols.join(states, "symbol", "left").where("coalesce(timesteps, 0) < budget"), "pending"
-        )
-        if resumed and pending.isEmpty():
-            return states
+        behind = symbols.join(_reached(saved), "symbol", "left").where("coalesce(timesteps, 0) < budget")
+        behind = materialize(behind, "behind")
+        if "checkpoints" in store and behind.isEmpty():
+            return latest_checkpoints(store)
+        symbols = behind.drop("timesteps")
+        pending = materialize(symbols.join(_picked(saved, behind), "symbol", "left"), "pending")
         leg = materialize(_leg(packed.where("ticks > 1"), pending, first, policy_id, settings, seed), "leg")
         with store.commit() as draft:
             draft.append("checkpoints", leg.select("symbol", F.inline("checkpoints")))
             draft.append("training_log", leg.select("symbol", F.inline("updates")), "csv")
             draft.append("episode_log", leg.select(F.inline("episodes")), "csv")
+        # Every symbol that is still behind took part in this leg, so older checkpoints needn't be read again.
+        saved = draft.written("checkpoints")
 
 
 def value_errors(ticks: DataFrame, before: Network, adapted: DataFrame, settings: Adaptation, seed: int) -> DataFrame:

@@ -6,8 +6,9 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from quotelab.learning import practice
+from quotelab.learning import practice, training
 from quotelab.learning.adaptation import Adaptation, adapt
 from quotelab.learning.network import WEIGHTS, Network, NetworkAgent
 from quotelab.learning.training import Run, Syllabus, TrainingSettings, train
@@ -116,6 +117,13 @@ def test_workers_use_every_episode_and_resume_exactly_on_any_partitioning(spark,
         train(syllabus, [Run(2)], SMALL, resumed)
 
 
+@pytest.mark.parametrize("policy_ids, workers, sizes", [([1], 3, [1] * 3), ([1], 32, [8] * 4), ([2, 9], 20, [5] * 8)])
+def test_workers_are_dealt_evenly_to_the_cores(spark, policy_ids, workers, sizes):
+    rows = spark.range(workers).select(F.explode(F.lit(policy_ids)).alias("policy_id"), F.col("id").alias("worker"))
+    by_task = training._in_crews(rows, policy_ids, workers).groupBy(F.spark_partition_id()).count()
+    assert [count for _, count in by_task.collect()] == sizes
+
+
 def test_patience_counts_evaluations_without_a_strictly_better_sharpe():
     run = Run(1)
     for run.updates, sharpe in enumerate([-1.0, -2.0, 0.5, 0.5, 0.4], 1):

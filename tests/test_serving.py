@@ -55,6 +55,19 @@ def test_a_feed_grows_by_new_sessions_and_unknown_names_are_errors(spark, own_fe
         shelf.add("bare", own_feed.drop("spread"))
 
 
+def test_a_feed_of_many_symbols_is_listed_by_a_task_per_core(spark, own_feed, tmp_path):
+    shelf, context = Shelf(spark, tmp_path), spark.sparkContext
+    shelf.add("own", own_feed.limit(1).withColumn("symbol", F.explode(F.lit([f"S{number}" for number in range(40)]))))
+    context.setLocalProperty("spark.jobGroup.id", "listing")
+    try:
+        ticks, tracker = shelf.read("own"), context.statusTracker()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert ticks.count() == 40
+    stages = [stage for job in tracker.getJobIdsForGroup("listing") for stage in tracker.getJobInfo(job).stageIds]
+    assert [tracker.getStageInfo(stage).numTasks for stage in stages] == [context.defaultParallelism]
+
+
 def test_a_back_test_takes_a_feed_by_name(spark, own_feed, tmp_path):
     own_feed.write.parquet(plain := str(tmp_path / "plain"))
     serving.add_feed(spark, str(tmp_path / "shelf"), "own", plain)

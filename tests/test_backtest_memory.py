@@ -66,3 +66,7 @@ def test_traces_with_rewards(growth):
 def test_a_team_of_networks(growth):
     team = {str(seed): NetworkAgent(Network.untrained(seed, 4), settings.REALISTIC) for seed in range(6)}
     assert growth(settings.REALISTIC, OUTCOME_INPUTS, team) < 1.1
+
+
+def test_outcomes_of_short_episodes(growth):
+    assert growth(settings.REPLAY, OUTCOME_INPUTS, length=10) < 1.1

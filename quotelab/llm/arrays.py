@@ -92,6 +92,11 @@ def reuse_freed_memory() -> None:
 def release_memory() -> None:
     """Give freed memory back to the system. Workers outlive their tasks, and would each keep their greatest need."""
     gc.collect()
+    trim_allocators()
+
+
+def trim_allocators() -> None:
+    """The cheap part of `release_memory`, which is enough after work that leaves no reference cycles."""
     pa.default_memory_pool().release_unused()
     if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
         trim(0)

@@ -7,23 +7,47 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from quotelab.llm.arrays import opens_run
+from quotelab.llm.arrays import opens_run, trim_allocators
 from quotelab.session import arrow_schema
 
 BLOCKS = "group bigint, size bigint, block binary"
 BUFFER_BYTES = 2**24
 
+# After a group of at least this many bytes, the memory that it took is given back.
+LARGE_GROUP_BYTES = 2**20
+
 
 def pack(records: pa.RecordBatch) -> pa.RecordBatch:
     """One block for each value of the column `group`, holding the other columns."""
     order = np.argsort(groups := records["group"].to_numpy(), kind="stable")
-    firsts, ordered = np.flatnonzero(opens_run(groups[order])), records.drop_columns("group").take(order)
-    parts = [ordered[first:stop].serialize() for first, stop in itertools.pairwise([*firsts, len(order)])]
-    blocks = pa.array([pa.compress(part, "zstd", asbytes=True) for part in parts], pa.binary())
-    sizes = pa.array(map(len, parts), pa.int64())
+    firsts, payload, blocks, sizes = np.flatnonzero(opens_run(groups[order])), records.drop_columns("group"), [], []
+    for first, stop in itertools.pairwise([*firsts, len(order)]):
+        part = payload.take(order[first:stop]).serialize()
+        blocks.append(pa.compress(part, "zstd", asbytes=True))
+        sizes.append(len(part))
+    blocks, sizes = pa.array(blocks, pa.binary()), pa.array(sizes, pa.int64())
     return pa.record_batch({"group": groups[order[firsts]].astype(np.int64), "size": sizes, "block": blocks})
 
 
+def map_batches(
+    rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]], returns: str
+) -> DataFrame:
+    """`mapInArrow` whose tasks give their memory back, so that idle workers don't keep it."""
+
+    def tidily(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        trim_allocators()
+
+    return rows.mapInArrow(tidily, returns)
+
+
+def _drained(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """The batches as one. The list is emptied, so the records aren't held twice."""
+    records = pa.concat_batches(held)
+    held.clear()
+    return records
+
+
 def deal(rows: DataFrame, make_records: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]]) -> DataFrame:
     """The blocks of the records that each task makes of its rows. Records are gathered first, so blocks are large."""
 
@@ -32,12 +56,12 @@ def deal(rows: DataFrame, make_records: Callable[[Iterator[pa.RecordBatch]], Ite
         for records in make_records(batches):
             held.append(records)
             if (size := size + records.nbytes) >= BUFFER_BYTES:
-                yield pack(pa.concat_batches(held))
-                held, size = [], 0
+                yield pack(_drained(held))
+                size = 0
         if held:
-            yield pack(pa.concat_batches(held))
+            yield pack(_drained(held))
 
-    return rows.mapInArrow(buffered, BLOCKS)
+    return map_batches(rows, buffered, BLOCKS)
 
 
 def gather(
@@ -49,6 +73,9 @@ def gather(
     def unpacked(group: pa.Table) -> pa.Table:
         stored = zip(group["block"].to_pylist(), group["size"].to_pylist())
         parts = (pa.ipc.read_record_batch(pa.decompress(block, size, "zstd"), schema) for block, size in stored)
-        return pa.table(work(pa.concat_batches(list(parts))))
+        result = pa.table(work(pa.concat_batches(list(parts))))
+        if group["size"].to_numpy().sum() >= LARGE_GROUP_BYTES:
+            trim_allocators()
+        return result
 
     return blocks.groupBy("group").applyInArrow(unpacked, returns)

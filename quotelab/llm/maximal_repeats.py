@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelab.llm.arrays import binary_array, opens_run
-from quotelab.llm.blocks import gather
+from quotelab.llm.blocks import gather, map_batches
 from quotelab.llm.tables import settle
 from quotelab.session import arrow_schema
 
@@ -114,6 +114,7 @@ def maximal_repeats(links: DataFrame, depth: int) -> DataFrame:
     met = wanted.join(offered, "joint").select(*key, "island").distinct().groupBy(*key)
     neighbours = met.agg(F.sort_array(F.collect_list("island")).alias("neighbours"))
     cover = functools.partial(_cover, depth=depth, schema=arrow_schema(REPEAT))
-    repeats = islands.join(neighbours, key, "left").select(*DOCUMENT, "chains", "neighbours").mapInArrow(cover, REPEAT)
+    surrounded = islands.join(neighbours, key, "left").select(*DOCUMENT, "chains", "neighbours")
+    repeats = map_batches(surrounded, cover, REPEAT)
     listed = F.sort_array(F.collect_list(F.struct(*repeats.columns[len(DOCUMENT) :])))
     return settle(repeats.groupBy(*DOCUMENT).agg(listed.alias("repeats")), "repeats")

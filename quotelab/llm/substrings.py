@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelab.llm.arrays import opens_run, portions, scramble
-from quotelab.llm.blocks import BLOCKS, deal, gather, pack
+from quotelab.llm.blocks import BLOCKS, deal, gather, map_batches, pack
 from quotelab.llm.columns import bind, id_or_last, or_empty, words
 from quotelab.llm.maximal_repeats import DOCUMENT, IN_PLACE_ORDER, PLACE, SOURCE, maximal_repeats
 from quotelab.llm.suffix_trees import Subtree, Suffixes
@@ -26,9 +26,11 @@ from quotelab.operators.joins import lookup
 
 MIN_WORDS = 20
 GROUP_SUFFIXES = 2**17
-PORTION_BYTES = 2**20
 SAMPLES_PER_CROWD = 32
 
+# The text that a task works on at once. Its paths repeat every word as often as a window is long.
+PORTION_BYTES = 2**18
+
 # The records without words that this much text gives rise to make one group.
 GROUP_TEXT_BYTES = 2**23
 
@@ -110,7 +112,7 @@ def _sampled_prefixes(batches: Iterator[pa.RecordBatch], depth: int, every: int)
 def crowded_prefixes(stretches: DataFrame, depth: int, crowd: int) -> np.ndarray:
     """The prefixes of any length that about `crowd` suffixes or more share, by a sample. They only balance the work."""
     every = max(crowd // SAMPLES_PER_CROWD, 1)
-    sample = stretches.mapInArrow(functools.partial(_sampled_prefixes, depth=depth, every=every), "prefix bigint")
+    sample = map_batches(stretches, functools.partial(_sampled_prefixes, depth=depth, every=every), "prefix bigint")
     found = sample.groupBy("prefix").count().where(F.col("count") * every > crowd)
     return np.sort(found.toArrow()["prefix"].to_numpy())
 
@@ -152,7 +154,8 @@ def _links(stretches: DataFrame, forest: _Forest) -> Iterator[DataFrame]:
         yield settle(gather(dealt, f"{PLACE}, path binary", forest.deep_leaves, BLOCKS), "links")
 
     # Below a crowded whole path there is just one node. Its leaves stay where they are, and learn the earliest.
-    crowd = stretches.mapInArrow(functools.partial(forest.leaves, forest.waves), f"{PLACE}, path binary, group bigint")
+    crowded_leaves = functools.partial(forest.leaves, forest.waves)
+    crowd = map_batches(stretches, crowded_leaves, f"{PLACE}, path binary, group bigint")
     earliest = crowd.groupBy("path").agg(F.min(F.struct(*DOCUMENT, "start")).alias("first"))
     earliest = settle(earliest.select("path", "first.*").toDF("path", *SOURCE), "crowded-nodes")
     if not earliest.isEmpty():

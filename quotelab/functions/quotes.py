@@ -24,6 +24,7 @@ class State(NamedTuple):
     """The market and the agent's own position.
 
     `noise` holds one uniform draw per part of the action, and `lane` numbers the episodes that are traded together.
+    A state may hold a few consecutive ticks of each episode.
     """
 
     mid: Values

@@ -33,7 +33,7 @@ TEAM_SIZE = 32
 
 
 def activations(weights: Sequence[np.ndarray], inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Both hidden layers and the outputs, one row per input row. Stacked weights take a stack of inputs."""
+    """Both hidden layers and the outputs, one row per input row."""
     w1, b1, w2, b2, w3, b3 = weights
     first = np.tanh(inputs @ w1.mT + b1)
     second = np.tanh(first @ w2.mT + b2)
@@ -151,25 +151,21 @@ class NetworkAgent:
 
 
 class CrewAgent:
-    """Networks of one shape as a single agent. Each samples the actions of so many consecutive `lanes`."""
+    """Several networks as a single agent. Each samples the actions of so many consecutive `lanes`."""
 
     def __init__(self, networks: Sequence[Network], lanes: Sequence[int], settings: MarketSettings):
-        self.settings, self.owner = settings, np.repeat(np.arange(len(networks)), lanes)
-        stacks = map(np.stack, zip(*(network.weights for network in networks)))
+        self.settings, self.bounds = settings, np.cumsum([0, *lanes])
         # Products with a few rows are fastest when the transposed weights are contiguous.
-        self.weights = [values[:, None] if values.ndim == 2 else values.mT.copy().mT for values in stacks]
-        self.centre, self.scale = np.zeros((len(networks), 1, FEATURES)), np.ones((len(networks), 1, FEATURES))
-        for i, network in enumerate(networks):
-            if settings.normalise and network.obs_count:
-                self.centre[i], self.scale[i] = network.obs_mean, np.sqrt(network.obs_var + EPSILON)
+        self.networks = [replace(own, weights=tuple(map(np.asfortranarray, own.weights))) for own in networks]
 
     def __call__(self, state: State) -> Action:
-        owner = self.owner[state.lane]
-        row = np.arange(len(owner)) - owner.searchsorted(owner)
-        obs = np.zeros((len(self.centre), row.max() + 1, FEATURES))
-        obs[owner, row] = _observed(state, self.settings)
-        outputs = activations(self.weights, (obs - self.centre) / self.scale)[-1]
-        return sampled_action(outputs[owner, row], state.noise)
+        obs, cuts = _observed(state, self.settings), state.lane.searchsorted(self.bounds).tolist()
+        outputs = [
+            network.outputs(network.normalise(obs[own]) if self.settings.normalise else obs[own])
+            for network, own in zip(self.networks, map(slice, cuts, cuts[1:]))
+            if own.start < own.stop
+        ]
+        return sampled_action(np.concatenate(outputs), state.noise)
 
 
 def read_checkpoints(spark: SparkSession, path: str) -> DataFrame:

@@ -3,13 +3,15 @@
 The episodes are dealt into shards by a hash. In each cycle, every worker of a run takes the next shard and makes a
 fixed number of updates on it, and Spark averages the workers' weights and Adam moments. Workers are numbered by the
 data, so the result doesn't depend on the cluster. A worker carries the episode that it is in over to its next cycle.
-Every cycle is committed, and training resumes where it stopped.
+Every cycle is committed while the next one runs, and training resumes where it stopped.
 """
 
 import itertools
 import math
 from collections.abc import Generator, Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -37,19 +39,23 @@ from quotelab.operators.evaluation import network_figures
 from quotelab.operators.series import POSITION, Series
 from quotelab.operators.stopping import Decay
 from quotelab.session import arrow_schema, materialize, side_by_side, small_table
-from quotelab.sources.store import Draft, Store
+from quotelab.sources.store import Store
 
 HASH_ORDER = Series(["corpus"], ["draw", "symbol", "episode"], slice_width=2**52)
 
 # At most this many workers share a task, where they trade in step.
 CREW_SIZE = 8
 
+# A worker's episodes take some 50 KB a cycle, so this many share a file and the task that writes it.
+WORKERS_PER_FILE = 64
+
 TRAINING_LOG = f"policy_id bigint, {UPDATE_LINE}, eval_sharpe double, eval_pnl double"
 WORK = f"""
     policy_id bigint, worker int, weight double, state array<double>, reward_scale double, diverged boolean,
     updates array<struct<{UPDATE_LINE}>>, episodes array<struct<{EPISODE_LINE}>>, {CARRIED}
 """
 WORKER = ["policy_id", "worker"]
+WORKERS = f"policy_id bigint, worker int, {CARRIED}"
 RUNS = """
     policy_id bigint, seed int, lambda_inv double, soft_limit int, status string, error_text string,
     updates int, timesteps bigint, best_update int
@@ -173,6 +179,16 @@ class Syllabus:
         return cls(shards, held_out, rota.turns, updates, rota.workers)
 
 
+class Cycle(NamedTuple):
+    """What a cycle of some runs came to. The `log` leaves out those that failed; `best` lists those at their best."""
+
+    policy_ids: list[int]
+    work: DataFrame
+    learners: dict[int, Learner]
+    log: dict[int, list[dict]]
+    best: list[int]
+
+
 def train(syllabus: Syllabus, planned: Sequence[Run], settings: TrainingSettings, store: Store) -> DataFrame:
     """Train or resume the runs, whose policy ids count from 1, and return how each of them ended.
 
@@ -188,11 +204,14 @@ def train(syllabus: Syllabus, planned: Sequence[Run], settings: TrainingSettings
     while waiting := unfinished(list(runs)):
         done = min(run.updates for run in waiting.values())
         team = list(itertools.islice((key for key, run in waiting.items() if run.updates == done), TEAM_SIZE))
-        learners = _current_learners(unfinished(team), settings, store)
+        learners, workers, unsaved = _current_learners(unfinished(team), settings, store), _stored_workers(store), []
         while members := unfinished(team):
-            with store.commit() as draft:
-                learners = _cycle(syllabus, members, learners, settings, draft)
-                draft.notes["runs"] = [asdict(run) for run in runs.values()]
+            go_on = partial(_cycle, syllabus, members, learners, workers, settings)
+            cycle, *_ = side_by_side(store.spark, go_on, *unsaved)
+            learners, workers = cycle.learners, cycle.work.select(*workers.columns)
+            unsaved = [partial(_save, syllabus, cycle, [asdict(run) for run in runs.values()], store)]
+        for save in unsaved:
+            save()
     return small_table(store.spark, [{"policy_id": key, **asdict(run)} for key, run in runs.items()], RUNS)
 
 
@@ -213,6 +232,10 @@ def _current_learners(runs: dict[int, Run], settings: TrainingSettings, store: S
     return learners
 
 
+def _stored_workers(store: Store) -> DataFrame:
+    return store.read("workers") if "workers" in store else small_table(store.spark, [], WORKERS)
+
+
 def _in_crews(rows: DataFrame, policy_ids: Sequence[int], workers: int) -> DataFrame:
     """Deal the workers of the runs out in turn, to equally many tasks for every core. A hash would leave some idle."""
     cores, count = rows.sparkSession.sparkContext.defaultParallelism, len(policy_ids) * workers
@@ -283,21 +306,17 @@ def _update_lines(work: DataFrame) -> list[dict]:
 
 
 def _cycle(
-    syllabus: Syllabus, runs: dict[int, Run], learners: dict[int, Learner], settings: TrainingSettings, draft: Draft
-) -> dict[int, Learner]:
-    """Take runs that have come equally far one cycle further, write the results, and return their new learners."""
+    syllabus: Syllabus,
+    runs: dict[int, Run],
+    learners: dict[int, Learner],
+    workers: DataFrame,
+    settings: TrainingSettings,
+) -> Cycle:
+    """Take runs that have come equally far one cycle further."""
     number = next(iter(runs.values())).updates // settings.sync_every
-    nobody = small_table(draft.spark, [], f"policy_id bigint, worker int, {CARRIED}")
-    workers, in_team = draft.read("workers") if "workers" in draft else nobody, F.col("policy_id").isin(list(runs))
-    work = _work(syllabus, number, runs, learners, workers.where(in_team), settings)
-    trained, log = work.where("weight > 0"), {}
-    moved, lines, *_ = side_by_side(
-        draft.spark,
-        lambda: averaged(trained, learners),
-        lambda: _update_lines(trained),
-        lambda: draft.replace("workers", work.select(*workers.columns).union(workers.where(~in_team))),
-        lambda: draft.append("episode_log", trained.select("policy_id", F.inline("episodes")), "csv"),
-    )
+    work = _work(syllabus, number, runs, learners, workers.where(F.col("policy_id").isin(list(runs))), settings)
+    trained, log, best = work.where("weight > 0"), {}, []
+    moved, lines = side_by_side(work.sparkSession, lambda: averaged(trained, learners), lambda: _update_lines(trained))
     for key, run in runs.items():
         own = [line for line in lines if line["policy_id"] == key]
         if not own:
@@ -310,18 +329,36 @@ def _cycle(
             for line in own:
                 line["timesteps"] = run.timesteps = run.timesteps + line["buffers"] * settings.buffer_size
 
-    def save(name: str, keys: Sequence[int]) -> None:
-        rows = [(moved[key], {"policy_id": key, "timesteps": runs[key].timesteps}) for key in keys]
-        draft.upsert(name, learner_table(draft.spark, rows, "timesteps bigint"), ["policy_id"])
-
     if settings.evaluates_after(number + 1, syllabus.updates):
         networks = {key: moved[key].network for key in log}
         outcomes = experience.evaluate(syllabus.held_out, ["symbol"], networks, settings.market)
         for row in network_figures(outcomes).collect():
             runs[int(row.agent)].record_evaluation(row.sharpe, settings.patience)
             log[int(row.agent)][-1].update(eval_sharpe=row.sharpe, eval_pnl=row.pnl)
-        if best := [key for key in log if runs[key].best_update == runs[key].updates]:
-            save("best", best)
-    save("checkpoints", list(log))
-    draft.append("training_log", small_table(draft.spark, itertools.chain(*log.values()), TRAINING_LOG), "csv")
-    return moved
+        best = [key for key in log if runs[key].best_update == runs[key].updates]
+    return Cycle(list(runs), work, moved, log, best)
+
+
+def _save(syllabus: Syllabus, cycle: Cycle, run_states: list[dict], store: Store) -> None:
+    """Commit a cycle, with the states that all runs were in when it ended."""
+    spark, lines = store.spark, itertools.chain(*cycle.log.values())
+    others = _stored_workers(store).where(~F.col("policy_id").isin(cycle.policy_ids))
+    files = math.ceil(len(run_states) * syllabus.workers / WORKERS_PER_FILE)
+    workers = cycle.work.select(*others.columns).union(others).coalesce(files)
+    episodes = cycle.work.where("weight > 0").select("policy_id", F.inline("episodes")).coalesce(files)
+
+    def networks(keys: Sequence[int]) -> DataFrame:
+        rows = [(cycle.learners[key], {"policy_id": key, "timesteps": cycle.log[key][-1]["timesteps"]}) for key in keys]
+        return learner_table(spark, rows, "timesteps bigint")
+
+    with store.commit() as draft:
+        side_by_side(
+            spark,
+            lambda: draft.replace("workers", workers),
+            lambda: draft.append("episode_log", episodes, "csv"),
+            lambda: draft.upsert("checkpoints", networks(list(cycle.log)), ["policy_id"]),
+            lambda: draft.append("training_log", small_table(spark, lines, TRAINING_LOG), "csv"),
+        )
+        if cycle.best:
+            draft.upsert("best", networks(cycle.best), ["policy_id"])
+        draft.notes["runs"] = run_states

@@ -68,8 +68,10 @@ class Progress(NamedTuple):
     capped_share: float
 
 
-def gradient(weights: Sequence[np.ndarray], batch: Batch, objective: Objective) -> tuple[np.ndarray, Progress]:
-    """The gradient of the batch's mean loss as one vector, and the parts of that loss."""
+def gradient(
+    weights: Sequence[np.ndarray], batch: Batch, objective: Objective, measured: bool = True
+) -> tuple[np.ndarray, Progress | None]:
+    """The gradient of the batch's mean loss as one vector, and the parts of that loss if they are to be `measured`."""
     first, second, outputs = activations(weights, batch.inputs)
     logs = log_chances(outputs)
     chances, rows = np.exp(logs), np.arange(len(logs))[:, None]
@@ -91,6 +93,8 @@ def gradient(weights: Sequence[np.ndarray], batch: Batch, objective: Objective)
         parts = [(slope.T @ layer_input).ravel(), slope.sum(axis=0), *parts]
         if layer_weights is not None:
             slope = slope @ layer_weights * (1 - layer_input**2)
+    if not measured:
+        return np.concatenate(parts), None
     figures = -np.minimum(gain, clipped_gain), error**2, surprise.sum(axis=1), -log_ratio, log_ratio > MAX_LOG_RATIO
     progress = Progress(*(values.mean() for values in figures))
     return np.concatenate(parts), progress
@@ -132,17 +136,19 @@ class Learner:
         vector = np.concatenate(self.network.weights, axis=None, dtype=np.float32)
         weights, count, moves = _shaped_like(vector, self.network.weights), len(steps.inputs), self.optimizer_steps
         mean_slope, mean_square = self.mean_slope.copy(), self.mean_square.copy()
-        for _ in range(optimiser.epochs):
-            seen = np.zeros(len(Progress._fields))
-            for picks in np.array_split(random.permutation(count), -(-count // optimiser.batch_size)):
-                slope, progress = gradient(weights, Batch(*(column[picks] for column in steps)), optimiser.objective)
+        for epoch in range(1, optimiser.epochs + 1):
+            seen, is_last, order = np.zeros(len(Progress._fields)), epoch == optimiser.epochs, random.permutation(count)
+            pieces = (np.array_split(column[order], -(-count // optimiser.batch_size)) for column in steps)
+            for batch in map(Batch, *pieces):
+                slope, progress = gradient(weights, batch, optimiser.objective, measured=is_last)
                 slope *= min(1.0, optimiser.max_grad_norm / (float(np.linalg.norm(slope)) + EPSILON))
                 moves += 1
                 mean_slope += (1 - MOMENTUM) * (slope - mean_slope)
                 mean_square += (1 - RESCALING) * (slope * slope - mean_square)
                 rate = optimiser.learning_rate * (1 - RESCALING**moves) ** 0.5 / (1 - MOMENTUM**moves)
                 vector -= rate * mean_slope / (np.sqrt(mean_square) + EPSILON)
-                seen += len(picks) * np.array(progress)
+                if is_last:
+                    seen += len(batch.inputs) * np.array(progress)
         trained = Learner(self.network.with_weights(weights), mean_slope, mean_square, moves)
         return trained, Progress(*(seen / count).tolist())
 

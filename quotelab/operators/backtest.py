@@ -223,7 +223,7 @@ def _log_returns(earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
 
 
 def _opened(market: Arrays, agents: int, states: Mapping[int, Sequence[MarketState]], latency: int) -> Arrays:
-    """A blank trace by tick, agent and episode. Its `window` and `queued` arrays begin with what came before it."""
+    """A blank trace by tick, agent and episode. Its `window`, `queued` and `held` arrays begin before it does."""
     ticks, *lanes = shape = (len(market["t"]), agents, market["t"].shape[1])
     mids = np.zeros((PRICE_WINDOW - 1 + ticks, *lanes))
     queue = np.zeros((len(Action._fields), latency + 1 + ticks, *lanes))
@@ -240,6 +240,9 @@ def _opened(market: Arrays, agents: int, states: Mapping[int, Sequence[MarketSta
     trace["window_return"][1:PRICE_WINDOW] = _log_returns(mids[: PRICE_WINDOW - 1], mids[1:PRICE_WINDOW])
     for name, queued in zip(Action._fields, queue):
         trace[f"queued_{name}"], trace[name] = queued, queued[latency + 1 :]
+    for name, values in zip(BOOKS, opening):
+        trace[f"held_{name}"] = held = np.zeros((1 + ticks, *lanes))
+        held[0], trace[name] = values, held[1:]
     trace.update({f"opening_{name}": values for name, values in zip(MarketState._fields, opening)})
     return trace
 
@@ -252,87 +255,111 @@ def _advance(
     settings: MarketSettings,
     wanted: Callable[[np.ndarray], np.ndarray] | None,
 ) -> np.ndarray:
-    """Run all episodes in step, filling in the trace. Returns which steps took place."""
-    live, trading = np.zeros(trace["mid"].shape, bool), trace["opening_stopped"] == 0
-    inventory, cash, pnl = (trace[f"opening_{name}"] for name in BOOKS)
-    elapsed, taken = market["t"] / settings.episode_length, np.zeros(trading.shape, int)
+    """Run all episodes in step, filling in the trace. Returns which steps took place.
+
+    An action shows in its agent's state only `latency + 2` ticks later. So many ticks therefore follow from the actions
+    already queued, and the books are kept and the agents asked once for all of them.
+    """
+    live, taken = np.zeros(trace["mid"].shape, bool), np.zeros(trace["mid"].shape[1:], int)
+    live[0], reach = (trace["opening_stopped"] == 0) & has_successor[0], settings.latency + 2
     for draw in FILL_DRAWS:
         market[draw][market["t"] <= settings.latency] = np.inf
-
-    for t in range(len(live)):
-        _observe(t, market["t"][t], trace, settings)
-        live[t] = trading = trading & has_successor[t]
-        if not trading.any():
+    _observe(0, market["t"][0], trace, settings)
+
+    for first in range(0, len(live), reach):
+        ticks = slice(first, min(first + reach, len(live)))
+        steps, following = slice(max(first - 1, 0), ticks.stop - 1), slice(max(first, 1), ticks.stop)
+        _execute(steps, trace, market, settings)
+        trading = live[steps.start] & wanted(taken) if wanted and first else live[steps.start]
+        goes_on = (trace["stopped"][steps] == 0) & has_successor[following, None]
+        live[following] = trading & np.logical_and.accumulate(goes_on)
+        if not live[first].any():
             break
-        noise = [market[name][t] for name in NOISE if name in market]
-        for i, agent in enumerate(agents):
-            (lanes,) = trading[i].nonzero()
+        for index, agent in enumerate(agents):
+            lanes, ahead = live[ticks, index].T.nonzero()
             if len(lanes):
-                state = State(
-                    **{name: trace[name][t, i][lanes] for name in OBSERVED},
-                    inventory=inventory[i][lanes],
-                    pnl=pnl[i][lanes],
-                    elapsed=elapsed[t][lanes],
-                    noise=Action(*(draws[lanes] for draws in noise)) if noise else None,
-                    lane=lanes,
-                )
-                for name, picked in zip(Action._fields, agent(state)):
-                    trace[name][t, i][lanes] = picked
-
-        bought, paid, shift = _execute(t, trace, market, settings)
-        inventory, cash = inventory + bought, cash - paid
-        trace["mid"][t + 1] += shift
-        trace["inventory"][t], trace["cash"][t] = inventory, cash
-        trace["pnl"][t] = pnl = cash + inventory * trace["mid"][t + 1]
-        trace["stopped"][t] = stopped = settings.limits.breached(inventory, pnl)
-        trading = trading & ~stopped
+                _ask(agent, (first + ahead, index, lanes), trace, market, settings)
         if wanted:
-            taken += live[t]
-            trading &= wanted(taken)
+            taken += live[ticks].sum(axis=0)
 
     trace["done"] = ~np.roll(live, -1, axis=0)
     return live
 
 
+def _ask(agent: Agent, cells: tuple, trace: Arrays, market: Arrays, settings: MarketSettings) -> None:
+    """Record the agent's actions in some cells of the trace, which come in the order of their episodes."""
+    t, _, lanes = cells
+    state = State(
+        **{name: trace[name][cells] for name in OBSERVED},
+        inventory=trace["held_inventory"][cells],
+        pnl=trace["held_pnl"][cells],
+        elapsed=market["t"][t, lanes] / settings.episode_length,
+        noise=Action(*(market[name][t, lanes] for name in NOISE)) if NOISE[0] in market else None,
+        lane=lanes,
+    )
+    for name, picked in zip(Action._fields, agent(state)):
+        trace[name][cells] = picked
+
+
 def _observe(t: int, age: np.ndarray, trace: Arrays, settings: MarketSettings) -> None:
     """Record the return and the volatility at `t`, which depend on how earlier fills shifted the midprice.
 
-    `age` is the number of ticks that each episode has had before.
+    `age` is the number of ticks that each episode has had before. It only matters until all windows are full.
     """
     mids, returns = trace["window_mid"][t : t + PRICE_WINDOW], trace["window_return"][t + 1 : t + PRICE_WINDOW]
     returns[-1] = _log_returns(mids[-2], mids[-1])
-    trace["mid_return"][t] = np.where(age > 0, mids[-1] / mids[-2] - 1, 0.0)
-    known, count = np.arange(len(returns), 0, -1)[:, None, None] <= age, age.clip(1, len(returns))
+    change, known, count, scale = mids[-1] / mids[-2] - 1, None, len(returns), ANNUALISER
+    if t < len(returns):
+        known, count = np.arange(len(returns), 0, -1)[:, None, None] <= age, age.clip(1, len(returns))
+        change, scale = np.where(age > 0, change, 0.0), ANNUALISER * (age + 1 >= WARM_PRICES)
 
     def deviation(moves: np.ndarray) -> np.ndarray:
-        gaps = (moves - moves.sum(axis=0) / count) * known
+        gaps = moves - moves.sum(axis=0) / count
+        if known is not None:
+            gaps *= known
         return np.sqrt((gaps * gaps).sum(axis=0) / count)
 
-    trace["vol"][t] = ANNUALISER * (age + 1 >= WARM_PRICES) * deviation(returns)
+    trace["mid_return"][t], trace["vol"][t] = change, scale * deviation(returns)
     if settings.feature_set == "market":
-        trace["diff_vol"][t] = deviation(np.diff(mids, axis=0) * known)
-
+        moves = np.diff(mids, axis=0)
+        trace["diff_vol"][t] = deviation(moves if known is None else moves * known)
 
-def _execute(t: int, trace: Arrays, market: Arrays, settings: MarketSettings) -> tuple[np.ndarray, ...]:
-    """Record the fills of the action that reaches the market at `t`.
 
-    Returns the quantity bought, the cash paid, and the shift of the next midprice, which follows the ask if
-    both sides fill.
-    """
-    quantity, vol = quotes.quantity(trace["queued_size_idx"][t]), trace["vol"][t]
-    bought = paid = shift = 0.0
-    for side, sign in SIDES.items():
-        distance = quotes.distance(trace[f"queued_{side}_off"][t])
-        filled = market[f"{side}_draw"][t] < settings.fill_model(distance, vol)
-        price = quotes.quote_price(sign, trace["mid"][t], market["spread"][t], distance)
+def _execute(steps: slice, trace: Arrays, market: Arrays, settings: MarketSettings) -> None:
+    """Record the fills of the actions that reach the market in some consecutive steps, and the books after each."""
+    distances = quotes.distance(np.array([trace[f"queued_{side}_off"][steps] for side in SIDES]))
+    fills = _fill(steps, distances, trace, market, settings)
+    quantity, bought, paid = quotes.quantity(trace["queued_size_idx"][steps]), 0.0, 0.0
+    for (side, sign), distance, filled in zip(SIDES.items(), distances, fills):
+        price = quotes.quote_price(sign, trace["mid"][steps], market["spread"][steps, None], distance)
         if settings.slippage:
-            price -= sign * settings.slippage * vol * market[f"{side}_slip"][t]
-        if settings.adverse_shift:
-            shift = np.where(filled, -sign * settings.adverse_shift * quotes.proximity(distance), shift)
-        trace[f"filled_{side}"][t], trace[f"{side}_price"][t] = filled, price
+            price -= sign * settings.slippage * trace["vol"][steps] * market[f"{side}_slip"][steps, None]
+        trace[f"filled_{side}"][steps], trace[f"{side}_price"][steps] = filled, price
         traded = quantity * filled
         bought, paid = bought + sign * traded, paid + (sign + settings.fee_rate) * traded * price
-    return bought, paid, shift
+    for name, change in (("inventory", bought), ("cash", -paid)):
+        trace[name][steps], held = change, trace[f"held_{name}"][steps.start : steps.stop + 1]
+        held[:] = held.cumsum(axis=0)
+    inventory = trace["inventory"][steps]
+    trace["pnl"][steps] = pnl = trace["cash"][steps] + inventory * trace["mid"][1:][steps]
+    trace["stopped"][steps] = settings.limits.breached(inventory, pnl)
+
+
+def _fill(steps: slice, distances: np.ndarray, trace: Arrays, market: Arrays, settings: MarketSettings) -> np.ndarray:
+    """Which quotes fill, by side and step. The tick after each step is observed on the way.
+
+    A fill shifts the next midprice, and with it the next chance of a fill. The shift follows the ask if both fill.
+    """
+    draws, fills = np.array([market[name][steps, None] for name in FILL_DRAWS]), np.empty(distances.shape, bool)
+    push, vol = settings.adverse_shift * quotes.proximity(distances), np.empty((len(SIDES), *distances.shape[2:]))
+    for step, t in enumerate(range(steps.start, steps.stop)):
+        vol[:] = trace["vol"][t]
+        fills[:, step] = draws[:, step] < settings.fill_model(distances[:, step], vol)
+        if settings.adverse_shift:
+            bid, ask = (0, step), (1, step)
+            trace["mid"][t + 1] += np.where(fills[ask], push[ask], np.where(fills[bid], -push[bid], 0.0))
+        _observe(t + 1, market["t"][t + 1], trace, settings)
+    return fills
 
 
 def _derive(column: str, trace: Arrays, settings: MarketSettings) -> np.ndarray:
